@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 from formflow.functions.base import ColumnOrName, as_column, let
 from formflow.functions.numbers import text_as_number
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
 def _parse_whole(payload: ColumnOrName, data_type: str) -> Column:
-    """``from_json`` ignores whatever follows the first value, so the payload is read as a list item."""
-    listed = F.concat(F.lit("["), payload, F.lit(",null]"))
-    items = F.from_json(listed, f"array<{data_type}>", _STANDARD_JSON)
-    return let(items, lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))
+    """``from_json`` ignores what follows the first value and returns what it could read around an error.
+
+    So the payload is read as an item of a list, inside a record that reports any damage.
+    """
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
+
+    def only_item(record: Column) -> Column:
+        items = record["items"]
+        return F.when(F.isnull(record["damage"]) & (F.size(items) == 2), F.get(items, 0))
+
+    return let(F.from_json(wrapped, f"items array<{data_type}>, damage string", _STRICT_JSON), only_item)
 
 
 def sheet_cells(payload: ColumnOrName) -> Column:
@@ -60,11 +67,17 @@ def cell_text(cell: ColumnOrName) -> Column:
     return F.when(F.schema_of_variant(cell) == "STRING", as_column(cell).cast("string"))
 
 
+def cell_number(cell: ColumnOrName) -> Column:
+    """The double of a cell that is a number, or 1 or 0 for a boolean."""
+    # The way through JSON text is much faster than the cast, which is left with booleans and overflows.
+    return F.coalesce(F.to_json(cell).try_cast("double"), as_column(cell).try_cast("double"))
+
+
 def cell_as_number(cell: ColumnOrName) -> Column:
     """What the loads make of a cell: a number is itself, booleans are 1 and 0, and text is read."""
     cell = as_column(cell)
     is_text = F.schema_of_variant(cell) == "STRING"
-    return F.when(is_text, text_as_number(cell.cast("string"))).otherwise(cell.try_cast("double"))
+    return F.when(is_text, text_as_number(cell.cast("string"))).otherwise(cell_number(cell))
 
 
 def comparable_cells(payload: ColumnOrName) -> Column:
@@ -75,7 +88,7 @@ def comparable_cells(payload: ColumnOrName) -> Column:
             cell_type(cell),
             lambda value_type: F.struct(
                 value_type.alias("value_type"),
-                F.when(value_type == "number", cell.try_cast("double")).alias("number_value"),
+                F.when(value_type == "number", cell_number(cell)).alias("number_value"),
                 F.when(value_type != "number", cell.cast("string")).alias("text_value"),
             ),
         )

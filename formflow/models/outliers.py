@@ -9,38 +9,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formflow.operators.figures import SERIES, current_figures
-from formflow.sources.tables import read_tables
+from formflow.operators.figures import SERIES
+from formflow.reports.balance import read_balance_lines
 
 SIGMAS = 3
 # Keeps rounding errors from making outliers in a constant series.
 _SLACK = 1e-9
 
 
-def clipped_figures(figures: DataFrame) -> DataFrame:
+def clipped_figures(lines: DataFrame) -> DataFrame:
     """The positive figures whose logarithm is over three standard deviations from the mean of their series.
 
     Clipping repeats on what remains until nothing more goes; ``round_no`` tells when a figure went and
-    ``typical_value`` is the geometric mean of the rest. A series has at most one figure per calendar month,
-    so it fits in a row and all repeats happen after a single shuffle.
+    ``typical_value`` is the geometric mean of the rest. A series has one current line per calendar year,
+    so it fits in a row and no repeat needs a shuffle.
     """
-    points = F.expr("sort_array(collect_list(struct(jahr, monat, file_data_id, value_data))) AS points")
-    clip = F.arrow_udf(_clip_series, "round_no ARRAY<INT>, typical_value DOUBLE").asNondeterministic()
+    years = F.expr("sort_array(collect_list(struct(jahr, figures, file_ids))) AS years")
+    clip = F.arrow_udf(_clip_series, "ARRAY<STRUCT<place: INT, round_no: INT, typical_value: DOUBLE>>")
     return (
-        figures.where("value_data > 0")
-        .groupBy(*SERIES)
-        .agg(points)
-        .withColumn("clipped", clip("points.value_data"))
-        .select(*SERIES, "points", "clipped.*")
-        .selectExpr(*SERIES, "typical_value", "inline(arrays_zip(points, round_no))")
-        .where("round_no > 0")
-        .select(
+        lines.groupBy(*SERIES)
+        .agg(years)
+        .select("*", F.inline(clip(F.flatten("years.figures"))))
+        .selectExpr("*", "years[int(place DIV 12)] AS line")
+        .selectExpr(
             "operator_code",
-            "points.jahr",
-            "points.monat",
+            "line.jahr",
+            "string(place % 12 + 1) AS monat",
             "key_data",
-            "points.file_data_id",
-            "points.value_data",
+            "line.file_ids[place % 12] AS file_data_id",
+            "line.figures[place % 12] AS value_data",
             "round_no",
             "typical_value",
         )
@@ -48,25 +45,27 @@ def clipped_figures(figures: DataFrame) -> DataFrame:
 
 
 def _clip_series(batch: pa.Array) -> pa.Array:
-    """Clip all series of a batch at once. Values that stay get the number 0."""
-    lengths = batch.value_lengths().to_numpy()
-    series = np.repeat(np.arange(len(batch)), lengths)
-    logs = np.log(batch.flatten().to_numpy())
+    """Clip all series of a batch at once, and list for each the places of the values that went."""
+    values = batch.flatten().to_numpy(zero_copy_only=False)
+    starts = np.r_[0, batch.value_lengths().to_numpy().cumsum()]
+    places = np.flatnonzero(values > 0)
+    series, logs = np.searchsorted(starts, places, side="right") - 1, np.log(values[places])
     removed_in = np.zeros(len(logs), np.int32)
     for number in count(1):
         kept = removed_in == 0
-        sizes = np.bincount(series, kept)
-        means = np.bincount(series, logs * kept) / sizes
-        distances = np.abs(logs - means[series]) * kept
-        limits = SIGMAS * np.sqrt(np.bincount(series, distances**2) / sizes) + _SLACK
-        outliers = distances > limits[series]
+        sizes = np.bincount(series, kept)[series]
+        means = np.bincount(series, logs * kept)[series] / sizes
+        distances = np.abs(logs - means) * kept
+        outliers = distances > SIGMAS * np.sqrt(np.bincount(series, distances**2)[series] / sizes) + _SLACK
         if not outliers.any():
             break
         removed_in[outliers] = number
-    per_series = pa.ListArray.from_arrays(np.r_[0, lengths.cumsum()], removed_in)
-    return pa.StructArray.from_arrays([per_series, pa.array(np.exp(means))], ["round_no", "typical_value"])
+
+    fields = {"place": np.int32(places - starts[series]), "round_no": removed_in, "typical_value": np.exp(means)}
+    removed = pa.StructArray.from_arrays([field[~kept] for field in fields.values()], list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(places[~kept], starts), removed)
 
 
 def balance_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current balance figures that do not fit their operator's series."""
-    return clipped_figures(current_figures(*read_tables(spark, data_dir, "balance_history", "file_registry")))
+    return clipped_figures(read_balance_lines(spark, data_dir))

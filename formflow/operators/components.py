@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formflow.operators.joins import look_up
@@ -24,11 +24,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.store(edges.distinct())
-        while True:
-            edges, moved_large = _store_moved(_large_star(edges), scratch)
-            edges, moved_small = _store_moved(_small_star(edges), scratch)
-            if not moved_large and not moved_small:
-                return materialize(edges.withColumnRenamed("parent", "component"))
+        while not _are_stars(edges):
+            edges = scratch.store(_small_star(scratch.store(_large_star(edges))))
+        return materialize(edges.withColumnRenamed("parent", "component"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent takes part in no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(has_parent) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -38,21 +43,10 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge on to the lowest parent of its parent."""
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return look_up(edges, above, "parent", "left").selectExpr(
-        "node", "coalesce(lowest, parent) AS parent", "lowest IS NOT NULL AS moved"
-    )
+    return look_up(edges, above, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's lowest parent, and hang its other parents below that one."""
-    return look_up(edges, _lowest_parents(edges), "node").selectExpr(
-        "if(parent = lowest, node, parent) AS node", "lowest AS parent", "parent <> lowest AS moved"
-    )
-
-
-def _store_moved(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Store the distinct edges, counting in the same pass how many the step has moved."""
-    seen = Observation()
-    distinct = edges.groupBy("node", "parent").agg(F.expr("bool_or(moved) AS moved"))
-    stored = scratch.store(distinct.observe(seen, F.expr("count_if(moved) AS moved")).drop("moved"))
-    return stored, seen.get["moved"]
+    parents = look_up(edges, _lowest_parents(edges), "node")
+    return parents.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()

@@ -125,3 +125,15 @@ def fact_counts(read: Callable[[str], DataFrame]) -> DataFrame:
         .groupBy(F.expr(f"{form.file_column} AS file_id"))
         .agg(F.expr("count(*) AS row_count"))
     )
+
+
+def rows_and_repeats(form: Form, facts: DataFrame) -> DataFrame:
+    """Per ``file_id`` of a fact table: its ``row_count``, and whether it ``repeats`` a cell of the form."""
+    # With one bit per month, repeats show without shuffling a row per fact.
+    line, cells = ("ckey", "1") if form == GRID_LEVEL else ("key_data", "bit_count(bit_or(shiftleft(1, int(monat))))")
+    return (
+        facts.groupBy(F.expr(f"{form.file_column} AS file_id"), line)
+        .agg(F.expr("count(*) AS facts"), F.expr(f"{cells} AS cells"))
+        .groupBy("file_id")
+        .agg(F.expr("sum(facts) AS row_count"), F.expr("bool_or(facts > cells) AS repeats"))
+    )

@@ -7,6 +7,8 @@ a replayed stream batch all add nothing.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,8 @@ def ingest_objects(warehouse: Warehouse, objects: DataFrame, skip_copies: bool =
     with Scratch(warehouse.spark) as scratch:
         # The inbox keeps changing. Every later step, and every retried task, reads this one copy.
         arrived = scratch.store(describe_objects(objects))
+        if arrived.isEmpty():
+            return warehouse.commit()
         judged = scratch.store(judge_objects(_unhandled(warehouse, arrived, skip_copies)).drop("content"))
         if skip_copies:
             judged = _mark_later_copies(judged)
@@ -68,16 +72,8 @@ def judge_objects(objects: DataFrame) -> DataFrame:
     Adds ``parts`` (one payload per non-empty sheet or CSV file), their number ``staged_rows``, the
     ``item_count`` of cells or records in them, and the ``empty_sheets``.
     """
-
-    def content_for(route: str) -> Column:
-        return F.expr(f"if(route = '{route}' AND NOT loaded, content, NULL)")
-
-    csv_parts = let(parse_csv(content_for("csv")), lambda csv: F.when(F.isnotnull(csv), F.array(records_payload(csv))))
-    parsed = (
-        objects.withColumn("workbook", unzip_workbook(content_for("workbook")))
-        .withColumn("tabs", F.coalesce(sheet_payloads("workbook"), csv_parts))
-        .drop("workbook")
-    )
+    unzipped = objects.withColumn("workbook", unzip_workbook(_content_for("workbook")))
+    parsed = unzipped.withColumn("tabs", _tab_payloads()).drop("workbook")
     return parsed.selectExpr(
         "* EXCEPT (tabs)",
         f"""CASE WHEN loaded THEN '{DUPLICATE}'
@@ -118,6 +114,17 @@ def with_loaded_flag(objects: DataFrame, loaded_files: DataFrame) -> DataFrame:
     return flagged.fillna(False, "loaded")
 
 
+def _content_for(route: str) -> Column:
+    return F.expr(f"if(route = '{route}' AND NOT loaded, content, NULL)")
+
+
+@cache
+def _tab_payloads() -> Column:
+    """A payload per tab of ``workbook``, or one for a CSV file. Built once, since a stream needs it for every batch."""
+    csv_payload = let(parse_csv(_content_for("csv")), lambda csv: F.when(F.isnotnull(csv), F.array(records_payload(csv))))
+    return F.coalesce(sheet_payloads("workbook"), csv_payload)
+
+
 def _unhandled(warehouse: Warehouse, arrived: DataFrame, skip_copies: bool) -> DataFrame:
     blocks = f"file_events = '{SUCCESS}'"
     if skip_copies:

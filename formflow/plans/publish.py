@@ -21,17 +21,16 @@ _TEXT_COLUMNS = {"createTableColumnTypes": "jahr VARCHAR(4), monat VARCHAR(2), k
 
 
 def configured_database(spark: SparkSession, table: str) -> DatabaseTable:
-    """A table in the database that ``spark.formflow.jdbc.url`` names.
-
-    Further ``spark.formflow.jdbc.*`` settings become JDBC options. A session in a single process may leave
-    them out for a trial run, and gets an in-memory database that only this process sees.
-    """
+    """A table in the database at ``spark.formflow.jdbc.url``. Further such settings become JDBC options."""
     settings = spark.conf.getAll.items()
     options = {key.removeprefix(JDBC_SETTINGS): value for key, value in settings if key.startswith(JDBC_SETTINGS)}
-    if "url" in options:
-        return DatabaseTable(options.pop("url"), table, options)
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if "url" not in options:
         raise ValueError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
+    return DatabaseTable(options.pop("url"), table, options)
+
+
+def trial_database(spark: SparkSession, table: str) -> DatabaseTable:
+    """A table in a new in-memory Derby database, which opens no port and which only this process sees."""
     # Derby would otherwise start a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return DatabaseTable(f"jdbc:derby:memory:trial{uuid.uuid4().hex};create=true", table)
@@ -42,13 +41,19 @@ def publish_balance(facts: DataFrame, registry: DataFrame, database: DatabaseTab
     loaded = facts.join(success_files(registry).selectExpr("id AS file_data_id"), "file_data_id", "left_semi")
     rows = loaded.select("file_data_id", "jahr", "monat", "key_data", finite_or_null("value_data").alias("value_data"))
     database = dataclasses.replace(database, options={**_TEXT_COLUMNS, **database.options})
-    # Without this shuffle, the scan and the join would also run on only as many tasks as there are connections.
+    # Inserts are the slow part, so every connection gets an equal share.
     return database.append(rows.repartition(database.connections))
 
 
 def publish_to_database(spark: SparkSession, data_dir: str, database: DatabaseTable | None = None) -> DataFrame:
-    """Publish the balance history, and summarise per file and year what the database then holds."""
-    database = database or configured_database(spark, "monthly_balance")
+    """Publish the balance history, and summarise per file and year what the database then holds.
+
+    Without a ``database`` the configured one is used. A single-process session that has none makes a trial run.
+    """
+    if database is None:
+        single_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        is_trial = single_process and not spark.conf.get(f"{JDBC_SETTINGS}url", None)
+        database = (trial_database if is_trial else configured_database)(spark, "monthly_balance")
     publish_balance(*read_tables(spark, data_dir, "balance_history", "file_registry"), database)
     return (
         database.read(spark, split_by="file_data_id")

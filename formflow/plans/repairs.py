@@ -22,6 +22,8 @@ from formflow.operators.forms import (
     Year,
     fact_counts,
     form_facts,
+    per_target,
+    rows_and_repeats,
 )
 from formflow.operators.joins import look_up
 from formflow.plans.form_loads import load_forms
@@ -104,33 +106,37 @@ def purge_duplicates(warehouse: Warehouse) -> DataFrame:
     Among the Success files that share a hash and have rows in a table, the first keeps them. Returns each
     file's ``rows_before`` and ``rows_after``, and the ``kept_file_id`` that displaced it.
     """
-    before = materialize(fact_counts(warehouse.read))
-    hashes = success_files(warehouse.read("file_registry")).selectExpr("id AS file_id", "hash")
-    loads = before.join(hashes, "file_id")
+    per_file = ["target", "file_id"]
+    before = materialize(per_target(lambda form: rows_and_repeats(form, warehouse.read(form.table))))
+    loads = with_files(before, success_files(warehouse.read("file_registry")))
     firsts = loads.groupBy("target", "hash").agg(F.expr("min(file_id) AS kept_file_id"))
-    displaced = materialize(
-        look_up(loads, firsts, ["target", "hash"])
-        .where("file_id <> kept_file_id")
-        .select("target", "file_id", "kept_file_id")
-    )
+    copies = look_up(loads, firsts, ["target", "hash"]).where("file_id <> kept_file_id")
+    judged = before.join(copies.select(*per_file, "kept_file_id"), per_file, "left")
+    affected = materialize(judged.where("repeats OR kept_file_id IS NOT NULL").select(*per_file, "kept_file_id"))
 
     def cleaned(form: Form) -> DataFrame:
-        copies = displaced.where(f"target = '{form.target}'").selectExpr(f"file_id AS {form.file_column}")
-        facts = warehouse.read(form.table).join(copies, form.file_column, "left_anti")
-        if "staged_id" not in facts.columns:
-            return facts.distinct()
-        return facts.groupBy(*facts.drop("staged_id").columns).agg(F.expr("min(staged_id) AS staged_id"))
+        """Only the files with repeats are shuffled to be made distinct. All others are copied as they are."""
+        facts = warehouse.read(form.table)
+        files = affected.where(f"target = '{form.target}'").withColumnRenamed("file_id", form.file_column)
+        repeating = facts.join(files.where("kept_file_id IS NULL"), form.file_column, "left_semi")
+        return facts.join(files, form.file_column, "left_anti").unionByName(_distinct_facts(repeating))
 
     warehouse.commit(*(replace(form.table, cleaned(form)) for form in FORMS))
-    per_file = ["target", "file_id"]
     return (
         before.withColumnRenamed("row_count", "rows_before")
         .join(fact_counts(warehouse.read), per_file, "left")
-        .join(displaced, per_file, "left")
+        .join(affected, per_file, "left")
         .selectExpr(*per_file, "rows_before", "coalesce(row_count, 0) AS rows_after", "kept_file_id")
     )
 
 
+def _distinct_facts(facts: DataFrame) -> DataFrame:
+    """Equal facts from a sheet that was staged twice count as repeats too."""
+    if "staged_id" not in facts.columns:
+        return facts.distinct()
+    return facts.groupBy(*facts.drop("staged_id").columns).agg(F.expr("min(staged_id) AS staged_id"))
+
+
 def purge_duplicate_loads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Drop the facts that came from loading the same bytes, or the same file, more than once."""
     return purge_duplicates(Warehouse.starting_from(spark, data_dir, [*FACT_TABLES, "file_registry"], warehouse_dir))

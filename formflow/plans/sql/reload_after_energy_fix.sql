@@ -1,0 +1,12 @@
+-- The monthly facts of the gas returns that were registered as Unknown, read with the gas layout.
+WITH cells AS {{cells_as_numbers}}
+SELECT s.staged_id, s.file_id AS file_data_id, s.sheet_name, '2024' AS jahr, monat, key_data, value_data
+FROM {{registered_sound_sheets}} s
+JOIN {{expand_layout}} l ON l.sheet_name = s.sheet_name AND l.energy_variant = 'Gas'
+LEFT JOIN cells c ON c.staged_id = s.staged_id AND c.address = l.address
+WHERE energy = 'Unknown'
+  AND (s.sheet_name = 'MM_Bil' OR c.address IS NOT NULL)
+  AND s.file_id IN (
+      SELECT file_id FROM cells
+      WHERE text_value = 'Jänner' AND (sheet_name, address) IN (('MM_Bil', 'C9'), ('MM_Wechsel', 'E9'))
+  )

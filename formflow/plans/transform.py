@@ -27,8 +27,8 @@ from formflow.operators.layouts import Layouts
 from formflow.schemas import FAILED, PROCESSING, SUCCESS, UNKNOWN
 from formflow.sources.staging import named_sheets, with_files
 from formflow.sources.tables import use_all_cores
-from formflow.storage.scratch import Scratch
-from formflow.storage.warehouse import Change, Commit, Warehouse, append, upsert
+from formflow.storage.scratch import Scratch, materialize
+from formflow.storage.warehouse import Change, Commit, Warehouse, append, retract, upsert
 
 INPUT_TABLES = ("staged_sheets", "file_registry", "form_layouts")
 # Why a file fails. The first that applies is its reason.
@@ -45,13 +45,15 @@ def transform_pending(warehouse: Warehouse, strict: bool = False, year: Year = L
     return load_sheets(warehouse, pending, strict, year)
 
 
-def load_sheets(warehouse: Warehouse, sheets: DataFrame, strict: bool = False, year: Year = LOAD_YEAR) -> Commit:
+def load_sheets(warehouse: Warehouse, sheets: DataFrame, strict: bool, year: Year, *also: Change) -> Commit:
     """Settle the files of these sheets, which are all their named rows, joined to the registry."""
-    layouts = stored_layouts(warehouse)
     with Scratch(warehouse.spark) as scratch:
         sheets = store_work(sheets, scratch)
+        if sheets.isEmpty():
+            return warehouse.commit()
+        layouts = stored_layouts(warehouse)
         problems = scratch.store(find_problems(sheets, layouts, strict))
-        return warehouse.commit(*load_changes(sheets, problems, layouts, year))
+        return warehouse.commit(*also, *load_changes(sheets, problems, layouts, year))
 
 
 def staged_workbook_sheets(warehouse: Warehouse, *sheet_names: str) -> DataFrame:
@@ -136,9 +138,11 @@ def retry_failed(warehouse: Warehouse, strict: bool = False, year: Year = LOAD_Y
     """
     registry = warehouse.read("file_registry")
     loaded = success_files(registry).selectExpr("hash", "true AS superseded").distinct()
-    failed = look_up(registry.where(f"file_events = '{FAILED}'"), loaded, "hash", "left")
-    sheets = with_files(staged_workbook_sheets(warehouse), failed.where("superseded IS NULL"))
-    report = run_report(load_sheets(warehouse, sheets, strict, year))
+    failed = materialize(look_up(registry.where(f"file_events = '{FAILED}'"), loaded, "hash", "left"))
+    retried = failed.where("superseded IS NULL")
+    sheets = with_files(staged_workbook_sheets(warehouse), retried)
+    old_problems = retract("quarantine", retried.selectExpr("id AS file_id"))
+    report = run_report(load_sheets(warehouse, sheets, strict, year, old_problems))
     return (
         failed.selectExpr("id AS file_id", "superseded")
         .join(report, "file_id", "left")

@@ -1,6 +1,6 @@
 """The history of every balance figure: each value it has had, and the returns that brought and replaced it.
 
-An operator that refiles without end gives a figure more reports than one window should sort. So each
+An operator that refiles without end gives a figure more reports than one task should hold. So each
 operator's files are cut into blocks, versions are found within the blocks, and only the few operators
 with several blocks have theirs joined up.
 """
@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formflow.operators.figures import FIGURE, file_operators, reported, success_files
+from formflow.functions.dates import MONTHS
+from formflow.operators.figures import FIGURE, LINE, file_operators, filed_lines, success_files
 from formflow.operators.joins import look_up
 from formflow.operators.ordering import with_position
 from formflow.storage.scratch import materialize
 from formflow.storage.warehouse import Warehouse, replace
 
-FILES_PER_BLOCK = 100_000
+FILES_PER_BLOCK = 5_000
 
 _FIGURE = ", ".join(FIGURE)
 _VERSION = ["version_no", "value_data", "from_file_id", "to_file_id", "report_count"]
@@ -38,27 +39,28 @@ def value_versions(facts: DataFrame, registry: DataFrame, files_per_block: int =
 
 
 def _versions_within_blocks(facts: DataFrame, files: DataFrame) -> DataFrame:
-    in_block = f"OVER (PARTITION BY {_FIGURE}, block ORDER BY file_data_id)"
-    reports = (
-        reported(facts)
+    """A block has at most one filing of a line per file, so all twelve months are worked out within one row."""
+    filing = ", ".join(f"m{month}" for month in MONTHS)
+    filings = F.expr(f"sort_array(collect_list(struct(file_data_id, array({filing}) AS figures))) AS filings")
+    reports = """posexplode(transform(sequence(0, 11), place -> filter(
+        transform(filings, filing -> struct(filing.file_data_id AS file_id, filing.figures[place] AS value)),
+        report -> report.value IS NOT NULL))) AS (place, reports)"""
+    starts = """array_compact(transform(reports, (report, index) ->
+        if(report.value <=> get(reports, index - 1).value, NULL, index))) AS starts"""
+    versions = """inline(transform(starts, (start, index) -> struct(
+        index + 1 AS version_no,
+        reports[start].value AS value_data,
+        reports[start].file_id AS from_file_id,
+        get(reports, get(starts, index + 1)).file_id AS to_file_id,
+        bigint(coalesce(get(starts, index + 1), size(reports)) - start) AS report_count)))"""
+    return (
+        filed_lines(facts)
         .join(files, "file_data_id")
-        .groupBy(*FIGURE, "block", "file_data_id")
-        .agg(F.expr("max(value_data) AS value_data"))
-    )
-    starts = reports.selectExpr(
-        "*",
-        f"lag(value_data) {in_block} AS value_before",
-        f"row_number() {in_block} AS report_no",
-        f"count(*) OVER (PARTITION BY {_FIGURE}, block) AS reports",
-    ).where("NOT value_data <=> value_before")
-    return starts.selectExpr(
-        *FIGURE,
-        "block",
-        f"row_number() {in_block} AS version_no",
-        "value_data",
-        "file_data_id AS from_file_id",
-        f"lead(file_data_id) {in_block} AS to_file_id",
-        f"coalesce(lead(report_no) {in_block}, reports + 1) - report_no AS report_count",
+        .groupBy(*LINE, "block")
+        .agg(filings)
+        .selectExpr(*LINE, "block", reports)
+        .selectExpr("*", "string(place + 1) AS monat", starts)
+        .selectExpr(*FIGURE, "block", versions)
     )
 
 

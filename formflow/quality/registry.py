@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formflow.functions.files import content_hash
 from formflow.operators.figures import success_files
-from formflow.operators.forms import FACT_TABLES
+from formflow.operators.forms import FACT_TABLES, FORMS, rows_and_repeats
 from formflow.operators.joins import look_up
 from formflow.schemas import SUCCESS
 from formflow.sources.tables import read_tables
@@ -40,20 +41,13 @@ def flag_seen_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return earlier_attempts(*read_tables(spark, data_dir, "inbox_objects", "file_registry"))
 
 
-def audit_findings(
-    registry: DataFrame, staged: DataFrame, balance: DataFrame, switching: DataFrame, grid_level: DataFrame
-) -> DataFrame:
-    """One row per file and disagreement. Each table is reduced to a line of evidence per file; none is joined."""
-    repeated_month = F.expr("count(*) > bit_count(bit_or(shiftleft(1, int(monat)))) AS fact_repeats")
+def audit_findings(registry: DataFrame, staged: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per file and disagreement. Each table is reduced to evidence about its files; none is joined."""
     evidence = [
         registry.selectExpr("id AS file_id", f"file_events = '{SUCCESS}' AS success"),
         success_files(registry).groupBy("hash").agg(F.expr("min(id) AS file_id"), F.expr("true AS first_load")),
         staged.groupBy("file_id", "sheet_name").agg(F.expr("count(*) > 1 AS sheet_repeats")),
-        grid_level.groupBy("file_id", "ckey").agg(F.expr("count(*) > 1 AS fact_repeats")),
-        *(
-            facts.groupBy(F.expr("file_data_id AS file_id"), "key_data").agg(repeated_month)
-            for facts in (balance, switching)
-        ),
+        *(rows_and_repeats(form, facts[form.table]).withColumnRenamed("repeats", "fact_repeats") for form in FORMS),
     ]
     # A signal is null for a file that its table does not know.
     signals = ["success", "first_load", "sheet_repeats", "fact_repeats"]
@@ -76,4 +70,5 @@ def audit_findings(
 
 def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the registry with staging and the fact tables."""
-    return audit_findings(*read_tables(spark, data_dir, "file_registry", "staged_sheets", *FACT_TABLES))
+    registry, staged, *facts = read_tables(spark, data_dir, "file_registry", "staged_sheets", *FACT_TABLES)
+    return audit_findings(registry, staged, dict(zip(FACT_TABLES, facts)))

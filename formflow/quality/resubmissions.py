@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formflow.functions.files import operator_code
@@ -29,15 +29,17 @@ def content_fingerprints(sheets: DataFrame) -> DataFrame:
         struct(xxhash64(1, sheet_name, cell) AS high, xxhash64(2, sheet_name, cell) AS low))"""
     folded = """aggregate(hashes, struct(0L AS high, 0L AS low),
         (total, cell) -> struct(total.high ^ cell.high AS high, total.low ^ cell.low AS low))"""
+    # Exploding the one-element array makes sure that each payload is parsed once.
     return (
         look_up(sheets, restaged, tab, "left")
         .withColumn("cells", comparable_cells("json_data"))
-        .withColumn("hashes", F.expr(hashes))
+        .selectExpr("file_id", "restaged", f"explode(array({hashes})) AS hashes")
         .selectExpr("file_id", "hashes IS NULL AS damaged", f"if(restaged, hashes, array({folded})) AS pieces")
         .selectExpr("file_id", "damaged", "inline_outer(pieces)")
+        .fillna(0)
         .distinct()
         .groupBy("file_id")
-        .agg(F.expr("struct(bit_xor(coalesce(high, 0)), bit_xor(coalesce(low, 0))) AS fingerprint"), F.expr("bool_or(damaged) AS damaged"))
+        .agg(F.expr("array(bit_xor(high), bit_xor(low)) AS fingerprint"), F.expr("bool_or(damaged) AS damaged"))
         .where("NOT damaged")
         .drop("damaged")
     )

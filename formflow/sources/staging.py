@@ -58,7 +58,7 @@ def explode_cells(sheets: DataFrame) -> DataFrame:
     )
     return located.withColumns(
         {
-            "number_value": F.expr("if(value_type = 'number', try_cast(cell AS DOUBLE), NULL)"),
+            "number_value": F.when(F.expr("value_type = 'number'"), payloads.cell_number("cell")),
             "text_value": F.expr("if(value_type = 'number', NULL, CAST(cell AS STRING))"),
             "value_data": payloads.cell_as_number("cell"),
         }

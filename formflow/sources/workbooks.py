@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from formflow.functions.addresses import cell_address
+from formflow.functions.addresses import address_column, address_row
 from formflow.functions.base import ColumnOrName, as_column
 from formflow.functions.dates import iso_timestamp, serial_as_iso
-from formflow.functions.numbers import finite_or_null
 from formflow.functions.text import is_missing
 from formflow.sources import xlsx
 from formflow.sources.inbox import describe_objects
@@ -25,82 +24,67 @@ def unzip_workbook(content: ColumnOrName) -> Column:
     return F.arrow_udf(xlsx.read_workbooks, from_arrow_type(xlsx.WORKBOOK)).asNondeterministic()(content)
 
 
-def typed_cell(stored_cell: Column, date1904: Column) -> Column:
-    """A stored cell with its address and typed value. Both values are null if the cell says nothing."""
-    row_no, col_no, kind, stored = (stored_cell[name] for name in xlsx.CELL.names)
-    number = finite_or_null(stored.try_cast("double"))
-    text = (
-        F.when(kind == "number", None)
+def kept_text(cell: Column, date1904: Column) -> Column:
+    """A stored cell's value as text; null for headings and missing markers. 0, false and blanks stay."""
+    kind, stored = cell["kind"], cell["stored"]
+    return (
+        F.when(address_row(cell["address"]) <= HEADING_ROWS, None)
+        .when(kind == "number", stored)
         .when(kind == "string", F.when(~(is_missing(stored) | stored.rlike(r"(?i)\Anull\z")), stored))
         .when(kind == "boolean", stored.try_cast("boolean").cast("string"))
-        .when(kind == "serial_date", serial_as_iso(number, date1904))
+        .when(kind == "serial_date", serial_as_iso(stored.cast("double"), date1904))
         .otherwise(iso_timestamp(stored.try_cast("timestamp_ntz")))
     )
-    return F.struct(
-        cell_address(row_no, col_no).alias("address"),
-        row_no.alias("row_no"),
-        col_no.alias("col_no"),
-        F.when(kind.endswith("_date"), "datetime").otherwise(kind).alias("value_type"),
-        F.when(kind == "number", number).alias("number_value"),
-        text.alias("text_value"),
-    )
-
-
-def is_kept(cell: Column) -> Column:
-    """Heading, error and missing-marker cells are dropped. 0, false and blanks stay."""
-    return (cell["row_no"] > HEADING_ROWS) & (F.isnotnull(cell["number_value"]) | F.isnotnull(cell["text_value"]))
-
-
-def cells_as_json(cells: Column) -> Column:
-    """One JSON object from address to value, in which numbers, text and booleans keep their types."""
-
-    def entry(cell: Column) -> Column:
-        text = cell["text_value"]
-        value = (
-            F.when(F.isnull(text), _plain_number(cell["number_value"]))
-            .when(cell["value_type"] == "boolean", text.cast("boolean").cast("variant"))
-            .otherwise(text.cast("variant"))
-        )
-        return F.struct(cell["address"], value)
-
-    return F.to_json(F.map_from_entries(F.transform(cells, entry)))
-
-
-def _plain_number(number: Column) -> Column:
-    """Grid level facts keep a number's spelling, so 12500000 must not be staged as 1.25E7."""
-    decimal = number.try_cast("decimal(38,18)")
-    return F.when(decimal.cast("double") == number, decimal.cast("variant")).otherwise(number.cast("variant"))
 
 
 def sheet_payloads(workbook: ColumnOrName) -> Column:
-    """For each tab of an unzipped workbook: ``sheet_name``, ``item_count`` (kept cells) and ``json_data``."""
+    """For each tab of an unzipped workbook: ``sheet_name``, ``item_count`` (kept cells) and ``json_data``.
+
+    The payload is one JSON object from address to value, in which numbers, text and booleans keep their
+    types. It is put together within the workbook's row, so cells are never shuffled.
+    """
     workbook = as_column(workbook)
 
-    def kept_cells(sheet: Column) -> Column:
-        return F.filter(F.transform(sheet["cells"], lambda cell: typed_cell(cell, workbook["date1904"])), is_kept)
+    def entry(cell: Column) -> Column:
+        text = kept_text(cell, workbook["date1904"])
+        value = F.when(cell["kind"].isin("number", "boolean"), text).otherwise(F.to_json(text.cast("variant")))
+        return F.concat(F.lit('"'), cell["address"], F.lit('":'), value)
 
-    def payload(sheet_name: Column, cells: Column) -> Column:
-        return F.struct(
-            sheet_name.alias("sheet_name"), F.size(cells).alias("item_count"), cells_as_json(cells).alias("json_data")
-        )
+    def payload(sheet_name: Column, entries: Column) -> Column:
+        json_data = F.concat(F.lit("{"), F.concat_ws(",", entries), F.lit("}"))
+        return F.struct(sheet_name.alias("sheet_name"), F.size(entries).alias("item_count"), json_data.alias("json_data"))
 
     sheets = workbook["sheets"]
-    return F.zip_with(sheets["sheet_name"], F.transform(sheets, kept_cells), payload)
+    entries = F.transform(sheets["cells"], lambda cells: F.array_compact(F.transform(cells, entry)))
+    return F.zip_with(sheets["sheet_name"], entries, payload)
 
 
 def decode_cells(objects: DataFrame) -> DataFrame:
     """One row per kept cell of every sheet, hidden ones too. Damaged workbooks give no rows."""
-    workbooks = describe_objects(objects).where("route = 'workbook'")
-    stored = (
-        workbooks.select("file_path", unzip_workbook("content").alias("workbook"))
-        .selectExpr("file_path", "workbook.date1904", "posexplode(workbook.sheets) AS (tab, sheet)")
+    # Sheets are inlined, because a field taken from a struct would carry the whole struct along with every cell.
+    sheets = """inline(transform(workbook.sheets, (sheet, place) ->
+        struct(place + 1 AS sheet_index, sheet.sheet_name, workbook.date1904, sheet.cells)))"""
+    return (
+        describe_objects(objects)
+        .where("route = 'workbook'")
+        .select("file_path", unzip_workbook("content").alias("workbook"))
+        .selectExpr("file_path", sheets)
+        .withColumn("cell", F.explode("cells"))
+        .withColumn("text", kept_text(F.col("cell"), F.col("date1904")))
+        .where("text IS NOT NULL")
+        .withColumns({"row_no": address_row("cell.address"), "col_no": address_column("cell.address")})
         .selectExpr(
-            "file_path", "tab + 1 AS sheet_index", "sheet.sheet_name", "date1904", "explode(sheet.cells) AS cell"
+            "file_path",
+            "sheet_index",
+            "sheet_name",
+            "cell.address",
+            "row_no",
+            "col_no",
+            "if(cell.kind IN ('serial_date', 'iso_date'), 'datetime', cell.kind) AS value_type",
+            "if(cell.kind = 'number', double(text), NULL) AS number_value",
+            "if(cell.kind = 'number', NULL, text) AS text_value",
         )
     )
-    cell = F.col("cell")
-    typed = stored.withColumn("cell", typed_cell(cell, F.col("date1904")))
-    return typed.where(is_kept(cell)).select("file_path", "sheet_index", "sheet_name", "cell.*")
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,24 @@ Cells come back as they are stored. ``formflow.sources.workbooks`` types, format
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
 from collections.abc import Iterator
+from operator import itemgetter
+from string import digits
 from xml.etree import ElementTree
 from xml.parsers import expat
 from zipfile import ZipFile
 
 import pyarrow as pa
 
-CELL = pa.struct({"row_no": pa.int32(), "col_no": pa.int32(), "kind": pa.string(), "stored": pa.string()})
+CELL = pa.struct({"address": pa.string(), "kind": pa.string(), "stored": pa.string()})
 SHEET = pa.struct({"sheet_name": pa.string(), "cells": pa.list_(CELL)})
 WORKBOOK = pa.struct({"date1904": pa.bool_(), "sheets": pa.list_(SHEET)})
 
+_CHUNK_BYTES = 1 << 16
+_ADDRESS = re.compile("[A-Z]{1,3}[1-9][0-9]{0,8}")
 # The cell types of the file format. Error cells have no entry and are dropped.
 _KINDS = {"n": "number", "s": "string", "str": "string", "inlineStr": "string", "b": "boolean", "d": "iso_date"}
 # The format's built-in number formats that show a date or a time.
@@ -53,7 +58,7 @@ def _read_workbook(archive: ZipFile) -> tuple:
     by_kind = dict(related.values())
     strings, date_styles = [], set()
     if "sharedStrings" in by_kind:
-        strings = [_joined_text(item) for item in _elements(archive, by_kind["sharedStrings"], "si")]
+        strings = [_joined_text(item) for item in _children(archive, by_kind["sharedStrings"], "*")]
     if "styles" in by_kind:
         date_styles = _date_styles(ElementTree.fromstring(archive.read(by_kind["styles"])))
 
@@ -61,7 +66,7 @@ def _read_workbook(archive: ZipFile) -> tuple:
     sheets, parsed = [], {main, by_kind.get("sharedStrings"), by_kind.get("styles")}
     for tab in book.iterfind("{*}sheets/{*}sheet"):
         _, part = next(related[value] for name, value in tab.items() if name.endswith("}id"))
-        sheets.append((tab.attrib["name"], list(_cells(archive, part, strings, date_styles))))
+        sheets.append((tab.attrib["name"], _cells(archive, part, strings, date_styles)))
         parsed.add(part)
 
     for part in set(archive.namelist()) - parsed:
@@ -92,46 +97,58 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(index) for index, style in cell_styles if shows_date.get(style.get("numFmtId"))}
 
 
-def _elements(archive: ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one name, freeing each after use."""
-    suffix = "}" + name
+def _children(archive: ZipFile, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element of a part, holding no more than a chunk of them at a time."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := xml.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.iterfind(parent_path):
+                # The last child may go on in the next chunk.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
 
 
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints."""
-    runs = (run for child in item if not child.tag.endswith("}rPh") for run in child.iter())
-    return "".join(run.text or "" for run in runs if run.tag.endswith("}t"))
+    namespace = item.tag[: item.tag.index("}") + 1]
+    return "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])
 
 
-def _cells(archive: ZipFile, part: str, strings: list[str], date_styles: set[str]) -> Iterator[tuple]:
+def _cells(archive: ZipFile, part: str, strings: list[str], date_styles: set[str]) -> list[tuple]:
     """Rows and cells that give no position follow directly on the one before."""
-    row_no = 0
-    for row in _elements(archive, part, "row"):
+    cells, row_no = [], "0"
+    for row in _children(archive, part, "*/{*}sheetData"):
         cell_tag, value_tag, text_tag = (row.tag.removesuffix("row") + name for name in ("c", "v", "is"))
-        row_no, col_no = int(row.get("r", row_no + 1)), 0
-        for cell in row.findall(cell_tag):
-            col_no = _column_number(cell.get("r", "")) or col_no + 1
+        address, row_no = "", row.get("r") or str(int(row_no) + 1)
+        for cell in row.iter(cell_tag):
+            address = cell.get("r") or _next_column(address.rstrip(digits)) + row_no
             code, stored = cell.get("t", "n"), cell.findtext(value_tag)
             kind = _KINDS.get(code)
-            if code == "inlineStr":
-                stored = "".join(map(_joined_text, cell.findall(text_tag)))
+            if code == "n" and stored:
+                stored = _shortest_spelling(float(stored))
+                kind = "serial_date" if cell.get("s", "0") in date_styles else kind
             elif code == "s" and stored:
                 stored = strings[int(stored)]
-            elif code == "n" and cell.get("s", "0") in date_styles:
-                kind = "serial_date"
+            elif code == "inlineStr":
+                stored = "".join(map(_joined_text, cell.iter(text_tag)))
             if kind and stored:
-                yield row_no, col_no, kind, stored
-        if not 0 < row_no < 2**31:
-            raise ValueError(f"No sheet has a row {row_no}")
+                cells.append((address, kind, stored))
+    if not all(map(_ADDRESS.fullmatch, map(itemgetter(0), cells))):
+        raise ValueError(f"{part} has a cell without a valid address")
+    return cells
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address[:3].rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("@")
-    return number
+def _shortest_spelling(number: float) -> str | None:
+    """Files store 0.1 as 0.10000000000000001. The result is also a valid JSON number."""
+    return repr(number).removesuffix(".0") if math.isfinite(number) else None
+
+
+def _next_column(letters: str) -> str:
+    if letters.endswith("Z"):
+        return _next_column(letters[:-1]) + "A"
+    return letters[:-1] + chr(ord(letters[-1]) + 1) if letters else "A"

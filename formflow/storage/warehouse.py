@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from formflow.schemas import TABLES
 from formflow.storage import filesystem
 from formflow.storage.scratch import fresh_folder
-from formflow.storage.targets import write_counted
+from formflow.storage.targets import ParquetTable
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -184,9 +184,7 @@ class Warehouse:
         rows = change.rows
         if change.mode != "retract" and (change.table in TABLES or change.table in self._state["schemas"]):
             rows = rows.to(StructType.fromDDL(self._schema(change.table)))
-        rows = rows.selectExpr("*", f"{self.version + 1}L AS _version")
-        report = write_counted(rows, f"{change.table} ({change.mode})", lambda writer: writer.parquet(path))
-        return path, report.row_count
+        return path, ParquetTable(path).append(rows.selectExpr("*", f"{self.version + 1}L AS _version")).row_count
 
     def has_committed(self, micro_batch: MicroBatch) -> bool:
         return self._state["streams"].get(micro_batch.stream_id, -1) >= micro_batch.batch_id
