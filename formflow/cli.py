@@ -108,7 +108,9 @@ def poll(spark: SparkSession, inbox: str, warehouse: str, archive: str | None =
         _print_counts(polling.ingest_requested(tables, inbox).rows("intake_log"), "outcome")
 
 
-def ingest(spark: SparkSession, inbox: str, warehouse: str, archive: str | None = None, skip_copies: bool = False) -> None:
+def ingest(
+    spark: SparkSession, inbox: str, warehouse: str, archive: str | None = None, skip_copies: bool = False
+) -> None:
     """Register, stage and archive the new files below a folder."""
     commit = ingest_listed(Warehouse(spark, warehouse, archive), inbox, list_inbox(spark, inbox), skip_copies)
     _print_counts(commit.rows("intake_log"), "outcome")
@@ -138,7 +140,9 @@ def load(
     _print_counts(outcomes, "file_events", "reason")
 
 
-def stream(spark: SparkSession, job: str, folder: str, warehouse: str, archive: str | None = None, every: str | None = None) -> None:
+def stream(
+    spark: SparkSession, job: str, folder: str, warehouse: str, archive: str | None = None, every: str | None = None
+) -> None:
     """Follow a folder: once for what has arrived, or until stopped with --every '10 seconds'."""
     STREAMS[job](Warehouse(spark, warehouse, archive), folder, every).awaitTermination()
 
@@ -187,8 +191,28 @@ def report(spark: SparkSession, name: str, warehouse: str, output: str | None =
     _deliver(REPORTS[name](spark, warehouse), output)
 
 
-COMMANDS = (adopt, poll, ingest, transform, retry, load, stream, removable, load_names, publish, export_staging, upkeep, compact, report)
-_POSITIONAL = {"job": {"choices": STREAMS}, "task": {"choices": UPKEEP}, "name": {"choices": REPORTS}, "tables": {"nargs": "+"}}
+COMMANDS = (
+    adopt,
+    poll,
+    ingest,
+    transform,
+    retry,
+    load,
+    stream,
+    removable,
+    load_names,
+    publish,
+    export_staging,
+    upkeep,
+    compact,
+    report,
+)
+_POSITIONAL = {
+    "job": {"choices": STREAMS},
+    "task": {"choices": UPKEEP},
+    "name": {"choices": REPORTS, "metavar": "name", "help": ", ".join(REPORTS)},
+    "tables": {"nargs": "+"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -205,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        about = command.__doc__
+        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=about, description=about)
         subparser.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             if parameter.default is parameter.empty:

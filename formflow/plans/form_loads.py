@@ -55,7 +55,9 @@ def load_forms(warehouse: Warehouse, *forms: Form) -> Commit:
 def load_custom_form(warehouse: Warehouse, form: CustomForm) -> Commit:
     """Append a form that the caller describes to its own fact table, which is created if it is new."""
     ranges = [
-        KeyRange(form.sheet_name, variant, *keys, form.first_col) for variant in (GAS, OTHER) for keys in form.key_ranges
+        KeyRange(form.sheet_name, variant, *keys, form.first_col)
+        for variant in (GAS, OTHER)
+        for keys in form.key_ranges
     ]
     year = F.coalesce(year_in_name("file_name"), F.lit(form.year)) if form.year_from_name else form.year
     sheets = _registered(warehouse, form.sheet_name)

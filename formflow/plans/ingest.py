@@ -121,7 +121,8 @@ def _content_for(route: str) -> Column:
 @cache
 def _tab_payloads() -> Column:
     """A payload per tab of ``workbook``, or one for a CSV file. Built once, since a stream needs it for every batch."""
-    csv_payload = let(parse_csv(_content_for("csv")), lambda csv: F.when(F.isnotnull(csv), F.array(records_payload(csv))))
+    parsed = parse_csv(_content_for("csv"))
+    csv_payload = let(parsed, lambda csv: F.when(F.isnotnull(csv), F.array(records_payload(csv))))
     return F.coalesce(sheet_payloads("workbook"), csv_payload)
 
 

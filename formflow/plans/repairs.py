@@ -80,7 +80,8 @@ def backfill_switching_years(warehouse: Warehouse) -> DataFrame:
     Returns the stored ``row_count`` per file and year, and how many of those are ``repaired_rows``.
     """
     facts = warehouse.read(SWITCHING.table)
-    years = warehouse.read("file_registry").select(F.expr("id AS file_data_id"), year_in_name("file_name").alias("jahr"))
+    registry = warehouse.read("file_registry")
+    years = registry.select(F.expr("id AS file_data_id"), year_in_name("file_name").alias("jahr"))
 
     def dated(rows: DataFrame) -> DataFrame:
         return rows.drop("jahr").join(years, "file_data_id", "left").fillna(LOAD_YEAR, "jahr")

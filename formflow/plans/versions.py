@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from formflow.functions.dates import MONTHS
 from formflow.operators.figures import FIGURE, LINE, file_operators, filed_lines, success_files
-from formflow.operators.joins import look_up
 from formflow.operators.ordering import with_position
 from formflow.storage.scratch import materialize
 from formflow.storage.warehouse import Warehouse, replace

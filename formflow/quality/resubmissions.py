@@ -70,9 +70,10 @@ def changed_cells(staged: DataFrame, registry: DataFrame) -> DataFrame:
     """
     sheets = named_sheets(staged)
     latest = sheets.where(is_sound("json_data")).groupBy("file_id", "sheet_name").agg(F.expr("max(staged_id) AS id"))
-    pairs = with_predecessor(
-        latest.join(registry.selectExpr("id AS file_id", "file_name"), "file_id"), ["file_name", "sheet_name"], ["file_id"]
-    ).selectExpr("file_id", "sheet_name", "previous.file_id AS previous_file_id", "id AS new_id", "previous.id AS old_id")
+    named = latest.join(registry.selectExpr("id AS file_id", "file_name"), "file_id")
+    pairs = with_predecessor(named, ["file_name", "sheet_name"], ["file_id"]).selectExpr(
+        "file_id", "sheet_name", "previous.file_id AS previous_file_id", "id AS new_id", "previous.id AS old_id"
+    )
     for side in ("new", "old"):
         pairs = pairs.join(sheets.selectExpr(f"staged_id AS {side}_id", f"json_data AS {side}_json"), f"{side}_id")
 
@@ -87,7 +88,9 @@ def changed_cells(staged: DataFrame, registry: DataFrame) -> DataFrame:
         "sheet_name",
         "address",
         "previous_file_id",
-        "CASE WHEN cell.old IS NULL THEN 'added' WHEN cell.new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
+        """CASE WHEN cell.old IS NULL THEN 'added'
+                WHEN cell.new IS NULL THEN 'removed'
+                ELSE 'changed' END AS change_type""",
         "cell.old.number_value AS old_number",
         "cell.new.number_value AS new_number",
         "cell.old.text_value AS old_text",
@@ -128,7 +131,8 @@ def company_identities(staged: DataFrame, registry: DataFrame) -> DataFrame:
     """Each operator's identity: all operators that it reaches through equal registration numbers or company names."""
     heads = with_cell_texts(named_sheets(staged, *MONTHLY_SHEETS), number=REGISTRATION_CELL, name=COMPANY_CELL)
     cleaned = [F.expr(f"nullif(lower(trim({cell})), '') AS {cell}") for cell in ("number", "name")]
-    claims = materialize(with_files(heads, registry).select(operator_code("file_name").alias("node"), *cleaned).distinct())
+    claims = with_files(heads, registry).select(operator_code("file_name").alias("node"), *cleaned)
+    claims = materialize(claims.distinct())
     links = claims.selectExpr("node", "explode(array_compact(array('number:' || number, 'name:' || name))) AS link")
     members = claims.join(connected_components(edges_from_shared_values(links)), "node", "left").selectExpr(
         "node AS operator_code", "coalesce(component, node) AS identity_code", "name"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The plans of one stream batch alone overflow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No upload is ever too late, so stream state only grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,7 +25,20 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the choice of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("formflow").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on the cluster that ``spark-submit`` or the settings name."""
+    return SparkSession.builder.appName("formflow").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def build_local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on this machine, tuned for many short jobs."""
+    cores = cores or os.cpu_count()
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # With one class loader, generated code is compiled once and not again for every stream.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+    return build_session({**local, **(settings or {})})

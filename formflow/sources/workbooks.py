@@ -52,7 +52,9 @@ def sheet_payloads(workbook: ColumnOrName) -> Column:
 
     def payload(sheet_name: Column, entries: Column) -> Column:
         json_data = F.concat(F.lit("{"), F.concat_ws(",", entries), F.lit("}"))
-        return F.struct(sheet_name.alias("sheet_name"), F.size(entries).alias("item_count"), json_data.alias("json_data"))
+        return F.struct(
+            sheet_name.alias("sheet_name"), F.size(entries).alias("item_count"), json_data.alias("json_data")
+        )
 
     sheets = workbook["sheets"]
     entries = F.transform(sheets["cells"], lambda cells: F.array_compact(F.transform(cells, entry)))

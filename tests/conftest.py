@@ -6,23 +6,21 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from formflow.session import build_session
+from formflow.session import build_local_session
 from tests.support.tables import awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = build_session(
-        "local[4]",
+    session = build_local_session(
+        4,
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             # Tests are over before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             # No result may depend on the session's time zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "Europe/Vienna",
         },

@@ -100,7 +100,8 @@ def read_workbook(content: bytes) -> list[tuple[str, dict[str, object]]] | None:
     strings = [text_of(item, "t") for item in everywhere("si")]
     codes = {entry.getAttribute("numFmtId"): entry.getAttribute("formatCode") for entry in everywhere("numFmt")}
     format_ids = [style.getAttribute("numFmtId") for style in everywhere("cellXfs")[0].childNodes]
-    day_zero = datetime(1904, 1, 1) if everywhere("workbookPr")[0].getAttribute("date1904") == "1" else datetime(1899, 12, 30)
+    date1904 = everywhere("workbookPr")[0].getAttribute("date1904") == "1"
+    day_zero = datetime(1904, 1, 1) if date1904 else datetime(1899, 12, 30)
     links = parts["xl/_rels/workbook.xml.rels"].getElementsByTagName("Relationship")
     targets = {link.getAttribute("Id"): "xl/" + link.getAttribute("Target").removeprefix("/xl/") for link in links}
     sheets = []
@@ -188,7 +189,8 @@ def registered(data_dir: str) -> list[Upload]:
 
 def user_exports(data_dir: str) -> list[tuple[str, list[str], list[list[str | None]]]]:
     """Path, header and records of the exports that are not malformed."""
-    parsed = ((row["file_path"], read_csv(row["content"].encode(), ";")) for row in table_rows(data_dir, "user_exports"))
+    exports = table_rows(data_dir, "user_exports")
+    parsed = ((row["file_path"], read_csv(row["content"].encode(), ";")) for row in exports)
     return [(path, *csv) for path, csv in parsed if csv]
 
 

@@ -64,7 +64,7 @@ COVER = workbook(
             "B2": styled(45351.5000005, CUSTOM_DATE),
             "B3": styled(0.34375, TIME),
             "B4": styled(12.5, AMOUNT),
-            "AA2": 'back\\slash "quote"\ttab\nline \U0001f600',
+            "AA2": 'back\\slash "quote"\ttab\nline \N{GRINNING FACE}',
             "C2": "007",
             "C3": "NuLl",
             "C4": "N/A",
@@ -86,7 +86,7 @@ OBJECTS = {
     "bad/~$zero.xlsx": b"",
     "bad/blank.xlsx": workbook({"MM_Bil": {"A1": 1, "A2": "null"}}),
     "bad/notes.txt.gz": b"a,b\n1,2\n",
-    "csv/csv": '﻿a,a,,a.1\r\n007,"x\r\n""y""",NA\r\n\r\n007,"x\r\n""y""",NA\r\n ,\\,"",ä'.encode(),
+    "csv/csv": '\N{BOM}a,a,,a.1\r\n007,"x\r\n""y""",NA\r\n\r\n007,"x\r\n""y""",NA\r\n ,\\,"",ä'.encode(),
     "csv/NB3_Strom_2024.CSV": b"\n\nb,a\n1,2\n",
     "csv/header.csv": b"a,b\n",
     "csv/zero.csv": b"",
@@ -96,8 +96,13 @@ OBJECTS = {
     "NB4/late copy without energy.xlsx": GAS_RETURN,
 }
 EXPORTS = {
-    "a.csv": "Username; Identifier;First name;Last name\nu1;007;Laura;A\nu2;NA;Rachel;B\nu3;+5;;C\nu1;007;Laura;A\nu4\n",
-    "b/_b.csv": '﻿First name;First name; Identifier\r\n"Ze;ra";ra;9223372036854775807\r\n\U0001f600ra;x;-1\r\n￮ra\r\n',
+    "a.csv": (
+        "Username; Identifier;First name;Last name\nu1;007;Kira;A\nu2;NA;Ramon;B\nu3;+5;;C\nu1;007;Kira;A\nu4\n"
+    ),
+    "b/_b.csv": (
+        '\N{BOM}First name;First name; Identifier\r\n"Ze;ra";ra;9223372036854775807\r\n'
+        "\N{GRINNING FACE}ra;x;-1\r\n\N{HALFWIDTH WHITE CIRCLE}ra\r\n"
+    ),
     "c.csv": "First name; Identifier;q;on;none\n ra ;9223372036854775808;.5;TRUE;\nÄra; 1;1e3;false;null\n",
     "renamed.csv": "Vorname;Identifier\nCora;1.0\n",
     "header.csv": "Username;First name\n",
@@ -176,7 +181,8 @@ def _registry(rng: random.Random) -> list[tuple]:
 
 def _staged_sheets(rng: random.Random, file_ids: list[int]) -> list[tuple]:
     numbers = ["0", "-0.0", "1", "1.0", "1.50", "1e3", "12345678.9", "0.1234567890123456789", "9007199254740993"]
-    texts = ["1,5", " 2 ", " 1_000", "inf", "-nan", "12d", "0x1p3", "true", "k.A.", "", '": 5, \\', "2024-01-31T00:00:00"]
+    readable = [" 2 ", "\N{NO-BREAK SPACE}1_000", "inf", "-nan"]
+    texts = ["1,5", *readable, "12d", "0x1p3", "true", "k.A.", "", '": 5, \\', "2024-01-31T00:00:00"]
     captions = {
         "A4": [" K1", "k1", "", "netz ag", 17, *(f"K{n}" for n in range(200))],
         "A6": ["Meldung 2023", "Nr. 12345 für 2024", "ohne Jahr", 2022],
@@ -185,17 +191,20 @@ def _staged_sheets(rng: random.Random, file_ids: list[int]) -> list[tuple]:
         "A12": ["Verluste", "Abgabe"],
         **dict.fromkeys(["C9", "D9", "E9", "W5"], ["Jänner", "Jänner", " JANUAR ", "Summe"]),
     }
-    places = "C11 D11 E11 F11 N11 O11 P11 Q11 R11 C33 O33 N35 P229 Q929 F930 D3 E3 G9 H3 D13 E13 H19 W6 AH9 AAA2".split()
+    places = "C11 D11 E11 F11 N11 O11 P11 Q11 R11 C33 O33 N35 P229 Q929 F930".split()
+    places += "D3 E3 G9 H3 D13 E13 H19 W6 AH9 AAA2".split()
 
     def sheet() -> str:
         values = numbers if rng.random() < 0.6 else [*numbers, "true", "false", *map(json.dumps, texts)]
         cells = {address: rng.choice(values) for address in rng.sample(places, 14)}
         for address in rng.sample(list(captions), 6):
             cells[address] = json.dumps(rng.choice(captions[address]), ensure_ascii=rng.random() < 0.5)
-        return "{" + rng.choice([",", ", ", ", ", ",\n\t"]).join(f'"{key}" : {value}' for key, value in cells.items()) + "}"
+        entries = (f'"{key}" : {value}' for key, value in cells.items())
+        return "{" + rng.choice([",", ", ", ", ", ",\n\t"]).join(entries) + "}"
 
     def readings() -> str:
-        headings = rng.choice([["zaehlpunkt", "monat", "menge"], [" ZÄHLPUNKT", "Monat ", "menge", "Menge"], ["monat"], []])
+        headers = [["zaehlpunkt", "monat", "menge"], [" ZÄHLPUNKT", "Monat ", "menge", "Menge"], ["monat"], []]
+        headings = rng.choice(headers)
         values = ["007", "1e3", None, *texts]
         return json.dumps([{name: rng.choice(values) for name in headings} for _ in range(rng.randrange(5))])
 
@@ -203,7 +212,7 @@ def _staged_sheets(rng: random.Random, file_ids: list[int]) -> list[tuple]:
         return rng.choice([payload[:-1], f"[{payload}]", json.dumps(payload), payload + "}", "", "null", "[null]"])
 
     names = ["MM_Bil"] * 4 + ["MM_Wechsel"] * 4 + [GRID, GRID, None, None, "MM_Ausfall", "Deckblatt", "", " mm_bil (2)"]
-    names += ["MENGEN FÜR NV UND BLINDSTROM", "MM_Biĺ"]
+    names += ["MENGEN FU\N{COMBINING DIAERESIS}R NV UND BLINDSTROM", "MM_Bil\N{COMBINING ACUTE ACCENT}"]
     # The first files hold the same cells in different spellings and splits, near misses, and nothing at all.
     staged = [
         [("Notizen", '{"A2": 1, "B2": "x", "C2": 0}')],

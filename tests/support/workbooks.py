@@ -64,18 +64,22 @@ def workbook(
         )
 
     def links(targets: list[tuple[str, str]]) -> str:
-        entries = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        entries = (
+            f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{PACKAGE}">{"".join(entries)}</Relationships>'
 
     # The files are numbered against the tab order, which only the relationships may decide.
     files = {
         f"xl/worksheets/sheet{len(sheets) - index}.xml": (
-            f'<worksheet xmlns="{MAIN}"><sheetData>{cells if isinstance(cells, str) else rows(cells)}</sheetData></worksheet>'
+            f'<worksheet xmlns="{MAIN}">'
+            f"<sheetData>{cells if isinstance(cells, str) else rows(cells)}</sheetData></worksheet>"
         )
         for index, cells in enumerate(sheets.values())
     }
     tabs = "".join(f'<sheet name={quoteattr(name)} state="hidden" r:id="r{n}"/>' for n, name in enumerate(sheets))
-    targets = [("worksheet", f"/{name}") for name in files] + [("styles", "styles.xml"), ("sharedStrings", "strings.xml")]
+    targets = [("worksheet", f"/{name}") for name in files]
+    targets += [("styles", "styles.xml"), ("sharedStrings", "strings.xml")]
     files |= {
         "_rels/.rels": links([("officeDocument", "xl/workbook.xml")]),
         "xl/_rels/workbook.xml.rels": links(targets),

@@ -40,7 +40,8 @@ def test_every_column_of_a_sheet_has_its_name_and_back(evaluate):
 
 def test_text_reads_as_python_reads_it(evaluate):
     texts = strings_over(["1", "_", ".", "e", "-", " ", "nan", "INF"], 5)
-    texts += ["+Infinity", "infinit", "1,5", "12d", "1f", "0x1p3", "true", " 1 ", "\x851\n", "\x1c1", "1e999"]
+    texts += ["+Infinity", "infinit", "1,5", "12d", "1f", "0x1p3", "true", "1e999"]
+    texts += ["\N{NO-BREAK SPACE}1\N{EM SPACE}", "\x851\n", "\x1c1", "\N{ZERO WIDTH SPACE}1"]
     wrong = [
         (value, number)
         for value, number in zip(texts, evaluate(numbers.text_as_number, texts))
@@ -50,7 +51,8 @@ def test_text_reads_as_python_reads_it(evaluate):
 
 
 def test_only_ascii_digits_are_digits(evaluate):
-    assert evaluate(numbers.text_as_number, ["١٢", "１", None]) == [None] * 3
+    digits = ["\N{ARABIC-INDIC DIGIT ONE}", "\N{FULLWIDTH DIGIT ONE}", None]
+    assert evaluate(numbers.text_as_number, digits) == [None] * 3
 
 
 def test_integers_fit_64_bits_and_are_not_trimmed(evaluate):
@@ -108,7 +110,8 @@ def test_composed_form(evaluate):
 def test_a_payload_is_sound_only_as_a_whole(evaluate):
     """The damaged payloads are made up: a sound one cut, doubled and changed at every position."""
     whole = '{"A1": "x\\n\\u00e4", "B2": -1.5e3, "C3": true}'
-    texts = [whole[:cut] for cut in range(len(whole) + 1)] + [whole + tail for tail in ("}", "]", ",", " ", whole, ",{}")]
+    texts = [whole[:cut] for cut in range(len(whole) + 1)]
+    texts += [whole + tail for tail in ("}", "]", ",", " ", whole, ",{}")]
     texts += [whole[:at] + odd + whole[at + 1 :] for at in range(len(whole)) for odd in ("", "'", "\t", "\\", ",", "0")]
     texts += [f"[{whole}]", json.dumps(whole), whole.replace('"', "'"), '{"A1": NaN}', "null", "{}"]
 
@@ -134,7 +137,8 @@ def test_csv_text_splits_like_a_state_machine(evaluate, separator):
     rng = random.Random(1)
     alphabet = ["a", separator, '"', "\n", "\r"]
     texts = strings_over(alphabet, 6)
-    texts += ["".join(rng.choices([*alphabet, "﻿", "NA", "\\", " ", " "], k=14)) for _ in range(3000)]
+    alphabet += ["\N{BOM}", "NA", "\\", " ", "\N{LINE SEPARATOR}"]
+    texts += ["".join(rng.choices(alphabet, k=14)) for _ in range(3000)]
     texts += ['a\n"' + 'x""\n' * 20_000 + '"', "a" + "\nb" * 20_000]
     contents = [text.encode() for text in texts] + [b"a\n\xff"]
 

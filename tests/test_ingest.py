@@ -45,12 +45,14 @@ def test_a_folder_is_registered_staged_and_archived(spark, tmp_path, inbox, awkw
     assert files_below(Path(inbox)) == before
 
     new_files = stored.uploaded_files(warehouse).orderBy("id").collect()
-    assert [(file.file_path, file.file_events) for file in new_files] == [(u.file_path, "Processing") for u in registered]
+    assert [file.file_path for file in new_files] == [upload.file_path for upload in registered]
+    assert {file.file_events for file in new_files} == {"Processing"}
     assert new_files[0].id > max(row["file_id"] for row in brute_force.table_rows(awkward_dir, "staged_sheets"))
     staged = warehouse.read("staged_sheets").orderBy("id").collect()
     assert len({row.id for row in staged}) == len(staged)
     for file, upload in zip(new_files, registered):
-        payloads = [(row.sheet_name, json.loads(row.json_data, parse_int=float)) for row in staged if row.file_id == file.id]
+        rows = [row for row in staged if row.file_id == file.id]
+        payloads = [(row.sheet_name, json.loads(row.json_data, parse_int=float)) for row in rows]
         assert json.dumps(payloads, sort_keys=True) == json.dumps(upload.payloads, sort_keys=True)
 
     originals = warehouse.read("archive")
@@ -108,8 +110,11 @@ def test_each_object_ends_in_the_archive_or_in_the_inbox(spark, tmp_path, data_d
 
 
 def test_polls_archive_request_and_move_the_cursor(spark, tmp_path, warehouse):
-    inbox = write_files(tmp_path / "inbox", inbox_rows({"old, one.xlsx": COVER, "new.xlsx": GAS_RETURN, "x": LOADED_RETURN}))
-    listings = spark.sql("VALUES (1, 'new.xlsx'), (2, 'old, one.xlsx'), (2, 'old, one.xlsx'), (2, 'gone') AS l (polled_at, file_path)")
+    objects = {"old, one.xlsx": COVER, "new.xlsx": GAS_RETURN, "x": LOADED_RETURN}
+    inbox = write_files(tmp_path / "inbox", inbox_rows(objects))
+    listings = spark.sql(
+        "VALUES (1, 'new.xlsx'), (2, 'old, one.xlsx'), (2, 'old, one.xlsx'), (2, 'gone') AS l (polled_at, file_path)"
+    )
     polling.resume_from_listings(warehouse, listings)
 
     actions = dict(rows_of(polling.poll(warehouse, inbox).drop("hash")))
@@ -144,7 +149,9 @@ def test_the_whole_flow_fills_the_fact_tables_once(spark, warehouse, inbox, awkw
 
 
 def test_copies_are_skipped_even_before_the_first_is_transformed(spark, tmp_path, warehouse):
-    rows = inbox_rows({"b.xlsx": GAS_RETURN, "a.xlsx": GAS_RETURN, "cut.xlsx": b"x", "cut too.xlsx": b"x", "c.xlsx": GAS_RETURN})
+    rows = inbox_rows(
+        {"b.xlsx": GAS_RETURN, "a.xlsx": GAS_RETURN, "cut.xlsx": b"x", "cut too.xlsx": b"x", "c.xlsx": GAS_RETURN}
+    )
     for delivery in (rows[:-1], rows[-1:]):
         inbox = write_files(tmp_path / "inbox", delivery)
         ingest.ingest_listed(warehouse, inbox, list_inbox(spark, inbox), skip_copies=True)

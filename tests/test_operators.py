@@ -19,7 +19,8 @@ def cluster_like(spark):
 
 
 def test_positions_have_no_gaps_and_a_hot_value_is_spread(cluster_like):
-    rows = cluster_like.range(3000).selectExpr("id", "CASE WHEN id % 10 > 1 THEN 5 WHEN id % 10 = 1 THEN id END AS value")
+    mostly_five = "CASE WHEN id % 10 > 1 THEN 5 WHEN id % 10 = 1 THEN id END AS value"
+    rows = cluster_like.range(3000).selectExpr("id", mostly_five)
     numbered = with_position(rows, ["value", "id"])
     ordered = sorted(map(tuple, rows.collect()), key=lambda row: (row[1] is None, row[1] or 0, row[0]))
     assert_same_rows(numbered, [(*row, position) for position, row in enumerate(ordered, start=1)])
@@ -38,7 +39,8 @@ def test_medians_are_exact(cluster_like):
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     table = pa.table([range(len(rows)), *map(list, zip(*rows))], names=["id", "size", "value"])
     found = with_median(cluster_like.createDataFrame(table), ["size"], "value", ["id"], "median")
-    assert_same_rows(found.drop("id"), [(size, value, statistics.median(groups[size]) if size else None) for size, value in rows])
+    expected = [(size, value, statistics.median(groups[size]) if size else None) for size, value in rows]
+    assert_same_rows(found.drop("id"), expected)
 
 
 def test_components_of_long_chains_hubs_and_random_links(spark):

@@ -11,7 +11,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.tables import EXPORTS, inbox_rows, write_files, write_tables
 
 # In code point order, which puts the emoji last although UTF-16 would not.
-NAMES = [" ra ", "Laura", "Laura", "Ze;ra", "Ära", "￮ra", "\U0001f600ra"]
+NAMES = [" ra ", "Kira", "Kira", "Ze;ra", "Ära", "\N{HALFWIDTH WHITE CIRCLE}ra", "\N{GRINNING FACE}ra"]
 
 
 @pytest.fixture
@@ -23,7 +23,8 @@ def test_names_are_stored_in_sorted_order(spark, tmp_path, exports):
     target = ParquetTable(str(tmp_path / "names"))
     assert user_names.load_user_names(spark, exports, target, sort=True) == LoadReport(target.path, len(NAMES))
     parts = sorted(Path(target.path).glob("*.parquet"))
-    assert [row for part in parts for row in pq.read_table(part).to_pylist()] == [{"field_name": name} for name in NAMES]
+    stored = [row for part in parts for row in pq.read_table(part).to_pylist()]
+    assert stored == [{"field_name": name} for name in NAMES]
     assert_same_rows(user_names.ranked_names(spark, target), list(enumerate(NAMES, start=1)))
 
 

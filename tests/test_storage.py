@@ -16,7 +16,8 @@ def test_changes_apply_in_commit_order(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.commit(append("t", pairs(spark, (1, "a"), (1, "a"), (2, "b"), (3, "c"))))
     warehouse.commit(upsert("t", pairs(spark, (2, "B"), (4, "d")), ["key"]))
-    commit = warehouse.commit(retract("t", pairs(spark, (3, ""), (4, "")).select("key")), append("t", pairs(spark, (3, "C"))))
+    keys = pairs(spark, (3, ""), (4, "")).select("key")
+    commit = warehouse.commit(retract("t", keys), append("t", pairs(spark, (3, "C"))))
     expected = [(1, "a"), (1, "a"), (2, "B"), (3, "C")]
     assert commit.row_counts == {"t": 1}
     assert_same_rows(commit.rows("t"), [(3, "C")])
@@ -66,7 +67,8 @@ def test_a_source_is_neither_copied_nor_changed(spark, tmp_path, awkward_dir):
     assert list(tmp_path.rglob("*.parquet")) == []
     files = warehouse.read("file_registry")
     warehouse.commit(retract("file_registry", files.where("id = 1").select("id")))
-    assert Warehouse.starting_from(spark, awkward_dir, ["file_registry"], tmp_path).read("file_registry").count() == files.count() - 1
+    reopened = Warehouse.starting_from(spark, awkward_dir, ["file_registry"], tmp_path)
+    assert reopened.read("file_registry").count() == files.count() - 1
     assert files_below(Path(awkward_dir)) == before
 
 
