@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formflow.models import expected_values, outliers, peer_groups, sheet_kinds
 from formflow.operators import layouts
-from formflow.operators.forms import BALANCE, LOAD_YEAR
+from formflow.operators.forms import FORMS, LOAD_YEAR
 from formflow.plans import archive as archiving
 from formflow.plans import current_balance, exchange, flow, meter_readings, polling, repairs, user_names
 from formflow.plans.ingest import ingest_listed
-from formflow.plans.publish import configured_database, publish_balance
+from formflow.plans.publish import configured_database, import_table, publish_facts
 from formflow.plans.transform import retry_failed, run_report, transform_pending
 from formflow.quality import profiling, registry, resubmissions, sheets, values
 from formflow.reports import balance, gas, grid_levels, operations, switching
@@ -73,11 +73,13 @@ REPORTS = {
         outliers.balance_outlier_clipping,
         expected_values.forecast_balance,
         expected_values.impute_missing_months,
+        expected_values.incoming_plausibility_check,
         peer_groups.seasonal_profile_clusters,
         sheet_kinds.classify_unknown_energy,
         sheet_kinds.recognise_renamed_sheets,
     )
 }
+TARGETS = {form.target: form for form in FORMS}
 STREAMS = {
     "ingest": stream_ingest,
     "load": stream_load,
@@ -90,6 +92,7 @@ UPKEEP = {
     "current-balance": current_balance.update_current_balance,
     "meter-readings": meter_readings.load_meter_readings,
     "correct-energy": repairs.correct_energy,
+    "restore-tab-names": repairs.restore_tab_names,
     "backfill-years": repairs.backfill_switching_years,
     "purge-duplicates": repairs.purge_duplicates,
 }
@@ -165,10 +168,15 @@ def load_names(
     print(user_names.load_user_names(spark, folder, table, contains, sort))
 
 
-def publish(spark: SparkSession, warehouse: str, table: str) -> None:
-    """Append the loaded balance facts to a database table."""
-    facts, files = read_tables(spark, warehouse, BALANCE.table, "file_registry")
-    print(publish_balance(facts, files, configured_database(spark, table)))
+def publish(spark: SparkSession, form: str, warehouse: str, database_table: str) -> None:
+    """Append the loaded facts of one form to a database table."""
+    facts, files = read_tables(spark, warehouse, TARGETS[form].table, "file_registry")
+    print(publish_facts(TARGETS[form], facts, files, configured_database(spark, database_table)))
+
+
+def take_over(spark: SparkSession, database_table: str, warehouse: str, table: str) -> None:
+    """Append a database table to a warehouse table."""
+    print(import_table(Warehouse(spark, warehouse), table, configured_database(spark, database_table)).row_counts)
 
 
 def export_staging(spark: SparkSession, warehouse: str, folder: str) -> None:
@@ -202,12 +210,14 @@ COMMANDS = (
     removable,
     load_names,
     publish,
+    take_over,
     export_staging,
     upkeep,
     compact,
     report,
 )
 _POSITIONAL = {
+    "form": {"choices": TARGETS},
     "job": {"choices": STREAMS},
     "task": {"choices": UPKEEP},
     "name": {"choices": REPORTS, "metavar": "name", "help": ", ".join(REPORTS)},

@@ -1,4 +1,4 @@
-"""Expected balance figures: forecasts for the latest year and estimates for months left blank.
+"""Expected balance figures: forecasts, estimates for months left blank, and a check of incoming returns.
 
 All metrics of one network rise and fall together, so a figure is modelled as its key's level times the
 network's activity in that month, and activity as a yearly factor times a season. Each is fitted by
@@ -15,15 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formflow.operators.figures import LINE, SERIES, count_of_months
+from formflow.operators.figures import FIGURE, LINE, SERIES, count_of_months, file_operators, reported
+from formflow.operators.forms import BALANCE, facts_dated_by_title
+from formflow.operators.layouts import Layouts
 from formflow.reports.balance import read_balance_lines
 from formflow.schemas import GAS_DELIVERY
+from formflow.sources.staging import registered_sheets
+from formflow.sources.tables import read_tables
 from formflow.storage.scratch import materialize
 
 MIN_FIGURES = 12
 HOLD_BACK_ONE_IN = 10
+# Halfway, in orders of magnitude, between a right value and kWh typed for MWh.
+EXCESS_FACTOR = 30
 
+_BLANK_YEAR = "array_repeat(double(NULL), 12)"
 _POLISH_SWEEPS = 3
+# A month further than this factor from its season is a typing error that too few other keys could outvote.
+_LARGEST_SURPRISE = 3
 # Pulls the growth of a network with a short history towards none.
 _TREND_DAMPING = 0.5
 
@@ -44,7 +53,7 @@ def forecasts(lines: DataFrame) -> DataFrame:
     lines = materialize(lines.drop("file_ids"))
     dated = lines.withColumn("target_year", lines.agg(F.max("jahr")).scalar())
     targets = dated.groupBy(*SERIES, F.expr("target_year AS jahr")).agg(
-        F.expr("array_repeat(double(NULL), 12) AS figures"),
+        F.expr(f"{_BLANK_YEAR} AS figures"),
         F.expr("first(figures) FILTER (WHERE jahr = target_year) AS actual"),
         F.expr("first(figures) FILTER (WHERE int(jahr) = int(target_year) - 1) AS prior"),
         F.expr("true AS is_target"),
@@ -94,6 +103,24 @@ def impute_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputations(read_balance_lines(spark, data_dir))
 
 
+def excessive_facts(facts: DataFrame, history: DataFrame, factor: float = EXCESS_FACTOR) -> DataFrame:
+    """The facts, which have an ``operator_code``, that are ``factor`` times what their history leads one to expect."""
+    facts = materialize(reported(facts))
+    lines = history.select(*LINE, "figures").join(facts.select(*LINE).distinct(), LINE, "full")
+    expected = with_expected(lines.withColumn("figures", F.expr(f"coalesce(figures, {_BLANK_YEAR})")))
+    compared = facts.join(expected, LINE).selectExpr(
+        "staged_id", "file_data_id", *FIGURE, "value_data", "get(expected, int(monat) - 1) AS expected_value"
+    )
+    return compared.where(f"abs(try_divide(value_data, expected_value)) >= {factor}")
+
+
+def incoming_plausibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find staged balance values far above their operator's usual ones, so that they can be queried in time."""
+    staged, registry, ranges = read_tables(spark, data_dir, "staged_sheets", "file_registry", "form_layouts")
+    facts = facts_dated_by_title(registered_sheets(staged, registry, BALANCE.sheet_name), Layouts(ranges))
+    return excessive_facts(facts.join(file_operators(registry), "file_data_id"), read_balance_lines(spark, data_dir))
+
+
 def _fit_network(lines: pa.Table) -> pa.Table:
     keys, key_of_line = np.unique(lines["key_data"].to_numpy(), return_inverse=True)
     years, year_of_line = np.unique(lines["jahr"].cast(pa.int32()).to_numpy(), return_inverse=True)
@@ -123,7 +150,8 @@ def _fill_activity(seen: np.ndarray, years: np.ndarray) -> np.ndarray:
     elapsed = years - years[known].mean()
     growth = elapsed[known] @ yearly[known] / (elapsed[known] @ elapsed[known] + _TREND_DAMPING)
     yearly = np.where(known, yearly, yearly[known].mean() + growth * elapsed)
-    return np.where(np.isfinite(seen), seen, yearly[:, None] + np.nan_to_num(season))
+    usual = yearly[:, None] + np.nan_to_num(season)
+    return np.where(np.abs(seen - usual) < np.log(_LARGEST_SURPRISE), seen, usual)
 
 
 def _polish(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formflow.functions import payloads
+from formflow.functions.dates import year_in_title
 from formflow.operators.layouts import VARIANT, Layouts, with_variant
-from formflow.sources.staging import explode_cells, with_cells
+from formflow.sources.staging import explode_cells, with_cell_texts, with_cells
 
 # Facts are filed under this year unless the caller names another, whatever the sheet says.
 LOAD_YEAR = "2024"
@@ -85,6 +86,12 @@ def unpivot_monthly(sheets: DataFrame, layouts: Layouts, dense: bool, year: Year
     return cells.selectExpr("staged_id", "file_id AS file_data_id", "jahr", "monat", "key_data", "value_data")
 
 
+def facts_dated_by_title(sheets: DataFrame, layouts: Layouts) -> DataFrame:
+    """The filled cells of monthly forms, under the year in each sheet's title or else the load year."""
+    year = F.coalesce(year_in_title("title"), F.lit(LOAD_YEAR))
+    return unpivot_monthly(with_cell_texts(sheets, title=TITLE_CELL), layouts, dense=False, year=year)
+
+
 def extract_grid_levels(sheets: DataFrame, blocks: tuple[Block, ...] = GRID_BLOCKS) -> DataFrame:
     """One wide record per sound sheet, block and level. Values stay text, exactly as they were staged."""
 
@@ -120,11 +127,8 @@ def per_target(rows_of: Callable[[Form], DataFrame], forms: tuple[Form, ...] = F
 
 def fact_counts(read: Callable[[str], DataFrame]) -> DataFrame:
     """``row_count`` per ``target`` and ``file_id``, given a function that reads a fact table by name."""
-    return per_target(
-        lambda form: read(form.table)
-        .groupBy(F.expr(f"{form.file_column} AS file_id"))
-        .agg(F.expr("count(*) AS row_count"))
-    )
+    facts = per_target(lambda form: read(form.table).selectExpr(f"{form.file_column} AS file_id"))
+    return facts.groupBy("target", "file_id").agg(F.expr("count(*) AS row_count"))
 
 
 def rows_and_repeats(form: Form, facts: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str
 
 
 def touched_by(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in a stored batch.
+    """The rows of a large table whose keys occur in a batch.
 
     While the batch is small enough to broadcast, the table is only scanned and never shuffled.
     """
-    return table.join(batch.select(*keys).distinct(), keys, "left_semi")
+    return look_up(table, batch.select(*keys).distinct(), keys, "left_semi")

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from formflow.functions.dates import year_in_title
 from formflow.operators.figures import FIGURE, current_figures, latest_lines, line_figures, winning_updates
-from formflow.operators.forms import BALANCE, LOAD_YEAR, TITLE_CELL, unpivot_monthly
+from formflow.operators.forms import BALANCE, facts_dated_by_title
 from formflow.plans.transform import INPUT_TABLES, staged_workbook_sheets, stored_layouts
 from formflow.schemas import FAILED
-from formflow.sources.staging import with_cell_texts, with_files
+from formflow.sources.staging import with_files
 from formflow.storage.scratch import Scratch
 from formflow.storage.warehouse import Commit, MicroBatch, Warehouse, replace, upsert
 
@@ -26,11 +24,8 @@ def start_from_history(warehouse: Warehouse) -> Commit:
 def staged_figures(warehouse: Warehouse) -> DataFrame:
     """The latest figures in the staged balance sheets of files that have not failed, dated by their titles."""
     files = warehouse.read("file_registry").where(f"file_events <> '{FAILED}'")
-    sheets = with_cell_texts(with_files(staged_workbook_sheets(warehouse, BALANCE.sheet_name), files), title=TITLE_CELL)
-    year = F.coalesce(year_in_title("title"), F.lit(LOAD_YEAR))
-    # A blank cell never replaces a figure, so the absent ones need not be produced.
-    facts = unpivot_monthly(sheets, stored_layouts(warehouse), dense=False, year=year)
-    return line_figures(latest_lines(facts, files))
+    sheets = with_files(staged_workbook_sheets(warehouse, BALANCE.sheet_name), files)
+    return line_figures(latest_lines(facts_dated_by_title(sheets, stored_layouts(warehouse)), files))
 
 
 def merge_figures(

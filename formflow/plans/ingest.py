@@ -108,7 +108,7 @@ def with_loaded_flag(objects: DataFrame, loaded_files: DataFrame) -> DataFrame:
     The match is made on names and hashes alone and comes back by path, so the bytes of a much-copied
     file never meet in one task.
     """
-    known = touched_by(loaded_files, objects, ["hash"]).select("hash").distinct()
+    known = touched_by(loaded_files.select("hash").distinct(), objects, ["hash"])
     loaded = look_up(objects, known, "hash", "left_semi")
     flagged = objects.join(loaded.selectExpr("file_path", "true AS loaded"), "file_path", "left")
     return flagged.fillna(False, "loaded")

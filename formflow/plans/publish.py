@@ -1,4 +1,4 @@
-"""Hand loaded balance facts to a relational database."""
+"""Hand loaded facts to a relational database, and take tables over from one."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from formflow.functions.numbers import finite_or_null
 from formflow.operators.figures import success_files
+from formflow.operators.forms import BALANCE, MONTHLY_FORMS, Form
 from formflow.sources.tables import read_tables
 from formflow.storage.targets import DatabaseTable, LoadReport
+from formflow.storage.warehouse import Commit, Warehouse, append
 
 JDBC_SETTINGS = "spark.formflow.jdbc."
 
@@ -36,15 +38,28 @@ def trial_database(spark: SparkSession, table: str) -> DatabaseTable:
     return DatabaseTable(f"jdbc:derby:memory:trial{uuid.uuid4().hex};create=true", table)
 
 
-def publish_balance(facts: DataFrame, registry: DataFrame, database: DatabaseTable) -> LoadReport:
-    """Append the facts of Success files. NaN and infinities, which many databases refuse, become null."""
-    loaded = facts.join(success_files(registry).selectExpr("id AS file_data_id"), "file_data_id", "left_semi")
-    rows = loaded.select("file_data_id", "jahr", "monat", "key_data", finite_or_null("value_data").alias("value_data"))
-    database = dataclasses.replace(database, options={**_TEXT_COLUMNS, **database.options})
+def publish_facts(form: Form, facts: DataFrame, registry: DataFrame, database: DatabaseTable) -> LoadReport:
+    """Append a form's facts of Success files. NaN and infinities, which many databases refuse, become null."""
+    loaded = success_files(registry).selectExpr(f"id AS {form.file_column}")
+    rows = facts.drop("staged_id").join(loaded, form.file_column, "left_semi")
+    if form in MONTHLY_FORMS:
+        rows = rows.withColumn("value_data", finite_or_null("value_data"))
+        database = dataclasses.replace(database, options={**_TEXT_COLUMNS, **database.options})
     # Inserts are the slow part, so every connection gets an equal share.
     return database.append(rows.repartition(database.connections))
 
 
+def import_table(warehouse: Warehouse, table: str, database: DatabaseTable) -> Commit:
+    """Append a database table to the warehouse table with the same columns, as when moving over from a database.
+
+    It is read in parallel by the warehouse table's first column if that is an id. The year may be spelled 'jähr'.
+    """
+    first_column, first_type = warehouse.read(table).dtypes[0]
+    database = dataclasses.replace(database, options={"preferTimestampNTZ": "true", **database.options})
+    rows = database.read(warehouse.spark, split_by=first_column if first_type == "bigint" else None)
+    return warehouse.commit(append(table, rows.withColumnRenamed("jähr", "jahr")))
+
+
 def publish_to_database(spark: SparkSession, data_dir: str, database: DatabaseTable | None = None) -> DataFrame:
     """Publish the balance history, and summarise per file and year what the database then holds.
 
@@ -54,7 +69,7 @@ def publish_to_database(spark: SparkSession, data_dir: str, database: DatabaseTa
         single_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
         is_trial = single_process and not spark.conf.get(f"{JDBC_SETTINGS}url", None)
         database = (trial_database if is_trial else configured_database)(spark, "monthly_balance")
-    publish_balance(*read_tables(spark, data_dir, "balance_history", "file_registry"), database)
+    publish_facts(BALANCE, *read_tables(spark, data_dir, BALANCE.table, "file_registry"), database)
     return (
         database.read(spark, split_by="file_data_id")
         .groupBy("file_data_id", "jahr")

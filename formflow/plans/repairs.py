@@ -1,4 +1,4 @@
-"""Repairs of stored facts: a wrong energy, a missing year, repeated loads. Each can be run again safely."""
+"""Repairs of stored facts: a wrong energy, a renamed tab, a missing year, repeated loads. All can be rerun."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formflow.functions.dates import MONTH_NAMES
 from formflow.functions.files import year_in_name
+from formflow.functions.payloads import is_sound
 from formflow.operators.figures import success_files
 from formflow.operators.forms import (
     BALANCE,
@@ -29,6 +30,7 @@ from formflow.operators.joins import look_up
 from formflow.plans.form_loads import load_forms
 from formflow.plans.stored import monthly_facts
 from formflow.plans.transform import INPUT_TABLES, staged_workbook_sheets, stored_layouts
+from formflow.quality.sheets import sheet_routes
 from formflow.schemas import FAILED, GAS, PROCESSING, SUCCESS, UNKNOWN
 from formflow.sources.staging import with_cell_texts, with_files
 from formflow.storage.scratch import Scratch, materialize
@@ -74,6 +76,38 @@ def reload_after_energy_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("staged_id", "file_data_id", "sheet_name", "jahr", "monat", "key_data", "value_data")
 
 
+def restore_tab_names(warehouse: Warehouse, year: Year = LOAD_YEAR) -> DataFrame:
+    """Give slightly renamed forms their right name in staging, and load those that a transform has passed over.
+
+    Per file and form, the first sound near miss counts, and only if no tab has the exact name. Files that are
+    not Success get their facts when they are transformed. Returns each renamed row and its new ``fact_rows``.
+    """
+    staged = warehouse.read("staged_sheets")
+    routes = sheet_routes(staged).selectExpr("staged_id AS id", "near_miss AS target").dropna()
+    names = F.create_map(*(F.lit(word) for form in FORMS for word in (form.target, form.sheet_name)))
+    near_misses = staged.join(routes, "id").withColumnRenamed("sheet_name", "old_name")
+    near_misses = near_misses.withColumn("sheet_name", F.element_at(names, F.col("target")))
+    with Scratch(warehouse.spark) as scratch:
+        missing = scratch.store(near_misses.join(staged, ["file_id", "sheet_name"], "left_anti"))
+        firsts = missing.where(is_sound("json_data")).groupBy("file_id", "target").agg(F.expr("min(id) AS id"))
+        chosen = missing.join(firsts, "id", "left_semi").withColumnRenamed("id", "staged_id")
+        renamed = materialize(with_files(chosen, warehouse.read("file_registry")))
+
+    layouts = stored_layouts(warehouse)
+    commit = warehouse.commit(
+        upsert("staged_sheets", renamed.withColumnRenamed("staged_id", "id"), ["id"]),
+        *(append(form.table, form_facts(form, success_files(renamed), layouts, year)) for form in FORMS),
+    )
+    return renamed.join(fact_counts(commit.rows), ["target", "file_id"], "left").selectExpr(
+        "staged_id", "file_id", "old_name", "sheet_name", "coalesce(row_count, 0) AS fact_rows"
+    )
+
+
+def recover_renamed_forms(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Win back the forms that were skipped only because of the case, spacing or Unicode form of a tab's name."""
+    return restore_tab_names(Warehouse.starting_from(spark, data_dir, INPUT_TABLES, warehouse_dir))
+
+
 def backfill_switching_years(warehouse: Warehouse) -> DataFrame:
     """Give switching facts without a year the one in their file's name, or else the load year.
 

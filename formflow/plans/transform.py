@@ -37,21 +37,29 @@ REASONS = ("unregistered", "damaged_sheet", "unknown_energy", "bad_value")
 
 def transform_pending(warehouse: Warehouse, strict: bool = False, year: Year = LOAD_YEAR) -> Commit:
     """Load the workbooks that are Processing, and fail, once, those that were staged without a registry row."""
-    sheets = with_files(staged_workbook_sheets(warehouse), warehouse.read("file_registry"), "left")
+    workbooks = named_sheets(warehouse.read("staged_sheets")).select("file_id").distinct()
+    files = with_files(workbooks, warehouse.read("file_registry"), "left")
     settled = warehouse.read("file_outcomes").selectExpr("file_id AS settled_id")
-    pending = sheets.where(f"file_events IS NULL OR file_events = '{PROCESSING}'").join(
+    pending = files.where(f"file_events IS NULL OR file_events = '{PROCESSING}'").join(
         settled, F.expr("file_id = settled_id AND file_events IS NULL"), "left_anti"
     )
-    return load_sheets(warehouse, pending, strict, year)
+    with Scratch(warehouse.spark) as scratch:
+        return load_files(warehouse, scratch.store(pending), strict, year)
+
 
+def load_files(warehouse: Warehouse, files: DataFrame, strict: bool, year: Year, *also: Change) -> Commit:
+    """Settle some files, given as stored rows of ``file_id`` and the registry's other columns.
 
-def load_sheets(warehouse: Warehouse, sheets: DataFrame, strict: bool, year: Year, *also: Change) -> Commit:
-    """Settle the files of these sheets, which are all their named rows, joined to the registry."""
+    The files are chosen before any payload is read. Ids rise with time, so their range lets the scan pass
+    over most of a large staging table.
+    """
+    first_id, last_id = files.agg(F.min("file_id"), F.max("file_id")).first()
+    if first_id is None:
+        return warehouse.commit()
+    in_range = staged_workbook_sheets(warehouse).where(F.col("file_id").between(first_id, last_id))
+    layouts = stored_layouts(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        sheets = store_work(sheets, scratch)
-        if sheets.isEmpty():
-            return warehouse.commit()
-        layouts = stored_layouts(warehouse)
+        sheets = store_work(in_range.join(files, "file_id"), scratch)
         problems = scratch.store(find_problems(sheets, layouts, strict))
         return warehouse.commit(*also, *load_changes(sheets, problems, layouts, year))
 
@@ -139,10 +147,8 @@ def retry_failed(warehouse: Warehouse, strict: bool = False, year: Year = LOAD_Y
     registry = warehouse.read("file_registry")
     loaded = success_files(registry).selectExpr("hash", "true AS superseded").distinct()
     failed = materialize(look_up(registry.where(f"file_events = '{FAILED}'"), loaded, "hash", "left"))
-    retried = failed.where("superseded IS NULL")
-    sheets = with_files(staged_workbook_sheets(warehouse), retried)
-    old_problems = retract("quarantine", retried.selectExpr("id AS file_id"))
-    report = run_report(load_sheets(warehouse, sheets, strict, year, old_problems))
+    retried = failed.where("superseded IS NULL").withColumnRenamed("id", "file_id")
+    report = run_report(load_files(warehouse, retried, strict, year, retract("quarantine", retried.select("file_id"))))
     return (
         failed.selectExpr("id AS file_id", "superseded")
         .join(report, "file_id", "left")

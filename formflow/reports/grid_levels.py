@@ -24,7 +24,7 @@ def level_totals(records: DataFrame, registry: DataFrame) -> DataFrame:
         .where("jahr IS NOT NULL")
         .select("file_id", "jahr")
     )
-    quantities = look_up(records, latest, "file_id").distinct()
+    quantities = look_up(records.distinct(), latest, "file_id")
     quantities = quantities.withColumns({total: text_as_number(text) for total, text in _TOTALS.items()})
     quantities = quantities.withColumns({total: finite_or_null(total) for total in _TOTALS})
     unreadable = " + ".join(f"count({text}) - count({total})" for total, text in _TOTALS.items())

@@ -8,6 +8,7 @@ from formflow.storage.warehouse import Warehouse
 
 # Each row of these tables is a whole file or sheet, so parsing takes far longer than reading.
 _PAYLOAD_KEYS = {"inbox_objects": "file_path", "user_exports": "file_path", "staged_sheets": "id"}
+_SMALLEST_SPLIT = 4 << 20
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -25,9 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. Larger scans are not shuffled."""
+    """Spread a scan that is too small for Spark to split it among all cores. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan.repartition(cores, unique_key) if size < cores * _SMALLEST_SPLIT else scan
 
 
 def task_count(spark: SparkSession) -> int:

@@ -14,8 +14,10 @@ A plain folder of ``<table>.parquet`` files reads as a warehouse without commits
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -31,6 +33,8 @@ from formflow.storage import filesystem
 from formflow.storage.scratch import fresh_folder
 from formflow.storage.targets import ParquetTable
 
+_LARGE_FOLDER_ROWS = 10_000_000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed; refresh the warehouse and run again."""
@@ -72,6 +76,7 @@ class Segment(NamedTuple):
     path: str
     mode: str = "append"
     keys: Sequence[str] = ()
+    row_count: int = 0
 
 
 class MicroBatch(NamedTuple):
@@ -103,7 +108,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, archive_location: str | None = None):
         self.spark = spark
         self.location = filesystem.qualified(spark, str(location))
-        self._archive_location = archive_location and filesystem.qualified(spark, str(archive_location))
+        self._archive_location = filesystem.qualified(spark, str(archive_location or f"{location}/archive"))
         self.refresh()
 
     @classmethod
@@ -133,10 +138,10 @@ class Warehouse:
         """The table's visible rows. A table that nothing was written to yet is empty."""
         segments = self._required_segments(table) if must_exist else self._segments(table)
         rows = self.scan(table, [segment.path for segment in segments if segment.mode != "retract"])
-        hiding: dict[tuple[str, ...], list[str]] = {}
-        for segment in segments[1:]:
+        hiding = defaultdict(list)
+        for segment in segments:
             if segment.keys:
-                hiding.setdefault(tuple(segment.keys), []).append(segment.path)
+                hiding[tuple(segment.keys)].append(segment.path)
         for keys, paths in hiding.items():
             same_key = " AND ".join(f"older.{key} = newer.{key}" for key in keys)
             hidden = F.expr(f"{same_key} AND coalesce(older._version, 0) < newer._version")
@@ -162,7 +167,8 @@ class Warehouse:
                 state["segments"][change.table] = [Segment(path)]
             elif row_count:
                 earlier = state["segments"].get(change.table) or self._segments(change.table)
-                state["segments"][change.table] = [*earlier, Segment(path, change.mode, change.keys)]
+                hides = list(change.keys) if earlier else []
+                state["segments"][change.table] = [*earlier, Segment(path, change.mode, hides, row_count)]
         if micro_batch:
             state["streams"][micro_batch.stream_id] = micro_batch.batch_id
         if state != self._state:
@@ -177,11 +183,7 @@ class Warehouse:
 
     def write(self, change: Change) -> tuple[str, int]:
         """Write one change to a new folder that no reader sees yet; return the folder and its row count."""
-        parent = f"{self.location}/{change.table}"
-        if change.table == "archive" and self._archive_location:
-            parent = self._archive_location
-        path = f"{parent}/{self.version + 1}-{uuid.uuid4().hex}"
-        rows = change.rows
+        path, rows = self._new_folder(change.table), change.rows
         if change.mode != "retract" and (change.table in TABLES or change.table in self._state["schemas"]):
             rows = rows.to(StructType.fromDDL(self._schema(change.table)))
         return path, ParquetTable(path).append(rows.selectExpr("*", f"{self.version + 1}L AS _version")).row_count
@@ -193,6 +195,29 @@ class Warehouse:
         """Rewrite tables as one folder each, so that reads need neither many files nor anti-joins."""
         return self.commit(*(replace(table, self.read(table).hint("rebalance")) for table in tables))
 
+    def merge_small_folders(self, at_once: int = 16) -> None:
+        """Concatenate folders of like size, so that a stream's many commits leave only a few to read.
+
+        Rows keep their versions, so what is hidden stays hidden. Large and adopted folders are left alone.
+        """
+        merged = {}
+        for table in self._state["segments"]:
+            tiers = defaultdict(list)
+            for segment in self._segments(table):
+                if 0 < segment.row_count < _LARGE_FOLDER_ROWS:
+                    tiers[segment.mode, tuple(segment.keys), int(math.log(segment.row_count, at_once))].append(segment)
+            for tier in (tier for tier in tiers.values() if len(tier) >= at_once):
+                rows = self.scan(table, [segment.path for segment in tier]).hint("rebalance")
+                report = ParquetTable(self._new_folder(table)).append(rows)
+                others = [segment for segment in merged.get(table, self._segments(table)) if segment not in tier]
+                merged[table] = [*others, tier[0]._replace(path=report.target_table, row_count=report.row_count)]
+        if merged:
+            self._publish({**self._state, "segments": {**self._state["segments"], **merged}})
+
+    def _new_folder(self, table: str) -> str:
+        parent = self._archive_location if table == "archive" else f"{self.location}/{table}"
+        return f"{parent}/{self.version + 1}-{uuid.uuid4().hex}"
+
     def _schema(self, table: str) -> str:
         schema = TABLES.get(table) or self._state["schemas"].get(table)
         if not schema:

@@ -50,6 +50,7 @@ def start(
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         warehouse.refresh()
         job(warehouse, rows, MicroBatch(stream_id or name, batch_id))
+        warehouse.merge_small_folders()
 
     return (
         stream.writeStream.outputMode(output_mode)

@@ -15,7 +15,7 @@ from formflow.operators.forms import FORMS, LOAD_YEAR, Year, fact_counts
 from formflow.operators.joins import touched_by
 from formflow.plans.transform import find_problems, load_changes, outcome_report, store_work, stored_layouts
 from formflow.schemas import PROCESSING, SUCCESS
-from formflow.sources.staging import named_sheets, with_files
+from formflow.sources.staging import batch_with_files, named_sheets
 from formflow.storage.scratch import Scratch
 from formflow.storage.warehouse import Commit, MicroBatch, Warehouse, retract
 from formflow.streaming.batches import once_per_batch, start, watch_table
@@ -26,8 +26,9 @@ def transform_arrivals(
 ) -> Commit:
     """Load newly staged rows of files that are Processing, unregistered or begun by an earlier batch."""
     layouts = stored_layouts(warehouse)
-    begun = warehouse.read("file_outcomes").selectExpr("file_id", "file_events AS outcome_so_far")
-    sheets = with_files(named_sheets(staged), warehouse.read("file_registry"), "left").join(begun, "file_id", "left")
+    sheets = batch_with_files(named_sheets(staged), warehouse.read("file_registry"))
+    begun = touched_by(warehouse.read("file_outcomes"), named_sheets(staged), ["file_id"])
+    sheets = sheets.join(begun.selectExpr("file_id", "file_events AS outcome_so_far"), "file_id", "left")
     is_open = f"outcome_so_far IS NOT NULL OR file_events IS NULL OR file_events = '{PROCESSING}'"
     with Scratch(warehouse.spark) as scratch:
         sheets = store_work(sheets.where(is_open), scratch)

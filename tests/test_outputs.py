@@ -4,9 +4,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from formflow.operators.forms import BALANCE, GRID_LEVEL, SWITCHING
 from formflow.plans import exchange, publish, user_names
 from formflow.sources.tables import read_table, read_tables
 from formflow.storage.targets import DatabaseTable, LoadReport, ParquetTable
+from formflow.storage.warehouse import Warehouse
+from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.tables import EXPORTS, inbox_rows, write_files, write_tables
 
@@ -45,12 +48,46 @@ def test_published_values_arrive_exactly(spark, tmp_path):
         balance_history=[(file_id, "2023", "12", "2022", value) for file_id in ids for value in values],
     )
     database = publish.trial_database(spark, "balance")
-    report = publish.publish_balance(*read_tables(spark, data_dir, "balance_history", "file_registry"), database)
+    report = publish.publish_facts(BALANCE, *read_tables(spark, data_dir, BALANCE.table, "file_registry"), database)
     assert report == LoadReport("balance", 12)
     expected = [(file_id, "2023", "12", "2022", value) for file_id in ids for value in [*values[:4], None, None]]
     assert_same_rows(database.read(spark, split_by="file_data_id"), expected)
 
 
+def test_rows_that_tasks_commit_twice_never_reach_the_target(spark, monkeypatch):
+    database = publish.trial_database(spark, "numbers")
+    write, doubled = DatabaseTable._write, iter([True, False, True, True, True])
+
+    def unreliable_write(table, rows, mode):
+        write(table, rows.union(rows) if not rows.isEmpty() and next(doubled) else rows, mode)
+
+    monkeypatch.setattr(DatabaseTable, "_write", unreliable_write)
+    assert database.append(spark.range(3)).row_count == 3
+    with pytest.raises(RuntimeError, match="numbers is unchanged"):
+        database.append(spark.range(5))
+    assert database.read(spark).count() == 3
+    tables = DatabaseTable(database.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert_same_rows(tables.read(spark), [("NUMBERS",)])
+
+
+def test_grid_levels_go_to_a_database_and_back(spark, tmp_path, awkward_dir):
+    database = publish.trial_database(spark, "levels")
+    publish.publish_facts(GRID_LEVEL, *read_tables(spark, awkward_dir, GRID_LEVEL.table, "file_registry"), database)
+    commit = publish.import_table(Warehouse(spark, tmp_path), GRID_LEVEL.table, database)
+    statuses = {file["id"]: file["file_events"] for file in brute_force.table_rows(awkward_dir, "file_registry")}
+    records = brute_force.table_rows(awkward_dir, GRID_LEVEL.table)
+    expected = [record.values() for record in records if statuses.get(record["file_id"]) == "Success"]
+    assert_same_rows(commit.rows(GRID_LEVEL.table), expected)
+
+
+def test_an_import_takes_other_spellings_and_types(spark, tmp_path):
+    database = publish.trial_database(spark, "switches")
+    columns = "2.5D AS value_data", "7 AS FILE_DATA_ID", "2024 AS `jähr`", "'1' AS monat", "'17' AS key_data"
+    database.append(spark.range(1).selectExpr(*columns))
+    commit = publish.import_table(Warehouse(spark, tmp_path), SWITCHING.table, database)
+    assert_same_rows(commit.rows(SWITCHING.table), [(7, "2024", "1", "17", 2.5, None)])
+
+
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark):
     session = spark.newSession()
     with pytest.raises(ValueError, match="spark.formflow.jdbc.url"):

@@ -32,6 +32,19 @@ def test_changes_apply_in_commit_order(spark, tmp_path):
     assert_same_rows(earlier, expected)
 
 
+def test_merging_small_folders_changes_no_row(spark, tmp_path):
+    warehouse, expected = Warehouse(spark, tmp_path), {}
+    for step in range(7):
+        dropped = pairs(spark, ((step + 2) % 4, "")).select("key")
+        warehouse.commit(upsert("t", pairs(spark, (step % 3, str(step))), ["key"]), retract("t", dropped))
+        expected.pop((step + 2) % 4, None)
+        expected[step % 3] = str(step)
+        warehouse.merge_small_folders(at_once=2)
+    rows = Warehouse(spark, tmp_path).read("t")
+    assert_same_rows(rows, list(expected.items()))
+    assert len(rows.inputFiles()) == 6
+
+
 def test_a_failed_commit_shows_in_no_table(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     changes = append("a", pairs(spark, (1, "a"))), append("b", pairs(spark, (1, "b")))
