@@ -28,6 +28,7 @@ OTHER_KIND = "other"
 OTHER_SHEETS = ("Deckblatt", "MM_Ausfall", "Notizen")
 
 _VOCABULARY = 1 << 15
+_CAPTION_SHARE = 0.2
 _SPLIT = "CASE WHEN label IS NULL THEN 'predict' WHEN hash RLIKE '^[0-3]' THEN 'test' ELSE 'train' END AS data_split"
 # A caption counts with its place and by its words, which survive an inserted row. The token 'sheet' keeps
 # the vocabulary from being empty.
@@ -45,16 +46,20 @@ def labelled_examples(sheets: DataFrame, label: Column) -> DataFrame:
     return materialize(examples.selectExpr("staged_id", "file_id", "sheet_name", "energy", "label", _SPLIT, _TOKENS))
 
 
-def taught_labels(examples: DataFrame) -> list[str]:
-    return sorted(row.label for row in examples.where("data_split = 'train'").select("label").distinct().collect())
+def taught_labels(examples: DataFrame) -> dict[str, int]:
+    """The labels of the training examples in sorted order, each with its number of sheets."""
+    return dict(sorted(examples.where("data_split = 'train'").groupBy("label").count().collect()))
 
 
-def with_probabilities(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Add ``probabilities``, one for each of the two or more ``labels`` that the training examples have."""
+def with_probabilities(examples: DataFrame, labels: Sequence[str], min_sheets: float = 2) -> DataFrame:
+    """Add ``probabilities``, one for each of the two or more taught ``labels``.
+
+    Only tokens that occur in ``min_sheets`` training sheets are evidence.
+    """
     training = examples.where("data_split = 'train'")
     training = training.withColumn("label", F.array_position(F.lit(list(labels)), F.col("label")) - 1)
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=2, vocabSize=_VOCABULARY),
+        CountVectorizer(inputCol="tokens", outputCol="features", minDF=max(min_sheets, 2), vocabSize=_VOCABULARY),
         NaiveBayes(smoothing=0.1, predictionCol="", probabilityCol=""),
     ]
     scored = Pipeline(stages=stages).fit(training).transform(examples)
@@ -71,9 +76,12 @@ def with_probabilities(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
 def predict_energies(sheets: DataFrame) -> DataFrame:
     """Each file's ``gas_probability``: the mean over its sheets, or the share of gas if only one energy was taught."""
     examples = labelled_examples(sheets, F.expr(f"nullif(energy, '{UNKNOWN}')"))
-    labels = taught_labels(examples)
+    sheet_counts = taught_labels(examples)
+    labels = list(sheet_counts)
     if len(labels) > 1:
-        scored = with_probabilities(examples, labels).withColumn("gas", F.get("probabilities", labels.index(GAS)))
+        # The hundreds of supplier rows in a large return would drown the few captions that tell the energies apart.
+        scored = with_probabilities(examples, labels, min_sheets=_CAPTION_SHARE * min(sheet_counts.values()))
+        scored = scored.withColumn("gas", F.get("probabilities", labels.index(GAS)))
     else:
         scored = examples.withColumn("gas", F.lit(float(labels == [GAS]) if labels else 0.5))
     # Decimals add up to the same in any order, so equal files get equal probabilities.
@@ -95,7 +103,7 @@ def predict_forms(sheets: DataFrame) -> DataFrame:
     kinds = {form.sheet_name: form.target for form in FORMS} | dict.fromkeys(OTHER_SHEETS, OTHER_KIND)
     known = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
     examples = labelled_examples(sheets, F.try_element_at(known, "sheet_name"))
-    labels = taught_labels(examples)
+    labels = list(taught_labels(examples))
     if len(labels) > 1:
         scored = with_probabilities(examples, labels)
     else:

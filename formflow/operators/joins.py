@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size. It rests on file sizes, and errs on the large side after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def look_up(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows, among which one key may be very frequent, to an aggregate with one row per key.
 
@@ -20,3 +30,9 @@ def touched_by(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame
     While the batch is small enough to broadcast, the table is only scanned and never shuffled.
     """
     return look_up(table, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def new_to(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a batch whose keys a table of any size does not have yet."""
+    known = table.select(*keys)
+    return batch.join(known if fits_broadcast(known) else touched_by(known, batch, keys), keys, "left_anti")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from formflow.functions.base import let
 from formflow.functions.delimited import parse_csv
-from formflow.operators.joins import look_up, touched_by
+from formflow.functions.files import base_name, extension, parser_route
+from formflow.operators.joins import fits_broadcast, look_up, new_to, touched_by
 from formflow.operators.ordering import with_position
 from formflow.schemas import PROCESSING, SUCCESS
 from formflow.sources.csv_files import records_payload
@@ -28,9 +29,17 @@ REGISTERED, DUPLICATE = "registered", "duplicate"
 UPLOAD = ["file_path", "hash"]
 
 
-def ingest_folder(spark: SparkSession, inbox: str, warehouse: str, archive: str | None = None) -> DataFrame:
-    """Ingest the folder tree ``inbox``, and return what became of each object that this run took up."""
-    commit = ingest_listed(Warehouse(spark, warehouse, archive), inbox, list_inbox(spark, inbox))
+def ingest_folder(
+    spark: SparkSession, inbox: str, warehouse: str, archive: str | None = None, route: str | None = None
+) -> DataFrame:
+    """Ingest the folder tree ``inbox``, and return what became of each object that this run took up.
+
+    With the ``route`` 'workbook' or 'csv', all other objects are left for another run.
+    """
+    listing = list_inbox(spark, inbox)
+    if route:
+        listing = listing.where(parser_route(extension(base_name("file_path"))) == route)
+    commit = ingest_listed(Warehouse(spark, warehouse, archive), inbox, listing)
     return commit.rows("intake_log").select(
         "file_path", "file_name", "hash", "outcome", "file_id", "file_events", "energy", "staged_rows"
     )
@@ -105,13 +114,14 @@ def rejected(judged: DataFrame) -> DataFrame:
 def with_loaded_flag(objects: DataFrame, loaded_files: DataFrame) -> DataFrame:
     """Add ``loaded``: whether one of these registry rows has the object's hash.
 
-    The match is made on names and hashes alone and comes back by path, so the bytes of a much-copied
-    file never meet in one task.
+    Unless the hashes can be broadcast, the match is made on paths and hashes alone and comes back by path,
+    so that the bytes of a much-copied file never meet in one task.
     """
-    known = touched_by(loaded_files.select("hash").distinct(), objects, ["hash"])
-    loaded = look_up(objects, known, "hash", "left_semi")
-    flagged = objects.join(loaded.selectExpr("file_path", "true AS loaded"), "file_path", "left")
-    return flagged.fillna(False, "loaded")
+    hashes = loaded_files.selectExpr("hash", "true AS loaded").distinct()
+    if fits_broadcast(hashes):
+        return objects.join(hashes, "hash", "left").fillna(False, "loaded")
+    loaded = look_up(objects, touched_by(hashes, objects, ["hash"]), "hash").select("file_path", "loaded")
+    return objects.join(loaded, "file_path", "left").fillna(False, "loaded")
 
 
 def _content_for(route: str) -> Column:
@@ -131,8 +141,8 @@ def _unhandled(warehouse: Warehouse, arrived: DataFrame, skip_copies: bool) -> D
     if skip_copies:
         # Only files ingested here have a path. Imported rows that are stuck in Processing block nothing.
         blocks += f" OR file_events = '{PROCESSING}' AND file_path IS NOT NULL"
-    logged = touched_by(warehouse.read("intake_log"), arrived, UPLOAD)
-    return with_loaded_flag(arrived, warehouse.read("file_registry").where(blocks)).join(logged, UPLOAD, "left_anti")
+    flagged = with_loaded_flag(arrived, warehouse.read("file_registry").where(blocks))
+    return new_to(warehouse.read("intake_log"), flagged, UPLOAD)
 
 
 def _mark_later_copies(judged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formflow.operators.figures import success_files
-from formflow.operators.joins import touched_by
+from formflow.operators.joins import new_to
 from formflow.plans.ingest import DUPLICATE, UPLOAD, ingest_listed, with_loaded_flag
 from formflow.sources.inbox import LISTING_COLUMNS, describe_objects, read_inbox
 from formflow.storage.scratch import Scratch, materialize
@@ -29,10 +29,9 @@ def poll(warehouse: Warehouse, inbox: str) -> DataFrame:
             .selectExpr(*LISTING_COLUMNS, "hash", action)
         )
 
-        duplicates = (
-            objects.join(decisions.where("action = 'archive'"), "file_path", "left_semi")
-            .join(touched_by(warehouse.read("archive"), objects, UPLOAD), UPLOAD, "left_anti")
-            .selectExpr("* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason")
+        loaded = objects.join(decisions.where("action = 'archive'"), "file_path", "left_semi")
+        duplicates = new_to(warehouse.read("archive"), loaded, UPLOAD).selectExpr(
+            "* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason"
         )
         changes = [append("archive", duplicates), append("intake_log", duplicates)]
         request = decisions.where("action = 'ingest'").withColumn("request_id", F.lit(warehouse.version + 1))

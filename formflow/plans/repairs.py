@@ -27,14 +27,13 @@ from formflow.operators.forms import (
     rows_and_repeats,
 )
 from formflow.operators.joins import look_up
-from formflow.plans.form_loads import load_forms
 from formflow.plans.stored import monthly_facts
 from formflow.plans.transform import INPUT_TABLES, staged_workbook_sheets, stored_layouts
 from formflow.quality.sheets import sheet_routes
-from formflow.schemas import FAILED, GAS, PROCESSING, SUCCESS, UNKNOWN
+from formflow.schemas import GAS, SUCCESS, UNKNOWN
 from formflow.sources.staging import with_cell_texts, with_files
 from formflow.storage.scratch import Scratch, materialize
-from formflow.storage.warehouse import Commit, Warehouse, append, replace, retract, upsert
+from formflow.storage.warehouse import Warehouse, append, replace, retract, upsert
 
 
 def misfiled_gas_returns(sheets: DataFrame, registry: DataFrame) -> DataFrame:
@@ -48,11 +47,11 @@ def misfiled_gas_returns(sheets: DataFrame, registry: DataFrame) -> DataFrame:
     return unknown.join(gas.selectExpr("file_id AS id").distinct(), "id", "left_semi")
 
 
-def correct_energy(warehouse: Warehouse, reload: Sequence[str] = (SUCCESS,), year: Year = LOAD_YEAR) -> Commit:
+def correct_energy(warehouse: Warehouse, reload: Sequence[str] = (SUCCESS,), year: Year = LOAD_YEAR) -> DataFrame:
     """Register misfiled gas returns as Gas, and replace the monthly facts that the wrong layout gave.
 
     Only files with a status in ``reload`` get facts; the others get theirs when they are transformed.
-    No fact table is rewritten.
+    No fact table is rewritten. Returns the corrected files' monthly facts as they are then stored.
     """
     sheets = staged_workbook_sheets(warehouse, *MONTHLY_SHEETS)
     layouts = stored_layouts(warehouse)
@@ -64,14 +63,7 @@ def correct_energy(warehouse: Warehouse, reload: Sequence[str] = (SUCCESS,), yea
         for form in MONTHLY_FORMS:
             changes.append(retract(form.table, reloaded.selectExpr("id AS file_data_id")))
             changes.append(append(form.table, form_facts(form, with_files(sheets, reloaded), layouts, year)))
-        return warehouse.commit(*changes)
-
-
-def reload_after_energy_fix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the monthly forms of all files, correct the misfiled ones, and return their facts as then stored."""
-    warehouse = Warehouse.starting_from(spark, data_dir, INPUT_TABLES)
-    load_forms(warehouse, *MONTHLY_FORMS)
-    corrected = correct_energy(warehouse, reload=(PROCESSING, SUCCESS, FAILED)).rows("file_registry")
+        corrected = warehouse.commit(*changes).rows("file_registry")
     facts = monthly_facts(warehouse).join(corrected.selectExpr("id AS file_data_id"), "file_data_id", "left_semi")
     return facts.select("staged_id", "file_data_id", "sheet_name", "jahr", "monat", "key_data", "value_data")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formflow.operators.joins import estimated_bytes
 from formflow.storage.warehouse import Warehouse
 
 # Each row of these tables is a whole file or sheet, so parsing takes far longer than reading.
@@ -28,8 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     """Spread a scan that is too small for Spark to split it among all cores. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores, unique_key) if size < cores * _SMALLEST_SPLIT else scan
+    return scan.repartition(cores, unique_key) if estimated_bytes(scan) < cores * _SMALLEST_SPLIT else scan
 
 
 def task_count(spark: SparkSession) -> int:

@@ -10,7 +10,6 @@ import math
 import posixpath
 import re
 from collections.abc import Iterator
-from operator import itemgetter
 from string import digits
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -121,7 +120,7 @@ def _joined_text(item: ElementTree.Element) -> str:
 
 def _cells(archive: ZipFile, part: str, strings: list[str], date_styles: set[str]) -> list[tuple]:
     """Rows and cells that give no position follow directly on the one before."""
-    cells, row_no = [], "0"
+    cells, row_no = {}, "0"
     for row in _children(archive, part, "*/{*}sheetData"):
         cell_tag, value_tag, text_tag = (row.tag.removesuffix("row") + name for name in ("c", "v", "is"))
         address, row_no = "", row.get("r") or str(int(row_no) + 1)
@@ -137,10 +136,10 @@ def _cells(archive: ZipFile, part: str, strings: list[str], date_styles: set[str
             elif code == "inlineStr":
                 stored = "".join(map(_joined_text, cell.iter(text_tag)))
             if kind and stored:
-                cells.append((address, kind, stored))
-    if not all(map(_ADDRESS.fullmatch, map(itemgetter(0), cells))):
+                cells[address] = address, kind, stored
+    if not all(map(_ADDRESS.fullmatch, cells)):
         raise ValueError(f"{part} has a cell without a valid address")
-    return cells
+    return list(cells.values())
 
 
 def _shortest_spelling(number: float) -> str | None:

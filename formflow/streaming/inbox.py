@@ -32,10 +32,15 @@ def stream_load(
     warehouse: Warehouse, inbox: str, interval: str | None = None, strict: bool = False, year: Year = LOAD_YEAR
 ) -> StreamingQuery:
     """Take arriving files all the way to the fact tables, loading equal bytes only once."""
+    settled_version = None
 
     def load(warehouse: Warehouse, objects: DataFrame, _: MicroBatch) -> None:
+        nonlocal settled_version
         ingest_objects(warehouse, objects, skip_copies=True)
-        transform_pending(warehouse, strict, year)
+        # Most polls bring nothing, and then nothing can have become pending.
+        if warehouse.version != settled_version:
+            transform_pending(warehouse, strict, year)
+            settled_version = warehouse.version
 
     return start(warehouse, "load", watch_inbox(warehouse.spark, inbox), load, interval)
 

@@ -11,6 +11,7 @@ from formflow.storage.warehouse import Warehouse
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import FailingWarehouse, PowerCut, files_below
+from tests.support.plans import without_shortcuts
 from tests.support.tables import COVER, GAS_RETURN, LOADED_RETURN, START, inbox_rows, sha256, write_files
 
 
@@ -90,6 +91,17 @@ def test_stopped_runs_lose_and_double_nothing(spark, warehouse, awkward_dir):
     assert_ingested_once(warehouse, awkward_dir)
 
 
+def test_the_same_happens_when_nothing_can_be_broadcast(spark, awkward_dir):
+    cluster_like = without_shortcuts(spark)
+    warehouse = Warehouse.starting_from(cluster_like, awkward_dir, ["file_registry"])
+    objects = read_table(cluster_like, awkward_dir, "inbox_objects")
+    ingest.ingest_objects(warehouse, objects.where("file_path LIKE '%.xlsx'"))
+    ingest.ingest_objects(warehouse, objects)
+    assert_ingested_once(warehouse, awkward_dir)
+    outcomes = [(upload.file_path, upload.outcome) for upload in brute_force.uploads(awkward_dir)]
+    assert_same_rows(warehouse.read("intake_log").select("file_path", "outcome"), outcomes)
+
+
 def test_new_bytes_under_an_old_path_are_ingested_but_a_touched_file_is_not(spark, tmp_path):
     inbox = write_files(tmp_path / "inbox", inbox_rows({"a.xlsx": GAS_RETURN, "b.xlsx": GAS_RETURN, "c.xlsx": b""}))
     ingest.ingest_folder(spark, inbox, str(tmp_path / "warehouse"))
