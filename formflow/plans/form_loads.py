@@ -1,6 +1,7 @@
-"""Load one form from all its staged sheets, as when a fact table is first filled or rebuilt.
+"""Load one form from all its staged sheets, as when a fact table is first filled.
 
-These loads take every sound sheet of a registered file, whatever its status, and change no status.
+These loads take every sound sheet of a registered file, whatever its status. They change no status,
+so a second run appends the same facts again.
 """
 
 from __future__ import annotations

@@ -6,7 +6,9 @@ text and not one row per cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formflow.functions import payloads
@@ -56,20 +58,19 @@ def explode_cells(sheets: DataFrame) -> DataFrame:
     ``text_value`` (all others) and ``value_data``, the cell as the loads read it.
     """
     cells = sheets.select("*", F.explode(payloads.sheet_cells("json_data")).alias("address", "cell"))
-    located = cells.withColumns(
-        {
-            "row_no": address_row("address"),
-            "col_no": address_column("address"),
-            "value_type": payloads.cell_type("cell"),
-        }
-    )
-    return located.withColumns(
-        {
-            "number_value": F.when(F.expr("value_type = 'number'"), payloads.cell_number("cell")),
-            "text_value": F.expr("if(value_type = 'number', NULL, CAST(cell AS STRING))"),
-            "value_data": payloads.cell_as_number("cell"),
-        }
-    ).drop("json_data", "cell")
+    typed = cells.withColumn("value_type", payloads.cell_type("cell"))
+    return typed.withColumns(_cell_columns()).drop("json_data", "cell")
+
+
+@cache
+def _cell_columns() -> dict[str, Column]:
+    return {
+        "row_no": address_row("address"),
+        "col_no": address_column("address"),
+        "number_value": F.when(F.expr("value_type = 'number'"), payloads.cell_number("cell")),
+        "text_value": F.expr("if(value_type = 'number', NULL, CAST(cell AS STRING))"),
+        "value_data": payloads.cell_as_number("cell"),
+    }
 
 
 def csv_payloads(staged: DataFrame) -> DataFrame:
@@ -80,4 +81,6 @@ def csv_payloads(staged: DataFrame) -> DataFrame:
 
 def staged_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the sound staged sheets as one long table that keeps each value's type."""
-    return explode_cells(named_sheets(read_table(spark, data_dir, "staged_sheets"))).drop("value_data")
+    return explode_cells(named_sheets(read_table(spark, data_dir, "staged_sheets"))).select(
+        "staged_id", "file_id", "sheet_name", "address", "row_no", "col_no", "value_type", "number_value", "text_value"
+    )

@@ -20,6 +20,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from copy import deepcopy
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -124,13 +125,14 @@ class Warehouse:
         if not warehouse.version:
             origin = Warehouse(spark, source)
             segments = {table: origin._required_segments(table) for table in tables}
-            warehouse._publish({"segments": segments, "schemas": origin._state["schemas"], "streams": {}})
+            inherited = {"segments": segments, "schemas": origin._state["schemas"], "base": origin._row_version()}
+            warehouse._publish(warehouse._state | inherited)
         return warehouse
 
     def refresh(self) -> None:
         """Catch up with the commits of other jobs."""
         self.version = self._latest_version()
-        self._state = {"segments": {}, "schemas": {}, "streams": {}}
+        self._state = {"segments": {}, "schemas": {}, "streams": {}, "base": 0}
         if self.version:
             self._state = json.loads(filesystem.read_text(self.spark, self._commit_file(self.version)))
 
@@ -159,7 +161,7 @@ class Warehouse:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self.write), c) for c in changes]
             written = [(change, *write.result()) for change, write in zip(changes, writes)]
 
-        state = {part: dict(entries) for part, entries in self._state.items()}
+        state = deepcopy(self._state)
         for change, path, row_count in written:
             if change.table not in TABLES:
                 state["schemas"].setdefault(change.table, change.rows.schema.toNullable().toDDL())
@@ -186,7 +188,7 @@ class Warehouse:
         path, rows = self._new_folder(change.table), change.rows
         if change.mode != "retract" and (change.table in TABLES or change.table in self._state["schemas"]):
             rows = rows.to(StructType.fromDDL(self._schema(change.table)))
-        return path, ParquetTable(path).append(rows.selectExpr("*", f"{self.version + 1}L AS _version")).row_count
+        return path, ParquetTable(path).append(rows.selectExpr("*", f"{self._row_version()}L AS _version")).row_count
 
     def has_committed(self, micro_batch: MicroBatch) -> bool:
         return self._state["streams"].get(micro_batch.stream_id, -1) >= micro_batch.batch_id
@@ -214,6 +216,10 @@ class Warehouse:
         if merged:
             self._publish({**self._state, "segments": {**self._state["segments"], **merged}})
 
+    def _row_version(self) -> int:
+        """The stamp of rows written now. It lies above those of all rows adopted from other warehouses."""
+        return self._state["base"] + self.version + 1
+
     def _new_folder(self, table: str) -> str:
         parent = self._archive_location if table == "archive" else f"{self.location}/{table}"
         return f"{parent}/{self.version + 1}-{uuid.uuid4().hex}"

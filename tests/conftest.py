@@ -13,8 +13,9 @@ from tests.support.tables import awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_local_session(
-        4,
-        {
+        settings={
+            "spark.default.parallelism": "2",
+            "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
             # Tests are over before the optimizing compiler would pay off.

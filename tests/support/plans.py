@@ -12,6 +12,7 @@ def without_shortcuts(spark: SparkSession) -> SparkSession:
     """A session that treats small tables like large ones: it neither broadcasts them nor merges partitions."""
     session = spark.newSession()
     for name, value in {
+        "shuffle.partitions": "4",
         "maxMetadataStringLength": "2000",
         "autoBroadcastJoinThreshold": "-1",
         "adaptive.coalescePartitions.enabled": "false",

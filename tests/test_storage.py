@@ -85,6 +85,18 @@ def test_a_source_is_neither_copied_nor_changed(spark, tmp_path, awkward_dir):
     assert files_below(Path(awkward_dir)) == before
 
 
+def test_changes_also_hide_rows_that_came_from_an_older_warehouse(spark, tmp_path):
+    first = Warehouse(spark, tmp_path / "first")
+    for value in "abc":
+        first.commit(upsert("t", pairs(spark, (1, value), (2, value)), ["key"]))
+    second = Warehouse.starting_from(spark, first.location, ["t"])
+    second.commit(upsert("t", pairs(spark, (1, "d")), ["key"]))
+    third = Warehouse.starting_from(spark, second.location, ["t"])
+    third.commit(upsert("t", pairs(spark, (1, "e")), ["key"]))
+    for warehouse, value in ((first, "c"), (second, "d"), (third, "e")):
+        assert_same_rows(Warehouse(spark, warehouse.location).read("t"), [(1, value), (2, "c")])
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     assert shared_folder(spark) == str(folder)
