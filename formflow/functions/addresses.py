@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from string import ascii_uppercase, digits
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,11 +25,17 @@ def cell_address(row_no: ColumnOrName, col_no: ColumnOrName) -> Column:
 
 
 def address_row(address: ColumnOrName) -> Column:
-    return F.ltrim(address, F.lit(ascii_uppercase)).try_cast("int")
+    _, second, third = _letter_numbers(address)
+    start = F.when(second < 1, 2).when(third < 1, 3).otherwise(4)
+    return F.substr(address, start).try_cast("int")
 
 
 def address_column(address: ColumnOrName) -> Column:
-    # '@' comes directly before 'A', so as padding it counts 0.
-    letters = F.lpad(F.rtrim(address, F.lit(digits)), 3, "@")
-    first, second, third = (F.ascii(F.substring(letters, place, 1)) - ord("@") for place in (1, 2, 3))
-    return (first * 26 + second) * 26 + third
+    first, second, third = _letter_numbers(address)
+    two_letters = first * 26 + second
+    return F.when(second < 1, first).when(third < 1, two_letters).otherwise(two_letters * 26 + third)
+
+
+def _letter_numbers(address: ColumnOrName) -> list[Column]:
+    """The first three characters, with A as 1. Digits come out below that."""
+    return [F.ascii(F.substring(address, place, 1)) - (ord("A") - 1) for place in (1, 2, 3)]

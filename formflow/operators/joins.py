@@ -25,14 +25,20 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str
 
 
 def touched_by(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in a batch.
+    """The rows of a table whose keys occur in a batch, however often."""
+    return look_up(table, batch.select(*keys).distinct(), keys, "left_semi")
+
 
-    While the batch is small enough to broadcast, the table is only scanned and never shuffled.
+def narrowed_for(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """A table, made ready to be the right side of an outer or anti join with a batch.
+
+    Such a join cannot broadcast its left side, so a huge table would be shuffled for a handful of rows.
+    In that case it is first cut down to the batch's keys, which takes only a scan.
     """
-    return look_up(table, batch.select(*keys).distinct(), keys, "left_semi")
+    wanted = batch.select(*keys)
+    return table.join(wanted, keys, "left_semi") if not fits_broadcast(table) and fits_broadcast(wanted) else table
 
 
 def new_to(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of a batch whose keys a table of any size does not have yet."""
-    known = table.select(*keys)
-    return batch.join(known if fits_broadcast(known) else touched_by(known, batch, keys), keys, "left_anti")
+    return batch.join(narrowed_for(table.select(*keys), batch, keys), keys, "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formflow.functions.base import let
 from formflow.functions.delimited import parse_csv
 from formflow.functions.files import base_name, extension, parser_route
-from formflow.operators.joins import fits_broadcast, look_up, new_to, touched_by
+from formflow.operators.joins import fits_broadcast, look_up, narrowed_for, new_to
 from formflow.operators.ordering import with_position
 from formflow.schemas import PROCESSING, SUCCESS
 from formflow.sources.csv_files import records_payload
@@ -120,7 +120,7 @@ def with_loaded_flag(objects: DataFrame, loaded_files: DataFrame) -> DataFrame:
     hashes = loaded_files.selectExpr("hash", "true AS loaded").distinct()
     if fits_broadcast(hashes):
         return objects.join(hashes, "hash", "left").fillna(False, "loaded")
-    loaded = look_up(objects, touched_by(hashes, objects, ["hash"]), "hash").select("file_path", "loaded")
+    loaded = look_up(objects, narrowed_for(hashes, objects, ["hash"]), "hash").select("file_path", "loaded")
     return objects.join(loaded, "file_path", "left").fillna(False, "loaded")
 
 
@@ -141,17 +141,16 @@ def _unhandled(warehouse: Warehouse, arrived: DataFrame, skip_copies: bool) -> D
     if skip_copies:
         # Only files ingested here have a path. Imported rows that are stuck in Processing block nothing.
         blocks += f" OR file_events = '{PROCESSING}' AND file_path IS NOT NULL"
-    flagged = with_loaded_flag(arrived, warehouse.read("file_registry").where(blocks))
-    return new_to(warehouse.read("intake_log"), flagged, UPLOAD)
+    unlogged = new_to(warehouse.read("intake_log"), arrived, UPLOAD)
+    return with_loaded_flag(unlogged, warehouse.read("file_registry").where(blocks))
 
 
 def _mark_later_copies(judged: DataFrame) -> DataFrame:
     usable = judged.where(f"outcome = '{REGISTERED}'").select("file_path", "hash", "modified_at")
     firsts = usable.groupBy("hash").agg(F.expr("min(struct(modified_at, file_path)).file_path AS file_path"))
     outcome = F.expr(f"if(outcome = '{REGISTERED}' AND is_first IS NULL, '{DUPLICATE}', outcome)")
-    return judged.join(firsts.selectExpr("file_path", "true AS is_first"), "file_path", "left").withColumn(
-        "outcome", outcome
-    )
+    marked = judged.join(firsts.selectExpr("file_path", "true AS is_first"), "file_path", "left")
+    return marked.withColumn("outcome", outcome)
 
 
 def _assign_ids(warehouse: Warehouse, accepted: DataFrame, scratch: Scratch) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formflow.functions import payloads
 from formflow.functions.addresses import address_column, address_row
 from formflow.functions.base import explode_present
-from formflow.operators.joins import touched_by
+from formflow.operators.joins import narrowed_for
 from formflow.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def with_files(sheets: DataFrame, registry: DataFrame, how: str = "inner") -> Da
 
 def batch_with_files(batch: DataFrame, registry: DataFrame) -> DataFrame:
     """A left join to the registry for a batch that is small beside it, so that the registry is not shuffled."""
-    files = touched_by(registry.withColumnRenamed("id", "file_id"), batch, ["file_id"])
+    files = narrowed_for(registry.withColumnRenamed("id", "file_id"), batch, ["file_id"])
     return batch.join(files, "file_id", "left")
 
 

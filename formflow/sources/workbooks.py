@@ -63,28 +63,30 @@ def sheet_payloads(workbook: ColumnOrName) -> Column:
 
 def decode_cells(objects: DataFrame) -> DataFrame:
     """One row per kept cell of every sheet, hidden ones too. Damaged workbooks give no rows."""
+    workbook = F.col("workbook")
+
+    def cell_row(cell: Column) -> Column:
+        text = kept_text(cell, workbook["date1904"]).alias("text")
+        return F.struct(cell["address"].alias("address"), cell["kind"].alias("kind"), text)
+
+    def sheet_row(sheet: Column, place: Column) -> Column:
+        cells = F.transform(sheet["cells"], cell_row).alias("cells")
+        return F.struct((place + 1).alias("sheet_index"), sheet["sheet_name"].alias("sheet_name"), cells)
+
     # Sheets are inlined, because a field taken from a struct would carry the whole struct along with every cell.
-    sheets = """inline(transform(workbook.sheets, (sheet, place) ->
-        struct(place + 1 AS sheet_index, sheet.sheet_name, workbook.date1904, sheet.cells)))"""
     return (
         describe_objects(objects)
         .where("route = 'workbook'")
         .select("file_path", unzip_workbook("content").alias("workbook"))
-        .selectExpr("file_path", sheets)
-        .withColumn("cell", F.explode("cells"))
-        .withColumn("text", kept_text(F.col("cell"), F.col("date1904")))
+        .select("file_path", F.inline(F.transform(workbook["sheets"], sheet_row)))
+        .selectExpr("file_path", "sheet_index", "sheet_name", "inline(cells)")
         .where("text IS NOT NULL")
-        .withColumns({"row_no": address_row("cell.address"), "col_no": address_column("cell.address")})
+        .withColumns({"row_no": address_row("address"), "col_no": address_column("address")})
         .selectExpr(
-            "file_path",
-            "sheet_index",
-            "sheet_name",
-            "cell.address",
-            "row_no",
-            "col_no",
-            "if(cell.kind IN ('serial_date', 'iso_date'), 'datetime', cell.kind) AS value_type",
-            "if(cell.kind = 'number', double(text), NULL) AS number_value",
-            "if(cell.kind = 'number', NULL, text) AS text_value",
+            "* EXCEPT (kind, text)",
+            "if(kind IN ('serial_date', 'iso_date'), 'datetime', kind) AS value_type",
+            "if(kind = 'number', double(text), NULL) AS number_value",
+            "if(kind = 'number', NULL, text) AS text_value",
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from formflow.operators.joins import touched_by
+from formflow.operators.joins import new_to
 from formflow.sources.staging import batch_with_files
 from formflow.storage.scratch import Scratch
 from formflow.storage.warehouse import Commit, MicroBatch, Warehouse, append, replace
@@ -35,8 +35,7 @@ def add_to_daily_metrics(warehouse: Warehouse, staged: DataFrame, micro_batch: M
     energies = warehouse.read("file_registry").select("id", "energy")
     with Scratch(warehouse.spark) as scratch:
         per_file = scratch.store(batch_with_files(per_file, energies).fillna("unregistered", "energy"))
-        counted = touched_by(warehouse.read("daily_files"), per_file, _FILE_DAY)
-        new_files = per_file.join(counted, _FILE_DAY, "left_anti").select(*_FILE_DAY)
+        new_files = new_to(warehouse.read("daily_files"), per_file, _FILE_DAY).select(*_FILE_DAY)
         totals = (
             warehouse.read(TABLE)
             .unionByName(per_file, allowMissingColumns=True)

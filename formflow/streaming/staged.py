@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formflow.operators.forms import FORMS, LOAD_YEAR, Year, fact_counts
-from formflow.operators.joins import touched_by
+from formflow.operators.joins import narrowed_for, touched_by
 from formflow.plans.transform import find_problems, load_changes, outcome_report, store_work, stored_layouts
 from formflow.schemas import PROCESSING, SUCCESS
 from formflow.sources.staging import batch_with_files, named_sheets
@@ -27,7 +27,7 @@ def transform_arrivals(
     """Load newly staged rows of files that are Processing, unregistered or begun by an earlier batch."""
     layouts = stored_layouts(warehouse)
     sheets = batch_with_files(named_sheets(staged), warehouse.read("file_registry"))
-    begun = touched_by(warehouse.read("file_outcomes"), named_sheets(staged), ["file_id"])
+    begun = narrowed_for(warehouse.read("file_outcomes"), named_sheets(staged), ["file_id"])
     sheets = sheets.join(begun.selectExpr("file_id", "file_events AS outcome_so_far"), "file_id", "left")
     is_open = f"outcome_so_far IS NOT NULL OR file_events IS NULL OR file_events = '{PROCESSING}'"
     with Scratch(warehouse.spark) as scratch:

@@ -1,4 +1,5 @@
 import random
+import re
 import statistics
 
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 
 from formflow.operators import layouts
 from formflow.operators.components import connected_components, edges_from_shared_values
-from formflow.operators.joins import look_up
+from formflow.operators.joins import estimated_bytes, look_up, new_to
 from formflow.operators.ordering import with_median, with_position, with_predecessor
 from tests.support.compare import assert_same_rows
 from tests.support.plans import executed_plan, without_shortcuts
@@ -68,6 +69,14 @@ def test_a_hot_key_is_split_when_it_is_joined_to_its_aggregate(cluster_like):
     assert "skew=true" in executed_plan(joined)
 
 
+def test_a_large_table_is_cut_down_before_it_meets_a_small_batch(cluster_like):
+    table, batch = cluster_like.range(100_000), cluster_like.range(99_998, 100_002)
+    cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(batch))
+    unknown = new_to(table, batch, ["id"])
+    assert re.search("BroadcastHashJoin .*LeftSemi", executed_plan(unknown))
+    assert_same_rows(unknown, [(100_000,), (100_001,)])
+
+
 def test_the_standard_layouts_are_broadcast_and_a_huge_one_is_not(cluster_like):
     assert_same_rows(layouts.Layouts.of(cluster_like).ranges, LAYOUTS)
     cells = cluster_like.range(5).selectExpr("int(id) AS row_no")
