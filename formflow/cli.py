@@ -23,6 +23,7 @@ from formflow.session import build_session
 from formflow.sources import csv_files, staging, user_exports, workbooks
 from formflow.sources.inbox import list_inbox, read_inbox
 from formflow.sources.tables import read_table, read_tables
+from formflow.storage import filesystem
 from formflow.storage.targets import ParquetTable
 from formflow.storage.warehouse import Warehouse
 from formflow.streaming.inbox import stream_ingest, stream_load
@@ -103,10 +104,17 @@ def adopt(spark: SparkSession, source: str, warehouse: str, tables: list[str]) -
     Warehouse.starting_from(spark, source, tables, warehouse)
 
 
-def poll(spark: SparkSession, inbox: str, warehouse: str, archive: str | None = None, and_ingest: bool = False) -> None:
+def poll(
+    spark: SparkSession,
+    inbox: str,
+    warehouse: str,
+    archive: str | None = None,
+    keep_listing: bool = False,
+    and_ingest: bool = False,
+) -> None:
     """Archive content that is already loaded, and request ingest of new paths."""
     tables = Warehouse(spark, warehouse, archive)
-    _print_counts(polling.poll(tables, inbox), "action")
+    _print_counts(polling.poll(tables, inbox, keep_listing), "action")
     if and_ingest:
         _print_counts(polling.ingest_requested(tables, inbox).rows("intake_log"), "outcome")
 
@@ -121,12 +129,12 @@ def ingest(
 
 def transform(spark: SparkSession, warehouse: str, strict: bool = False, year: str = LOAD_YEAR) -> None:
     """Load the forms of the pending workbooks into the fact tables."""
-    _print_counts(run_report(transform_pending(Warehouse(spark, warehouse), strict, year)), "file_events", "reason")
+    _print_counts(run_report(transform_pending(_existing(spark, warehouse), strict, year)), "file_events", "reason")
 
 
 def retry(spark: SparkSession, warehouse: str, strict: bool = False, year: str = LOAD_YEAR) -> None:
     """Give the Failed files another run from staging."""
-    _print_counts(retry_failed(Warehouse(spark, warehouse), strict, year), "outcome")
+    _print_counts(retry_failed(_existing(spark, warehouse), strict, year), "outcome")
 
 
 def load(
@@ -152,7 +160,7 @@ def stream(
 
 def removable(spark: SparkSession, inbox: str, warehouse: str, output: str | None = None) -> None:
     """List the inbox files whose bytes are safe in the archive."""
-    _deliver(archiving.safely_archived(Warehouse(spark, warehouse), read_inbox(spark, inbox)), output)
+    _deliver(archiving.safely_archived(_existing(spark, warehouse), read_inbox(spark, inbox)), output)
 
 
 def load_names(
@@ -186,12 +194,12 @@ def export_staging(spark: SparkSession, warehouse: str, folder: str) -> None:
 
 def upkeep(spark: SparkSession, task: str, warehouse: str) -> None:
     """Update a derived table or repair stored facts."""
-    UPKEEP[task](Warehouse(spark, warehouse))
+    UPKEEP[task](_existing(spark, warehouse))
 
 
 def compact(spark: SparkSession, warehouse: str, tables: list[str]) -> None:
     """Rewrite tables that many small commits have fragmented."""
-    Warehouse(spark, warehouse).compact(*tables)
+    _existing(spark, warehouse).compact(*tables)
 
 
 def report(spark: SparkSession, name: str, warehouse: str, output: str | None = None) -> None:
@@ -251,6 +259,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _existing(spark: SparkSession, location: str) -> Warehouse:
+    """A mistyped location would otherwise pass for a new, empty warehouse."""
+    if not filesystem.exists(spark, location):
+        raise FileNotFoundError(f"There is no warehouse at {location}")
+    return Warehouse(spark, location)
+
+
 def _print_counts(rows: DataFrame, *columns: str) -> None:
     rows.groupBy(*columns).count().orderBy(*columns).show()
 

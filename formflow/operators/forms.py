@@ -78,8 +78,10 @@ def unpivot_monthly(sheets: DataFrame, layouts: Layouts, dense: bool, year: Year
     """
     sheets = sheets.withColumn("jahr", F.lit(year).cast("string"))
     if dense:
-        slots = with_cells(with_variant(sheets)).join(layouts.cells(), VARIANT)
-        cells = slots.withColumn("cell", F.try_element_at("cells", "address"))
+        # The union appends the addresses that a sheet lacks, and the zip pads their values with null.
+        padded = "inline(arrays_zip(array_union(map_keys(cells), addresses), map_values(cells))) AS (address, cell)"
+        complete = with_cells(with_variant(sheets)).join(layouts.addresses(), VARIANT).selectExpr("*", padded)
+        cells = complete.join(layouts.cells(), [*VARIANT, "address"])
         cells = cells.withColumn("value_data", payloads.cell_as_number("cell"))
     else:
         cells = layout_cells(sheets, layouts)

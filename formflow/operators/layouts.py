@@ -83,11 +83,16 @@ class Layouts:
         return cls(spark.range(1, numPartitions=1).select(F.inline(listed)))
 
     def cells(self) -> DataFrame:
-        return self._joinable(expand_cells(self.ranges))
+        return self._joinable(self._cells)
 
     def keys(self) -> DataFrame:
         return self._joinable(expand_keys(self.ranges))
 
+    def addresses(self) -> DataFrame:
+        """One row per variant, with the addresses of all its cells."""
+        per_variant = self._cells.groupBy(*VARIANT)
+        return self._joinable(per_variant.agg(F.expr("collect_list(address) AS addresses")))
+
     def variants(self) -> DataFrame:
         """One row per variant, with the column of January."""
         return self._joinable(self.ranges.groupBy(*VARIANT).agg(F.expr("min(first_col) AS first_col")))
@@ -95,6 +100,10 @@ class Layouts:
     def is_empty(self) -> bool:
         return not self._key_counts
 
+    @cached_property
+    def _cells(self) -> DataFrame:
+        return expand_cells(self.ranges)
+
     @cached_property
     def _key_counts(self) -> list[int]:
         sizes = self.ranges.selectExpr("greatest(last_key + 1L - first_key, 0)")

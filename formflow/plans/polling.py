@@ -13,11 +13,12 @@ from formflow.storage.scratch import Scratch, materialize
 from formflow.storage.warehouse import Commit, Warehouse, append, replace
 
 
-def poll(warehouse: Warehouse, inbox: str) -> DataFrame:
+def poll(warehouse: Warehouse, inbox: str, keep_listing: bool = False) -> DataFrame:
     """Look at the inbox once, and return the ``action`` taken for each ``file_path`` and ``hash``.
 
     Content that was loaded with success is archived. Other paths 'wait' if the cursor has them, and
     otherwise go into one request to 'ingest'. The cursor moves only together with a request.
+    ``keep_listing`` also adds what the poll saw to ``inbox_listings``, for the reports on arrivals and stays.
     """
     with Scratch(warehouse.spark) as scratch:
         objects = scratch.store(describe_objects(read_inbox(warehouse.spark, inbox)))
@@ -40,6 +41,9 @@ def poll(warehouse: Warehouse, inbox: str) -> DataFrame:
                 append("ingest_requests", request),
                 replace("inbox_cursor", decisions.where("action <> 'archive'")),
             ]
+        if keep_listing:
+            listing = decisions.selectExpr("localtimestamp() AS polled_at", "file_path", "size_bytes", "hash AS etag")
+            changes.append(append("inbox_listings", listing))
         warehouse.commit(*changes)
     return decisions.select("file_path", "hash", "action")
 

@@ -35,7 +35,11 @@ def trial_database(spark: SparkSession, table: str) -> DatabaseTable:
     """A table in a new in-memory Derby database, which opens no port and which only this process sees."""
     # Derby would otherwise start a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return DatabaseTable(f"jdbc:derby:memory:trial{uuid.uuid4().hex};create=true", table)
+    database = DatabaseTable(f"jdbc:derby:memory:trial{uuid.uuid4().hex};create=true", table)
+    # Large pages load faster. A large insert locks the table, so the other tasks must be willing to wait.
+    for name, value in {"storage.pageSize": 32768, "locks.waitTimeout": -1}.items():
+        database.execute(spark, f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.{name}', '{value}')")
+    return database
 
 
 def publish_facts(form: Form, facts: DataFrame, registry: DataFrame, database: DatabaseTable) -> LoadReport:

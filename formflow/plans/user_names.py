@@ -10,6 +10,7 @@ from formflow.sources.user_exports import FIRST_NAME, read_user_exports
 from formflow.storage.scratch import Scratch
 from formflow.storage.targets import LoadReport, ParquetTable, Target
 
+# The text that a first name must contain unless the caller names another.
 NAME_PART = "ra"
 
 

@@ -12,6 +12,8 @@ from formflow.operators.ordering import with_position
 from formflow.sources.staging import with_files
 from formflow.sources.tables import read_table, read_tables
 
+POLLS_PER_BLOCK = 256
+
 
 def numbered_polls(listings: DataFrame) -> DataFrame:
     """Each distinct ``polled_at`` with its ``poll_no``. Polls follow each other however far apart they are."""
@@ -35,19 +37,36 @@ def new_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals(read_table(spark, data_dir, "inbox_listings"))
 
 
-def stays(listings: DataFrame) -> DataFrame:
-    """Runs of consecutive polls that list a path. Repeats go first, so a window has at most one row per poll."""
+def stays(listings: DataFrame, polls_per_block: int = POLLS_PER_BLOCK) -> DataFrame:
+    """Runs of consecutive polls that list a path.
+
+    A stuck path is in every poll. So runs are found within blocks of polls, and only those runs meet per path.
+    """
     polls = numbered_polls(listings)
     seen = listings.select("polled_at", "file_path", "etag").distinct().join(polls, "polled_at")
-    # Both numbers rise in step for as long as the path misses no poll.
-    stay = "poll_no - dense_rank() OVER (PARTITION BY file_path ORDER BY poll_no) AS stay"
-    return (
-        seen.selectExpr("*", stay)
-        .groupBy("file_path", "stay")
+    # The poll's number and the count of polls that listed the path rise in step until it misses one.
+    run = "poll_no - dense_rank() OVER (PARTITION BY file_path, block ORDER BY poll_no) AS run"
+    stay = "last_no - sum(polls) OVER (PARTITION BY file_path ORDER BY last_no) AS stay"
+    runs = (
+        seen.selectExpr("*", f"poll_no DIV {polls_per_block} AS block")
+        .selectExpr("*", run)
+        .groupBy("file_path", "block", "run")
         .agg(
             F.expr("min(polled_at) AS first_seen"),
             F.expr("max(polled_at) AS last_seen"),
-            F.expr("max(poll_no) - min(poll_no) + 1 AS poll_count"),
+            F.expr("max(poll_no) AS last_no"),
+            F.expr("max(poll_no) - min(poll_no) + 1 AS polls"),
+            F.expr("collect_set(etag) AS etags"),
+        )
+    )
+    return (
+        runs.selectExpr("*", stay)
+        .selectExpr("*", "posexplode(etags) AS (place, etag)")
+        .groupBy("file_path", "stay")
+        .agg(
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+            F.expr("sum(if(place = 0, polls, 0)) AS poll_count"),
             F.expr("count(DISTINCT etag) AS version_count"),
         )
         .withColumn("still_there", F.col("last_seen") == polls.agg(F.max("polled_at")).scalar())

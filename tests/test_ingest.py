@@ -129,10 +129,12 @@ def test_polls_archive_request_and_move_the_cursor(spark, tmp_path, warehouse):
     )
     polling.resume_from_listings(warehouse, listings)
 
-    actions = dict(rows_of(polling.poll(warehouse, inbox).drop("hash")))
+    actions = dict(rows_of(polling.poll(warehouse, inbox, keep_listing=True).drop("hash")))
     assert actions == {"old, one.xlsx": "wait", "new.xlsx": "ingest", "x": "archive"}
     assert_same_rows(warehouse.read("inbox_cursor"), [("old, one.xlsx",), ("new.xlsx",)])
     assert_same_rows(warehouse.read("archive").select("file_path", "content"), [("x", LOADED_RETURN)])
+    listed = [(path, len(content), sha256(content)) for path, content in objects.items()]
+    assert_same_rows(warehouse.read("inbox_listings").drop("polled_at"), listed)
 
     version = warehouse.version
     assert dict(rows_of(polling.poll(warehouse, inbox).drop("hash"))) == {**actions, "new.xlsx": "wait"}

@@ -9,7 +9,10 @@ from formflow.operators import layouts
 from formflow.operators.components import connected_components, edges_from_shared_values
 from formflow.operators.joins import estimated_bytes, look_up, new_to
 from formflow.operators.ordering import with_median, with_position, with_predecessor
-from tests.support.compare import assert_same_rows
+from formflow.plain_sql import load_statements
+from formflow.reports.operations import stays
+from formflow.sources.tables import read_table
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.plans import executed_plan, without_shortcuts
 from tests.support.tables import LAYOUTS
 
@@ -63,6 +66,12 @@ def test_components_of_long_chains_hubs_and_random_links(spark):
     assert_same_rows(found, [(node, root) for node, root in smallest.items() if node != root])
 
 
+@pytest.mark.parametrize("polls_per_block", [1, 3])
+def test_stays_do_not_depend_on_the_blocks(spark, awkward_dir, polls_per_block):
+    found = stays(read_table(spark, awkward_dir, "inbox_listings"), polls_per_block)
+    assert_same_rows(found, run_sql(load_statements()["inbox_stays"], awkward_dir))
+
+
 def test_a_hot_key_is_split_when_it_is_joined_to_its_aggregate(cluster_like):
     rows = cluster_like.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
     joined = look_up(rows, rows.groupBy("key").count(), "key")
