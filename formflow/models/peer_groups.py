@@ -8,6 +8,7 @@ Lloyd's passes finish. Every pass is one aggregate over all profiles; only the c
 from __future__ import annotations
 
 import json
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,14 @@ _SETTLED_SHARE = 0.999
 _PLACES = range(12)
 
 
+class Assignment(NamedTuple):
+    """One pass: the mean and number of each centre's profiles, and how many stayed with their earlier centre."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    stayed: int
+
+
 def seasonal_profiles(lines: DataFrame) -> DataFrame:
     """The lines with twelve positive figures, as monthly ``shares`` of their year."""
     return (
@@ -47,12 +56,9 @@ def cluster_profiles(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
     seeds = _distinct_profiles(profiles, max(_SMALL_GROUPS, groups))
     if not len(seeds):
         return profiles.selectExpr("*", "1 AS cluster_no", "0D AS centre_distance")
-    means, sizes, _ = _assign(profiles, seeds, seeds)
-    centres, means = _settle(profiles, _merge_closest(means[sizes > 0], sizes[sizes > 0], groups))
-    return (
-        profiles.selectExpr("*", f"{_nearest(centres)} AS cluster_no")
-        .selectExpr("*", f"element_at({_distances(means)}, cluster_no) AS centre_distance")
-    )
+    centres, means = _settle(profiles, _merge_closest(_assign(profiles, seeds), groups))
+    assigned = profiles.selectExpr("*", f"{_nearest(centres)} AS cluster_no")
+    return assigned.selectExpr("*", f"element_at({_distances(means)}, cluster_no) AS centre_distance")
 
 
 def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +77,19 @@ def _distinct_profiles(profiles: DataFrame, wanted: int) -> np.ndarray:
 
 
 def _distances(centres: np.ndarray) -> str:
+    """SQL for the squared distance from ``shares`` to each centre."""
     listed = f"from_json('{json.dumps(centres.tolist())}', 'array<array<double>>')"
     squares = " + ".join(f"pow(shares[{place}] - centre[{place}], 2)" for place in _PLACES)
     return f"transform({listed}, centre -> {squares})"
 
 
 def _nearest(centres: np.ndarray) -> str:
+    """SQL for the number of the nearest centre, from 1."""
     return f"array_min(transform({_distances(centres)}, (distance, place) -> struct(distance, place + 1 AS no))).no"
 
 
-def _assign(profiles: DataFrame, centres: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """The mean and number of each centre's profiles, and how many of them had the same centre ``before``."""
-    stayed = "true" if before is centres else f"cluster_no = {_nearest(before)}"
+def _assign(profiles: DataFrame, centres: np.ndarray, earlier_centres: np.ndarray | None = None) -> Assignment:
+    stayed = "false" if earlier_centres is None else f"cluster_no = {_nearest(earlier_centres)}"
     clusters = (
         profiles.selectExpr("shares", f"{_nearest(centres)} AS cluster_no")
         .groupBy("cluster_no")
@@ -96,11 +103,13 @@ def _assign(profiles: DataFrame, centres: np.ndarray, before: np.ndarray) -> tup
     means, sizes = centres.copy(), np.zeros(len(centres))
     for cluster in clusters:
         means[cluster.cluster_no - 1], sizes[cluster.cluster_no - 1] = cluster.mean, cluster.size
-    return means, sizes, sum(cluster.stayed for cluster in clusters)
+    return Assignment(means, sizes, sum(cluster.stayed for cluster in clusters))
 
 
-def _merge_closest(means: np.ndarray, sizes: np.ndarray, groups: int) -> np.ndarray:
+def _merge_closest(small_groups: Assignment, groups: int) -> np.ndarray:
     """Keep merging the two groups whose union adds the least squared distance."""
+    used = small_groups.sizes > 0
+    means, sizes = small_groups.means[used], small_groups.sizes[used]
     while len(means) > groups:
         cost = ((means[:, None] - means) ** 2).sum(axis=2) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
         np.fill_diagonal(cost, np.inf)
@@ -112,13 +121,13 @@ def _merge_closest(means: np.ndarray, sizes: np.ndarray, groups: int) -> np.ndar
 
 def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Centres and the means of their profiles, once moving to those means would change next to nothing."""
-    before = centres
+    earlier_centres = None
     while True:
-        means, sizes, stayed = _assign(profiles, centres, before)
-        if before is not centres and stayed >= _SETTLED_SHARE * sizes.sum():
-            return before, centres
-        before, centres = centres, means
+        means, sizes, stayed = _assign(profiles, centres, earlier_centres)
+        if stayed >= _SETTLED_SHARE * sizes.sum():
+            return earlier_centres, centres
+        earlier_centres, centres = centres, means
         if not sizes.all():
-            farthest = profiles.selectExpr(f"max_by(shares, array_min({_distances(means)}))").first()[0]
-            centres[sizes.argmin()] = farthest
-            before = centres
+            # An empty group starts again from the profile that fits worst.
+            centres[sizes.argmin()] = profiles.selectExpr(f"max_by(shares, array_min({_distances(means)}))").first()[0]
+            earlier_centres = None

@@ -158,10 +158,13 @@ def purge_duplicates(warehouse: Warehouse) -> DataFrame:
 
 
 def _distinct_facts(facts: DataFrame) -> DataFrame:
-    """Equal facts from a sheet that was staged twice count as repeats too."""
-    if "staged_id" not in facts.columns:
-        return facts.distinct()
-    return facts.groupBy(*facts.drop("staged_id").columns).agg(F.expr("min(staged_id) AS staged_id"))
+    """Equal facts from a sheet that was staged twice count as repeats too.
+
+    Grouping by one struct spreads a much-repeated file over all tasks, even if it arrives partitioned by file.
+    """
+    lineage = "min(staged_id)" if "staged_id" in facts.columns else "NULL"
+    equal = facts.groupBy(F.struct(*facts.drop("staged_id").columns).alias("fact"))
+    return equal.agg(F.expr(f"{lineage} AS staged_id")).select("fact.*", "staged_id").select(*facts.columns)
 
 
 def purge_duplicate_loads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
