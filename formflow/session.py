@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Workbooks grow several times over when they are unzipped.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The plans of one stream batch alone overflow the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No upload is ever too late, so stream state only grows and belongs on disk.

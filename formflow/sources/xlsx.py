@@ -69,12 +69,19 @@ def _read_workbook(archive: ZipFile) -> tuple:
         parsed.add(part)
 
     for part in set(archive.namelist()) - parsed:
-        data = archive.read(part)
-        if part.endswith((".xml", ".rels")):
-            expat.ParserCreate().Parse(data, True)
+        _check_readable(archive, part)
     return any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr")), sheets
 
 
+def _check_readable(archive: ZipFile, part: str) -> None:
+    """Read a part to its end, where its checksum is tested, without ever holding all of it."""
+    with archive.open(part) as data:
+        if part.endswith((".xml", ".rels")):
+            expat.ParserCreate().ParseFile(data)
+        while data.read(_CHUNK_BYTES):
+            pass
+
+
 def _related_parts(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """Relationship id to the kind and the name of the part that it points to."""
     folder, name = posixpath.split(part)

@@ -152,8 +152,10 @@ class Warehouse:
 
     def scan(self, table: str, paths: Sequence[str]) -> DataFrame:
         """The stored rows in some of a table's folders, each with the ``_version`` that wrote it."""
-        reader = self.spark.read.schema(f"{self._schema(table)}, _version BIGINT")
-        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
+        schema = f"{self._schema(table)}, _version BIGINT"
+        if not paths:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def commit(self, *changes: Change, micro_batch: MicroBatch | None = None) -> Commit:
         """Write the changes side by side, then make all of them visible at once."""

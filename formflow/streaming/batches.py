@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formflow.schemas import TABLES
-from formflow.storage.warehouse import MicroBatch, Warehouse
+from formflow.storage.warehouse import ConcurrentWriteError, MicroBatch, Warehouse
 
 BatchJob = Callable[[Warehouse, DataFrame, MicroBatch], object]
 
+_ATTEMPTS = 3
+
 
 def watch_table(warehouse: Warehouse, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files that arrive below ``folder``, under the declared schema of ``table``."""
@@ -43,14 +45,20 @@ def start(
     """Start the stream, or resume it from the progress stored under its ``name`` in the warehouse.
 
     With an ``interval`` such as '10 seconds' it runs until it is stopped. Without, it works off what
-    has arrived and ends.
+    has arrived and ends. A batch that another job overtakes is run again on the new state.
     """
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        warehouse.refresh()
-        job(warehouse, rows, MicroBatch(stream_id or name, batch_id))
-        warehouse.merge_small_folders()
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            warehouse.refresh()
+            try:
+                job(warehouse, rows, MicroBatch(stream_id or name, batch_id))
+                warehouse.merge_small_folders()
+                return
+            except ConcurrentWriteError:
+                if not attempts_left:
+                    raise
 
     return (
         stream.writeStream.outputMode(output_mode)

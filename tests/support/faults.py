@@ -1,10 +1,10 @@
-"""Ways to make a job die."""
+"""Ways to disturb a job."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
-from formflow.storage.warehouse import Change, Warehouse
+from formflow.storage.warehouse import Change, MicroBatch, Warehouse
 
 
 class PowerCut(Exception):
@@ -32,5 +32,17 @@ class DyingAfterCommit(Warehouse):
         raise PowerCut("after the commit")
 
 
+class OvertakenOnce(Warehouse):
+    """Another job gets in just before this one's first commit."""
+
+    overtaken = False
+
+    def commit(self, *changes: Change, **options):
+        if not self.overtaken:
+            self.overtaken = True
+            Warehouse(self.spark, self.location).commit(micro_batch=MicroBatch("another job", 0))
+        return super().commit(*changes, **options)
+
+
 def files_below(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
