@@ -76,24 +76,39 @@ def read_user_exports(spark: SparkSession, folder: str, columns: Sequence[CsvCol
     return typed_records(read_inbox(spark, folder), columns)
 
 
-def infer_column_types(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
-    """For each file and column, the narrowest type that fits all its values; 'empty' if it has none."""
+def narrowest_type() -> Column:
+    """An aggregate: the narrowest type that fits every ``field_value``, or 'empty' if there is none."""
     value = F.col("field_value")
     filled = F.count(value)
-    inferred = F.when(filled == 0, "empty")
+    narrowest = F.when(filled == 0, "empty")
     for data_type in ("bigint", "double", "boolean"):
-        inferred = inferred.when(F.count(field_as(value, data_type)) == filled, data_type)
+        narrowest = narrowest.when(F.count(field_as(value, data_type)) == filled, data_type)
+    return narrowest.otherwise("string").alias("inferred_type")
+
+
+def infer_column_types(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
+    """A type for each column of each file, with its numbers of records and nulls."""
     return (
         explode_fields(parse_files(files, separator))
         .groupBy("file_path", "column_no", "column_name")
         .agg(
-            inferred.otherwise("string").alias("inferred_type"),
+            narrowest_type(),
             F.expr("count(record_no) AS record_count"),
             F.expr("count(record_no) - count(field_value) AS null_count"),
         )
     )
 
 
+def infer_columns(files: DataFrame, separator: str = SEPARATOR, max_columns: int = 1000) -> list[CsvColumn]:
+    """Columns for ``typed_records`` when none are declared: every heading, with a type that fits in all files."""
+    headings = explode_fields(parse_files(files, separator)).groupBy("column_name")
+    typed = headings.agg(narrowest_type(), F.expr("min(column_no) AS place")).orderBy("place", "column_name")
+    found = typed.take(max_columns + 1)
+    if len(found) > max_columns:
+        raise ValueError(f"More than {max_columns} different headings; do some files lack a header line?")
+    return [CsvColumn(name, name, "string" if data_type == "empty" else data_type) for name, data_type, _ in found]
+
+
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nullable type for every column of every user export."""
     return infer_column_types(read_table(spark, data_dir, "user_exports"))

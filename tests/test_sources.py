@@ -136,3 +136,15 @@ def test_column_types_match_brute_force(spark, data_dir):
             filled = [record[place] for record in records if record[place] is not None]
             expected.append((path, place + 1, name, narrowest(filled), len(records), len(records) - len(filled)))
     assert_same_rows(user_exports.csv_column_types(spark, data_dir), expected)
+
+
+def test_undeclared_columns_get_a_type_that_fits_all_files(spark, tmp_path):
+    exports = [("a", "id;share;on;note\n1;1;true;\nNA;2;FALSE;\n"), ("b", "share;first.name\n0.5;Kira\n")]
+    files = read_table(spark, write_tables(tmp_path, user_exports=exports), "user_exports")
+    records = user_exports.typed_records(files, user_exports.infer_columns(files)).drop("file_path", "record_no")
+    types = {"id": "bigint", "share": "double", "first.name": "string", "on": "boolean", "note": "string"}
+    assert records.dtypes == list(types.items())
+    expected = [(1, 1.0, None, True, None), (None, 2.0, None, False, None), (None, 0.5, "Kira", None, None)]
+    assert_same_rows(records, expected)
+    with pytest.raises(ValueError, match="More than 4"):
+        user_exports.infer_columns(files, max_columns=4)
