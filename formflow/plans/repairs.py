@@ -20,7 +20,6 @@ from formflow.operators.forms import (
     MONTHLY_SHEETS,
     SWITCHING,
     Form,
-    Year,
     fact_counts,
     form_facts,
     per_target,
@@ -47,7 +46,7 @@ def misfiled_gas_returns(sheets: DataFrame, registry: DataFrame) -> DataFrame:
     return unknown.join(gas.selectExpr("file_id AS id").distinct(), "id", "left_semi")
 
 
-def correct_energy(warehouse: Warehouse, reload: Sequence[str] = (SUCCESS,), year: Year = LOAD_YEAR) -> DataFrame:
+def correct_energy(warehouse: Warehouse, reload: Sequence[str] = (SUCCESS,)) -> DataFrame:
     """Register misfiled gas returns as Gas, and replace the monthly facts that the wrong layout gave.
 
     Only files with a status in ``reload`` get facts; the others get theirs when they are transformed.
@@ -57,18 +56,18 @@ def correct_energy(warehouse: Warehouse, reload: Sequence[str] = (SUCCESS,), yea
     layouts = stored_layouts(warehouse)
     with Scratch(warehouse.spark) as scratch:
         misfiled = misfiled_gas_returns(sheets, warehouse.read("file_registry"))
-        corrected = scratch.store(misfiled.withColumn("energy", F.lit(GAS)))
+        corrected = scratch.store(_with_load_year(warehouse, misfiled, "id").withColumn("energy", F.lit(GAS)))
         reloaded = corrected.where(F.col("file_events").isin(*reload))
         changes = [upsert("file_registry", corrected, ["id"])]
         for form in MONTHLY_FORMS:
-            changes.append(retract(form.table, reloaded.selectExpr("id AS file_data_id")))
-            changes.append(append(form.table, form_facts(form, with_files(sheets, reloaded), layouts, year)))
+            facts = form_facts(form, with_files(sheets, reloaded), layouts, F.col("load_year"))
+            changes += [retract(form.table, reloaded.selectExpr("id AS file_data_id")), append(form.table, facts)]
         corrected = warehouse.commit(*changes).rows("file_registry")
     facts = monthly_facts(warehouse).join(corrected.selectExpr("id AS file_data_id"), "file_data_id", "left_semi")
     return facts.select("staged_id", "file_data_id", "sheet_name", "jahr", "monat", "key_data", "value_data")
 
 
-def restore_tab_names(warehouse: Warehouse, year: Year = LOAD_YEAR) -> DataFrame:
+def restore_tab_names(warehouse: Warehouse) -> DataFrame:
     """Give slightly renamed forms their right name in staging, and load those that a transform has passed over.
 
     Per file and form, the first sound near miss counts, and only if no tab has the exact name. Files that are
@@ -83,18 +82,25 @@ def restore_tab_names(warehouse: Warehouse, year: Year = LOAD_YEAR) -> DataFrame
         missing = scratch.store(near_misses.join(staged, ["file_id", "sheet_name"], "left_anti"))
         firsts = missing.where(is_sound("json_data")).groupBy("file_id", "target").agg(F.expr("min(id) AS id"))
         chosen = missing.join(firsts, "id", "left_semi").withColumnRenamed("id", "staged_id")
-        renamed = materialize(with_files(chosen, warehouse.read("file_registry")))
+        registered = with_files(chosen, warehouse.read("file_registry"))
+        renamed = materialize(_with_load_year(warehouse, registered, "file_id"))
 
     layouts = stored_layouts(warehouse)
     commit = warehouse.commit(
         upsert("staged_sheets", renamed.withColumnRenamed("staged_id", "id"), ["id"]),
-        *(append(form.table, form_facts(form, success_files(renamed), layouts, year)) for form in FORMS),
+        *(append(form.table, form_facts(form, success_files(renamed), layouts, F.col("load_year"))) for form in FORMS),
     )
     return renamed.join(fact_counts(commit.rows), ["target", "file_id"], "left").selectExpr(
         "staged_id", "file_id", "old_name", "sheet_name", "coalesce(row_count, 0) AS fact_rows"
     )
 
 
+def _with_load_year(warehouse: Warehouse, files: DataFrame, id_column: str) -> DataFrame:
+    """Add the ``load_year`` that each file's facts already have, so that a repair never moves them to another year."""
+    facts = monthly_facts(warehouse).groupBy(F.col("file_data_id").alias(id_column))
+    return files.join(facts.agg(F.expr("max(jahr) AS load_year")), id_column, "left").fillna(LOAD_YEAR, "load_year")
+
+
 def recover_renamed_forms(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Win back the forms that were skipped only because of the case, spacing or Unicode form of a tab's name."""
     return restore_tab_names(Warehouse.starting_from(spark, data_dir, INPUT_TABLES, warehouse_dir))
