@@ -70,9 +70,8 @@ def drop_repeated_lines(docs: DataFrame, length_column: str | None = None, **opt
     if length_column:
         length = F.length("text").cast(docs.schema[length_column].dataType)
         row = row.withField(length_column, F.when(changed, length).otherwise(F.col("row")[length_column]))
-    # As a generator, the test for emptiness sees the cleaned text without computing it a second time.
-    survivor = F.filter(F.array(row), lambda _: ~changed | F.col("text").rlike(r"\S"))
-    return _cleaned(docs, **options).select(F.inline(survivor))
+    survivors = _cleaned(docs, **options).where(~changed | F.col("text").rlike(r"\S"))
+    return survivors.select(row.alias("row")).select("row.*")
 
 
 def _hashed_lines(text: Column) -> Column:
