@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from formflow.functions.dates import MONTHS
 from formflow.functions.files import operator_code
 from formflow.functions.numbers import is_finite
-from formflow.operators.joins import narrowed_for
 from formflow.schemas import SUCCESS
 
 SERIES = ["operator_code", "key_data"]
@@ -93,8 +92,7 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     The later file wins, then an update over a figure that was 'kept' from the start, then the larger
     value. An update never beats itself, so merging it again changes nothing.
     """
-    touched = narrowed_for(stored, updates, FIGURE)
-    rivals = touched.selectExpr(*FIGURE, "struct(file_data_id, value_data, change_type) AS old")
+    rivals = stored.selectExpr(*FIGURE, "struct(file_data_id, value_data, change_type) AS old")
     wins = "(file_data_id, true, value_data) > (old.file_data_id, old.change_type <> 'kept', old.value_data)"
     change_type = "if(old IS NULL OR old.change_type = 'inserted', 'inserted', 'updated') AS change_type"
     winners = updates.join(rivals, FIGURE, "left").where(f"old IS NULL OR {wins}")

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+# Rows are broadcast by hint only if they take no more than this in Parquet files.
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -10,35 +17,52 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast these rows of its own accord."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
+
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Stored rows, marked for broadcast if their files are small. Otherwise a join with them shuffles."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
-def look_up(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows, among which one key may be very frequent, to an aggregate with one row per key.
 
-    Spark would reuse the aggregate's partitioning for the join, and adaptive execution cannot split
-    a hot partition then. A shuffle of its own for the smaller side makes the split possible.
+def look_up(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, among which one key may be very frequent, to a table with one row per key.
+
+    Adaptive execution does not split a hot partition whose partitioning is shared with an aggregate before or
+    after the join. Joining on a hash of the keys as well gives the join a partitioning of its own.
     """
-    return rows.join(per_key.hint("rebalance"), keys, how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return _with_spread(rows, keys).join(_with_spread(per_key, keys), [*keys, "_spread"], how).drop("_spread")
 
 
 def touched_by(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a table whose keys occur in a batch, however often."""
-    return look_up(table, batch.select(*keys).distinct(), keys, "left_semi")
+    """The rows of a table whose keys occur in a batch, however often. For a small batch that takes only a scan."""
+    wanted = batch.select(*keys)
+    if is_small(wanted):
+        return table.join(F.broadcast(wanted), keys, "left_semi").select(*table.columns)
+    return look_up(table, wanted.distinct(), keys, "left_semi").select(*table.columns)
 
 
 def narrowed_for(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """A table, made ready to be the right side of an outer or anti join with a batch.
-
-    Such a join cannot broadcast its left side, so a huge table would be shuffled for a handful of rows.
-    In that case it is first cut down to the batch's keys, which takes only a scan.
-    """
-    wanted = batch.select(*keys)
-    return table.join(wanted, keys, "left_semi") if not fits_broadcast(table) and fits_broadcast(wanted) else table
+    """A table, made ready for a join with a batch: cut down to the batch's keys where that spares it a shuffle."""
+    return touched_by(table, batch, keys) if is_small(batch.select(*keys)) else table
 
 
 def new_to(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of a batch whose keys a table of any size does not have yet."""
     return batch.join(narrowed_for(table.select(*keys), batch, keys), keys, "left_anti")
+
+
+def without_superseded(rows: DataFrame, newer: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The rows for whose keys ``newer`` has no higher ``version``. A hot key is split as in ``look_up``."""
+    same_key = " AND ".join(f"older.{key} = newer.{key}" for key in [*keys, "_spread"])
+    superseded = F.expr(f"{same_key} AND coalesce(older.{version}, 0) < newer.{version}")
+    older, newer = _with_spread(rows, keys).alias("older"), _with_spread(newer, keys).alias("newer")
+    return older.join(newer, superseded, "left_anti").drop("_spread")
+
+
+def _with_spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Equal integers of different widths would hash differently.
+    values = [f"bigint({key})" if isinstance(rows.schema[key].dataType, IntegralType) else key for key in keys]
+    return rows.selectExpr("*", f"hash({', '.join(values)}) AS _spread")

@@ -1,47 +1,59 @@
-"""A table with one current balance figure per operator, year, month and key, kept up to date by merging."""
+"""A table with one current balance figure per operator, year, month and key, kept up to date by merging.
+
+A second table lists the files and sheets that have gone into it. So a merge parses only sheets that are new,
+and notices when a file that it has relied on has since failed or been given another energy.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formflow.functions.files import operator_code
 from formflow.operators.figures import FIGURE, current_figures, latest_lines, line_figures, winning_updates
 from formflow.operators.forms import BALANCE, facts_dated_by_title
+from formflow.operators.joins import touched_by
 from formflow.plans.transform import INPUT_TABLES, staged_workbook_sheets, stored_layouts
 from formflow.schemas import FAILED
-from formflow.sources.staging import with_files
+from formflow.sources.staging import files_of, named_sheets, with_files
 from formflow.storage.scratch import Scratch
-from formflow.storage.warehouse import Commit, MicroBatch, Warehouse, replace, upsert
+from formflow.storage.warehouse import Change, Commit, MicroBatch, Warehouse, append, replace, retract, upsert
 
 TABLE = "current_balance"
+# Files whose stored facts were used have neither a ``staged_id`` nor an ``energy`` here.
+SOURCES = "current_balance_sources"
 
 
 def start_from_history(warehouse: Warehouse) -> Commit:
     """Fill the table with the current figures of the stored balance facts."""
-    figures = current_figures(warehouse.read(BALANCE.table), warehouse.read("file_registry"))
-    return warehouse.commit(replace(TABLE, figures.selectExpr("*", "'kept' AS change_type")))
-
-
-def staged_figures(warehouse: Warehouse) -> DataFrame:
-    """The latest figures in the staged balance sheets of files that have not failed, dated by their titles."""
-    files = warehouse.read("file_registry").where(f"file_events <> '{FAILED}'")
-    sheets = with_files(staged_workbook_sheets(warehouse, BALANCE.sheet_name), files)
-    return line_figures(latest_lines(facts_dated_by_title(sheets, stored_layouts(warehouse)), files))
+    with Scratch(warehouse.spark) as scratch:
+        figures = scratch.store(_kept_figures(warehouse.read(BALANCE.table), warehouse.read("file_registry")))
+        return warehouse.commit(replace(TABLE, figures), replace(SOURCES, _files_behind(figures)))
 
 
 def merge_figures(
-    warehouse: Warehouse, table: str, updates: DataFrame, micro_batch: MicroBatch | None = None
+    warehouse: Warehouse, table: str, updates: DataFrame, *also: Change, micro_batch: MicroBatch | None = None
 ) -> Commit:
     """Upsert the updates that are new or beat the stored figure. Only those rows are written."""
     with Scratch(warehouse.spark) as scratch:
-        winners = winning_updates(warehouse.read(table), scratch.store(updates))
-        return warehouse.commit(upsert(table, winners, FIGURE), micro_batch=micro_batch)
+        updates = scratch.store(updates)
+        winners = winning_updates(warehouse.read(table, touching=updates.select(*FIGURE)), updates)
+        return warehouse.commit(upsert(table, winners, FIGURE), *also, micro_batch=micro_batch)
 
 
 def update_current_balance(warehouse: Warehouse) -> Commit:
-    """Merge the staged balance sheets into the table, after filling it from history if it is empty."""
-    if warehouse.read(TABLE).isEmpty():
+    """Merge the new balance sheets of files that have not failed, dated by their titles.
+
+    The first run fills the table from history. Later ones first take back what no longer holds.
+    """
+    if warehouse.read(SOURCES).isEmpty():
         start_from_history(warehouse)
-    return merge_figures(warehouse, TABLE, staged_figures(warehouse))
+    else:
+        _withdraw_outdated(warehouse)
+    sheets = with_files(named_sheets(warehouse.read("staged_sheets"), BALANCE.sheet_name), _live_files(warehouse))
+    unmerged = sheets.select("file_id", "staged_id", "energy").join(warehouse.read(SOURCES), "staged_id", "left_anti")
+    with Scratch(warehouse.spark) as scratch:
+        unmerged = scratch.store(unmerged)
+        return merge_figures(warehouse, TABLE, _staged_figures(warehouse, unmerged), append(SOURCES, unmerged))
 
 
 def current_balance_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -49,3 +61,47 @@ def current_balance_upsert(spark: SparkSession, data_dir: str, warehouse_dir: st
     warehouse = Warehouse.starting_from(spark, data_dir, [*INPUT_TABLES, BALANCE.table], warehouse_dir)
     update_current_balance(warehouse)
     return warehouse.read(TABLE)
+
+
+def _withdraw_outdated(warehouse: Warehouse) -> None:
+    """Work out again, from their operators' other files, the figures whose file has failed or changed its energy."""
+    sources = warehouse.read(SOURCES).withColumnRenamed("energy", "merged_as")
+    is_outdated = f"file_events = '{FAILED}' OR energy <> merged_as"
+    with Scratch(warehouse.spark) as scratch:
+        outdated = with_files(sources, warehouse.read("file_registry")).where(is_outdated)
+        outdated = scratch.store(outdated.select("file_id").distinct())
+        if outdated.isEmpty():
+            return
+        spoiled = scratch.store(touched_by(warehouse.read(TABLE), outdated.toDF("file_data_id"), ["file_data_id"]))
+        files = _live_files(warehouse).withColumn("operator_code", operator_code("file_name"))
+        files = scratch.store(touched_by(files, spoiled, ["operator_code"]).join(outdated.toDF("id"), "id", "left_anti"))
+
+        facts = touched_by(warehouse.read(BALANCE.table), files.selectExpr("id AS file_data_id"), ["file_data_id"])
+        kept = scratch.store(touched_by(_kept_figures(facts, files), spoiled, FIGURE))
+        merged = scratch.store(with_files(sources.dropna(), files))
+        updates = scratch.store(winning_updates(kept, touched_by(_staged_figures(warehouse, merged), spoiled, FIGURE)))
+        warehouse.commit(
+            retract(TABLE, spoiled.select(*FIGURE)),
+            append(TABLE, kept.join(updates, FIGURE, "left_anti").unionByName(updates)),
+            retract(SOURCES, outdated),
+            append(SOURCES, _files_behind(kept)),
+        )
+
+
+def _live_files(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read("file_registry").where(f"file_events <> '{FAILED}'")
+
+
+def _kept_figures(facts: DataFrame, registry: DataFrame) -> DataFrame:
+    return current_figures(facts, registry).selectExpr("*", "'kept' AS change_type")
+
+
+def _files_behind(figures: DataFrame) -> DataFrame:
+    return figures.selectExpr("file_data_id AS file_id").distinct()
+
+
+def _staged_figures(warehouse: Warehouse, chosen: DataFrame) -> DataFrame:
+    """The latest figures in the balance sheets that some stored rows name by ``staged_id`` and ``file_id``."""
+    files = files_of(warehouse, chosen)
+    sheets = touched_by(staged_workbook_sheets(warehouse, BALANCE.sheet_name), chosen, ["staged_id"])
+    return line_figures(latest_lines(facts_dated_by_title(with_files(sheets, files), stored_layouts(warehouse)), files))

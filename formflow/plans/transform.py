@@ -22,9 +22,9 @@ from formflow.operators.forms import (
     form_facts,
     layout_cells,
 )
-from formflow.operators.joins import look_up
+from formflow.operators.joins import look_up, narrowed_for
 from formflow.operators.layouts import Layouts
-from formflow.schemas import FAILED, PROCESSING, SUCCESS, UNKNOWN
+from formflow.schemas import FAILED, PROCESSING, REGISTRY_KEY, SUCCESS, UNKNOWN
 from formflow.sources.staging import named_sheets, with_files
 from formflow.sources.tables import use_all_cores
 from formflow.storage.scratch import Scratch, materialize
@@ -59,7 +59,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, strict: bool, year: Year,
     in_range = staged_workbook_sheets(warehouse).where(F.col("file_id").between(first_id, last_id))
     layouts = stored_layouts(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        sheets = store_work(in_range.join(files, "file_id"), scratch)
+        sheets = store_work(narrowed_for(in_range, files, ["file_id"]).join(files, "file_id"), scratch)
         problems = scratch.store(find_problems(sheets, layouts, strict))
         return warehouse.commit(*also, *load_changes(sheets, problems, layouts, year))
 
@@ -120,7 +120,7 @@ def load_changes(sheets: DataFrame, problems: DataFrame, layouts: Layouts, year:
         *(append(form.table, form_facts(form, loadable, layouts, year)) for form in FORMS),
         upsert("quarantine", problems, ["file_id"]),
         upsert("file_outcomes", outcomes, ["file_id"]),
-        upsert("file_registry", outcomes.where("energy IS NOT NULL").withColumnRenamed("file_id", "id"), ["id"]),
+        upsert("file_registry", outcomes.where("energy IS NOT NULL").withColumnRenamed("file_id", "id"), REGISTRY_KEY),
     ]
 
 

@@ -17,6 +17,7 @@ ELECTRICITY_SWITCHES = "1"
 MONTHLY_FACTS = (
     "file_data_id BIGINT, jahr STRING, monat STRING, key_data STRING, value_data DOUBLE, staged_id BIGINT"
 )
+STAGING = "id BIGINT, file_id BIGINT, sheet_name STRING, time_created TIMESTAMP_NTZ, json_data STRING"
 CURRENT_FIGURES = (
     "operator_code STRING, jahr STRING, monat STRING, key_data STRING, file_data_id BIGINT, "
     "value_data DOUBLE, change_type STRING"
@@ -25,10 +26,15 @@ METER_READINGS = (
     "staged_id BIGINT, file_id BIGINT, record_no BIGINT, zaehlpunkt STRING, monat STRING, menge DOUBLE"
 )
 
+# A file's hash never changes. With it in the key of updates, a look-up by either column can skip the others.
+REGISTRY_KEY = ["id", "hash"]
+
 TABLES = {
     # Uploads
     "inbox_objects": "file_path STRING, modified_at TIMESTAMP_NTZ, content BINARY",
     "inbox_listings": "polled_at TIMESTAMP_NTZ, file_path STRING, size_bytes BIGINT, etag STRING",
+    "inbox_updates": "file_path STRING, modified_at TIMESTAMP_NTZ, content BINARY",
+    "inbox_index": "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, hash STRING, poll_no INT",
     "inbox_cursor": "file_path STRING",
     "ingest_requests": "request_id BIGINT, file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ",
     "uploads": (
@@ -45,9 +51,9 @@ TABLES = {
     "file_registry": (
         "id BIGINT, file_name STRING, hash STRING, file_events STRING, energy STRING, file_path STRING"
     ),
-    "staged_sheets": (
-        "id BIGINT, file_id BIGINT, sheet_name STRING, time_created TIMESTAMP_NTZ, json_data STRING"
-    ),
+    "staged_sheets": STAGING,
+    "staged_history": STAGING,
+    "last_ids": "file_id BIGINT, staged_id BIGINT",
     "archive": "file_path STRING, file_name STRING, hash STRING, reason STRING, content BINARY",
     "rejects": "file_path STRING, hash STRING, sheet_index INT, sheet_name STRING, reason STRING",
     # Transform
@@ -69,6 +75,7 @@ TABLES = {
     "meter_reading_quarantine": METER_READINGS,
     # Derived
     "current_balance": CURRENT_FIGURES,
+    "current_balance_sources": "file_id BIGINT, staged_id BIGINT, energy STRING",
     "current_switching": CURRENT_FIGURES,
     "daily_files": "load_day DATE, energy STRING, file_id BIGINT",
     "daily_load_metrics": (

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from formflow.functions import payloads
 from formflow.functions.addresses import address_column, address_row
 from formflow.functions.base import explode_present
-from formflow.operators.joins import narrowed_for
 from formflow.sources.tables import read_table
+from formflow.storage.warehouse import Warehouse
 
 
 def named_sheets(staged: DataFrame, *sheet_names: str) -> DataFrame:
@@ -29,10 +29,9 @@ def with_files(sheets: DataFrame, registry: DataFrame, how: str = "inner") -> Da
     return sheets.join(registry.withColumnRenamed("id", "file_id"), "file_id", how)
 
 
-def batch_with_files(batch: DataFrame, registry: DataFrame) -> DataFrame:
-    """A left join to the registry for a batch that is small beside it, so that the registry is not shuffled."""
-    files = narrowed_for(registry.withColumnRenamed("id", "file_id"), batch, ["file_id"])
-    return batch.join(files, "file_id", "left")
+def files_of(warehouse: Warehouse, batch: DataFrame, id_column: str = "file_id") -> DataFrame:
+    """The registry as far as a batch needs it, so that a small batch shuffles no more of it than its own files."""
+    return warehouse.read("file_registry", touching=batch.selectExpr(f"{id_column} AS id"))
 
 
 def registered_sheets(staged: DataFrame, registry: DataFrame, *sheet_names: str) -> DataFrame:

@@ -8,7 +8,7 @@ from formflow.operators.joins import estimated_bytes
 from formflow.storage.warehouse import Warehouse
 
 # Each row of these tables is a whole file or sheet, so parsing takes far longer than reading.
-_PAYLOAD_KEYS = {"inbox_objects": "file_path", "user_exports": "file_path", "staged_sheets": "id"}
+_PAYLOAD_KEYS = {"staged_sheets": "id"} | dict.fromkeys(["inbox_objects", "inbox_updates", "user_exports"], "file_path")
 _SMALLEST_SPLIT = 4 << 20
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
+# File systems whose rename refuses to replace a file, in one atomic step.
+_EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "viewfs", "abfs", "abfss", "ofs", "o3fs")
+
 
 def resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path objects for a location."""
@@ -24,6 +29,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def holds_file(spark: SparkSession, folder: str, ending: str) -> bool:
+    """Whether the folder exists and directly holds a file whose name has this ending."""
+    filesystem, path = resolve(spark, folder)
+    files = filesystem.listFiles(path, False) if filesystem.exists(path) else None
+    while files is not None and files.hasNext():
+        if files.next().getPath().getName().endswith(ending):
+            return True
+    return False
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     filesystem, path = resolve(spark, location)
     stream = filesystem.open(path)
@@ -33,6 +48,12 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def warn_unless_exclusive(location: str) -> None:
+    """Say so if, at this qualified location, two callers of ``create_text`` could both succeed."""
+    if location.partition(":")[0] not in ("file", *_EXCLUSIVE_RENAME):
+        warnings.warn(f"{location} cannot keep two writers apart; run only one job at a time on it.", stacklevel=3)
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Make a new file appear whole, or raise ``FileExistsError`` if the name is taken."""
     filesystem, path = resolve(spark, location)
@@ -42,5 +63,11 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(path) or not filesystem.rename(draft, path):
-        raise FileExistsError(location)
+    try:
+        if filesystem.getUri().getScheme() == "file":
+            # A local rename replaces its target, and a hard link does not.
+            os.link(*(filesystem.makeQualified(name).toUri().getPath() for name in (draft, path)))
+        elif filesystem.exists(path) or not filesystem.rename(draft, path):
+            raise FileExistsError(location)
+    finally:
+        filesystem.delete(draft, False)

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formflow.operators.joins import narrowed_for, without_superseded
 from formflow.schemas import TABLES
 from formflow.storage import filesystem
 from formflow.storage.scratch import fresh_folder
@@ -110,6 +111,7 @@ class Warehouse:
         self.spark = spark
         self.location = filesystem.qualified(spark, str(location))
         self._archive_location = filesystem.qualified(spark, str(archive_location or f"{location}/archive"))
+        filesystem.warn_unless_exclusive(self.location)
         self.refresh()
 
     @classmethod
@@ -136,18 +138,17 @@ class Warehouse:
         if self.version:
             self._state = json.loads(filesystem.read_text(self.spark, self._commit_file(self.version)))
 
-    def read(self, table: str, must_exist: bool = False) -> DataFrame:
-        """The table's visible rows. A table that nothing was written to yet is empty."""
+    def read(self, table: str, must_exist: bool = False, touching: DataFrame | None = None) -> DataFrame:
+        """The table's visible rows, if any yet. With ``touching``, rows that match none of those may be left out."""
         segments = self._required_segments(table) if must_exist else self._segments(table)
         rows = self.scan(table, [segment.path for segment in segments if segment.mode != "retract"])
-        hiding = defaultdict(list)
-        for segment in segments:
-            if segment.keys:
-                hiding[tuple(segment.keys)].append(segment.path)
-        for keys, paths in hiding.items():
-            same_key = " AND ".join(f"older.{key} = newer.{key}" for key in keys)
-            hidden = F.expr(f"{same_key} AND coalesce(older._version, 0) < newer._version")
-            rows = rows.alias("older").join(self.scan(table, paths).alias("newer"), hidden, "left_anti")
+        wanted = [] if touching is None else touching.columns
+        rows = narrowed_for(rows, touching, wanted) if wanted else rows
+        for keys in sorted({tuple(segment.keys) for segment in segments if segment.keys}):
+            newer = self.scan(table, [segment.path for segment in segments if tuple(segment.keys) == keys])
+            if shared := [key for key in keys if key in wanted]:
+                newer = narrowed_for(newer, touching, shared)
+            rows = without_superseded(rows, newer, keys, "_version")
         return rows.drop("_version")
 
     def scan(self, table: str, paths: Sequence[str]) -> DataFrame:
@@ -178,12 +179,8 @@ class Warehouse:
         if state != self._state:
             self._publish(state)
 
-        added = [entry for entry in written if entry[0].mode != "retract"]
-        return Commit(
-            self,
-            paths={change.table: path for change, path, _ in added},
-            row_counts={change.table: row_count for change, _, row_count in added},
-        )
+        added = [(change.table, path, row_count) for change, path, row_count in written if change.mode != "retract"]
+        return Commit(self, {table: path for table, path, _ in added}, {table: count for table, _, count in added})
 
     def write(self, change: Change) -> tuple[str, int]:
         """Write one change to a new folder that no reader sees yet; return the folder and its row count."""
@@ -202,7 +199,7 @@ class Warehouse:
     def merge_small_folders(self, at_once: int = 16) -> None:
         """Concatenate folders of like size, so that a stream's many commits leave only a few to read.
 
-        Rows keep their versions, so what is hidden stays hidden. Large and adopted folders are left alone.
+        Rows that others of the merge hide are dropped; the rest keep their versions. Large folders are left alone.
         """
         merged = {}
         for table in self._state["segments"]:
@@ -211,8 +208,9 @@ class Warehouse:
                 if 0 < segment.row_count < _LARGE_FOLDER_ROWS:
                     tiers[segment.mode, tuple(segment.keys), int(math.log(segment.row_count, at_once))].append(segment)
             for tier in (tier for tier in tiers.values() if len(tier) >= at_once):
-                rows = self.scan(table, [segment.path for segment in tier]).hint("rebalance")
-                report = ParquetTable(self._new_folder(table)).append(rows)
+                rows = self.scan(table, [segment.path for segment in tier])
+                rows = without_superseded(rows, rows, tier[0].keys, "_version") if tier[0].keys else rows
+                report = ParquetTable(self._new_folder(table)).append(rows.hint("rebalance"))
                 others = [segment for segment in merged.get(table, self._segments(table)) if segment not in tier]
                 merged[table] = [*others, tier[0]._replace(path=report.target_table, row_count=report.row_count)]
         if merged:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formflow.schemas import TABLES
-from formflow.storage.warehouse import ConcurrentWriteError, MicroBatch, Warehouse
+from formflow.storage.reruns import rerun_if_overtaken
+from formflow.storage.warehouse import MicroBatch, Warehouse
 
 BatchJob = Callable[[Warehouse, DataFrame, MicroBatch], object]
 
-_ATTEMPTS = 3
-
 
 def watch_table(warehouse: Warehouse, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files that arrive below ``folder``, under the declared schema of ``table``."""
@@ -50,15 +49,13 @@ def start(
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        for attempts_left in reversed(range(_ATTEMPTS)):
+
+        def attempt() -> None:
             warehouse.refresh()
-            try:
-                job(warehouse, rows, MicroBatch(stream_id or name, batch_id))
-                warehouse.merge_small_folders()
-                return
-            except ConcurrentWriteError:
-                if not attempts_left:
-                    raise
+            job(warehouse, rows, MicroBatch(stream_id or name, batch_id))
+            warehouse.merge_small_folders()
+
+        rerun_if_overtaken(attempt)
 
     return (
         stream.writeStream.outputMode(output_mode)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formflow.operators.joins import new_to
-from formflow.sources.staging import batch_with_files
+from formflow.sources.staging import files_of, with_files
 from formflow.storage.scratch import Scratch
 from formflow.storage.warehouse import Commit, MicroBatch, Warehouse, append, replace
 from formflow.streaming.batches import once_per_batch, start, watch_table
@@ -32,9 +32,10 @@ def add_to_daily_metrics(warehouse: Warehouse, staged: DataFrame, micro_batch: M
             F.expr("sum(octet_length(json_data)) AS payload_bytes"),
         )
     )
-    energies = warehouse.read("file_registry").select("id", "energy")
     with Scratch(warehouse.spark) as scratch:
-        per_file = scratch.store(batch_with_files(per_file, energies).fillna("unregistered", "energy"))
+        per_file = scratch.store(per_file)
+        energies = files_of(warehouse, per_file).select("id", "energy")
+        per_file = scratch.store(with_files(per_file, energies, "left").fillna("unregistered", "energy"))
         new_files = new_to(warehouse.read("daily_files"), per_file, _FILE_DAY).select(*_FILE_DAY)
         totals = (
             warehouse.read(TABLE)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formflow.operators.forms import FORMS, LOAD_YEAR, Year, fact_counts
-from formflow.operators.joins import narrowed_for, touched_by
+from formflow.operators.joins import touched_by
 from formflow.plans.transform import find_problems, load_changes, outcome_report, store_work, stored_layouts
 from formflow.schemas import PROCESSING, SUCCESS
-from formflow.sources.staging import batch_with_files, named_sheets
+from formflow.sources.staging import files_of, named_sheets, with_files
 from formflow.storage.scratch import Scratch
 from formflow.storage.warehouse import Commit, MicroBatch, Warehouse, retract
 from formflow.streaming.batches import once_per_batch, start, watch_table
@@ -26,13 +26,13 @@ def transform_arrivals(
 ) -> Commit:
     """Load newly staged rows of files that are Processing, unregistered or begun by an earlier batch."""
     layouts = stored_layouts(warehouse)
-    sheets = batch_with_files(named_sheets(staged), warehouse.read("file_registry"))
-    begun = narrowed_for(warehouse.read("file_outcomes"), named_sheets(staged), ["file_id"])
-    sheets = sheets.join(begun.selectExpr("file_id", "file_events AS outcome_so_far"), "file_id", "left")
     is_open = f"outcome_so_far IS NOT NULL OR file_events IS NULL OR file_events = '{PROCESSING}'"
     with Scratch(warehouse.spark) as scratch:
-        sheets = store_work(sheets.where(is_open), scratch)
-        earlier_problems = touched_by(warehouse.read("quarantine"), sheets, ["file_id"])
+        ids = scratch.store(named_sheets(staged).select("file_id").distinct())
+        begun = warehouse.read("file_outcomes", touching=ids).selectExpr("file_id", "file_events AS outcome_so_far")
+        files = with_files(ids, files_of(warehouse, ids), "left").join(begun, "file_id", "left")
+        sheets = store_work(named_sheets(staged).join(files.where(is_open), "file_id"), scratch)
+        earlier_problems = touched_by(warehouse.read("quarantine", touching=ids), sheets, ["file_id"])
         problems = scratch.store(find_problems(sheets, layouts).unionByName(earlier_problems))
         changes = load_changes(sheets, problems, layouts, year)
 

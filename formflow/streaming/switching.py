@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from formflow.operators.figures import current_figures
 from formflow.operators.forms import SWITCHING
 from formflow.plans.current_balance import merge_figures
+from formflow.sources.staging import files_of
+from formflow.storage.scratch import Scratch
 from formflow.storage.warehouse import Commit, MicroBatch, Warehouse
 from formflow.streaming.batches import once_per_batch, start, watch_table
 
@@ -16,7 +18,9 @@ TABLE = "current_switching"
 
 def merge_switching(warehouse: Warehouse, facts: DataFrame, micro_batch: MicroBatch | None = None) -> Commit:
     """Merge a batch of facts. The table is the only state, so the order of batches makes no difference."""
-    return merge_figures(warehouse, TABLE, current_figures(facts, warehouse.read("file_registry")), micro_batch)
+    with Scratch(warehouse.spark) as scratch:
+        files = files_of(warehouse, scratch.store(facts.select("file_data_id").distinct()), "file_data_id")
+        return merge_figures(warehouse, TABLE, current_figures(facts, files), micro_batch=micro_batch)
 
 
 def stream_switching(warehouse: Warehouse, facts_folder: str, interval: str | None = None) -> StreamingQuery:

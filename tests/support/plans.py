@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+from collections.abc import Iterator
+from typing import NamedTuple
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def without_shortcuts(spark: SparkSession) -> SparkSession:
@@ -29,3 +32,37 @@ def executed_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
+class Shuffle(NamedTuple):
+    """The columns of an exchange, and the folders whose rows reach it without being cut down to some keys first."""
+
+    columns: set[str]
+    whole_tables: set[str]
+
+
+@contextlib.contextmanager
+def recorded_shuffles(spark: SparkSession) -> Iterator[list[Shuffle]]:
+    """The exchanges in the plans of all that is written to Parquet inside the block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def items(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def whole_tables(node) -> set[str]:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return {path.toString() for path in items(node.relation().location().rootPaths())}
+        below = set().union(*map(whole_tables, items(node.children())))
+        if kind == "ShuffleExchangeExec":
+            shuffles.append(Shuffle(set(node.schema().fieldNames()), below))
+        return set() if kind == "BroadcastHashJoinExec" and node.joinType().sql() == "LEFT SEMI" else below
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        whole_tables(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *arguments, **options)
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield shuffles
+    spark.conf.set("spark.sql.adaptive.enabled", "true")

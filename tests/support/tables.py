@@ -22,12 +22,16 @@ START = datetime(2025, 2, 14, 12)
 _TEXT, _LONG, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
 _FACTS = {"file_data_id": _LONG, "jahr": _TEXT, "monat": _TEXT, "key_data": _TEXT, "value_data": pa.float64()}
 _GRID_TEXTS = ["ckey", "ebene", "ebene_titel", "endverbraucher_wv", "einspeiser", "pumpspeicher", "kommentar"]
+_OBJECTS = {"file_path": _TEXT, "modified_at": _TIME, "content": pa.binary()}
+_STAGING = {"id": _LONG, "file_id": _LONG, "sheet_name": _TEXT, "time_created": _TIME, "json_data": _TEXT}
 COLUMNS = {
-    "inbox_objects": {"file_path": _TEXT, "modified_at": _TIME, "content": pa.binary()},
+    "inbox_objects": _OBJECTS,
+    "inbox_updates": _OBJECTS,
     "user_exports": {"file_path": _TEXT, "content": _TEXT},
     "inbox_listings": {"polled_at": _TIME, "file_path": _TEXT, "size_bytes": _LONG, "etag": _TEXT},
     "file_registry": {"id": _LONG, **dict.fromkeys(["file_name", "hash", "file_events", "energy"], _TEXT)},
-    "staged_sheets": {"id": _LONG, "file_id": _LONG, "sheet_name": _TEXT, "time_created": _TIME, "json_data": _TEXT},
+    "staged_sheets": _STAGING,
+    "staged_history": _STAGING,
     "form_layouts": {
         "layout_id": _LONG,
         **dict.fromkeys(["sheet_name", "energy_variant"], _TEXT),
@@ -95,6 +99,15 @@ OBJECTS = {
     "csv/latin.csv": "a\nä\n".encode("latin-1"),
     "NB4/late copy without energy.xlsx": GAS_RETURN,
 }
+UPDATES = {
+    "csv/NB3_Strom_2024.CSV": b"\n\nb,a\n1,3\n",
+    "x_Gas_y/.cover_gas_.xlsx": COVER,
+    "bad/cut.xlsx": GAS_RETURN,
+    "NB2_Strom_Gas_2024_02.xls": FAILED_RETURN[:-30],
+    "NB2/NB2_Strom_2024_01.xlsx": FAILED_RETURN,
+    "NB4/late copy without energy.xlsx": LOADED_RETURN,
+    "NB5/new.xlsx": COVER,
+}
 EXPORTS = {
     "a.csv": (
         "Username; Identifier;First name;Last name\nu1;007;Kira;A\nu2;NA;Ramon;B\nu3;+5;;C\nu1;007;Kira;A\nu4\n"
@@ -152,6 +165,7 @@ def awkward_tables(folder: Path, seed: int = 7) -> str:
     return write_tables(
         folder,
         inbox_objects=inbox_rows(),
+        inbox_updates=[(path, START + timedelta(days=30), content) for path, content in UPDATES.items()],
         user_exports=EXPORTS.items(),
         inbox_listings=listings + listings[::3],
         file_registry=registry,

@@ -1,7 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
+from formflow.storage import filesystem
+from formflow.storage.reruns import rerun_if_overtaken
 from formflow.storage.scratch import Scratch, shared_folder
 from formflow.storage.warehouse import ConcurrentWriteError, MicroBatch, Warehouse, append, replace, retract, upsert
 from tests.support.compare import assert_same_rows
@@ -64,6 +68,50 @@ def test_the_slower_of_two_writers_changes_nothing(spark, tmp_path):
     assert_same_rows(Warehouse(spark, tmp_path).read("t"), [(1, "first")])
 
 
+def test_every_race_for_a_commit_has_one_winner(spark, tmp_path):
+    start = Barrier(2)
+
+    def claim(race, name):
+        start.wait()
+        filesystem.create_text(spark, f"{tmp_path}/a b%20/{race}", name)
+
+    with ThreadPoolExecutor(2) as pool:
+        for race in range(200):
+            claims = {name: pool.submit(claim, race, name) for name in "ab"}
+            winners = [name for name, claim in claims.items() if not isinstance(claim.exception(), FileExistsError)]
+            assert winners == [(tmp_path / "a b%20" / str(race)).read_text()]
+    assert len(files_below(tmp_path)) == 200
+
+
+def test_two_jobs_at_once_both_keep_their_rows(spark, tmp_path):
+    start, attempts = Barrier(2), []
+
+    def job(key):
+        warehouse = Warehouse(spark, tmp_path)
+        attempts.append(key)
+        if attempts.count(key) == 1:
+            start.wait()
+        warehouse.commit(append("t", pairs(spark, (key, "kept"))))
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda key: rerun_if_overtaken(lambda: job(key)), (1, 2)))
+    assert len(attempts) == 3
+    assert_same_rows(Warehouse(spark, tmp_path).read("t"), [(1, "kept"), (2, "kept")])
+
+
+def test_a_store_without_an_exclusive_step_is_named():
+    with pytest.warns(UserWarning, match="cannot keep two writers apart"):
+        filesystem.warn_unless_exclusive("s3a://made-up-bucket/warehouse")
+
+
+def test_merging_drops_hidden_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for value in "abcde":
+        warehouse.commit(upsert("t", pairs(spark, (1, value)), ["key"]))
+    warehouse.merge_small_folders(at_once=4)
+    assert_same_rows(spark.read.parquet(*warehouse.read("t").inputFiles()).select("value"), [("a",), ("e",)])
+
+
 def test_the_latest_commit_is_always_found(spark, tmp_path):
     for batch_id in range(18):
         warehouse = Warehouse(spark, tmp_path)
