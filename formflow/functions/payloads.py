@@ -6,6 +6,10 @@ off, wrapped in an array, encoded twice or followed by more text reads as null.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,31 +17,41 @@ from formflow.functions.base import ColumnOrName, as_column, let
 from formflow.functions.numbers import text_as_number
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+# A name that no payload can know, and so cannot forge.
+_SEAL = f"seal{uuid.uuid4().hex}"
+_SEALED_OBJECT = f'{{"{_SEAL}":""}}'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
-def _parse_whole(payload: ColumnOrName, data_type: str) -> Column:
+def _parse_whole(payload: ColumnOrName, data_type: str, seal: str, is_seal: Callable[[Column], Column]) -> Column:
     """``from_json`` ignores what follows the first value and returns what it could read around an error.
 
-    So the payload is read as an item of a list, inside a record that reports any damage.
+    So the payload is read as an item of a list, inside a record that reports any damage. It is one whole value
+    only if the list goes on with the ``seal`` and nothing else.
     """
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f",{seal}]}}"))
 
     def only_item(record: Column) -> Column:
-        items = record["items"]
-        return F.when(F.isnull(record["damage"]) & (F.size(items) == 2), F.get(items, 0))
+        items = record[_SEAL]
+        return F.when(F.isnull(record["damage"]) & (F.size(items) == 2) & is_seal(F.get(items, 1)), F.get(items, 0))
+
+    return let(F.from_json(wrapped, f"{_SEAL} array<{data_type}>, damage string", _STRICT_JSON), only_item)
+
 
-    return let(F.from_json(wrapped, f"items array<{data_type}>, damage string", _STRICT_JSON), only_item)
+def _has_seal(item: Column) -> Column:
+    return F.isnotnull(item[_SEAL])
 
 
 def sheet_cells(payload: ColumnOrName) -> Column:
     """A map from address to value. The values are variants, so they keep their JSON types."""
-    return _parse_whole(payload, "map<string,variant>")
+    return _parse_whole(payload, "map<string,variant>", _SEALED_OBJECT, _has_seal)
 
 
 def picked_cells(payload: ColumnOrName, *addresses: str) -> Column:
     """A struct of just these cells. The rest is checked but not built, which is three times as fast."""
-    return _parse_whole(payload, f"struct<{','.join(f'{address}:variant' for address in addresses)}>")
+    fields = ",".join(f"{address}:variant" for address in (*addresses, _SEAL))
+    sealed = _parse_whole(payload, f"struct<{fields}>", _SEALED_OBJECT, _has_seal)
+    return let(sealed, lambda cells: cells.dropFields(_SEAL))
 
 
 def is_sound(payload: ColumnOrName) -> Column:
@@ -52,7 +66,7 @@ def spelled_cells(payload: ColumnOrName) -> Column:
 
 def csv_payload_records(payload: ColumnOrName) -> Column:
     """An array of maps from column name to text."""
-    records = _parse_whole(payload, "array<map<string,string>>")
+    records = _parse_whole(payload, "array<map<string,string>>", f"[{_SEALED_OBJECT}]", partial(F.exists, f=_has_seal))
     return let(records, lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed))
 
 

@@ -1,5 +1,8 @@
 """The ingest job: skip loaded content, parse the rest, then register, stage and archive each file.
 
+Whatever needs other files or tables is decided first, on paths and hashes alone. The bytes are then fetched to
+where their verdict is and parsed there, so neither they nor their payloads are ever shuffled.
+
 One run is one commit, so a file's registry row, staging rows and archived original appear together.
 The intake log records what became of every path and content. That makes a second run, a restart and
 a replayed stream batch all add nothing.
@@ -7,27 +10,32 @@ a replayed stream batch all add nothing.
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formflow.functions.base import let
+from formflow.functions.base import explode_present, let
 from formflow.functions.delimited import parse_csv
-from formflow.functions.files import base_name, extension, parser_route
-from formflow.operators.joins import fits_broadcast, look_up, narrowed_for, new_to
+from formflow.functions.files import content_hash
+from formflow.operators.joins import broadcast_if_small, look_up, new_to
 from formflow.operators.ordering import with_position
+from formflow.plans.inbox_index import index_change, with_hashes
 from formflow.schemas import PROCESSING, SUCCESS
 from formflow.sources.csv_files import records_payload
-from formflow.sources.inbox import LISTING_COLUMNS, describe_objects, fetch_objects, list_inbox
+from formflow.sources.inbox import LISTING_COLUMNS, describe_objects, describe_paths, fetch_objects, list_inbox
 from formflow.sources.tables import read_table
-from formflow.sources.workbooks import sheet_payloads, unzip_workbook
+from formflow.sources.workbooks import with_sheet_payloads
 from formflow.storage.scratch import Scratch
-from formflow.storage.warehouse import Commit, Warehouse, append
+from formflow.storage.warehouse import Change, Commit, Warehouse, append, replace
 
 REGISTERED, DUPLICATE = "registered", "duplicate"
 UPLOAD = ["file_path", "hash"]
 
+# Adds the ``content`` to stored rows about uploads.
+Fetcher = Callable[[DataFrame], DataFrame]
+
 
 def ingest_folder(
     spark: SparkSession, inbox: str, warehouse: str, archive: str | None = None, route: str | None = None
@@ -38,7 +46,7 @@ def ingest_folder(
     """
     listing = list_inbox(spark, inbox)
     if route:
-        listing = listing.where(parser_route(extension(base_name("file_path"))) == route)
+        listing = describe_paths(listing).where(F.col("route") == route)
     commit = ingest_listed(Warehouse(spark, warehouse, archive), inbox, listing)
     return commit.rows("intake_log").select(
         "file_path", "file_name", "hash", "outcome", "file_id", "file_events", "energy", "staged_rows"
@@ -46,158 +54,145 @@ def ingest_folder(
 
 
 def ingest_listed(warehouse: Warehouse, inbox: str, listing: DataFrame, skip_copies: bool = False) -> Commit:
-    """Ingest the listed objects of a folder. Those logged with the same size and time are not even fetched."""
-    unseen = listing.join(warehouse.read("intake_log"), LISTING_COLUMNS, "left_anti")
-    return ingest_objects(warehouse, fetch_objects(unseen, inbox), skip_copies)
-
-
-def ingest_objects(warehouse: Warehouse, objects: DataFrame, skip_copies: bool = False) -> Commit:
-    """Ingest rows of ``file_path`` (unique), ``modified_at`` and ``content``.
+    """Ingest the listed objects of a folder. Those seen before with the same size and time are not even fetched.
 
     Content is a duplicate if it was loaded with success before, so that a failed return can be sent
     again. With ``skip_copies``, later copies of content that is still on its way are duplicates too.
     """
     with Scratch(warehouse.spark) as scratch:
-        # The inbox keeps changing. Every later step, and every retried task, reads this one copy.
-        arrived = scratch.store(describe_objects(objects))
-        if arrived.isEmpty():
-            return warehouse.commit()
-        judged = scratch.store(judge_objects(_unhandled(warehouse, arrived, skip_copies)).drop("content"))
-        if skip_copies:
-            judged = _mark_later_copies(judged)
-        new_files = _assign_ids(warehouse, judged.where(f"outcome = '{REGISTERED}'"), scratch)
-        return warehouse.commit(
-            append("file_registry", new_files.withColumnRenamed("file_id", "id")),
-            append("staged_sheets", _staging_rows(judged, new_files)),
-            append("archive", _originals(arrived, judged)),
-            append("rejects", rejected(judged)),
-            append("intake_log", _log_rows(judged, new_files)),
-        )
+        hashed = scratch.store(with_hashes(warehouse, inbox, listing))
+        fetch = partial(fetch_unchanged, inbox=inbox)
+        return ingest_uploads(warehouse, hashed, fetch, skip_copies, index_change(warehouse, hashed))
 
 
-def judge_objects(objects: DataFrame) -> DataFrame:
-    """Parse the described objects that are not ``loaded``, and decide each one's ``outcome``.
+def ingest_objects(warehouse: Warehouse, objects: DataFrame, skip_copies: bool = False) -> Commit:
+    """Ingest a table of ``file_path`` (unique), ``modified_at`` and ``content``.
 
-    Adds ``parts`` (one payload per non-empty sheet or CSV file), their number ``staged_rows``, the
-    ``item_count`` of cells or records in them, and the ``empty_sheets``.
+    A table cannot be read by path, so the verdicts are broadcast to its scan. Only if they are too many for
+    that are the bytes shuffled, once and by their unique paths.
     """
-    unzipped = objects.withColumn("workbook", unzip_workbook(_content_for("workbook")))
-    parsed = unzipped.withColumn("tabs", _tab_payloads()).drop("workbook")
-    return parsed.selectExpr(
-        "* EXCEPT (tabs)",
-        f"""CASE WHEN loaded THEN '{DUPLICATE}'
-                 WHEN route = 'unsupported' THEN 'unsupported'
-                 WHEN tabs IS NULL THEN 'unreadable'
-                 WHEN array_max(tabs.item_count) > 0 THEN '{REGISTERED}'
-                 ELSE 'empty' END AS outcome""",
-        "filter(tabs, tab -> tab.item_count > 0) AS parts",
-        "bigint(array_size(array_remove(tabs.item_count, 0))) AS staged_rows",
-        "aggregate(tabs.item_count, 0L, (total, items) -> total + items) AS item_count",
-        """array_compact(transform(tabs, (tab, place) ->
-               if(tab.item_count = 0, struct(place + 1 AS sheet_index, tab.sheet_name), NULL))) AS empty_sheets""",
-    )
 
+    def fetch(verdicts: DataFrame) -> DataFrame:
+        return objects.select("file_path", "content").join(broadcast_if_small(verdicts), "file_path")
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """Unusable files, with ``sheet_index`` 0, and the empty sheets of usable workbooks."""
-    return judged.selectExpr(
-        "file_path",
-        "hash",
-        f"""inline(CASE outcome
-            WHEN '{DUPLICATE}' THEN NULL
-            WHEN '{REGISTERED}' THEN empty_sheets
-            ELSE array(struct(0 AS sheet_index, string(NULL) AS sheet_name)) END)""",
-        f"if(outcome = '{REGISTERED}', 'empty_sheet', outcome) AS reason",
-    )
-
-
-def with_loaded_flag(objects: DataFrame, loaded_files: DataFrame) -> DataFrame:
-    """Add ``loaded``: whether one of these registry rows has the object's hash.
-
-    Unless the hashes can be broadcast, the match is made on paths and hashes alone and comes back by path,
-    so that the bytes of a much-copied file never meet in one task.
-    """
-    hashes = loaded_files.selectExpr("hash", "true AS loaded").distinct()
-    if fits_broadcast(hashes):
-        return objects.join(hashes, "hash", "left").fillna(False, "loaded")
-    loaded = look_up(objects, narrowed_for(hashes, objects, ["hash"]), "hash").select("file_path", "loaded")
-    return objects.join(loaded, "file_path", "left").fillna(False, "loaded")
+    with Scratch(warehouse.spark) as scratch:
+        hashed = scratch.store(describe_objects(objects).select(*LISTING_COLUMNS, "hash"))
+        return ingest_uploads(warehouse, hashed, fetch, skip_copies)
 
 
-def _content_for(route: str) -> Column:
-    return F.expr(f"if(route = '{route}' AND NOT loaded, content, NULL)")
+def ingest_uploads(warehouse: Warehouse, hashed: DataFrame, fetch: Fetcher, skip_copies: bool, *also: Change) -> Commit:
+    """Ingest those objects of a stored listing with hashes that the intake log lacks."""
+    with Scratch(warehouse.spark) as scratch:
+        unlogged = scratch.store(new_to(warehouse.read("intake_log"), hashed, UPLOAD).select(*LISTING_COLUMNS, "hash"))
+        if unlogged.isEmpty():
+            return warehouse.commit(*also)
+        verdicts = _with_copy_flag(describe_paths(with_loaded_flag(warehouse, unlogged, skip_copies)), skip_copies)
+        # A larger id must mean a later return.
+        numbered = with_position(verdicts, ["modified_at", "file_path"], store=scratch.store)
+        return warehouse.commit(*also, *_changes(warehouse, scratch.store(judge_objects(fetch(numbered)))))
 
 
-@cache
-def _tab_payloads() -> Column:
-    """A payload per tab of ``workbook``, or one for a CSV file. Built once, since a stream needs it for every batch."""
-    parsed = parse_csv(_content_for("csv"))
-    csv_payload = let(parsed, lambda csv: F.when(F.isnotnull(csv), F.array(records_payload(csv))))
-    return F.coalesce(sheet_payloads("workbook"), csv_payload)
+def fetch_unchanged(uploads: DataFrame, inbox: str) -> DataFrame:
+    """Add the ``content``. An object that no longer has its ``hash`` is left for the next run, which sees it as new."""
+    return fetch_objects(uploads, inbox).where(content_hash("content") == F.col("hash"))
 
 
-def _unhandled(warehouse: Warehouse, arrived: DataFrame, skip_copies: bool) -> DataFrame:
+def with_loaded_flag(warehouse: Warehouse, uploads: DataFrame, or_on_its_way: bool = False) -> DataFrame:
+    """Add ``loaded``: whether a Success file has the ``hash``, or if asked for, one that is still Processing."""
     blocks = f"file_events = '{SUCCESS}'"
-    if skip_copies:
+    if or_on_its_way:
         # Only files ingested here have a path. Imported rows that are stuck in Processing block nothing.
         blocks += f" OR file_events = '{PROCESSING}' AND file_path IS NOT NULL"
-    unlogged = new_to(warehouse.read("intake_log"), arrived, UPLOAD)
-    return with_loaded_flag(unlogged, warehouse.read("file_registry").where(blocks))
+    files = warehouse.read("file_registry", touching=uploads.select("hash")).where(blocks)
+    hashes = files.selectExpr("hash", "true AS loaded").distinct()
+    return look_up(uploads, hashes, "hash", "left").fillna(False, "loaded")
 
 
-def _mark_later_copies(judged: DataFrame) -> DataFrame:
-    usable = judged.where(f"outcome = '{REGISTERED}'").select("file_path", "hash", "modified_at")
-    firsts = usable.groupBy("hash").agg(F.expr("min(struct(modified_at, file_path)).file_path AS file_path"))
-    outcome = F.expr(f"if(outcome = '{REGISTERED}' AND is_first IS NULL, '{DUPLICATE}', outcome)")
-    marked = judged.join(firsts.selectExpr("file_path", "true AS is_first"), "file_path", "left")
-    return marked.withColumn("outcome", outcome)
-
-
-def _assign_ids(warehouse: Warehouse, accepted: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number the new files in order of upload, since a larger id must mean a later return.
+def judge_objects(objects: DataFrame) -> DataFrame:
+    """Parse the described objects that are not ``loaded``, and decide the ``outcome`` of each file and sheet.
 
-    Each file also gets a run of staging ids, starting at ``first_staged_id``, that is long enough for any.
+    The rows are those of ``with_sheet_payloads``. A CSV file has its payload in its own row.
+    A usable file that ``is_copy`` is a duplicate.
     """
-    last_file_id, last_staged_id, most_sheets = (
-        warehouse.read("file_registry")
-        .selectExpr("id AS file_id", "0L AS id", "0L AS staged_rows")
-        .union(warehouse.read("staged_sheets").selectExpr("file_id", "id", "0L"))
-        .union(accepted.selectExpr("0L", "0L", "staged_rows"))
-        .selectExpr("greatest(max(file_id), 0)", "greatest(max(id), 0)", "greatest(max(staged_rows), 0)")
-        .first()
-    )
-    files = accepted.select("file_path", "modified_at", "file_name", "hash", "energy", "staged_rows", "item_count")
-    return with_position(files, ["modified_at", "file_path"], store=scratch.store).selectExpr(
-        "*",
-        f"{last_file_id}L + position AS file_id",
-        f"{last_staged_id}L + (position - 1) * {most_sheets} + 1 AS first_staged_id",
-        f"'{PROCESSING}' AS file_events",
+    parts = with_sheet_payloads(objects, F.expr("route = 'workbook' AND NOT loaded"))
+    return parts.withColumn("csv", _csv_payload()).selectExpr(
+        "* EXCEPT (csv, problem, staged_rows, item_count, json_data)",
+        f"""CASE WHEN loaded OR is_copy AND sheet_index > 0 THEN '{DUPLICATE}'
+                 WHEN route = 'unsupported' THEN 'unsupported'
+                 WHEN route = 'csv' AND csv IS NULL THEN 'unreadable'
+                 WHEN csv.item_count = 0 THEN 'empty'
+                 ELSE coalesce(problem, if(is_copy, '{DUPLICATE}', '{REGISTERED}')) END AS outcome""",
+        "coalesce(staged_rows, 1) AS staged_rows",
+        "coalesce(item_count, csv.item_count) AS item_count",
+        "coalesce(json_data, csv.json_data) AS json_data",
     )
 
 
-def _staging_rows(judged: DataFrame, new_files: DataFrame) -> DataFrame:
-    parts = judged.select("file_path", "parts").join(new_files, "file_path")
-    return parts.selectExpr("file_id", "first_staged_id", "posexplode(parts) AS (place, part)").selectExpr(
-        "first_staged_id + place AS id",
-        "file_id",
-        "part.sheet_name",
-        "localtimestamp() AS time_created",
-        "part.json_data",
-    )
+def rejected(judged: DataFrame) -> DataFrame:
+    """Unusable files, with ``sheet_index`` 0, and the unusable sheets of the other workbooks."""
+    reason = F.when(~F.col("outcome").isin(REGISTERED, DUPLICATE), F.col("outcome"))
+    return judged.select(*UPLOAD, "sheet_index", "sheet_name", explode_present(reason).alias("reason"))
 
 
-def _originals(arrived: DataFrame, judged: DataFrame) -> DataFrame:
-    kept = judged.where(f"outcome IN ('{REGISTERED}', '{DUPLICATE}')")
-    return arrived.join(kept.selectExpr("file_path", "outcome AS reason"), "file_path")
+def reject_unusable(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Record the inbox objects and sheets that cannot be staged, whatever the registry says, with the reason."""
+    objects = describe_objects(read_table(spark, data_dir, "inbox_objects"))
+    judged = judge_objects(objects.selectExpr("*", "false AS loaded", "false AS is_copy"))
+    warehouse = Warehouse.starting_from(spark, data_dir, [], warehouse_dir)
+    return warehouse.commit(append("rejects", rejected(judged))).rows("rejects").drop("hash")
 
 
-def _log_rows(judged: DataFrame, new_files: DataFrame) -> DataFrame:
-    registration = new_files.select("file_path", "file_id", "file_events", "energy", "staged_rows", "item_count")
-    return judged.select(*LISTING_COLUMNS, "file_name", "hash", "outcome").join(registration, "file_path", "left")
+@cache
+def _csv_payload() -> Column:
+    """Built once, since a stream needs it for every batch."""
+    parsed = parse_csv(F.expr("if(route = 'csv' AND NOT loaded, content, NULL)"))
+    return let(parsed, lambda csv: F.when(F.isnotnull(csv), records_payload(csv)))
+
+
+def _with_copy_flag(uploads: DataFrame, skip_copies: bool) -> DataFrame:
+    """Add ``is_copy``: whether an earlier upload brings the same bytes to the same parser."""
+    if not skip_copies:
+        return uploads.withColumn("is_copy", F.lit(False))
+    firsts = uploads.groupBy("hash", "route").agg(F.expr("min(struct(modified_at, file_path)).file_path AS first_path"))
+    paired = look_up(uploads, firsts, ["hash", "route"])
+    return paired.selectExpr("* EXCEPT (first_path)", "file_path <> first_path AS is_copy")
+
+
+def _changes(warehouse: Warehouse, judged: DataFrame) -> list[Change]:
+    """Every table's new rows are a filter on the judged ones. Each file gets a run of staging ids that fits any."""
+    last_file_id, last_staged_id, most_sheets = _id_bounds(warehouse, judged)
+    registration = {
+        "file_id": f"{last_file_id}L + position",
+        "staged_id": f"{last_staged_id}L + (position - 1) * {most_sheets} + staged_rows",
+        "file_events": f"'{PROCESSING}'",
+        **{name: name for name in ("energy", "staged_rows", "item_count")},
+    }
+    accepted = F.col("outcome") == REGISTERED
+    rows = judged.withColumns({name: F.when(accepted, F.expr(value)) for name, value in registration.items()})
+    files = rows.where("sheet_index = 0")
+    staged = rows.where(accepted & F.isnotnull("json_data"))
+    last_ids = files.selectExpr(
+        f"greatest(max(file_id), {last_file_id}L) AS file_id", f"greatest(max(staged_id), {last_staged_id}L) AS staged_id"
+    )
+    return [
+        append("file_registry", files.where(accepted).withColumnRenamed("file_id", "id")),
+        append("staged_sheets", staged.selectExpr("*", "staged_id AS id", "localtimestamp() AS time_created")),
+        append("archive", files.where(F.col("outcome").isin(REGISTERED, DUPLICATE)).selectExpr("*", "outcome reason")),
+        append("rejects", rejected(rows)),
+        append("intake_log", files),
+        replace("last_ids", last_ids),
+    ]
 
 
-def reject_unusable(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Record the inbox objects and sheets that cannot be staged, whatever the registry says, with the reason."""
-    objects = describe_objects(read_table(spark, data_dir, "inbox_objects")).selectExpr("*", "false AS loaded")
-    warehouse = Warehouse.starting_from(spark, data_dir, [], warehouse_dir)
-    return warehouse.commit(append("rejects", rejected(judge_objects(objects)))).rows("rejects").drop("hash")
+def _id_bounds(warehouse: Warehouse, judged: DataFrame) -> tuple[int, int, int]:
+    """The largest file id and staging id so far, and the most staging rows of any judged file.
+
+    The last run left its ids behind. Only imported rows can lie above them, so the scans skip all others.
+    """
+    file_id, staged_id = warehouse.read("last_ids").first() or (0, 0)
+    registered = warehouse.read("file_registry").where(f"id > {file_id}")
+    staged = warehouse.read("staged_sheets").where(f"id > {staged_id} OR file_id > {file_id}")
+    ids = judged.selectExpr("0L AS file_id", "0L AS id", "staged_rows")
+    ids = ids.union(registered.selectExpr("id", "0L", "0L")).union(staged.selectExpr("file_id", "id", "0L"))
+    least = {"file_id": file_id, "id": staged_id, "staged_rows": 1}
+    return ids.selectExpr(*(f"greatest(max({name}), {bound}L)" for name, bound in least.items())).first()

@@ -1,51 +1,49 @@
-"""Watch the inbox without parsing anything: archive loaded content and request ingest of new paths."""
+"""Watch the inbox: archive loaded content, request ingest of new paths, and ingest what no run has taken up.
+
+Uploads stay in the inbox. A poll lists them all, but fetches only those whose path, size or time is new.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formflow.operators.figures import success_files
 from formflow.operators.joins import new_to
-from formflow.plans.ingest import DUPLICATE, UPLOAD, ingest_listed, with_loaded_flag
-from formflow.sources.inbox import LISTING_COLUMNS, describe_objects, read_inbox
+from formflow.plans import inbox_index
+from formflow.plans.ingest import DUPLICATE, UPLOAD, fetch_unchanged, ingest_uploads, with_loaded_flag
+from formflow.sources.inbox import describe_paths, list_inbox
 from formflow.storage.scratch import Scratch, materialize
 from formflow.storage.warehouse import Commit, Warehouse, append, replace
 
 
-def poll(warehouse: Warehouse, inbox: str, keep_listing: bool = False) -> DataFrame:
+def poll(
+    warehouse: Warehouse, inbox: str, keep_listing: bool = False, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Look at the inbox once, and return the ``action`` taken for each ``file_path`` and ``hash``.
 
     Content that was loaded with success is archived. Other paths 'wait' if the cursor has them, and
     otherwise go into one request to 'ingest'. The cursor moves only together with a request.
     ``keep_listing`` also adds what the poll saw to ``inbox_listings``, for the reports on arrivals and stays.
+    The result is kept by ``store``.
     """
+    return _poll(warehouse, inbox, keep_listing, store).select("file_path", "hash", "action")
+
+
+def poll_and_ingest(warehouse: Warehouse, inbox: str, keep_listing: bool = False) -> Commit:
+    """Poll once, and ingest every path and content that is new, such as a corrected file under a waiting path."""
     with Scratch(warehouse.spark) as scratch:
-        objects = scratch.store(describe_objects(read_inbox(warehouse.spark, inbox)))
-        cursor = warehouse.read("inbox_cursor").selectExpr("file_path", "true AS in_cursor")
-        action = "CASE WHEN loaded THEN 'archive' WHEN in_cursor THEN 'wait' ELSE 'ingest' END AS action"
-        decisions = materialize(
-            with_loaded_flag(objects, success_files(warehouse.read("file_registry")))
-            .join(cursor, "file_path", "left")
-            .selectExpr(*LISTING_COLUMNS, "hash", action)
-        )
+        seen = _poll(warehouse, inbox, keep_listing, scratch.store)
+        return ingest_uploads(warehouse, seen, partial(fetch_unchanged, inbox=inbox), skip_copies=False)
 
-        loaded = objects.join(decisions.where("action = 'archive'"), "file_path", "left_semi")
-        duplicates = new_to(warehouse.read("archive"), loaded, UPLOAD).selectExpr(
-            "* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason"
-        )
-        changes = [append("archive", duplicates), append("intake_log", duplicates)]
-        request = decisions.where("action = 'ingest'").withColumn("request_id", F.lit(warehouse.version + 1))
-        if not request.isEmpty():
-            changes += [
-                append("ingest_requests", request),
-                replace("inbox_cursor", decisions.where("action <> 'archive'")),
-            ]
-        if keep_listing:
-            listing = decisions.selectExpr("localtimestamp() AS polled_at", "file_path", "size_bytes", "hash AS etag")
-            changes.append(append("inbox_listings", listing))
-        warehouse.commit(*changes)
-    return decisions.select("file_path", "hash", "action")
+
+def ingest_requested(warehouse: Warehouse, inbox: str) -> Commit:
+    """The second half of ``poll_and_ingest`` as a run of its own: ingest what earlier polls last saw at each path."""
+    latest = F.expr("max_by(struct(size_bytes, modified_at, hash), poll_no) AS latest")
+    seen = warehouse.read(inbox_index.TABLE).groupBy("file_path").agg(latest).select("file_path", "latest.*")
+    return ingest_uploads(warehouse, seen, partial(fetch_unchanged, inbox=inbox), skip_copies=False)
 
 
 def resume_from_listings(warehouse: Warehouse, listings: DataFrame) -> Commit:
@@ -56,8 +54,23 @@ def resume_from_listings(warehouse: Warehouse, listings: DataFrame) -> Commit:
     )
 
 
-def ingest_requested(warehouse: Warehouse, inbox: str) -> Commit:
-    """Ingest the objects that polls have asked for and that no run has taken up yet."""
-    requests = warehouse.read("ingest_requests").groupBy("file_path")
-    latest = requests.agg(*(F.max_by(column, "request_id").alias(column) for column in ("size_bytes", "modified_at")))
-    return ingest_listed(warehouse, inbox, latest)
+def _poll(warehouse: Warehouse, inbox: str, keep_listing: bool, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    cursor = warehouse.read("inbox_cursor").selectExpr("file_path", "true AS in_cursor")
+    action = "CASE WHEN loaded THEN 'archive' WHEN in_cursor THEN 'wait' ELSE 'ingest' END AS action"
+    with Scratch(warehouse.spark) as scratch:
+        hashed = scratch.store(inbox_index.with_hashes(warehouse, inbox, list_inbox(warehouse.spark, inbox)))
+        decisions = store(with_loaded_flag(warehouse, hashed).join(cursor, "file_path", "left").selectExpr("*", action))
+
+        unarchived = new_to(warehouse.read("archive"), decisions.where("loaded"), UPLOAD)
+        duplicates = describe_paths(scratch.store(fetch_unchanged(unarchived, inbox))).selectExpr(
+            "* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason"
+        )
+        changes = [append("archive", duplicates), append("intake_log", duplicates)]
+        request = decisions.where("action = 'ingest'").withColumn("request_id", F.lit(warehouse.version + 1))
+        if not request.isEmpty():
+            changes += [append("ingest_requests", request), replace("inbox_cursor", decisions.where("NOT loaded"))]
+        if keep_listing:
+            listing = decisions.selectExpr("localtimestamp() AS polled_at", "file_path", "size_bytes", "hash AS etag")
+            changes.append(append("inbox_listings", listing))
+        warehouse.commit(inbox_index.index_change(warehouse, hashed), *changes)
+    return decisions

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formflow.functions import payloads
-from formflow.operators.forms import MONTHLY_FORMS, per_target
+from formflow.operators.forms import MONTHLY_FORMS, Form, per_target
 from formflow.sources.staging import named_sheets, with_files
 from formflow.storage.warehouse import Warehouse
 
@@ -39,6 +39,20 @@ def ingested_files(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def upload_history(warehouse: Warehouse) -> DataFrame:
+    """Every path and content: the poll that first saw it, what became of it, and the sum of its staged numbers."""
+    cells = F.map_values(payloads.sheet_cells("json_data"))
+    numbers = F.transform(F.filter(cells, lambda cell: payloads.cell_type(cell) == "number"), payloads.cell_number)
+    sheet_sum = F.aggregate(numbers, F.expr("double(NULL)"), lambda total, number: F.coalesce(total + number, number))
+    staging = warehouse.read("staged_sheets").groupBy("file_id")
+    staging = staging.agg(F.expr("count(*) AS staged_rows"), F.sum(sheet_sum).alias("number_sum"))
+    first_seen = warehouse.read("inbox_index").groupBy("file_path", "hash").agg(F.expr("min(poll_no) AS poll_no"))
+    uploads = first_seen.join(warehouse.read("intake_log").drop("staged_rows"), ["file_path", "hash"])
+    return uploads.join(staging, "file_id", "left").select(
+        *first_seen.columns, "outcome", "file_id", "energy", "staged_rows", "number_sum"
+    )
+
+
 def staged_workbooks(warehouse: Warehouse) -> DataFrame:
     """The staged sheets of uploaded workbooks, numbered in tab order, with their cells and numbers counted."""
     sheets = named_sheets(warehouse.read("staged_sheets"))
@@ -73,11 +87,13 @@ def staged_csv_files(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def monthly_facts(warehouse: Warehouse) -> DataFrame:
+def monthly_facts(warehouse: Warehouse, touching: DataFrame | None = None) -> DataFrame:
     """The balance and switching facts together, each with the ``sheet_name`` of its form."""
-    return per_target(
-        lambda form: warehouse.read(form.table).selectExpr("*", f"'{form.sheet_name}' AS sheet_name"), MONTHLY_FORMS
-    )
+
+    def facts(form: Form) -> DataFrame:
+        return warehouse.read(form.table, touching=touching).withColumn("sheet_name", F.lit(form.sheet_name))
+
+    return per_target(facts, MONTHLY_FORMS)
 
 
 def facts_by_path(warehouse: Warehouse) -> DataFrame:

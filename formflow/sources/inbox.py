@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formflow.functions import files
@@ -30,6 +34,7 @@ _ENTRY = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
 _SPREAD_LEVELS = 2
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
+_PARALLEL_FETCHES = 16
 
 
 def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
@@ -37,48 +42,44 @@ def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     return _list_once_per_row(spark.range(1, numPartitions=1), inbox)
 
 
-def fetch_objects(listing: DataFrame, inbox: str) -> DataFrame:
-    """Add the ``content`` of each listed object. Objects that have vanished since are left out."""
+def fetch_objects(listing: DataFrame, inbox: str, only: Column | None = None) -> DataFrame:
+    """Add the ``content`` of each listed object, or ``only`` of some. Those that have vanished since are left out."""
     spark = listing.sparkSession
     fetch = partial(_fetch, filesystem.qualified(spark, str(inbox)))
-    spread = listing.select(*LISTING_COLUMNS).repartition(task_count(spark), "file_path")
-    return spread.mapInArrow(fetch, f"{_ENTRY}, content BINARY").drop("size_bytes")
+    spread = listing.withColumn("wanted", F.lit(True) if only is None else only)
+    schema = f"{listing.schema.toNullable().toDDL()}, content BINARY"
+    return spread.repartition(task_count(spark), "file_path").mapInArrow(fetch, schema)
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Every object below ``inbox`` as ``file_path``, ``modified_at`` and ``content``."""
-    return fetch_objects(list_inbox(spark, inbox), inbox)
+    return fetch_objects(list_inbox(spark, inbox), inbox).drop("size_bytes")
 
 
 def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream of the objects that arrive below ``inbox``, or are replaced there.
-
-    Each micro-batch lists the tree once. The objects seen so far are stream state, so only new ones
-    are fetched, however old their modification time is.
-    """
+    """A stream in which each micro-batch is one whole listing of ``inbox``. It keeps no state."""
     polls = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return fetch_objects(_list_once_per_row(polls, inbox).dropDuplicates(LISTING_COLUMNS), inbox)
+    return _list_once_per_row(polls, inbox)
 
 
-def describe_objects(objects: DataFrame) -> DataFrame:
-    """Add ``file_name``, ``extension``, ``size_bytes``, ``hash``, ``energy`` and the parser's ``route``."""
+def describe_paths(listing: DataFrame) -> DataFrame:
+    """Add ``file_name``, ``extension``, ``energy`` and the parser's ``route``."""
     file_name = files.base_name("file_path")
     extension = files.extension(file_name)
-    return objects.withColumns(
-        {
-            "file_name": file_name,
-            "extension": extension,
-            "size_bytes": F.expr("bigint(length(content))"),
-            "hash": files.content_hash("content"),
-            "energy": files.energy_type(file_name),
-            "route": files.parser_route(extension),
-        }
-    )
+    energy, route = files.energy_type(file_name), files.parser_route(extension)
+    return listing.withColumns({"file_name": file_name, "extension": extension, "energy": energy, "route": route})
+
+
+def describe_objects(objects: DataFrame) -> DataFrame:
+    """Add what ``describe_paths`` does, and the ``size_bytes`` and ``hash`` of the content."""
+    size = F.expr("bigint(length(content))")
+    return describe_paths(objects).withColumns({"size_bytes": size, "hash": files.content_hash("content")})
 
 
 def scan_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """One line about every object below ``inbox``, without its content."""
-    return describe_objects(read_inbox(spark, inbox)).drop("modified_at", "content")
+    described = describe_objects(read_inbox(spark, inbox))
+    return described.select("file_path", "file_name", "extension", "size_bytes", "hash", "energy", "route")
 
 
 def arrow_filesystem(location: str) -> tuple[fs.FileSystem, str]:
@@ -129,19 +130,20 @@ def _open_folders(root: str, descend: bool, batches: Iterable[pa.RecordBatch]) -
 def _fetch(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = arrow_filesystem(root)
 
-    def content_of(path: str) -> bytes | None:
-        try:
-            with store.open_input_file(f"{base}/{path}") as source:
+    def content_of(path: str, wanted: bool) -> bytes | None:
+        if wanted:
+            with suppress(FileNotFoundError), store.open_input_file(f"{base}/{path}") as source:
                 return source.read()
-        except FileNotFoundError:
-            return None
-
-    for batch in batches:
-        contents, held = [], 0
-        for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
-            contents.append(content_of(path))
-            held += len(contents[-1] or b"")
-            if held >= _BYTES_PER_BATCH or end == len(batch):
+        return None
+
+    # A remote store answers slowly but many requests at once. For local files, threads only cost time.
+    with ThreadPoolExecutor(_PARALLEL_FETCHES) as pool:
+        apply = map if isinstance(store, fs.LocalFileSystem) else pool.map
+        for batch in batches:
+            due = np.cumsum(pc.if_else(batch["wanted"], batch["size_bytes"], 0).to_numpy())
+            firsts = np.unique(due // _BYTES_PER_BATCH, return_index=True)[1].tolist()
+            for part in (batch[first:end] for first, end in pairwise([*firsts, len(batch)])):
+                contents = apply(content_of, part["file_path"].to_pylist(), part["wanted"].to_pylist())
                 column = pa.array(contents, pa.binary())
-                yield batch[end - len(contents) : end].append_column("content", column).filter(column.is_valid())
-                contents, held = [], 0
+                present = pc.equal(part["wanted"], column.is_valid())
+                yield part.drop_columns("wanted").append_column("content", column).filter(present)

@@ -1,86 +1,72 @@
-"""Turn uploaded workbooks into typed, addressed cells and into staging payloads."""
+"""Turn uploaded workbooks into typed, addressed cells and into staging payloads.
+
+A small file can unzip to a thousand times its size, so cells leave the decoder in batches of bounded size.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from functools import cache, partial
+from string import ascii_uppercase
+from typing import NamedTuple
+from xml.etree.ElementTree import ParseError
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from formflow.functions.addresses import address_column, address_row
-from formflow.functions.base import ColumnOrName, as_column
-from formflow.functions.dates import iso_timestamp, serial_as_iso
-from formflow.functions.text import is_missing
-from formflow.sources import xlsx
+from formflow.functions.dates import serial_as_iso
+from formflow.functions.text import MISSING_MARKERS
 from formflow.sources.inbox import describe_objects
 from formflow.sources.tables import read_table
+from formflow.sources.xlsx import Cell, Oversized, Unreadable, Workbook
 
 # The first row of every sheet is its heading and holds no data.
-HEADING_ROWS = 1
-
-
-def unzip_workbook(content: ColumnOrName) -> Column:
-    """The stored cells of a workbook, sheet by sheet; null unless its archive and all its XML can be read."""
-    # Declared nondeterministic so that the optimizer never copies this costly call into a filter.
-    return F.arrow_udf(xlsx.read_workbooks, from_arrow_type(xlsx.WORKBOOK)).asNondeterministic()(content)
-
-
-def kept_text(cell: Column, date1904: Column) -> Column:
-    """A stored cell's value as text; null for headings and missing markers. 0, false and blanks stay."""
-    kind, stored = cell["kind"], cell["stored"]
-    return (
-        F.when(address_row(cell["address"]) <= HEADING_ROWS, None)
-        .when(kind == "number", stored)
-        .when(kind == "string", F.when(~(is_missing(stored) | stored.rlike(r"(?i)\Anull\z")), stored))
-        .when(kind == "boolean", stored.try_cast("boolean").cast("string"))
-        .when(kind == "serial_date", serial_as_iso(stored.cast("double"), date1904))
-        .otherwise(iso_timestamp(stored.try_cast("timestamp_ntz")))
-    )
+HEADING_ROW = "1"
+# A sheet is staged as one row, so one with more cells and text than this is rejected.
+MAX_SHEET_BYTES = 64 << 20
 
+_BATCH_BYTES = 4 << 20
+_CELL_OVERHEAD = 32
+_MARKERS = frozenset(MISSING_MARKERS)
+_CELL = pa.struct({"address": pa.string(), "kind": pa.string(), "stored": pa.string()})
 
-def sheet_payloads(workbook: ColumnOrName) -> Column:
-    """For each tab of an unzipped workbook: ``sheet_name``, ``item_count`` (kept cells) and ``json_data``.
 
-    The payload is one JSON object from address to value, in which numbers, text and booleans keep their
-    types. It is put together within the workbook's row, so cells are never shuffled.
-    """
-    workbook = as_column(workbook)
+class _Part(NamedTuple):
+    """A row that the decoder returns about a sheet, or with ``sheet_index`` 0 about the file."""
 
-    def entry(cell: Column) -> Column:
-        text = kept_text(cell, workbook["date1904"])
-        value = F.when(cell["kind"].isin("number", "boolean"), text).otherwise(F.to_json(text.cast("variant")))
-        return F.concat(F.lit('"'), cell["address"], F.lit('":'), value)
+    sheet_index: int = 0
+    sheet_name: str | None = None
+    date1904: bool | None = None
+    cells: list[Cell] | None = None
+    cell_bytes: int = 0
+    problem: str | None = None
+    staged_rows: int | None = None
+    item_count: int | None = None
 
-    def payload(sheet_name: Column, entries: Column) -> Column:
-        json_data = F.concat(F.lit("{"), F.concat_ws(",", entries), F.lit("}"))
-        return F.struct(
-            sheet_name.alias("sheet_name"), F.size(entries).alias("item_count"), json_data.alias("json_data")
-        )
 
-    sheets = workbook["sheets"]
-    entries = F.transform(sheets["cells"], lambda cells: F.array_compact(F.transform(cells, entry)))
-    return F.zip_with(sheets["sheet_name"], entries, payload)
+_PART_TYPES = pa.int32(), pa.string(), pa.bool_(), pa.list_(_CELL), pa.int64(), pa.string(), pa.int64(), pa.int64()
+_PART = pa.struct(zip(_Part._fields, _PART_TYPES))
 
 
 def decode_cells(objects: DataFrame) -> DataFrame:
-    """One row per kept cell of every sheet, hidden ones too. Damaged workbooks give no rows."""
-    workbook = F.col("workbook")
+    """One row per kept cell of every sheet, hidden ones too and of any size. Damaged workbooks give no rows.
 
-    def cell_row(cell: Column) -> Column:
-        text = kept_text(cell, workbook["date1904"]).alias("text")
-        return F.struct(cell["address"].alias("address"), cell["kind"].alias("kind"), text)
+    Headings, errors and missing markers are not kept; 0, false and blanks are. A number that is formatted as
+    a date but lies past the year 9999 stays a number.
+    """
+    workbooks = describe_objects(objects).where("route = 'workbook'").select("file_path", "content")
 
-    def sheet_row(sheet: Column, place: Column) -> Column:
-        cells = F.transform(sheet["cells"], cell_row).alias("cells")
-        return F.struct((place + 1).alias("sheet_index"), sheet["sheet_name"].alias("sheet_name"), cells)
+    def cell_row(cell: Column) -> Column:
+        return F.struct(cell["address"].alias("address"), cell["kind"].alias("kind"), _text(cell).alias("text"))
 
-    # Sheets are inlined, because a field taken from a struct would carry the whole struct along with every cell.
     return (
-        describe_objects(objects)
-        .where("route = 'workbook'")
-        .select("file_path", unzip_workbook("content").alias("workbook"))
-        .select("file_path", F.inline(F.transform(workbook["sheets"], sheet_row)))
-        .selectExpr("file_path", "sheet_index", "sheet_name", "inline(cells)")
-        .where("text IS NOT NULL")
+        _unzipped(workbooks, F.lit(True), _in_pieces)
+        .select("file_path", "sheet_index", "sheet_name", F.inline(F.transform("cells", cell_row)))
         .withColumns({"row_no": address_row("address"), "col_no": address_column("address")})
         .selectExpr(
             "* EXCEPT (kind, text)",
@@ -91,6 +77,106 @@ def decode_cells(objects: DataFrame) -> DataFrame:
     )
 
 
+def with_sheet_payloads(objects: DataFrame, wanted: Column) -> DataFrame:
+    """Every object as a row with ``sheet_index`` 0, and a row per sheet of the ``wanted`` ones that can be staged.
+
+    Only the object's own row keeps the ``content``. It has the totals of ``staged_rows`` and of cells (``item_count``),
+    or the ``problem`` 'unreadable', 'oversized' or 'empty'. A sheet has its number among the ``staged_rows`` and its
+    ``json_data``, one object from address to typed value, or the ``problem`` 'empty_sheet' or 'oversized_sheet'.
+    """
+    parts = _unzipped(objects, wanted, partial(_in_sheets, MAX_SHEET_BYTES))
+    return parts.withColumn("json_data", _payload()).drop("date1904", "cells", "cell_bytes")
+
+
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the workbooks in the inbox table, as one long table."""
     return decode_cells(read_table(spark, data_dir, "inbox_objects"))
+
+
+def _text(cell: Column) -> Column:
+    as_date = serial_as_iso(cell["stored"].cast("double"), "date1904")
+    return F.when(cell["kind"] == "serial_date", as_date).otherwise(cell["stored"])
+
+
+@cache
+def _payload() -> Column:
+    """Built once, since a stream needs it for every batch."""
+
+    def entry(cell: Column) -> Column:
+        quoted = F.to_json(_text(cell).cast("variant"))
+        value = F.when(cell["kind"].isin("number", "boolean"), cell["stored"]).otherwise(quoted)
+        return F.concat(F.lit('"'), cell["address"], F.lit('":'), value)
+
+    return F.concat(F.lit("{"), F.array_join(F.transform("cells", entry), ","), F.lit("}"))
+
+
+def _unzipped(objects: DataFrame, wanted: Column, decode: Callable[[bytes], Iterable[_Part]]) -> DataFrame:
+    """Each object's columns beside each of its parts. An object that is not wanted has one blank part."""
+
+    def assemble(batch: pa.RecordBatch, held: list[tuple[int, _Part]]) -> pa.RecordBatch:
+        rows, parts = zip(*held)
+        own_rows = pa.array([None if part.sheet_index else row for row, part in held], pa.int64())
+        columns = {name: batch[name].take(own_rows if name == "content" else list(rows)) for name in names}
+        return pa.record_batch(columns | dict(zip(_Part._fields, pa.array(parts, _PART).flatten())))
+
+    def unzip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, size = [], 0
+            for row, is_wanted in enumerate(batch["wanted"].to_pylist()):
+                for part in decode(batch["content"][row].as_py()) if is_wanted else [_Part()]:
+                    held.append((row, part))
+                    if (size := size + part.cell_bytes + _CELL_OVERHEAD) >= _BATCH_BYTES:
+                        yield assemble(batch, held)
+                        held, size = [], 0
+            if held:
+                yield assemble(batch, held)
+
+    names = objects.columns
+    schema = StructType([*objects.schema.toNullable(), *from_arrow_type(_PART)])
+    return objects.withColumn("wanted", wanted).mapInArrow(unzip, schema)
+
+
+def _in_pieces(content: bytes) -> Iterator[_Part]:
+    with suppress(Unreadable, Oversized, ParseError):
+        book = Workbook(content)
+        for index, (name, part) in enumerate(book.tabs, start=1):
+            for cells, size in _kept_cells(book, part, _BATCH_BYTES):
+                yield _Part(index, name, book.date1904, cells, size)
+
+
+def _in_sheets(max_sheet_bytes: int, content: bytes) -> Iterator[_Part]:
+    staged_rows, item_count, rejects = 0, 0, []
+    try:
+        book = Workbook(content)
+    except (Unreadable, Oversized, ParseError) as error:
+        yield _Part(problem="oversized" if isinstance(error, Oversized) else "unreadable")
+        return
+    for index, (name, part) in enumerate(book.tabs, start=1):
+        try:
+            cells, size = next(_kept_cells(book, part, max_sheet_bytes))
+            problem = "oversized_sheet" if size >= max_sheet_bytes else None if cells else "empty_sheet"
+        except (Oversized, ParseError) as error:
+            problem = "oversized_sheet" if isinstance(error, Oversized) else "unreadable_sheet"
+        if problem:
+            rejects.append(_Part(index, name, problem=problem))
+        else:
+            staged_rows, item_count = staged_rows + 1, item_count + len(cells)
+            yield _Part(index, name, book.date1904, cells, size, staged_rows=staged_rows, item_count=len(cells))
+    if staged_rows:
+        yield from [*rejects, _Part(staged_rows=staged_rows, item_count=item_count)]
+    else:
+        yield _Part(problem=max((part.problem for part in rejects), default="empty").removesuffix("_sheet"))
+
+
+def _kept_cells(book: Workbook, part: str, piece_bytes: int) -> Iterator[tuple[list[Cell], int]]:
+    """A sheet's kept cells and their size, in pieces that end as soon as they reach ``piece_bytes``."""
+    piece, size = {}, 0
+    for cell in book.cells(part):
+        address, kind, stored = cell
+        is_marker = kind == "string" and (stored in _MARKERS or stored[:5].lower() == "null")
+        if not is_marker and address.lstrip(ascii_uppercase) != HEADING_ROW:
+            piece[address] = cell
+            if (size := size + len(stored) + _CELL_OVERHEAD) >= piece_bytes:
+                yield list(piece.values()), size
+                piece, size = {}, 0
+    yield list(piece.values()), size

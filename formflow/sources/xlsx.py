@@ -1,97 +1,163 @@
 """The one step of reading a workbook that Spark cannot do: unzip it and walk its XML.
 
-Cells come back as they are stored. ``formflow.sources.workbooks`` types, formats and filters them.
+Cells come one at a time, as they are stored. ``formflow.sources.workbooks`` filters, types and formats them.
 """
 
 from __future__ import annotations
 
 import io
+import lzma
 import math
 import posixpath
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import datetime
 from string import digits
 from xml.etree import ElementTree
 from xml.parsers import expat
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
 
-import pyarrow as pa
+from formflow.functions.dates import first_serial_past_9999
 
-CELL = pa.struct({"address": pa.string(), "kind": pa.string(), "stored": pa.string()})
-SHEET = pa.struct({"sheet_name": pa.string(), "cells": pa.list_(CELL)})
-WORKBOOK = pa.struct({"date1904": pa.bool_(), "sheets": pa.list_(SHEET)})
+# The most XML that is held at once: the shared strings, the styles, or one row of a sheet.
+MAX_HELD_XML_BYTES = 256 << 20
 
 _CHUNK_BYTES = 1 << 16
 _ADDRESS = re.compile("[A-Z]{1,3}[1-9][0-9]{0,8}")
-# The cell types of the file format. Error cells have no entry and are dropped.
-_KINDS = {"n": "number", "s": "string", "str": "string", "inlineStr": "string", "b": "boolean", "d": "iso_date"}
+_BOOLEANS = {"1": "true", "true": "true", "0": "false", "false": "false"}
 # The format's built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 # In a format code, quoted text, escaped and padding characters, colours and locales are no date parts.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
-
-
-def read_workbooks(contents: pa.Array) -> pa.Array:
-    """One ``WORKBOOK`` per file; null for a null input and for a workbook that is not intact."""
-    # Converting file by file keeps the Python objects of only one workbook alive.
-    workbooks = [pa.array([_read_intact(content.as_py())], WORKBOOK) for content in contents]
-    return pa.chunked_array(workbooks, WORKBOOK).combine_chunks()
-
-
-def _read_intact(content: bytes | None) -> tuple | None:
-    if content is None:
-        return None
-    try:
-        with ZipFile(io.BytesIO(content)) as archive:
-            return _read_workbook(archive)
-    except MemoryError:
-        raise
-    except Exception:
-        # Damaged bytes surface as almost any error in the zip, deflate and XML layers.
+# How the zip, compression and XML layers report damage, encryption, and methods or encodings that they lack.
+_DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, expat.error, EOFError, OSError, LookupError, RuntimeError, ValueError)
+
+# Address, kind (number, string, boolean, serial_date or iso_date) and stored text.
+Cell = tuple[str, str, str]
+
+
+class Unreadable(Exception):
+    """The archive or some of its XML is damaged, or a part is missing."""
+
+
+class Oversized(Exception):
+    """More would have to be held at once than a task can be trusted to have room for."""
+
+
+class Workbook:
+    """An intact workbook. ``tabs`` are the name and the part of each sheet, in order."""
+
+    def __init__(self, content: bytes):
+        self._archive = _intact_archive(content)
+        main = dict(self._related_parts("").values()).get("officeDocument")
+        book, related = self._parse(main), self._related_parts(main)
+        self.date1904 = any(part.get("date1904") in ("1", "true") for part in book.iterfind("{*}workbookPr"))
+        self.tabs = []
+        for tab in book.iterfind("{*}sheets/{*}sheet"):
+            parts = (related[value][1] for name, value in tab.items() if name.endswith("}id") and value in related)
+            self.tabs.append((tab.get("name", ""), self._existing(next(parts, None))))
+
+        by_kind = dict(related.values())
+        self._date_styles = _date_styles(self._parse(by_kind["styles"])) if "styles" in by_kind else set()
+        self._strings = []
+        if "sharedStrings" in by_kind:
+            self._strings = [_joined_text(item) for item in self._children(self._holdable(by_kind["sharedStrings"]), "*")]
+
+    def cells(self, part: str) -> Iterator[Cell]:
+        """A sheet's filled cells. One that cannot be decoded is left out like an error cell, and costs no other.
+
+        Rows and cells that give no position follow directly on the one before.
+        """
+        row_no = "0"
+        for row in self._children(part, "*/{*}sheetData"):
+            cell_tag, value_tag, text_tag = (row.tag.removesuffix("row") + name for name in ("c", "v", "is"))
+            address, given = "", row.get("r", "")
+            row_no = given if _ADDRESS.fullmatch(f"A{given}") else str(int(row_no) + 1)
+            for cell in row.iter(cell_tag):
+                own = cell.get("r") or _next_column(address.rstrip(digits)) + row_no
+                if not _ADDRESS.fullmatch(own):
+                    continue
+                address, code, stored = own, cell.get("t", "n"), cell.findtext(value_tag)
+                if code == "inlineStr":
+                    stored = "".join(map(_joined_text, cell.iter(text_tag)))
+                if stored and (value := self._decode(code, stored, cell.get("s", "0"))):
+                    yield address, *value
+
+    def _decode(self, code: str, stored: str, style: str) -> tuple[str, str] | None:
+        with suppress(ValueError, LookupError):
+            if code == "n" and math.isfinite(number := float(stored)):
+                is_date = style in self._date_styles and number < first_serial_past_9999(self.date1904)
+                # Files store 0.1 as 0.10000000000000001. The shortest spelling is also a valid JSON number.
+                return "serial_date" if is_date else "number", repr(number).removesuffix(".0")
+            if code == "s" and int(stored) >= 0:
+                return "string", self._strings[int(stored)]
+            if code in ("str", "inlineStr"):
+                return "string", stored
+            if code == "b":
+                return "boolean", _BOOLEANS[stored.strip().lower()]
+            if code == "d":
+                return "iso_date", datetime.fromisoformat(stored.strip()).replace(tzinfo=None).isoformat()
         return None
 
-
-def _read_workbook(archive: ZipFile) -> tuple:
-    main = next(part for kind, part in _related_parts(archive, "").values() if kind == "officeDocument")
-    related = _related_parts(archive, main)
-    by_kind = dict(related.values())
-    strings, date_styles = [], set()
-    if "sharedStrings" in by_kind:
-        strings = [_joined_text(item) for item in _children(archive, by_kind["sharedStrings"], "*")]
-    if "styles" in by_kind:
-        date_styles = _date_styles(ElementTree.fromstring(archive.read(by_kind["styles"])))
-
-    book = ElementTree.fromstring(archive.read(main))
-    sheets, parsed = [], {main, by_kind.get("sharedStrings"), by_kind.get("styles")}
-    for tab in book.iterfind("{*}sheets/{*}sheet"):
-        _, part = next(related[value] for name, value in tab.items() if name.endswith("}id"))
-        sheets.append((tab.attrib["name"], _cells(archive, part, strings, date_styles)))
-        parsed.add(part)
-
-    for part in set(archive.namelist()) - parsed:
-        _check_readable(archive, part)
-    return any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr")), sheets
-
-
-def _check_readable(archive: ZipFile, part: str) -> None:
-    """Read a part to its end, where its checksum is tested, without ever holding all of it."""
-    with archive.open(part) as data:
-        if part.endswith((".xml", ".rels")):
-            expat.ParserCreate().ParseFile(data)
-        while data.read(_CHUNK_BYTES):
-            pass
-
-
-def _related_parts(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
-    """Relationship id to the kind and the name of the part that it points to."""
-    folder, name = posixpath.split(part)
-    return {
-        link.get("Id"): (
-            link.get("Type").rpartition("/")[2],
-            posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/"),
-        )
-        for link in ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    }
+    def _existing(self, part: str | None) -> str:
+        if part not in self._archive.NameToInfo:
+            raise Unreadable(f"The part {part} is missing.")
+        return part
+
+    def _holdable(self, part: str | None) -> str:
+        if self._archive.getinfo(self._existing(part)).file_size > MAX_HELD_XML_BYTES:
+            raise Oversized(part)
+        return part
+
+    def _parse(self, part: str | None) -> ElementTree.Element:
+        return ElementTree.fromstring(self._archive.read(self._holdable(part)))
+
+    def _related_parts(self, part: str) -> dict[str, tuple[str, str]]:
+        """Relationship id to the kind and the name of the part that it points to."""
+        folder, name = posixpath.split(part)
+        return {
+            link.get("Id"): (
+                link.get("Type", "").rpartition("/")[2],
+                posixpath.normpath(posixpath.join(folder, link.get("Target", ""))).lstrip("/"),
+            )
+            for link in self._parse(posixpath.join(folder, "_rels", f"{name}.rels"))
+        }
+
+    def _children(self, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+        """Stream the children of one element of a part, holding no more than a chunk of them at a time."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser, held = ElementTree.XMLParser(target=builder), 0
+        with self._archive.open(part) as xml:
+            while chunk := xml.read(_CHUNK_BYTES):
+                if (held := held + len(chunk)) > MAX_HELD_XML_BYTES:
+                    raise Oversized(part)
+                parser.feed(chunk)
+                for parent in document.iterfind(parent_path):
+                    # The last child may go on in the next chunk.
+                    if complete := parent[:-1]:
+                        yield from complete
+                        del parent[:-1]
+                        held = 0
+        parser.close()
+        yield from document.iterfind(f"{parent_path}/*")
+
+
+def _intact_archive(content: bytes) -> ZipFile:
+    """Read every part to its end, where its checksum is tested, without ever holding all of one."""
+    try:
+        archive = ZipFile(io.BytesIO(content))
+        for part in archive.namelist():
+            with archive.open(part) as data:
+                if part.endswith((".xml", ".rels")):
+                    expat.ParserCreate(namespace_separator="}").ParseFile(data)
+                while data.read(_CHUNK_BYTES):
+                    pass
+    except _DAMAGE as error:
+        raise Unreadable(str(error)) from error
+    return archive
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:
@@ -103,57 +169,12 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(index) for index, style in cell_styles if shows_date.get(style.get("numFmtId"))}
 
 
-def _children(archive: ZipFile, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
-    """Stream the children of one element of a part, holding no more than a chunk of them at a time."""
-    builder = ElementTree.TreeBuilder()
-    document = builder.start("document", {})
-    parser = ElementTree.XMLParser(target=builder)
-    with archive.open(part) as xml:
-        while chunk := xml.read(_CHUNK_BYTES):
-            parser.feed(chunk)
-            for parent in document.iterfind(parent_path):
-                # The last child may go on in the next chunk.
-                yield from parent[:-1]
-                del parent[:-1]
-    parser.close()
-    yield from document.iterfind(f"{parent_path}/*")
-
-
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain or rich text, without phonetic hints."""
-    namespace = item.tag[: item.tag.index("}") + 1]
+    namespace = item.tag[: item.tag.find("}") + 1]
     return "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])
 
 
-def _cells(archive: ZipFile, part: str, strings: list[str], date_styles: set[str]) -> list[tuple]:
-    """Rows and cells that give no position follow directly on the one before."""
-    cells, row_no = {}, "0"
-    for row in _children(archive, part, "*/{*}sheetData"):
-        cell_tag, value_tag, text_tag = (row.tag.removesuffix("row") + name for name in ("c", "v", "is"))
-        address, row_no = "", row.get("r") or str(int(row_no) + 1)
-        for cell in row.iter(cell_tag):
-            address = cell.get("r") or _next_column(address.rstrip(digits)) + row_no
-            code, stored = cell.get("t", "n"), cell.findtext(value_tag)
-            kind = _KINDS.get(code)
-            if code == "n" and stored:
-                stored = _shortest_spelling(float(stored))
-                kind = "serial_date" if cell.get("s", "0") in date_styles else kind
-            elif code == "s" and stored:
-                stored = strings[int(stored)]
-            elif code == "inlineStr":
-                stored = "".join(map(_joined_text, cell.iter(text_tag)))
-            if kind and stored:
-                cells[address] = address, kind, stored
-    if not all(map(_ADDRESS.fullmatch, cells)):
-        raise ValueError(f"{part} has a cell without a valid address")
-    return list(cells.values())
-
-
-def _shortest_spelling(number: float) -> str | None:
-    """Files store 0.1 as 0.10000000000000001. The result is also a valid JSON number."""
-    return repr(number).removesuffix(".0") if math.isfinite(number) else None
-
-
 def _next_column(letters: str) -> str:
     if letters.endswith("Z"):
         return _next_column(letters[:-1]) + "A"

@@ -1,7 +1,7 @@
 """Take up uploads as they arrive in a folder.
 
-The intake log and the file statuses make these batches safe to replay, even when more files have
-arrived in between.
+The streams keep no state of their own. The inbox index and the intake log tell what is new, and they make
+a batch safe to replay, even when more files have arrived in between.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formflow.functions.files import extension, parser_route
 from formflow.operators.forms import LOAD_YEAR, Year, fact_counts
-from formflow.plans.ingest import DUPLICATE, REGISTERED, ingest_objects
-from formflow.plans.transform import outcome_report, transform_pending
+from formflow.plans.ingest import DUPLICATE, REGISTERED, ingest_listed
+from formflow.plans.transform import load_files, outcome_report, transform_pending
 from formflow.sources.inbox import watch_inbox
 from formflow.storage.warehouse import MicroBatch, Warehouse
 from formflow.streaming.batches import start
@@ -22,8 +22,8 @@ from formflow.streaming.batches import start
 def stream_ingest(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
     """Register, stage and archive the files that arrive below ``inbox``."""
 
-    def ingest(warehouse: Warehouse, objects: DataFrame, _: MicroBatch) -> None:
-        ingest_objects(warehouse, objects)
+    def ingest(warehouse: Warehouse, listing: DataFrame, _: MicroBatch) -> None:
+        ingest_listed(warehouse, inbox, listing)
 
     return start(warehouse, "ingest", watch_inbox(warehouse.spark, inbox), ingest, interval)
 
@@ -31,16 +31,22 @@ def stream_ingest(warehouse: Warehouse, inbox: str, interval: str | None = None)
 def stream_load(
     warehouse: Warehouse, inbox: str, interval: str | None = None, strict: bool = False, year: Year = LOAD_YEAR
 ) -> StreamingQuery:
-    """Take arriving files all the way to the fact tables, loading equal bytes only once."""
-    settled_version = None
-
-    def load(warehouse: Warehouse, objects: DataFrame, _: MicroBatch) -> None:
-        nonlocal settled_version
-        ingest_objects(warehouse, objects, skip_copies=True)
-        # Most polls bring nothing, and then nothing can have become pending.
-        if warehouse.version != settled_version:
+    """Take arriving files all the way to the fact tables, loading equal bytes only once.
+
+    A batch transforms just the files that it has registered. Only the first, and one that follows a failed
+    attempt, searches the warehouse for files that were left pending.
+    """
+    all_settled = False
+
+    def load(warehouse: Warehouse, listing: DataFrame, _: MicroBatch) -> None:
+        nonlocal all_settled
+        sweep, all_settled = not all_settled, False
+        ingested = ingest_listed(warehouse, inbox, listing, skip_copies=True)
+        if sweep:
             transform_pending(warehouse, strict, year)
-            settled_version = warehouse.version
+        elif ingested.row_counts.get("file_registry"):
+            load_files(warehouse, ingested.rows("file_registry").withColumnRenamed("id", "file_id"), strict, year)
+        all_settled = True
 
     return start(warehouse, "load", watch_inbox(warehouse.spark, inbox), load, interval)
 

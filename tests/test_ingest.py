@@ -140,7 +140,8 @@ def test_polls_archive_request_and_move_the_cursor(spark, tmp_path, warehouse):
     assert dict(rows_of(polling.poll(warehouse, inbox).drop("hash"))) == {**actions, "new.xlsx": "wait"}
     assert warehouse.version == version
     ingested = polling.ingest_requested(warehouse, inbox).rows("intake_log")
-    assert_same_rows(ingested.select("file_path", "outcome"), [("new.xlsx", "registered")])
+    registered = [("new.xlsx", "registered"), ("old, one.xlsx", "registered")]
+    assert_same_rows(ingested.select("file_path", "outcome"), registered)
 
 
 def test_the_whole_flow_fills_the_fact_tables_once(spark, warehouse, inbox, awkward_dir):

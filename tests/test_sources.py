@@ -2,8 +2,11 @@ import re
 
 import pytest
 
-from formflow.sources import csv_files, inbox, user_exports, workbooks
+from formflow.functions.payloads import is_sound
+from formflow.plans.ingest import ingest_objects
+from formflow.sources import csv_files, inbox, staging, user_exports, workbooks
 from formflow.sources.tables import read_table
+from formflow.storage.warehouse import Warehouse
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.tables import GAS_RETURN, inbox_rows, write_files, write_tables
@@ -91,19 +94,60 @@ def test_the_ways_a_cell_can_be_stored(spark, tmp_path):
     )
 
 
-def test_any_damage_drops_the_whole_workbook(spark, tmp_path):
+def test_a_damaged_archive_or_part_drops_the_whole_workbook(spark, tmp_path):
     """The damage is made up for the test."""
     sheets = {"sound": {"A2": 1}}
     damaged = {
         "unused part.xlsx": workbook(sheets, parts={"docProps/app.xml": "<open>"}),
-        "no such string.xlsx": workbook({**sheets, "other": {"A2": Raw('t="s"', "<v>9</v>")}}),
-        "no address.xlsx": workbook({**sheets, "other": '<row><c r="A2&quot;"><v>1</v></c></row>'}),
+        "unbound prefix.xlsx": workbook({**sheets, "other": "<x:row/>"}),
+        "unknown encoding.xlsx": workbook(sheets, parts={"a.xml": '<?xml version="1.0" encoding="none"?><a/>'}),
+        "no sheet part.xlsx": workbook(sheets, parts={"xl/_rels/workbook.xml.rels": "<Relationships/>"}),
+        "no main part.xlsx": workbook(sheets, parts={"_rels/.rels": "<Relationships/>"}),
         "overwritten.xlsx": GAS_RETURN[:300] + bytes(20) + GAS_RETURN[320:],
     }
     data_dir = write_tables(tmp_path, inbox_objects=inbox_rows({**damaged, "sound.xlsx": workbook(sheets)}))
     assert_same_rows(workbooks.workbook_cells(spark, data_dir).select("file_path"), [("sound.xlsx",)])
 
 
+def test_a_bad_cell_costs_only_itself_and_a_far_date_stays_a_number(spark, tmp_path):
+    """The damage is made up for the test."""
+    stored = [("", "1,5"), ('t="s"', "9"), ('t="s"', "-1"), ('t="b"', "2"), ('t="d"', "soon"), ('t="?"', "1")]
+    bad = {f"B{row}": Raw(kind, f"<v>{text}</v>") for row, (kind, text) in enumerate(stored, start=2)}
+    places = '<row r="x"><c r="A2&quot;"><v>1</v></c><c r="C2"><v>2</v></c></row>'
+    content = workbook({"one": {"A2": "kept", **bad, "A9": styled(3_500_000, DATE)}, "two": places})
+    found = workbooks.workbook_cells(spark, write_tables(tmp_path, inbox_objects=inbox_rows({"a.xlsx": content})))
+    expected = [("A2", "string", None), ("A9", "number", 3_500_000.0), ("C2", "number", 2.0)]
+    assert_same_rows(found.select("address", "value_type", "number_value"), expected)
+
+
+def test_a_workbook_that_expands_a_thousandfold_stops_no_other(spark, tmp_path):
+    flood = {f"A{row}": Raw('t="s"', "<v>0</v>") for row in range(3, 2502)} | {"A2": "x" * 32_000}
+    objects = {"a.xlsx": workbook({"flood": flood, "sound": {"A2": 1}}), "b.xlsx": workbook({"flood": flood, "-": {}})}
+    data_dir = write_tables(tmp_path, inbox_objects=inbox_rows({**objects, "c.xlsx": GAS_RETURN}))
+    assert len(objects["a.xlsx"]) * 1000 < 2500 * 32_000
+
+    cells = workbooks.workbook_cells(spark, data_dir).where("file_path = 'b.xlsx'")
+    assert cells.selectExpr("count(*)", "sum(length(text_value))").first() == (2500, 2500 * 32_000)
+    assert max(part.cell_bytes for part in workbooks._in_pieces(objects["b.xlsx"])) < 5 << 20
+
+    commit = ingest_objects(Warehouse(spark, tmp_path / "warehouse"), read_table(spark, data_dir, "inbox_objects"))
+    rejects = commit.rows("rejects").select("file_path", "sheet_name", "reason")
+    oversized = [("a.xlsx", "flood", "oversized_sheet"), ("b.xlsx", None, "oversized")]
+    assert_same_rows(rejects, [*oversized, ("c.xlsx", "Leer", "empty_sheet")])
+    assert commit.row_counts["staged_sheets"] == 1 + 3
+
+
+def test_a_payload_cannot_break_out_of_its_check(spark, tmp_path):
+    """The damage is made up for the test."""
+    tails = [",null]} junk", '],"items":[{"A2":2}', ',null],"x":[1', ",{}]}", ",null", ""]
+    staged = [(number, 1, "tab", None, '{"A2":1}' + tail) for number, tail in enumerate(tails)]
+    data_dir = write_tables(tmp_path, staged_sheets=[*staged, (8, 2, None, None, '[{"a":"1"}],null]} junk')])
+    assert_same_rows(staging.staged_sheet_scan(spark, data_dir).select("staged_id"), [(5,)])
+    rows = read_table(spark, data_dir, "staged_sheets")
+    assert_same_rows(rows.where(is_sound("json_data")).select("id"), [(5,)])
+    assert staging.csv_payloads(rows).isEmpty()
+
+
 def test_csv_records_match_brute_force(spark, data_dir):
     expected = [
         (upload.file_path, record_no, column_no, name, value)
