@@ -18,6 +18,7 @@ from formflow.operators.layouts import OTHER, KeyRange, Layouts
 from formflow.plans.transform import INPUT_TABLES, staged_workbook_sheets, stored_layouts
 from formflow.schemas import GAS
 from formflow.sources.staging import with_files
+from formflow.storage.scratch import materialize
 from formflow.storage.warehouse import Commit, Warehouse, append
 
 _MONTHLY_COLUMNS = ["staged_id", "file_data_id", "jahr", "monat", "key_data", "value_data"]
@@ -85,7 +86,7 @@ def load_monthly_switching(spark: SparkSession, data_dir: str, warehouse_dir: st
 def load_grid_level_quantities(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the 14 records of each grid level sheet, and return them with the id of their staged row."""
     warehouse = Warehouse.starting_from(spark, data_dir, ["staged_sheets", "file_registry"], warehouse_dir)
-    records = staged_facts(warehouse, GRID_LEVEL)
+    records = materialize(staged_facts(warehouse, GRID_LEVEL))
     warehouse.commit(append(GRID_LEVEL.table, records))
     return records
 

@@ -14,6 +14,7 @@ from formflow.operators.figures import success_files
 from formflow.operators.forms import (
     BALANCE,
     FACT_TABLES,
+    FORM_SHEETS,
     FORMS,
     LOAD_YEAR,
     MONTHLY_FORMS,
@@ -25,12 +26,12 @@ from formflow.operators.forms import (
     per_target,
     rows_and_repeats,
 )
-from formflow.operators.joins import look_up
+from formflow.operators.joins import look_up, new_to, touched_by
 from formflow.plans.stored import monthly_facts
 from formflow.plans.transform import INPUT_TABLES, staged_workbook_sheets, stored_layouts
-from formflow.quality.sheets import sheet_routes
-from formflow.schemas import GAS, SUCCESS, UNKNOWN
-from formflow.sources.staging import with_cell_texts, with_files
+from formflow.quality.sheets import with_routes
+from formflow.schemas import GAS, REGISTRY_KEY, SUCCESS, UNKNOWN
+from formflow.sources.staging import files_of, with_cell_texts, with_files
 from formflow.storage.scratch import Scratch, materialize
 from formflow.storage.warehouse import Warehouse, append, replace, retract, upsert
 
@@ -55,15 +56,16 @@ def correct_energy(warehouse: Warehouse, reload: Sequence[str] = (SUCCESS,)) ->
     sheets = staged_workbook_sheets(warehouse, *MONTHLY_SHEETS)
     layouts = stored_layouts(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        misfiled = misfiled_gas_returns(sheets, warehouse.read("file_registry"))
+        misfiled = scratch.store(misfiled_gas_returns(sheets, warehouse.read("file_registry")))
         corrected = scratch.store(_with_load_year(warehouse, misfiled, "id").withColumn("energy", F.lit(GAS)))
         reloaded = corrected.where(F.col("file_events").isin(*reload))
-        changes = [upsert("file_registry", corrected, ["id"])]
+        changes = [upsert("file_registry", corrected, REGISTRY_KEY)]
         for form in MONTHLY_FORMS:
             facts = form_facts(form, with_files(sheets, reloaded), layouts, F.col("load_year"))
             changes += [retract(form.table, reloaded.selectExpr("id AS file_data_id")), append(form.table, facts)]
         corrected = warehouse.commit(*changes).rows("file_registry")
-    facts = monthly_facts(warehouse).join(corrected.selectExpr("id AS file_data_id"), "file_data_id", "left_semi")
+    ids = corrected.selectExpr("id AS file_data_id")
+    facts = touched_by(monthly_facts(warehouse, ids), ids, ids.columns)
     return facts.select("staged_id", "file_data_id", "sheet_name", "jahr", "monat", "key_data", "value_data")
 
 
@@ -74,15 +76,18 @@ def restore_tab_names(warehouse: Warehouse) -> DataFrame:
     not Success get their facts when they are transformed. Returns each renamed row and its new ``fact_rows``.
     """
     staged = warehouse.read("staged_sheets")
-    routes = sheet_routes(staged).selectExpr("staged_id AS id", "near_miss AS target").dropna()
     names = F.create_map(*(F.lit(word) for form in FORMS for word in (form.target, form.sheet_name)))
-    near_misses = staged.join(routes, "id").withColumnRenamed("sheet_name", "old_name")
-    near_misses = near_misses.withColumn("sheet_name", F.element_at(names, F.col("target")))
+    near_misses = (
+        with_routes(staged.where(~F.col("sheet_name").isin(*FORM_SHEETS)))
+        .where("near_miss IS NOT NULL")
+        .withColumnsRenamed({"sheet_name": "old_name", "near_miss": "target"})
+        .withColumn("sheet_name", F.element_at(names, F.col("target")))
+    )
     with Scratch(warehouse.spark) as scratch:
-        missing = scratch.store(near_misses.join(staged, ["file_id", "sheet_name"], "left_anti"))
+        missing = scratch.store(new_to(staged, scratch.store(near_misses), ["file_id", "sheet_name"]))
         firsts = missing.where(is_sound("json_data")).groupBy("file_id", "target").agg(F.expr("min(id) AS id"))
         chosen = missing.join(firsts, "id", "left_semi").withColumnRenamed("id", "staged_id")
-        registered = with_files(chosen, warehouse.read("file_registry"))
+        registered = scratch.store(with_files(chosen, files_of(warehouse, missing)))
         renamed = materialize(_with_load_year(warehouse, registered, "file_id"))
 
     layouts = stored_layouts(warehouse)
@@ -97,7 +102,8 @@ def restore_tab_names(warehouse: Warehouse) -> DataFrame:
 
 def _with_load_year(warehouse: Warehouse, files: DataFrame, id_column: str) -> DataFrame:
     """Add the ``load_year`` that each file's facts already have, so that a repair never moves them to another year."""
-    facts = monthly_facts(warehouse).groupBy(F.col("file_data_id").alias(id_column))
+    ids = files.selectExpr(f"{id_column} AS file_data_id")
+    facts = touched_by(monthly_facts(warehouse, ids), ids, ids.columns).groupBy(F.col("file_data_id").alias(id_column))
     return files.join(facts.agg(F.expr("max(jahr) AS load_year")), id_column, "left").fillna(LOAD_YEAR, "load_year")
 
 

@@ -111,7 +111,7 @@ def file_families(registry: DataFrame) -> DataFrame:
     first_of_name = registry.groupBy("file_name").agg(F.expr("min(id) AS node"))
     files = materialize(look_up(registry, first_of_name, "file_name").select("id", "node", "hash", "file_events"))
     components = connected_components(edges_from_shared_values(files.selectExpr("node", "hash AS link")))
-    members = files.join(components, "node", "left").selectExpr("*", "coalesce(component, node) AS family_id")
+    members = look_up(files, components, "node", "left").selectExpr("*", "coalesce(component, node) AS family_id")
     families = members.groupBy("family_id").agg(
         F.expr("count(*) AS family_size"),
         F.expr("count(DISTINCT hash) AS content_count"),
@@ -134,7 +134,7 @@ def company_identities(staged: DataFrame, registry: DataFrame) -> DataFrame:
     claims = with_files(heads, registry).select(operator_code("file_name").alias("node"), *cleaned)
     claims = materialize(claims.distinct())
     links = claims.selectExpr("node", "explode(array_compact(array('number:' || number, 'name:' || name))) AS link")
-    members = claims.join(connected_components(edges_from_shared_values(links)), "node", "left").selectExpr(
+    members = look_up(claims, connected_components(edges_from_shared_values(links)), "node", "left").selectExpr(
         "node AS operator_code", "coalesce(component, node) AS identity_code", "name"
     )
     identities = members.groupBy("identity_code").agg(

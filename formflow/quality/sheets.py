@@ -19,7 +19,7 @@ from formflow.operators.forms import (
     REGISTRATION_CELL,
     TITLE_CELL,
 )
-from formflow.operators.joins import look_up
+from formflow.operators.joins import broadcast_if_small, look_up
 from formflow.operators.layouts import VARIANT, Layouts, with_variant
 from formflow.schemas import UNKNOWN
 from formflow.sources.staging import named_sheets, registered_sheets, with_cell_texts, with_cells
@@ -35,8 +35,8 @@ def read_monthly_forms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, L
     return registered_sheets(staged, registry, *MONTHLY_SHEETS), Layouts(ranges)
 
 
-def sheet_routes(staged: DataFrame) -> DataFrame:
-    """The transform that takes each staged row, and for an unrouted one the form that its name nearly has."""
+def with_routes(staged: DataFrame) -> DataFrame:
+    """Add the ``route`` that takes each staged row, and for an unrouted one the form that is its ``near_miss``."""
     name, loose_name = F.col("sheet_name"), F.col("loose_name")
     route = F.coalesce(
         F.when(name.isNull(), "csv"),
@@ -44,18 +44,14 @@ def sheet_routes(staged: DataFrame) -> DataFrame:
         F.lit("unrouted"),
     )
     near_miss = F.coalesce(*(F.when(loose_name.startswith(form.sheet_name.lower()), form.target) for form in FORMS))
-    return staged.withColumn("loose_name", F.lower(F.ltrim(composed(name)))).select(
-        F.expr("id AS staged_id"),
-        "file_id",
-        "sheet_name",
-        route.alias("route"),
-        F.when(route == "unrouted", near_miss).alias("near_miss"),
-    )
+    loose = staged.withColumn("loose_name", F.lower(F.ltrim(composed(name))))
+    return loose.withColumns({"route": route, "near_miss": F.when(route == "unrouted", near_miss)}).drop("loose_name")
 
 
 def route_by_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each staged row goes, and which forms are missed only because a tab was slightly renamed."""
-    return sheet_routes(read_table(spark, data_dir, "staged_sheets"))
+    routed = with_routes(read_table(spark, data_dir, "staged_sheets"))
+    return routed.selectExpr("id AS staged_id", "file_id", "sheet_name", "route", "near_miss")
 
 
 def form_headers(sheets: DataFrame) -> DataFrame:
@@ -116,6 +112,7 @@ def drifted_labels(sheets: DataFrame, layouts: Layouts) -> DataFrame:
         .groupBy("energy", "key_data")
         .agg(F.expr("min(struct(rarity, found_label)).found_label AS usual_label"))
     )
+    usual = broadcast_if_small(materialize(usual))
     drifted = look_up(found, usual, ["energy", "key_data"]).where("NOT found_label <=> usual_label")
     return drifted.selectExpr(
         "staged_id",

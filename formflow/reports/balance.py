@@ -18,6 +18,7 @@ from formflow.operators.figures import (
 )
 from formflow.schemas import ELECTRICITY_DELIVERY, GAS_DELIVERY
 from formflow.sources.tables import read_tables
+from formflow.storage.scratch import materialize
 
 PERIODS = {
     **{str(month): [month] for month in MONTHS},
@@ -97,7 +98,7 @@ def balance_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreported_stretches(facts: DataFrame, registry: DataFrame) -> DataFrame:
     """Runs of months without a figure, from each series' first month to the latest month of any series."""
-    months = (
+    months = materialize(
         reported(facts)
         .join(file_operators(success_files(registry)), "file_data_id")
         .selectExpr(*SERIES, "12 * int(jahr) + int(monat) - 1 AS month")
