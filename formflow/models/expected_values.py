@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from formflow.operators.figures import FIGURE, LINE, SERIES, count_of_months, file_operators, reported
 from formflow.operators.forms import BALANCE, facts_dated_by_title
+from formflow.operators.joins import look_up
 from formflow.operators.layouts import Layouts
 from formflow.reports.balance import read_balance_lines
 from formflow.schemas import GAS_DELIVERY
@@ -37,15 +38,16 @@ _LARGEST_SURPRISE = 3
 _TREND_DAMPING = 0.5
 
 
-def with_expected(lines: DataFrame) -> DataFrame:
+def with_expected(lines: DataFrame, min_figures: int = MIN_FIGURES) -> DataFrame:
     """Add the twelve ``expected`` values of each line, learned from ``figures`` alone.
 
-    Series with fewer than ``MIN_FIGURES`` help to fit their network but are not returned.
+    Series with fewer than ``min_figures`` help to fit their network but are not returned.
     """
     # The gas keys are those from gas deliveries upwards.
     networks = lines.selectExpr("*", f"int(key_data) >= {GAS_DELIVERY} AS is_gas")
     schema = f"{networks.schema.toNullable().toDDL()}, expected ARRAY<DOUBLE>"
-    return networks.groupBy("operator_code", "is_gas").applyInArrow(_fit_network, schema).drop("is_gas")
+    fitted = networks.groupBy("operator_code", "is_gas").applyInArrow(lambda own: _fit_network(own, min_figures), schema)
+    return fitted.drop("is_gas")
 
 
 def forecasts(lines: DataFrame) -> DataFrame:
@@ -103,25 +105,35 @@ def impute_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputations(read_balance_lines(spark, data_dir))
 
 
-def excessive_facts(facts: DataFrame, history: DataFrame, factor: float = EXCESS_FACTOR) -> DataFrame:
-    """The facts, which have an ``operator_code``, that are ``factor`` times what their history leads one to expect."""
+def judge_facts(facts: DataFrame, history: DataFrame, factor: float = EXCESS_FACTOR) -> DataFrame:
+    """Every finite fact, which has an ``operator_code``, with its ``expected_value`` and a ``verdict``.
+
+    A value is 'excessive' if it is ``factor`` times as large as expected, 'unexpected' if its series is usually 0
+    and it is not, and otherwise 'plausible'. One earlier figure is enough to judge by; with none it has 'no_history'.
+    """
     facts = materialize(reported(facts))
     lines = history.select(*LINE, "figures").join(facts.select(*LINE).distinct(), LINE, "full")
-    expected = with_expected(lines.withColumn("figures", F.expr(f"coalesce(figures, {_BLANK_YEAR})")))
-    compared = facts.join(expected, LINE).selectExpr(
+    expected = with_expected(lines.withColumn("figures", F.expr(f"coalesce(figures, {_BLANK_YEAR})")), min_figures=1)
+    compared = look_up(facts, expected, LINE, "left").selectExpr(
         "staged_id", "file_data_id", *FIGURE, "value_data", "get(expected, int(monat) - 1) AS expected_value"
     )
-    return compared.where(f"abs(try_divide(value_data, expected_value)) >= {factor}")
+    return compared.selectExpr(
+        "*",
+        f"""CASE WHEN expected_value IS NULL THEN 'no_history'
+                 WHEN expected_value = 0 THEN if(value_data = 0, 'plausible', 'unexpected')
+                 WHEN abs(value_data / expected_value) >= {factor} THEN 'excessive'
+                 ELSE 'plausible' END AS verdict""",
+    )
 
 
 def incoming_plausibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find staged balance values far above their operator's usual ones, so that they can be queried in time."""
+    """Compare each staged balance value with its operator's usual ones, so that errors can be queried in time."""
     staged, registry, ranges = read_tables(spark, data_dir, "staged_sheets", "file_registry", "form_layouts")
     facts = facts_dated_by_title(registered_sheets(staged, registry, BALANCE.sheet_name), Layouts(ranges))
-    return excessive_facts(facts.join(file_operators(registry), "file_data_id"), read_balance_lines(spark, data_dir))
+    return judge_facts(facts.join(file_operators(registry), "file_data_id"), read_balance_lines(spark, data_dir))
 
 
-def _fit_network(lines: pa.Table) -> pa.Table:
+def _fit_network(lines: pa.Table, min_figures: int) -> pa.Table:
     keys, key_of_line = np.unique(lines["key_data"].to_numpy(), return_inverse=True)
     years, year_of_line = np.unique(lines["jahr"].cast(pa.int32()).to_numpy(), return_inverse=True)
     figures = np.full((len(keys), len(years), 12), np.nan)
@@ -136,7 +148,7 @@ def _fit_network(lines: pa.Table) -> pa.Table:
         levels = _median((figures / activity).reshape(len(keys), -1))
         expected = np.nan_to_num(levels[key_of_line, None] * activity[year_of_line])
 
-    long_enough = np.isfinite(by_month).sum(axis=1) >= MIN_FIGURES
+    long_enough = np.isfinite(by_month).sum(axis=1) >= min_figures
     column = pa.ListArray.from_arrays(np.arange(len(lines) + 1) * 12, expected.ravel())
     return lines.append_column("expected", column).filter(long_enough[key_of_line])
 

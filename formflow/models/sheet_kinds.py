@@ -2,22 +2,20 @@
 
 Both classifiers are naive Bayes over the captions of a sheet and the columns that hold numbers. A quarter
 of the labelled files is kept out of training by content hash, so that copies of a file never stand on
-both sides and every run shows its own accuracy.
+both sides and every run shows its own accuracy. The model is a table of token counts, of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formflow.functions.payloads import cell_text
 from formflow.operators.forms import FORMS, MONTHLY_SHEETS
+from formflow.operators.joins import look_up
 from formflow.schemas import ELECTRICITY, GAS, UNKNOWN
 from formflow.sources.staging import registered_sheets, with_cells
 from formflow.sources.tables import read_tables
@@ -27,11 +25,13 @@ OTHER_KIND = "other"
 # The tabs of the template that are not loaded: cover, outages and notes.
 OTHER_SHEETS = ("Deckblatt", "MM_Ausfall", "Notizen")
 
-_VOCABULARY = 1 << 15
-_CAPTION_SHARE = 0.2
+# The hundreds of supplier rows in a large return would drown the few captions that tell the energies apart.
+CAPTION_SHARE = 0.2
+
+_SMOOTHING = 0.1
 _SPLIT = "CASE WHEN label IS NULL THEN 'predict' WHEN hash RLIKE '^[0-3]' THEN 'test' ELSE 'train' END AS data_split"
-# A caption counts with its place and by its words, which survive an inserted row. The token 'sheet' keeps
-# the vocabulary from being empty.
+# A caption counts with its place and by its words, which survive an inserted row. With the token 'sheet',
+# every sheet has at least one that is known.
 _TOKENS = r"""array_distinct(array_append(flatten(transform(map_entries(texts), cell -> if(
     cell.value IS NULL,
     array('number in ' || trim(TRAILING '0123456789' FROM cell.key)),
@@ -51,36 +51,41 @@ def taught_labels(examples: DataFrame) -> dict[str, int]:
     return dict(sorted(examples.where("data_split = 'train'").groupBy("label").count().collect()))
 
 
-def with_probabilities(examples: DataFrame, labels: Sequence[str], min_sheets: float = 2) -> DataFrame:
-    """Add ``probabilities``, one for each of the two or more taught ``labels``.
+def with_probabilities(examples: DataFrame, sheet_counts: Mapping[str, int], min_sheets: float = 1) -> DataFrame:
+    """Add ``probabilities``, one for each of the two or more ``taught_labels``.
 
-    Only tokens that occur in ``min_sheets`` training sheets are evidence.
+    Every token that occurs in ``min_sheets`` training sheets is evidence, by default all.
     """
-    training = examples.where("data_split = 'train'")
-    training = training.withColumn("label", F.array_position(F.lit(list(labels)), F.col("label")) - 1)
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=max(min_sheets, 2), vocabSize=_VOCABULARY),
-        NaiveBayes(smoothing=0.1, predictionCol="", probabilityCol=""),
+    columns = {f"label{place}": label for place, label in enumerate(sheet_counts)}
+    tokens = examples.selectExpr("staged_id", "label", "data_split", "explode(tokens) AS token")
+    per_token = tokens.where("data_split = 'train'").groupBy("token")
+    counts = per_token.agg(*(F.count_if(F.col("label") == label).alias(name) for name, label in columns.items()))
+    counts = materialize(counts.where(f"{' + '.join(columns)} >= {min_sheets}"))
+    totals = counts.agg(*(F.sum(F.col(name) + _SMOOTHING) for name in columns)).first()
+
+    # Decimals add up to the same in any order, so equal sheets get equal scores.
+    scores = [
+        F.sum(F.log((F.col(name) + _SMOOTHING) / total).cast("decimal(8,5)")) + math.log(sheet_counts[label])
+        for (name, label), total in zip(columns.items(), totals)
     ]
-    scored = Pipeline(stages=stages).fit(training).transform(examples)
+    scored = look_up(tokens, counts, "token").groupBy("staged_id").agg(F.array(*scores).alias("scores"))
     # A sheet's tokens are far from independent. Damping by their number keeps doubt visible.
-    odds = "transform(scores, score -> exp((score - array_max(scores)) / sqrt(size(tokens)))) AS odds"
+    odds = "transform(scores, score -> exp((score - array_max(scores)) / sqrt(token_count))) AS odds"
     shares = "transform(odds, odd -> odd / aggregate(odds, 0D, (total, next) -> total + next)) AS probabilities"
-    return (
-        scored.withColumn("scores", vector_to_array("rawPrediction"))
-        .selectExpr("*", odds)
-        .selectExpr(*examples.columns, shares)
-    )
+    described = examples.selectExpr("* EXCEPT (tokens)", "size(tokens) AS token_count")
+    return described.join(scored, "staged_id").selectExpr("*", odds).selectExpr(*described.columns, shares)
+
 
+def predict_energies(sheets: DataFrame, caption_share: float = CAPTION_SHARE) -> DataFrame:
+    """Each file's ``gas_probability``: the mean over its sheets, or the share of gas if only one energy was taught.
 
-def predict_energies(sheets: DataFrame) -> DataFrame:
-    """Each file's ``gas_probability``: the mean over its sheets, or the share of gas if only one energy was taught."""
+    A token counts as part of a template if as many sheets have it as ``caption_share`` of those of the rarer energy.
+    """
     examples = labelled_examples(sheets, F.expr(f"nullif(energy, '{UNKNOWN}')"))
     sheet_counts = taught_labels(examples)
     labels = list(sheet_counts)
     if len(labels) > 1:
-        # The hundreds of supplier rows in a large return would drown the few captions that tell the energies apart.
-        scored = with_probabilities(examples, labels, min_sheets=_CAPTION_SHARE * min(sheet_counts.values()))
+        scored = with_probabilities(examples, sheet_counts, min_sheets=caption_share * min(sheet_counts.values()))
         scored = scored.withColumn("gas", F.get("probabilities", labels.index(GAS)))
     else:
         scored = examples.withColumn("gas", F.lit(float(labels == [GAS]) if labels else 0.5))
@@ -103,9 +108,10 @@ def predict_forms(sheets: DataFrame) -> DataFrame:
     kinds = {form.sheet_name: form.target for form in FORMS} | dict.fromkeys(OTHER_SHEETS, OTHER_KIND)
     known = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
     examples = labelled_examples(sheets, F.try_element_at(known, "sheet_name"))
-    labels = list(taught_labels(examples))
+    sheet_counts = taught_labels(examples)
+    labels = list(sheet_counts)
     if len(labels) > 1:
-        scored = with_probabilities(examples, labels)
+        scored = with_probabilities(examples, sheet_counts)
     else:
         scored = examples.withColumn("probabilities", F.lit([float(len(labels))]))
     best = F.expr("int(array_position(probabilities, array_max(probabilities)))")
