@@ -13,7 +13,7 @@ from formflow.functions.numbers import finite_or_null
 from formflow.operators.figures import success_files
 from formflow.operators.forms import BALANCE, MONTHLY_FORMS, Form
 from formflow.sources.tables import read_tables
-from formflow.storage.targets import DatabaseTable, LoadReport
+from formflow.storage.targets import DatabaseTable, LoadReport, Target
 from formflow.storage.warehouse import Commit, Warehouse, append
 
 JDBC_SETTINGS = "spark.formflow.jdbc."
@@ -42,15 +42,25 @@ def trial_database(spark: SparkSession, table: str) -> DatabaseTable:
     return database
 
 
-def publish_facts(form: Form, facts: DataFrame, registry: DataFrame, database: DatabaseTable) -> LoadReport:
-    """Append a form's facts of Success files. NaN and infinities, which many databases refuse, become null."""
-    loaded = success_files(registry).selectExpr(f"id AS {form.file_column}")
-    rows = facts.drop("staged_id").join(loaded, form.file_column, "left_semi")
+def as_published(form: Form, facts: DataFrame) -> DataFrame:
+    """Facts without their link to staging. NaN and infinities, which many databases refuse, become null."""
+    rows = facts.drop("staged_id")
+    return rows.withColumn("value_data", finite_or_null("value_data")) if form in MONTHLY_FORMS else rows
+
+
+def append_facts(form: Form, rows: DataFrame, target: Target) -> LoadReport:
+    if not isinstance(target, DatabaseTable):
+        return target.append(rows)
     if form in MONTHLY_FORMS:
-        rows = rows.withColumn("value_data", finite_or_null("value_data"))
-        database = dataclasses.replace(database, options={**_TEXT_COLUMNS, **database.options})
+        target = dataclasses.replace(target, options={**_TEXT_COLUMNS, **target.options})
     # Inserts are the slow part, so every connection gets an equal share.
-    return database.append(rows.repartition(database.connections))
+    return target.append(rows.repartition(target.connections))
+
+
+def publish_facts(form: Form, facts: DataFrame, registry: DataFrame, target: Target) -> LoadReport:
+    """Append all of a form's facts of Success files. ``plans.delivery`` appends only those that are new."""
+    loaded = success_files(registry).selectExpr(f"id AS {form.file_column}")
+    return append_facts(form, as_published(form, facts).join(loaded, form.file_column, "left_semi"), target)
 
 
 def import_table(warehouse: Warehouse, table: str, database: DatabaseTable) -> Commit:
