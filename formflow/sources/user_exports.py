@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formflow.functions.delimited import field_at
+from formflow.functions.delimited import field_at, unique_names
 from formflow.functions.numbers import text_as_integer
 from formflow.sources.csv_files import explode_fields, parse_files
 from formflow.sources.inbox import read_inbox
@@ -17,6 +17,7 @@ from formflow.sources.tables import read_table
 SEPARATOR = ";"
 
 DataType = Literal["bigint", "double", "boolean", "string"]
+DATA_TYPES = get_args(DataType)
 
 
 class CsvColumn(NamedTuple):
@@ -56,11 +57,11 @@ def typed_records(
 ) -> DataFrame:
     """One row per record with ``file_path``, ``record_no`` and the declared columns, matched by heading.
 
-    A column that a file lacks is null. Of two columns with one heading the first counts.
+    A column that a file lacks is null. Repeated and empty headings are told apart as by ``unique_names``.
     """
     places = [F.array_position("header", column.heading) - 1 for column in columns]
     records = (
-        parse_files(files, separator)
+        _with_unique_headings(files, separator)
         .withColumn("places", F.array(*places).cast("array<int>"))
         .selectExpr("file_path", "places", "posexplode(records) AS (line, record)")
     )
@@ -101,7 +102,7 @@ def infer_column_types(files: DataFrame, separator: str = SEPARATOR) -> DataFram
 
 def infer_columns(files: DataFrame, separator: str = SEPARATOR, max_columns: int = 1000) -> list[CsvColumn]:
     """Columns for ``typed_records`` when none are declared: every heading, with a type that fits in all files."""
-    headings = explode_fields(parse_files(files, separator)).groupBy("column_name")
+    headings = explode_fields(_with_unique_headings(files, separator)).groupBy("column_name")
     typed = headings.agg(narrowest_type(), F.expr("min(column_no) AS place")).orderBy("place", "column_name")
     found = typed.take(max_columns + 1)
     if len(found) > max_columns:
@@ -112,3 +113,7 @@ def infer_columns(files: DataFrame, separator: str = SEPARATOR, max_columns: int
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A nullable type for every column of every user export."""
     return infer_column_types(read_table(spark, data_dir, "user_exports"))
+
+
+def _with_unique_headings(files: DataFrame, separator: str) -> DataFrame:
+    return parse_files(files, separator).withColumn("header", unique_names("header"))
