@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,18 @@ from formflow.models import expected_values, outliers, peer_groups, sheet_kinds
 from formflow.operators import layouts
 from formflow.operators.forms import FORMS, LOAD_YEAR
 from formflow.plans import archive as archiving
-from formflow.plans import current_balance, exchange, flow, meter_readings, polling, repairs, user_names
+from formflow.plans import (
+    csv_load,
+    current_balance,
+    delivery,
+    exchange,
+    flow,
+    meter_readings,
+    polling,
+    reconcile,
+    repairs,
+    user_names,
+)
 from formflow.plans.ingest import ingest_listed
 from formflow.plans.publish import configured_database, import_table, publish_facts
 from formflow.plans.transform import retry_failed, run_report, transform_pending
@@ -24,6 +36,8 @@ from formflow.sources import csv_files, staging, user_exports, workbooks
 from formflow.sources.inbox import list_inbox, read_inbox
 from formflow.sources.tables import read_table, read_tables
 from formflow.storage import filesystem
+from formflow.storage.reruns import rerun_if_overtaken
+from formflow.storage.scratch import Scratch
 from formflow.storage.targets import ParquetTable
 from formflow.storage.warehouse import Warehouse
 from formflow.streaming.inbox import stream_ingest, stream_load
@@ -96,6 +110,7 @@ UPKEEP = {
     "restore-tab-names": repairs.restore_tab_names,
     "backfill-years": repairs.backfill_switching_years,
     "purge-duplicates": repairs.purge_duplicates,
+    "repair-facts": reconcile.repair_facts,
 }
 
 
@@ -112,11 +127,13 @@ def poll(
     keep_listing: bool = False,
     and_ingest: bool = False,
 ) -> None:
-    """Archive content that is already loaded, and request ingest of new paths."""
+    """Archive content that is already loaded, and request ingest of new paths, or with --and-ingest do it."""
     tables = Warehouse(spark, warehouse, archive)
-    _print_counts(polling.poll(tables, inbox, keep_listing), "action")
     if and_ingest:
-        _print_counts(polling.ingest_requested(tables, inbox).rows("intake_log"), "outcome")
+        _print_counts(polling.poll_and_ingest(tables, inbox, keep_listing).rows("intake_log"), "outcome")
+    else:
+        with Scratch(spark) as scratch:
+            _print_counts(polling.poll(tables, inbox, keep_listing, scratch.store), "action")
 
 
 def ingest(
@@ -176,6 +193,31 @@ def load_names(
     print(user_names.load_user_names(spark, folder, table, contains, sort))
 
 
+def load_csv(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    column: str | None = None,
+    contains: str = "",
+    pattern: bool = False,
+    sort_by: str | None = None,
+    rename: str = "",
+    separator: str = user_exports.SEPARATOR,
+    database: bool = False,
+) -> None:
+    """Append CSV records with inferred types: those whose --column --contains a text; --rename 'old=new,...'."""
+    renames = dict(pair.split("=", 1) for pair in rename.split(",") if pair)
+    table = configured_database(spark, target) if database else ParquetTable(target)
+    options = csv_load.CsvLoad(column, contains, pattern, sort_by, renames, separator)
+    print(csv_load.load_csv(spark, folder, table, options))
+
+
+def publish_new(spark: SparkSession, warehouse: str, folder: str | None = None) -> None:
+    """Deliver the facts that have not arrived yet, to the database or to Parquet tables in a --folder."""
+    destination = delivery.parquet_destination(folder) if folder else partial(configured_database, spark)
+    print(delivery.publish_new(_existing(spark, warehouse), destination))
+
+
 def publish(spark: SparkSession, form: str, warehouse: str, database_table: str) -> None:
     """Append the loaded facts of one form to a database table."""
     facts, files = read_tables(spark, warehouse, TARGETS[form].table, "file_registry")
@@ -197,6 +239,11 @@ def upkeep(spark: SparkSession, task: str, warehouse: str) -> None:
     UPKEEP[task](_existing(spark, warehouse))
 
 
+def close_year(spark: SparkSession, warehouse: str, year: str) -> None:
+    """Drop the staged rows of a year's loaded files, once their facts are verified against them."""
+    _print_counts(reconcile.clear_year(_existing(spark, warehouse), year), "outcome")
+
+
 def compact(spark: SparkSession, warehouse: str, tables: list[str]) -> None:
     """Rewrite tables that many small commits have fragmented."""
     _existing(spark, warehouse).compact(*tables)
@@ -217,10 +264,13 @@ COMMANDS = (
     stream,
     removable,
     load_names,
+    load_csv,
+    publish_new,
     publish,
     take_over,
     export_staging,
     upkeep,
+    close_year,
     compact,
     report,
 )
@@ -238,7 +288,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("formflow").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    options.pop("command")(SparkSession.getActiveSession() or build_session(settings=settings), **options)
+    spark = SparkSession.getActiveSession() or build_session(settings=settings)
+    rerun_if_overtaken(partial(options.pop("command"), spark, **options))
 
 
 def _parser() -> argparse.ArgumentParser:
