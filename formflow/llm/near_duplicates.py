@@ -7,16 +7,17 @@ the prefix in all trees at once until the target recall is reached.
 
 No pair is ever a row. The branches with the same smallest member form a canopy, so a text travels once for all
 trees in which it meets the same partners. A large canopy is cut into tiles of bounded size, and a tile returns
-one row per text. Exact copies cost nothing extra; n distinct near copies of one text take n² comparisons, as
-counting their links must, spread evenly over the cluster.
+one row per text. Exact copies cost nothing extra. Counting the links among n distinct near copies takes n²
+comparisons, spread evenly over the cluster; finding only their class takes about n.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,7 +33,12 @@ _TEXT_OVERHEAD = 256
 
 
 def similarity_join(
-    docs: DataFrame, forest: Forest = Forest(), *, target_recall: float = 0.99999, block_shingles: int = 1 << 18
+    docs: DataFrame,
+    forest: Forest = Forest(),
+    *,
+    target_recall: float = 0.99999,
+    count_links: bool = True,
+    block_shingles: int = 1 << 18,
 ) -> DataFrame:
     """Per row: ``doc``, ``doc_id``, ``class_id``, ``n_links`` and ``is_first``.
 
@@ -40,6 +46,8 @@ def similarity_join(
     reach the forest's threshold. Every link is verified, so none is false. ``n_links`` counts a row's partners,
     exact copies and its own repeats included. A class is a set of rows connected by chains of links. It is named
     after its smallest id, the document that ``is_first``. A text without words has no links and is its own class.
+
+    Without ``count_links`` there is no ``n_links``, and texts that are known to be in one class are not compared.
     ``block_shingles`` bounds half of what a task compares at once and does not affect the result.
     """
     shortest = shortest_prefix(forest, target_recall)
@@ -53,16 +61,16 @@ def similarity_join(
         leaves = scratch.store(_sorted_tries(nodes, forest, shortest))
         candidates = scratch.store(nodes.drop("digest", "shingles").join(leaves.select("node").distinct(), "node"))
         texts = docs.select(document_key(), "text").join(candidates, "doc").dropDuplicates(["doc"]).drop("doc")
-        links = _ascend(leaves, scratch.store(texts), forest, target_recall, block_shingles, scratch)
+        search = _Search(leaves, scratch.store(texts), forest, count_links, block_shingles, scratch)
 
-        classes = scratch.store(_classes(nodes, links))
-        rows = signed.select("doc", "digest").join(classes, "digest", "left")
+        classes = scratch.store(_classes(nodes, search.ascend(target_recall)))
+        rows = look_up(signed.select("doc", "digest"), classes, "digest", "left")
         return materialize(
             rows.selectExpr(
                 "doc",
                 "doc.doc_id",
                 "coalesce(first, doc).doc_id AS class_id",
-                "coalesce(n_links, 0) AS n_links",
+                *["coalesce(n_links, 0) AS n_links"] * count_links,
                 "coalesce(first, doc) = doc AS is_first",
             )
         )
@@ -97,16 +105,74 @@ def _sorted_tries(nodes: DataFrame, forest: Forest, shortest: int) -> DataFrame:
     return leaves.mapInArrow(with_company, "path binary, node long, shingles long, deepest long")
 
 
-def _ascend(
-    leaves: DataFrame, texts: DataFrame, forest: Forest, target_recall: float, block_shingles: int, scratch: Scratch
-) -> DataFrame:
-    """The links of ever shorter prefixes, until they suggest that enough have been found."""
-    depth = forest.depth
-    links = scratch.store(_verify(_canopies(leaves, depth, block_shingles), texts, forest, depth, None))
-    while (shorter := _sufficient_depth(links, forest, depth, target_recall)) < depth:
-        more = _verify(_canopies(leaves, shorter, block_shingles), texts, forest, shorter, depth)
-        links, depth = links.unionByName(scratch.store(more)), shorter
-    return links
+@dataclass(frozen=True)
+class _Search:
+    """The stored tries and the texts of their leaves. Its results are rows of ``TILE_LINKS``."""
+
+    leaves: DataFrame
+    texts: DataFrame
+    forest: Forest
+    count_links: bool
+    block_shingles: int
+    scratch: Scratch
+
+    def ascend(self, target_recall: float) -> DataFrame:
+        """The links of ever shorter prefixes, until they suggest that enough have been found."""
+        depth = self.forest.depth
+        links = self._links_at(depth, None)
+        while (shorter := _sufficient_depth(links, self.forest, depth, target_recall)) < depth:
+            links, depth = links.unionByName(self._links_at(shorter, depth)), shorter
+        return links
+
+    def _links_at(self, depth: int, searched: int | None) -> DataFrame:
+        """The links between texts that share ``depth`` digits, but not the ``searched`` ones."""
+        members = self._in_blocks(_canopies(self.leaves, depth).withColumn("aside", F.lit(False)))
+        if not self.count_links:
+            members = self.scratch.store(members)
+            crowded = members.where("blocks > 2")
+            if not crowded.isEmpty():
+                # The leader's block meets all others first. Whoever that connects to the leader need not meet again.
+                probe = {"aside": F.expr("block <> pmod(xxhash64(leader), blocks)"), "trees": F.expr("-1L")}
+                stars = self._verify(self._in_blocks(crowded.withColumns(probe)), depth, None)
+                joined = stars.selectExpr("parent AS leader", "node", "true AS aside").distinct()
+                members = members.drop("aside").join(joined, ["leader", "node"], "left").fillna(False, "aside")
+                return stars.unionByName(self._verify(self._in_blocks(members), depth, searched))
+        return self._verify(members, depth, searched)
+
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """Give each member its ``block`` and the number of ``blocks``, from the first, that it must meet.
+
+        Members that are set ``aside`` fill the last blocks of their canopy and meet only the others.
+        """
+
+        def blocks_for(chosen: Column) -> Column:
+            weight = F.sum(F.when(chosen, F.col("shingles") + _TEXT_OVERHEAD))
+            return F.least(F.ceil(weight / self.block_shingles), F.count_if(chosen))
+
+        aside, columns = F.col("aside"), ["leader", "node", "shingles", "trees", "aside"]
+        sizes = members.groupBy("leader").agg(blocks_for(~aside).alias("open"), blocks_for(aside).alias("closed"))
+        return look_up(members, sizes, "leader").selectExpr(
+            *columns,
+            "if(aside, open, 0) + pmod(xxhash64(node), greatest(if(aside, closed, open), 1)) AS block",
+            "if(aside, open, open + closed) AS blocks",
+        )
+
+    def _verify(self, members: DataFrame, depth: int, searched: int | None) -> DataFrame:
+        """Send each text to the tiles that pair its block with those it must meet."""
+        forest = self.forest
+        tiles = (
+            members.where("blocks > 0")
+            .join(self.texts, "node")
+            .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+            .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        )
+
+        def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+            _, low, high = key
+            return verify_tile(tile, low == high, forest, depth, searched)
+
+        links = tiles.groupBy("leader", "low", "high").applyInArrow(compare, from_arrow_schema(TILE_LINKS))
+        return self.scratch.store(links)
 
 
 def _sufficient_depth(links: DataFrame, forest: Forest, searched: int, target_recall: float) -> int:
@@ -126,34 +192,17 @@ def _sufficient_depth(links: DataFrame, forest: Forest, searched: int, target_re
     return depths[-1]
 
 
-def _canopies(leaves: DataFrame, depth: int, block_shingles: int) -> DataFrame:
-    """``leader``, ``node``, the bit set of ``trees`` in which that leads its branch, and the leader's ``blocks``."""
+def _canopies(leaves: DataFrame, depth: int) -> DataFrame:
+    """``leader``, ``node``, its ``shingles``, and the bit set of ``trees`` in which that leads the node's branch."""
     branches = leaves.where(F.col("deepest") >= depth).selectExpr(
         f"substring(path, 1, {1 + DIGIT_BYTES * depth}) AS branch", "node", "shingles"
     )
     leaders = branches.groupBy("branch").agg(F.min("node").alias("leader"), F.count("*").alias("leaves"))
-    members = (
+    return (
         look_up(branches, leaders.where("leaves > 1"), "branch")
         .groupBy("leader", "node", "shingles")
         .agg(F.expr("bit_or(shiftleft(1L, ascii(string(substring(branch, 1, 1))))) AS trees"))
     )
-    blocks = F.ceil(F.sum(F.col("shingles") + _TEXT_OVERHEAD) / block_shingles)
-    return look_up(members, members.groupBy("leader").agg(F.least(blocks, F.count("trees")).alias("blocks")), "leader")
-
-
-def _verify(canopies: DataFrame, texts: DataFrame, forest: Forest, depth: int, searched: int | None) -> DataFrame:
-    """Send each text to the tiles that pair its block with every block of its canopy."""
-    tiles = (
-        canopies.join(texts, "node")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-    )
-
-    def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, low, high = key
-        return verify_tile(tile, low == high, forest, depth, searched)
-
-    return tiles.groupBy("leader", "low", "high").applyInArrow(compare, from_arrow_schema(TILE_LINKS))
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:

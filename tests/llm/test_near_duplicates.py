@@ -26,9 +26,9 @@ def joined(spark, texts: dict, *args, **options):
 def searched_depths(monkeypatch) -> list[int]:
     depths, canopies = [], near_duplicates._canopies
 
-    def recording(leaves, depth, block_shingles):
+    def recording(leaves, depth):
         depths.append(depth)
-        return canopies(leaves, depth, block_shingles)
+        return canopies(leaves, depth)
 
     monkeypatch.setattr(near_duplicates, "_canopies", recording)
     return depths
@@ -45,6 +45,24 @@ def test_a_large_group_is_cut_into_tiles_without_losing_or_doubling_a_link(spark
     assert searched_depths[0] == Forest().depth > searched_depths[-1]
 
 
+def test_classes_alone_take_few_comparisons_and_lose_no_member(spark, monkeypatch):
+    texts = {number: edited(prose(0, 150), 1, number) for number in range(400)}
+    texts |= {400 + number: edited(texts[number], 3 + number % 2, 400 + number) for number in range(12)}
+    sent, verify = [], near_duplicates._Search._verify
+
+    def counting(search, members, *depths):
+        sent[-1] += members.selectExpr("coalesce(sum(blocks), 0)").first()[0]
+        return verify(search, members, *depths)
+
+    monkeypatch.setattr(near_duplicates._Search, "_verify", counting)
+    for count_links in (True, False):
+        sent.append(0)
+        options = {"count_links": count_links, "block_shingles": 6000}
+        classes = similarity_join(documents(spark, texts.items()), Forest(depth=5), **options)
+        assert_same_rows(classes.select("doc_id", "class_id"), [row[:2] for row in similarity_classes(texts)])
+    assert sent[1] < sent[0] / 4
+
+
 def test_prefixes_stay_long_where_all_copies_are_close(spark, searched_depths):
     texts = {number: prose(number // 2, 300) + " end" * (number % 2) for number in range(100)}
     assert_same_rows(joined(spark, texts, target_recall=0.9999), similarity_classes(texts))
