@@ -70,8 +70,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known licences that each document consists of or carries a notice for."""
-    return scan_licences(read_documents(spark, data_dir))
+    """The known licences that each document consists of or carries a notice for, and where as ``licence:start:end``."""
+    return scan_licences(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "bigint(size(licences)) AS n_licences",
+        "array_join(licences, ',') AS licences",
+        "array_join(transform(matches, at -> concat_ws(':', at.licence, at.start, at.end)), ',') AS matches",
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

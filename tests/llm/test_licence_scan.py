@@ -21,9 +21,9 @@ def test_notices_are_found_by_spark_alone(spark, corpus_dir):
     found = by_id(result)
     for row in stored_rows(corpus_dir):
         lines = enumerate((row["text"] or "").split("\n"))
-        matches = [{"start": at, "end": at + 1, "licence": NOTICES[line]} for at, line in lines if line in NOTICES]
-        assert found[row["doc_id"]]["matches"] == matches
-        assert found[row["doc_id"]]["licences"] == sorted({match["licence"] for match in matches})
+        matches = {f"{NOTICES[line]}:{at}:{at + 1}": NOTICES[line] for at, line in lines if line in NOTICES}
+        assert found[row["doc_id"]]["matches"] == ",".join(matches)
+        assert found[row["doc_id"]]["licences"] == ",".join(sorted(set(matches.values())))
     assert not any(word in executed_plan(result) for word in ("Python", "Arrow", "RDD"))
 
 

@@ -13,7 +13,7 @@ NULL_RESULTS = {
     queries.document_languages: {"lang_pred": "und", "score": 0.0},
     queries.quality_sample: {"log_weight": 0.0},
     queries.near_duplicate_classes: {"class_id": 3, "n_links": 0},
-    queries.document_licences: {"licences": [], "matches": []},
+    queries.document_licences: {"n_licences": 0, "licences": "", "matches": ""},
     queries.quality_verdicts: {"n_words": 0, "base_failed": True, "kept": False},
     queries.language_model_scores: {"n_tokens": 1, "n_known": 1},
     queries.deduplicated_lines: {"text": None, "n_removed": 0},
