@@ -58,7 +58,7 @@ class PitmanYor:
 class Sampler:
     """The priors of both levels, the sweeps that are thrown away, and the sweeps that are averaged."""
 
-    contexts: PitmanYor = PitmanYor(discount=0.9, strength=100.0)
+    contexts: PitmanYor = PitmanYor(discount=0.75, strength=1.0)
     parent: PitmanYor = PitmanYor(discount=0.7, strength=1.0)
     burn_in: int = 3
     samples: int = 3
