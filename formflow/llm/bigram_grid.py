@@ -2,19 +2,24 @@
 
 Tokens are 64-bit hashes, and the range of hashes is cut into ``side`` bands. A bigram belongs to the cell of its
 context's band and its word's band, so even the commonest word is spread over a whole row and column of cells.
-A block of documents sends one packet to each cell. Packets hold compressed arrays, in which a token takes about
-seven bytes, against some forty as a row of its own.
+A block of documents sends one packet to each cell. Packets hold compressed arrays, which take a fraction of the
+space and time of a row per token. Where the grid is so fine that they would be nearly empty, the bigrams first
+travel to the cells of a coarser grid and are gathered into new blocks there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formflow.llm.words import NON_SPACE, slices, split_words
 
@@ -23,6 +28,8 @@ END = np.uint64(1)
 PAIR_COLUMNS = "contexts binary, words binary, per_context binary, word_of binary"
 
 _BLOCK_TOKENS = 1 << 21
+# Up to this side, a block has five hundred bigrams or more for each cell.
+_DIRECT_SIDE = 64
 
 
 class Pairs(NamedTuple):
@@ -39,6 +46,15 @@ class Pairs(NamedTuple):
         return rows[self.context_of] * len(words) + columns[self.word_of]
 
 
+class _Uses(NamedTuple):
+    """Bigrams as they occur: each has a context, a word, and its owner's place in ``docs``."""
+
+    docs: pa.Array
+    contexts: np.ndarray
+    words: np.ndarray
+    owners: np.ndarray
+
+
 def pack(values: np.ndarray) -> bytes:
     """Non-negative integers, compressed byte plane by byte plane."""
     values = np.asarray(values)
@@ -82,79 +98,110 @@ def union(sorted_arrays: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def count_packets(texts: DataFrame, side: int) -> DataFrame:
-    """Per ``cell`` and block: the pairs of all texts, their ``customers`` in the ``learned`` ones, and all ``uses``."""
+    """Per ``cell`` and block: all pairs, their ``customers`` in the ``learned`` texts, and the number of ``uses``."""
 
-    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, tokens, lengths in _blocks(batches):
-            learned = docs["learned"].to_numpy().astype(np.int64)
-            yield pa.RecordBatch.from_pylist([
-                {**packet, "customers": pack(np.add.reduceat(learned[owners], firsts)), "uses": len(owners)}
-                for packet, firsts, owners in _cells(tokens, lengths, side)
-            ])
+    def packets(block: _Uses) -> pa.RecordBatch:
+        learned = block.docs.cast(pa.int64()).to_numpy()
+        return pa.RecordBatch.from_pylist([
+            {**packet, "customers": pack(np.add.reduceat(learned[owners], firsts)), "uses": len(owners)}
+            for packet, firsts, owners in _cells(block, side)
+        ])
 
-    schema = f"cell long, {PAIR_COLUMNS}, customers binary, uses long"
-    return texts.select("text", "learned").mapInArrow(packets, schema)
+    return _per_block(texts.selectExpr("text", "learned AS doc"), side, packets, "customers binary, uses long")
 
 
 def use_packets(texts: DataFrame, side: int) -> DataFrame:
     """Per ``cell`` and block: the distinct pairs, their ``uses``, and for each use its ``owners`` place in ``docs``."""
 
-    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, tokens, lengths in _blocks(batches):
-            rows, present = [], []
-            for packet, firsts, owners in _cells(tokens, lengths, side):
-                present.append(union([owners]))
-                uses = np.diff(firsts, append=len(owners))
-                rows.append({**packet, "uses": pack(uses), "owners": pack(_places(owners, present[-1]))})
-            offsets = pa.array(np.cumsum([0, *map(len, present)]), pa.int32())
-            keys = docs["doc"].combine_chunks().take(np.concatenate(present))
-            yield pa.RecordBatch.from_pylist(rows).append_column("docs", pa.ListArray.from_arrays(offsets, keys))
-
-    key = texts.schema["doc"].dataType.simpleString()
-    schema = f"cell long, {PAIR_COLUMNS}, uses binary, owners binary, docs array<{key}>"
-    return texts.select("text", "doc").mapInArrow(packets, schema)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """The other columns, the tokens and the token counts of whole texts, some two million tokens at a time."""
-    docs, tokens, lengths = [], [], []
-
-    def flush() -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        block = pa.Table.from_batches(docs), np.concatenate(tokens), np.concatenate(lengths)
-        del docs[:], tokens[:], lengths[:]
-        return block
-
-    for batch in batches:
-        for first, texts in slices(batch["text"]):
-            words = split_words(texts, NON_SPACE)
-            docs.append(batch.drop_columns("text").take(np.arange(first, first + len(texts))))
-            tokens.append(np.insert(words.hashes, words.bounds[1:], END))
-            lengths.append(np.diff(words.bounds) + 1)
-            if sum(map(len, tokens)) >= _BLOCK_TOKENS:
-                yield flush()
-    if docs:
-        yield flush()
-
-
-def _cells(tokens: np.ndarray, lengths: np.ndarray, side: int) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
-    """Per cell: its packed pairs, each pair's first use, and the text of every use."""
-    vocabulary, ids = np.unique(tokens, return_inverse=True)
-    size = len(vocabulary)
-    bands = ((vocabulary >> 32) * side >> 32).view(np.int64)
-    # Bands ascend with the vocabulary, so this order keeps each cell together and sorts the pairs within it.
-    keys = (bands[ids] * size + np.roll(ids, 1)) * size + ids
-    owners = np.arange(len(lengths), dtype=np.int32).repeat(lengths)[np.argsort(keys)]
+    def packets(block: _Uses) -> pa.RecordBatch:
+        rows, present = [], []
+        for packet, firsts, owners in _cells(block, side):
+            present.append(union([owners]))
+            uses = np.diff(firsts, append=len(owners))
+            rows.append({**packet, "uses": pack(uses), "owners": pack(_places(owners, present[-1]))})
+        offsets = pa.array(np.cumsum([0, *map(len, present)]), pa.int32())
+        docs = pa.ListArray.from_arrays(offsets, block.docs.take(np.concatenate(present)))
+        return pa.RecordBatch.from_pylist(rows).append_column("docs", docs)
+
+    columns = f"uses binary, owners binary, docs array<{texts.schema['doc'].dataType.simpleString()}>"
+    return _per_block(texts.select("text", "doc"), side, packets, columns)
+
+
+def _per_block(texts: DataFrame, side: int, packets: Callable[[_Uses], pa.RecordBatch], columns: str) -> DataFrame:
+    """Apply ``packets`` to blocks that together hold every bigram of the texts once."""
+
+    def direct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(packets, _blocks(uses for batch in batches for uses in _read_texts(batch)))
+
+    def relayed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrivals = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for _, same_cell in groupby(arrivals, lambda packet: packet["cell"][0]):
+            yield from map(packets, _blocks(map(_read_packet, same_cell)))
+
+    schema = f"cell long, {PAIR_COLUMNS}, {columns}"
+    if side <= _DIRECT_SIDE:
+        return texts.mapInArrow(direct, schema)
+    # Each coarse cell is shared among several tasks, as one bigram may make up a large part of the corpus.
+    coarse = use_packets(texts, math.isqrt(side)).withColumn("share", F.spark_partition_id() % side)
+    return coarse.repartition("cell", "share").sortWithinPartitions("cell").mapInArrow(relayed, schema)
+
+
+def _read_texts(batch: pa.RecordBatch) -> Iterator[_Uses]:
+    for first, texts in slices(batch["text"]):
+        words, places = split_words(texts, NON_SPACE), np.arange(len(texts), dtype=np.int32)
+        tokens = np.insert(words.hashes, words.bounds[1:], END)
+        owners = places.repeat(np.diff(words.bounds) + 1)
+        yield _Uses(batch["doc"].take(first + places), np.roll(tokens, 1), tokens, owners)
+
+
+def _read_packet(packet: pa.RecordBatch) -> _Uses:
+    [row] = packet.drop_columns("docs").to_pylist()
+    pairs, uses = unpack_pairs(row), unpack(row["uses"])
+    contexts, words = pairs.contexts[pairs.context_of], pairs.words[pairs.word_of]
+    return _Uses(packet["docs"].flatten(), contexts.repeat(uses), words.repeat(uses), unpack(row["owners"]))
+
+
+def _blocks(parts: Iterable[_Uses]) -> Iterator[_Uses]:
+    """Join parts until they have some two million bigrams."""
+    held, docs, size = [], 0, 0
+
+    def joined() -> _Uses:
+        own_docs, *arrays = zip(*held)
+        held.clear()
+        return _Uses(pa.concat_arrays(own_docs), *map(np.concatenate, arrays))
+
+    for part in parts:
+        held.append(part._replace(owners=part.owners + docs))
+        docs, size = docs + len(part.docs), size + len(part.words)
+        if size >= _BLOCK_TOKENS:
+            yield joined()
+            docs, size = 0, 0
+    if held:
+        yield joined()
+
+
+def _cells(block: _Uses, side: int) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+    """Per cell: its packed pairs, each pair's first use, and the owner of every use."""
+    keys, all_contexts = pd.factorize(block.contexts, sort=True)
+    ids, all_words = pd.factorize(block.words, sort=True)
+    height, width = len(all_contexts), len(all_words)
+    context_bands, word_bands = (((tokens >> 32) * side >> 32).view(np.int64) for tokens in (all_contexts, all_words))
+    # Bands ascend with the tokens, so this order keeps each cell together and sorts the pairs within it.
+    keys = (word_bands[ids] * height + keys) * width + ids
+    owners = block.owners[np.argsort(keys)]
     keys.sort()
 
-    band_starts = np.searchsorted(bands, np.arange(side))
-    bounds = np.append(np.searchsorted(keys, (np.arange(side)[:, None] * size + band_starts) * size), len(keys))
+    band_starts = np.searchsorted(context_bands, np.arange(side))
+    present = word_bands[_run_starts(word_bands)]
+    bounds = np.append(np.searchsorted(keys, (present[:, None] * height + band_starts) * width), len(keys))
     for place in np.flatnonzero(np.diff(bounds)):
-        word_band, context_band = divmod(int(place), side)
+        word_band, context_band = int(present[place // side]), int(place % side)
         own = slice(bounds[place], bounds[place + 1])
         firsts = _run_starts(keys[own])
-        context_ids, word_ids = np.divmod(keys[own][firsts] - word_band * size * size, size)
+        context_ids, word_ids = np.divmod(keys[own][firsts] - word_band * height * width, width)
         contexts, words = context_ids[_run_starts(context_ids)], union([word_ids])
-        pairs = Pairs(vocabulary[contexts], vocabulary[words], _places(context_ids, contexts), _places(word_ids, words))
+        places = _places(context_ids, contexts), _places(word_ids, words)
+        pairs = Pairs(all_contexts[contexts], all_words[words], *places)
         yield {"cell": context_band * side + word_band, **pack_pairs(pairs)}, firsts, owners[own]
 
 

@@ -13,7 +13,9 @@ import numpy as np
 EXACT_CUSTOMERS = 256
 
 
-def sample_tables(customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def sample_tables(
+    customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
     """The tables of each dish, given its ``customers`` and the ``weight`` of a new table for it."""
     tables = np.minimum(customers, 1)
     few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
