@@ -57,7 +57,8 @@ def find_contamination(
         hits = scratch.store(_verified(probed.select("doc", "n_words", F.inline("probes")).join(prefixes, "shingle")))
 
         covered = hits.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-        items = hits.join(item_windows, "window").groupBy("doc").agg(F.collect_set("item_id").alias("item_ids"))
+        occurring = hits.select("doc", "window").distinct().join(item_windows, "window")
+        items = occurring.groupBy("doc").agg(F.collect_set("item_id").alias("item_ids"))
         report = probed.drop("probes").join(covered.join(items, "doc"), "doc", "left").withColumns({
             "spans": F.coalesce(merged_ranges(F.col("ranges")), F.array()),
             "item_ids": F.sort_array(F.coalesce("item_ids", F.array())),
@@ -68,6 +69,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing."""
+    # Stored on their own, the few contaminated documents show their true size, and Spark can broadcast them.
     contaminated = materialize(find_contamination(docs, benchmark, **options).where("n_hit > 0").select("doc"))
     return docs.select(document_key(), whole_row()).join(contaminated, "doc", "left_anti").select("row.*")
 

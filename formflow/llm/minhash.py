@@ -60,7 +60,8 @@ def sign(texts: list[bytes], forest: Forest) -> pa.Array:
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
 
     # Multiplying by an odd number permutes the 32-bit values.
-    factors = np.random.default_rng(forest.seed).integers(1 << 32, size=forest.trees * forest.depth, dtype=np.uint32) | 1
+    random = np.random.default_rng(forest.seed)
+    factors = random.integers(1 << 32, size=forest.trees * forest.depth, dtype=np.uint32) | 1
     minima = np.zeros((len(texts), len(factors)), np.uint32)
     minima[sizes > 0] = np.transpose([np.minimum.reduceat(values * factor, starts) for factor in factors])
     labels = [row.tobytes() for row in scramble(minima).astype(f"<u{DIGIT_BYTES}")]

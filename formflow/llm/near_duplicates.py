@@ -78,7 +78,7 @@ def similarity_join(
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), **options) -> DataFrame:
     """One row of each class of ``similarity_join``: the first document, once even if its row is repeated."""
-    later = similarity_join(docs, forest, **options).where("NOT is_first").select("doc")
+    later = materialize(similarity_join(docs, forest, count_links=False, **options).where("NOT is_first").select("doc"))
     return distinct_documents(docs).join(later, "doc", "left_anti").select("row.*")
 
 
