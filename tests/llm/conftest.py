@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -45,3 +49,16 @@ def empty_dir(tmp_path_factory) -> str:
 def corpus_dir(request) -> str:
     """Runs a test on the sample corpus and again on the odd texts."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def result_of(spark, sample_dir, odd_dir, odd_texts_dir, empty_dir) -> Callable[[Callable, str], pa.Table]:
+    """A query's result in one of the folders. It runs on all four side by side, since each keeps hardly a core busy."""
+    folders = [sample_dir, odd_dir, odd_texts_dir, empty_dir]
+
+    @cache
+    def runs(query):
+        with ThreadPoolExecutor(len(folders)) as pool:
+            return {path: pool.submit(lambda at: query(spark.newSession(), at).toArrow(), path) for path in folders}
+
+    return lambda query, folder: runs(query)[folder].result()

@@ -47,8 +47,9 @@ def stored_rows(data_dir: str, table: str = "documents") -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def by_id(result: DataFrame) -> dict[int, dict]:
-    return {row["doc_id"]: row for row in result.toArrow().to_pylist()}
+def by_id(result: DataFrame | pa.Table) -> dict[int, dict]:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return {row["doc_id"]: row for row in table.to_pylist()}
 
 
 def odd_rows() -> list[tuple]:

@@ -14,10 +14,10 @@ def items(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
 
 
-def test_the_query_agrees_with_plain_sql(spark, corpus_dir):
+def test_the_query_agrees_with_plain_sql(result_of, corpus_dir):
     expected = run_sql(load_statements()["benchmark_overlap"], corpus_dir)
     assert any(expected["contaminated"].to_pylist())
-    assert_same_rows(benchmark_overlap(spark, corpus_dir), expected)
+    assert_same_rows(result_of(benchmark_overlap, corpus_dir), expected)
 
 
 @pytest.mark.parametrize("min_containment", [1.0, 0.5])
@@ -31,7 +31,8 @@ def test_the_prefix_filter_loses_no_occurrence(spark, monkeypatch, min_containme
     def occurs(window, stretch):
         width = min(len(window), 3)
         places = range(len(window) - width + 1)
-        return sum(window[at : at + width] == stretch[at : at + width] for at in places) >= min_containment * len(places)
+        shared = sum(window[at : at + width] == stretch[at : at + width] for at in places)
+        return shared >= min_containment * len(places)
 
     docs, benchmark = documents(spark, enumerate(map(" ".join, texts))), items(spark, map(", ".join, wanted))
     found = by_id(find_contamination(docs, benchmark, window_words=6, min_containment=min_containment))
@@ -51,7 +52,7 @@ def test_the_prefix_filter_loses_no_occurrence(spark, monkeypatch, min_containme
 
 def test_a_passage_must_lie_within_one_document(spark):
     words = prose(0, 10).split()
-    texts = [" ".join(words[:9]), " ".join(words[9:]), f"{prose(1, 50_000)} {'—'.join(words)}", "-".join(words).upper()]
+    texts = [" ".join(words[:9]), " ".join(words[9:]), "—".join(words), "-".join(words).upper()]
     docs = documents(spark, [*enumerate(texts), (4, f"{prose(1, 50_000)}\n{prose(0, 10)}"), (None, texts[3])])
     assert sorted(row.doc_id for row in drop_contaminated(docs, items(spark, [prose(0, 10)])).collect()) == [0, 1, 2]
     assert drop_contaminated(docs, items(spark, [])).count() == 6

@@ -19,8 +19,8 @@ def test_documents_whose_labels_were_held_out_are_told_apart(spark, sample_dir):
     assert np.mean(right) >= 0.93
 
 
-def test_the_query_draws_the_labelled_share_of_good_documents(spark, sample_dir):
-    ranked = by_id(quality_sample(spark, sample_dir))
+def test_the_query_draws_the_labelled_share_of_good_documents(result_of, sample_dir):
+    ranked = by_id(result_of(quality_sample, sample_dir))
     share = np.mean([row["quality"] for row in stored_rows(sample_dir, "labels")])
     assert sum(row["selected"] for row in ranked.values()) == round(share * len(ranked))
     assert sorted(row["rank"] for row in ranked.values()) == list(range(1, len(ranked) + 1))

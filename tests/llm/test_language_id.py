@@ -18,8 +18,8 @@ EXAMPLES = [
 ]
 
 
-def test_held_out_documents_are_identified(spark, sample_dir):
-    predicted = by_id(document_languages(spark, sample_dir))
+def test_held_out_documents_are_identified(result_of, sample_dir):
+    predicted = by_id(result_of(document_languages, sample_dir))
     held_out = [row for row in stored_rows(sample_dir) if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2]
     assert {row["doc_id"] for row in held_out} == {doc_id for doc_id, row in predicted.items() if row["held_out"]}
     assert sum(predicted[row["doc_id"]]["lang_pred"] == row["lang"] for row in held_out) >= 0.98 * len(held_out)

@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from formflow.llm import seating
+from formflow.llm import bigram_grid, seating
 from formflow.llm.bigram_grid import pack, pack_tokens, unpack, unpack_tokens
 from formflow.llm.language_model import PitmanYor, Sampler, score_texts
 from formflow.llm.queries import language_model_scores
 from tests.llm.brute_force import tokens_of, unigram_scores
 from tests.llm.corpus import by_id, documents, stored_rows
 
-SHORT_CHAIN = Sampler(PitmanYor(0.6, 2.0), PitmanYor(0.5, 1.0), burn_in=1, samples=2)
+SHORT_CHAIN = Sampler(PitmanYor(0.6, 2.0), PitmanYor(0.5, 1.0), burn_in=1, samples=4)
 
 
 class Restaurant:
@@ -67,8 +67,8 @@ def markov_texts(count):
     return texts
 
 
-def test_counts_and_unigram_scores_are_exact(spark, corpus_dir):
-    rows, scored = stored_rows(corpus_dir), by_id(language_model_scores(spark, corpus_dir))
+def test_counts_and_unigram_scores_are_exact(result_of, corpus_dir):
+    rows, scored = stored_rows(corpus_dir), by_id(result_of(language_model_scores, corpus_dir))
     held_out = {row["doc_id"] for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 7 == 2}
     training = [row["text"] for row in rows if row["doc_id"] not in held_out]
     for row, expected in zip(rows, unigram_scores(training, [row["text"] for row in rows])):
@@ -79,28 +79,31 @@ def test_counts_and_unigram_scores_are_exact(spark, corpus_dir):
         assert own["score"] < 0 and own["perplexity"] == pytest.approx(10 ** (-own["score"] / own["n_tokens"]))
 
 
-def test_held_out_scores_agree_with_a_sequential_sampler(spark):
+def test_held_out_scores_agree_with_a_sequential_sampler(spark, monkeypatch):
     texts, chance = markov_texts(70), random.Random(1)
     customers = [pair for text in texts[:60] for pair in bigrams(text)]
     parent = Restaurant(SHORT_CHAIN.parent, chance, uniform=1 / (len({word for _, word in customers}) + 1))
     restaurants = defaultdict(lambda: Restaurant(SHORT_CHAIN.contexts, chance, parent))
     averaged = defaultdict(float)
-    for sweep in range(30):
+    for sweep in range(110):
         for context, word in customers:
             if sweep:
                 restaurants[context].leave(word)
             restaurants[context].enter(word)
         for context, word in {pair for text in texts[60:] for pair in bigrams(text)} if sweep >= 10 else ():
-            averaged[context, word] += restaurants[context].predict(word) / 20
+            averaged[context, word] += restaurants[context].predict(word) / 100
 
     docs = documents(spark, enumerate(texts))
-    scored = by_id(score_texts(docs, F.col("doc_id") < 60, SHORT_CHAIN, cell_bytes=1000))
+    scored = by_id(score_texts(docs, F.col("doc_id") < 60, SHORT_CHAIN, cell_bytes=250))
     for doc_id in range(60, 70):
         expected = sum(math.log10(averaged[pair]) for pair in bigrams(texts[doc_id]))
         assert scored[doc_id]["score"] == pytest.approx(expected, rel=0.03)
     assert sum(scored[doc_id]["score"] - scored[doc_id]["base_score"] for doc_id in range(60, 70)) > 30
 
-    again = by_id(score_texts(docs.repartition(5), F.col("doc_id") < 60, SHORT_CHAIN, cell_bytes=1000))
+    # Neither the partitions, nor the blocks, nor the way through a coarser grid may change a score.
+    monkeypatch.setattr(bigram_grid, "_DIRECT_SIDE", 2)
+    monkeypatch.setattr(bigram_grid, "_BLOCK_TOKENS", 100)
+    again = by_id(score_texts(docs.repartition(5), F.col("doc_id") < 60, SHORT_CHAIN, cell_bytes=250))
     assert all(again[doc_id] == pytest.approx(row) for doc_id, row in scored.items())
 
 

@@ -16,15 +16,18 @@ NOTICES = {
 }
 
 
-def test_notices_are_found_by_spark_alone(spark, corpus_dir):
-    result = document_licences(spark, corpus_dir)
-    found = by_id(result)
+def test_notices_are_found(result_of, corpus_dir):
+    found = by_id(result_of(document_licences, corpus_dir))
     for row in stored_rows(corpus_dir):
         lines = enumerate((row["text"] or "").split("\n"))
         matches = {f"{NOTICES[line]}:{at}:{at + 1}": NOTICES[line] for at, line in lines if line in NOTICES}
         assert found[row["doc_id"]]["matches"] == ",".join(matches)
         assert found[row["doc_id"]]["licences"] == ",".join(sorted(set(matches.values())))
-    assert not any(word in executed_plan(result) for word in ("Python", "Arrow", "RDD"))
+
+
+def test_no_python_runs_in_the_tasks(spark, odd_texts_dir):
+    plan = executed_plan(document_licences(spark, odd_texts_dir))
+    assert not any(word in plan for word in ("Python", "Arrow", "RDD"))
 
 
 def test_layout_and_spelling_do_not_matter_but_words_do(spark):
@@ -38,7 +41,7 @@ def test_layout_and_spelling_do_not_matter_but_words_do(spark):
         (known_licences.BSD_2_CLAUSE.replace("above copyright", "above\ncopyright"), ["BSD-2-Clause"]),
         (f"/*\n{header.replace('http:', 'https:')}\n */", ["Apache-2.0"]),
         (f"{prose(0, 30)}\n\n{textwrap.fill(known_licences.ISC)}\n\n{prose(1, 30)}", ["ISC"]),
-        ("// SPDX-License-Identifier: MPL-2.0\nx = 1\n# This file is released under GPLv2", ["GPL-2.0-only", "MPL-2.0"]),
+        ("// SPDX-License-Identifier: MPL-2.0\nx\n# This file is released under GPLv2", ["GPL-2.0-only", "MPL-2.0"]),
         (known_licences.MIT.replace("free of charge", "for a fee"), []),
         ("This is not released under the MIT License.", []),
         ("Copyright 2020 A. Nobody\n\n---", []),

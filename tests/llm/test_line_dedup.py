@@ -9,9 +9,9 @@ from tests.llm.corpus import by_id, documents, prose, stored_rows
 from tests.support.compare import assert_same_rows
 
 
-def test_the_sample_loses_exactly_its_later_runs(spark, sample_dir):
+def test_the_sample_loses_exactly_its_later_runs(result_of, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir)}
-    cleaned = {doc_id: row["text"] for doc_id, row in by_id(deduplicated_lines(spark, sample_dir)).items()}
+    cleaned = {doc_id: row["text"] for doc_id, row in by_id(result_of(deduplicated_lines, sample_dir)).items()}
     assert cleaned == without_repeated_lines(texts) != texts
 
 

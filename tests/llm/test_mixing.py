@@ -11,8 +11,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, prose, stored_rows, words_of
 
 
-def test_sources_come_near_their_targets(spark, corpus_dir):
-    plan = by_id(source_mix(spark, corpus_dir))
+def test_sources_come_near_their_targets(result_of, corpus_dir):
+    plan = by_id(result_of(source_mix, corpus_dir))
     sizes, taken, longest = Counter(), Counter(), Counter()
     for row in stored_rows(corpus_dir):
         own = plan[row["doc_id"]]

@@ -34,9 +34,9 @@ def searched_depths(monkeypatch) -> list[int]:
     return depths
 
 
-def test_classes_and_links_are_those_of_all_pairs(spark, corpus_dir):
+def test_classes_and_links_are_those_of_all_pairs(result_of, corpus_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(corpus_dir)}
-    assert_same_rows(near_duplicate_classes(spark, corpus_dir), similarity_classes(texts))
+    assert_same_rows(result_of(near_duplicate_classes, corpus_dir), similarity_classes(texts))
 
 
 def test_a_large_group_is_cut_into_tiles_without_losing_or_doubling_a_link(spark, searched_depths):

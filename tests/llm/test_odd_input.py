@@ -23,9 +23,9 @@ NULL_RESULTS = {
 
 
 @pytest.mark.parametrize("query", NULL_RESULTS, ids=lambda query: query.__name__)
-def test_every_row_gets_a_result_and_an_empty_table_none(spark, odd_dir, empty_dir, query):
-    result = query(spark, odd_dir)
-    rows = result.toArrow().to_pylist()
+def test_every_row_gets_a_result_and_an_empty_table_none(result_of, odd_dir, empty_dir, query):
+    result = result_of(query, odd_dir)
+    rows = result.to_pylist()
     assert Counter(row["doc_id"] for row in rows) == Counter(row[0] for row in odd_rows())
     [without_text] = [row for row in rows if row["doc_id"] == 3]
     assert {name: without_text[name] for name in NULL_RESULTS[query]} == NULL_RESULTS[query]
@@ -33,6 +33,6 @@ def test_every_row_gets_a_result_and_an_empty_table_none(spark, odd_dir, empty_d
         original, repeat = (row for row in rows if row["doc_id"] == 1)
         assert original == repeat
 
-    nothing = query(spark, empty_dir)
-    assert nothing.dtypes == result.dtypes
-    assert nothing.collect() == []
+    nothing = result_of(query, empty_dir)
+    assert (nothing.schema.names, nothing.schema.types) == (result.schema.names, result.schema.types)
+    assert nothing.num_rows == 0

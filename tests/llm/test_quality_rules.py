@@ -9,8 +9,8 @@ from tests.llm.brute_force import quality_counts
 from tests.llm.corpus import by_id, documents, prose, stored_rows
 
 
-def test_statistics_match_their_definitions(spark, corpus_dir):
-    verdicts = by_id(quality_verdicts(spark, corpus_dir))
+def test_statistics_match_their_definitions(result_of, corpus_dir):
+    verdicts = by_id(result_of(quality_verdicts, corpus_dir))
     for row in stored_rows(corpus_dir):
         found = verdicts[row["doc_id"]]
         assert quality_counts(row["text"]).items() <= found.items()

@@ -14,8 +14,8 @@ def spans_of(spark, texts: list[str]) -> list[list[tuple]]:
     return [list(map(tuple, row.spans)) for row in sorted(find_secrets(documents(spark, enumerate(texts))).collect())]
 
 
-def test_the_query_reports_known_forms_and_leaves_prose_alone(spark, corpus_dir):
-    found = by_id(document_secrets(spark, corpus_dir))
+def test_the_query_reports_known_forms_and_leaves_prose_alone(result_of, corpus_dir):
+    found = by_id(result_of(document_secrets, corpus_dir))
     for row in stored_rows(corpus_dir):
         spans = secrets_by_form(row["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
