@@ -46,8 +46,8 @@ def with_expected(lines: DataFrame, min_figures: int = MIN_FIGURES) -> DataFrame
     # The gas keys are those from gas deliveries upwards.
     networks = lines.selectExpr("*", f"int(key_data) >= {GAS_DELIVERY} AS is_gas")
     schema = f"{networks.schema.toNullable().toDDL()}, expected ARRAY<DOUBLE>"
-    fitted = networks.groupBy("operator_code", "is_gas").applyInArrow(lambda own: _fit_network(own, min_figures), schema)
-    return fitted.drop("is_gas")
+    by_network = networks.groupBy("operator_code", "is_gas")
+    return by_network.applyInArrow(lambda own: _fit_network(own, min_figures), schema).drop("is_gas")
 
 
 def forecasts(lines: DataFrame) -> DataFrame:

@@ -73,8 +73,9 @@ def _withdraw_outdated(warehouse: Warehouse) -> None:
         if outdated.isEmpty():
             return
         spoiled = scratch.store(touched_by(warehouse.read(TABLE), outdated.toDF("file_data_id"), ["file_data_id"]))
-        files = _live_files(warehouse).withColumn("operator_code", operator_code("file_name"))
-        files = scratch.store(touched_by(files, spoiled, ["operator_code"]).join(outdated.toDF("id"), "id", "left_anti"))
+        files = _live_files(warehouse).join(outdated.toDF("id"), "id", "left_anti")
+        files = files.withColumn("operator_code", operator_code("file_name"))
+        files = scratch.store(touched_by(files, spoiled, ["operator_code"]))
 
         facts = touched_by(warehouse.read(BALANCE.table), files.selectExpr("id AS file_data_id"), ["file_data_id"])
         kept = scratch.store(touched_by(_kept_figures(facts, files), spoiled, FIGURE))

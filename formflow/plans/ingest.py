@@ -172,7 +172,8 @@ def _changes(warehouse: Warehouse, judged: DataFrame) -> list[Change]:
     files = rows.where("sheet_index = 0")
     staged = rows.where(accepted & F.isnotnull("json_data"))
     last_ids = files.selectExpr(
-        f"greatest(max(file_id), {last_file_id}L) AS file_id", f"greatest(max(staged_id), {last_staged_id}L) AS staged_id"
+        f"greatest(max(file_id), {last_file_id}L) AS file_id",
+        f"greatest(max(staged_id), {last_staged_id}L) AS staged_id",
     )
     return [
         append("file_registry", files.where(accepted).withColumnRenamed("file_id", "id")),

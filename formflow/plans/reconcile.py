@@ -21,7 +21,7 @@ from formflow.operators.forms import (
     form_facts,
     per_target,
 )
-from formflow.operators.joins import look_up, narrowed_for, touched_by
+from formflow.operators.joins import broadcast_if_small, look_up, narrowed_for, touched_by
 from formflow.plans.transform import stored_layouts
 from formflow.schemas import SUCCESS
 from formflow.sources.staging import named_sheets, with_files
@@ -66,9 +66,10 @@ def clear_year(warehouse: Warehouse, year: str) -> DataFrame:
         judged = files.join(soundness, "file_id", "left").join(mismatches, "file_id", "left")
         judged = materialize(judged.selectExpr("file_id", outcome, "rows_before"))
 
-    cleared = judged.where("outcome = 'cleared'").select("file_id")
-    tables = [table for table in STAGING_TABLES if not touched_by(warehouse.read(table), cleared, ["file_id"]).isEmpty()]
-    warehouse.commit(*(replace(table, look_up(warehouse.read(table), cleared, "file_id", "anti")) for table in tables))
+    cleared = broadcast_if_small(judged.where("outcome = 'cleared'").select("file_id"))
+    tables = {table: warehouse.read(table) for table in STAGING_TABLES}
+    affected = [table for table, rows in tables.items() if not touched_by(rows, cleared, ["file_id"]).isEmpty()]
+    warehouse.commit(*(replace(table, look_up(tables[table], cleared, "file_id", "anti")) for table in affected))
     return judged.join(_staged_rows(warehouse, "rows_after"), "file_id", "left").fillna(0, "rows_after")
 
 
@@ -91,7 +92,8 @@ def repair_facts(warehouse: Warehouse, staging_table: str = "staged_history") ->
     with Scratch(warehouse.spark) as scratch:
         sheets = named_sheets(use_all_cores(warehouse.read(staging_table), "id"), *FORM_SHEETS)
         latest = sheets.where(is_sound("json_data")).groupBy("file_id", "sheet_name")
-        chosen = with_files(latest.agg(F.expr("max(staged_id) staged_id")), success_files(warehouse.read("file_registry")))
+        latest = latest.agg(F.expr("max(staged_id) AS staged_id"))
+        chosen = with_files(latest, success_files(warehouse.read("file_registry")))
         chosen = scratch.store(chosen.select("staged_id", "file_name", "energy"))
         sources = scratch.store(sheets.join(chosen, "staged_id"))
         year = F.coalesce(year_in_name("file_name"), F.lit(LOAD_YEAR))
@@ -159,10 +161,9 @@ def _with_stored_fact(form: Form, findings: DataFrame, warehouse: Warehouse) ->
     fact = ["file_id", *_key_columns(form)]
     stored = warehouse.read(form.table, touching=findings.selectExpr(f"file_id AS {form.file_column}"))
     shown = {"jahr": "string", "value_data": "double", **dict.fromkeys(GRID_FIELDS[:-1], "string")}
-    after = stored.withColumnRenamed(form.file_column, "file_id").groupBy(*fact).agg(
-        F.expr("count(*) AS rows_after"),
-        *(F.expr(f"{kind}(max({name if name in stored.columns else 'NULL'})) AS {name}") for name, kind in shown.items()),
-    )
+    absent = {name: F.lit(None).cast(kind) for name, kind in shown.items() if name not in stored.columns}
+    per_fact = stored.withColumnRenamed(form.file_column, "file_id").withColumns(absent).groupBy(*fact)
+    after = per_fact.agg(F.expr("count(*) AS rows_after"), *(F.max(name).alias(name) for name in shown))
     return findings.join(after, fact, "left").selectExpr(
         "file_id",
         f"concat_ws('/', {', '.join(_key_columns(form))}) AS fact_key",

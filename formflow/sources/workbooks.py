@@ -10,7 +10,6 @@ from contextlib import suppress
 from functools import cache, partial
 from string import ascii_uppercase
 from typing import NamedTuple
-from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,7 +136,7 @@ def _unzipped(objects: DataFrame, wanted: Column, decode: Callable[[bytes], Iter
 
 
 def _in_pieces(content: bytes) -> Iterator[_Part]:
-    with suppress(Unreadable, Oversized, ParseError):
+    with suppress(Unreadable, Oversized):
         book = Workbook(content)
         for index, (name, part) in enumerate(book.tabs, start=1):
             for cells, size in _kept_cells(book, part, _BATCH_BYTES):
@@ -148,15 +147,15 @@ def _in_sheets(max_sheet_bytes: int, content: bytes) -> Iterator[_Part]:
     staged_rows, item_count, rejects = 0, 0, []
     try:
         book = Workbook(content)
-    except (Unreadable, Oversized, ParseError) as error:
+    except (Unreadable, Oversized) as error:
         yield _Part(problem="oversized" if isinstance(error, Oversized) else "unreadable")
         return
     for index, (name, part) in enumerate(book.tabs, start=1):
         try:
             cells, size = next(_kept_cells(book, part, max_sheet_bytes))
             problem = "oversized_sheet" if size >= max_sheet_bytes else None if cells else "empty_sheet"
-        except (Oversized, ParseError) as error:
-            problem = "oversized_sheet" if isinstance(error, Oversized) else "unreadable_sheet"
+        except Oversized:
+            problem = "oversized_sheet"
         if problem:
             rejects.append(_Part(index, name, problem=problem))
         else:
@@ -165,7 +164,7 @@ def _in_sheets(max_sheet_bytes: int, content: bytes) -> Iterator[_Part]:
     if staged_rows:
         yield from [*rejects, _Part(staged_rows=staged_rows, item_count=item_count)]
     else:
-        yield _Part(problem=max((part.problem for part in rejects), default="empty").removesuffix("_sheet"))
+        yield _Part(problem="oversized" if any(part.problem == "oversized_sheet" for part in rejects) else "empty")
 
 
 def _kept_cells(book: Workbook, part: str, piece_bytes: int) -> Iterator[tuple[list[Cell], int]]:

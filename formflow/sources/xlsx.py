@@ -10,9 +10,10 @@ import lzma
 import math
 import posixpath
 import re
+import struct
 import zlib
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from string import digits
 from xml.etree import ElementTree
@@ -25,6 +26,7 @@ from formflow.functions.dates import first_serial_past_9999
 MAX_HELD_XML_BYTES = 256 << 20
 
 _CHUNK_BYTES = 1 << 16
+_XML_ENDINGS = (".xml", ".rels")
 _ADDRESS = re.compile("[A-Z]{1,3}[1-9][0-9]{0,8}")
 _BOOLEANS = {"1": "true", "true": "true", "0": "false", "false": "false"}
 # The format's built-in number formats that show a date or a time.
@@ -32,7 +34,8 @@ _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 # In a format code, quoted text, escaped and padding characters, colours and locales are no date parts.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 # How the zip, compression and XML layers report damage, encryption, and methods or encodings that they lack.
-_DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, expat.error, EOFError, OSError, LookupError, RuntimeError, ValueError)
+_FORMAT_ERRORS = (BadZipFile, struct.error, zlib.error, lzma.LZMAError, expat.error)
+_DAMAGE = (*_FORMAT_ERRORS, EOFError, OSError, OverflowError, LookupError, RuntimeError, ValueError)
 
 # Address, kind (number, string, boolean, serial_date or iso_date) and stored text.
 Cell = tuple[str, str, str]
@@ -50,20 +53,23 @@ class Workbook:
     """An intact workbook. ``tabs`` are the name and the part of each sheet, in order."""
 
     def __init__(self, content: bytes):
-        self._archive = _intact_archive(content)
+        with _damage_as_unreadable():
+            self._archive = ZipFile(io.BytesIO(content))
+        for name in self._archive.namelist():
+            self._check(name, as_xml=name.endswith(_XML_ENDINGS))
         main = dict(self._related_parts("").values()).get("officeDocument")
         book, related = self._parse(main), self._related_parts(main)
         self.date1904 = any(part.get("date1904") in ("1", "true") for part in book.iterfind("{*}workbookPr"))
         self.tabs = []
         for tab in book.iterfind("{*}sheets/{*}sheet"):
             parts = (related[value][1] for name, value in tab.items() if name.endswith("}id") and value in related)
-            self.tabs.append((tab.get("name", ""), self._existing(next(parts, None))))
+            self.tabs.append((tab.get("name", ""), self._well_formed(next(parts, None))))
 
         by_kind = dict(related.values())
         self._date_styles = _date_styles(self._parse(by_kind["styles"])) if "styles" in by_kind else set()
         self._strings = []
         if "sharedStrings" in by_kind:
-            self._strings = [_joined_text(item) for item in self._children(self._holdable(by_kind["sharedStrings"]), "*")]
+            self._strings = list(map(_joined_text, self._children(self._holdable(by_kind["sharedStrings"]), "*")))
 
     def cells(self, part: str) -> Iterator[Cell]:
         """A sheet's filled cells. One that cannot be decoded is left out like an error cell, and costs no other.
@@ -101,13 +107,23 @@ class Workbook:
                 return "iso_date", datetime.fromisoformat(stored.strip()).replace(tzinfo=None).isoformat()
         return None
 
-    def _existing(self, part: str | None) -> str:
+    def _check(self, part: str, as_xml: bool) -> None:
+        """Read a part to its end, where its checksum is tested, without ever holding all of it."""
+        with _damage_as_unreadable(), self._archive.open(part) as data:
+            if as_xml:
+                expat.ParserCreate(namespace_separator="}").ParseFile(data)
+            while data.read(_CHUNK_BYTES):
+                pass
+
+    def _well_formed(self, part: str | None) -> str:
         if part not in self._archive.NameToInfo:
             raise Unreadable(f"The part {part} is missing.")
+        if not part.endswith(_XML_ENDINGS):
+            self._check(part, as_xml=True)
         return part
 
     def _holdable(self, part: str | None) -> str:
-        if self._archive.getinfo(self._existing(part)).file_size > MAX_HELD_XML_BYTES:
+        if self._archive.getinfo(self._well_formed(part)).file_size > MAX_HELD_XML_BYTES:
             raise Oversized(part)
         return part
 
@@ -145,19 +161,13 @@ class Workbook:
         yield from document.iterfind(f"{parent_path}/*")
 
 
-def _intact_archive(content: bytes) -> ZipFile:
-    """Read every part to its end, where its checksum is tested, without ever holding all of one."""
+@contextmanager
+def _damage_as_unreadable() -> Iterator[None]:
+    """Only library calls on the file's bytes run in here, so a mistake in the decoder is not taken for damage."""
     try:
-        archive = ZipFile(io.BytesIO(content))
-        for part in archive.namelist():
-            with archive.open(part) as data:
-                if part.endswith((".xml", ".rels")):
-                    expat.ParserCreate(namespace_separator="}").ParseFile(data)
-                while data.read(_CHUNK_BYTES):
-                    pass
+        yield
     except _DAMAGE as error:
         raise Unreadable(str(error)) from error
-    return archive
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:

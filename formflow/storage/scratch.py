@@ -32,25 +32,27 @@ class Scratch:
     """A private folder for the intermediate tables of one job.
 
     Used in a ``with`` block, the folder is removed at the end. A job that returns a DataFrame
-    which still reads these tables does without the block, and the folder stays like a checkpoint.
+    which still reads these tables does without the block, and the folder stays until the application ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = fresh_folder(spark, "scratch")
+        self._filesystem, self._path = filesystem.resolve(spark, self._folder)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return a scan of them, with its true size known to the planner."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
+        self._filesystem.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        own_filesystem, own_folder = filesystem.resolve(self._spark, self._folder)
-        own_filesystem.delete(own_folder, True)
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

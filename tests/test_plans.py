@@ -31,7 +31,7 @@ def test_forms_are_reshaped_in_the_jvm_and_no_cell_is_shuffled(cluster_like, sam
 
 
 def test_python_runs_once_for_workbooks_and_never_for_csv(cluster_like, awkward_dir):
-    assert executed_plan(workbooks.workbook_cells(cluster_like, awkward_dir)).count("ArrowEvalPython") == 1
+    assert executed_plan(workbooks.workbook_cells(cluster_like, awkward_dir)).count("MapInArrow") == 1
     assert "Python" not in executed_plan(csv_files.csv_records(cluster_like, awkward_dir))
 
 
