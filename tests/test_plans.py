@@ -42,7 +42,9 @@ def test_facts_are_folded_into_lines_before_they_meet_the_registry(cluster_like,
 
 
 @pytest.mark.parametrize("query", [switching.switching_per_volume, balance.filing_gaps, values.gas_identity_check])
-def test_key_filters_reach_the_scan(cluster_like, sample_dir, query):
+def test_key_filters_reach_the_scan(cluster_like, sample_dir, monkeypatch, query):
+    # Without its stored steps, a query's whole plan can be seen at once.
+    monkeypatch.setattr(balance, "materialize", lambda rows: rows)
     assert re.search(r"PushedFilters: .*In\(key_data", executed_plan(query(cluster_like, sample_dir)))
 
 
