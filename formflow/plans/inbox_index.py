@@ -19,7 +19,10 @@ def with_hashes(warehouse: Warehouse, inbox: str, listing: DataFrame) -> DataFra
     return fetched.select(*LISTING_COLUMNS, F.coalesce("hash", content_hash("content")).alias("hash"), "poll_no")
 
 
-def index_change(warehouse: Warehouse, hashed: DataFrame) -> Change:
+def index_changes(warehouse: Warehouse, hashed: DataFrame) -> list[Change]:
     """Enter the new objects under the next ``poll_no``. A look at the inbox that finds none is not counted."""
+    new = hashed.where("poll_no IS NULL")
+    if new.isEmpty():
+        return []
     poll_no = warehouse.read(TABLE).agg(F.expr("coalesce(max(poll_no), 0) + 1")).scalar()
-    return append(TABLE, hashed.where("poll_no IS NULL").withColumn("poll_no", poll_no))
+    return [append(TABLE, new.withColumn("poll_no", poll_no))]

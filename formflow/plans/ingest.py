@@ -21,7 +21,7 @@ from formflow.functions.delimited import parse_csv
 from formflow.functions.files import content_hash
 from formflow.operators.joins import broadcast_if_small, look_up, new_to
 from formflow.operators.ordering import with_position
-from formflow.plans.inbox_index import index_change, with_hashes
+from formflow.plans.inbox_index import index_changes, with_hashes
 from formflow.schemas import PROCESSING, SUCCESS
 from formflow.sources.csv_files import records_payload
 from formflow.sources.inbox import LISTING_COLUMNS, describe_objects, describe_paths, fetch_objects, list_inbox
@@ -62,7 +62,7 @@ def ingest_listed(warehouse: Warehouse, inbox: str, listing: DataFrame, skip_cop
     with Scratch(warehouse.spark) as scratch:
         hashed = scratch.store(with_hashes(warehouse, inbox, listing))
         fetch = partial(fetch_unchanged, inbox=inbox)
-        return ingest_uploads(warehouse, hashed, fetch, skip_copies, index_change(warehouse, hashed))
+        return ingest_uploads(warehouse, hashed, fetch, skip_copies, *index_changes(warehouse, hashed))
 
 
 def ingest_objects(warehouse: Warehouse, objects: DataFrame, skip_copies: bool = False) -> Commit:

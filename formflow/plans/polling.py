@@ -61,11 +61,13 @@ def _poll(warehouse: Warehouse, inbox: str, keep_listing: bool, store: Callable[
         hashed = scratch.store(inbox_index.with_hashes(warehouse, inbox, list_inbox(warehouse.spark, inbox)))
         decisions = store(with_loaded_flag(warehouse, hashed).join(cursor, "file_path", "left").selectExpr("*", action))
 
-        unarchived = new_to(warehouse.read("archive"), decisions.where("loaded"), UPLOAD)
-        duplicates = describe_paths(scratch.store(fetch_unchanged(unarchived, inbox))).selectExpr(
-            "* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason"
-        )
-        changes = [append("archive", duplicates), append("intake_log", duplicates)]
+        changes = inbox_index.index_changes(warehouse, hashed)
+        unarchived = scratch.store(new_to(warehouse.read("archive"), decisions.where("loaded"), UPLOAD))
+        if not unarchived.isEmpty():
+            duplicates = describe_paths(scratch.store(fetch_unchanged(unarchived, inbox))).selectExpr(
+                "* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason"
+            )
+            changes += [append("archive", duplicates), append("intake_log", duplicates)]
         request = decisions.where("action = 'ingest'").withColumn("request_id", F.lit(warehouse.version + 1))
         if not request.isEmpty():
             changes += [append("ingest_requests", request), replace("inbox_cursor", decisions.where("NOT loaded"))]

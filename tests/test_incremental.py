@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from formflow.operators.joins import look_up
-from formflow.plans import current_balance, flow, polling, repairs, stored, transform
+from formflow.plans import current_balance, flow, ingest, polling, repairs, stored, transform
 from formflow.quality import sheets
+from formflow.sources.inbox import list_inbox
 from formflow.sources.tables import read_table
+from formflow.storage.scratch import materialize
 from formflow.storage.warehouse import Warehouse, append, retract
 from formflow.streaming import inbox as inbox_streams
 from formflow.streaming import staged, switching
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import files_below
 from tests.support.plans import executed_plan, recorded_shuffles, without_shortcuts
 from tests.support.tables import COVER, GAS_RETURN, GRID, START, inbox_rows, sha256, write_files, write_tables
 
@@ -35,7 +38,7 @@ def test_neither_files_nor_payloads_are_shuffled(cluster_like, tmp_path, awkward
     with recorded_shuffles(cluster_like) as shuffles:
         polling.poll_and_ingest(warehouse, write_files(tmp_path, inbox_rows()[:10]))
         inbox = write_files(tmp_path, inbox_rows())
-        flow.ingest_listed(warehouse, inbox, flow.list_inbox(cluster_like, inbox), skip_copies=True)
+        ingest.ingest_listed(warehouse, inbox, list_inbox(cluster_like, inbox), skip_copies=True)
     assert warehouse.read("intake_log").count() == len(inbox_rows())
     assert shuffles and not any({"content", "json_data", "cells"} & shuffle.columns for shuffle in shuffles)
 
@@ -49,10 +52,10 @@ def test_polls_fetch_each_state_of_a_file_once_and_see_corrections(spark, tmp_pa
 
     # Other bytes under a known size and time would show only if the files were fetched again.
     write_files(tmp_path / "inbox", [("a.csv", LATER, b"a\n3"), ("b.csv", LATER, b"b\n3")])
-    version = warehouse.version
+    before = files_below(tmp_path / "warehouse")
     polling.poll_and_ingest(warehouse, inbox)
     flow.load_inbox(warehouse, inbox)
-    assert warehouse.version == version
+    assert files_below(tmp_path / "warehouse") == before
     waiting = [("a.csv", sha256(b"a\n2"), "wait"), ("b.csv", sha256(b"b\n1"), "wait")]
     assert_same_rows(polling.poll(warehouse, inbox), waiting)
     history = stored.upload_history(warehouse).select("file_path", "poll_no", "file_id", "staged_rows")
@@ -105,7 +108,7 @@ def test_hot_joins_are_split_although_an_aggregate_follows(cluster_like, tmp_pat
 
 def test_label_maps_stay_out_of_shuffles(cluster_like, awkward_dir):
     with recorded_shuffles(cluster_like) as shuffles:
-        sheets.materialize(sheets.template_label_drift(cluster_like, awkward_dir))
+        materialize(sheets.template_label_drift(cluster_like, awkward_dir))
     assert not any("labels" in shuffle.columns for shuffle in shuffles)
 
 
