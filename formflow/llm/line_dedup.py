@@ -9,6 +9,8 @@ times costs a billion rows and not their square. Overlapping matches then merge
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from formflow.operators.joins import look_up
 from formflow.storage.scratch import materialize
 
 _WHITE_SPACE = " \t\v\f\r"
+_Test = Callable[[Column], Column]
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
@@ -90,7 +93,7 @@ def _hashed_lines(text: Column) -> Column:
     return let(F.filter(described, lambda line: line["chars"] > 0), with_ends)
 
 
-def _winnow(lines: Column, min_lines: int, long_enough) -> Column:
+def _winnow(lines: Column, min_lines: int, long_enough: _Test) -> Column:
     """Each window's ``fingerprint``, once, with the lines ``before`` it and from it ``onward`` that a match can use."""
 
     def minimum_from(start: Column) -> Column:
@@ -110,7 +113,7 @@ def _winnow(lines: Column, min_lines: int, long_enough) -> Column:
     return F.transform(F.array_distinct(F.array_compact(minima)), describe)
 
 
-def _extend(before: Column, onward: Column, min_lines: int, long_enough) -> Column:
+def _extend(before: Column, onward: Column, min_lines: int, long_enough: _Test) -> Column:
     """The hash ``stretch``, ``start`` and ``end`` of every way to extend a fingerprint to a run worth deleting.
 
     No extension needs more than ``min_lines`` lines, because any longer match is a chain of such ones.

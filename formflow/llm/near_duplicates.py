@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formflow.llm.documents import distinct_documents, document_key, workspace
-from formflow.llm.minhash import DIGIT_BYTES, SIGNATURE, TILE_LINKS, Forest, deepest_matches, sign, verify_tile
+from formflow.llm.minhash import (
+    DIGIT_BYTES,
+    SIGNATURE,
+    TILE_LINKS,
+    Forest,
+    deepest_matches,
+    shingle_sets,
+    sign,
+    verify_tile,
+)
 from formflow.llm.words import per_text
 from formflow.operators.components import connected_components
 from formflow.operators.joins import look_up
@@ -30,6 +39,8 @@ from formflow.storage.scratch import Scratch, materialize
 
 # A text weighs this many shingles besides its own, which bounds the number of texts in a block.
 _TEXT_OVERHEAD = 256
+# The sizes from which a canopy is worth a probe around its leader, and a count of its shingles.
+_PROBE_ABOVE_BLOCKS, _SIFT_ABOVE_BLOCKS = 2, 8
 
 
 def similarity_join(
@@ -126,18 +137,35 @@ class _Search:
 
     def _links_at(self, depth: int, searched: int | None) -> DataFrame:
         """The links between texts that share ``depth`` digits, but not the ``searched`` ones."""
-        members = self._in_blocks(_canopies(self.leaves, depth).withColumn("aside", F.lit(False)))
-        if not self.count_links:
-            members = self.scratch.store(members)
-            crowded = members.where("blocks > 2")
-            if not crowded.isEmpty():
-                # The leader's block meets all others first. Whoever that connects to the leader need not meet again.
-                probe = {"aside": F.expr("block <> pmod(xxhash64(leader), blocks)"), "trees": F.expr("-1L")}
-                stars = self._verify(self._in_blocks(crowded.withColumns(probe)), depth, None)
-                joined = stars.selectExpr("parent AS leader", "node", "true AS aside").distinct()
-                members = members.drop("aside").join(joined, ["leader", "node"], "left").fillna(False, "aside")
-                return stars.unionByName(self._verify(self._in_blocks(members), depth, searched))
-        return self._verify(members, depth, searched)
+        members = self.scratch.store(self._in_blocks(_canopies(self.leaves, depth).withColumn("aside", F.lit(False))))
+        most_blocks = members.agg(F.max("blocks")).first()[0] or 0
+        if most_blocks > _SIFT_ABOVE_BLOCKS:
+            members = self.scratch.store(self._in_blocks(self._without_loners(members)))
+        if self.count_links or most_blocks <= _PROBE_ABOVE_BLOCKS:
+            return self._verify(members, depth, searched)
+
+        # The leader's block meets all others first. Whoever that connects to the leader need not meet again.
+        crowded = members.where(F.col("blocks") > _PROBE_ABOVE_BLOCKS)
+        probe = {"aside": F.expr("block <> pmod(xxhash64(leader), blocks)"), "trees": F.expr("-1L")}
+        stars = self._verify(self._in_blocks(crowded.withColumns(probe)), depth, None)
+        joined = stars.selectExpr("parent AS leader", "node", "true AS aside").distinct()
+        members = members.drop("aside").join(joined, ["leader", "node"], "left").fillna(False, "aside")
+        return stars.unionByName(self._verify(self._in_blocks(members), depth, searched))
+
+    def _without_loners(self, members: DataFrame) -> DataFrame:
+        """Rid the largest canopies of texts that only a common passage has brought there, in linear time.
+
+        No link is lost: a text's similarity to another cannot exceed the share of its shingles that any other has.
+        """
+        width, crowded = self.forest.shingle_words, F.col("blocks") > _SIFT_ABOVE_BLOCKS
+        hashes = pa.list_(pa.int64())
+        split = per_text(lambda texts: pa.array([own.view("i8") for own in shingle_sets(texts, width)], hashes), hashes)
+        crowd = members.where(crowded).select("node").distinct()
+        shingles = self.texts.join(crowd, "node").select("node", F.explode_outer(split("text")).alias("shingle"))
+        owners = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+        private = self.scratch.store(owners.where("owners = 1").groupBy("node").agg(F.count("*").alias("private")))
+        best = F.expr("(shingles - coalesce(private, 0)) / shingles")
+        return members.join(private, "node", "left").where(~crowded | (best >= self.forest.threshold))
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Give each member its ``block`` and the number of ``blocks``, from the first, that it must meet.

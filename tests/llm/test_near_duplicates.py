@@ -34,6 +34,19 @@ def searched_depths(monkeypatch) -> list[int]:
     return depths
 
 
+@pytest.fixture
+def texts_sent(monkeypatch) -> list[int]:
+    """For each verification, the number of texts that go to tiles."""
+    sent, verify = [], near_duplicates._Search._verify
+
+    def counting(search, members, *depths):
+        sent.append(members.selectExpr("coalesce(sum(blocks), 0)").first()[0])
+        return verify(search, members, *depths)
+
+    monkeypatch.setattr(near_duplicates._Search, "_verify", counting)
+    return sent
+
+
 def test_classes_and_links_are_those_of_all_pairs(result_of, corpus_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(corpus_dir)}
     assert_same_rows(result_of(near_duplicate_classes, corpus_dir), similarity_classes(texts))
@@ -45,22 +58,25 @@ def test_a_large_group_is_cut_into_tiles_without_losing_or_doubling_a_link(spark
     assert searched_depths[0] == Forest().depth > searched_depths[-1]
 
 
-def test_classes_alone_take_few_comparisons_and_lose_no_member(spark, monkeypatch):
+def test_classes_alone_take_few_comparisons_and_lose_no_member(spark, texts_sent):
     texts = {number: edited(prose(0, 150), 1, number) for number in range(400)}
     texts |= {400 + number: edited(texts[number], 3 + number % 2, 400 + number) for number in range(12)}
-    sent, verify = [], near_duplicates._Search._verify
-
-    def counting(search, members, *depths):
-        sent[-1] += members.selectExpr("coalesce(sum(blocks), 0)").first()[0]
-        return verify(search, members, *depths)
-
-    monkeypatch.setattr(near_duplicates._Search, "_verify", counting)
+    expected, totals = [row[:2] for row in similarity_classes(texts)], {}
     for count_links in (True, False):
-        sent.append(0)
+        texts_sent.clear()
         options = {"count_links": count_links, "block_shingles": 6000}
         classes = similarity_join(documents(spark, texts.items()), Forest(depth=5), **options)
-        assert_same_rows(classes.select("doc_id", "class_id"), [row[:2] for row in similarity_classes(texts)])
-    assert sent[1] < sent[0] / 4
+        assert_same_rows(classes.select("doc_id", "class_id"), expected)
+        totals[count_links] = sum(texts_sent)
+    assert totals[False] < totals[True] / 4
+
+
+def test_texts_that_share_only_a_passage_are_not_compared_all_with_all(spark, texts_sent):
+    texts = {number: f"{prose(0, 100)} {prose(1 + number % 390, 30)} {number}" for number in range(400)}
+    expected = similarity_classes(texts)
+    assert sum(links for _, _, links in expected) == 20
+    assert_same_rows(joined(spark, texts, Forest(depth=5), block_shingles=1500), expected)
+    assert sum(texts_sent) < 10 * len(texts)
 
 
 def test_prefixes_stay_long_where_all_copies_are_close(spark, searched_depths):

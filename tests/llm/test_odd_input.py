@@ -5,7 +5,10 @@ from collections import Counter
 import pytest
 
 from formflow.llm import queries
+from formflow.llm.importance import resample
+from formflow.llm.secret_scan import redact_secrets
 from tests.llm.corpus import odd_rows
+from tests.support.compare import assert_same_rows
 
 # Each query, with its result for the null text of document 3.
 NULL_RESULTS = {
@@ -36,3 +39,9 @@ def test_every_row_gets_a_result_and_an_empty_table_none(result_of, odd_dir, emp
     nothing = result_of(query, empty_dir)
     assert (nothing.schema.names, nothing.schema.types) == (result.schema.names, result.schema.types)
     assert nothing.num_rows == 0
+
+
+def test_documents_that_need_no_change_come_back_with_all_their_columns(spark, odd_dir):
+    docs = queries.read_documents(spark, odd_dir)
+    assert_same_rows(redact_secrets(docs), docs)
+    assert_same_rows(resample(docs, docs, k=99), docs)
