@@ -41,14 +41,18 @@ def load_csv(spark: SparkSession, folder: str, target: Target, load: CsvLoad = C
     Malformed files are skipped, and a column that a file lacks is null. Sorting puts nulls last and breaks ties by
     path and record. Tables ignore the case of names, so a heading that differs from another only in case is stored
     with a number after it; every column keeps its exact name as ``heading`` in its metadata.
+
+    An existing table keeps its columns and types. Files that do not fit them are refused before anything is written.
     """
     with Scratch(spark) as scratch:
         files = scratch.store(read_inbox(spark, folder))
-        inferred = infer_columns(files, load.separator)
+        inferred = infer_columns(files, load.separator, if_empty=None)
         columns = _renamed(inferred, load.renames)
-        sort_type = next((column.data_type for column in inferred if column.heading == load.sort_by), "string")
+        if target.exists(spark):
+            columns = _fitted(columns, _loaded_columns(target.read(spark)))
+        sort_type = {column.heading: column.data_type for column in inferred}.get(load.sort_by) or "string"
         # Until the end columns go by their place, since a heading can be any text.
-        working = [column._replace(name=f"column{place}") for place, column in enumerate(columns)]
+        working = [CsvColumn(f"column{at}", own.heading, own.data_type or "string") for at, own in enumerate(columns)]
         helpers = [CsvColumn("tested", load.filter_column or ""), CsvColumn("sort_key", load.sort_by or "", sort_type)]
 
         records = typed_records(files, [*working, *helpers], load.separator)
@@ -77,17 +81,30 @@ def typed_fields(table: DataFrame) -> DataFrame:
         typed = [F.lit(value if kind == data_type else None).cast(kind).alias(f"{kind}_value") for kind in DATA_TYPES]
         return F.struct(F.lit(name).alias("column_name"), F.lit(data_type).alias("column_type"), *typed)
 
-    loaded = table.schema.fields[len(ORIGIN) :]
-    places = [f"column{place}" for place in range(len(loaded))]
-    fields = [
-        described(column.metadata.get("heading", column.name), column.dataType.simpleString(), F.col(place))
-        for column, place in zip(loaded, places)
-    ]
+    loaded = _loaded_columns(table)
+    places = [f"column{at}" for at in range(len(loaded))]
+    fields = [described(*column, F.col(place)) for column, place in zip(loaded.items(), places)]
     # The blank entry gives the array its type even if the files had no column.
     entries = F.slice(F.array(*fields, described("", "string", None)), 1, len(fields))
     return table.toDF(*ORIGIN, *places).select(*ORIGIN, F.inline(entries))
 
 
+def _loaded_columns(table: DataFrame) -> dict[str, str]:
+    """The exact name and the type of each column that came from the files."""
+    fields = table.schema.fields[len(ORIGIN) :]
+    return {own.metadata.get("heading", own.name): own.dataType.simpleString() for own in fields}
+
+
+def _fitted(columns: Sequence[CsvColumn], stored: Mapping[str, str]) -> list[CsvColumn]:
+    """The table's columns, each read from the heading that provides it. No heading is ever empty."""
+    for name, _, data_type in columns:
+        wide_enough = {None: DATA_TYPES, "bigint": ("bigint", "double", "string")}.get(data_type, (data_type, "string"))
+        if stored.get(name) not in wide_enough:
+            raise ValueError(f"The table has no column {name!r} that can hold {data_type or 'empty'} values.")
+    headings = {column.name: column.heading for column in columns}
+    return [CsvColumn(name, headings.get(name, ""), data_type) for name, data_type in stored.items()]
+
+
 def _renamed(columns: Sequence[CsvColumn], renames: Mapping[str, str]) -> list[CsvColumn]:
     new_names = {renames[column.heading] for column in columns if column.heading in renames}
     kept = [column for column in columns if column.heading in renames or column.heading not in new_names]

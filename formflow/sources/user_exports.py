@@ -100,14 +100,16 @@ def infer_column_types(files: DataFrame, separator: str = SEPARATOR) -> DataFram
     )
 
 
-def infer_columns(files: DataFrame, separator: str = SEPARATOR, max_columns: int = 1000) -> list[CsvColumn]:
+def infer_columns(
+    files: DataFrame, separator: str = SEPARATOR, max_columns: int = 1000, if_empty: DataType | None = "string"
+) -> list[CsvColumn]:
     """Columns for ``typed_records`` when none are declared: every heading, with a type that fits in all files."""
     headings = explode_fields(_with_unique_headings(files, separator)).groupBy("column_name")
     typed = headings.agg(narrowest_type(), F.expr("min(column_no) AS place")).orderBy("place", "column_name")
     found = typed.take(max_columns + 1)
     if len(found) > max_columns:
         raise ValueError(f"More than {max_columns} different headings; do some files lack a header line?")
-    return [CsvColumn(name, name, "string" if data_type == "empty" else data_type) for name, data_type, _ in found]
+    return [CsvColumn(name, name, if_empty if data_type == "empty" else data_type) for name, data_type, _ in found]
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
