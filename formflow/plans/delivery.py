@@ -36,6 +36,7 @@ def publish_new(warehouse: Warehouse, destination: Destination) -> dict[str, int
 
     Tables are created as needed. Each row is stamped with the ``run_no``; a restarted run keeps its number and
     counts what it delivered before it stopped. Only one publish at a time may write to a destination.
+    Delivered rows are never touched, even if the warehouse's are repaired or purged later.
     """
     spark, runs = warehouse.spark, destination(RUNS_TABLE)
     run_no = 1 + ((runs.read(spark).agg(F.max("run_no")).first()[0] or 0) if runs.exists(spark) else 0)

@@ -192,7 +192,8 @@ def _id_bounds(warehouse: Warehouse, judged: DataFrame) -> tuple[int, int, int]:
     """
     file_id, staged_id = warehouse.read("last_ids").first() or (0, 0)
     registered = warehouse.read("file_registry").where(f"id > {file_id}")
-    staged = warehouse.read("staged_sheets").where(f"id > {staged_id} OR file_id > {file_id}")
+    staged = warehouse.read("staged_sheets").union(warehouse.read("staged_history"))
+    staged = staged.where(f"id > {staged_id} OR file_id > {file_id}")
     ids = judged.selectExpr("0L AS file_id", "0L AS id", "staged_rows")
     ids = ids.union(registered.selectExpr("id", "0L", "0L")).union(staged.selectExpr("file_id", "id", "0L"))
     least = {"file_id": file_id, "id": staged_id, "staged_rows": 1}

@@ -67,12 +67,13 @@ def _poll(warehouse: Warehouse, inbox: str, keep_listing: bool, store: Callable[
             duplicates = describe_paths(scratch.store(fetch_unchanged(unarchived, inbox))).selectExpr(
                 "* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason"
             )
-            changes += [append("archive", duplicates), append("intake_log", duplicates)]
+            unlogged = new_to(warehouse.read("intake_log"), duplicates, UPLOAD)
+            changes += [append("archive", duplicates), append("intake_log", unlogged)]
         request = decisions.where("action = 'ingest'").withColumn("request_id", F.lit(warehouse.version + 1))
         if not request.isEmpty():
             changes += [append("ingest_requests", request), replace("inbox_cursor", decisions.where("NOT loaded"))]
         if keep_listing:
             listing = decisions.selectExpr("localtimestamp() AS polled_at", "file_path", "size_bytes", "hash AS etag")
             changes.append(append("inbox_listings", listing))
-        warehouse.commit(inbox_index.index_change(warehouse, hashed), *changes)
+        warehouse.commit(*changes)
     return decisions

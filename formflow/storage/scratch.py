@@ -43,7 +43,8 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return a scan of them, with its true size known to the planner."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        # Parquet would first look at a row group's size after a hundred rows, however large those are.
+        rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
         self._filesystem.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

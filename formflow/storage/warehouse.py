@@ -26,7 +26,6 @@ from typing import Literal, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formflow.operators.joins import narrowed_for, without_superseded

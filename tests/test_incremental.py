@@ -1,7 +1,9 @@
 """A small batch must cost what it holds, however much the warehouse has stored before."""
 
 import json
+import time
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,11 +76,26 @@ def test_a_file_replaced_after_its_poll_waits_for_the_next(spark, tmp_path):
     assert_same_rows(warehouse.read("intake_log").select("hash", "file_id"), [(sha256(COVER), 71)])
 
 
-def test_the_inbox_stream_keeps_no_state(spark, tmp_path):
-    inbox = write_files(tmp_path / "inbox", [("a.csv", START, b"a\n1")])
-    query = inbox_streams.stream_ingest(Warehouse(spark, tmp_path / "warehouse"), inbox)
-    query.awaitTermination()
-    assert not query.lastProgress.stateOperators
+def test_the_inbox_stream_keeps_no_state_and_searches_the_warehouse_once(spark, tmp_path, monkeypatch):
+    sweep = Mock(wraps=transform.transform_pending)
+    monkeypatch.setattr(inbox_streams, "transform_pending", sweep)
+    inbox = write_files(tmp_path / "inbox", [])
+    query = inbox_streams.stream_load(Warehouse(spark, tmp_path / "warehouse"), inbox, interval="1 second")
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert not query.awaitTermination(0.2) and time.monotonic() < deadline
+
+    try:
+        wait_until(lambda: query.lastProgress)
+        write_files(tmp_path / "upload", [("A_Gas_.xlsx", START, GAS_RETURN)])
+        (tmp_path / "upload").rename(tmp_path / "inbox" / "A")
+        wait_until(lambda: Warehouse(spark, tmp_path / "warehouse").version == 2)
+    finally:
+        query.stop()
+    assert not query.lastProgress.stateOperators and sweep.call_count == 1
+    assert Warehouse(spark, tmp_path / "warehouse").read("balance_history").count() == 120
 
 
 @pytest.mark.parametrize(
