@@ -94,7 +94,8 @@ def _grow(features: pd.DataFrame, positive: np.ndarray) -> Rule:
 def _best_splits(name: str, values: np.ndarray, positive: np.ndarray) -> list[tuple[float, float, Condition]]:
     """FOIL's information gain, the margin and the condition of the best upper and the best lower bound.
 
-    Thresholds lie midway between neighbouring values. Of equally informative ones, the widest margin is safest.
+    Thresholds lie midway between neighbouring values. The margin compares that gap with the spread of the negatives,
+    so of equally informative conditions the one least likely to catch an unseen negative wins.
     """
     levels, level = np.unique(values, return_inverse=True)
     if len(levels) < 2:
@@ -104,7 +105,8 @@ def _best_splits(name: str, values: np.ndarray, positive: np.ndarray) -> list[tu
     for above, (right, total) in enumerate([(hits, covered), (positive.sum() - hits, len(values) - covered)]):
         gains = np.round(right * np.log2(np.maximum(right, 1) / total / positive.mean()), 9)
         low, high = levels[gains.argmax() : gains.argmax() + 2]
-        splits.append((gains.max(), (high - low) / values.std(), Condition(name, bool(above), _between(low, high))))
+        margin = (high - low) / (high - low + values[~positive].std())
+        splits.append((gains.max(), margin, Condition(name, bool(above), _between(low, high))))
     return splits
 
 

@@ -43,6 +43,11 @@ def test_conjunctions_are_recovered_and_noise_is_pruned(spark):
     assert unseen.where(first_matching_rule(rules).isNotNull() != unseen.truth).count() <= 20
 
 
+def test_of_two_perfect_conditions_the_one_further_from_the_negatives_wins():
+    features = pd.DataFrame({"far": [0, 0, 0, 0, 0, 0, 1, 1, 90], "near": [1, 2, 3, 4, 5, 6, 20, 20, 20]})
+    assert learn_decision_list(features, np.arange(9) > 5) == [(Condition("far", True, 0.5),)]
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     rules = [(Condition("id", True, 0.5), Condition("id", False, 1.5)), (Condition("id", True, 0.5),)]
     named = spark.range(3).select(first_matching_rule(rules)).collect()
