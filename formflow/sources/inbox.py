@@ -8,6 +8,7 @@ It can be filtered or joined before any content is fetched.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -110,8 +111,7 @@ def _open_folders(root: str, descend: bool, batches: Iterable[pa.RecordBatch]) -
 
     def entries_of(folders: list[str]) -> Iterator[tuple]:
         while folders:
-            selector = fs.FileSelector(f"{base}/{folders.pop()}".rstrip("/"), allow_not_found=True)
-            for info in store.get_file_info(selector):
+            for info in _direct_entries(store, f"{base}/{folders.pop()}".rstrip("/")):
                 path = info.path[len(base) + 1 :]
                 if info.type == fs.FileType.File:
                     yield path, info.size, info.mtime_ns // 1000
@@ -127,6 +127,16 @@ def _open_folders(root: str, descend: bool, batches: Iterable[pa.RecordBatch]) -
             yield pa.record_batch([list(column) for column in zip(*entries)], schema=batch.schema)
 
 
+def _direct_entries(store: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder of any size is read piece by piece. Arrow lists a remote one only as a whole."""
+    if isinstance(store, fs.LocalFileSystem):
+        with suppress(FileNotFoundError), os.scandir(folder) as entries:
+            for some in batched(entries, _ENTRIES_PER_BATCH):
+                yield from store.get_file_info([entry.path for entry in some])
+    else:
+        yield from store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
+
 def _fetch(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = arrow_filesystem(root)
 
