@@ -3,10 +3,14 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. It works on all that the stage before has kept, and takes side
 tables (``labels``, ``benchmark``) from the folder ``sf_dir``. Null ids, null and empty texts, repeated rows, further
 columns and empty tables are treated as ``formflow.llm`` and the stage's operator describe.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formflow.llm.decontamination import drop_contaminated
@@ -16,6 +20,7 @@ from formflow.llm.mixing import cycling_weights, mix_sources
 from formflow.llm.near_duplicates import drop_near_duplicates
 from formflow.llm.quality_rules import drop_low_quality, learn_quality_rules
 from formflow.llm.queries import SOURCE_WEIGHTS, read_documents, read_table
+from formflow.session import build_session
 from formflow.storage.scratch import materialize
 
 
@@ -61,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
