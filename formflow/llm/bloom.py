@@ -1,4 +1,7 @@
-"""A Bloom filter of bounded size that Spark builds and numpy probes. It only ever spares a join some rows."""
+"""Bloom filters of bounded size, which keep rows out of joins that they cannot take part in.
+
+A filter never loses a key. With too many keys it lets more rows through, until the join is a plain one.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +9,35 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 32 MB. Past some twenty million keys the filter lets more and more through, but it never loses one.
-MAX_WORDS = 1 << 22
+from formflow.operators.joins import look_up
+
+# Enough for some ten million keys. This bounds what is broadcast.
+MAX_WORDS = 1 << 21
 
-# A key's low bits choose a 64-bit word, and four groups of its high bits choose a bit each in that word.
+# A hash's low bits choose a 64-bit word, and four groups of its high bits choose a bit each in that word.
 _SHIFTS = (40, 46, 52, 58)
 
 
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide rows to a stored table that matches few of them, shuffling only those that may match.
+
+    For a left or anti join, the others are read a second time and pass by.
+    """
+    size, hashed = _words_for(few, bits_per_key=16), f"xxhash64({key})"
+    words = F.broadcast(_filled_words(few, hashed, size))
+    probed = rows.join(words, F.expr(f"_word = {hashed} & {size - 1}"), "left")
+    maybe = F.expr(f"(_bits & {_mask(hashed)}) <=> {_mask(hashed)}")
+    joined = look_up(probed.where(maybe).select(*rows.columns), few, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(probed.where(~maybe).select(*rows.columns), allowMissingColumns=True)
+
+
 def build_filter(rows: DataFrame, key: str) -> np.ndarray:
-    """The filter of a column of well-mixed 64-bit hashes."""
-    size = min(2 << rows.count().bit_length(), MAX_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({key}, {shift}) & 63))" for shift in _SHIFTS)
-    filled = rows.groupBy(F.expr(f"{key} & {size - 1} AS word")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-    bloom = np.zeros(size, np.int64)
-    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    """The filter of a column of well-mixed 64-bit hashes, made for far more probes than it has keys."""
+    bloom = np.zeros(_words_for(rows, bits_per_key=128), np.int64)
+    filled = _filled_words(rows, key, len(bloom)).toArrow()
+    bloom[filled["_word"].to_numpy()] = filled["_bits"].to_numpy()
     return bloom.view(np.uint64)
 
 
@@ -30,3 +48,15 @@ def maybe_present(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     for shift in _SHIFTS:
         passed = passed[(words[passed] >> (hashes[passed] >> shift & 63) & 1).astype(bool)]
     return passed
+
+
+def _words_for(rows: DataFrame, bits_per_key: int) -> int:
+    return min(1 << (rows.count() * bits_per_key // 64).bit_length(), MAX_WORDS)
+
+
+def _mask(hashed: str) -> str:
+    return f"({' | '.join(f'shiftleft(1L, int(shiftrightunsigned({hashed}, {shift}) & 63))' for shift in _SHIFTS)})"
+
+
+def _filled_words(rows: DataFrame, hashed: str, size: int) -> DataFrame:
+    return rows.groupBy(F.expr(f"{hashed} & {size - 1} AS _word")).agg(F.expr(f"bit_or({_mask(hashed)}) AS _bits"))

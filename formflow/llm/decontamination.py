@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formflow.functions.base import let
-from formflow.llm.bloom import build_filter, maybe_present
+from formflow.llm.bloom import build_filter, join_few, maybe_present
 from formflow.llm.documents import document_key, merged_ranges, whole_row, workspace
 from formflow.llm.words import ALPHANUMERIC, Words, ngrams, per_text, slices, split_words
 from formflow.operators.joins import look_up
@@ -69,9 +69,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing."""
-    # Stored on their own, the few contaminated documents show their true size, and Spark can broadcast them.
     contaminated = materialize(find_contamination(docs, benchmark, **options).where("n_hit > 0").select("doc"))
-    return docs.select(document_key(), whole_row()).join(contaminated, "doc", "left_anti").select("row.*")
+    return join_few(docs.select(document_key(), whole_row()), contaminated, "doc", "left_anti").select("row.*")
 
 
 def _words_of(lower_case: Column | str) -> Column:

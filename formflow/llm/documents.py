@@ -30,6 +30,12 @@ def distinct_documents(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(document_key(*also), whole_row()).groupBy("doc").agg(F.min_by("row", others).alias("row"))
 
 
+def one_row_each(rows: DataFrame) -> DataFrame:
+    """One ``row`` for each ``doc``. Where a document's repeats differ in other columns, the choice is repeatable."""
+    others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    return rows.groupBy(*rows.drop("row").columns).agg(F.min_by("row", others).alias("row"))
+
+
 def take_copies(docs: DataFrame, wanted: DataFrame, *also: str) -> DataFrame:
     """Each document's ``row`` as often as ``wanted`` (``doc``, ``copies``) asks for it, numbered by ``copy_no``."""
     totals = wanted.where("copies > 0").groupBy("doc").agg(F.sum("copies").alias("copies"))

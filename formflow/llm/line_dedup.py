@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formflow.functions.base import let
+from formflow.llm.bloom import join_few
 from formflow.llm.documents import document_key, merged_ranges, whole_row, workspace
 from formflow.operators.joins import look_up
 from formflow.storage.scratch import materialize
@@ -41,8 +42,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) ->
     with workspace(docs.sparkSession) as scratch:
         hashed = scratch.store(docs.select(document_key(), _hashed_lines(F.col("text")).alias("lines")))
         fingerprints = hashed.select("doc", F.inline(_winnow(F.col("lines"), min_lines, long_enough)))
-        shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-        matches = look_up(fingerprints, shared, "fingerprint", "left_semi")
+        shared = scratch.store(fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+        matches = join_few(fingerprints, shared, "fingerprint", "left_semi")
 
         extensions = _extend(F.col("before"), F.col("onward"), min_lines, long_enough)
         stretches = scratch.store(matches.select("doc", "fingerprint", F.inline(extensions)))
@@ -137,7 +138,7 @@ def _extend(before: Column, onward: Column, min_lines: int, long_enough: _Test)
 
 def _cleaned(docs: DataFrame, **options) -> DataFrame:
     """``row``, its ``runs``, and the ``text`` that lies between them."""
-    rows = docs.select(document_key(), whole_row()).join(repeated_runs(docs, **options), "doc", "left")
+    rows = join_few(docs.select(document_key(), whole_row()), repeated_runs(docs, **options), "doc", "left")
 
     def between_runs(lines: Column) -> Column:
         starts = F.array_prepend(F.col("runs.end"), 0)

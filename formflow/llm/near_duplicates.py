@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from formflow.llm.documents import distinct_documents, document_key, workspace
+from formflow.llm.bloom import join_few
+from formflow.llm.documents import document_key, one_row_each, whole_row, workspace
 from formflow.llm.minhash import (
     DIGIT_BYTES,
     SIGNATURE,
@@ -71,7 +72,7 @@ def similarity_join(
 
         leaves = scratch.store(_sorted_tries(nodes, forest, shortest))
         candidates = scratch.store(nodes.drop("digest", "shingles").join(leaves.select("node").distinct(), "node"))
-        texts = docs.select(document_key(), "text").join(candidates, "doc").dropDuplicates(["doc"]).drop("doc")
+        texts = join_few(docs.select(document_key(), "text"), candidates, "doc").dropDuplicates(["doc"]).drop("doc")
         search = _Search(leaves, scratch.store(texts), forest, count_links, block_shingles, scratch)
 
         classes = scratch.store(_classes(nodes, search.ascend(target_recall)))
@@ -89,8 +90,13 @@ def similarity_join(
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), **options) -> DataFrame:
     """One row of each class of ``similarity_join``: the first document, once even if its row is repeated."""
-    later = materialize(similarity_join(docs, forest, count_links=False, **options).where("NOT is_first").select("doc"))
-    return distinct_documents(docs).join(later, "doc", "left_anti").select("row.*")
+    verdicts = similarity_join(docs, forest, count_links=False, **options).groupBy("doc", "is_first").count()
+    affected = materialize(verdicts.where("NOT is_first OR count > 1").drop("count"))
+    rows, repeated = docs.select(document_key(), whole_row()), affected.where("is_first")
+    kept = join_few(rows, affected, "doc", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(one_row_each(join_few(rows, repeated, "doc", "left_semi")))
+    return kept.select("row.*")
 
 
 def shortest_prefix(forest: Forest, target_recall: float) -> int:
