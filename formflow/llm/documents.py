@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formflow.storage.scratch import Scratch
+from formflow.llm.bloom import join_few
+from formflow.storage.scratch import Scratch, materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -24,12 +25,6 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def distinct_documents(docs: DataFrame, *also: str) -> DataFrame:
-    """``doc`` and ``row``, once per document. Where repeats differ in other columns, the choice is repeatable."""
-    others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    return docs.select(document_key(*also), whole_row()).groupBy("doc").agg(F.min_by("row", others).alias("row"))
-
-
 def one_row_each(rows: DataFrame) -> DataFrame:
     """One ``row`` for each ``doc``. Where a document's repeats differ in other columns, the choice is repeatable."""
     others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
@@ -37,9 +32,17 @@ def one_row_each(rows: DataFrame) -> DataFrame:
 
 
 def take_copies(docs: DataFrame, wanted: DataFrame, *also: str) -> DataFrame:
-    """Each document's ``row`` as often as ``wanted`` (``doc``, ``copies``) asks for it, numbered by ``copy_no``."""
-    totals = wanted.where("copies > 0").groupBy("doc").agg(F.sum("copies").alias("copies"))
-    return distinct_documents(docs, *also).join(totals, "doc").selectExpr("row", "explode(sequence(1, copies)) copy_no")
+    """Each document's ``row`` as often as it is ``wanted``, numbered by ``copy_no``.
+
+    ``wanted`` has ``doc`` and ``copies`` for every row of ``docs``.
+    """
+    totals = wanted.groupBy("doc").agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("repeated"))
+    totals = materialize(totals.where("copies > 0"))
+    rows, repeated = docs.select(document_key(*also), whole_row()), totals.where("repeated")
+    chosen = rows.join(totals.where("NOT repeated"), "doc")
+    if not repeated.isEmpty():
+        chosen = chosen.unionByName(one_row_each(join_few(rows, repeated, "doc")))
+    return chosen.selectExpr("row", "explode(sequence(1, copies)) AS copy_no")
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:
