@@ -29,6 +29,7 @@ from formflow.llm.seating import sample_tables
 from formflow.storage.scratch import Scratch, materialize
 
 _ROLES = ("context", "word")
+_COUNTS, _SCORES = ("n_tokens", "rows", "n_unknown"), ("base_score", "score")
 _CELL = f"cell long, {grid.PAIR_COLUMNS}, customers binary, lone_context binary, lone_word binary, uses long"
 _SEATING = "cell long, tables binary, context_tables binary, word_tables binary"
 _TOTALS = "cell long, role string, totals binary, parent_tables binary, band_total long, band_tables long"
@@ -256,7 +257,7 @@ class _Scorer:
     base_total: int
 
     def score(self, packets: pa.Table, model: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Each document's sums over the tokens that it has in one cell."""
+        """Per packet: its ``task``, its ``docs``, and their packed sums over the tokens that they have in this cell."""
         rows = {(row["sample"], row["role"]): row for row in model.to_pylist()}
         listed = grid.unpack_pairs(rows[None, None])
         # One entry past the listed dishes stands for all lone ones.
@@ -286,13 +287,15 @@ class _Scorer:
             ]
             owners, uses = unpack(packet["owners"]), unpack(packet["uses"])
             per_pair = {
+                "n_tokens": np.ones(len(keys)),
                 "rows": listed.words[word] == grid.END,
                 "n_unknown": word_counts[word] == 0,
                 "base_score": base[word],
                 "score": np.log10(sum(chances) / len(chances)),
             }
             sums = {name: np.bincount(owners, values.repeat(uses)) for name, values in per_pair.items()}
-            yield pa.record_batch({"doc": docs.values, "n_tokens": np.bincount(owners), **sums})
+            packed = {name: [pack(own.view(np.uint64) if name in _SCORES else own)] for name, own in sums.items()}
+            yield pa.record_batch({"task": [packet["task"]], "docs": pa.repeat(docs, 1), **packed})
 
 
 def _score_cells(packets: DataFrame, model: DataFrame, shares: DataFrame, scorer: _Scorer) -> DataFrame:
@@ -304,7 +307,7 @@ def _score_cells(packets: DataFrame, model: DataFrame, shares: DataFrame, scorer
     copied = with_shares(model.drop("context_tables", "word_tables", "lone_context", "lone_word"))
     copied = copied.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
     key = packets.schema["docs"].dataType.elementType.simpleString()
-    schema = f"doc {key}, n_tokens long, rows double, n_unknown double, base_score double, score double"
+    schema = f"task long, docs array<{key}>, {', '.join(f'{name} binary' for name in _COUNTS + _SCORES)}"
 
     def score(own_packets: pa.Table, own_model: pa.Table) -> pa.Table:
         return pa.Table.from_batches(scorer.score(own_packets, own_model)) if own_packets else pa.table({})
@@ -313,10 +316,26 @@ def _score_cells(packets: DataFrame, model: DataFrame, shares: DataFrame, scorer
 
 
 def _per_document(parts: DataFrame, train_tokens: int) -> DataFrame:
-    """Add the cells up. A document's ends tell how many rows it has, and these share its sums equally."""
-    sums = parts.groupBy("doc").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+    """Add the cells up, first within each input partition, so that a document becomes a row only once.
+
+    A document's ends tell how many rows it has, and these share its sums equally.
+    """
+    names, key = _COUNTS + _SCORES, parts.schema["docs"].dataType.elementType
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_struct_array(batch["docs"].flatten())
+            for name in names:
+                values = np.concatenate([unpack(packed) for packed in batch[name].to_pylist()])
+                table = table.append_column(name, [values.view(float) if name in _SCORES else values.astype(float)])
+            summed = table.group_by(key.names, use_threads=False).aggregate([(name, "sum") for name in names])
+            yield from summed.to_batches()
+
+    schema = f"{key.toDDL()}, {', '.join(f'{name}_sum double' for name in names)}"
+    per_partition = parts.groupBy("task").applyInArrow(add, schema)
+    sums = per_partition.groupBy(*key.names).agg(*(F.sum(f"{name}_sum").alias(name) for name in names))
     return sums.withColumn("row", F.expr("explode(sequence(1, bigint(rows)))")).selectExpr(
-        "doc.doc_id",
+        "doc_id",
         "bigint(n_tokens / rows) AS n_tokens",
         "bigint((n_tokens - n_unknown) / rows) AS n_known",
         f"{train_tokens}L AS train_tokens",
