@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from formflow.llm.documents import merged_ranges, whole_row
+from formflow.llm.documents import whole_row
 
 # Secrets known by their form: the pattern, whose last group is the secret, and the secret's least length.
 FORMS = {
@@ -65,15 +65,20 @@ def find_secrets(
     return docs.select("doc_id", _secret_spans(vocabulary, min_length, max_chars_per_token).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, vocabulary: str | None = None, mask: str = "[SECRET]") -> DataFrame:
-    """Every row, with each stretch that ``find_secrets`` reports replaced by ``mask``. A null text stays null."""
-    found = docs.select(whole_row(), _secret_spans(vocabulary).alias("spans"))
-    masked = F.aggregate(
-        F.reverse(merged_ranges(F.col("spans"))),
-        F.col("row.text"),
-        lambda text, span: F.overlay(text, F.lit(mask), span["start"] + 1, span["end"] - span["start"]),
-    )
-    return found.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+def redact_secrets(docs: DataFrame, vocabulary: str | None = None, mask: str = "[SECRET]", **options) -> DataFrame:
+    """Every row, with each stretch that ``find_secrets`` reports under the same options replaced by ``mask``.
+
+    Spans that overlap or touch get one mask. A text without secrets, null or empty ones included, stays as it is.
+    """
+
+    def cover(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist())
+        covered = [_masked(text.decode(errors="replace"), own, mask) if own else None for text, own in pairs]
+        return pa.array(covered, pa.string())
+
+    found = docs.select(whole_row(), _secret_spans(vocabulary, **options).alias("spans"))
+    masked = F.arrow_udf(cover, "string")(F.when(F.size("spans") > 0, F.col("row.text")), "spans")
+    return found.select(F.col("row").withField("text", F.coalesce(masked, "row.text")).alias("row")).select("row.*")
 
 
 def is_harmless(candidate: str) -> bool:
@@ -122,6 +127,16 @@ def _spans_in(text: str, candidate: re.Pattern, is_random: Callable[[str], bool]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _masked(text: str, spans: list[dict], mask: str) -> str:
+    """One pass over spans that are sorted by their start, so the work does not grow with length times secrets."""
+    between, covered = [text[: spans[0]["start"]]], spans[0]["end"]
+    for span in spans[1:]:
+        if span["start"] > covered:
+            between.append(text[covered : span["start"]])
+        covered = max(covered, span["end"])
+    return mask.join([*between, text[covered:]])
+
+
 def _read_vocabulary(path: str | None) -> bytes:
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Name a tiktoken rank file, or set TOKENIZER_DIR.")

@@ -58,3 +58,15 @@ def test_overlapping_secrets_are_masked_once(spark):
     texts = [f"é token = '{'ab' * 12}' and xK9mQ2vL7pZ4wR8tB3nY6cJ1", "nothing", None]
     redacted = sorted(redact_secrets(documents(spark, enumerate(texts)), mask="***").collect())
     assert [row.text for row in redacted] == ["é token = '***' and ***", "nothing", None]
+
+
+def test_a_long_text_full_of_secrets_is_masked_whole(spark):
+    lines = [f"{hashlib.sha1(str(number).encode()).hexdigest()} größe.txt" for number in range(6_000)]
+    [redacted] = redact_secrets(documents(spark, [(1, "\n".join(lines))]), mask="*").collect()
+    assert redacted.text.split("\n") == ["* größe.txt"] * len(lines)
+
+
+def test_masking_takes_the_options_of_the_scan(spark):
+    docs = documents(spark, [(1, "use xK9mQ2vL7pZ4 here")])
+    assert redact_secrets(docs).first().text == "use xK9mQ2vL7pZ4 here"
+    assert redact_secrets(docs, min_length=12).first().text == "use [SECRET] here"
