@@ -5,6 +5,9 @@ of every window is a fingerprint. A window is as long as the shortest run worth
 a run are sure to share a fingerprint. The positions of shared fingerprints are extended to the left and right.
 Equal extensions are grouped and compared with their earliest position only, so a line that occurs a billion
 times costs a billion rows and not their square. Overlapping matches then merge into whole runs.
+
+Headers and footers are shorter than a window. They are found by counting, over the whole corpus, the documents of
+every shorter run.
 """
 
 from __future__ import annotations
@@ -18,26 +21,30 @@ from formflow.functions.base import let
 from formflow.llm.bloom import join_few
 from formflow.llm.documents import document_key, merged_ranges, whole_row, workspace
 from formflow.operators.joins import look_up
-from formflow.storage.scratch import materialize
+from formflow.storage.scratch import Scratch, materialize
 
 _WHITE_SPACE = " \t\v\f\r"
 _Test = Callable[[Column], Column]
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, min_documents: int = 5, min_shared_chars: int = 8
+) -> DataFrame:
     """``doc`` and ``runs`` for each document that repeats something: line ranges from 0, the end exclusive.
 
     A run counts if it has ``min_lines`` lines or ``min_chars`` characters, and the same lines in the same order
-    begin earlier, in this document or one with a smaller id. So the first occurrence of every line stays. Lines end
-    at ``\\n`` and are compared by length and 64-bit hash, without surrounding white space. Blank lines neither count
-    nor interrupt a run, and those between a deleted line and the next line go with it.
+    begin earlier, in this document or one with a smaller id. A run that ``min_documents`` documents share, even a
+    single line, needs only ``min_shared_chars`` characters. That spares lines like ``No.``, which recur by chance.
+
+    The first occurrence of every line stays. Lines end at ``\\n`` and are compared by length and 64-bit hash, without
+    surrounding white space. Blank lines neither count nor interrupt a run, and those between a deleted line and the
+    next line go with it.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1.")
 
     def long_enough(stretch: Column) -> Column:
-        chars = F.aggregate(stretch["chars"], F.lit(0), lambda total, more: total + more)
-        return (F.size(stretch) >= min_lines) | (chars >= min_chars)
+        return (F.size(stretch) >= min_lines) | (_chars(stretch) >= min_chars)
 
     with workspace(docs.sparkSession) as scratch:
         hashed = scratch.store(docs.select(document_key(), _hashed_lines(F.col("text")).alias("lines")))
@@ -50,6 +57,9 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 200) ->
         position = F.struct("doc", "start")
         earliest = stretches.groupBy("stretch", "fingerprint").agg(F.min(position).alias("earliest"))
         later = look_up(stretches, earliest, ["stretch", "fingerprint"]).where(position > F.col("earliest"))
+
+        short_runs = hashed.select("doc", F.inline(_short_runs(F.col("lines"), min_lines, min_shared_chars)))
+        later = later.select("doc", "start", "end").unionByName(_later_shared(scratch, short_runs, min_documents))
         ranges = later.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
         return materialize(ranges.select("doc", merged_ranges(F.col("ranges")).alias("runs")))
 
@@ -94,6 +104,46 @@ def _hashed_lines(text: Column) -> Column:
     return let(F.filter(described, lambda line: line["chars"] > 0), with_ends)
 
 
+def _short_runs(lines: Column, min_lines: int, min_chars: int) -> Column:
+    """``stretch``, ``start`` and ``end`` of the runs under ``min_lines`` lines that have ``min_chars`` characters.
+
+    Several lines are listed together only if one of them is too short to be listed alone.
+    """
+
+    def needed(stretch: Column) -> Column:
+        has_tiny_line = F.array_min(stretch["chars"]) < min_chars
+        return ((F.size(stretch) == 1) | has_tiny_line) & (_chars(stretch) >= min_chars)
+
+    def runs_from(start: Column) -> Column:
+        counts = F.sequence(F.lit(1), F.least(F.size(lines) - start, F.lit(max(min_lines - 1, 1))))
+        return F.filter(F.transform(counts, lambda count: F.slice(lines, start + 1, count)), needed)
+
+    return F.transform(F.flatten(F.transform(lines, lambda _, start: runs_from(start))), _located)
+
+
+def _later_shared(scratch: Scratch, runs: DataFrame, min_documents: int) -> DataFrame:
+    """``doc``, ``start`` and ``end`` of all but the first occurrence of each run that enough documents share."""
+    # Occurrences add up before the shuffle, so only the frequent runs travel with their documents.
+    frequent = scratch.store(runs.groupBy("stretch").count().where(F.col("count") >= min_documents).select("stretch"))
+    places = scratch.store(join_few(runs, frequent, "stretch", "left_semi"))
+    position, documents = F.struct("doc", "start"), F.count_distinct("doc").alias("documents")
+    counted = places.groupBy("stretch").agg(documents, F.min(position).alias("earliest"))
+    shared = counted.where(F.col("documents") >= min_documents)
+    return look_up(places, shared, "stretch").where(position > F.col("earliest")).select("doc", "start", "end")
+
+
+def _chars(stretch: Column) -> Column:
+    return F.aggregate(stretch["chars"], F.lit(0), lambda total, more: total + more)
+
+
+def _located(stretch: Column) -> Column:
+    return F.struct(
+        F.xxhash64(stretch["hash"], stretch["chars"]).alias("stretch"),
+        F.array_min(stretch["start"]).alias("start"),
+        F.array_max(stretch["end"]).alias("end"),
+    )
+
+
 def _winnow(lines: Column, min_lines: int, long_enough: _Test) -> Column:
     """Each window's ``fingerprint``, once, with the lines ``before`` it and from it ``onward`` that a match can use."""
 
@@ -125,15 +175,8 @@ def _extend(before: Column, onward: Column, min_lines: int, long_enough: _Test)
         counts = F.sequence(left + 1, F.least(F.size(lines), F.lit(min_lines)))
         return F.transform(counts, lambda count: F.slice(lines, 1, count))
 
-    def describe(stretch: Column) -> Column:
-        return F.struct(
-            F.xxhash64(stretch["hash"], stretch["chars"]).alias("stretch"),
-            F.array_min(stretch["start"]).alias("start"),
-            F.array_max(stretch["end"]).alias("end"),
-        )
-
     stretches = F.flatten(F.transform(F.sequence(F.lit(0), F.size(before)), with_left))
-    return F.transform(F.filter(stretches, long_enough), describe)
+    return F.transform(F.filter(stretches, long_enough), _located)
 
 
 def _cleaned(docs: DataFrame, **options) -> DataFrame:

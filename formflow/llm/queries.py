@@ -80,7 +80,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three lines or 200 characters that the corpus has had before."""
+    """Each text without its repeats: runs of three lines or 200 characters, and shorter ones in five documents."""
     return dedupe_lines(read_documents(spark, data_dir)).select("doc_id", "text", "n_removed")
 
 

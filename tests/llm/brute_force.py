@@ -75,9 +75,23 @@ def similarity_classes(texts: dict[int, str | None], threshold: float = 0.8) ->
     return [(doc_id, classes[doc_id], len(partners[doc_id])) for doc_id in texts]
 
 
-def without_repeated_lines(texts: dict[int, str | None], min_lines: int = 3, min_chars: int = 200) -> dict:
+def without_repeated_lines(
+    texts: dict[int, str | None],
+    min_lines: int = 3,
+    min_chars: int = 200,
+    min_documents: int = 5,
+    min_shared_chars: int = 8,
+) -> dict:
     """Compare every line with every earlier equal one, and follow each match to its end."""
-    earlier, cleaned = defaultdict(list), {}
+    earlier, cleaned, holders = defaultdict(list), {}, Counter()
+    for text in texts.values():
+        lines = [line.strip(" \t\v\f\r") for line in (text or "").split("\n") if words_of(line)]
+        holders.update({tuple(lines[at : at + count]) for at in range(len(lines)) for count in range(1, min_lines)})
+
+    def counts(run: list[str]) -> bool:
+        chars, shared = sum(map(len, run)), holders[tuple(run)] >= min_documents
+        return len(run) >= min_lines or chars >= min_chars or (shared and chars >= min_shared_chars)
+
     for doc_id, text in sorted(texts.items()):
         raw = (text or "").split("\n")
         numbers = [number for number, line in enumerate(raw) if words_of(line)]
@@ -88,7 +102,9 @@ def without_repeated_lines(texts: dict[int, str | None], min_lines: int = 3, min
                 length, most = 0, min(len(lines) - start, len(other) - other_start)
                 while length < most and lines[start + length] == other[other_start + length]:
                     length += 1
-                if length >= min_lines or sum(map(len, lines[start : start + length])) >= min_chars:
+                while length and not counts(lines[start : start + length]):
+                    length -= 1
+                if length:
                     gone.update(range(numbers[start], ends[start + length - 1]))
             earlier[line].append((lines, start))
         cleaned[doc_id] = text and "\n".join(line for number, line in enumerate(raw) if number not in gone)

@@ -15,13 +15,28 @@ def test_the_sample_loses_exactly_its_later_runs(result_of, sample_dir):
     assert cleaned == without_repeated_lines(texts) != texts
 
 
+@pytest.mark.parametrize("min_documents", [5, 1_000])
 @pytest.mark.parametrize("min_lines, min_chars", [(1, 99), (3, 99), (5, 99), (4, 9)])
-def test_winnowing_misses_no_run_among_very_common_lines(spark, min_lines, min_chars):
+def test_winnowing_misses_no_run_among_very_common_lines(spark, min_lines, min_chars, min_documents):
     chance = random.Random(min_lines)
     lines = ["a", " a\r", "b", "c", "d", "e", "four", "a long line", "", " "]
     texts = {number: "\n".join(chance.choices(lines, k=chance.randint(0, 25))) for number in range(120)}
-    cleaned = dedupe_lines(documents(spark, texts.items()), min_lines=min_lines, min_chars=min_chars)
-    assert dict(cleaned.select("doc_id", "text").collect()) == without_repeated_lines(texts, min_lines, min_chars)
+    options = {"min_lines": min_lines, "min_chars": min_chars, "min_documents": min_documents}
+    cleaned = dedupe_lines(documents(spark, texts.items()), **options)
+    assert dict(cleaned.select("doc_id", "text").collect()) == without_repeated_lines(texts, **options)
+
+
+@pytest.mark.parametrize("footer", ["Back to top", "Back to top\nHome"])
+def test_a_short_footer_stays_only_once_and_tiny_lines_are_spared(spark, footer):
+    bodies = {number: f"{prose(number, 12)}\nUn.\n{prose(100 + number, 12)}" for number in range(5)}
+    texts = {number: f"{body}\n{footer}" for number, body in bodies.items()}
+    cleaned = dedupe_lines(documents(spark, texts.items()))
+    assert dict(cleaned.select("doc_id", "text").collect()) == bodies | {0: texts[0]}
+
+
+def test_repeated_rows_and_repeats_within_a_text_do_not_make_a_line_shared(spark):
+    rows = [(number, f"Back to top\n{prose(number, 12)}\nBack to top") for number in range(4)] * 2
+    assert_same_rows(dedupe_lines(documents(spark, rows)).select("doc_id", "text"), rows)
 
 
 def test_a_text_that_repeats_itself_keeps_one_line(spark):
