@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +112,18 @@ _TEXTS = {
 }
 
 
+def published_texts() -> dict[str, str]:
+    """The whole texts in the folder ``licences``, where each file is named after its licence."""
+    paths = (files("formflow.llm") / "licences").iterdir()
+    return {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in paths if path.name.endswith(".txt")}
+
+
+def _editions(text: str) -> list[str]:
+    """A text, and its terms alone: copies drop or fill in the appendix, and differ in the publisher's address."""
+    terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+    return [text, terms[max(terms.find("Preamble"), 0) :]]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of every known wording. Add rows of your own to recognise more."""
 
@@ -119,9 +133,10 @@ def known_licences(spark: SparkSession) -> DataFrame:
         return spark.range(0, 1, numPartitions=1).select(rows)
 
     titled = [(name, f"{title}\n{text}") for name, (text, titles) in _TEXTS.items() for title in ["", *titles]]
+    published = [(name, edition) for name, text in published_texts().items() for edition in _editions(text)]
     tags = [(name, f"SPDX-License-Identifier: {name}") for name in _NAMES]
     notices = table([(licence, name) for licence, names in _NAMES.items() for name in names])
     for beginnings in (["", "the", "a"], _VERBS, _SUBJECTS):
         notices = notices.withColumn("beginning", F.explode(F.lit(beginnings)))
         notices = notices.select("licence", F.concat_ws(" ", "beginning", "text").alias("text"))
-    return table(titled + tags).unionByName(notices)
+    return table(titled + published + tags).unionByName(notices)

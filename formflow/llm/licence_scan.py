@@ -1,8 +1,9 @@
 """Recognise licences by the digest of their canonical text, using only Spark's own functions.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list numbers, copyright
-lines and variant spellings make no difference, and every other word does. The digest of a whole text finds
-licence files. Those of its whole paragraphs and lines find headers and notices in other documents.
+lines and variant spellings make no difference, and every other word does. Any run of whole lines can match,
+across paragraphs too, which finds licence files as well as the licences, headers and notices in other documents.
+Only runs that open like a known wording and have its length are digested, since no others can equal it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formflow.functions.base import let
+from formflow.llm.bloom import join_few
 from formflow.llm.documents import document_key
 from formflow.llm.known_licences import known_licences
 from formflow.storage.scratch import materialize
@@ -45,6 +47,8 @@ SPELLINGS = {
 }
 # A larger catalogue is joined by a shuffle of the digests.
 MAX_BROADCAST_DIGESTS = 200_000
+# A wording's opening has this many characters, or as many as the shortest wording.
+_OPENING_CHARS = 32
 
 # A sign, a year or a placeholder tells a copyright line from a wrapped sentence that begins with "copyright notice".
 _COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*?(copyright[\s:]*(\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)\s*[0-9]{4})"
@@ -59,10 +63,21 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     A match is (``start``, ``end``, ``licence``), in lines from 0 with the end exclusive. ``catalogue`` has a
     ``licence`` and a ``text`` per known wording, and defaults to ``known_licences``; its rows with a null are
     ignored, and a wording listed under two licences reports both. "All rights reserved" right below a copyright line
-    is part of that line. Null, empty and unrecognised texts have no matches.
+    is part of that line. Matches may nest, as a licence does with and without its title. Null, empty and unrecognised
+    texts have no matches.
     """
     known = _known_digests(known_licences(docs.sparkSession) if catalogue is None else catalogue)
-    units = docs.select(document_key(), F.inline(let(_canonical_lines(F.col("text")), _units)))
+    count, width = known.agg(F.count("*"), F.least(F.min("length"), F.lit(_OPENING_CHARS))).first()
+    by_opening = known.groupBy(F.col("opening").substr(1, width).alias("opening"))
+    openings = by_opening.agg(F.collect_set("length").alias("lengths"))
+    if count <= MAX_BROADCAST_DIGESTS:
+        known, openings = F.broadcast(known), F.broadcast(openings)
+
+    texts, lines = docs.select(document_key(), "text"), _filled_lines(F.col("text"))
+    opened = texts.select("doc", F.inline(let(lines, lambda lines: _openings(lines, width)))).join(openings, "opening")
+    candidates = materialize(opened.groupBy("doc").agg(F.collect_set(F.struct("first", "lengths")).alias("beginnings")))
+    runs = let(lines, lambda lines: _units(lines, F.col("beginnings")))
+    units = join_few(texts, candidates, "doc").select("doc", F.inline(runs))
     found = units.join(known, "digest").groupBy("doc").agg(F.expr("collect_set(struct(start, end, licence)) matches"))
     rows = docs.select(document_key()).join(found, "doc", "left")
     ordered = rows.select("doc.doc_id", F.sort_array(F.coalesce("matches", F.array())).alias("matches"))
@@ -75,9 +90,15 @@ def canonical_digest(text: Column) -> Column:
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
-    digests = catalogue.select("licence", canonical_digest(F.col("text")).alias("digest"))
-    known = materialize(digests.distinct()).dropna()
-    return F.broadcast(known) if known.count() <= MAX_BROADCAST_DIGESTS else known
+    """``licence``, and the ``digest``, ``length`` and ``opening`` of each wording's canonical form."""
+
+    def describe(text: Column) -> Column:
+        opening = text.substr(1, _OPENING_CHARS).alias("opening")
+        return F.struct(_digest(F.array(text)).alias("digest"), F.length(text).alias("length"), opening)
+
+    canonical = F.array_join(_canonical_lines(F.col("text")), "")
+    digests = catalogue.select("licence", F.inline(F.transform(F.array(canonical), describe)))
+    return materialize(digests.distinct()).dropna()
 
 
 def _digest(lines: Column) -> Column:
@@ -104,23 +125,45 @@ def _canonical_lines(text: Column) -> Column:
     return let(F.transform(F.split(F.lower(text), "\n"), canonical), without_reservations)
 
 
-def _units(lines: Column) -> Column:
-    """``start``, ``end`` and ``digest`` of every line, of every longer paragraph, and of a text of several."""
+def _filled_lines(text: Column) -> Column:
+    """The canonical ``text`` and the ``number`` of each line of which something remains."""
+    lines = F.transform(_canonical_lines(text), lambda line, at: F.struct(line.alias("text"), at.alias("number")))
+    return F.filter(lines, lambda line: line["text"] != "")
+
+
+def _openings(lines: Column, width: int) -> Column:
+    """Each line's index ``first``, and the ``opening`` of ``width`` characters that begins there."""
+
+    def opening(line: Column, at: Column) -> Column:
+        onward = F.transform(F.sequence(at, at + width - 1), lambda later: F.get(lines, later)["text"].substr(1, width))
+        head = line["text"].substr(1, width)
+        return F.when(F.length(head) == width, head).otherwise(F.array_join(onward, "").substr(1, width))
 
-    def unit(start: Column, end: Column) -> Column:
-        digest = _digest(F.slice(lines, start + 1, end - start))
+    return F.transform(lines, lambda line, at: F.struct(at.alias("first"), opening(line, at).alias("opening")))
+
+
+def _units(lines: Column, beginnings: Column) -> Column:
+    """``start``, ``end`` and ``digest`` of the runs from a beginning's ``first`` line with one of its lengths."""
+
+    def unit(first: Column, last: Column) -> Column:
+        digest = _digest(F.transform(F.sequence(first, last), lambda at: F.get(lines, at)["text"]))
+        start, end = F.get(lines, first)["number"], F.get(lines, last)["number"] + 1
         return F.struct(start.alias("start"), end.alias("end"), digest.alias("digest"))
 
-    def is_gap(at: Column) -> Column:
-        return (at < 0) | (at >= F.size(lines)) | F.get(lines, at).eqNullSafe("")
+    def progress(chars: Column, lasts: Column) -> Column:
+        return F.struct(chars.alias("chars"), lasts.alias("lasts"))
+
+    def units_from(beginning: Column, sizes: Column) -> Column:
+        first, lengths = beginning["first"], beginning["lengths"]
+
+        def take(taken: Column, at: Column) -> Column:
+            chars, lasts = taken["chars"] + F.get(sizes, at), taken["lasts"]
+            return progress(chars, F.when(F.array_contains(lengths, chars), F.array_append(lasts, at)).otherwise(lasts))
 
-    def longer_units(starts: Column, ends: Column) -> Column:
-        paragraphs = F.zip_with(starts, ends, lambda start, end: F.when(end - start > 1, unit(start, end)))
-        whole = F.when(F.size(starts) > 1, unit(F.array_min(starts), F.array_max(ends)))
-        return F.array_compact(F.array_append(paragraphs, whole))
+        # No wording can have more lines than characters.
+        reach = F.sequence(first, F.least(first + F.array_max(lengths), F.size(lines)) - 1)
+        lasts = F.aggregate(reach, progress(F.lit(0), F.array().cast("array<int>")), take)["lasts"]
+        return F.transform(lasts, lambda last: unit(first, last))
 
-    edges = F.sequence(F.lit(0), F.size(lines))
-    starts = F.filter(edges, lambda at: is_gap(at - 1) & ~is_gap(at))
-    ends = F.filter(edges, lambda at: ~is_gap(at - 1) & is_gap(at))
-    longer = let(starts, lambda starts: let(ends, lambda ends: longer_units(starts, ends)))
-    return F.concat(F.transform(lines, lambda _, at: unit(at, at + 1)), longer)
+    sizes = F.transform(lines, lambda line: F.length(line["text"]))
+    return let(sizes, lambda sizes: F.flatten(F.transform(beginnings, lambda beginning: units_from(beginning, sizes))))

@@ -50,6 +50,37 @@ def test_layout_and_spelling_do_not_matter_but_words_do(spark):
     assert [found[number]["licences"] for number in range(len(cases))] == [licences for _, licences in cases]
 
 
+def test_wordings_of_several_paragraphs_are_found_inside_other_text(spark):
+    header = textwrap.indent(known_licences.APACHE_HEADER, "# ")
+    texts = [
+        f"{header}\n\nimport os",
+        f"#!/bin/sh\n{header}\nexit 0",
+        f"{prose(0, 12)}\n\n{known_licences.MIT}\n\n{prose(1, 30)}",
+        "\n\n".join(["Before", *known_licences.ISC.split(), "After"]),
+        f"{prose(0, 12)}\n\n{known_licences.MIT.replace('sell', 'rent')}",
+    ]
+    assert [row.matches for row in sorted(scan_licences(documents(spark, enumerate(texts))).collect())] == [
+        [(0, 8, "Apache-2.0")],
+        [(1, 9, "Apache-2.0")],
+        [(2, 14, "MIT")],
+        [(2, 2 * len(known_licences.ISC.split()) + 1, "ISC")],
+        [],
+    ]
+
+
+def test_long_licences_are_known_by_their_whole_text(spark):
+    published = known_licences.published_texts()
+    assert {"Apache-2.0", "CC0-1.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= set(published)
+    cases = [
+        (copy, [licence])
+        for licence, text in published.items()
+        for copy in (text, f"{prose(0, 30)}\n{text.partition('END OF TERMS')[0]}\n{prose(1, 30)}")
+    ]
+    cases.append((published["GPL-3.0-only"].replace("royalty-free", "royalty-paid"), []))
+    found = by_id(scan_licences(documents(spark, enumerate(text for text, _ in cases))))
+    assert [found[number]["licences"] for number in range(len(cases))] == [licences for _, licences in cases]
+
+
 def test_a_catalogue_of_ones_own(spark):
     wordings = [("Own", "Do as you please."), ("Alias", "do as you PLEASE"), ("Blank", "..."), (None, "a"), ("b", None)]
     catalogue = spark.createDataFrame(wordings, "licence string, text string")
