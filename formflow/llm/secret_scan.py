@@ -2,7 +2,8 @@
 
 A byte-pair vocabulary covers words and names with three or more characters per token. A generated key matches
 none of its merges and falls apart into tokens of one or two characters. Digests, UUIDs and identifiers made of
-words are harmless however they compress, so they are ruled out first.
+words are harmless however they compress, so they are ruled out first. A run of one case that is longer than words
+usually are gets no such credit, and has to compress like a word.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ KINDS = [*FORMS, RANDOM]
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 32 << 20
+# A longer run of one case is not taken for a word on sight.
+MAX_WORD_LENGTH = 19
+# Long compounds in languages that the vocabulary hardly knows compress badly too, so long runs get a lower limit.
+_LONG_RUN_FACTOR = 0.95
 # How text is cut into pieces before the vocabulary's merges apply.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -44,6 +49,7 @@ _DIGEST = re.compile(
     r"|sha(?:1|256|384|512)-[a-z0-9+/]+=*)(?![a-z0-9])"
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ONE_CASE_RUN = re.compile(r"[A-Z]?[a-z]+(?:[0-9]{1,3}[a-z]+)*|[A-Z]+(?:[0-9]{1,3}[A-Z]+)*(?![a-z])")
 _DIGITS_IN_A_WORD = re.compile(r"[0-9](?=[A-Za-z])")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -57,7 +63,8 @@ def find_secrets(
 
     Positions count code points from 0, and the end is exclusive. Each of the ``FORMS`` is matched on its own, so
     their spans may overlap; an assignment's span is its value. Any other run of at least ``min_length`` base64 or
-    URL-safe characters is ``random`` if it has fewer than ``max_chars_per_token``. Null and empty texts have no spans.
+    URL-safe characters is ``random`` if it has fewer than ``max_chars_per_token``. One that looks like words is so
+    only if it has an overlong run of one case that stays 5% below that. Null and empty texts have no spans.
 
     ``vocabulary`` is a tiktoken rank file, by default the one in the folder ``TOKENIZER_DIR``. It is read here and
     travels with the tasks, so executors need no copy.
@@ -83,6 +90,14 @@ def redact_secrets(docs: DataFrame, vocabulary: str | None = None, mask: str = "
 
 def is_harmless(candidate: str) -> bool:
     """Whether nothing but digests, numbers and words make up the string, as in ``parseHttp2Frame`` or a path."""
+    return _looks_like_words(candidate) and not _long_runs(candidate)
+
+
+def _long_runs(candidate: str) -> list[str]:
+    return [run for run in _ONE_CASE_RUN.findall(_DIGEST.sub("", candidate)) if len(run) > MAX_WORD_LENGTH]
+
+
+def _looks_like_words(candidate: str) -> bool:
     rest = _DIGEST.sub("", candidate)
     lengths = [len(part) for part in _NAME_PART.findall(rest)]
     in_words = sum(length for length in lengths if length >= 3)
@@ -97,8 +112,15 @@ def _secret_spans(vocabulary: str | None, min_length: int = 20, max_chars_per_to
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks)
 
+        def falls_apart(string: str, factor: float = 1.0) -> bool:
+            return len(string) < factor * max_chars_per_token * len(encoding.encode_ordinary(string))
+
         def is_random(string: str) -> bool:
-            return not is_harmless(string) and len(string) < max_chars_per_token * len(encoding.encode_ordinary(string))
+            if is_harmless(string):
+                return False
+            if _looks_like_words(string):
+                return any(falls_apart(run, _LONG_RUN_FACTOR) for run in _long_runs(string))
+            return falls_apart(string)
 
         for texts in batches:
             spans = [[] for _ in range(len(texts))]

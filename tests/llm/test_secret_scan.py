@@ -42,6 +42,23 @@ def test_random_strings_are_exposed(spark):
     assert sum(spans == [(RANDOM, 6, 6 + len(key))] for key, spans in zip(keys, found)) >= 0.98 * len(keys)
 
 
+def test_random_strings_of_one_case_are_exposed(spark):
+    chance = random.Random(0)
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase]
+    keys = ["".join(chance.choices(alphabet, k=length)) for alphabet in alphabets for length in (32, 64) * 50]
+    keys += [f"{key[:15]}7{key[16:]}" for key in keys] + [f"service_account_{key}" for key in keys]
+    found = spans_of(spark, [f"use {key} here" for key in keys])
+    assert sum(spans == [(RANDOM, 4, 4 + len(key))] for key, spans in zip(keys, found)) >= 0.95 * len(keys)
+
+
+def test_long_words_are_not_random(spark):
+    words = [
+        "antidisestablishmentarianism KRAFTFAHRZEUGHAFTPFLICHTVERSICHERUNG Stromkennzeichnungsverordnung",
+        f"internationalization/{hashlib.sha256(b'').hexdigest().upper()}",
+    ]
+    assert spans_of(spark, words) == [[]] * len(words)
+
+
 def test_digests_and_identifiers_are_not_random(spark):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",
