@@ -1,6 +1,6 @@
 """Operators that turn a table of raw documents into training data for language models.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and they all share these rules:
+Every operator on texts takes a DataFrame with an integer ``doc_id`` and a ``text``, and they all share these rules:
 
 - A document is identified by its id together with its text. A null id is an id like any other and sorts last.
 - A null text counts as an empty one. Texts of any length are processed whole.

@@ -1,7 +1,8 @@
 """Each operator with its production settings, as a query over a folder of tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) for some of
-them, and ``benchmark`` (item_id, text). Every query returns one row per document.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) for some of
+them, ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label). Unless it says otherwise, a query
+returns one row per document.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formflow.llm.decontamination import find_contamination
 from formflow.llm.documents import bounded_sample
+from formflow.llm.hard_negatives import mine_hard_negatives
 from formflow.llm.importance import fit_log_ratios, rank_by_importance
 from formflow.llm.language_id import identify_languages, learn_profiles
 from formflow.llm.language_model import score_texts
@@ -20,12 +22,16 @@ from formflow.llm.mixing import cycling_weights, plan_mix
 from formflow.llm.near_duplicates import similarity_join
 from formflow.llm.quality_rules import judge_quality, learn_quality_rules
 from formflow.llm.secret_scan import FORMS, find_secrets
+from formflow.llm.spelling import group_variants, word_occurrences
+from formflow.llm.toxicity import learn_toxicity, score_toxicity
 from formflow.sources.tables import use_all_cores
 from formflow.storage.scratch import materialize
 
 SOURCE_WEIGHTS = (1, 2, 3)
 # The target model of importance resampling is fitted on at most this many labelled documents.
 MAX_TARGET_DOCUMENTS = 200_000
+# Hard negatives are mined for the rows whose id is divisible by this.
+ANCHOR_STEP = 100
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,9 +42,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
 
 
-def held_out(folds: int) -> Column:
+def held_out(folds: int, fold: int = 2) -> Column:
     """Whether a document is in the one fold of so many that models do not learn from. A null id never is."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2).alias("held_out")
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold).alias("held_out")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +132,21 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per anchor, positive and hard negative, for every hundredth embedding against all of them."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % ANCHOR_STEP == 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and its worst passage, from a network trained on four fifths of the labels."""
+    docs, is_held_out = read_documents(spark, data_dir), held_out(5, fold=0)
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return score_toxicity(docs, model).select("doc_id", is_held_out, "score", predicted, "worst_start", "worst_end")
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per word of the corpus, with the more frequent spelling that it is a variant of."""
+    return group_variants(word_occurrences(read_documents(spark, data_dir)))

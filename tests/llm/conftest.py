@@ -10,7 +10,11 @@ import pytest
 
 from tests.llm.corpus import document_table, odd_rows, prose
 
-LABELS = pa.table({"doc_id": [1, 1, 2, 8, 9, None, 404], "quality": pa.array([1, 1, 1, None, 1, 0, 0], pa.int32())})
+LABELS = pa.table({
+    "doc_id": [1, 1, 2, 8, 9, None, 404],
+    "quality": pa.array([1, 1, 1, None, 1, 0, 0], pa.int32()),
+    "toxic": pa.array([0, 0, 1, 1, None, 1, 0], pa.int32()),
+})
 BENCHMARK = pa.table({
     "item_id": [10, 9, 9, None, 11, 12],
     "text": [prose(5, 14), prose(5, 3).upper(), "CöDÉ", prose(2, 10), None, "?!"],

@@ -22,6 +22,7 @@ NULL_RESULTS = {
     queries.deduplicated_lines: {"text": None, "n_removed": 0},
     queries.document_secrets: {"n_assign": 0, "spans": ""},
     queries.benchmark_overlap: {"n_words": 0, "n_items": 0, "contaminated": False},
+    queries.toxicity_scores: {"worst_start": 0, "worst_end": 0},
 }
 
 
