@@ -44,6 +44,14 @@ def touched_by(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame
     return look_up(table, wanted.distinct(), keys, "left_semi").select(*table.columns)
 
 
+def untouched_by(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """All other rows of the table than those that ``touched_by`` gives."""
+    unwanted = batch.select(*keys)
+    if is_small(unwanted):
+        return table.join(F.broadcast(unwanted), keys, "left_anti").select(*table.columns)
+    return look_up(table, unwanted.distinct(), keys, "left_anti").select(*table.columns)
+
+
 def narrowed_for(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """A table, made ready for a join with a batch: cut down to the batch's keys where that spares it a shuffle."""
     return touched_by(table, batch, keys) if is_small(batch.select(*keys)) else table
@@ -54,14 +62,6 @@ def new_to(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return batch.join(narrowed_for(table.select(*keys), batch, keys), keys, "left_anti")
 
 
-def without_superseded(rows: DataFrame, newer: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The rows for whose keys ``newer`` has no higher ``version``. A hot key is split as in ``look_up``."""
-    same_key = " AND ".join(f"older.{key} = newer.{key}" for key in [*keys, "_spread"])
-    superseded = F.expr(f"{same_key} AND coalesce(older.{version}, 0) < newer.{version}")
-    older, newer = _with_spread(rows, keys).alias("older"), _with_spread(newer, keys).alias("newer")
-    return older.join(newer, superseded, "left_anti").drop("_spread")
-
-
 def _with_spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Equal integers of different widths would hash differently.
     values = [f"bigint({key})" if isinstance(rows.schema[key].dataType, IntegralType) else key for key in keys]

@@ -1,7 +1,7 @@
 """Clear the inbox of objects whose originals are safe in the archive.
 
-No uploaded file is ever deleted here. An inbox that is a warehouse table is cleared by a commit. For
-an inbox that is a folder, ``safely_archived`` lists what its owner may remove.
+No uploaded file is ever deleted here. An inbox that is a warehouse table is written again without them.
+For an inbox that is a folder, ``safely_archived`` lists what its owner may remove.
 """
 
 from __future__ import annotations
@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 from formflow.functions.files import content_hash
 from formflow.plans.ingest import UPLOAD, ingest_objects
 from formflow.sources.tables import use_all_cores
-from formflow.storage.warehouse import Commit, Warehouse, retract
+from formflow.storage.scratch import Scratch
+from formflow.storage.warehouse import Commit, Warehouse, delete
 
 
-def safely_archived(warehouse: Warehouse, objects: DataFrame) -> DataFrame:
-    """``file_path`` and ``hash`` of the objects that the archive holds with exactly their present bytes."""
-    uploads = objects.select("file_path", content_hash("content").alias("hash"))
-    return uploads.join(warehouse.read("archive"), UPLOAD, "left_semi")
+def safely_archived(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
+    """Those of some objects, given by ``file_path`` and ``hash``, that the archive holds with exactly these bytes."""
+    return uploads.select(*UPLOAD).join(warehouse.read("archive"), UPLOAD, "left_semi")
 
 
 def drain_inbox(warehouse: Warehouse) -> Commit:
     """Ingest the table ``inbox_objects``, then clear it of what is archived. Unusable objects stay."""
     objects = warehouse.read("inbox_objects")
     ingested = ingest_objects(warehouse, use_all_cores(objects, "file_path"))
-    warehouse.commit(retract("inbox_objects", safely_archived(warehouse, objects).select("file_path")))
+    with Scratch(warehouse.spark) as scratch:
+        archived = safely_archived(warehouse, objects.withColumn("hash", content_hash("content")))
+        warehouse.commit(delete("inbox_objects", scratch.store(archived.select("file_path"))))
     return ingested
 
 

@@ -21,13 +21,13 @@ from formflow.operators.forms import (
     form_facts,
     per_target,
 )
-from formflow.operators.joins import broadcast_if_small, look_up, narrowed_for, touched_by
-from formflow.plans.transform import stored_layouts
+from formflow.operators.joins import narrowed_for, touched_by
+from formflow.plans.transform import readable_forms, stored_layouts
 from formflow.schemas import SUCCESS
 from formflow.sources.staging import named_sheets, with_files
 from formflow.sources.tables import use_all_cores
 from formflow.storage.scratch import Scratch, materialize
-from formflow.storage.warehouse import Warehouse, append, replace, retract
+from formflow.storage.warehouse import Warehouse, append, delete
 
 # Staging of the current year, and that of closed years which still awaits clearing.
 STAGING_TABLES = ("staged_sheets", "staged_history")
@@ -40,8 +40,8 @@ def clear_year(warehouse: Warehouse, year: str) -> DataFrame:
     """Drop the staged rows of a year's Success files, once all their facts are verified against them.
 
     Facts compare as sets of rows, whatever their year. Returns each staged file's ``rows_before``, ``rows_after``
-    and ``outcome``: 'not_loaded', 'other_year', 'no_form', 'damaged', 'mismatch' or 'cleared'. The staging tables that
-    lose rows are rewritten, so that later jobs neither read nor join what was cleared.
+    and ``outcome``: 'not_loaded', 'other_year', 'no_form', 'damaged', 'mismatch' or 'cleared'. Only the buckets of
+    staging that lose rows are rewritten.
     """
     layouts = stored_layouts(warehouse)
     with Scratch(warehouse.spark) as scratch:
@@ -49,7 +49,7 @@ def clear_year(warehouse: Warehouse, year: str) -> DataFrame:
         files = scratch.store(files.withColumn("is_due", year_in_name("file_name").eqNullSafe(str(year))))
         due = success_files(files).where("is_due").select("file_id", "energy")
         forms = named_sheets(use_all_cores(_staging(warehouse), "id"), *FORM_SHEETS)
-        forms = scratch.store(narrowed_for(forms, due, ["file_id"]).join(due, "file_id"))
+        forms = scratch.store(readable_forms(warehouse, narrowed_for(forms, due, ["file_id"])).join(due, "file_id"))
 
         def differing(form: Form) -> DataFrame:
             stored = touched_by(_facts(form, warehouse.read(form.table)), due, ["file_id"])
@@ -66,10 +66,8 @@ def clear_year(warehouse: Warehouse, year: str) -> DataFrame:
         judged = files.join(soundness, "file_id", "left").join(mismatches, "file_id", "left")
         judged = materialize(judged.selectExpr("file_id", outcome, "rows_before"))
 
-    cleared = broadcast_if_small(judged.where("outcome = 'cleared'").select("file_id"))
-    tables = {table: warehouse.read(table) for table in STAGING_TABLES}
-    affected = [table for table, rows in tables.items() if not touched_by(rows, cleared, ["file_id"]).isEmpty()]
-    warehouse.commit(*(replace(table, look_up(tables[table], cleared, "file_id", "anti")) for table in affected))
+    cleared = judged.where("outcome = 'cleared'").select("file_id")
+    warehouse.commit(*(delete(table, cleared) for table in (*STAGING_TABLES, "staged_items")))
     return judged.join(_staged_rows(warehouse, "rows_after"), "file_id", "left").fillna(0, "rows_after")
 
 
@@ -86,11 +84,12 @@ def repair_facts(warehouse: Warehouse, staging_table: str = "staged_history") ->
 
     A fact is 'missing', 'surplus' or 'changed'. Its stored rows are replaced by the expected one, if there is one,
     dated by the file's name. Repeats that agree stay, and so do the facts of a form without a sound sheet. All repairs
-    are one commit, and no table is rewritten. Returns each ``finding`` with the fact as it is then stored.
+    are one commit, which rewrites only their buckets. Returns each ``finding`` with the fact as it is then stored.
     """
     layouts = stored_layouts(warehouse)
     with Scratch(warehouse.spark) as scratch:
         sheets = named_sheets(use_all_cores(warehouse.read(staging_table), "id"), *FORM_SHEETS)
+        sheets = readable_forms(warehouse, sheets, layouts)
         latest = sheets.where(is_sound("json_data")).groupBy("file_id", "sheet_name")
         latest = latest.agg(F.expr("max(staged_id) AS staged_id"))
         chosen = with_files(latest, success_files(warehouse.read("file_registry")))
@@ -104,7 +103,7 @@ def repair_facts(warehouse: Warehouse, staging_table: str = "staged_history") ->
             files = sources.where(F.col("sheet_name") == form.sheet_name).select("file_id", "staged_id")
             found = findings[form] = materialize(_findings(form, warehouse.read(form.table), expected, files))
             changes += [
-                retract(form.table, found.selectExpr(f"file_id AS {form.file_column}", *_key_columns(form))),
+                delete(form.table, found.selectExpr(f"file_id AS {form.file_column}", *_key_columns(form))),
                 append(form.table, found.where("expected IS NOT NULL").select("expected.*")),
             ]
     warehouse.commit(*changes)

@@ -28,12 +28,12 @@ from formflow.operators.forms import (
 )
 from formflow.operators.joins import look_up, new_to, touched_by
 from formflow.plans.stored import monthly_facts
-from formflow.plans.transform import INPUT_TABLES, staged_workbook_sheets, stored_layouts
+from formflow.plans.transform import INPUT_TABLES, readable_forms, staged_workbook_sheets, stored_layouts
 from formflow.quality.sheets import with_routes
 from formflow.schemas import GAS, REGISTRY_KEY, SUCCESS, UNKNOWN
 from formflow.sources.staging import files_of, with_cell_texts, with_files
 from formflow.storage.scratch import Scratch, materialize
-from formflow.storage.warehouse import Warehouse, append, replace, retract, upsert
+from formflow.storage.warehouse import Warehouse, append, delete, replace, upsert
 
 
 def misfiled_gas_returns(sheets: DataFrame, registry: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def correct_energy(warehouse: Warehouse, reload: Sequence[str] = (SUCCESS,)) ->
     """Register misfiled gas returns as Gas, and replace the monthly facts that the wrong layout gave.
 
     Only files with a status in ``reload`` get facts; the others get theirs when they are transformed.
-    No fact table is rewritten. Returns the corrected files' monthly facts as they are then stored.
+    Only their buckets are rewritten. Returns the corrected files' monthly facts as they are then stored.
     """
     sheets = staged_workbook_sheets(warehouse, *MONTHLY_SHEETS)
     layouts = stored_layouts(warehouse)
@@ -62,7 +62,7 @@ def correct_energy(warehouse: Warehouse, reload: Sequence[str] = (SUCCESS,)) ->
         changes = [upsert("file_registry", corrected, REGISTRY_KEY)]
         for form in MONTHLY_FORMS:
             facts = form_facts(form, with_files(sheets, reloaded), layouts, F.col("load_year"))
-            changes += [retract(form.table, reloaded.selectExpr("id AS file_data_id")), append(form.table, facts)]
+            changes += [delete(form.table, reloaded.selectExpr("id AS file_data_id")), append(form.table, facts)]
         corrected = warehouse.commit(*changes).rows("file_registry")
     ids = corrected.selectExpr("id AS file_data_id")
     facts = touched_by(monthly_facts(warehouse, ids), ids, ids.columns)
@@ -85,14 +85,16 @@ def restore_tab_names(warehouse: Warehouse) -> DataFrame:
     )
     with Scratch(warehouse.spark) as scratch:
         missing = scratch.store(new_to(staged, scratch.store(near_misses), ["file_id", "sheet_name"]))
+        missing = readable_forms(warehouse, missing.selectExpr("*", "id AS staged_id", "isnull(json_data) AS is_large"))
         firsts = missing.where(is_sound("json_data")).groupBy("file_id", "target").agg(F.expr("min(id) AS id"))
-        chosen = missing.join(firsts, "id", "left_semi").withColumnRenamed("id", "staged_id")
+        chosen = missing.join(firsts, "id", "left_semi")
         registered = scratch.store(with_files(chosen, files_of(warehouse, missing)))
         renamed = materialize(_with_load_year(warehouse, registered, "file_id"))
 
     layouts = stored_layouts(warehouse)
+    restaged = renamed.withColumn("json_data", F.expr("if(is_large, NULL, json_data)"))
     commit = warehouse.commit(
-        upsert("staged_sheets", renamed.withColumnRenamed("staged_id", "id"), ["id"]),
+        upsert("staged_sheets", restaged, ["id", "file_id"]),
         *(append(form.table, form_facts(form, success_files(renamed), layouts, F.col("load_year"))) for form in FORMS),
     )
     return renamed.join(fact_counts(commit.rows), ["target", "file_id"], "left").selectExpr(

@@ -17,55 +17,88 @@ from formflow.operators.forms import (
     FORMS,
     LOAD_YEAR,
     MONTHLY_SHEETS,
+    ROW_COLUMNS,
     Year,
     fact_counts,
     form_facts,
     layout_cells,
+    with_form_cells,
 )
-from formflow.operators.joins import look_up, narrowed_for
+from formflow.operators.joins import look_up, new_to
 from formflow.operators.layouts import Layouts
-from formflow.schemas import FAILED, PROCESSING, REGISTRY_KEY, SUCCESS, UNKNOWN
-from formflow.sources.staging import named_sheets, with_files
+from formflow.schemas import FAILED, PROCESSING, SUCCESS, UNKNOWN, WITHDRAWN
+from formflow.sources.staging import files_of, named_sheets, with_files
 from formflow.sources.tables import use_all_cores
 from formflow.storage.scratch import Scratch, materialize
-from formflow.storage.warehouse import Change, Commit, Warehouse, append, retract, upsert
+from formflow.storage.warehouse import Change, Commit, Progress, Warehouse, append, delete, upsert
 
 INPUT_TABLES = ("staged_sheets", "file_registry", "form_layouts")
 # Why a file fails. The first that applies is its reason.
 REASONS = ("unregistered", "damaged_sheet", "unknown_energy", "bad_value")
 
+_SETTLED_BATCH = "transformed_batch"
 
-def transform_pending(warehouse: Warehouse, strict: bool = False, year: Year = LOAD_YEAR) -> Commit:
-    """Load the workbooks that are Processing, and fail, once, those that were staged without a registry row."""
-    workbooks = named_sheets(warehouse.read("staged_sheets")).select("file_id").distinct()
-    files = with_files(workbooks, warehouse.read("file_registry"), "left")
-    settled = warehouse.read("file_outcomes").selectExpr("file_id AS settled_id")
-    pending = files.where(f"file_events IS NULL OR file_events = '{PROCESSING}'").join(
-        settled, F.expr("file_id = settled_id AND file_events IS NULL"), "left_anti"
-    )
-    with Scratch(warehouse.spark) as scratch:
-        return load_files(warehouse, scratch.store(pending), strict, year)
 
+def transform_pending(warehouse: Warehouse, strict: bool = False, year: Year = LOAD_YEAR) -> Commit:
+    """Load the workbooks that are Processing, and fail, once, those that were staged without a registry row.
 
-def load_files(warehouse: Warehouse, files: DataFrame, strict: bool, year: Year, *also: Change) -> Commit:
+    A run settles all that is pending. So the next looks only at the batches that were written since.
+    """
+    since = warehouse.progress(_SETTLED_BATCH)
+    if not warehouse.holds("staged_sheets", "file_registry", after=since):
+        return warehouse.commit()
+    with Scratch(warehouse.spark) as scratch:
+        open_files = _workbooks_since(warehouse, since, scratch).where(f"coalesce(file_events = '{PROCESSING}', true)")
+        pending, count, unregistered = scratch.store_counting(open_files, "true", "file_events IS NULL")
+        if unregistered and warehouse.holds("file_status"):
+            strays = pending.where("file_events IS NULL")
+            unsettled = new_to(warehouse.read("file_status"), strays, ["file_id"])
+            pending, count = scratch.store_counting(pending.dropna(subset="file_events").unionByName(unsettled), "true")
+        if not count:
+            return warehouse.commit()
+        return load_files(warehouse, pending, strict, year, Progress(_SETTLED_BATCH, warehouse.batch))
+
+
+def _workbooks_since(warehouse: Warehouse, since: int | None, scratch: Scratch) -> DataFrame:
+    """The workbooks that were staged or registered after a batch, with their registry rows if they have any."""
+    staged = named_sheets(warehouse.read("staged_sheets", after=since)).select("file_id").distinct()
+    registered = warehouse.read("file_registry", after=since)
+    if since is None:
+        return with_files(staged, registered, "left")
+    recent = with_files(staged.withColumn("is_staged", F.lit(True)), registered, "full")
+    recent, strays = scratch.store_counting(recent, "file_events IS NULL")
+    files = recent.where("file_events IS NOT NULL").drop("is_staged")
+    if strays:
+        ids = recent.where("file_events IS NULL").select("file_id")
+        files = files.unionByName(with_files(ids, files_of(warehouse, ids), "left"))
+    earlier = warehouse.read("staged_sheets", touching=recent.where("is_staged IS NULL").select("file_id"))
+    return files.join(named_sheets(earlier).select("file_id").union(staged), "file_id", "left_semi")
+
+
+def load_files(warehouse: Warehouse, files: DataFrame, strict: bool, year: Year, *also: Change | Progress) -> Commit:
     """Settle some files, given as stored rows of ``file_id`` and the registry's other columns.
 
-    The files are chosen before any payload is read. Ids rise with time, so their range lets the scan pass
-    over most of a large staging table.
+    The files are chosen before any payload is read, so the scan of staging passes over all that cannot hold them.
     """
-    first_id, last_id = files.agg(F.min("file_id"), F.max("file_id")).first()
-    if first_id is None:
-        return warehouse.commit()
-    in_range = staged_workbook_sheets(warehouse).where(F.col("file_id").between(first_id, last_id))
+    sheets = named_sheets(use_all_cores(warehouse.read("staged_sheets", touching=files.select("file_id")), "id"))
     layouts = stored_layouts(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        sheets = store_work(narrowed_for(in_range, files, ["file_id"]).join(files, "file_id"), scratch)
+        sheets = store_work(readable_forms(warehouse, sheets, layouts).join(files, "file_id"), scratch)
         problems = scratch.store(find_problems(sheets, layouts, strict))
-        return warehouse.commit(*also, *load_changes(sheets, problems, layouts, year))
+        return warehouse.commit(*also, *load_changes(warehouse, sheets, problems, layouts, year))
+
 
+def readable_forms(warehouse: Warehouse, sheets: DataFrame, layouts: Layouts | None = None) -> DataFrame:
+    """Give those of the warehouse's sheets that are too large for one row the cells that a load would read."""
+    if not warehouse.holds("staged_items"):
+        return sheets
+    items = warehouse.read("staged_items", touching=sheets.where("json_data IS NULL").select("file_id"))
+    return with_form_cells(sheets, items, layouts or stored_layouts(warehouse))
 
-def staged_workbook_sheets(warehouse: Warehouse, *sheet_names: str) -> DataFrame:
-    return named_sheets(use_all_cores(warehouse.read("staged_sheets"), "id"), *sheet_names)
+
+def staged_workbook_sheets(warehouse: Warehouse, *sheet_names: str, layouts: Layouts | None = None) -> DataFrame:
+    sheets = named_sheets(use_all_cores(warehouse.read("staged_sheets"), "id"), *sheet_names)
+    return readable_forms(warehouse, sheets, layouts)
 
 
 def stored_layouts(warehouse: Warehouse) -> Layouts:
@@ -102,14 +135,16 @@ def find_problems(sheets: DataFrame, layouts: Layouts, strict: bool = False) ->
     return problems.unionByName(bad_cells.selectExpr(*place, "'bad_value' AS reason", "address", raw_value))
 
 
-def load_changes(sheets: DataFrame, problems: DataFrame, layouts: Layouts, year: Year = LOAD_YEAR) -> list[Change]:
+def load_changes(
+    warehouse: Warehouse, sheets: DataFrame, problems: DataFrame, layouts: Layouts, year: Year = LOAD_YEAR
+) -> list[Change]:
     """The facts of the files without problems, and the new status of all."""
     reasons = f"array{REASONS}"
     verdicts = problems.groupBy("file_id").agg(
         F.expr(f"element_at({reasons}, int(min(array_position({reasons}, reason)))) AS reason"),
         F.expr("count(address) AS bad_cells"),
     )
-    files = sheets.select("file_id", "file_name", "hash", "energy", "file_path").distinct()
+    files = sheets.select("file_id", "hash").distinct()
     outcomes = files.join(verdicts, "file_id", "left").selectExpr(
         "*",
         f"if(reason IS NULL, '{SUCCESS}', '{FAILED}') AS file_events",
@@ -119,36 +154,41 @@ def load_changes(sheets: DataFrame, problems: DataFrame, layouts: Layouts, year:
     return [
         *(append(form.table, form_facts(form, loadable, layouts, year)) for form in FORMS),
         upsert("quarantine", problems, ["file_id"]),
-        upsert("file_outcomes", outcomes, ["file_id"]),
-        upsert("file_registry", outcomes.where("energy IS NOT NULL").withColumnRenamed("file_id", "id"), REGISTRY_KEY),
+        settle(warehouse, outcomes),
     ]
 
 
+def settle(warehouse: Warehouse, outcomes: DataFrame) -> Change:
+    """Give files, by ``file_id`` and ``hash``, a new status in ``file_events``, with its ``reason`` if it has one."""
+    return append("file_status", outcomes.withColumn("batch_no", F.lit(warehouse.batch + 1)))
+
+
 def outcome_report(outcomes: DataFrame, counts: DataFrame) -> DataFrame:
     """Each file's outcome, with its rows in each fact table and their total ``fact_rows``."""
-    columns = {"balance_rows": "balance", "switching_rows": "switching", "grid_rows": "grid_level"}
     per_file = counts.groupBy("file_id").agg(
-        *(F.expr(f"sum(if(target = '{target}', row_count, 0)) AS {name}") for name, target in columns.items()),
+        *(F.expr(f"sum(if(target = '{target}', row_count, 0)) AS {name}") for name, target in ROW_COLUMNS.items()),
         F.expr("sum(row_count) AS fact_rows"),
     )
-    return outcomes.join(per_file, "file_id", "left").fillna(0, [*columns, "fact_rows"])
+    return outcomes.join(per_file, "file_id", "left").fillna(0, [*ROW_COLUMNS, "fact_rows"])
 
 
 def run_report(commit: Commit) -> DataFrame:
     """The outcomes of one run, with the fact rows that it stored."""
-    return outcome_report(commit.rows("file_outcomes"), fact_counts(commit.rows))
+    return outcome_report(commit.rows("file_status").drop("hash", "batch_no"), fact_counts(commit.rows))
 
 
 def retry_failed(warehouse: Warehouse, strict: bool = False, year: Year = LOAD_YEAR) -> DataFrame:
-    """Run the Failed files again from staging, unless their content has been loaded since.
+    """Run the Failed files again from staging, unless they were withdrawn or their content has been loaded since.
 
     Returns each one's ``outcome``: 'superseded', 'no_data', 'failed_again' or 'loaded'.
     """
     registry = warehouse.read("file_registry")
     loaded = success_files(registry).selectExpr("hash", "true AS superseded").distinct()
-    failed = materialize(look_up(registry.where(f"file_events = '{FAILED}'"), loaded, "hash", "left"))
+    withdrawn = warehouse.read("file_status").where(f"reason = '{WITHDRAWN}'").selectExpr("file_id AS id")
+    failed = registry.where(f"file_events = '{FAILED}'").join(withdrawn, "id", "left_anti")
+    failed = materialize(look_up(failed, loaded, "hash", "left"))
     retried = failed.where("superseded IS NULL").withColumnRenamed("id", "file_id")
-    report = run_report(load_files(warehouse, retried, strict, year, retract("quarantine", retried.select("file_id"))))
+    report = run_report(load_files(warehouse, retried, strict, year, delete("quarantine", retried.select("file_id"))))
     return (
         failed.selectExpr("id AS file_id", "superseded")
         .join(report, "file_id", "left")

@@ -2,6 +2,8 @@
 
 PROCESSING, SUCCESS, FAILED = "Processing", "Success", "Failed"
 GAS, ELECTRICITY, UNKNOWN = "Gas", "Strom", "Unknown"
+# The reason of a file that was marked Failed on request. No job loads it again.
+WITHDRAWN = "withdrawn"
 
 # Metric codes of the monthly forms.
 GAS_DELIVERY = "2022"
@@ -17,6 +19,10 @@ ELECTRICITY_SWITCHES = "1"
 MONTHLY_FACTS = (
     "file_data_id BIGINT, jahr STRING, monat STRING, key_data STRING, value_data DOUBLE, staged_id BIGINT"
 )
+GRID_LEVEL_FACTS = (
+    "file_id BIGINT, ckey STRING, ebene STRING, ebene_titel STRING, endverbraucher_wv STRING, "
+    "einspeiser STRING, pumpspeicher STRING, kommentar STRING"
+)
 STAGING = "id BIGINT, file_id BIGINT, sheet_name STRING, time_created TIMESTAMP_NTZ, json_data STRING"
 CURRENT_FIGURES = (
     "operator_code STRING, jahr STRING, monat STRING, key_data STRING, file_data_id BIGINT, "
@@ -26,7 +32,7 @@ METER_READINGS = (
     "staged_id BIGINT, file_id BIGINT, record_no BIGINT, zaehlpunkt STRING, monat STRING, menge DOUBLE"
 )
 
-# A file's hash never changes. With it in the key of updates, a look-up by either column can skip the others.
+# A file's hash never changes. With it in the key, an update reads only the buckets that can hold its files.
 REGISTRY_KEY = ["id", "hash"]
 
 TABLES = {
@@ -53,24 +59,26 @@ TABLES = {
     ),
     "staged_sheets": STAGING,
     "staged_history": STAGING,
-    "last_ids": "file_id BIGINT, staged_id BIGINT",
-    "archive": "file_path STRING, file_name STRING, hash STRING, reason STRING, content BINARY",
+    # The cells or records of the staged rows that are too large for a ``json_data``. A record has no address.
+    "staged_items": "staged_id BIGINT, file_id BIGINT, row_no BIGINT, address STRING, json_value STRING",
+    # An original that is too large for a row is a file of its own at ``location``.
+    "archive": "file_path STRING, file_name STRING, hash STRING, reason STRING, content BINARY, location STRING",
     "rejects": "file_path STRING, hash STRING, sheet_index INT, sheet_name STRING, reason STRING",
     # Transform
     "form_layouts": (
         "layout_id BIGINT, sheet_name STRING, energy_variant STRING, first_key INT, last_key INT, "
         "first_row INT, first_col INT"
     ),
-    "file_outcomes": "file_id BIGINT, file_events STRING, reason STRING, bad_values BIGINT",
+    "file_status": "file_id BIGINT, hash STRING, batch_no BIGINT, file_events STRING, reason STRING, bad_values BIGINT",
     "quarantine": (
         "file_id BIGINT, staged_id BIGINT, sheet_name STRING, reason STRING, address STRING, raw_value STRING"
     ),
     "balance_history": MONTHLY_FACTS,
     "switching_history": MONTHLY_FACTS,
-    "grid_level_history": (
-        "file_id BIGINT, ckey STRING, ebene STRING, ebene_titel STRING, endverbraucher_wv STRING, "
-        "einspeiser STRING, pumpspeicher STRING, kommentar STRING"
-    ),
+    "grid_level_history": GRID_LEVEL_FACTS,
+    "balance_quarantine": MONTHLY_FACTS,
+    "switching_quarantine": MONTHLY_FACTS,
+    "grid_level_quarantine": GRID_LEVEL_FACTS,
     "meter_readings": METER_READINGS,
     "meter_reading_quarantine": METER_READINGS,
     # Derived
@@ -82,4 +90,25 @@ TABLES = {
         "load_day DATE, energy STRING, staged_rows BIGINT, csv_rows BIGINT, file_count BIGINT, "
         "payload_bytes BIGINT"
     ),
+    # At a destination
+    "delivery_ledger": (
+        "target STRING, file_id BIGINT, run_no INT, action STRING, row_count BIGINT, digest BIGINT, "
+        "stale_rows BIGINT, fresh_rows BIGINT"
+    ),
+    "delivery_progress": "source STRING, run_no INT, published_batch BIGINT, corrected_batch BIGINT",
+    "publish_runs": "run_no INT, target_table STRING, row_count BIGINT",
+}
+
+# The column by which a table is looked up or changed, and so split into buckets.
+BY_TEXT = {
+    **dict.fromkeys(["file_registry", "file_status", "intake_log"], "hash"),
+    **dict.fromkeys(["inbox_index", "uploads", "upload_requests"], "file_path"),
+    **dict.fromkeys(["current_balance", "current_switching"], "operator_code"),
+}
+# File ids rise from batch to batch, which sets new rows apart already. These are split only when they are rewritten.
+BY_FILE_ID = {
+    **dict.fromkeys(["staged_sheets", "staged_history", "staged_items", "quarantine", "delivery_ledger"], "file_id"),
+    **dict.fromkeys(["balance_history", "switching_history"], "file_data_id"),
+    **dict.fromkeys(["grid_level_history", "current_balance_sources"], "file_id"),
 }
+PARTITION_KEYS = BY_TEXT | BY_FILE_ID

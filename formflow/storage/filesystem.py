@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 import warnings
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # File systems whose rename refuses to replace a file, in one atomic step.
@@ -14,8 +16,9 @@ _EXCLUSIVE_RENAME = ("hdfs", "webhdfs", "viewfs", "abfs", "abfss", "ofs", "o3fs"
 
 def resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path objects for a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    new_path, configuration = _hadoop(spark.sparkContext)
+    path = new_path(location)
+    return path.getFileSystem(configuration), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -39,6 +42,11 @@ def holds_file(spark: SparkSession, folder: str, ending: str) -> bool:
     return False
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    filesystem, path = resolve(spark, folder)
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     filesystem, path = resolve(spark, location)
     stream = filesystem.open(path)
@@ -71,3 +79,8 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
             raise FileExistsError(location)
     finally:
         filesystem.delete(draft, False)
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from formflow.storage import filesystem
 
+# Spark reads thousands of rows of a row group at once. Where one row can be megabytes, the group must be the bound.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.max": 16}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -28,6 +33,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, Callable[[], list[int]]]:
+    """The rows, and a function that tells, once they are written, how many met each condition. That takes no job."""
+    observation = Observation()
+    counts = (F.expr(f"count_if({condition}) AS count{number}") for number, condition in enumerate(conditions))
+    return rows.observe(observation, *counts), lambda: list(observation.get.values())
+
+
 class Scratch:
     """A private folder for the intermediate tables of one job.
 
@@ -40,14 +52,20 @@ class Scratch:
         self._folder = fresh_folder(spark, "scratch")
         self._filesystem, self._path = filesystem.resolve(spark, self._folder)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, wide: bool = False) -> DataFrame:
         """Compute the rows once and return a scan of them, with its true size known to the planner."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         # Parquet would first look at a row group's size after a hundred rows, however large those are.
-        rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+        writer = rows.write.option("parquet.page.size.row.check.min", 1)
+        writer.options(**SMALL_ROW_GROUPS if wide else {}).parquet(path)
         self._filesystem.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def store_counting(self, rows: DataFrame, *conditions: str, wide: bool = False) -> tuple:
+        """The stored rows, followed by how many of them meet each condition."""
+        counted, counts = counting(rows, *conditions)
+        return self.store(counted, wide), *counts()
+
     def __enter__(self) -> Scratch:
         return self
 

@@ -1,23 +1,21 @@
-"""Parquet tables that change together or not at all.
+"""Partitioned Parquet tables that change together or not at all.
 
-A file's registry row, staged sheets and facts live in different tables, and Spark has no
-transaction across tables. So a job writes each of its changes to a new folder and then publishes
-one small commit file that lists the folders of every table. Readers follow the latest commit file
-and never see a job that stopped halfway. Nothing is overwritten or removed.
+A file's registry row, staged sheets and facts live in different tables, and Spark has no transaction across
+tables. So a job writes to new folders and then publishes one small commit file that lists the folders of every
+table. A table is just the rows in its listed folders, and readers never see a job that stopped halfway.
 
-    <location>/<table>/<version>-<id>/part-*.parquet
+    <location>/<table>/batch=<commit>/write=<id>/bucket=<key bucket>/part-*.parquet
     <location>/_commits/<version>.json
 
-A plain folder of ``<table>.parquet`` files reads as a warehouse without commits.
+To change or delete rows, a job writes the partitions that hold them again, without those rows. Nothing is
+overwritten or removed. A plain folder of ``<table>.parquet`` files reads as a warehouse without commits.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from copy import deepcopy
@@ -26,15 +24,15 @@ from typing import Literal, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formflow.operators.joins import narrowed_for, without_superseded
-from formflow.schemas import TABLES
+from formflow.operators.joins import narrowed_for, touched_by, untouched_by
+from formflow.schemas import BY_FILE_ID, BY_TEXT, PARTITION_KEYS, TABLES
 from formflow.storage import filesystem
+from formflow.storage.partitions import DEFAULT_BUCKETS, UNBUCKETED, Folder, bucket_of, read_folders, write_folders
 from formflow.storage.scratch import fresh_folder
-from formflow.storage.targets import ParquetTable
-
-_LARGE_FOLDER_ROWS = 10_000_000
+from formflow.storage.statuses import with_latest_status
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -47,7 +45,7 @@ class Change:
 
     table: str
     rows: DataFrame
-    mode: Literal["append", "upsert", "retract", "replace"]
+    mode: Literal["append", "upsert", "delete", "replace"]
     keys: Sequence[str] = ()
 
 
@@ -57,13 +55,13 @@ def append(table: str, rows: DataFrame) -> Change:
 
 
 def upsert(table: str, rows: DataFrame, keys: Sequence[str]) -> Change:
-    """Add rows, and hide those of earlier commits that have the same keys."""
+    """Add rows in place of the earlier ones that have the same keys."""
     return Change(table, rows, "upsert", keys)
 
 
-def retract(table: str, keys: DataFrame) -> Change:
-    """Hide the rows of earlier commits that match a row of ``keys``."""
-    return Change(table, keys, "retract", keys.columns)
+def delete(table: str, keys: DataFrame) -> Change:
+    """Take out the earlier rows that match a row of ``keys``."""
+    return Change(table, keys, "delete", keys.columns)
 
 
 def replace(table: str, rows: DataFrame) -> Change:
@@ -71,13 +69,11 @@ def replace(table: str, rows: DataFrame) -> Change:
     return Change(table, rows, "replace")
 
 
-class Segment(NamedTuple):
-    """The folder that one change wrote."""
+class Progress(NamedTuple):
+    """A small JSON value, committed with a job's changes, that tells its next run where to go on."""
 
-    path: str
-    mode: str = "append"
-    keys: Sequence[str] = ()
-    row_count: int = 0
+    name: str
+    value: object
 
 
 class MicroBatch(NamedTuple):
@@ -92,12 +88,11 @@ class Commit:
     """The rows that one commit added to each table."""
 
     warehouse: Warehouse
-    paths: Mapping[str, str]
+    paths: Mapping[str, Sequence[str]]
     row_counts: Mapping[str, int]
 
     def rows(self, table: str) -> DataFrame:
-        paths = [self.paths[table]] if table in self.paths else []
-        return self.warehouse.scan(table, paths).drop("_version")
+        return self.warehouse.scan(table, map(Folder.at, self.paths.get(table, []))).drop("batch", "bucket")
 
 
 class Warehouse:
@@ -109,7 +104,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, archive_location: str | None = None):
         self.spark = spark
         self.location = filesystem.qualified(spark, str(location))
-        self._archive_location = filesystem.qualified(spark, str(archive_location or f"{location}/archive"))
+        self.archive_location = filesystem.qualified(spark, str(archive_location or f"{location}/archive"))
         filesystem.warn_unless_exclusive(self.location)
         self.refresh()
 
@@ -120,108 +115,144 @@ class Warehouse:
         """A warehouse that starts with some tables of ``source``, which is neither copied nor changed.
 
         Without a ``location`` it lies in the shared scratch folder. If the location holds a warehouse
-        already, that one is opened as it is.
+        already, that one is opened as it is. A plain table is split into buckets when its rows first change.
         """
-        warehouse = cls(spark, location or fresh_folder(spark, "warehouse"))
+        warehouse, tables = cls(spark, location or fresh_folder(spark, "warehouse")), list(tables)
         if not warehouse.version:
             origin = Warehouse(spark, source)
-            segments = {table: origin._required_segments(table) for table in tables}
-            inherited = {"segments": segments, "schemas": origin._state["schemas"], "base": origin._row_version()}
-            warehouse._publish(warehouse._state | inherited)
+            folders = {table: origin._paths(table, must_exist=True) for table in tables}
+            for table, companion in {"file_registry": "file_status", "staged_sheets": "staged_items"}.items():
+                folders[companion] = origin._paths(companion) if table in tables else []
+            warehouse._publish(origin._state | {"folders": folders, "progress": {}})
         return warehouse
 
     def refresh(self) -> None:
         """Catch up with the commits of other jobs."""
         self.version = self._latest_version()
-        self._state = {"segments": {}, "schemas": {}, "streams": {}, "base": 0}
+        self._state = {"batch": 0, "folders": {}, "schemas": {}, "progress": {}, "buckets": DEFAULT_BUCKETS}
         if self.version:
             self._state = json.loads(filesystem.read_text(self.spark, self._commit_file(self.version)))
 
-    def read(self, table: str, must_exist: bool = False, touching: DataFrame | None = None) -> DataFrame:
-        """The table's visible rows, if any yet. With ``touching``, rows that match none of those may be left out."""
-        segments = self._required_segments(table) if must_exist else self._segments(table)
-        rows = self.scan(table, [segment.path for segment in segments if segment.mode != "retract"])
-        wanted = [] if touching is None else touching.columns
-        rows = narrowed_for(rows, touching, wanted) if wanted else rows
-        for keys in sorted({tuple(segment.keys) for segment in segments if segment.keys}):
-            newer = self.scan(table, [segment.path for segment in segments if tuple(segment.keys) == keys])
-            if shared := [key for key in keys if key in wanted]:
-                newer = narrowed_for(newer, touching, shared)
-            rows = without_superseded(rows, newer, keys, "_version")
-        return rows.drop("_version")
-
-    def scan(self, table: str, paths: Sequence[str]) -> DataFrame:
-        """The stored rows in some of a table's folders, each with the ``_version`` that wrote it."""
-        schema = f"{self._schema(table)}, _version BIGINT"
-        if not paths:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def commit(self, *changes: Change, micro_batch: MicroBatch | None = None) -> Commit:
-        """Write the changes side by side, then make all of them visible at once."""
-        with ThreadPoolExecutor(max(len(changes), 1)) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(self.write), c) for c in changes]
-            written = [(change, *write.result()) for change, write in zip(changes, writes)]
-
-        state = deepcopy(self._state)
-        for change, path, row_count in written:
-            if change.table not in TABLES:
-                state["schemas"].setdefault(change.table, change.rows.schema.toNullable().toDDL())
-            if change.mode == "replace":
-                state["segments"][change.table] = [Segment(path)]
-            elif row_count:
-                earlier = state["segments"].get(change.table) or self._segments(change.table)
-                hides = list(change.keys) if earlier else []
-                state["segments"][change.table] = [*earlier, Segment(path, change.mode, hides, row_count)]
-        if micro_batch:
-            state["streams"][micro_batch.stream_id] = micro_batch.batch_id
-        if state != self._state:
-            self._publish(state)
-
-        added = [(change.table, path, row_count) for change, path, row_count in written if change.mode != "retract"]
-        return Commit(self, {table: path for table, path, _ in added}, {table: count for table, _, count in added})
+    @property
+    def batch(self) -> int:
+        """The number of the latest commit, counted on from any warehouse that this one started from."""
+        return self._state["batch"]
 
-    def write(self, change: Change) -> tuple[str, int]:
-        """Write one change to a new folder that no reader sees yet; return the folder and its row count."""
-        path, rows = self._new_folder(change.table), change.rows
-        if change.mode != "retract" and (change.table in TABLES or change.table in self._state["schemas"]):
-            rows = rows.to(StructType.fromDDL(self._schema(change.table)))
-        return path, ParquetTable(path).append(rows.selectExpr("*", f"{self._row_version()}L AS _version")).row_count
+    def progress(self, name: str, default=None):
+        return self._state["progress"].get(name, default)
 
     def has_committed(self, micro_batch: MicroBatch) -> bool:
-        return self._state["streams"].get(micro_batch.stream_id, -1) >= micro_batch.batch_id
+        return self.progress(micro_batch.stream_id, -1) >= micro_batch.batch_id
 
-    def compact(self, *tables: str) -> Commit:
-        """Rewrite tables as one folder each, so that reads need neither many files nor anti-joins."""
-        return self.commit(*(replace(table, self.read(table).hint("rebalance")) for table in tables))
+    def holds(self, *tables: str, after: int | None = None) -> bool:
+        """Whether any of the tables has a folder, or one that is later than a batch. This reads no table."""
+        return any(self._folders(table, after) for table in tables)
 
-    def merge_small_folders(self, at_once: int = 16) -> None:
-        """Concatenate folders of like size, so that a stream's many commits leave only a few to read.
+    def read(
+        self, table: str, must_exist: bool = False, touching: DataFrame | None = None, after: int | None = None
+    ) -> DataFrame:
+        """The table's rows, if any yet. The registry comes with each file's latest status.
 
-        Rows that others of the merge hide are dropped; the rest keep their versions. Large folders are left alone.
+        With ``touching``, rows that match none of those may be left out, and other buckets are not read.
+        With ``after``, only what was written or rewritten later than that batch is read.
         """
-        merged = {}
-        for table in self._state["segments"]:
-            tiers = defaultdict(list)
-            for segment in self._segments(table):
-                if 0 < segment.row_count < _LARGE_FOLDER_ROWS:
-                    tiers[segment.mode, tuple(segment.keys), int(math.log(segment.row_count, at_once))].append(segment)
-            for tier in (tier for tier in tiers.values() if len(tier) >= at_once):
-                rows = self.scan(table, [segment.path for segment in tier])
-                rows = without_superseded(rows, rows, tier[0].keys, "_version") if tier[0].keys else rows
-                report = ParquetTable(self._new_folder(table)).append(rows.hint("rebalance"))
-                others = [segment for segment in merged.get(table, self._segments(table)) if segment not in tier]
-                merged[table] = [*others, tier[0]._replace(path=report.target_table, row_count=report.row_count)]
-        if merged:
-            self._publish({**self._state, "segments": {**self._state["segments"], **merged}})
-
-    def _row_version(self) -> int:
-        """The stamp of rows written now. It lies above those of all rows adopted from other warehouses."""
-        return self._state["base"] + self.version + 1
-
-    def _new_folder(self, table: str) -> str:
-        parent = self._archive_location if table == "archive" else f"{self.location}/{table}"
-        return f"{parent}/{self.version + 1}-{uuid.uuid4().hex}"
+        self._paths(table, must_exist)
+        rows = self._pruned(table, touching, after).drop("batch", "bucket")
+        rows = rows if touching is None else narrowed_for(rows, touching, touching.columns)
+        if table != "file_registry" or not self.holds("file_status"):
+            return rows
+        files = rows.select("hash") if touching is None and after is not None else touching
+        files = None if files is None else files.withColumnRenamed("id", "file_id")
+        return with_latest_status(rows, self.read("file_status", touching=files))
+
+    def scan(self, table: str, folders: Iterable[Folder]) -> DataFrame:
+        """The rows in some of a table's folders, each with its ``batch`` and ``bucket``."""
+        return read_folders(self.spark, self._schema(table), folders)
+
+    def commit(self, *changes: Change | Progress, micro_batch: MicroBatch | None = None) -> Commit:
+        """Write the tables side by side, then make all changes visible at once."""
+        state, by_table = deepcopy(self._state), {}
+        for change in filter(None, [*changes, micro_batch]):
+            if isinstance(change, Change):
+                by_table.setdefault(change.table, []).append(change)
+                if change.table not in TABLES and change.mode != "delete":
+                    state["schemas"].setdefault(change.table, change.rows.schema.toNullable().toDDL())
+            else:
+                state["progress"].update([change])
+        with ThreadPoolExecutor(max(len(by_table), 1)) as pool:
+            jobs = [pool.submit(inheritable_thread_target(self.spark)(self._apply), *own) for own in by_table.items()]
+
+        added, row_counts = {}, {}
+        for table, job in zip(by_table, jobs):
+            kept, added[table], row_counts[table] = job.result()
+            if kept + added[table] != self._paths(table):
+                state["folders"][table] = kept + added[table]
+        if state != self._state:
+            self._publish(state)
+        return Commit(self, added, row_counts)
+
+    def write(self, change: Change) -> tuple[list[str], int]:
+        """Write the rows of one change to new folders that no reader sees yet; return those and the row count."""
+        table, rows = change.table, change.rows
+        if table in TABLES or table in self._state["schemas"]:
+            rows = rows.to(StructType.fromDDL(self._schema(table)))
+        is_split = table in (PARTITION_KEYS if change.mode == "replace" else BY_TEXT)
+        bucket = bucket_of(table, self._state["buckets"]) if is_split else None
+        parent = self.archive_location if table == "archive" else f"{self.location}/{table}"
+        return write_folders(table, rows, f"{parent}/batch={self.batch + 1}/write=w{uuid.uuid4().hex}", bucket)
+
+    def compact(self, *tables: str, buckets: int | None = None) -> None:
+        """Rewrite tables to which many small commits have each added a folder.
+
+        A new number of ``buckets`` applies to all tables, so all that have a key are rewritten. Choose it so that one
+        bucket of the largest table is quick to rewrite; for a new warehouse that costs nothing.
+        """
+        tables = filter(self.holds, {*tables, *(PARTITION_KEYS if buckets else ())})
+        changes = [replace(table, self._pruned(table).drop("batch", "bucket").hint("rebalance")) for table in tables]
+        self._state["buckets"] = buckets or self._state["buckets"]
+        try:
+            self.commit(*changes, Progress("compacted_batch", self.batch))
+        finally:
+            self.refresh()
+
+    def _apply(self, table: str, changes: list[Change]) -> tuple[list[str], list[str], int]:
+        """The folders with the table's earlier rows that stay, those with its new rows, and the number of these."""
+        added, row_count, obsolete = [], 0, [change.rows for change in changes if change.mode == "delete"]
+        for change in (change for change in changes if change.mode != "delete"):
+            paths, count = self.write(change)
+            added, row_count = added + paths, row_count + count
+            if paths and change.keys and self.holds(table):
+                obsolete.append(self.scan(table, map(Folder.at, paths)).select(*change.keys))
+        is_replaced = any(change.mode == "replace" for change in changes)
+        return self._without(table, obsolete) if self.holds(table) and not is_replaced else [], added, row_count
+
+    def _without(self, table: str, obsolete: list[DataFrame]) -> list[str]:
+        """The table's folders, after those that hold obsolete keys were written again without them."""
+        hits = set()
+        for keys in obsolete:
+            matches = touched_by(self._pruned(table, keys), keys, keys.columns)
+            hits.update(matches.select("batch", "bucket").distinct().collect())
+        folders, buckets = self._folders(table), {bucket for _, bucket in hits} - {UNBUCKETED}
+        stale = {folder for folder in folders if folder.bucket in buckets or (folder.batch, folder.bucket) in hits}
+        if not stale:
+            return self._paths(table)
+        rows = self.scan(table, stale).drop("batch", "bucket")
+        for keys in obsolete:
+            rows = untouched_by(rows, keys, keys.columns)
+        return [folder.path for folder in folders if folder not in stale] + self.write(replace(table, rows))[0]
+
+    def _pruned(self, table: str, touching: DataFrame | None = None, after: int | None = None) -> DataFrame:
+        """Spark prunes partitions only after it has listed them, so it is not even told of the others."""
+        folders, key = self._folders(table, after), PARTITION_KEYS.get(table)
+        conditions = [] if after is None else [f"batch > {after}"]
+        if touching is not None and key in touching.columns and len(folders) > 1:
+            spans = touching.groupBy(bucket_of(table, self._state["buckets"])).agg(F.min(key), F.max(key)).collect()
+            buckets = {UNBUCKETED, *(bucket for bucket, *_ in spans)}
+            folders = [folder for folder in folders if folder.bucket in buckets and spans]
+            conditions.append(f"bucket IN ({', '.join(map(str, sorted(buckets)))})")
+            if table in BY_FILE_ID and (ids := [end for _, *ends in spans for end in ends if end is not None]):
+                conditions.append(f"{key} BETWEEN {min(ids)} AND {max(ids)}")
+        return self.scan(table, folders).where(" AND ".join(conditions) or "true")
 
     def _schema(self, table: str) -> str:
         schema = TABLES.get(table) or self._state["schemas"].get(table)
@@ -229,17 +260,17 @@ class Warehouse:
             raise KeyError(f"No table named {table!r} in {self.location}")
         return schema
 
-    def _segments(self, table: str) -> list[Segment]:
-        if table in self._state["segments"]:
-            return [Segment(*entry) for entry in self._state["segments"][table]]
-        plain = f"{self.location}/{table}.parquet"
-        return [Segment(plain)] if filesystem.exists(self.spark, plain) else []
+    def _folders(self, table: str, after: int | None = None) -> list[Folder]:
+        return [folder for folder in map(Folder.at, self._paths(table)) if after is None or folder.batch > after]
 
-    def _required_segments(self, table: str) -> list[Segment]:
-        segments = self._segments(table)
-        if not segments and not self.version:
+    def _paths(self, table: str, must_exist: bool = False) -> list[str]:
+        if table in self._state["folders"]:
+            return self._state["folders"][table]
+        if filesystem.exists(self.spark, plain := f"{self.location}/{table}.parquet"):
+            return [plain]
+        if must_exist and not self.version:
             raise FileNotFoundError(f"{self.location} is not a warehouse and has no {table}.parquet")
-        return segments
+        return []
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/_commits/{version:012d}.json"
@@ -256,9 +287,14 @@ class Warehouse:
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=missing)
 
     def _publish(self, state: dict) -> None:
+        state = state | {"batch": state["batch"] + 1}
         try:
             filesystem.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} has moved past version {self.version}") from error
         self.version += 1
         self._state = state
+
+
+def _distinct(buckets: DataFrame) -> set[int]:
+    return {bucket for (bucket,) in buckets.distinct().collect()}

@@ -53,7 +53,6 @@ def start(
         def attempt() -> None:
             warehouse.refresh()
             job(warehouse, rows, MicroBatch(stream_id or name, batch_id))
-            warehouse.merge_small_folders()
 
         rerun_if_overtaken(attempt)
 

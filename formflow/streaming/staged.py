@@ -14,10 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from formflow.operators.forms import FORMS, LOAD_YEAR, Year, fact_counts
 from formflow.operators.joins import touched_by
 from formflow.plans.transform import find_problems, load_changes, outcome_report, store_work, stored_layouts
-from formflow.schemas import PROCESSING, SUCCESS
+from formflow.schemas import PROCESSING, SUCCESS, WITHDRAWN
 from formflow.sources.staging import files_of, named_sheets, with_files
 from formflow.storage.scratch import Scratch
-from formflow.storage.warehouse import Commit, MicroBatch, Warehouse, retract
+from formflow.storage.statuses import latest_statuses
+from formflow.storage.warehouse import Commit, MicroBatch, Warehouse, delete
 from formflow.streaming.batches import once_per_batch, start, watch_table
 
 
@@ -29,16 +30,17 @@ def transform_arrivals(
     is_open = f"outcome_so_far IS NOT NULL OR file_events IS NULL OR file_events = '{PROCESSING}'"
     with Scratch(warehouse.spark) as scratch:
         ids = scratch.store(named_sheets(staged).select("file_id").distinct())
-        begun = warehouse.read("file_outcomes", touching=ids).selectExpr("file_id", "file_events AS outcome_so_far")
+        begun = latest_statuses(warehouse.read("file_status", touching=ids)).where(f"NOT reason <=> '{WITHDRAWN}'")
+        begun = begun.selectExpr("file_id", "file_events AS outcome_so_far")
         files = with_files(ids, files_of(warehouse, ids), "left").join(begun, "file_id", "left")
         sheets = store_work(named_sheets(staged).join(files.where(is_open), "file_id"), scratch)
         earlier_problems = touched_by(warehouse.read("quarantine", touching=ids), sheets, ["file_id"])
         problems = scratch.store(find_problems(sheets, layouts).unionByName(earlier_problems))
-        changes = load_changes(sheets, problems, layouts, year)
+        changes = load_changes(warehouse, sheets, problems, layouts, year)
 
         loaded_before = sheets.where(f"outcome_so_far = '{SUCCESS}'").select("file_id").distinct()
-        spoiled = touched_by(loaded_before, problems, ["file_id"])
-        changes += [retract(form.table, spoiled.toDF(form.file_column)) for form in FORMS]
+        spoiled, any_spoiled = scratch.store_counting(touched_by(loaded_before, problems, ["file_id"]), "true")
+        changes += [delete(form.table, spoiled.toDF(form.file_column)) for form in FORMS if any_spoiled]
         return warehouse.commit(*changes, micro_batch=micro_batch)
 
 
@@ -52,5 +54,5 @@ def stream_transform(
 
 def settled_files(warehouse: Warehouse) -> DataFrame:
     """Each transformed file's status and the fact rows that readers see of it."""
-    report = outcome_report(warehouse.read("file_outcomes"), fact_counts(warehouse.read))
+    report = outcome_report(latest_statuses(warehouse.read("file_status")), fact_counts(warehouse.read))
     return report.select("file_id", "file_events", "balance_rows", "switching_rows", "grid_rows")

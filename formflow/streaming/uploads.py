@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from formflow.operators.joins import new_to
 from formflow.storage.scratch import Scratch
 from formflow.storage.warehouse import Commit, MicroBatch, Warehouse, append, upsert
 from formflow.streaming.batches import once_per_batch, start, watch_table
@@ -27,9 +26,10 @@ def announce_uploads(warehouse: Warehouse, seen: DataFrame, micro_batch: MicroBa
     """Update ``uploads`` with these summaries, and append those not requested before to ``upload_requests``."""
     with Scratch(warehouse.spark) as scratch:
         seen = scratch.store(seen)
+        requested = warehouse.read("upload_requests", touching=seen.select(*UPLOAD))
         return warehouse.commit(
             upsert("uploads", seen, UPLOAD),
-            append("upload_requests", new_to(warehouse.read("upload_requests"), seen, UPLOAD)),
+            append("upload_requests", seen.join(requested, UPLOAD, "left_anti")),
             micro_batch=micro_batch,
         )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import math
 import re
 import zlib
 from dataclasses import dataclass, field
@@ -175,6 +176,13 @@ class Upload:
                             facts.append((name, str(key), str(month), as_number(value)))
         return facts
 
+    def fact_totals(self, layouts: list[dict]) -> tuple[int, int, int, float | None]:
+        """The balance, switching and grid level rows, and the sum of the finite values."""
+        facts = self.monthly_facts(layouts)
+        finite = [value for *_, value in facts if value is not None and math.isfinite(value)]
+        counts = (sum(fact[0] == name for fact in facts) for name in ("MM_Bil", "MM_Wechsel"))
+        return *counts, 14 * ("Mengen für NV und Blindstrom" in dict(self.payloads)), sum(finite) if finite else None
+
 
 def uploads(data_dir: str) -> list[Upload]:
     """The inbox objects in order of upload."""

@@ -18,7 +18,7 @@ class FailingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.location)
         self.table = table
 
-    def write(self, change: Change) -> tuple[str, int]:
+    def write(self, change: Change) -> tuple[list[str], int]:
         if change.table == self.table:
             raise PowerCut(change.table)
         return super().write(change)

@@ -10,6 +10,9 @@ from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from formflow.storage.partitions import Folder
+from formflow.storage.warehouse import Warehouse
+
 
 def without_shortcuts(spark: SparkSession) -> SparkSession:
     """A session that treats small tables like large ones: it neither broadcasts them nor merges partitions."""
@@ -66,3 +69,23 @@ def recorded_shuffles(spark: SparkSession) -> Iterator[list[Shuffle]]:
     with patch.object(DataFrameWriter, "parquet", recording):
         yield shuffles
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@contextlib.contextmanager
+def recorded_reads() -> Iterator[list[Folder]]:
+    """The warehouse folders for which a scan is planned inside the block."""
+    folders, scan = [], Warehouse.scan
+
+    def recording(warehouse: Warehouse, table: str, opened) -> DataFrame:
+        folders.extend(opened := list(opened))
+        return scan(warehouse, table, opened)
+
+    with patch.object(Warehouse, "scan", recording):
+        yield folders
+
+
+def in_small_pieces(spark: SparkSession, piece_bytes: int) -> SparkSession:
+    """A session in which even small sheets and files count as large."""
+    session = spark.newSession()
+    session.conf.set("spark.formflow.pieceBytes", piece_bytes)
+    return session

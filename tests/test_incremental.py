@@ -8,13 +8,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from formflow.operators.joins import look_up
+from formflow.operators.joins import look_up, untouched_by
 from formflow.plans import current_balance, flow, ingest, polling, repairs, stored, transform
 from formflow.quality import sheets
 from formflow.sources.inbox import list_inbox
 from formflow.sources.tables import read_table
 from formflow.storage.scratch import materialize
-from formflow.storage.warehouse import Warehouse, append, retract
+from formflow.storage.warehouse import Warehouse, append
 from formflow.streaming import inbox as inbox_streams
 from formflow.streaming import staged, switching
 from tests.support.compare import assert_same_rows, rows_of
@@ -112,13 +112,12 @@ def test_a_small_batch_shuffles_no_whole_stored_table(cluster_like, awkward_dir,
     assert whole and not any(path.startswith(warehouse.location) or "file_registry" in path for path in whole)
 
 
-def test_hot_joins_are_split_although_an_aggregate_follows(cluster_like, tmp_path):
-    warehouse = Warehouse(cluster_like, tmp_path)
+def test_hot_joins_are_split_although_an_aggregate_follows(cluster_like, monkeypatch):
     rows = cluster_like.range(0, 200_000, 1, 4).selectExpr("if(id % 20 = 0, id, 1) AS key", "xxhash64(id) AS value")
-    warehouse.commit(append("t", rows))
-    warehouse.commit(retract("t", cluster_like.range(20, 99).toDF("key")))
+    monkeypatch.setattr("formflow.operators.joins.MAX_BROADCAST_BYTES", 0)
+    survivors = untouched_by(rows, cluster_like.range(20, 99).toDF("key"), ["key"])
     narrow_keys = cluster_like.range(99).selectExpr("int(id) AS key")
-    for joined, keys in ((warehouse.read("t"), 9997), (look_up(rows, narrow_keys, "key"), 6)):
+    for joined, keys in ((survivors, 9997), (look_up(rows, narrow_keys, "key"), 6)):
         largest = joined.groupBy("key").agg(F.max("value"))
         assert "skew=true" in executed_plan(largest) and largest.count() == keys
 

@@ -7,9 +7,10 @@ import pytest
 from formflow.storage import filesystem
 from formflow.storage.reruns import rerun_if_overtaken
 from formflow.storage.scratch import Scratch, shared_folder
-from formflow.storage.warehouse import ConcurrentWriteError, MicroBatch, Warehouse, append, replace, retract, upsert
+from formflow.storage.warehouse import ConcurrentWriteError, MicroBatch, Warehouse, append, delete, replace, upsert
 from tests.support.compare import assert_same_rows
 from tests.support.faults import FailingWarehouse, PowerCut, files_below
+from tests.support.plans import executed_plan
 
 
 def pairs(spark, *rows):
@@ -21,7 +22,7 @@ def test_changes_apply_in_commit_order(spark, tmp_path):
     warehouse.commit(append("t", pairs(spark, (1, "a"), (1, "a"), (2, "b"), (3, "c"))))
     warehouse.commit(upsert("t", pairs(spark, (2, "B"), (4, "d")), ["key"]))
     keys = pairs(spark, (3, ""), (4, "")).select("key")
-    commit = warehouse.commit(retract("t", keys), append("t", pairs(spark, (3, "C"))))
+    commit = warehouse.commit(delete("t", keys), append("t", pairs(spark, (3, "C"))))
     expected = [(1, "a"), (1, "a"), (2, "B"), (3, "C")]
     assert commit.row_counts == {"t": 1}
     assert_same_rows(commit.rows("t"), [(3, "C")])
@@ -36,17 +37,39 @@ def test_changes_apply_in_commit_order(spark, tmp_path):
     assert_same_rows(earlier, expected)
 
 
-def test_merging_small_folders_changes_no_row(spark, tmp_path):
-    warehouse, expected = Warehouse(spark, tmp_path), {}
-    for step in range(7):
-        dropped = pairs(spark, ((step + 2) % 4, "")).select("key")
-        warehouse.commit(upsert("t", pairs(spark, (step % 3, str(step))), ["key"]), retract("t", dropped))
-        expected.pop((step + 2) % 4, None)
-        expected[step % 3] = str(step)
-        warehouse.merge_small_folders(at_once=2)
-    rows = Warehouse(spark, tmp_path).read("t")
-    assert_same_rows(rows, list(expected.items()))
-    assert len(rows.inputFiles()) == 6
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    def uploads(count, size):
+        return spark.range(count).selectExpr("string(id) AS file_path", "'tag' AS etag", f"{size}L AS size_bytes")
+
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.commit(append("uploads", uploads(100, 1)))
+    before = set(warehouse.read("uploads").inputFiles())
+    for size in (2, 3):
+        warehouse.commit(upsert("uploads", uploads(1, size), ["file_path", "etag"]))
+    rows = warehouse.read("uploads")
+    assert len(before) == 8 and len(before - set(rows.inputFiles())) == 1
+    # The files hold the table as it is, with no hidden row and nothing to merge.
+    stored = spark.read.parquet(*rows.inputFiles())
+    assert stored.columns == rows.columns and "Join" not in executed_plan(rows)
+    assert_same_rows(stored.groupBy("size_bytes").count(), [(1, 99), (3, 1)])
+
+    warehouse.compact(buckets=3)
+    warehouse.commit(delete("uploads", uploads(2, 0).select("file_path")))
+    assert len(warehouse.read("uploads").inputFiles()) == 3 and warehouse.read("uploads").count() == 98
+
+
+def test_a_deletion_leaves_other_batches_alone_and_splits_its_own(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    first, second = (
+        set(warehouse.commit(append("quarantine", spark.range(*ids).toDF("file_id"))).rows("quarantine").inputFiles())
+        for ids in ((0, 100), (100, 200))
+    )
+    warehouse.commit(delete("quarantine", spark.range(100, 101).toDF("file_id")))
+    split = set(warehouse.read("quarantine").inputFiles())
+    assert first <= split and not second & split
+    warehouse.commit(delete("quarantine", spark.range(101, 102).selectExpr("int(id) AS file_id")))
+    assert len(split - set(warehouse.read("quarantine").inputFiles())) == 1
+    assert warehouse.read("quarantine").count() == 198
 
 
 def test_a_failed_commit_shows_in_no_table(spark, tmp_path):
@@ -104,14 +127,6 @@ def test_a_store_without_an_exclusive_step_is_named():
         filesystem.warn_unless_exclusive("s3a://made-up-bucket/warehouse")
 
 
-def test_merging_drops_hidden_rows(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
-    for value in "abcde":
-        warehouse.commit(upsert("t", pairs(spark, (1, value)), ["key"]))
-    warehouse.merge_small_folders(at_once=4)
-    assert_same_rows(spark.read.parquet(*warehouse.read("t").inputFiles()).select("value"), [("a",), ("e",)])
-
-
 def test_the_latest_commit_is_always_found(spark, tmp_path):
     for batch_id in range(18):
         warehouse = Warehouse(spark, tmp_path)
@@ -127,13 +142,13 @@ def test_a_source_is_neither_copied_nor_changed(spark, tmp_path, awkward_dir):
     warehouse = Warehouse.starting_from(spark, awkward_dir, ["file_registry"], tmp_path)
     assert list(tmp_path.rglob("*.parquet")) == []
     files = warehouse.read("file_registry")
-    warehouse.commit(retract("file_registry", files.where("id = 1").select("id")))
+    warehouse.commit(delete("file_registry", files.where("id = 1").select("id")))
     reopened = Warehouse.starting_from(spark, awkward_dir, ["file_registry"], tmp_path)
     assert reopened.read("file_registry").count() == files.count() - 1
     assert files_below(Path(awkward_dir)) == before
 
 
-def test_changes_also_hide_rows_that_came_from_an_older_warehouse(spark, tmp_path):
+def test_changes_also_reach_rows_that_came_from_an_older_warehouse(spark, tmp_path):
     first = Warehouse(spark, tmp_path / "first")
     for value in "abc":
         first.commit(upsert("t", pairs(spark, (1, value), (2, value)), ["key"]))
