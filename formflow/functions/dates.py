@@ -48,16 +48,16 @@ def iso_timestamp(moment: ColumnOrName) -> Column:
     return F.when(text.contains("."), F.rpad(text, len("yyyy-MM-ddTHH:mm:ss.SSSSSS"), "0")).otherwise(text)
 
 
-def first_serial_past_9999(date1904: bool) -> int:
+def first_serial_past_9999(date1904: ColumnOrName) -> Column:
     """The smallest day count that stands for no date."""
-    return _LAST_DAY + 1 - _DAY_ZERO_1904 * date1904
+    return _LAST_DAY + 1 - _DAY_ZERO_1904 * as_column(date1904).cast("int")
 
 
 def serial_as_iso(serial: ColumnOrName, date1904: ColumnOrName) -> Column:
     """A spreadsheet's day count as ISO text, to the millisecond. Values below 1 are times of day.
 
     The 1900 system counts a 29 February 1900 that never was, so its earlier days lie one day later.
-    Days past the year 9999 give null; the workbook decoder keeps those as numbers and never asks.
+    Days past the year 9999 give null.
     """
     serial = as_column(serial)
     shift = F.when(as_column(date1904), _DAY_ZERO_1904).when(serial < _FALSE_LEAP_DAY, 1).otherwise(0)

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formflow.functions.base import ColumnOrName, as_column, let
-from formflow.functions.text import null_if_missing
+from formflow.functions.text import first_match, null_if_missing
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
 _QUOTED_AND_REST = f'(?s)"({_IN_QUOTES})"(.*)'
@@ -25,23 +25,49 @@ def parse_csv(content: ColumnOrName, separator: str = ",") -> Column:
     hold separators, line breaks and doubled quotes. Nothing is trimmed. The result is null if the file is
     not UTF-8, leaves a quote open or has a record longer than its header.
     """
-    if len(separator) != 1 or separator in '"\r\n':
-        raise ValueError(f"{separator!r} cannot separate CSV fields")
-    between = re.escape(separator)
-    field = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^{between}\r\n]++|\r(?!\n))*+'
-    line = f"{field}(?:{between}{field})*+"
+    return let(split_lines(decoded_text(content, F.lit(True)), separator), _header_and_records)
+
+
+def decoded_text(content: ColumnOrName, starts_file: Column) -> Column:
+    """The text without a file's byte-order mark, or null if it is not UTF-8."""
+    text = F.try_validate_utf8(as_column(content).cast("string"))
+    return F.when(starts_file, F.regexp_replace(text, "\\A\ufeff", "")).otherwise(text)
+
+
+def split_lines(text: Column, separator: str) -> Column:
+    """The fields of each line that is not empty, or null if a quote is left open."""
+    between, field, line = _patterns(separator)
 
     def split_fields(text: Column) -> Column:
         quoted = F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(rf"\G({field}){between}"), 1)
         return F.when(text.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(text, between))
 
-    def split_lines(text: Column) -> Column:
-        quotes_close = ~text.contains('"') | text.rlike(rf"\A(?:{line}\r?\n)*+{line}\z")
+    def split(text: Column) -> Column:
         lines = F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G({line})(?:\r?\n|\z)"), 1), "")
-        return F.when(quotes_close, F.transform(lines, split_fields))
+        return F.when(quotes_close(text, separator), F.transform(lines, split_fields))
+
+    return let(text, split)
 
-    text = F.regexp_replace(F.try_validate_utf8(as_column(content).cast("string")), "\\A\ufeff", "")
-    return let(let(text, split_lines), _header_and_records)
+
+def quotes_close(text: Column, separator: str) -> Column:
+    """Whether the text ends outside quotes. Only a quote at the start of a field opens them."""
+    *_, line = _patterns(separator)
+    return ~text.contains('"') | text.rlike(rf"\A(?:{line}\r?\n)*+{line}\z")
+
+
+def first_line(text: Column, separator: str) -> Column:
+    """The text up to and with the first line break outside quotes, or all of it if there is none."""
+    *_, line = _patterns(separator)
+    return F.coalesce(first_match(text, rf"\A({line}\r?\n)"), text)
+
+
+def _patterns(separator: str) -> tuple[str, str, str]:
+    """Regular expressions for the separator, a field, and a line without its end."""
+    if len(separator) != 1 or separator in '"\r\n':
+        raise ValueError(f"{separator!r} cannot separate CSV fields")
+    between = re.escape(separator)
+    field = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^{between}\r\n]++|\r(?!\n))*+'
+    return between, field, f"{field}(?:{between}{field})*+"
 
 
 def _unquote(field: Column) -> Column:

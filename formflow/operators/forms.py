@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from string import ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from formflow.functions import payloads
 from formflow.functions.dates import year_in_title
+from formflow.operators.joins import touched_by
 from formflow.operators.layouts import VARIANT, Layouts, with_variant
+from formflow.sources.large_payloads import with_gathered_items
 from formflow.sources.staging import explode_cells, with_cell_texts, with_cells
 
 # Facts are filed under this year unless the caller names another, whatever the sheet says.
@@ -39,6 +42,8 @@ MONTHLY_FORMS = (BALANCE, SWITCHING)
 FORM_SHEETS = tuple(form.sheet_name for form in FORMS)
 MONTHLY_SHEETS = tuple(form.sheet_name for form in MONTHLY_FORMS)
 FACT_TABLES = tuple(form.table for form in FORMS)
+# The column in which reports count a file's rows of each target.
+ROW_COLUMNS = {"balance_rows": "balance", "switching_rows": "switching", "grid_rows": "grid_level"}
 
 # The head of a monthly form.
 REGISTRATION_CELL, TITLE_CELL, COMPANY_CELL = "A4", "A6", "B7"
@@ -64,6 +69,21 @@ GRID_BLOCKS = (
 Year = Column | str | None
 
 
+def with_form_cells(sheets: DataFrame, items: DataFrame, layouts: Layouts) -> DataFrame:
+    """Give each sheet that is staged as ``items`` a payload of the few cells that the forms and their heads take up."""
+    fixed = {REGISTRATION_CELL, TITLE_CELL, COMPANY_CELL} | {
+        f"{column}{block.first_row + level}"
+        for block in GRID_BLOCKS
+        for column in block.columns.values()
+        for level in range(GRID_LEVELS)
+    }
+    fixed |= {f"{column}{MONTH_HEADING_ROW}" for column in ascii_uppercase}
+    cells = touched_by(items, sheets.where("json_data IS NULL"), ["staged_id"])
+    cells = cells.join(layouts.distinct_addresses().withColumn("in_layout", F.lit(True)), "address", "left")
+    value = F.when(F.col("in_layout") | F.expr(f"address IN {tuple(sorted(fixed))}"), F.col("json_value"))
+    return with_gathered_items(sheets, cells.withColumn("json_value", value), "staged_id")
+
+
 def layout_cells(sheets: DataFrame, layouts: Layouts) -> DataFrame:
     """The cells that are present and that the layout reads, each with its ``key_data`` and ``monat``."""
     return explode_cells(with_variant(sheets)).join(layouts.cells().drop("row_no", "col_no"), [*VARIANT, "address"])

@@ -93,6 +93,10 @@ class Layouts:
         per_variant = self._cells.groupBy(*VARIANT)
         return self._joinable(per_variant.agg(F.expr("collect_list(address) AS addresses")))
 
+    def distinct_addresses(self) -> DataFrame:
+        """Every address that any variant reads."""
+        return self._joinable(self._cells.select("address").distinct())
+
     def variants(self) -> DataFrame:
         """One row per variant, with the column of January."""
         return self._joinable(self.ranges.groupBy(*VARIANT).agg(F.expr("min(first_col) AS first_col")))

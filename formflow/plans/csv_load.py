@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formflow.operators.ordering import with_position
-from formflow.sources.inbox import read_inbox
-from formflow.sources.user_exports import DATA_TYPES, SEPARATOR, CsvColumn, infer_columns, typed_records
+from formflow.sources.csv_files import parse_folder
+from formflow.sources.user_exports import DATA_TYPES, MAX_COLUMNS, SEPARATOR, CsvColumn, infer_columns, typed_records
 from formflow.storage.scratch import Scratch
 from formflow.storage.targets import LoadReport, Target
 
@@ -25,6 +25,7 @@ class CsvLoad:
 
     A record is kept if its untrimmed text in ``filter_column`` holds ``contains``, taken as it is or, with
     ``is_pattern``, as a regular expression. Null never matches. A renamed column replaces one of the new name.
+    A load is refused if its files have more than ``max_columns`` different headings.
     """
 
     filter_column: str | None = None
@@ -33,6 +34,7 @@ class CsvLoad:
     sort_by: str | None = None
     renames: Mapping[str, str] = field(default_factory=dict)
     separator: str = SEPARATOR
+    max_columns: int = MAX_COLUMNS
 
 
 def load_csv(spark: SparkSession, folder: str, target: Target, load: CsvLoad = CsvLoad()) -> LoadReport:
@@ -45,8 +47,8 @@ def load_csv(spark: SparkSession, folder: str, target: Target, load: CsvLoad = C
     An existing table keeps its columns and types. Files that do not fit them are refused before anything is written.
     """
     with Scratch(spark) as scratch:
-        files = scratch.store(read_inbox(spark, folder))
-        inferred = infer_columns(files, load.separator, if_empty=None)
+        files = scratch.store(parse_folder(spark, folder, load.separator, scratch), wide=True)
+        inferred = infer_columns(files, load.max_columns, if_empty=None)
         columns = _renamed(inferred, load.renames)
         if target.exists(spark):
             columns = _fitted(columns, _loaded_columns(target.read(spark)))
@@ -55,7 +57,7 @@ def load_csv(spark: SparkSession, folder: str, target: Target, load: CsvLoad = C
         working = [CsvColumn(f"column{at}", own.heading, own.data_type or "string") for at, own in enumerate(columns)]
         helpers = [CsvColumn("tested", load.filter_column or ""), CsvColumn("sort_key", load.sort_by or "", sort_type)]
 
-        records = typed_records(files, [*working, *helpers], load.separator)
+        records = typed_records(files, [*working, *helpers])
         if load.filter_column is not None:
             tested = F.col("tested")
             records = records.where(tested.rlike(load.contains) if load.is_pattern else tested.contains(load.contains))

@@ -62,13 +62,13 @@ def load_custom_form(warehouse: Warehouse, form: CustomForm) -> Commit:
         for keys in form.key_ranges
     ]
     year = F.coalesce(year_in_name("file_name"), F.lit(form.year)) if form.year_from_name else form.year
-    sheets = _registered(warehouse, form.sheet_name)
-    facts = unpivot_monthly(sheets, Layouts.of(warehouse.spark, ranges), form.dense, year)
+    layouts = Layouts.of(warehouse.spark, ranges)
+    facts = unpivot_monthly(_registered(warehouse, form.sheet_name, layouts), layouts, form.dense, year)
     return warehouse.commit(append(form.table, facts))
 
 
-def _registered(warehouse: Warehouse, sheet_name: str) -> DataFrame:
-    return with_files(staged_workbook_sheets(warehouse, sheet_name), warehouse.read("file_registry"))
+def _registered(warehouse: Warehouse, sheet_name: str, layouts: Layouts | None = None) -> DataFrame:
+    return with_files(staged_workbook_sheets(warehouse, sheet_name, layouts=layouts), warehouse.read("file_registry"))
 
 
 def load_monthly_balance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

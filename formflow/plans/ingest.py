@@ -11,24 +11,22 @@ a replayed stream batch all add nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formflow.functions.base import explode_present, let
-from formflow.functions.delimited import parse_csv
 from formflow.functions.files import content_hash
-from formflow.operators.joins import broadcast_if_small, look_up, new_to
+from formflow.operators.joins import broadcast_if_small, look_up
 from formflow.operators.ordering import with_position
-from formflow.plans.inbox_index import index_changes, with_hashes
+from formflow.plans.inbox_index import changed_objects, with_hashes
+from formflow.plans.originals import read_through
+from formflow.plans.parsing import free_ids, parse_objects, staging_changes
 from formflow.schemas import PROCESSING, SUCCESS
-from formflow.sources.csv_files import records_payload
 from formflow.sources.inbox import LISTING_COLUMNS, describe_objects, describe_paths, fetch_objects, list_inbox
-from formflow.sources.tables import read_table
-from formflow.sources.workbooks import with_sheet_payloads
+from formflow.sources.tables import read_table, whole_file_bytes
 from formflow.storage.scratch import Scratch
-from formflow.storage.warehouse import Change, Commit, Warehouse, append, replace
+from formflow.storage.warehouse import Change, Commit, Progress, Warehouse, append
 
 REGISTERED, DUPLICATE = "registered", "duplicate"
 UPLOAD = ["file_path", "hash"]
@@ -36,6 +34,8 @@ UPLOAD = ["file_path", "hash"]
 # Adds the ``content`` to stored rows about uploads.
 Fetcher = Callable[[DataFrame], DataFrame]
 
+_IS_ARCHIVED = f"outcome IN ('{REGISTERED}', '{DUPLICATE}')"
+
 
 def ingest_folder(
     spark: SparkSession, inbox: str, warehouse: str, archive: str | None = None, route: str | None = None
@@ -44,25 +44,38 @@ def ingest_folder(
 
     With the ``route`` 'workbook' or 'csv', all other objects are left for another run.
     """
-    listing = list_inbox(spark, inbox)
+    tables = Warehouse(spark, warehouse, archive)
     if route:
-        listing = describe_paths(listing).where(F.col("route") == route)
-    commit = ingest_listed(Warehouse(spark, warehouse, archive), inbox, listing)
+        commit = ingest_listed(tables, inbox, describe_paths(list_inbox(spark, inbox)).where(F.col("route") == route))
+    else:
+        commit = ingest_changes(tables, inbox)
     return commit.rows("intake_log").select(
         "file_path", "file_name", "hash", "outcome", "file_id", "file_events", "energy", "staged_rows"
     )
 
 
-def ingest_listed(warehouse: Warehouse, inbox: str, listing: DataFrame, skip_copies: bool = False) -> Commit:
+def ingest_changes(
+    warehouse: Warehouse, inbox: str, skip_copies: bool = False, arrivals: DataFrame | None = None
+) -> Commit:
+    """Ingest what has changed in the inbox since the last look. If nothing has, no table is read."""
+    with Scratch(warehouse.spark) as scratch:
+        listing, seen = changed_objects(warehouse, inbox, scratch, arrivals)
+        if listing is None:
+            return warehouse.commit(*seen)
+        return ingest_listed(warehouse, inbox, listing, skip_copies, *seen)
+
+
+def ingest_listed(
+    warehouse: Warehouse, inbox: str, listing: DataFrame, skip_copies: bool = False, *also: Change | Progress
+) -> Commit:
     """Ingest the listed objects of a folder. Those seen before with the same size and time are not even fetched.
 
     Content is a duplicate if it was loaded with success before, so that a failed return can be sent
     again. With ``skip_copies``, later copies of content that is still on its way are duplicates too.
     """
     with Scratch(warehouse.spark) as scratch:
-        hashed = scratch.store(with_hashes(warehouse, inbox, listing))
-        fetch = partial(fetch_unchanged, inbox=inbox)
-        return ingest_uploads(warehouse, hashed, fetch, skip_copies, *index_changes(warehouse, hashed))
+        hashed, indexed = with_hashes(warehouse, inbox, listing, scratch)
+        return ingest_uploads(warehouse, hashed, partial(fetch_unchanged, inbox=inbox), skip_copies, *indexed, *also)
 
 
 def ingest_objects(warehouse: Warehouse, objects: DataFrame, skip_copies: bool = False) -> Commit:
@@ -80,21 +93,46 @@ def ingest_objects(warehouse: Warehouse, objects: DataFrame, skip_copies: bool =
         return ingest_uploads(warehouse, hashed, fetch, skip_copies)
 
 
-def ingest_uploads(warehouse: Warehouse, hashed: DataFrame, fetch: Fetcher, skip_copies: bool, *also: Change) -> Commit:
+def ingest_uploads(
+    warehouse: Warehouse, hashed: DataFrame, fetch: Fetcher, skip_copies: bool, *also: Change | Progress
+) -> Commit:
     """Ingest those objects of a stored listing with hashes that the intake log lacks."""
     with Scratch(warehouse.spark) as scratch:
-        unlogged = scratch.store(new_to(warehouse.read("intake_log"), hashed, UPLOAD).select(*LISTING_COLUMNS, "hash"))
-        if unlogged.isEmpty():
+        is_large = f"size_bytes > {whole_file_bytes(warehouse.spark)}"
+        new, count, large = scratch.store_counting(unlogged(warehouse, hashed), "true", is_large)
+        if not count:
             return warehouse.commit(*also)
-        verdicts = _with_copy_flag(describe_paths(with_loaded_flag(warehouse, unlogged, skip_copies)), skip_copies)
+        described = describe_paths(with_loaded_flag(warehouse, new.select(*LISTING_COLUMNS, "hash"), skip_copies))
         # A larger id must mean a later return.
-        numbered = with_position(verdicts, ["modified_at", "file_path"], store=scratch.store)
-        return warehouse.commit(*also, *_changes(warehouse, scratch.store(judge_objects(fetch(numbered)))))
+        order = ["modified_at", "file_path"]
+        verdicts = with_position(_with_copy_flag(described, skip_copies), order, store=scratch.store)
+        files, items = parse_objects(fetch(verdicts), ~F.col("loaded"), scratch)
+        outcome = f"if(loaded, '{DUPLICATE}', coalesce(problem, if(is_copy, '{DUPLICATE}', '{REGISTERED}'))) AS outcome"
+        files = files.selectExpr("*", outcome)
+        if large:
+            copied = with_copies(warehouse, files.where(_IS_ARCHIVED), scratch)
+            files = files.where(f"NOT {_IS_ARCHIVED}").unionByName(copied)
+        return warehouse.commit(*also, *_changes(warehouse, files, items, scratch))
+
+
+def unlogged(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
+    """Those of some stored uploads that no run has taken up."""
+    return uploads.join(warehouse.read("intake_log", touching=uploads.select(*UPLOAD)), UPLOAD, "left_anti")
 
 
 def fetch_unchanged(uploads: DataFrame, inbox: str) -> DataFrame:
-    """Add the ``content``. An object that no longer has its ``hash`` is left for the next run, which sees it as new."""
-    return fetch_objects(uploads, inbox).where(content_hash("content") == F.col("hash"))
+    """Add the ``content``. An object that no longer has its ``hash`` is left for the next run, which sees it as new.
+
+    One that only gets a ``location`` is checked by ``with_copies``.
+    """
+    return fetch_objects(uploads, inbox).where(F.isnotnull("location") | (content_hash("content") == F.col("hash")))
+
+
+def with_copies(warehouse: Warehouse, stored: DataFrame, scratch: Scratch) -> DataFrame:
+    """Copy the large objects to the archive, and point their ``location`` there. Changed ones are left out."""
+    copies = broadcast_if_small(scratch.store(read_through(stored, f"{warehouse.archive_location}/originals")))
+    unchanged = stored.hint("merge").join(copies, "location", "left").where("location IS NULL OR found_hash = hash")
+    return unchanged.withColumn("location", F.col("copy")).select(*stored.columns)
 
 
 def with_loaded_flag(warehouse: Warehouse, uploads: DataFrame, or_on_its_way: bool = False) -> DataFrame:
@@ -108,45 +146,21 @@ def with_loaded_flag(warehouse: Warehouse, uploads: DataFrame, or_on_its_way: bo
     return look_up(uploads, hashes, "hash", "left").fillna(False, "loaded")
 
 
-def judge_objects(objects: DataFrame) -> DataFrame:
-    """Parse the described objects that are not ``loaded``, and decide the ``outcome`` of each file and sheet.
-
-    The rows are those of ``with_sheet_payloads``. A CSV file has its payload in its own row.
-    A usable file that ``is_copy`` is a duplicate.
-    """
-    parts = with_sheet_payloads(objects, F.expr("route = 'workbook' AND NOT loaded"))
-    return parts.withColumn("csv", _csv_payload()).selectExpr(
-        "* EXCEPT (csv, problem, staged_rows, item_count, json_data)",
-        f"""CASE WHEN loaded OR is_copy AND sheet_index > 0 THEN '{DUPLICATE}'
-                 WHEN route = 'unsupported' THEN 'unsupported'
-                 WHEN route = 'csv' AND csv IS NULL THEN 'unreadable'
-                 WHEN csv.item_count = 0 THEN 'empty'
-                 ELSE coalesce(problem, if(is_copy, '{DUPLICATE}', '{REGISTERED}')) END AS outcome""",
-        "coalesce(staged_rows, 1) AS staged_rows",
-        "coalesce(item_count, csv.item_count) AS item_count",
-        "coalesce(json_data, csv.json_data) AS json_data",
+def rejected(files: DataFrame) -> DataFrame:
+    """The parsed files that have a problem, with ``sheet_index`` 0, and the empty sheets of the others."""
+    unusable = files.where("problem IS NOT NULL")
+    empty = files.where("problem IS NULL").selectExpr(*UPLOAD, "inline(sheets)").where("item_count = 0")
+    return empty.selectExpr(*UPLOAD, "sheet_index", "sheet_name", "'empty_sheet' AS reason").union(
+        unusable.selectExpr(*UPLOAD, "0", "string(NULL)", "problem")
     )
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """Unusable files, with ``sheet_index`` 0, and the unusable sheets of the other workbooks."""
-    reason = F.when(~F.col("outcome").isin(REGISTERED, DUPLICATE), F.col("outcome"))
-    return judged.select(*UPLOAD, "sheet_index", "sheet_name", explode_present(reason).alias("reason"))
-
-
 def reject_unusable(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Record the inbox objects and sheets that cannot be staged, whatever the registry says, with the reason."""
-    objects = describe_objects(read_table(spark, data_dir, "inbox_objects"))
-    judged = judge_objects(objects.selectExpr("*", "false AS loaded", "false AS is_copy"))
     warehouse = Warehouse.starting_from(spark, data_dir, [], warehouse_dir)
-    return warehouse.commit(append("rejects", rejected(judged))).rows("rejects").drop("hash")
-
-
-@cache
-def _csv_payload() -> Column:
-    """Built once, since a stream needs it for every batch."""
-    parsed = parse_csv(F.expr("if(route = 'csv' AND NOT loaded, content, NULL)"))
-    return let(parsed, lambda csv: F.when(F.isnotnull(csv), records_payload(csv)))
+    with Scratch(spark) as scratch:
+        parsed = parse_objects(describe_objects(read_table(spark, data_dir, "inbox_objects")), F.lit(True), scratch)
+        return warehouse.commit(append("rejects", rejected(parsed.files))).rows("rejects").drop("hash")
 
 
 def _with_copy_flag(uploads: DataFrame, skip_copies: bool) -> DataFrame:
@@ -158,43 +172,23 @@ def _with_copy_flag(uploads: DataFrame, skip_copies: bool) -> DataFrame:
     return paired.selectExpr("* EXCEPT (first_path)", "file_path <> first_path AS is_copy")
 
 
-def _changes(warehouse: Warehouse, judged: DataFrame) -> list[Change]:
-    """Every table's new rows are a filter on the judged ones. Each file gets a run of staging ids that fits any."""
-    last_file_id, last_staged_id, most_sheets = _id_bounds(warehouse, judged)
+def _changes(warehouse: Warehouse, files: DataFrame, items: DataFrame | None, scratch: Scratch) -> list:
+    """Every table's new rows are a filter on the judged files."""
+    accepted = f"outcome = '{REGISTERED}'"
+    free = free_ids(warehouse, files.where(accepted))
     registration = {
-        "file_id": f"{last_file_id}L + position",
-        "staged_id": f"{last_staged_id}L + (position - 1) * {most_sheets} + staged_rows",
+        "file_id": f"{free.file_id}L + position",
         "file_events": f"'{PROCESSING}'",
-        **{name: name for name in ("energy", "staged_rows", "item_count")},
+        "energy": "energy",
+        "staged_rows": "bigint(size(array_remove(sheets.item_count, 0L)))",
+        "item_count": "aggregate(sheets.item_count, 0L, (total, count) -> total + count)",
     }
-    accepted = F.col("outcome") == REGISTERED
-    rows = judged.withColumns({name: F.when(accepted, F.expr(value)) for name, value in registration.items()})
-    files = rows.where("sheet_index = 0")
-    staged = rows.where(accepted & F.isnotnull("json_data"))
-    last_ids = files.selectExpr(
-        f"greatest(max(file_id), {last_file_id}L) AS file_id",
-        f"greatest(max(staged_id), {last_staged_id}L) AS staged_id",
-    )
+    files = files.withColumns({name: F.expr(f"if({accepted}, {value}, NULL)") for name, value in registration.items()})
     return [
         append("file_registry", files.where(accepted).withColumnRenamed("file_id", "id")),
-        append("staged_sheets", staged.selectExpr("*", "staged_id AS id", "localtimestamp() AS time_created")),
-        append("archive", files.where(F.col("outcome").isin(REGISTERED, DUPLICATE)).selectExpr("*", "outcome reason")),
-        append("rejects", rejected(rows)),
+        *staging_changes(files.where(accepted), items, free, scratch),
+        append("archive", files.where(_IS_ARCHIVED).selectExpr("*", "outcome AS reason")),
+        append("rejects", rejected(files.where(f"outcome <> '{DUPLICATE}'"))),
         append("intake_log", files),
-        replace("last_ids", last_ids),
+        free.progress(warehouse, new_files=True),
     ]
-
-
-def _id_bounds(warehouse: Warehouse, judged: DataFrame) -> tuple[int, int, int]:
-    """The largest file id and staging id so far, and the most staging rows of any judged file.
-
-    The last run left its ids behind. Only imported rows can lie above them, so the scans skip all others.
-    """
-    file_id, staged_id = warehouse.read("last_ids").first() or (0, 0)
-    registered = warehouse.read("file_registry").where(f"id > {file_id}")
-    staged = warehouse.read("staged_sheets").union(warehouse.read("staged_history"))
-    staged = staged.where(f"id > {staged_id} OR file_id > {file_id}")
-    ids = judged.selectExpr("0L AS file_id", "0L AS id", "staged_rows")
-    ids = ids.union(registered.selectExpr("id", "0L", "0L")).union(staged.selectExpr("file_id", "id", "0L"))
-    least = {"file_id": file_id, "id": staged_id, "staged_rows": 1}
-    return ids.selectExpr(*(f"greatest(max({name}), {bound}L)" for name, bound in least.items())).first()

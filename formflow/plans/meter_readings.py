@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formflow.functions.numbers import finite_or_null, text_as_number
+from formflow.operators.joins import touched_by
 from formflow.sources.staging import csv_payloads
 from formflow.sources.tables import use_all_cores
 from formflow.storage.scratch import Scratch
@@ -15,14 +16,18 @@ READING_COLUMNS = ("zaehlpunkt", "monat", "menge")
 ACCEPTED_TABLE, QUARANTINE_TABLE = "meter_readings", "meter_reading_quarantine"
 
 
-def typed_readings(staged: DataFrame) -> DataFrame:
+def typed_readings(staged: DataFrame, items: DataFrame) -> DataFrame:
     """One row per record, ``accepted`` if it names a meter and a month and has a finite quantity.
 
     Headings match once they are trimmed, lower-cased and have 'ae' for 'ä'. Of several, the smallest counts.
+    The records of files that are too large for one staged row come from ``items``.
     """
+    large = staged.where("sheet_name IS NULL AND json_data IS NULL").selectExpr("id AS staged_id")
+    record = "from_json(json_value, 'map<string,string>')"
     records = (
         csv_payloads(staged)
         .selectExpr("staged_id", "file_id", "posexplode(records) AS (place, record)")
+        .union(touched_by(items, large, ["staged_id"]).selectExpr("staged_id", "file_id", "row_no - 1", record))
         .selectExpr("*", "sort_array(map_keys(record)) AS headings")
         .selectExpr("*", "transform(headings, heading -> replace(lower(trim(heading)), 'ä', 'ae')) AS names")
     )
@@ -42,7 +47,7 @@ def load_meter_readings(warehouse: Warehouse) -> Commit:
     done_ids = done.where("record_no = 1").selectExpr("staged_id AS id")
     staged = use_all_cores(warehouse.read("staged_sheets"), "id").join(done_ids, "id", "left_anti")
     with Scratch(warehouse.spark) as scratch:
-        readings = scratch.store(typed_readings(staged))
+        readings = scratch.store(typed_readings(staged, warehouse.read("staged_items")))
         return warehouse.commit(
             append(ACCEPTED_TABLE, readings.where("accepted")),
             append(QUARANTINE_TABLE, readings.where("NOT accepted")),

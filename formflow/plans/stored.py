@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formflow.functions import payloads
-from formflow.operators.forms import MONTHLY_FORMS, Form, per_target
+from formflow.functions.numbers import finite_or_null
+from formflow.operators.forms import GRID_LEVEL, MONTHLY_FORMS, ROW_COLUMNS, Form, per_target
 from formflow.sources.staging import named_sheets, with_files
+from formflow.sources.tables import read_staging
 from formflow.storage.warehouse import Warehouse
 
 
@@ -16,14 +20,21 @@ def uploaded_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("file_registry").where("file_path IS NOT NULL")
 
 
+def staged_counts(warehouse: Warehouse, touching: DataFrame | None = None) -> DataFrame:
+    """Per ``file_id``, its ``staged_rows`` and the ``item_count`` of their cells or CSV records."""
+    in_payload = "if(sheet_name IS NULL, json_array_length(json_data), size(json_object_keys(json_data))) AS items"
+    whole = warehouse.read("staged_sheets", touching=touching).selectExpr("file_id", "id", in_payload)
+    apart = warehouse.read("staged_items", touching=touching).selectExpr("file_id", "NULL", "1")
+    files = whole.union(apart).groupBy("file_id")
+    return files.agg(F.expr("count(id) AS staged_rows"), F.expr("sum(items) AS item_count"))
+
+
 def ingested_files(warehouse: Warehouse) -> DataFrame:
     """Per registered path and content: its rows in the registry, in staging and in the archive.
 
     ``item_count`` is the number of cells or CSV records in its staged payloads.
     """
-    items = "if(sheet_name IS NULL, json_array_length(json_data), size(json_object_keys(json_data)))"
-    staging = warehouse.read("staged_sheets").groupBy(F.expr("file_id AS id"))
-    staging = staging.agg(F.expr("count(*) AS staged_rows"), F.expr(f"sum({items}) AS item_count"))
+    staging = staged_counts(warehouse).withColumnRenamed("file_id", "id")
     originals = warehouse.read("archive").groupBy("file_path", "hash").agg(F.expr("count(*) AS archive_copies"))
     return (
         uploaded_files(warehouse)
@@ -44,8 +55,8 @@ def upload_history(warehouse: Warehouse) -> DataFrame:
     cells = F.map_values(payloads.sheet_cells("json_data"))
     numbers = F.transform(F.filter(cells, lambda cell: payloads.cell_type(cell) == "number"), payloads.cell_number)
     sheet_sum = F.aggregate(numbers, F.expr("double(NULL)"), lambda total, number: F.coalesce(total + number, number))
-    staging = warehouse.read("staged_sheets").groupBy("file_id")
-    staging = staging.agg(F.expr("count(*) AS staged_rows"), F.sum(sheet_sum).alias("number_sum"))
+    staging = read_staging(warehouse, item_by_item=True).groupBy("file_id")
+    staging = staging.agg(F.expr("count(DISTINCT id) AS staged_rows"), F.sum(sheet_sum).alias("number_sum"))
     first_seen = warehouse.read("inbox_index").groupBy("file_path", "hash").agg(F.expr("min(poll_no) AS poll_no"))
     uploads = first_seen.join(warehouse.read("intake_log").drop("staged_rows"), ["file_path", "hash"])
     return uploads.join(staging, "file_id", "left").select(
@@ -55,16 +66,17 @@ def upload_history(warehouse: Warehouse) -> DataFrame:
 
 def staged_workbooks(warehouse: Warehouse) -> DataFrame:
     """The staged sheets of uploaded workbooks, numbered in tab order, with their cells and numbers counted."""
-    sheets = named_sheets(warehouse.read("staged_sheets"))
-    # Ingest gives the sheets of a file consecutive ids.
-    firsts = sheets.groupBy("file_id").agg(F.expr("min(staged_id) AS first_id"))
+    tabs = named_sheets(warehouse.read("staged_sheets")).selectExpr(
+        "staged_id", "file_id", "row_number() OVER (PARTITION BY file_id ORDER BY staged_id) AS sheet_no"
+    )
     types = F.transform(F.map_values(payloads.sheet_cells("json_data")), payloads.cell_type)
     return (
-        sheets.join(with_files(firsts, uploaded_files(warehouse)), "file_id")
+        named_sheets(read_staging(warehouse))
+        .join(with_files(tabs, uploaded_files(warehouse)), "staged_id")
         .withColumn("types", types)
         .selectExpr(
             "file_path",
-            "int(staged_id - first_id + 1) AS sheet_no",
+            "sheet_no",
             "sheet_name",
             "bigint(size(types)) AS cell_count",
             "bigint(size(types) - size(array_remove(types, 'number'))) AS number_count",
@@ -75,7 +87,7 @@ def staged_workbooks(warehouse: Warehouse) -> DataFrame:
 
 def staged_csv_files(warehouse: Warehouse) -> DataFrame:
     """The staged payloads of uploaded CSV files, with their records, columns and null fields counted."""
-    rows = with_files(warehouse.read("staged_sheets").where("sheet_name IS NULL"), uploaded_files(warehouse))
+    rows = with_files(read_staging(warehouse).where("sheet_name IS NULL"), uploaded_files(warehouse))
     return rows.withColumn("records", payloads.csv_payload_records("json_data")).selectExpr(
         "file_path",
         "sheet_name",
@@ -101,3 +113,25 @@ def facts_by_path(warehouse: Warehouse) -> DataFrame:
     paths = uploaded_files(warehouse).selectExpr("id AS file_data_id", "file_path")
     facts = monthly_facts(warehouse).join(paths, "file_data_id")
     return facts.select("file_path", "sheet_name", "key_data", "monat", "jahr", "value_data")
+
+
+def fact_summaries(read: Callable[[str], DataFrame]) -> DataFrame:
+    """``row_count``, ``value_count`` and ``value_sum`` per ``target`` and file, given a reader of fact tables."""
+
+    def summary(form: Form) -> DataFrame:
+        number = F.expr("double(NULL)") if form == GRID_LEVEL else finite_or_null("value_data")
+        per_file = read(form.table).groupBy(F.col(form.file_column).alias("file_id"))
+        return per_file.agg(
+            F.expr("count(*) AS row_count"),
+            F.count("endverbraucher_wv" if form == GRID_LEVEL else number).alias("value_count"),
+            F.sum(number).alias("value_sum"),
+        )
+
+    return per_target(summary)
+
+
+def with_fact_totals(files: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Add each file's rows in each fact table, and the ``value_sum`` of its finite values if it has any."""
+    counts = (F.expr(f"sum(if(target = '{target}', row_count, 0)) AS {name}") for name, target in ROW_COLUMNS.items())
+    totals = fact_summaries(read).groupBy("file_id").agg(*counts, F.expr("sum(value_sum) AS value_sum"))
+    return files.join(totals, "file_id", "left").fillna(0, list(ROW_COLUMNS))

@@ -1,29 +1,45 @@
-"""Turn uploaded CSV files, each with its own header, into fields and into staging payloads."""
+"""Turn uploaded CSV files of any size, each with its own header, into fields and into staging payloads."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formflow.functions.base import explode_present, let
+from formflow.functions.base import explode_present
 from formflow.functions.delimited import field_at, parse_csv, unique_names
 from formflow.functions.text import null_if_missing
-from formflow.sources.inbox import describe_objects
-from formflow.sources.tables import read_table
+from formflow.sources.csv_splits import parse_in_blocks
+from formflow.sources.inbox import describe_paths, fetch_objects, list_inbox
+from formflow.sources.tables import piece_bytes, read_table
+from formflow.storage.scratch import Scratch
 
 
 def parse_files(files: DataFrame, separator: str) -> DataFrame:
-    """``file_path``, ``header`` and ``records`` of every file whose ``content`` is not malformed."""
-    parsed = files.select("file_path", explode_present(parse_csv("content", separator)).alias("csv"))
-    return parsed.select("file_path", "csv.*")
+    """``file_path``, ``header`` and ``records`` of every row of a table whose ``content`` is not malformed.
+
+    A large file gives many rows, each with the number of its ``records_before``.
+    """
+    sized = files.selectExpr(
+        "file_path", "binary(content) AS content", "octet_length(content) AS size_bytes", "string(NULL) AS location"
+    )
+    return _parsed(sized, lambda chosen: chosen, separator, Scratch(files.sparkSession))
+
+
+def parse_folder(spark: SparkSession, folder: str, separator: str, scratch: Scratch | None = None) -> DataFrame:
+    """What ``parse_files`` gives, for all files below a folder."""
+    scratch = scratch or Scratch(spark)
+    return _parsed(list_inbox(spark, folder, scratch), lambda chosen: fetch_objects(chosen, folder), separator, scratch)
 
 
 def explode_fields(parsed: DataFrame) -> DataFrame:
-    """One row per record and header column. A file without records gives one null ``record_no`` per column."""
-    records = parsed.selectExpr("file_path", "header", "posexplode_outer(records) AS (line, record)")
+    """One row per record and header column. A row without records gives one null ``record_no`` per column."""
+    records = parsed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (line, record)")
     fields = records.selectExpr(
         "file_path",
-        "line + 1L AS record_no",
+        "records_before + line + 1 AS record_no",
         "posexplode(arrays_zip(header, coalesce(record, array()))) AS (place, field)",
     )
     return fields.selectExpr(
@@ -31,28 +47,31 @@ def explode_fields(parsed: DataFrame) -> DataFrame:
     ).withColumn("field_value", null_if_missing("field_value"))
 
 
-def records_payload(csv: Column) -> Column:
-    """A parsed file as a null ``sheet_name``, ``item_count`` (records) and ``json_data`` (array of objects)."""
-
-    def as_objects(names: Column) -> Column:
-        def as_object(record: Column) -> Column:
-            return F.map_from_arrays(names, F.transform(names, lambda _, index: field_at(record, index)))
-
-        return F.transform(csv["records"], as_object)
-
-    return F.struct(
-        F.expr("string(NULL) AS sheet_name"),
-        F.size(csv["records"]).alias("item_count"),
-        F.to_json(let(unique_names(csv["header"]), as_objects)).alias("json_data"),
-    )
+def named_fields(names: Column, record: Column) -> Column:
+    """A record as a map that has every column of its file."""
+    return F.map_from_arrays(names, F.transform(names, lambda _, index: field_at(record, index)))
 
 
 def decode_records(objects: DataFrame) -> DataFrame:
     """One row per record and column of every CSV object, as untrimmed text. Malformed files give no rows."""
-    parsed = parse_files(describe_objects(objects).where("route = 'csv'"), ",")
+    parsed = parse_files(describe_paths(objects).where("route = 'csv'"), ",")
     return explode_fields(parsed.where("size(records) > 0").withColumn("header", unique_names("header")))
 
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fields of the CSV files in the inbox table, as one long table."""
     return decode_records(read_table(spark, data_dir, "inbox_objects"))
+
+
+def _parsed(files: DataFrame, fetch: Callable[[DataFrame], DataFrame], separator: str, scratch: Scratch) -> DataFrame:
+    is_large = F.col("size_bytes") > piece_bytes(files.sparkSession)
+    whole = fetch(files.where(~is_large)).select("file_path", explode_present(_whole_file(separator)).alias("csv"))
+    parsed = whole.selectExpr("file_path", "csv.*", "0L AS records_before")
+    if not files.where(is_large).count():
+        return parsed
+    return parsed.unionByName(parse_in_blocks(fetch(files.where(is_large)), separator, scratch))
+
+
+@cache
+def _whole_file(separator: str) -> Column:
+    return parse_csv("content", separator)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formflow.functions import payloads
 from formflow.functions.addresses import address_column, address_row
 from formflow.functions.base import explode_present
-from formflow.sources.tables import read_table
+from formflow.sources.tables import read_staging
 from formflow.storage.warehouse import Warehouse
 
 
@@ -80,6 +80,6 @@ def csv_payloads(staged: DataFrame) -> DataFrame:
 
 def staged_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the sound staged sheets as one long table that keeps each value's type."""
-    return explode_cells(named_sheets(read_table(spark, data_dir, "staged_sheets"))).select(
+    return explode_cells(named_sheets(read_staging(Warehouse(spark, data_dir), item_by_item=True))).select(
         "staged_id", "file_id", "sheet_name", "address", "row_no", "col_no", "value_type", "number_value", "text_value"
     )

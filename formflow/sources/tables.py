@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formflow.operators.joins import estimated_bytes
+from formflow.sources.large_payloads import with_gathered_items, with_single_items
 from formflow.storage.warehouse import Warehouse
 
 # Each row of these tables is a whole file or sheet, so parsing takes far longer than reading.
@@ -13,13 +14,18 @@ _SMALLEST_SPLIT = 4 << 20
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Tables of a warehouse, all as of one commit, or of a folder of ``<name>.parquet`` files."""
+    """Tables of a warehouse, all as of one commit, or of a folder of ``<name>.parquet`` files.
+
+    Every staged row comes with its whole payload, also one that is stored as many items.
+    """
     warehouse = Warehouse(spark, data_dir)
-    tables = {name: warehouse.read(name, must_exist=True) for name in names}
-    return [
-        use_all_cores(rows, _PAYLOAD_KEYS[name]) if name in _PAYLOAD_KEYS else rows
-        for name, rows in tables.items()
-    ]
+    return [read_staging(warehouse) if name == "staged_sheets" else _spread(warehouse, name) for name in names]
+
+
+def read_staging(warehouse: Warehouse, item_by_item: bool = False) -> DataFrame:
+    """The staged rows with their payloads. With ``item_by_item``, one that is too large for a row comes in many."""
+    staged, complete = _spread(warehouse, "staged_sheets"), with_single_items if item_by_item else with_gathered_items
+    return complete(staged, warehouse.read("staged_items")) if warehouse.holds("staged_items") else staged
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +41,18 @@ def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """Tasks for work whose cost its input size does not show, such as fetching or unzipping files."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def piece_bytes(spark: SparkSession) -> int:
+    """About how much of a sheet, string table or CSV file one row may hold. More is worked on in pieces."""
+    return int(spark.conf.get("spark.formflow.pieceBytes", str(4 << 20)))
+
+
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The largest file that is fetched into a row. Larger ones are read where they lie."""
+    return 4 * piece_bytes(spark)
+
+
+def _spread(warehouse: Warehouse, name: str) -> DataFrame:
+    rows = warehouse.read(name, must_exist=True)
+    return use_all_cores(rows, _PAYLOAD_KEYS[name]) if name in _PAYLOAD_KEYS else rows

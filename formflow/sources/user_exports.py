@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from formflow.functions.delimited import field_at, unique_names
 from formflow.functions.numbers import text_as_integer
-from formflow.sources.csv_files import explode_fields, parse_files
-from formflow.sources.inbox import read_inbox
+from formflow.sources.csv_files import explode_fields, parse_files, parse_folder
 from formflow.sources.tables import read_table
 
 SEPARATOR = ";"
+# More headings than this are taken for a mistake unless the caller allows them.
+MAX_COLUMNS = 1000
 
 DataType = Literal["bigint", "double", "boolean", "string"]
 DATA_TYPES = get_args(DataType)
@@ -52,29 +53,27 @@ def field_as(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(_SPELLINGS[data_type]), text.try_cast(data_type))
 
 
-def typed_records(
-    files: DataFrame, columns: Sequence[CsvColumn] = USER_COLUMNS, separator: str = SEPARATOR
-) -> DataFrame:
-    """One row per record with ``file_path``, ``record_no`` and the declared columns, matched by heading.
+def typed_records(parsed: DataFrame, columns: Sequence[CsvColumn] = USER_COLUMNS) -> DataFrame:
+    """One row per parsed record with ``file_path``, ``record_no`` and the declared columns, matched by heading.
 
     A column that a file lacks is null. Repeated and empty headings are told apart as by ``unique_names``.
     """
     places = [F.array_position("header", column.heading) - 1 for column in columns]
     records = (
-        _with_unique_headings(files, separator)
+        _with_unique_headings(parsed)
         .withColumn("places", F.array(*places).cast("array<int>"))
-        .selectExpr("file_path", "places", "posexplode(records) AS (line, record)")
+        .selectExpr("file_path", "records_before", "places", "posexplode(records) AS (line, record)")
     )
     values = [
         field_as(field_at("record", F.get("places", index)), column.data_type).alias(column.name)
         for index, column in enumerate(columns)
     ]
-    return records.select("file_path", F.expr("line + 1L AS record_no"), *values)
+    return records.select("file_path", F.expr("records_before + line + 1 AS record_no"), *values)
 
 
 def read_user_exports(spark: SparkSession, folder: str, columns: Sequence[CsvColumn] = USER_COLUMNS) -> DataFrame:
     """The typed records of every export below ``folder``."""
-    return typed_records(read_inbox(spark, folder), columns)
+    return typed_records(parse_folder(spark, folder, SEPARATOR), columns)
 
 
 def narrowest_type() -> Column:
@@ -101,14 +100,14 @@ def infer_column_types(files: DataFrame, separator: str = SEPARATOR) -> DataFram
 
 
 def infer_columns(
-    files: DataFrame, separator: str = SEPARATOR, max_columns: int = 1000, if_empty: DataType | None = "string"
+    parsed: DataFrame, max_columns: int = MAX_COLUMNS, if_empty: DataType | None = "string"
 ) -> list[CsvColumn]:
     """Columns for ``typed_records`` when none are declared: every heading, with a type that fits in all files."""
-    headings = explode_fields(_with_unique_headings(files, separator)).groupBy("column_name")
+    headings = explode_fields(_with_unique_headings(parsed)).groupBy("column_name")
     typed = headings.agg(narrowest_type(), F.expr("min(column_no) AS place")).orderBy("place", "column_name")
     found = typed.take(max_columns + 1)
     if len(found) > max_columns:
-        raise ValueError(f"More than {max_columns} different headings; do some files lack a header line?")
+        raise ValueError(f"More than {max_columns} headings. Raise max_columns if no file lacks its header line.")
     return [CsvColumn(name, name, if_empty if data_type == "empty" else data_type) for name, data_type, _ in found]
 
 
@@ -117,5 +116,5 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_table(spark, data_dir, "user_exports"))
 
 
-def _with_unique_headings(files: DataFrame, separator: str) -> DataFrame:
-    return parse_files(files, separator).withColumn("header", unique_names("header"))
+def _with_unique_headings(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("header", unique_names("header"))

@@ -1,15 +1,16 @@
-"""Turn uploaded workbooks into typed, addressed cells and into staging payloads.
+"""Turn uploaded workbooks of any size into typed, addressed cells and into staging payloads.
 
-A small file can unzip to a thousand times its size, so cells leave the decoder in batches of bounded size.
+A small file can unzip to a thousand times its size, so no row that leaves the decoder may follow the size of a sheet.
+An ordinary workbook is one row that holds all its sheets. A sheet that does not fit there comes as further rows, a
+piece each. So does a string table that is too large to hold, and a join then gives the cells their texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
+from collections.abc import Iterable, Iterator
 from functools import cache, partial
-from string import ascii_uppercase
-from typing import NamedTuple
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,73 +19,98 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from formflow.functions.addresses import address_column, address_row
-from formflow.functions.dates import serial_as_iso
-from formflow.functions.text import MISSING_MARKERS
-from formflow.sources.inbox import describe_objects
-from formflow.sources.tables import read_table
-from formflow.sources.xlsx import Cell, Oversized, Unreadable, Workbook
+from formflow.functions.base import explode_present, let
+from formflow.functions.cells import SHARED_STRING, TEXTS, is_kept, json_value, typed_cell
+from formflow.operators.joins import look_up
+from formflow.sources.inbox import describe_paths, with_location
+from formflow.sources.stores import open_object
+from formflow.sources.tables import piece_bytes, read_table
+from formflow.sources.xlsx import Unreadable, Workbook
+from formflow.storage.scratch import Scratch
 
-# The first row of every sheet is its heading and holds no data.
-HEADING_ROW = "1"
-# A sheet is staged as one row, so one with more cells and text than this is rejected.
-MAX_SHEET_BYTES = 64 << 20
+# Tells the further rows of a large workbook from the one row of each file.
+IS_PIECE = "intact IS NULL"
 
-_BATCH_BYTES = 4 << 20
-_CELL_OVERHEAD = 32
-_MARKERS = frozenset(MISSING_MARKERS)
-_CELL = pa.struct({"address": pa.string(), "kind": pa.string(), "stored": pa.string()})
+_PIECES_PER_ROW = 4
+_ITEM_OVERHEAD = 32
+_CELL = pa.struct({"address": pa.string(), "code": pa.string(), "stored": pa.string(), "is_date": pa.bool_()})
+_SHEET = pa.struct({"sheet_index": pa.int32(), "sheet_name": pa.string(), "cells": pa.list_(_CELL)})
+_STRING = pa.struct({"string_no": pa.int64(), "text": pa.string()})
 
 
-class _Part(NamedTuple):
-    """A row that the decoder returns about a sheet, or with ``sheet_index`` 0 about the file."""
+class _Decoded(NamedTuple):
+    """A file's ``sheets``, without the cells of those that come in pieces; or one ``piece``; or some ``strings``."""
 
-    sheet_index: int = 0
-    sheet_name: str | None = None
+    intact: bool | None = None
     date1904: bool | None = None
-    cells: list[Cell] | None = None
-    cell_bytes: int = 0
-    problem: str | None = None
-    staged_rows: int | None = None
-    item_count: int | None = None
+    sheets: list[tuple] | None = None
+    piece: tuple | None = None
+    strings: list[tuple] | None = None
 
 
-_PART_TYPES = pa.int32(), pa.string(), pa.bool_(), pa.list_(_CELL), pa.int64(), pa.string(), pa.int64(), pa.int64()
-_PART = pa.struct(zip(_Part._fields, _PART_TYPES))
+_DECODED = pa.struct(zip(_Decoded._fields, (pa.bool_(), pa.bool_(), pa.list_(_SHEET), _SHEET, pa.list_(_STRING))))
 
 
-def decode_cells(objects: DataFrame) -> DataFrame:
-    """One row per kept cell of every sheet, hidden ones too and of any size. Damaged workbooks give no rows.
+def unzip_workbooks(objects: DataFrame, wanted: Column) -> DataFrame:
+    """Add the stored cells of the ``wanted`` objects. Only each object's own row keeps its ``content``."""
+    objects = with_location(objects)
+    unzip = partial(_unzip, objects.columns, piece_bytes(objects.sparkSession))
+    schema = StructType([*objects.schema.toNullable(), *from_arrow_type(_DECODED)])
+    return objects.withColumn("wanted", wanted).mapInArrow(unzip, schema)
+
+
+def cells_in_pieces(unzipped: DataFrame) -> DataFrame:
+    """``file_path``, ``sheet_index``, ``sheet_name`` and the ``typed`` kept cells of the pieces among stored rows."""
+    cells = _one_per_row(unzipped.select("file_path", "date1904", "piece.*"))
+    # Repetitive text is so small on disk that Spark would broadcast gigabytes of it.
+    strings = unzipped.selectExpr("file_path", "inline(strings)").hint("merge")
+    is_shared = F.col("cell.code") == SHARED_STRING
+    shared = cells.where(is_shared).withColumn("string_no", F.col("cell.stored").try_cast("bigint"))
+    with_text = F.col("cell").withField("code", F.lit(TEXTS[0])).withField("stored", F.col("text"))
+    resolved = look_up(shared, strings, ["string_no", "file_path"]).withColumn("cell", with_text)
+    return _kept(cells.where(~is_shared).unionByName(resolved.drop("string_no", "text")))
+
 
-    Headings, errors and missing markers are not kept; 0, false and blanks are. A number that is formatted as
-    a date but lies past the year 9999 stays a number.
+@cache
+def sheet_payloads() -> Column:
+    """A file's ``sheets``, each with the ``item_count`` of its kept cells and their ``json_data`` by address.
+
+    Both are null for a sheet that comes in pieces. This is built once, since a stream needs it for every batch.
     """
-    workbooks = describe_objects(objects).where("route = 'workbook'").select("file_path", "content")
-
-    def cell_row(cell: Column) -> Column:
-        return F.struct(cell["address"].alias("address"), cell["kind"].alias("kind"), _text(cell).alias("text"))
-
-    return (
-        _unzipped(workbooks, F.lit(True), _in_pieces)
-        .select("file_path", "sheet_index", "sheet_name", F.inline(F.transform("cells", cell_row)))
-        .withColumns({"row_no": address_row("address"), "col_no": address_column("address")})
-        .selectExpr(
-            "* EXCEPT (kind, text)",
-            "if(kind IN ('serial_date', 'iso_date'), 'datetime', kind) AS value_type",
-            "if(kind = 'number', double(text), NULL) AS number_value",
-            "if(kind = 'number', NULL, text) AS text_value",
+
+    def staged(sheet: Column, kept: Column) -> Column:
+        entries = F.transform(kept, lambda cell: F.concat(F.lit('"'), cell["address"], F.lit('":'), json_value(cell)))
+        return F.struct(
+            sheet["sheet_index"].alias("sheet_index"),
+            sheet["sheet_name"].alias("sheet_name"),
+            F.array_size(kept).cast("bigint").alias("item_count"),
+            F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}")).alias("json_data"),
         )
-    )
 
+    def payload(sheet: Column) -> Column:
+        typed = F.transform(sheet["cells"], lambda cell: typed_cell(cell, "date1904"))
+        return let(F.filter(typed, is_kept), lambda kept: staged(sheet, kept))
 
-def with_sheet_payloads(objects: DataFrame, wanted: Column) -> DataFrame:
-    """Every object as a row with ``sheet_index`` 0, and a row per sheet of the ``wanted`` ones that can be staged.
+    return F.transform("sheets", payload)
 
-    Only the object's own row keeps the ``content``. It has the totals of ``staged_rows`` and of cells (``item_count``),
-    or the ``problem`` 'unreadable', 'oversized' or 'empty'. A sheet has its number among the ``staged_rows`` and its
-    ``json_data``, one object from address to typed value, or the ``problem`` 'empty_sheet' or 'oversized_sheet'.
-    """
-    parts = _unzipped(objects, wanted, partial(_in_sheets, MAX_SHEET_BYTES))
-    return parts.withColumn("json_data", _payload()).drop("date1904", "cells", "cell_bytes")
+
+def decode_cells(objects: DataFrame) -> DataFrame:
+    """One row per kept cell of every sheet, hidden ones too and of any size. Damaged workbooks give no rows."""
+    workbooks = describe_paths(with_location(objects)).where("route = 'workbook'")
+    unzipped = unzip_workbooks(workbooks.select("file_path", "content", "location"), F.lit(True)).drop("content")
+    unzipped, pieces = Scratch(objects.sparkSession).store_counting(unzipped, IS_PIECE, wide=True)
+    cells = _kept(_one_per_row(unzipped.selectExpr("file_path", "date1904", "inline(sheets)")))
+    return (cells.unionByName(cells_in_pieces(unzipped)) if pieces else cells).select(
+        "file_path",
+        "sheet_index",
+        "sheet_name",
+        "typed.address",
+        address_row("typed.address").alias("row_no"),
+        address_column("typed.address").alias("col_no"),
+        "typed.value_type",
+        "typed.number_value",
+        "typed.text_value",
+    )
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,90 +118,80 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_cells(read_table(spark, data_dir, "inbox_objects"))
 
 
-def _text(cell: Column) -> Column:
-    as_date = serial_as_iso(cell["stored"].cast("double"), "date1904")
-    return F.when(cell["kind"] == "serial_date", as_date).otherwise(cell["stored"])
+def _one_per_row(sheets: DataFrame) -> DataFrame:
+    return sheets.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+
+
+def _kept(cells: DataFrame) -> DataFrame:
+    typed, kept = _typed_and_kept()
+    return cells.select("file_path", "sheet_index", "sheet_name", typed).where(kept)
 
 
 @cache
-def _payload() -> Column:
-    """Built once, since a stream needs it for every batch."""
-
-    def entry(cell: Column) -> Column:
-        quoted = F.to_json(_text(cell).cast("variant"))
-        value = F.when(cell["kind"].isin("number", "boolean"), cell["stored"]).otherwise(quoted)
-        return F.concat(F.lit('"'), cell["address"], F.lit('":'), value)
-
-    return F.concat(F.lit("{"), F.array_join(F.transform("cells", entry), ","), F.lit("}"))
-
-
-def _unzipped(objects: DataFrame, wanted: Column, decode: Callable[[bytes], Iterable[_Part]]) -> DataFrame:
-    """Each object's columns beside each of its parts. An object that is not wanted has one blank part."""
-
-    def assemble(batch: pa.RecordBatch, held: list[tuple[int, _Part]]) -> pa.RecordBatch:
-        rows, parts = zip(*held)
-        own_rows = pa.array([None if part.sheet_index else row for row, part in held], pa.int64())
-        columns = {name: batch[name].take(own_rows if name == "content" else list(rows)) for name in names}
-        return pa.record_batch(columns | dict(zip(_Part._fields, pa.array(parts, _PART).flatten())))
-
-    def unzip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, size = [], 0
-            for row, is_wanted in enumerate(batch["wanted"].to_pylist()):
-                for part in decode(batch["content"][row].as_py()) if is_wanted else [_Part()]:
-                    held.append((row, part))
-                    if (size := size + part.cell_bytes + _CELL_OVERHEAD) >= _BATCH_BYTES:
-                        yield assemble(batch, held)
-                        held, size = [], 0
-            if held:
-                yield assemble(batch, held)
-
-    names = objects.columns
-    schema = StructType([*objects.schema.toNullable(), *from_arrow_type(_PART)])
-    return objects.withColumn("wanted", wanted).mapInArrow(unzip, schema)
+def _typed_and_kept() -> tuple[Column, Column]:
+    return explode_present(typed_cell("cell", "date1904")).alias("typed"), is_kept("typed")
+
 
+def _unzip(names: list[str], limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, _Decoded], int]]:
+        for row, is_wanted in enumerate(batch["wanted"].to_pylist()):
+            if is_wanted:
+                with open_object(batch, row) as source:
+                    yield from (((row, part), size) for part, size in _decode(source, limit))
+            else:
+                yield (row, _Decoded(intact=False)), 0
 
-def _in_pieces(content: bytes) -> Iterator[_Part]:
-    with suppress(Unreadable, Oversized):
-        book = Workbook(content)
-        for index, (name, part) in enumerate(book.tabs, start=1):
-            for cells, size in _kept_cells(book, part, _BATCH_BYTES):
-                yield _Part(index, name, book.date1904, cells, size)
+    for batch in batches:
+        for held, _ in _in_pieces(decoded(batch), limit):
+            rows, parts = zip(*held)
+            own_rows = pa.array([None if part.intact is None else row for row, part in held], pa.int64())
+            columns = {name: batch[name].take(own_rows if name == "content" else list(rows)) for name in names}
+            yield pa.record_batch(columns | dict(zip(_Decoded._fields, pa.array(parts, _DECODED).flatten())))
 
 
-def _in_sheets(max_sheet_bytes: int, content: bytes) -> Iterator[_Part]:
-    staged_rows, item_count, rejects = 0, 0, []
+def _decode(source: BinaryIO, limit: int) -> Iterator[tuple[_Decoded, int]]:
+    """The rows of one file, each with about its size. The file's own row comes last."""
     try:
-        book = Workbook(content)
-    except (Unreadable, Oversized) as error:
-        yield _Part(problem="oversized" if isinstance(error, Oversized) else "unreadable")
+        book = Workbook(source)
+    except Unreadable:
+        yield _Decoded(intact=False), 0
         return
+    has_few_strings, numbered = book.string_bytes <= limit, enumerate(book.shared_strings())
+    texts = {str(number): text for number, text in numbered} if has_few_strings else {}
+    for strings, size in _in_pieces(((string, len(string[1])) for string in numbered), limit):
+        yield _Decoded(strings=strings), size
+
+    def with_texts(part: str) -> Iterator[tuple[tuple, int]]:
+        for cell in book.cells(part):
+            if cell[1] == SHARED_STRING and has_few_strings:
+                cell = cell[0], TEXTS[0], texts.get(cell[2].strip().lstrip("+0") or "0", ""), False
+            yield cell, len(cell[2])
+
+    sheets, held = [], 0
     for index, (name, part) in enumerate(book.tabs, start=1):
-        try:
-            cells, size = next(_kept_cells(book, part, max_sheet_bytes))
-            problem = "oversized_sheet" if size >= max_sheet_bytes else None if cells else "empty_sheet"
-        except Oversized:
-            problem = "oversized_sheet"
-        if problem:
-            rejects.append(_Part(index, name, problem=problem))
+        pieces = _in_pieces(with_texts(part), limit)
+        first, size = next(pieces, ([], 0))
+        if has_few_strings and size < limit and held < _PIECES_PER_ROW * limit:
+            sheets.append((index, name, _last_per_address(first)))
+            held += size
         else:
-            staged_rows, item_count = staged_rows + 1, item_count + len(cells)
-            yield _Part(index, name, book.date1904, cells, size, staged_rows=staged_rows, item_count=len(cells))
-    if staged_rows:
-        yield from [*rejects, _Part(staged_rows=staged_rows, item_count=item_count)]
-    else:
-        yield _Part(problem="oversized" if any(part.problem == "oversized_sheet" for part in rejects) else "empty")
-
-
-def _kept_cells(book: Workbook, part: str, piece_bytes: int) -> Iterator[tuple[list[Cell], int]]:
-    """A sheet's kept cells and their size, in pieces that end as soon as they reach ``piece_bytes``."""
-    piece, size = {}, 0
-    for cell in book.cells(part):
-        address, kind, stored = cell
-        is_marker = kind == "string" and (stored in _MARKERS or stored[:5].lower() == "null")
-        if not is_marker and address.lstrip(ascii_uppercase) != HEADING_ROW:
-            piece[address] = cell
-            if (size := size + len(stored) + _CELL_OVERHEAD) >= piece_bytes:
-                yield list(piece.values()), size
-                piece, size = {}, 0
-    yield list(piece.values()), size
+            sheets.append((index, name, None))
+            for cells, size in chain([(first, size)], pieces):
+                yield _Decoded(date1904=book.date1904, piece=(index, name, _last_per_address(cells))), size
+    yield _Decoded(True, book.date1904, sheets), held
+
+
+def _last_per_address(cells: list[tuple]) -> list[tuple]:
+    return list({cell[0]: cell for cell in cells}.values())
+
+
+def _in_pieces[Item](sized: Iterable[tuple[Item, int]], limit: int) -> Iterator[tuple[list[Item], int]]:
+    """Lists of the items with their size. Each ends as soon as it reaches the limit."""
+    piece, total = [], 0
+    for item, size in sized:
+        piece.append(item)
+        if (total := total + size + _ITEM_OVERHEAD) >= limit:
+            yield piece, total
+            piece, total = [], 0
+    if piece:
+        yield piece, total

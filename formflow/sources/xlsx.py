@@ -1,34 +1,27 @@
 """The one step of reading a workbook that Spark cannot do: unzip it and walk its XML.
 
-Cells come one at a time, as they are stored. ``formflow.sources.workbooks`` filters, types and formats them.
+Cells and shared strings come one at a time, as they are stored, so no part is ever held whole.
+``formflow.functions.cells`` filters, types and formats them.
 """
 
 from __future__ import annotations
 
-import io
 import lzma
-import math
 import posixpath
 import re
 import struct
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from datetime import datetime
+from contextlib import contextmanager
 from string import digits
-from xml.etree import ElementTree
+from typing import BinaryIO
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile
 
-from formflow.functions.dates import first_serial_past_9999
-
-# The most XML that is held at once: the shared strings, the styles, or one row of a sheet.
-MAX_HELD_XML_BYTES = 256 << 20
-
 _CHUNK_BYTES = 1 << 16
 _XML_ENDINGS = (".xml", ".rels")
 _ADDRESS = re.compile("[A-Z]{1,3}[1-9][0-9]{0,8}")
-_BOOLEANS = {"1": "true", "true": "true", "0": "false", "false": "false"}
 # The format's built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 # In a format code, quoted text, escaped and padding characters, colours and locales are no date parts.
@@ -37,75 +30,57 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNO
 _FORMAT_ERRORS = (BadZipFile, struct.error, zlib.error, lzma.LZMAError, expat.error)
 _DAMAGE = (*_FORMAT_ERRORS, EOFError, OSError, OverflowError, LookupError, RuntimeError, ValueError)
 
-# Address, kind (number, string, boolean, serial_date or iso_date) and stored text.
-Cell = tuple[str, str, str]
+# Address, type code, stored text, and whether the cell's format shows a date or a time.
+Cell = tuple[str, str, str, bool]
 
 
 class Unreadable(Exception):
     """The archive or some of its XML is damaged, or a part is missing."""
 
 
-class Oversized(Exception):
-    """More would have to be held at once than a task can be trusted to have room for."""
-
-
 class Workbook:
     """An intact workbook. ``tabs`` are the name and the part of each sheet, in order."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, source: BinaryIO):
         with _damage_as_unreadable():
-            self._archive = ZipFile(io.BytesIO(content))
+            self._archive = ZipFile(source)
         for name in self._archive.namelist():
             self._check(name, as_xml=name.endswith(_XML_ENDINGS))
-        main = dict(self._related_parts("").values()).get("officeDocument")
-        book, related = self._parse(main), self._related_parts(main)
-        self.date1904 = any(part.get("date1904") in ("1", "true") for part in book.iterfind("{*}workbookPr"))
-        self.tabs = []
-        for tab in book.iterfind("{*}sheets/{*}sheet"):
-            parts = (related[value][1] for name, value in tab.items() if name.endswith("}id") and value in related)
-            self.tabs.append((tab.get("name", ""), self._well_formed(next(parts, None))))
-
-        by_kind = dict(related.values())
-        self._date_styles = _date_styles(self._parse(by_kind["styles"])) if "styles" in by_kind else set()
-        self._strings = []
-        if "sharedStrings" in by_kind:
-            self._strings = list(map(_joined_text, self._children(self._holdable(by_kind["sharedStrings"]), "*")))
+        main = self._well_formed(dict(self._related_parts("").values()).get("officeDocument"))
+        self.tabs, self.date1904, related = [], False, self._related_parts(main)
+        for parent, children in self._families(main, depth=2):
+            self.date1904 |= _is(parent, "workbookPr") and parent.get("date1904") in ("1", "true")
+            for tab in children if _is(parent, "sheets") else ():
+                links = (related[value][1] for name, value in tab.items() if name.endswith("}id") and value in related)
+                self.tabs.append((tab.get("name", ""), self._well_formed(next(links, None))))
+
+        styles, self._strings = map(dict(related.values()).get, ("styles", "sharedStrings"))
+        self._date_styles = self._styles_with_dates(self._well_formed(styles)) if styles else set()
+        self.string_bytes = self._archive.getinfo(self._well_formed(self._strings)).file_size if self._strings else 0
+
+    def shared_strings(self) -> Iterator[str]:
+        for _, items in self._families(self._strings, depth=1) if self._strings else ():
+            yield from map(_joined_text, items)
 
     def cells(self, part: str) -> Iterator[Cell]:
-        """A sheet's filled cells. One that cannot be decoded is left out like an error cell, and costs no other.
-
-        Rows and cells that give no position follow directly on the one before.
-        """
-        row_no = "0"
-        for row in self._children(part, "*/{*}sheetData"):
-            cell_tag, value_tag, text_tag = (row.tag.removesuffix("row") + name for name in ("c", "v", "is"))
-            address, given = "", row.get("r", "")
-            row_no = given if _ADDRESS.fullmatch(f"A{given}") else str(int(row_no) + 1)
-            for cell in row.iter(cell_tag):
+        """A sheet's filled cells. Rows and cells that give no position follow directly on the one before."""
+        row, row_no = None, "0"
+        for parent, cells in self._families(part, depth=3):
+            if not _is(parent, "row"):
+                continue
+            if parent is not row:
+                row, address, given = parent, "", parent.get("r", "")
+                row_no = given if _ADDRESS.fullmatch(f"A{given}") else str(int(row_no) + 1)
+                cell_tag, value_tag, text_tag = (row.tag.removesuffix("row") + name for name in ("c", "v", "is"))
+            for cell in cells:
                 own = cell.get("r") or _next_column(address.rstrip(digits)) + row_no
-                if not _ADDRESS.fullmatch(own):
+                if cell.tag != cell_tag or not _ADDRESS.fullmatch(own):
                     continue
                 address, code, stored = own, cell.get("t", "n"), cell.findtext(value_tag)
                 if code == "inlineStr":
                     stored = "".join(map(_joined_text, cell.iter(text_tag)))
-                if stored and (value := self._decode(code, stored, cell.get("s", "0"))):
-                    yield address, *value
-
-    def _decode(self, code: str, stored: str, style: str) -> tuple[str, str] | None:
-        with suppress(ValueError, LookupError):
-            if code == "n" and math.isfinite(number := float(stored)):
-                is_date = style in self._date_styles and number < first_serial_past_9999(self.date1904)
-                # Files store 0.1 as 0.10000000000000001. The shortest spelling is also a valid JSON number.
-                return "serial_date" if is_date else "number", repr(number).removesuffix(".0")
-            if code == "s" and int(stored) >= 0:
-                return "string", self._strings[int(stored)]
-            if code in ("str", "inlineStr"):
-                return "string", stored
-            if code == "b":
-                return "boolean", _BOOLEANS[stored.strip().lower()]
-            if code == "d":
-                return "iso_date", datetime.fromisoformat(stored.strip()).replace(tzinfo=None).isoformat()
-        return None
+                if stored:
+                    yield address, code, stored, cell.get("s", "0") in self._date_styles
 
     def _check(self, part: str, as_xml: bool) -> None:
         """Read a part to its end, where its checksum is tested, without ever holding all of it."""
@@ -122,14 +97,6 @@ class Workbook:
             self._check(part, as_xml=True)
         return part
 
-    def _holdable(self, part: str | None) -> str:
-        if self._archive.getinfo(self._well_formed(part)).file_size > MAX_HELD_XML_BYTES:
-            raise Oversized(part)
-        return part
-
-    def _parse(self, part: str | None) -> ElementTree.Element:
-        return ElementTree.fromstring(self._archive.read(self._holdable(part)))
-
     def _related_parts(self, part: str) -> dict[str, tuple[str, str]]:
         """Relationship id to the kind and the name of the part that it points to."""
         folder, name = posixpath.split(part)
@@ -138,27 +105,40 @@ class Workbook:
                 link.get("Type", "").rpartition("/")[2],
                 posixpath.normpath(posixpath.join(folder, link.get("Target", ""))).lstrip("/"),
             )
-            for link in self._parse(posixpath.join(folder, "_rels", f"{name}.rels"))
+            for _, links in self._families(self._well_formed(posixpath.join(folder, "_rels", f"{name}.rels")), depth=1)
+            for link in links
         }
 
-    def _children(self, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
-        """Stream the children of one element of a part, holding no more than a chunk of them at a time."""
-        builder = ElementTree.TreeBuilder()
-        document = builder.start("document", {})
-        parser, held = ElementTree.XMLParser(target=builder), 0
+    def _styles_with_dates(self, part: str) -> set[str]:
+        shows_date, formats = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True), []
+        for parent, children in self._families(part, depth=2):
+            formats += [style.get("numFmtId") for style in children] if _is(parent, "cellXfs") else []
+            for custom in children if _is(parent, "numFmts") else ():
+                first_section = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).partition(";")[0]
+                shows_date[custom.get("numFmtId")] = not set("ymdhs").isdisjoint(first_section.lower())
+        return {str(index) for index, number_format in enumerate(formats) if shows_date.get(number_format)}
+
+    def _families(self, part: str, depth: int) -> Iterator[tuple[Element, list[Element]]]:
+        """The elements at a depth of a part, the root being 1, with their children. Many children come in turns."""
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
         with self._archive.open(part) as xml:
             while chunk := xml.read(_CHUNK_BYTES):
-                if (held := held + len(chunk)) > MAX_HELD_XML_BYTES:
-                    raise Oversized(part)
+                yield from _take_finished(document, depth, may_go_on=True)
                 parser.feed(chunk)
-                for parent in document.iterfind(parent_path):
-                    # The last child may go on in the next chunk.
-                    if complete := parent[:-1]:
-                        yield from complete
-                        del parent[:-1]
-                        held = 0
         parser.close()
-        yield from document.iterfind(f"{parent_path}/*")
+        yield from _take_finished(document, depth, may_go_on=False)
+
+
+def _take_finished(parent: Element, depth: int, may_go_on: bool) -> Iterator[tuple[Element, list[Element]]]:
+    """Take all finished elements out of a tree that is being built. Only a last child can go on in the next chunk."""
+    children = parent[:]
+    finished = children[:-1] if may_go_on else children
+    del parent[: len(finished)]
+    if not depth:
+        yield parent, finished
+    for place, child in enumerate(children) if depth else ():
+        yield from _take_finished(child, depth - 1, place == len(finished))
 
 
 @contextmanager
@@ -170,16 +150,11 @@ def _damage_as_unreadable() -> Iterator[None]:
         raise Unreadable(str(error)) from error
 
 
-def _date_styles(styles: ElementTree.Element) -> set[str]:
-    shows_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
-    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
-        first_section = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).partition(";")[0]
-        shows_date[custom.get("numFmtId")] = not set("ymdhs").isdisjoint(first_section.lower())
-    cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
-    return {str(index) for index, style in cell_styles if shows_date.get(style.get("numFmtId"))}
+def _is(element: Element, name: str) -> bool:
+    return element.tag.rpartition("}")[2] == name
 
 
-def _joined_text(item: ElementTree.Element) -> str:
+def _joined_text(item: Element) -> str:
     """Plain or rich text, without phonetic hints."""
     namespace = item.tag[: item.tag.find("}") + 1]
     return "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])

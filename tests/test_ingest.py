@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from formflow.plans import archive, flow, ingest, polling, stored
-from formflow.sources.inbox import list_inbox, read_inbox
+from formflow.sources.inbox import list_inbox, scan_inbox
 from formflow.sources.tables import read_table
 from formflow.storage.warehouse import Warehouse
 from tests.support import brute_force
@@ -61,7 +61,7 @@ def test_a_folder_is_registered_staged_and_archived(spark, tmp_path, inbox, awkw
     assert_same_rows(originals.select("file_path", "reason", "content"), kept)
     assert all("/cold/" in path for path in originals.inputFiles())
     assert_same_rows(
-        archive.safely_archived(warehouse, read_inbox(spark, inbox)).select("file_path"), [row[:1] for row in kept]
+        archive.safely_archived(warehouse, scan_inbox(spark, inbox)).select("file_path"), [row[:1] for row in kept]
     )
 
 

@@ -30,9 +30,10 @@ def test_forms_are_reshaped_in_the_jvm_and_no_cell_is_shuffled(cluster_like, sam
     assert f"EqualTo(sheet_name,{form.sheet_name})" in plan
 
 
-def test_python_runs_once_for_workbooks_and_never_for_csv(cluster_like, awkward_dir):
-    assert executed_plan(workbooks.workbook_cells(cluster_like, awkward_dir)).count("MapInArrow") == 1
-    assert "Python" not in executed_plan(csv_files.csv_records(cluster_like, awkward_dir))
+def test_cells_are_filtered_and_typed_in_the_jvm_and_csv_needs_no_python(cluster_like, awkward_dir):
+    cells = executed_plan(workbooks.workbook_cells(cluster_like, awkward_dir))
+    assert re.search("Filter .*#N/A", cells) and not re.search("Arrow|Python|Exchange", cells)
+    assert not re.search("Arrow|Python", executed_plan(csv_files.csv_records(cluster_like, awkward_dir)))
 
 
 def test_facts_are_folded_into_lines_before_they_meet_the_registry(cluster_like, sample_dir):

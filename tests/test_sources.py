@@ -1,3 +1,4 @@
+import io
 import re
 
 import pytest
@@ -16,7 +17,7 @@ from tests.support.workbooks import AMOUNT, CUSTOM_DATE, DATE, DURATION, Raw, st
 def test_every_object_of_a_tree_is_read(spark, tmp_path):
     folder = write_files(tmp_path / "in box #1 [a] 100%", inbox_rows())
     (tmp_path / "in box #1 [a] 100%" / "empty folder").mkdir()
-    assert_same_rows(inbox.read_inbox(spark, folder), inbox_rows())
+    assert_same_rows(inbox.read_inbox(spark, folder).drop("location"), inbox_rows())
 
 
 def test_an_object_that_vanishes_is_left_out(spark, tmp_path):
@@ -128,13 +129,12 @@ def test_a_workbook_that_expands_a_thousandfold_stops_no_other(spark, tmp_path):
 
     cells = workbooks.workbook_cells(spark, data_dir).where("file_path = 'b.xlsx'")
     assert cells.selectExpr("count(*)", "sum(length(text_value))").first() == (2500, 2500 * 32_000)
-    assert max(part.cell_bytes for part in workbooks._in_pieces(objects["b.xlsx"])) < 5 << 20
+    assert max(size for _, size in workbooks._decode(io.BytesIO(objects["b.xlsx"]), 4 << 20)) < 5 << 20
 
     commit = ingest_objects(Warehouse(spark, tmp_path / "warehouse"), read_table(spark, data_dir, "inbox_objects"))
     rejects = commit.rows("rejects").select("file_path", "sheet_name", "reason")
-    oversized = [("a.xlsx", "flood", "oversized_sheet"), ("b.xlsx", None, "oversized")]
-    assert_same_rows(rejects, [*oversized, ("c.xlsx", "Leer", "empty_sheet")])
-    assert commit.row_counts["staged_sheets"] == 1 + 3
+    assert_same_rows(rejects, [("b.xlsx", "-", "empty_sheet"), ("c.xlsx", "Leer", "empty_sheet")])
+    assert (commit.row_counts["staged_sheets"], commit.row_counts["staged_items"]) == (2 + 1 + 3, 2 * 2500)
 
 
 def test_a_payload_cannot_break_out_of_its_check(spark, tmp_path):
@@ -160,7 +160,7 @@ def test_csv_records_match_brute_force(spark, data_dir):
 
 
 def test_user_exports_match_brute_force(spark, data_dir):
-    records = user_exports.typed_records(read_table(spark, data_dir, "user_exports"))
+    records = user_exports.typed_records(csv_files.parse_files(read_table(spark, data_dir, "user_exports"), ";"))
     assert_same_rows(records.drop("record_no"), brute_force.users(data_dir))
 
 
@@ -185,6 +185,7 @@ def test_column_types_match_brute_force(spark, data_dir):
 def test_undeclared_columns_get_a_type_that_fits_all_files(spark, tmp_path):
     exports = [("a", "id;share;on;note\n1;1;true;\nNA;2;FALSE;\n"), ("b", "share;first.name\n0.5;Kira\n")]
     files = read_table(spark, write_tables(tmp_path, user_exports=exports), "user_exports")
+    files = csv_files.parse_files(files, ";")
     records = user_exports.typed_records(files, user_exports.infer_columns(files)).drop("file_path", "record_no")
     types = {"id": "bigint", "share": "double", "first.name": "string", "on": "boolean", "note": "string"}
     assert records.dtypes == list(types.items())
