@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from formflow.operators.forms import LOAD_YEAR, Year
-from formflow.plans.ingest import ingest_listed
+from formflow.plans.ingest import ingest_changes
 from formflow.plans.transform import run_report, transform_pending
-from formflow.sources.inbox import list_inbox
 from formflow.storage.warehouse import Warehouse
 
 
@@ -18,5 +17,5 @@ def load_inbox(
 
     The transform finds its work by status, so it also picks up what an interrupted run left behind.
     """
-    ingest_listed(warehouse, inbox, list_inbox(warehouse.spark, inbox), skip_copies)
+    ingest_changes(warehouse, inbox, skip_copies)
     return run_report(transform_pending(warehouse, strict, year))

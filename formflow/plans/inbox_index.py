@@ -1,28 +1,61 @@
-"""Remember the hash of every object by its path, size and time, so that an object that stays costs no download."""
+"""Remember what the inbox held, so that an object that stays costs neither a download nor a join.
+
+The index has the hash of every object by its path, size and time. The commit file has a digest of the whole listing
+for each shard of the paths. A look that finds the same digests and no arrival reads no table at all.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formflow.functions.files import content_hash
-from formflow.sources.inbox import LISTING_COLUMNS, fetch_objects
-from formflow.storage.warehouse import Change, Warehouse, append
+from formflow.sources.arrivals import SHARDS, now, read_arrivals, shard_of
+from formflow.sources.inbox import LISTING_COLUMNS, fetch_objects, fetched_hash, inbox_root, list_inbox
+from formflow.storage.scratch import Scratch
+from formflow.storage.warehouse import Change, Progress, Warehouse, append
 
 TABLE = "inbox_index"
 
-
-def with_hashes(warehouse: Warehouse, inbox: str, listing: DataFrame) -> DataFrame:
-    """Add each listed object's ``hash``. Only those that are new to the index, and lack a ``poll_no``, are fetched."""
-    known = listing.select(*LISTING_COLUMNS).join(warehouse.read(TABLE), LISTING_COLUMNS, "left")
-    fetched = fetch_objects(known, inbox, only=F.isnull("hash"))
-    return fetched.select(*LISTING_COLUMNS, F.coalesce("hash", content_hash("content")).alias("hash"), "poll_no")
-
-
-def index_changes(warehouse: Warehouse, hashed: DataFrame) -> list[Change]:
-    """Enter the new objects under the next ``poll_no``. A look at the inbox that finds none is not counted."""
-    new = hashed.where("poll_no IS NULL")
-    if new.isEmpty():
-        return []
-    poll_no = warehouse.read(TABLE).agg(F.expr("coalesce(max(poll_no), 0) + 1")).scalar()
-    return [append(TABLE, new.withColumn("poll_no", poll_no))]
+_LAST_POLL = "last_poll_no"
+
+
+def changed_objects(
+    warehouse: Warehouse, inbox: str, scratch: Scratch, arrivals: DataFrame | None = None
+) -> tuple[DataFrame | None, list[Progress]]:
+    """The listing of what may have changed since the last look, if anything, and what to commit with its ingest.
+
+    A stream passes its batch of ``arrivals``; otherwise they are read here.
+    """
+    spark, moment = warehouse.spark, now()
+    name = f"listing of {inbox_root(spark, inbox)}"
+    last_moment, known = warehouse.progress(name, (None, [0] * SHARDS))
+    arrivals = scratch.store(arrivals) if arrivals else read_arrivals(spark, inbox, last_moment, moment, scratch)
+    shards = arrivals.groupBy("shard").agg(
+        F.bit_xor("digest"), F.expr("bit_xor(if(file_path IS NULL, digest, 0))"), F.count("file_path")
+    )
+    digests, unexplained, arrived = [0] * SHARDS, [], 0
+    for shard, digest, older, count in shards.collect():
+        digests[shard], arrived = digest, arrived + count
+        unexplained += [] if older in (0, known[shard]) else [shard]
+
+    listing = arrivals.where(F.isnotnull("file_path") & ~F.col("shard").isin(unexplained)).select(*LISTING_COLUMNS)
+    if unexplained:
+        listing = listing.union(list_inbox(spark, inbox, scratch).where(shard_of("file_path").isin(unexplained)))
+    return listing if arrived or unexplained else None, [] if digests == known else [Progress(name, [moment, digests])]
+
+
+def with_hashes(
+    warehouse: Warehouse, inbox: str, listing: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, list[Change | Progress]]:
+    """The stored listing with each object's ``hash``, and what to commit so that none is fetched for it again.
+
+    Objects that are new to the index enter it under the next ``poll_no``. A look that finds none is not counted.
+    """
+    listing = listing.select(*LISTING_COLUMNS)
+    known = listing.join(warehouse.read(TABLE, touching=listing.select("file_path")), LISTING_COLUMNS, "left")
+    fetched = fetch_objects(known, inbox, only=F.isnull("hash"), hash_large=True)
+    hashed = fetched.select(*LISTING_COLUMNS, F.coalesce("hash", fetched_hash()).alias("hash"), "poll_no")
+    hashed, any_new = scratch.store_counting(hashed, "poll_no IS NULL")
+    poll_no = warehouse.progress(_LAST_POLL, 0) + 1
+    new = hashed.where("poll_no IS NULL").withColumn("poll_no", F.lit(poll_no))
+    return hashed, [append(TABLE, new), Progress(_LAST_POLL, poll_no)] if any_new else []

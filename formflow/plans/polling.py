@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 
 from formflow.operators.joins import new_to
 from formflow.plans import inbox_index
-from formflow.plans.ingest import DUPLICATE, UPLOAD, fetch_unchanged, ingest_uploads, with_loaded_flag
+from formflow.plans.ingest import (
+    DUPLICATE,
+    UPLOAD,
+    fetch_unchanged,
+    ingest_uploads,
+    unlogged,
+    with_copies,
+    with_loaded_flag,
+)
 from formflow.sources.inbox import describe_paths, list_inbox
-from formflow.storage.scratch import Scratch, materialize
-from formflow.storage.warehouse import Commit, Warehouse, append, replace
+from formflow.storage.scratch import Scratch, counting, materialize
+from formflow.storage.warehouse import Change, Commit, Warehouse, append, replace
 
 
 def poll(
@@ -33,10 +41,20 @@ def poll(
 
 
 def poll_and_ingest(warehouse: Warehouse, inbox: str, keep_listing: bool = False) -> Commit:
-    """Poll once, and ingest every path and content that is new, such as a corrected file under a waiting path."""
+    """Poll once, and ingest every path and content that is new, such as a corrected file under a waiting path.
+
+    Unless the whole listing is to be kept, only what has changed is looked up, and an idle poll reads no table.
+    """
     with Scratch(warehouse.spark) as scratch:
-        seen = _poll(warehouse, inbox, keep_listing, scratch.store)
-        return ingest_uploads(warehouse, seen, partial(fetch_unchanged, inbox=inbox), skip_copies=False)
+        if keep_listing:
+            seen = _poll(warehouse, inbox, keep_listing, scratch.store)
+            return ingest_uploads(warehouse, seen, partial(fetch_unchanged, inbox=inbox), skip_copies=False)
+        listing, progress = inbox_index.changed_objects(warehouse, inbox, scratch)
+        if listing is None:
+            return warehouse.commit(*progress)
+        hashed, indexed = inbox_index.with_hashes(warehouse, inbox, listing, scratch)
+        taken_up = [append("inbox_cursor", hashed.where("poll_no IS NULL")), *indexed] if indexed else []
+        return ingest_uploads(warehouse, hashed, partial(fetch_unchanged, inbox=inbox), False, *taken_up, *progress)
 
 
 def ingest_requested(warehouse: Warehouse, inbox: str) -> Commit:
@@ -55,25 +73,34 @@ def resume_from_listings(warehouse: Warehouse, listings: DataFrame) -> Commit:
 
 
 def _poll(warehouse: Warehouse, inbox: str, keep_listing: bool, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    cursor = warehouse.read("inbox_cursor").selectExpr("file_path", "true AS in_cursor")
+    spark = warehouse.spark
     action = "CASE WHEN loaded THEN 'archive' WHEN in_cursor THEN 'wait' ELSE 'ingest' END AS action"
-    with Scratch(warehouse.spark) as scratch:
-        hashed = scratch.store(inbox_index.with_hashes(warehouse, inbox, list_inbox(warehouse.spark, inbox)))
-        decisions = store(with_loaded_flag(warehouse, hashed).join(cursor, "file_path", "left").selectExpr("*", action))
-
-        changes = inbox_index.index_changes(warehouse, hashed)
-        unarchived = scratch.store(new_to(warehouse.read("archive"), decisions.where("loaded"), UPLOAD))
-        if not unarchived.isEmpty():
-            duplicates = describe_paths(scratch.store(fetch_unchanged(unarchived, inbox))).selectExpr(
-                "* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason"
-            )
-            unlogged = new_to(warehouse.read("intake_log"), duplicates, UPLOAD)
-            changes += [append("archive", duplicates), append("intake_log", unlogged)]
-        request = decisions.where("action = 'ingest'").withColumn("request_id", F.lit(warehouse.version + 1))
-        if not request.isEmpty():
+    with Scratch(spark) as scratch:
+        hashed, changes = inbox_index.with_hashes(warehouse, inbox, list_inbox(spark, inbox, scratch), scratch)
+        cursor = warehouse.read("inbox_cursor").selectExpr("file_path", "true AS in_cursor").distinct()
+        decisions = with_loaded_flag(warehouse, hashed).join(cursor, "file_path", "left").selectExpr("*", action)
+        decisions, counts = counting(decisions, "action = 'archive'", "action = 'ingest'")
+        decisions = store(decisions)
+        loaded, requested = counts()
+
+        changes += _archived(warehouse, inbox, decisions.where("loaded"), scratch) if loaded else []
+        if requested:
+            request = decisions.where("action = 'ingest'").withColumn("request_id", F.lit(warehouse.version + 1))
             changes += [append("ingest_requests", request), replace("inbox_cursor", decisions.where("NOT loaded"))]
         if keep_listing:
             listing = decisions.selectExpr("localtimestamp() AS polled_at", "file_path", "size_bytes", "hash AS etag")
             changes.append(append("inbox_listings", listing))
         warehouse.commit(*changes)
     return decisions
+
+
+def _archived(warehouse: Warehouse, inbox: str, loaded: DataFrame, scratch: Scratch) -> list[Change]:
+    """Archive and log as duplicates those of some objects that the archive lacks."""
+    fetched = fetch_unchanged(new_to(warehouse.read("archive"), loaded, UPLOAD), inbox)
+    fetched, count, large = scratch.store_counting(fetched, "true", "location IS NOT NULL", wide=True)
+    if not count:
+        return []
+    duplicates = describe_paths(with_copies(warehouse, fetched, scratch) if large else fetched).selectExpr(
+        "* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason"
+    )
+    return [append("archive", duplicates), append("intake_log", unlogged(warehouse, duplicates))]

@@ -1,21 +1,22 @@
-"""Read a folder tree of uploads as rows.
+"""Read a folder tree or bucket of uploads as rows.
 
 Spark's ``binaryFile`` source passes over empty files and names that start with ``_`` or ``.``, never
 looks again at a path whose content was replaced, and gathers the whole listing in one process. An
-inbox may lose no upload, so tasks list the folders themselves and the listing stays a DataFrame.
+inbox may lose no upload, so tasks list the store themselves and the listing stays a DataFrame.
 It can be filtered or joined before any content is fetched.
+
+A file that is too large for a row is never fetched. It gets a ``location``, from which parsers read what they need.
 """
 
 from __future__ import annotations
 
-import os
-import re
-from collections.abc import Iterable, Iterator
+import hashlib
+import json
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from functools import partial
-from itertools import batched, pairwise
-from urllib.parse import quote
+from functools import partial, reduce
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,44 +24,86 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from formflow.functions import files
-from formflow.sources.tables import task_count
+from formflow.sources.stores import Entry, Part, Store, arrow_filesystem, store_at
+from formflow.sources.tables import task_count, whole_file_bytes
 from formflow.storage import filesystem
+from formflow.storage.scratch import Scratch
+
+LISTING = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
+LISTING_COLUMNS = LISTING.names
+# A task that has listed this many objects of one part leaves the rest of it to others.
+WALK_BUDGET = 50_000
 
-LISTING_COLUMNS = ["file_path", "size_bytes", "modified_at"]
+# Turns the entries that one task finds into rows.
+Shape = Callable[[Iterator[Entry]], Iterable[tuple]]
 
-# A folder that is still to be opened is an entry without a size.
-_ENTRY = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
-_SPREAD_LEVELS = 2
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 _PARALLEL_FETCHES = 16
 
 
-def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every object below ``inbox``: its relative ``file_path``, ``size_bytes`` and ``modified_at`` (UTC)."""
-    return _list_once_per_row(spark.range(1, numPartitions=1), inbox)
+def list_inbox(spark: SparkSession, inbox: str, scratch: Scratch | None = None) -> DataFrame:
+    """Every object now below ``inbox``: its relative ``file_path``, ``size_bytes`` and ``modified_at`` (UTC)."""
+    return list_store(spark, store_at(inbox_root(spark, inbox)), scratch or Scratch(spark))
+
+
+def list_store(
+    spark: SparkSession,
+    store: Store,
+    scratch: Scratch,
+    shape: Shape = lambda entries: (entry[:3] for entry in entries),
+    schema: pa.Schema = LISTING,
+    budget: int = WALK_BUDGET,
+) -> DataFrame:
+    """Walk a store in rounds. Only the parts that are left over are dealt out; no listed row is shuffled."""
+    walk = partial(_walk, store, budget, shape, with_parts := schema.append(pa.field("part", pa.string())))
+    parts, rounds, left_over = spark.range(1, numPartitions=1).select(F.lit(json.dumps(Part())).alias("part")), [], 1
+    while left_over:
+        walked = parts.mapInArrow(walk, from_arrow_schema(with_parts, prefer_timestamp_ntz=True))
+        found, left_over = scratch.store_counting(walked, "part IS NOT NULL")
+        parts = found.where("part IS NOT NULL").select("part").repartition(task_count(spark), "part")
+        rounds.append(found)
+    return reduce(DataFrame.union, rounds).where("part IS NULL").drop("part")
+
+
+def inbox_root(spark: SparkSession, inbox: str) -> str:
+    root = filesystem.qualified(spark, str(inbox))
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(root)
+    return root
+
 
+def fetch_objects(listing: DataFrame, inbox: str, only: Column | None = None, hash_large: bool = False) -> DataFrame:
+    """Add the ``content`` or ``location`` of each listed object, or ``only`` of some. Vanished ones are left out.
 
-def fetch_objects(listing: DataFrame, inbox: str, only: Column | None = None) -> DataFrame:
-    """Add the ``content`` of each listed object, or ``only`` of some. Those that have vanished since are left out."""
-    spark = listing.sparkSession
-    fetch = partial(_fetch, filesystem.qualified(spark, str(inbox)))
-    spread = listing.withColumn("wanted", F.lit(True) if only is None else only)
-    schema = f"{listing.schema.toNullable().toDDL()}, content BINARY"
-    return spread.repartition(task_count(spark), "file_path").mapInArrow(fetch, schema)
+    With ``hash_large``, an object without content is read through once for its ``streamed_hash``.
+    """
+    spark, wanted = listing.sparkSession, F.lit(True) if only is None else only
+    root = filesystem.qualified(spark, str(inbox))
+    is_large = wanted & (F.col("size_bytes") > whole_file_bytes(spark))
+    located = listing.withColumn("location", F.when(is_large, F.concat(F.lit(f"{root.rstrip('/')}/"), "file_path")))
+    spread = located.withColumn("wanted", wanted).repartition(task_count(spark), "file_path")
+    schema = f"{located.schema.toNullable().toDDL()}, content BINARY, streamed_hash STRING"
+    fetched = spread.mapInArrow(partial(_fetch, root, hash_large), schema)
+    return fetched if hash_large else fetched.drop("streamed_hash")
 
 
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every object below ``inbox`` as ``file_path``, ``modified_at`` and ``content``."""
-    return fetch_objects(list_inbox(spark, inbox), inbox).drop("size_bytes")
+    """Every object below ``inbox`` as ``file_path``, ``modified_at``, and ``content`` or ``location``."""
+    return fetch_objects(list_inbox(spark, inbox), inbox).select("file_path", "modified_at", "content", "location")
+
 
+def with_location(objects: DataFrame) -> DataFrame:
+    """Objects from a table all have their content, and so no ``location``."""
+    return objects if "location" in objects.columns else objects.selectExpr("*", "string(NULL) AS location")
 
-def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """A stream in which each micro-batch is one whole listing of ``inbox``. It keeps no state."""
-    polls = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return _list_once_per_row(polls, inbox)
+
+def fetched_hash() -> Column:
+    """The hash of an object that was fetched with ``hash_large``."""
+    return F.coalesce(files.content_hash("content"), "streamed_hash")
 
 
 def describe_paths(listing: DataFrame) -> DataFrame:
@@ -79,81 +122,47 @@ def describe_objects(objects: DataFrame) -> DataFrame:
 
 def scan_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """One line about every object below ``inbox``, without its content."""
-    described = describe_objects(read_inbox(spark, inbox))
-    return described.select("file_path", "file_name", "extension", "size_bytes", "hash", "energy", "route")
+    hashed = fetch_objects(list_inbox(spark, inbox), inbox, hash_large=True).withColumn("hash", fetched_hash())
+    return describe_paths(hashed).select("file_path", "file_name", "extension", "size_bytes", "hash", "energy", "route")
 
 
-def arrow_filesystem(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified location, for use inside tasks."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    store, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
-    return store, path.rstrip("/")
+def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, _ENTRIES_PER_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
 
-def _list_once_per_row(polls: DataFrame, inbox: str) -> DataFrame:
-    """Open the top levels one by one, dealing their folders out anew, so that no task gets a whole branch."""
-    spark = polls.sparkSession
-    root = filesystem.qualified(spark, str(inbox))
-    if not filesystem.exists(spark, root):
-        raise FileNotFoundError(root)
-    entries = polls.selectExpr(
-        "'' AS file_path", "bigint(NULL) AS size_bytes", "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at"
-    )
-    for _ in range(_SPREAD_LEVELS):
-        entries = entries.mapInArrow(partial(_open_folders, root, False), _ENTRY)
-        entries = entries.repartition(task_count(spark), "file_path")
-    return entries.mapInArrow(partial(_open_folders, root, True), _ENTRY)
+def _walk(
+    store: Store, budget: int, shape: Shape, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parts = (Part(*json.loads(part)) for batch in batches for part in batch["part"].to_pylist())
+    for found in batched((found for part in parts for found in store.walk(part, budget)), budget):
+        rows = ((*row, None) for row in shape(entry for entry in found if isinstance(entry, Entry)))
+        left_over = ((*[None] * (len(schema) - 1), json.dumps(part)) for part in found if isinstance(part, Part))
+        yield from in_batches(chain(rows, left_over), schema)
 
 
-def _open_folders(root: str, descend: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, base = arrow_filesystem(root)
-
-    def entries_of(folders: list[str]) -> Iterator[tuple]:
-        while folders:
-            for info in _direct_entries(store, f"{base}/{folders.pop()}".rstrip("/")):
-                path = info.path[len(base) + 1 :]
-                if info.type == fs.FileType.File:
-                    yield path, info.size, info.mtime_ns // 1000
-                elif info.type == fs.FileType.Directory and descend:
-                    folders.append(path)
-                elif info.type == fs.FileType.Directory:
-                    yield path, None, None
-
-    for batch in batches:
-        yield batch.filter(batch["size_bytes"].is_valid())
-        folders = batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist()
-        for entries in batched(entries_of(folders), _ENTRIES_PER_BATCH):
-            yield pa.record_batch([list(column) for column in zip(*entries)], schema=batch.schema)
-
-
-def _direct_entries(store: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
-    """A mounted folder of any size is read piece by piece. Arrow lists a remote one only as a whole."""
-    if isinstance(store, fs.LocalFileSystem):
-        with suppress(FileNotFoundError), os.scandir(folder) as entries:
-            for some in batched(entries, _ENTRIES_PER_BATCH):
-                yield from store.get_file_info([entry.path for entry in some])
-    else:
-        yield from store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-
-
-def _fetch(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(root: str, hash_large: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, base = arrow_filesystem(root)
 
-    def content_of(path: str, wanted: bool) -> bytes | None:
-        if wanted:
-            with suppress(FileNotFoundError), store.open_input_file(f"{base}/{path}") as source:
-                return source.read()
-        return None
+    def read(path: str, wanted: bool, location: str | None) -> tuple[bytes | None, str | None, bool]:
+        """The content, the streamed hash, and whether the object counts as present."""
+        if not wanted or (location and not hash_large):
+            return None, None, True
+        with suppress(FileNotFoundError), store.open_input_file(f"{base}/{path}") as source:
+            if location:
+                return None, hashlib.file_digest(source, "sha256").hexdigest(), True
+            return source.read(), None, True
+        return None, None, False
 
     # A remote store answers slowly but many requests at once. For local files, threads only cost time.
     with ThreadPoolExecutor(_PARALLEL_FETCHES) as pool:
         apply = map if isinstance(store, fs.LocalFileSystem) else pool.map
         for batch in batches:
-            due = np.cumsum(pc.if_else(batch["wanted"], batch["size_bytes"], 0).to_numpy())
+            is_held = pc.and_(batch["wanted"], batch["location"].is_null())
+            due = np.cumsum(pc.if_else(is_held, batch["size_bytes"], 0).to_numpy())
             firsts = np.unique(due // _BYTES_PER_BATCH, return_index=True)[1].tolist()
             for part in (batch[first:end] for first, end in pairwise([*firsts, len(batch)])):
-                contents = apply(content_of, part["file_path"].to_pylist(), part["wanted"].to_pylist())
-                column = pa.array(contents, pa.binary())
-                present = pc.equal(part["wanted"], column.is_valid())
-                yield part.drop_columns("wanted").append_column("content", column).filter(present)
+                asked = (part[name].to_pylist() for name in ("file_path", "wanted", "location"))
+                contents, hashes, present = zip(*apply(read, *asked))
+                fetched = part.drop_columns("wanted").append_column("content", pa.array(contents, pa.binary()))
+                yield fetched.append_column("streamed_hash", pa.array(hashes, pa.string())).filter(pa.array(present))

@@ -1,6 +1,6 @@
 """Take up uploads as they arrive in a folder.
 
-The streams keep no state of their own. The inbox index and the intake log tell what is new, and they make
+A batch holds what has arrived since the last offset, and an idle one reads no table. The intake log makes
 a batch safe to replay, even when more files have arrived in between.
 """
 
@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formflow.functions.files import extension, parser_route
 from formflow.operators.forms import LOAD_YEAR, Year, fact_counts
-from formflow.plans.ingest import DUPLICATE, REGISTERED, ingest_listed
+from formflow.plans.ingest import DUPLICATE, REGISTERED, ingest_changes
 from formflow.plans.transform import load_files, outcome_report, transform_pending
-from formflow.sources.inbox import watch_inbox
+from formflow.sources.arrivals import watch_inbox
 from formflow.storage.warehouse import MicroBatch, Warehouse
 from formflow.streaming.batches import start
 
@@ -22,8 +22,8 @@ from formflow.streaming.batches import start
 def stream_ingest(warehouse: Warehouse, inbox: str, interval: str | None = None) -> StreamingQuery:
     """Register, stage and archive the files that arrive below ``inbox``."""
 
-    def ingest(warehouse: Warehouse, listing: DataFrame, _: MicroBatch) -> None:
-        ingest_listed(warehouse, inbox, listing)
+    def ingest(warehouse: Warehouse, arrivals: DataFrame, _: MicroBatch) -> None:
+        ingest_changes(warehouse, inbox, arrivals=arrivals)
 
     return start(warehouse, "ingest", watch_inbox(warehouse.spark, inbox), ingest, interval)
 
@@ -38,10 +38,10 @@ def stream_load(
     """
     all_settled = False
 
-    def load(warehouse: Warehouse, listing: DataFrame, _: MicroBatch) -> None:
+    def load(warehouse: Warehouse, arrivals: DataFrame, _: MicroBatch) -> None:
         nonlocal all_settled
         sweep, all_settled = not all_settled, False
-        ingested = ingest_listed(warehouse, inbox, listing, skip_copies=True)
+        ingested = ingest_changes(warehouse, inbox, skip_copies=True, arrivals=arrivals)
         if sweep:
             transform_pending(warehouse, strict, year)
         elif ingested.row_counts.get("file_registry"):
