@@ -1,82 +1,229 @@
-"""After each load, hand a destination just the facts that it lacks, so that each arrives once.
+"""Hand a destination the facts of loaded files, each once, and carry later repairs and deletions over to it.
 
-The destination is its own record of what it has received: a publish compares its rows per file with the warehouse's.
-So a run can stop anywhere, even halfway through a table, and the next one delivers exactly the rest.
+The destination keeps a ledger with the row count and a digest of what it holds of each target and file, and the last
+warehouse batch that it has seen. All of that changes in one commit with the facts, so a run that stops leaves nothing.
+A publish then reads only later batches, and looks up only their files in the ledger.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formflow.functions.numbers import finite_or_null
 from formflow.operators.figures import success_files
-from formflow.operators.forms import FORMS, GRID_LEVEL, Form, per_target
-from formflow.operators.joins import touched_by
-from formflow.plans.publish import append_facts, as_published
+from formflow.operators.forms import FACT_TABLES, FORMS, Form, fact_counts, per_target
+from formflow.operators.joins import touched_by, untouched_by
+from formflow.plans.stored import fact_summaries
+from formflow.schemas import SUCCESS, TABLES
+from formflow.storage.database import Database, storable
+from formflow.storage.partitions import listed_rows
 from formflow.storage.scratch import Scratch
-from formflow.storage.targets import ParquetTable, Target
-from formflow.storage.warehouse import Warehouse
+from formflow.storage.statuses import latest_statuses
+from formflow.storage.warehouse import Change, Warehouse, append, delete, replace
 
-# Gives the table of a name, for example ``partial(configured_database, spark)``.
-Destination = Callable[[str], Target]
+# Parquet tables with a commit file of their own, or tables in a relational database.
+Destination = Warehouse | Database
 
-# One row per finished run that delivered something, and per fact table.
+LEDGER_TABLE, PROGRESS_TABLE = "delivery_ledger", "delivery_progress"
+# One row per finished run and fact table.
 RUNS_TABLE = "publish_runs"
 
+_FILE = ["target", "file_id"]
+_STATUS_TABLES = ("file_registry", "file_status")
+_DIGESTS = 1 << 62
 
-def parquet_destination(folder: str) -> Destination:
-    return lambda table: ParquetTable(f"{folder}/{table}")
+
+class _Position(NamedTuple):
+    """The destination's last run, and the warehouse batches up to which it is published and corrected."""
+
+    source: str
+    run_no: int = 0
+    published_batch: int | None = None
+    corrected_batch: int | None = None
 
 
 def publish_new(warehouse: Warehouse, destination: Destination) -> dict[str, int]:
     """Append the facts of Success files that have not arrived yet, and return this run's row count per table.
 
-    Tables are created as needed. Each row is stamped with the ``run_no``; a restarted run keeps its number and
-    counts what it delivered before it stopped. Only one publish at a time may write to a destination.
-    Delivered rows are never touched, even if the warehouse's are repaired or purged later.
+    Delivered rows are never touched, even if the warehouse's are repaired or purged later. Earlier facts are read only
+    for a file that the ledger knows already: one that has grown, or whose facts were 'withheld' until it was loaded.
     """
-    spark, runs = warehouse.spark, destination(RUNS_TABLE)
-    run_no = 1 + ((runs.read(spark).agg(F.max("run_no")).first()[0] or 0) if runs.exists(spark) else 0)
-    row_counts = {form.table: _deliver(warehouse, form, destination(form.table), run_no) for form in FORMS}
-    if any(row_counts.values()):
-        rows = ", ".join(f"({run_no}, '{table}', {row_count}L)" for table, row_count in row_counts.items())
-        runs.append(spark.sql(f"VALUES {rows} AS run (run_no, target_table, row_count)").coalesce(1))
-    return row_counts
+    return _run(warehouse, destination, correct=False)
+
+
+def correct_destination(warehouse: Warehouse, destination: Destination) -> dict[str, int]:
+    """Make the destination hold exactly the facts of the Success files, and return the rows sent per table.
+
+    Only files whose facts differ from the ledger are sent again. Values are compared for those that were written since
+    the last correction; for all others, counting their rows is enough to notice a deletion.
+    """
+    return _run(warehouse, destination, correct=True)
 
 
-def delivered_files(spark: SparkSession, destination: Destination) -> DataFrame:
+def delivered_files(destination: Destination) -> DataFrame:
     """What the destination holds per ``target`` and file: the latest run, the rows, and the values and their sum."""
+    runs = ledger_state(destination).select(*_FILE, "run_no")
+    return runs.join(fact_summaries(destination.read), _FILE)
 
-    def summary(form: Form) -> DataFrame:
-        number = F.expr("double(NULL)") if form == GRID_LEVEL else finite_or_null("value_data")
-        per_file = destination(form.table).read(spark).groupBy(F.col(form.file_column).alias("file_id"))
-        return per_file.agg(
-            F.expr("max(run_no) AS run_no"),
-            F.expr("count(*) AS row_count"),
-            F.count("endverbraucher_wv" if form == GRID_LEVEL else number).alias("value_count"),
-            F.sum(number).alias("value_sum"),
-        )
 
-    return per_target(summary)
+def last_run(destination: Destination) -> int:
+    return _Position(*destination.read(PROGRESS_TABLE).first() or [""]).run_no
 
 
-def _deliver(warehouse: Warehouse, form: Form, target: Target, run_no: int) -> int:
-    spark, file = warehouse.spark, [form.file_column]
-    facts = as_published(form, warehouse.read(form.table))
-    stamped = facts.withColumn("run_no", F.lit(run_no))
-    received = target.read(spark, split_by=form.file_column) if target.exists(spark) else stamped.limit(0)
-    held = received.groupBy(*file).agg(F.expr("count(*) AS held"), F.expr(f"count_if(run_no = {run_no}) AS own"))
-    loaded = success_files(warehouse.read("file_registry")).select("id").toDF(*file)
+def changes_after(destination: Destination, run_no: int) -> DataFrame:
+    """Per target and file, how the destination differs from what it held after a run.
 
+    ``stale_rows`` and ``fresh_rows`` add up what the later runs took out and put in.
+    """
+    ledger = destination.read(LEDGER_TABLE).groupBy(*_FILE).agg(
+        F.expr(f"max_by(row_count, if(run_no <= {run_no}, run_no, NULL)) AS rows_before"),
+        *(F.expr(f"sum(if(run_no > {run_no}, {name}, 0)) AS {name}") for name in ("stale_rows", "fresh_rows")),
+    )
+    held = fact_summaries(destination.read).withColumnRenamed("row_count", "rows_after")
+    counts = ["rows_before", "rows_after", "stale_rows", "fresh_rows"]
+    action = """CASE WHEN stale_rows + fresh_rows = 0 THEN 'kept' WHEN rows_before = 0 THEN 'added'
+                     WHEN rows_after = 0 THEN 'removed' ELSE 'replaced' END AS action"""
+    files = ledger.join(held, _FILE, "full").fillna(0, counts).where("rows_before + rows_after > 0")
+    return files.selectExpr(*_FILE, action, *counts, "value_sum")
+
+
+def ledger_state(destination: Destination, touching: DataFrame | None = None) -> DataFrame:
+    """The latest ledger entry of each target and file: its ``run_no``, ``held_rows`` and ``held_digest``."""
+    latest = F.expr("max_by(struct(run_no, row_count AS held_rows, digest AS held_digest), run_no) AS latest")
+    return destination.read(LEDGER_TABLE, touching=touching).groupBy(*_FILE).agg(latest).select(*_FILE, "latest.*")
+
+
+def _run(warehouse: Warehouse, destination: Destination, correct: bool) -> dict[str, int]:
+    spark = warehouse.spark
+    destination.refresh()
+    last = _Position(*destination.read(PROGRESS_TABLE).first() or [warehouse.location])
+    last = last if last.source == warehouse.location else _Position(warehouse.location, last.run_no)
+    since = last.corrected_batch if correct else last.published_batch
+    if since == warehouse.batch or not (correct or warehouse.holds(*FACT_TABLES, *_STATUS_TABLES, after=since)):
+        return dict.fromkeys(FACT_TABLES, 0)
+
+    run = last._replace(run_no=last.run_no + 1, published_batch=warehouse.batch)
+    run = run._replace(corrected_batch=warehouse.batch) if correct else run
     with Scratch(spark) as scratch:
-        files = scratch.store(facts.groupBy(*file).count().join(loaded, file).join(held, file, "left"))
-        earlier, any_begun = files.selectExpr("coalesce(sum(own), 0)", "bool_or(held < count)").first()
-        missing = touched_by(facts, scratch.store(files.where("held IS NULL")), file)
-        if any_begun:
-            begun = files.where("held < count")
-            arrived = touched_by(received.select(*facts.columns), begun, file)
-            missing = missing.unionByName(scratch.store(touched_by(facts, begun, file).exceptAll(arrived)))
-        return earlier + append_facts(form, missing.withColumn("run_no", F.lit(run_no)), target).row_count
+        files = _compared(warehouse, destination, since, correct, scratch).selectExpr("*", _action(correct))
+        files, known = scratch.store_counting(files.where("action IS NOT NULL"), "is_known")
+        changes, tallied = [], {}
+        for form in FORMS:
+            own = files.where(F.col("target") == form.target)
+            # A file that the ledger has never heard of has all its facts in the new batches.
+            new = own.where("NOT is_known AND action = 'added'").selectExpr(f"file_id AS {form.file_column}")
+            changes.append(append(form.table, touched_by(warehouse.read(form.table, after=since), new, new.columns)))
+            tallied[form] = own.selectExpr("*", "0L AS stale_rows", "0L AS fresh_rows")
+            if known:
+                resent, tallied[form] = _resend(warehouse, destination, form, own, scratch)
+                changes += resent
+        ledger = per_target(lambda form: tallied[form].drop("target")).selectExpr(
+            *_FILE,
+            f"{run.run_no} AS run_no",
+            "action",
+            *(f"if(is_loaded, {name}, 0) AS {name}" for name in ("row_count", "digest")),
+            "stale_rows",
+            "if(action = 'added', row_count, fresh_rows) AS fresh_rows",
+        )
+        sent_rows = F.expr("sum(if(action = 'extended', fresh_rows, row_count))")
+        per_form = dict(ledger.groupBy("target").agg(sent_rows).collect())
+        row_counts = {form.table: per_form.get(form.target, 0) for form in FORMS}
+        reported = [(run.run_no, table, row_count) for table, row_count in row_counts.items()]
+        destination.commit(
+            *changes,
+            append(LEDGER_TABLE, ledger),
+            append(RUNS_TABLE, listed_rows(spark, TABLES[RUNS_TABLE], reported)),
+            replace(PROGRESS_TABLE, listed_rows(spark, TABLES[PROGRESS_TABLE], [run])),
+        )
+    return row_counts
+
+
+def _compared(
+    warehouse: Warehouse, destination: Destination, since: int | None, correct: bool, scratch: Scratch
+) -> DataFrame:
+    """Each target and file that may be due: what the warehouse has, whether it ``is_loaded``, and its ledger entry."""
+    written = scratch.store(_fingerprints(lambda form: warehouse.read(form.table, after=since)))
+    settled = scratch.store(_statuses_since(warehouse, since))
+    suspects = written.select("file_id").union(settled.select("file_id"))
+    if correct:
+        counts = ledger_state(destination).join(fact_counts(warehouse.read), _FILE, "left")
+        suspects = suspects.union(scratch.store(counts.where("held_rows > coalesce(row_count, 0)").select("file_id")))
+    held, known = scratch.store_counting(touched_by(ledger_state(destination, suspects), suspects, ["file_id"]), "true")
+    if known:
+        recounted = _fingerprints(partial(_facts_of, warehouse, files=held))
+        written = untouched_by(written, held, _FILE).unionByName(recounted)
+    files = written.join(held.selectExpr("*", "true AS is_known"), _FILE, "full").join(settled, "file_id", "left")
+    if since is not None:
+        files, unsettled = scratch.store_counting(files, "is_loaded IS NULL")
+        if unsettled:
+            registry = warehouse.read("file_registry", touching=files.selectExpr("file_id AS id"))
+            loaded = success_files(registry).selectExpr("id AS file_id", "true AS is_loaded")
+            files = files.drop("is_loaded").join(loaded, "file_id", "left")
+    return files.drop("run_no").fillna(0).fillna(False)
+
+
+def _statuses_since(warehouse: Warehouse, since: int | None) -> DataFrame:
+    """``file_id`` and ``is_loaded`` of the files that were registered or settled after a batch."""
+    files = warehouse.read("file_registry", after=since).selectExpr("id AS file_id", "file_events")
+    if since is not None:
+        settled = latest_statuses(warehouse.read("file_status", after=since)).where("hash IS NOT NULL")
+        files = files.union(settled.select(*files.columns)).distinct()
+    return files.selectExpr("file_id", f"file_events = '{SUCCESS}' AS is_loaded")
+
+
+def _action(correct: bool) -> str:
+    differing = "if(is_loaded AND row_count > 0, 'replaced', 'removed')"
+    differing = differing if correct else "if(is_loaded AND row_count > held_rows, 'extended', NULL)"
+    return f"""CASE WHEN held_rows = 0 AND is_loaded AND row_count > 0 THEN 'added'
+                    WHEN held_rows = 0 THEN if(is_known, NULL, 'withheld')
+                    WHEN NOT is_loaded OR row_count <> held_rows OR digest <> held_digest THEN {differing}
+               END AS action"""
+
+
+def _resend(
+    warehouse: Warehouse, destination: Destination, form: Form, files: DataFrame, scratch: Scratch
+) -> tuple[list[Change], DataFrame]:
+    """The changes for files that the ledger knows, and all files with their ``stale_rows`` and ``fresh_rows``."""
+    wanted = _facts_of(warehouse, form, files.where("held_rows > 0 AND is_loaded"))
+    held = _facts_of(destination, form, files.where("held_rows > 0"))
+    wanted = storable(wanted) if isinstance(destination, Database) else wanted
+    both = wanted.selectExpr("*", "1 AS surplus").unionByName(held.selectExpr("*", "-1 AS surplus"))
+    balances = both.groupBy(*wanted.columns).agg(F.expr("sum(surplus) AS surplus"))
+    differences = scratch.store(balances.where("surplus <> 0"))
+    tally = differences.groupBy(F.col(form.file_column).alias("file_id")).agg(
+        F.expr("sum(greatest(-surplus, 0)) AS stale_rows"), F.expr("sum(greatest(surplus, 0)) AS fresh_rows")
+    )
+    # Without deleting, a file that has changed as well as grown cannot be made right. It waits for a correction.
+    files = files.join(tally, "file_id", "left").where("action <> 'extended' OR stale_rows = 0")
+    files = scratch.store(files.fillna(0))
+
+    def ids(condition: str) -> DataFrame:
+        return files.where(condition).selectExpr(f"file_id AS {form.file_column}")
+
+    missing = touched_by(differences, ids("action = 'extended'"), [form.file_column])
+    missing = missing.withColumn("copy_no", F.expr("explode(sequence(1, surplus))")).select(*wanted.columns)
+    whole = _facts_of(warehouse, form, files.where("is_known AND action IN ('added', 'replaced')"))
+    outdated = ids("action IN ('replaced', 'removed')")
+    return [delete(form.table, outdated), append(form.table, whole.union(missing))], files
+
+
+def _facts_of(tables: Destination, form: Form, files: DataFrame) -> DataFrame:
+    ids = files.where(F.col("target") == form.target).selectExpr(f"file_id AS {form.file_column}")
+    return touched_by(tables.read(form.table, touching=ids), ids, ids.columns).drop("staged_id")
+
+
+def _fingerprints(facts_of: Callable[[Form], DataFrame]) -> DataFrame:
+    """Each file's ``row_count`` and a ``digest`` of its rows that depends on every repeat, but not on their order."""
+
+    def hashed(form: Form) -> DataFrame:
+        facts = facts_of(form).drop("staged_id")
+        # The hash passes over nulls, so it is told where they are.
+        row_hash = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns)).cast("decimal(20,0)")
+        return facts.select(F.col(form.file_column).alias("file_id"), row_hash.alias("row_hash"))
+
+    digest = F.expr(f"bigint(pmod(sum(row_hash), {_DIGESTS})) AS digest")
+    return per_target(hashed).groupBy(*_FILE).agg(F.expr("count(*) AS row_count"), digest)

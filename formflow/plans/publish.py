@@ -9,18 +9,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formflow.functions.numbers import finite_or_null
 from formflow.operators.figures import success_files
-from formflow.operators.forms import BALANCE, MONTHLY_FORMS, Form
+from formflow.operators.forms import BALANCE, Form
 from formflow.sources.tables import read_tables
-from formflow.storage.targets import DatabaseTable, LoadReport, Target
+from formflow.storage.database import storable, with_lengths
+from formflow.storage.targets import DatabaseTable, LoadReport
 from formflow.storage.warehouse import Commit, Warehouse, append
 
 JDBC_SETTINGS = "spark.formflow.jdbc."
 
-# Without lengths, some databases store text as large objects that cannot be compared or indexed.
-_TEXT_COLUMNS = {"createTableColumnTypes": "jahr VARCHAR(4), monat VARCHAR(2), key_data VARCHAR(16)"}
-
 
 def configured_database(spark: SparkSession, table: str) -> DatabaseTable:
     """A table in the database at ``spark.formflow.jdbc.url``. Further such settings become JDBC options."""
@@ -42,25 +39,12 @@ def trial_database(spark: SparkSession, table: str) -> DatabaseTable:
     return database
 
 
-def as_published(form: Form, facts: DataFrame) -> DataFrame:
-    """Facts without their link to staging. NaN and infinities, which many databases refuse, become null."""
-    rows = facts.drop("staged_id")
-    return rows.withColumn("value_data", finite_or_null("value_data")) if form in MONTHLY_FORMS else rows
-
-
-def append_facts(form: Form, rows: DataFrame, target: Target) -> LoadReport:
-    if not isinstance(target, DatabaseTable):
-        return target.append(rows)
-    if form in MONTHLY_FORMS:
-        target = dataclasses.replace(target, options={**_TEXT_COLUMNS, **target.options})
-    # Inserts are the slow part, so every connection gets an equal share.
-    return target.append(rows.repartition(target.connections))
-
-
-def publish_facts(form: Form, facts: DataFrame, registry: DataFrame, target: Target) -> LoadReport:
+def publish_facts(form: Form, facts: DataFrame, registry: DataFrame, target: DatabaseTable) -> LoadReport:
     """Append all of a form's facts of Success files. ``plans.delivery`` appends only those that are new."""
     loaded = success_files(registry).selectExpr(f"id AS {form.file_column}")
-    return append_facts(form, as_published(form, facts).join(loaded, form.file_column, "left_semi"), target)
+    rows = storable(facts).join(loaded, form.file_column, "left_semi")
+    # Inserts are the slow part, so every connection gets an equal share.
+    return with_lengths(target, rows).append(rows.repartition(target.connections))
 
 
 def import_table(warehouse: Warehouse, table: str, database: DatabaseTable) -> Commit:

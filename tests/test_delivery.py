@@ -1,15 +1,23 @@
 import math
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 
-from formflow.operators.forms import FACT_TABLES
-from formflow.plans.delivery import RUNS_TABLE, delivered_files, parquet_destination, publish_new
+from formflow.operators.forms import FACT_TABLES, FORMS
+from formflow.plans import delivery
+from formflow.plans.corrections import publish_corrections
+from formflow.plans.delivery import RUNS_TABLE, correct_destination, delivered_files, publish_new
 from formflow.plans.publish import trial_database
 from formflow.plans.transform import INPUT_TABLES, transform_pending
-from formflow.storage.warehouse import Warehouse
+from formflow.plans.withdraw import withdraw_files
+from formflow.storage.database import Database
+from formflow.storage.targets import DatabaseTable
+from formflow.storage.warehouse import Warehouse, append, delete, upsert
+from tests.support.brute_force import table_rows
 from tests.support.compare import assert_same_rows
-from tests.support.faults import PowerCut
+from tests.support.faults import FailingWarehouse
+from tests.support.plans import executed_plan
 from tests.support.tables import GRID, write_tables
 
 
@@ -31,27 +39,34 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(params=["parquet", "database"])
 def destination(request, spark, tmp_path):
     if request.param == "parquet":
-        return parquet_destination(str(tmp_path / "destination"))
+        return Warehouse(spark, tmp_path / "destination")
     database = replace(trial_database(spark, ""), connections=2)
-    return lambda table: replace(database, table=table)
+    return Database(spark, lambda table: replace(database, table=table))
 
 
-def test_each_fact_arrives_once_across_loads_and_a_stop(spark, warehouse, destination):
-    def failing(table):
-        if table == "switching_history":
-            raise PowerCut(table)
-        return destination(table)
+def stopped_after_the_balance(job, warehouse, destination):
+    transact = DatabaseTable.transact
 
+    def failing(table, spark, statements):
+        transact(table, spark, [sql.replace("INTO switching_history", "INTO switching_history_") for sql in statements])
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Exception, match="(?i)switching_history"):
+        patched.setattr(DatabaseTable, "transact", failing)
+        is_parquet = isinstance(destination, Warehouse)
+        job(warehouse, FailingWarehouse(destination, "switching_history") if is_parquet else destination)
+
+
+def test_each_fact_arrives_once_across_loads_and_a_stop(warehouse, destination):
     assert list(publish_new(warehouse, destination).values()) == [3, 0, 0]
-    assert "kommentar" in destination("grid_level_history").read(spark).columns
+    assert "kommentar" in destination.read("grid_level_history").columns
     transform_pending(warehouse)
-    with pytest.raises(PowerCut):
-        publish_new(warehouse, failing)
+    stopped_after_the_balance(publish_new, warehouse, destination)
+    assert destination.read("balance_history").count() == 3
     assert list(publish_new(warehouse, destination).values()) == [121, 2, 14]
     assert list(publish_new(warehouse, destination).values()) == [0, 0, 0]
-    assert destination(RUNS_TABLE).read(spark).count() == 6
+    assert destination.read(RUNS_TABLE).count() == 6
     assert_same_rows(
-        delivered_files(spark, destination),
+        delivered_files(destination),
         [
             ("balance", 5, 1, 3, 2, 3.0),
             ("balance", 1, 2, 121, 2, 6.0),
@@ -61,9 +76,57 @@ def test_each_fact_arrives_once_across_loads_and_a_stop(spark, warehouse, destin
     )
 
 
-def test_a_file_that_arrived_in_part_is_completed(spark, tmp_path, warehouse):
-    destination = parquet_destination(str(tmp_path / "destination"))
-    one_of_two = warehouse.read("balance_history").where("value_data = 1.5").limit(1)
-    destination("balance_history").append(one_of_two.selectExpr("* EXCEPT (staged_id)", "1 AS run_no"))
-    assert publish_new(warehouse, destination)["balance_history"] == 3
-    assert_same_rows(destination("balance_history").read(spark).select("value_data"), [(1.5,), (1.5,), (None,)])
+def test_a_file_that_has_grown_is_completed_and_compaction_sends_nothing(spark, tmp_path, warehouse):
+    destination = Warehouse(spark, tmp_path / "destination")
+    publish_new(warehouse, destination)
+    warehouse.commit(append("balance_history", warehouse.read("balance_history").where("value_data = 1.5")))
+    assert publish_new(warehouse, destination)["balance_history"] == 2
+    warehouse.compact("balance_history")
+    assert publish_new(warehouse, destination)["balance_history"] == 0
+    assert_same_rows(destination.read("balance_history").select("value_data"), [(1.5,)] * 4 + [(math.nan,)])
+
+
+def test_corrections_resend_only_changed_files_and_all_at_once(spark, warehouse, destination):
+    transform_pending(warehouse)
+    publish_new(warehouse, destination)
+    moved = warehouse.read("switching_history").selectExpr("* EXCEPT (monat)", "string(3 - int(monat)) AS monat")
+    one = spark.range(1, 2).toDF("file_id")
+    warehouse.commit(upsert("switching_history", moved, ["file_data_id"]), delete("grid_level_history", one))
+    withdraw_files(warehouse, spark.range(5, 6).toDF("file_id"))
+    assert not any(publish_new(warehouse, destination).values())
+
+    stopped_after_the_balance(correct_destination, warehouse, destination)
+    assert [destination.read(table).count() for table in FACT_TABLES] == [124, 2, 14]
+    assert list(correct_destination(warehouse, destination).values()) == [0, 2, 0]
+    assert not any(correct_destination(warehouse, destination).values()) and delivery.last_run(destination) == 3
+    assert_same_rows(
+        delivery.changes_after(destination, run_no=1),
+        [
+            ("balance", 1, "kept", 121, 121, 0, 0, 6.0),
+            ("balance", 5, "removed", 3, 0, 3, 0, None),
+            ("switching", 1, "replaced", 2, 2, 2, 2, 3.0),
+            ("grid_level", 1, "removed", 14, 0, 14, 0, None),
+        ],
+    )
+    assert "file_id,1)" in executed_plan(destination.read(delivery.LEDGER_TABLE, touching=one))
+
+
+def test_a_clean_up_of_the_history_reaches_the_destination(spark, tmp_path, sample_dir):
+    found = publish_corrections(spark, sample_dir, str(tmp_path))
+    loaded = {file["id"] for file in table_rows(sample_dir, "file_registry") if file["file_events"] == "Success"}
+    expected = []
+    for form in FORMS:
+        cleaned = Warehouse(spark, tmp_path).read(form.table).drop("staged_id").toArrow().to_pylist()
+        files = defaultdict(lambda: ([], []))
+        for side, rows in enumerate([table_rows(sample_dir, form.table), cleaned]):
+            for row in rows:
+                files[row[form.file_column]][side].append(row)
+        for file_id in loaded & files.keys():
+            before, after = (Counter(map(repr, rows)) for rows in files[file_id])
+            action = "kept" if before == after else "added" if not before else "replaced" if after else "removed"
+            values = [row.get("value_data") for row in files[file_id][1]]
+            finite = [value for value in values if value is not None and math.isfinite(value)]
+            counts = map(Counter.total, [before, after, before - after, after - before])
+            expected.append((form.target, file_id, action, *counts, sum(finite) if finite else None))
+    assert {"kept", "removed", "replaced"} <= {row[2] for row in expected}
+    assert_same_rows(found, expected)
