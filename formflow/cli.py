@@ -24,18 +24,23 @@ from formflow.plans import (
     polling,
     reconcile,
     repairs,
+    service,
     user_names,
 )
-from formflow.plans.ingest import ingest_listed
+from formflow.plans.ingest import ingest_changes
 from formflow.plans.publish import configured_database, import_table, publish_facts
+from formflow.plans.restore import restore_files
 from formflow.plans.transform import retry_failed, run_report, transform_pending
+from formflow.plans.withdraw import faulty_returns, withdraw_files
 from formflow.quality import profiling, registry, resubmissions, sheets, values
-from formflow.reports import balance, gas, grid_levels, operations, switching
+from formflow.reports import balance, gas, grid_levels, operations, switching, uploads
 from formflow.session import build_session
 from formflow.sources import csv_files, staging, user_exports, workbooks
-from formflow.sources.inbox import list_inbox, read_inbox
+from formflow.sources.inbox import scan_inbox
 from formflow.sources.tables import read_table, read_tables
 from formflow.storage import filesystem
+from formflow.storage.database import Database
+from formflow.storage.partitions import listed_rows
 from formflow.storage.reruns import rerun_if_overtaken
 from formflow.storage.scratch import Scratch
 from formflow.storage.targets import ParquetTable
@@ -75,6 +80,7 @@ REPORTS = {
         operations.new_paths,
         operations.inbox_stays,
         operations.load_metrics,
+        uploads.trace_uploads,
         balance.market_totals,
         balance.balance_wide_report,
         balance.balance_year_over_year,
@@ -140,7 +146,7 @@ def ingest(
     spark: SparkSession, inbox: str, warehouse: str, archive: str | None = None, skip_copies: bool = False
 ) -> None:
     """Register, stage and archive the new files below a folder."""
-    commit = ingest_listed(Warehouse(spark, warehouse, archive), inbox, list_inbox(spark, inbox), skip_copies)
+    commit = ingest_changes(Warehouse(spark, warehouse, archive), inbox, skip_copies)
     _print_counts(commit.rows("intake_log"), "outcome")
 
 
@@ -177,7 +183,7 @@ def stream(
 
 def removable(spark: SparkSession, inbox: str, warehouse: str, output: str | None = None) -> None:
     """List the inbox files whose bytes are safe in the archive."""
-    _deliver(archiving.safely_archived(_existing(spark, warehouse), read_inbox(spark, inbox)), output)
+    _deliver(archiving.safely_archived(_existing(spark, warehouse), scan_inbox(spark, inbox)), output)
 
 
 def load_names(
@@ -203,19 +209,37 @@ def load_csv(
     sort_by: str | None = None,
     rename: str = "",
     separator: str = user_exports.SEPARATOR,
+    max_columns: int = user_exports.MAX_COLUMNS,
     database: bool = False,
 ) -> None:
     """Append CSV records with inferred types: those whose --column --contains a text; --rename 'old=new,...'."""
     renames = dict(pair.split("=", 1) for pair in rename.split(",") if pair)
     table = configured_database(spark, target) if database else ParquetTable(target)
-    options = csv_load.CsvLoad(column, contains, pattern, sort_by, renames, separator)
+    options = csv_load.CsvLoad(column, contains, pattern, sort_by, renames, separator, int(max_columns))
     print(csv_load.load_csv(spark, folder, table, options))
 
 
+def cycle(
+    spark: SparkSession,
+    inbox: str,
+    warehouse: str,
+    folder: str | None = None,
+    archive: str | None = None,
+    strict: bool = False,
+    year: str = LOAD_YEAR,
+) -> None:
+    """Take the waiting uploads all the way to facts in the database, or in a destination --folder."""
+    print(service.run_cycle(inbox, Warehouse(spark, warehouse, archive), _destination(spark, folder), strict, year))
+
+
 def publish_new(spark: SparkSession, warehouse: str, folder: str | None = None) -> None:
-    """Deliver the facts that have not arrived yet, to the database or to Parquet tables in a --folder."""
-    destination = delivery.parquet_destination(folder) if folder else partial(configured_database, spark)
-    print(delivery.publish_new(_existing(spark, warehouse), destination))
+    """Deliver the facts that have not arrived yet, to the database or to a destination --folder."""
+    print(delivery.publish_new(_existing(spark, warehouse), _destination(spark, folder)))
+
+
+def publish_corrections(spark: SparkSession, warehouse: str, folder: str | None = None) -> None:
+    """Carry repairs and deletions over to the database or to a destination --folder."""
+    print(delivery.correct_destination(_existing(spark, warehouse), _destination(spark, folder)))
 
 
 def publish(spark: SparkSession, form: str, warehouse: str, database_table: str) -> None:
@@ -239,14 +263,30 @@ def upkeep(spark: SparkSession, task: str, warehouse: str) -> None:
     UPKEEP[task](_existing(spark, warehouse))
 
 
+def withdraw(
+    spark: SparkSession, warehouse: str, ids: str = "", listed_in: str | None = None, faulty: bool = False
+) -> None:
+    """Undo the load of some files: --ids 1,2, those --listed-in a Parquet folder's file_id, or all --faulty ones."""
+    tables = _existing(spark, warehouse)
+    files = listed_rows(spark, "file_id BIGINT", [(int(file_id),) for file_id in ids.split(",") if file_id])
+    files = files.union(spark.read.parquet(listed_in).select("file_id")) if listed_in else files
+    _print_counts(withdraw_files(tables, files.union(faulty_returns(tables)) if faulty else files), "target")
+
+
+def restore(spark: SparkSession, warehouse: str, archive: str | None = None, year: str = LOAD_YEAR) -> None:
+    """Rebuild lost staging rows and facts from the warehouse's archive, or from the Parquet table at --archive."""
+    originals = spark.read.parquet(archive) if archive else None
+    _print_counts(restore_files(_existing(spark, warehouse), originals, year), "outcome")
+
+
 def close_year(spark: SparkSession, warehouse: str, year: str) -> None:
     """Drop the staged rows of a year's loaded files, once their facts are verified against them."""
     _print_counts(reconcile.clear_year(_existing(spark, warehouse), year), "outcome")
 
 
-def compact(spark: SparkSession, warehouse: str, tables: list[str]) -> None:
-    """Rewrite tables that many small commits have fragmented."""
-    _existing(spark, warehouse).compact(*tables)
+def compact(spark: SparkSession, warehouse: str, tables: list[str], buckets: int | None = None) -> None:
+    """Rewrite tables that many small commits have fragmented, or all with a new number of --buckets."""
+    _existing(spark, warehouse).compact(*tables, buckets=buckets and int(buckets))
 
 
 def report(spark: SparkSession, name: str, warehouse: str, output: str | None = None) -> None:
@@ -265,11 +305,15 @@ COMMANDS = (
     removable,
     load_names,
     load_csv,
+    cycle,
     publish_new,
+    publish_corrections,
     publish,
     take_over,
     export_staging,
     upkeep,
+    withdraw,
+    restore,
     close_year,
     compact,
     report,
@@ -317,6 +361,10 @@ def _existing(spark: SparkSession, location: str) -> Warehouse:
     return Warehouse(spark, location)
 
 
+def _destination(spark: SparkSession, folder: str | None) -> delivery.Destination:
+    return Warehouse(spark, folder) if folder else Database(spark, partial(configured_database, spark))
+
+
 def _print_counts(rows: DataFrame, *columns: str) -> None:
     rows.groupBy(*columns).count().orderBy(*columns).show()
 

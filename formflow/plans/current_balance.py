@@ -6,34 +6,68 @@ and notices when a file that it has relied on has since failed or been given ano
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formflow.functions.files import operator_code
 from formflow.operators.figures import FIGURE, current_figures, latest_lines, line_figures, winning_updates
-from formflow.operators.forms import BALANCE, facts_dated_by_title
+from formflow.operators.forms import BALANCE, Form, facts_dated_by_title
 from formflow.operators.joins import touched_by
 from formflow.plans.transform import INPUT_TABLES, staged_workbook_sheets, stored_layouts
 from formflow.schemas import FAILED
 from formflow.sources.staging import files_of, named_sheets, with_files
 from formflow.storage.scratch import Scratch
-from formflow.storage.warehouse import Change, Commit, MicroBatch, Warehouse, append, replace, retract, upsert
+from formflow.storage.warehouse import Change, Commit, MicroBatch, Warehouse, append, delete, replace, upsert
 
 TABLE = "current_balance"
 # Files whose stored facts were used have neither a ``staged_id`` nor an ``energy`` here.
 SOURCES = "current_balance_sources"
 
 
-def start_from_history(warehouse: Warehouse) -> Commit:
-    """Fill the table with the current figures of the stored balance facts."""
+def figures_table(form: Form) -> str:
+    return f"current_{form.target}"
+
+
+def start_from_history(warehouse: Warehouse, forms: Sequence[Form] = (BALANCE,)) -> Commit:
+    """Fill the tables of current figures from the stored facts of these monthly forms."""
     with Scratch(warehouse.spark) as scratch:
-        figures = scratch.store(_kept_figures(warehouse.read(BALANCE.table), warehouse.read("file_registry")))
-        return warehouse.commit(replace(TABLE, figures), replace(SOURCES, _files_behind(figures)))
+        changes = []
+        for form in forms:
+            figures = scratch.store(_kept_figures(warehouse.read(form.table), warehouse.read("file_registry")))
+            changes.append(replace(figures_table(form), figures))
+            changes += [replace(SOURCES, _files_behind(figures))] if form == BALANCE else []
+        return warehouse.commit(*changes)
+
+
+def figures_without(warehouse: Warehouse, form: Form, outdated: DataFrame, scratch: Scratch) -> list[Change]:
+    """Work out again, from their operators' other files, the current figures that came from some stored ``file_id``."""
+    table, is_merged = figures_table(form), form == BALANCE
+    spoiled = touched_by(warehouse.read(table), outdated.toDF("file_data_id"), ["file_data_id"])
+    spoiled, count = scratch.store_counting(spoiled, "true")
+    changes = [delete(SOURCES, outdated)] if is_merged else []
+    if not count:
+        return changes
+    files = _live_files(warehouse).join(outdated.toDF("id"), "id", "left_anti")
+    files = files.withColumn("operator_code", operator_code("file_name"))
+    files = scratch.store(touched_by(files, spoiled, ["operator_code"]))
+    facts = warehouse.read(form.table, touching=files.selectExpr("id AS file_data_id"))
+    figures = kept = scratch.store(touched_by(_kept_figures(facts, files), spoiled, FIGURE))
+    if is_merged:
+        sheets = warehouse.read(SOURCES).drop("energy").dropna()
+        merged, count = scratch.store_counting(with_files(sheets, files), "true")
+        changes.append(append(SOURCES, _files_behind(kept)))
+        if count:
+            staged = touched_by(_staged_figures(warehouse, merged), spoiled, FIGURE)
+            updates = scratch.store(winning_updates(kept, staged))
+            figures = kept.join(updates, FIGURE, "left_anti").unionByName(updates)
+    return [*changes, delete(table, spoiled.select(*FIGURE)), append(table, figures)]
 
 
 def merge_figures(
     warehouse: Warehouse, table: str, updates: DataFrame, *also: Change, micro_batch: MicroBatch | None = None
 ) -> Commit:
-    """Upsert the updates that are new or beat the stored figure. Only those rows are written."""
+    """Upsert the updates that are new or beat the stored figure. Only their operators' buckets are rewritten."""
     with Scratch(warehouse.spark) as scratch:
         updates = scratch.store(updates)
         winners = winning_updates(warehouse.read(table, touching=updates.select(*FIGURE)), updates)
@@ -64,29 +98,14 @@ def current_balance_upsert(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 
 def _withdraw_outdated(warehouse: Warehouse) -> None:
-    """Work out again, from their operators' other files, the figures whose file has failed or changed its energy."""
+    """Take back the figures whose file has failed or changed its energy."""
     sources = warehouse.read(SOURCES).withColumnRenamed("energy", "merged_as")
     is_outdated = f"file_events = '{FAILED}' OR energy <> merged_as"
     with Scratch(warehouse.spark) as scratch:
         outdated = with_files(sources, warehouse.read("file_registry")).where(is_outdated)
-        outdated = scratch.store(outdated.select("file_id").distinct())
-        if outdated.isEmpty():
-            return
-        spoiled = scratch.store(touched_by(warehouse.read(TABLE), outdated.toDF("file_data_id"), ["file_data_id"]))
-        files = _live_files(warehouse).join(outdated.toDF("id"), "id", "left_anti")
-        files = files.withColumn("operator_code", operator_code("file_name"))
-        files = scratch.store(touched_by(files, spoiled, ["operator_code"]))
-
-        facts = touched_by(warehouse.read(BALANCE.table), files.selectExpr("id AS file_data_id"), ["file_data_id"])
-        kept = scratch.store(touched_by(_kept_figures(facts, files), spoiled, FIGURE))
-        merged = scratch.store(with_files(sources.dropna(), files))
-        updates = scratch.store(winning_updates(kept, touched_by(_staged_figures(warehouse, merged), spoiled, FIGURE)))
-        warehouse.commit(
-            retract(TABLE, spoiled.select(*FIGURE)),
-            append(TABLE, kept.join(updates, FIGURE, "left_anti").unionByName(updates)),
-            retract(SOURCES, outdated),
-            append(SOURCES, _files_behind(kept)),
-        )
+        outdated, count = scratch.store_counting(outdated.select("file_id").distinct(), "true")
+        if count:
+            warehouse.commit(*figures_without(warehouse, BALANCE, outdated, scratch))
 
 
 def _live_files(warehouse: Warehouse) -> DataFrame:
