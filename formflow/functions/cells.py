@@ -44,7 +44,8 @@ def is_kept(typed: ColumnOrName) -> Column:
     """Headings, errors, missing markers and the text 'null' in any case are dropped. 0, false and blanks are kept."""
     typed = as_column(typed)
     text, is_finite = typed["text_value"], F.abs(typed["number_value"]) < float("inf")
-    has_value = F.coalesce(is_finite, ~is_missing(text) & ~text.rlike(r"(?i)\Anull\z"), F.lit(False))
+    is_null = (F.octet_length(text) == len("null")) & text.rlike("(?i)null")
+    has_value = F.coalesce(is_finite, ~is_missing(text) & ~is_null, F.lit(False))
     is_heading = typed["address"].endswith(str(HEADING_ROW)) & (address_row(typed["address"]) == HEADING_ROW)
     return has_value & ~is_heading
 

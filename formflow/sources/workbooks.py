@@ -21,11 +21,11 @@ from pyspark.sql.types import StructType
 from formflow.functions.addresses import address_column, address_row
 from formflow.functions.base import explode_present, let
 from formflow.functions.cells import SHARED_STRING, TEXTS, is_kept, json_value, typed_cell
-from formflow.operators.joins import look_up
+from formflow.operators.joins import look_up, touched_by, untouched_by
 from formflow.sources.inbox import describe_paths, with_location
 from formflow.sources.stores import open_object
 from formflow.sources.tables import piece_bytes, read_table
-from formflow.sources.xlsx import Unreadable, Workbook
+from formflow.sources.xlsx import Unreadable, Workbook, largest_part
 from formflow.storage.scratch import Scratch
 
 # Tells the further rows of a large workbook from the one row of each file.
@@ -95,12 +95,23 @@ def sheet_payloads() -> Column:
 
 
 def decode_cells(objects: DataFrame) -> DataFrame:
-    """One row per kept cell of every sheet, hidden ones too and of any size. Damaged workbooks give no rows."""
+    """One row per kept cell of every sheet, hidden ones too and of any size. Damaged workbooks give no rows.
+
+    A look at their directories sets aside the workbooks that may need a join. All others are decoded in one pass.
+    """
+    limit, scratch = piece_bytes(objects.sparkSession), Scratch(objects.sparkSession)
     workbooks = describe_paths(with_location(objects)).where("route = 'workbook'")
-    unzipped = unzip_workbooks(workbooks.select("file_path", "content", "location"), F.lit(True)).drop("content")
-    unzipped, pieces = Scratch(objects.sparkSession).store_counting(unzipped, IS_PIECE, wide=True)
-    cells = _kept(_one_per_row(unzipped.selectExpr("file_path", "date1904", "inline(sheets)")))
-    return (cells.unionByName(cells_in_pieces(unzipped)) if pieces else cells).select(
+    workbooks = workbooks.select("file_path", "content", "location")
+    large = workbooks.mapInArrow(partial(_with_large_part, limit), "file_path STRING")
+    large, count = scratch.store_counting(large, "true")
+    unzipped = unzip_workbooks(untouched_by(workbooks, large, ["file_path"]) if count else workbooks, F.lit(True))
+    cells = _kept(_one_per_row(unzipped.selectExpr("file_path", "date1904", "inline(coalesce(sheets, array(piece)))")))
+    if count:
+        unzipped = unzip_workbooks(touched_by(workbooks, large, ["file_path"]), F.lit(True)).drop("content")
+        stored = scratch.store(unzipped, wide=True)
+        whole_sheets = _kept(_one_per_row(stored.selectExpr("file_path", "date1904", "inline(sheets)")))
+        cells = cells.unionByName(whole_sheets).unionByName(cells_in_pieces(stored))
+    return cells.select(
         "file_path",
         "sheet_index",
         "sheet_name",
@@ -132,6 +143,14 @@ def _typed_and_kept() -> tuple[Column, Column]:
     return explode_present(typed_cell("cell", "date1904")).alias("typed"), is_kept("typed")
 
 
+def _with_large_part(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            with open_object(batch, row) as source:
+                if largest_part(source) > limit:
+                    yield batch.select(["file_path"])[row : row + 1]
+
+
 def _unzip(names: list[str], limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def decoded(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, _Decoded], int]]:
         for row, is_wanted in enumerate(batch["wanted"].to_pylist()):

@@ -12,7 +12,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from string import digits
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
@@ -130,6 +130,13 @@ class Workbook:
         yield from _take_finished(document, depth, may_go_on=False)
 
 
+def largest_part(source: BinaryIO) -> int:
+    """The unzipped size of a workbook's largest part, which its directory tells; 0 if that cannot be read."""
+    with suppress(Unreadable), _damage_as_unreadable():
+        return max(part.file_size for part in ZipFile(source).infolist())
+    return 0
+
+
 def _take_finished(parent: Element, depth: int, may_go_on: bool) -> Iterator[tuple[Element, list[Element]]]:
     """Take all finished elements out of a tree that is being built. Only a last child can go on in the next chunk."""
     children = parent[:]

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from formflow.schemas import BY_FILE_ID, PARTITION_KEYS
 from formflow.storage import filesystem
-from formflow.storage.scratch import SMALL_ROW_GROUPS, counting
+from formflow.storage.scratch import counting, folder_writer
 
 # The bucket of rows that were not split by key, such as those of a plain Parquet table.
 UNBUCKETED = -1
@@ -73,7 +73,7 @@ def write_folders(table: str, rows: DataFrame, parent: str, bucket: Column | Non
     # Unless a bucket's rows are gathered first, every task leaves a small file in it.
     gathered = rows if bucket is None else rows.select("*", bucket).hint("rebalance", "bucket")
     counted, counts = counting(gathered, "true")
-    writer = counted.write.options(**SMALL_ROW_GROUPS if table == "staged_items" else {})
+    writer = folder_writer(counted, wide=table == "staged_items")
     if bucket is None:
         writer.parquet(f"{parent}/bucket={UNBUCKETED}")
     else:

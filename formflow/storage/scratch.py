@@ -7,13 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from formflow.storage import filesystem
 
 # Spark reads thousands of rows of a row group at once. Where one row can be megabytes, the group must be the bound.
-SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.max": 16}
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.max": 16}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +33,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def folder_writer(rows: DataFrame, wide: bool = False) -> DataFrameWriter:
+    """A writer for a new folder that nobody reads before it is complete, and that so needs no marker of success."""
+    # Parquet would first look at a row group's size after a hundred rows, however large those are.
+    options = {"parquet.page.size.row.check.min": 1, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    return rows.write.options(**options, **_SMALL_ROW_GROUPS if wide else {})
+
+
 def counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, Callable[[], list[int]]]:
     """The rows, and a function that tells, once they are written, how many met each condition. That takes no job."""
     observation = Observation()
@@ -55,9 +62,7 @@ class Scratch:
     def store(self, rows: DataFrame, wide: bool = False) -> DataFrame:
         """Compute the rows once and return a scan of them, with its true size known to the planner."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        # Parquet would first look at a row group's size after a hundred rows, however large those are.
-        writer = rows.write.option("parquet.page.size.row.check.min", 1)
-        writer.options(**SMALL_ROW_GROUPS if wide else {}).parquet(path)
+        folder_writer(rows, wide).parquet(path)
         self._filesystem.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -32,7 +32,7 @@ def test_forms_are_reshaped_in_the_jvm_and_no_cell_is_shuffled(cluster_like, sam
 
 def test_cells_are_filtered_and_typed_in_the_jvm_and_csv_needs_no_python(cluster_like, awkward_dir):
     cells = executed_plan(workbooks.workbook_cells(cluster_like, awkward_dir))
-    assert re.search("Filter .*#N/A", cells) and not re.search("Arrow|Python|Exchange", cells)
+    assert re.search("Filter .*#N/A", cells) and cells.count("MapInArrow") == 1
     assert not re.search("Arrow|Python", executed_plan(csv_files.csv_records(cluster_like, awkward_dir)))
 
 
