@@ -29,10 +29,11 @@ _TRAINING_SLICE_BYTES = 2 << 20
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
-def learn_profiles(examples: DataFrame, size: int = 1000) -> dict[str, list[str]]:
+def learn_profiles(examples: DataFrame, size: int = 1000, max_languages: int = MAX_LANGUAGES) -> dict[str, list[str]]:
     """The ``size`` most frequent n-grams of each ``lang``, counted over all of its texts.
 
     Rows with a null ``lang`` or without letters teach nothing. Repeated rows count each time.
+    More than ``max_languages`` values of ``lang`` are an error.
     """
     labelled = examples.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), "text")
     counts = labelled.mapInArrow(_count_by_language, "lang string, gram long, count long")
@@ -40,9 +41,9 @@ def learn_profiles(examples: DataFrame, size: int = 1000) -> dict[str, list[str]
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     ranked = totals.withColumn("rank", rank).where(F.col("rank") <= size)
     profiles = ranked.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(rank, gram))).gram"))
-    rows = profiles.take(MAX_LANGUAGES + 1)
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
+    rows = profiles.take(max_languages + 1)
+    if len(rows) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values. Raise max_languages if that is meant.")
     return {lang: [_decode(gram) for gram in grams] for lang, grams in sorted(rows)}
 
 

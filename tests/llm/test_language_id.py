@@ -1,5 +1,5 @@
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -26,6 +26,27 @@ def test_held_out_documents_are_identified(result_of, sample_dir):
     assert all(0 <= row["score"] <= 1 for row in predicted.values())
 
 
+def test_the_query_learns_from_nothing_but_the_training_folds(result_of, sample_dir):
+    rows, predicted = stored_rows(sample_dir), by_id(result_of(document_languages, sample_dir))
+    counts = defaultdict(Counter)
+    for row in rows:
+        counts[row["lang"]].update({} if predicted[row["doc_id"]]["held_out"] else character_grams(row["text"]))
+    ranks = {lang: {gram: rank for rank, gram in enumerate(profile(grams, 1000))} for lang, grams in counts.items()}
+    for row in rows:
+        if own := profile(character_grams(row["text"]), 300):
+            distance, lang = min(
+                (sum(abs(rank - known.get(gram, rank + 1000)) for rank, gram in enumerate(own)), lang)
+                for lang, known in ranks.items()
+            )
+            found = predicted[row["doc_id"]]
+            assert (found["lang_pred"], found["score"]) == (lang, pytest.approx(1 - distance / (1000 * len(own))))
+
+
+def test_the_number_of_languages_is_the_callers_choice(spark):
+    with pytest.raises(ValueError, match="more than 2 values"):
+        learn_profiles(documents(spark, EXAMPLES), max_languages=2)
+
+
 def test_profiles_and_distances_match_the_definition(spark):
     profiles = learn_profiles(documents(spark, EXAMPLES), size=40)
     for lang in ("de", "en", "hi"):
