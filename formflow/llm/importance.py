@@ -35,19 +35,21 @@ def rank_by_importance(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: in
     """Per row: ``doc``, ``doc_id``, ``log_weight``, its ``rank`` in the draw, and whether it is ``selected``.
 
     Exactly ``k`` rows are selected, or all if there are fewer; ``k`` may be any part of the corpus, as ranks come
-    from a distributed sort. A text without n-grams has the log weight 0. Equal texts under different ids draw
-    their own noise. Repeated rows draw the same and get consecutive ranks.
+    from a distributed sort. A text without n-grams has the log weight 0, but ranks after all that have any.
+    Equal texts under different ids draw their own noise. Repeated rows draw the same and get consecutive ranks.
     """
 
     def weigh(texts: list[bytes]) -> pa.Array:
         owners, features = _features(texts, len(log_ratios))
-        return pa.array(np.bincount(owners, log_ratios[features], len(texts)), pa.float64())
+        blank = np.bincount(owners, minlength=len(texts)) == 0
+        return pa.array(np.bincount(owners, log_ratios[features], len(texts)), pa.float64(), mask=blank)
 
     with workspace(docs.sparkSession) as scratch:
         weights = scratch.store(docs.select(document_key(), per_text(weigh, pa.float64())("text").alias("log_weight")))
         gumbel = -F.log(-F.log(uniform(seed, "doc")))
         ranked = with_position(weights.withColumn("key", -(F.col("log_weight") + gumbel)), ["key", "doc"], "rank")
-    return ranked.select("doc", "doc.doc_id", "log_weight", "rank", (F.col("rank") <= k).alias("selected"))
+    log_weight = F.expr("coalesce(log_weight, 0) AS log_weight")
+    return ranked.select("doc", "doc.doc_id", log_weight, "rank", (F.col("rank") <= k).alias("selected"))
 
 
 def resample(docs: DataFrame, target: DataFrame, k: int, seed: int = 0) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from formflow.llm.importance import fit_log_ratios, rank_by_importance, resample
+from formflow.llm.importance import _features, fit_log_ratios, rank_by_importance, resample
 from formflow.llm.queries import quality_sample, read_documents
 from tests.llm.corpus import by_id, documents, prose, stored_rows
 
@@ -26,6 +26,20 @@ def test_the_query_draws_the_labelled_share_of_good_documents(result_of, sample_
     assert sorted(row["rank"] for row in ranked.values()) == list(range(1, len(ranked) + 1))
 
 
+def test_the_query_ranks_by_the_likelihood_ratios_of_the_whole_corpus(result_of, sample_dir):
+    good = {row["doc_id"] for row in stored_rows(sample_dir, "labels") if row["quality"]}
+    texts = {row["doc_id"]: row["text"].encode() for row in stored_rows(sample_dir)}
+    buckets = {doc_id: _features([text], 10_000)[1].tolist() for doc_id, text in texts.items()}
+    raw, target = (Counter(bucket for doc_id in ids for bucket in buckets[doc_id]) for ids in (texts, good))
+    raw_total, target_total = raw.total() + 10_000, target.total() + 100_000
+    ratios = {own: (target[own] * raw_total / (count + 1) + 100_000) / target_total for own, count in raw.items()}
+    ranked = result_of(quality_sample, sample_dir).sort_by("rank")
+    weights = np.array([sum(math.log(ratios[own]) for own in buckets[at]) for at in ranked["doc_id"].to_pylist()])
+    assert ranked["log_weight"].to_numpy() == pytest.approx(weights)
+    # Gumbel noise can swap close weights only.
+    assert (weights - np.minimum.accumulate(weights)).max() < 15
+
+
 def test_weights_are_likelihood_ratios(spark):
     texts, buckets, prior = ["The cat, the hat!!", "buy now!! buy now!!", "the cat sat"], 1 << 20, 8
 
@@ -44,9 +58,14 @@ def test_weights_are_likelihood_ratios(spark):
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
-    docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'word', '') AS text")
-    drawn = rank_by_importance(docs, np.array([math.log(3)]), k=1000).where("selected")
-    assert drawn.where("log_weight > 0").count() == pytest.approx(750, abs=45)
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'two words', 'word') AS text")
+    drawn = rank_by_importance(docs, np.array([math.log(3) / 2]), k=1000).where("selected")
+    assert drawn.where("doc_id % 2 = 0").count() == pytest.approx(750, abs=45)
+
+
+def test_blank_texts_rank_after_the_worst_real_one(spark):
+    docs = documents(spark, enumerate([None, "", " \n", "bad " * 99]))
+    assert [row.doc_id for row in rank_by_importance(docs, np.array([-5.0]), k=1).where("selected").collect()] == [3]
 
 
 def test_resampling_returns_the_documents(spark):
