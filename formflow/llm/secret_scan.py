@@ -12,6 +12,7 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +51,7 @@ _DIGEST = re.compile(
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ONE_CASE_RUN = re.compile(r"[A-Z]?[a-z]+(?:[0-9]{1,3}[a-z]+)*|[A-Z]+(?:[0-9]{1,3}[A-Z]+)*(?![a-z])")
+_SEPARATORS = re.compile(r"[+/_=-]")
 _DIGITS_IN_A_WORD = re.compile(r"[0-9](?=[A-Za-z])")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -64,7 +66,8 @@ def find_secrets(
     Positions count code points from 0, and the end is exclusive. Each of the ``FORMS`` is matched on its own, so
     their spans may overlap; an assignment's span is its value. Any other run of at least ``min_length`` base64 or
     URL-safe characters is ``random`` if it has fewer than ``max_chars_per_token``. One that looks like words is so
-    only if it has an overlong run of one case that stays 5% below that. Null and empty texts have no spans.
+    only if it has an overlong run of one case that stays 5% below that. Words around a key do not excuse it: each long
+    part between separators, and each run of equally long groups, is tested too. Null and empty texts have no spans.
 
     ``vocabulary`` is a tiktoken rank file, by default the one in the folder ``TOKENIZER_DIR``. It is read here and
     travels with the tasks, so executors need no copy.
@@ -93,6 +96,13 @@ def is_harmless(candidate: str) -> bool:
     return _looks_like_words(candidate) and not _long_runs(candidate)
 
 
+def _even_groups(candidate: str) -> Iterator[str]:
+    """Runs of three or more equally long parts, as keys are written for people to type. Bare numbers are none."""
+    for length, run in groupby(_SEPARATORS.split(candidate), len):
+        if len(parts := list(run)) >= 3 and length >= 4 and not "".join(parts).isdigit():
+            yield "-".join(parts)
+
+
 def _long_runs(candidate: str) -> list[str]:
     return [run for run in _ONE_CASE_RUN.findall(_DIGEST.sub("", candidate)) if len(run) > MAX_WORD_LENGTH]
 
@@ -116,6 +126,12 @@ def _secret_spans(vocabulary: str | None, min_length: int = 20, max_chars_per_to
             return len(string) < factor * max_chars_per_token * len(encoding.encode_ordinary(string))
 
         def is_random(string: str) -> bool:
+            rest = _DIGEST.sub("", string)
+            parts = [part for part in _SEPARATORS.split(rest) if len(part) >= min_length]
+            groups = [run for run in _even_groups(rest) if len(run) >= min_length]
+            return any(map(is_key, [string, *parts])) or any(map(falls_apart, groups))
+
+        def is_key(string: str) -> bool:
             if is_harmless(string):
                 return False
             if _looks_like_words(string):

@@ -3,11 +3,14 @@
 import hashlib
 import random
 import string
+from itertools import batched
+
+import pyarrow.parquet as pq
 
 from formflow.llm.queries import document_secrets
 from formflow.llm.secret_scan import RANDOM, find_secrets, redact_secrets
 from tests.llm.brute_force import secrets_by_form
-from tests.llm.corpus import by_id, documents, stored_rows
+from tests.llm.corpus import by_id, document_table, documents, stored_rows
 
 
 def spans_of(spark, texts: list[str]) -> list[list[tuple]]:
@@ -51,6 +54,19 @@ def test_random_strings_of_one_case_are_exposed(spark):
     assert sum(spans == [(RANDOM, 4, 4 + len(key))] for key, spans in zip(keys, found)) >= 0.95 * len(keys)
 
 
+def test_the_query_finds_keys_in_addresses_and_in_groups(spark, tmp_path):
+    chance, capitals = random.Random(0), string.ascii_uppercase + string.digits
+    hook = "com/services/incoming/webhooks/notifications/channel/"
+    keys = [hook + "".join(chance.choices(string.ascii_letters + string.digits, k=24)) for _ in range(500)]
+    for alphabet in (capitals, capitals.lower(), string.ascii_uppercase, string.ascii_lowercase):
+        keys += ["-".join("".join(chance.choices(alphabet, k=5)) for _ in range(5)) for _ in range(500)]
+    texts = [f"see https://example.{key} left-hand-side-rule-book" for key in keys]
+    pq.write_table(document_table(enumerate(texts)), tmp_path / "documents.parquet")
+    found = by_id(document_secrets(spark, str(tmp_path)))
+    hits = [found[number]["spans"] == f"{RANDOM}:20:{20 + len(key)}" for number, key in enumerate(keys)]
+    assert all(sum(kind) >= 0.95 * 500 for kind in batched(hits, 500))
+
+
 def test_long_words_are_not_random(spark):
     words = [
         "antidisestablishmentarianism KRAFTFAHRZEUGHAFTPFLICHTVERSICHERUNG Stromkennzeichnungsverordnung",
