@@ -11,6 +11,7 @@ Texts are scanned twice and never shuffled. The benchmark may have any size: tas
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -27,8 +28,8 @@ from formflow.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
 
-_PROBE = pa.struct({"shingle": pa.int64(), "position": pa.int64(), "lead": pa.int64(), "context": pa.string()})
-_PROBED = pa.struct({"n_words": pa.int64(), "probes": pa.list_(_PROBE)})
+_PROBES_PER_BATCH = 20_000
+_PROBE = "n_words long, shingle long, position long, lead long, context string"
 
 
 def find_contamination(
@@ -52,14 +53,17 @@ def find_contamination(
         widths = sorted(shingles.agg(F.collect_set("width")).first()[0])
         prefixes = scratch.store(_prefixes(shingles, _corpus_counts(docs, build_filter(shingles, "shingle"), widths)))
 
-        probe = _prober(build_filter(prefixes, "shingle"), widths, window_words)
-        probed = scratch.store(docs.select(document_key(), probe("text").alias("found")).select("doc", "found.*"))
-        hits = scratch.store(_verified(probed.select("doc", "n_words", F.inline("probes")).join(prefixes, "shingle")))
+        probe = partial(_probe, build_filter(prefixes, "shingle"), widths, window_words)
+        texts = docs.select(document_key(), "text")
+        probed = scratch.store(texts.mapInArrow(probe, f"{texts.select('doc').schema.toDDL()}, {_PROBE}"))
+        hits = scratch.store(_verified(look_up(probed.where("shingle IS NOT NULL"), prefixes, "shingle")))
 
         covered = hits.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-        occurring = hits.select("doc", "window").distinct().join(item_windows, "window")
+        stand_ins = look_up(hits, _stand_ins(item_windows), "window").selectExpr("doc", "stand_in AS window")
+        occurring = look_up(stand_ins.distinct(), item_windows, "window")
         items = occurring.groupBy("doc").agg(F.collect_set("item_id").alias("item_ids"))
-        report = probed.drop("probes").join(covered.join(items, "doc"), "doc", "left").withColumns({
+        rows = probed.where("shingle IS NULL").select("doc", "n_words")
+        report = rows.join(covered.join(items, "doc"), "doc", "left").withColumns({
             "spans": F.coalesce(merged_ranges(F.col("ranges")), F.array()),
             "item_ids": F.sort_array(F.coalesce("item_ids", F.array())),
         })
@@ -146,23 +150,38 @@ def _prefixes(shingles: DataFrame, counts: DataFrame) -> DataFrame:
     return prefixes.where("occurrences > 0").drop("occurrences")
 
 
-def _prober(bloom: np.ndarray, widths: list[int], window_words: int):
-    """Finds the ``position`` of each likely prefix shingle, and its ``context``, which begins ``lead`` words before."""
+def _stand_ins(item_windows: DataFrame) -> DataFrame:
+    """For each ``window``, the first that has the same items. A preamble of many items so lists them only once."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")).alias(f"digest{seed}") for seed in (0, 1))
+    windows = item_windows.groupBy("window").agg(*digests)
+    firsts = windows.groupBy("digest0", "digest1").agg(F.min("window").alias("stand_in"))
+    return look_up(windows, firsts, ["digest0", "digest1"]).select("window", "stand_in")
 
-    def probe(texts: list[bytes]) -> pa.Array:
-        words = split_words(texts, ALPHANUMERIC)
-        probes = [[] for _ in texts]
-        for width, firsts, shingles in _passing(words, bloom, widths):
-            owners = words.owners[firsts]
-            positions = firsts - words.bounds[owners]
-            leads = np.minimum(positions, window_words - width)
-            lasts = np.minimum(firsts + window_words, words.bounds[owners + 1]) - 1
-            contexts = (words.data[start:end] for start, end in zip(words.starts[firsts - leads], words.ends[lasts]))
-            for owner, shingle, position, lead, context in zip(owners, shingles, positions, leads, contexts):
-                probes[owner].append((shingle, position, lead, context.decode(errors="replace")))
-        return pa.array(zip(np.diff(words.bounds), probes), _PROBED)
 
-    return per_text(probe, _PROBED)
+def _probe(
+    bloom: np.ndarray, widths: list[int], window_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row without a ``shingle`` for each text, and one for the ``position`` of each likely prefix shingle.
+
+    Its ``context`` begins ``lead`` words before it.
+    """
+    names = ["doc", *(field.split()[0] for field in _PROBE.split(", "))]
+    for batch in batches:
+        for first_row, texts in slices(batch["text"]):
+            words, docs = split_words(texts, ALPHANUMERIC), batch["doc"][first_row : first_row + len(texts)]
+            n_words, blank = np.diff(words.bounds), pa.nulls(len(texts), pa.int64())
+            yield pa.record_batch([docs, n_words, blank, blank, blank, blank.cast(pa.string())], names)
+            for width, all_firsts, shingles in _passing(words, bloom, widths):
+                for at in range(0, len(shingles), _PROBES_PER_BATCH):
+                    some = slice(at, at + _PROBES_PER_BATCH)
+                    firsts, owners = all_firsts[some], words.owners[all_firsts[some]]
+                    positions = firsts - words.bounds[owners]
+                    leads = np.minimum(positions, window_words - width)
+                    lasts = np.minimum(firsts + window_words, words.bounds[owners + 1]) - 1
+                    spans = zip(words.starts[firsts - leads], words.ends[lasts])
+                    contexts = [words.data[start:end].decode(errors="replace") for start, end in spans]
+                    columns = docs.take(owners), n_words[owners], shingles[some], positions, leads, contexts
+                    yield pa.record_batch(list(columns), names)
 
 
 def _verified(candidates: DataFrame) -> DataFrame:

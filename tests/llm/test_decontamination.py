@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from formflow.llm import bloom
+from formflow.llm import bloom, decontamination
 from formflow.llm.decontamination import drop_contaminated, find_contamination
 from formflow.llm.queries import benchmark_overlap
 from formflow.plain_sql import load_statements
@@ -56,3 +56,12 @@ def test_a_passage_must_lie_within_one_document(spark):
     docs = documents(spark, [*enumerate(texts), (4, f"{prose(1, 50_000)}\n{prose(0, 10)}"), (None, texts[3])])
     assert sorted(row.doc_id for row in drop_contaminated(docs, items(spark, [prose(0, 10)])).collect()) == [0, 1, 2]
     assert drop_contaminated(docs, items(spark, [])).count() == 6
+
+
+def test_a_preamble_of_many_items_lists_them_once(spark):
+    preamble = prose(0, 60)
+    benchmark = items(spark, [*(f"{preamble} q{number}" for number in range(200)), "again"])
+    stand_ins = decontamination._stand_ins(decontamination._item_windows(benchmark, 10))
+    assert stand_ins.select("stand_in").distinct().count() == 1 + 200 + 1
+    found = by_id(find_contamination(documents(spark, [(1, preamble), (2, "again " * 50_000)]), benchmark))
+    assert (found[1]["item_ids"], found[2]["item_ids"], found[2]["n_hit"]) == (list(range(200)), [200], 50_000)
