@@ -7,10 +7,14 @@ adds up the weights of all such seatings. One draw from it reseats all of them a
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
-# Up to this many customers the draw is exact. Beyond, it is from the binomial law with the saddle-point mean.
-EXACT_CUSTOMERS = 256
+# Up to this many customers the law is tabulated. Beyond, the same law is drawn from by rejection, which needs no table.
+TABULATED_CUSTOMERS = 256
+
+_TABLES_AT_ONCE = 1 << 18
 
 
 def sample_tables(
@@ -18,7 +22,7 @@ def sample_tables(
 ) -> np.ndarray:
     """The tables of each dish, given its ``customers`` and the ``weight`` of a new table for it."""
     tables = np.minimum(customers, 1)
-    few = np.flatnonzero((customers > 1) & (customers <= EXACT_CUSTOMERS))
+    few = np.flatnonzero((customers > 1) & (customers <= TABULATED_CUSTOMERS))
     few = few[np.argsort(customers[few].astype(np.int16), kind="stable")]
     counts, firsts = np.unique(customers[few], return_index=True)
     stirling = log_stirling(counts.max(initial=1), discount)
@@ -28,9 +32,8 @@ def sample_tables(
         cumulative = np.cumsum(np.exp(logs - logs.max(axis=0)), axis=0)
         tables[dishes] = 1 + (cumulative < random.random(len(dishes)) * cumulative[-1]).sum(axis=0)
 
-    many = np.flatnonzero(customers > EXACT_CUSTOMERS)
-    others = customers[many] - 1
-    tables[many] = 1 + random.binomial(others, _further_tables(others, weight[many], discount) / others)
+    many = np.flatnonzero(customers > TABULATED_CUSTOMERS)
+    tables[many] = _by_rejection(customers[many], weight[many], discount, random)
     return tables
 
 
@@ -45,6 +48,64 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
     return logs
 
 
+def _by_rejection(
+    customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
+    """Seat each dish in a restaurant of its own, where the table after j others has the weight θ + j d and not λ.
+
+    That seating is accepted in proportion to the product of λ / (θ + j d) over its tables. Any θ gives the right law;
+    one for which the product peaks at the likely number of tables needs few trials.
+    """
+    further = _further_tables(customers - 1, weight, discount)
+    room = discount * np.log(customers) - np.log1p(further)
+    strength = np.maximum(weight - discount * further, 0) + discount * (1 / np.maximum(room, 1) - 1)
+    peak = np.clip(np.floor((weight - strength) / discount), 0, customers - 1)
+    log_gamma = np.vectorize(math.lgamma, otypes=[float])
+    first = strength / discount + 1
+    highest = peak * np.log(weight / discount) - log_gamma(first + peak) + log_gamma(first)
+
+    tables, tries = np.zeros(len(customers), np.int64), 1
+    while len(waiting := np.flatnonzero(tables == 0)):
+        dishes = np.repeat(waiting, tries)
+        least = highest[dishes] - random.standard_exponential(len(dishes))
+        drawn = _seated(customers[dishes], weight[dishes], strength[dishes], least, discount, random)
+        accepted, firsts = np.unique(dishes[drawn > 0], return_index=True)
+        tables[accepted], tries = drawn[drawn > 0][firsts], min(tries + (tries + 1) // 2, 64)
+    return tables
+
+
+def _seated(
+    customers: np.ndarray,
+    weight: np.ndarray,
+    strength: np.ndarray,
+    least: np.ndarray,
+    discount: float,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """The tables of each trial, or 0 if the logarithm of its product stays below ``least``.
+
+    Given what stick breaking has left for new tables, the wait for the next one is geometric. So the work follows the
+    tables and not the customers.
+    """
+    tables, active, opened = np.zeros(len(customers), np.int64), np.arange(len(customers)), 1
+    left, arrived, product = np.ones(len(active)), np.ones(len(active)), np.zeros(len(active))
+    while len(active):
+        count = max(min(_TABLES_AT_ONCE // len(active), 8 + opened // 2), 1)
+        own = strength[active, None] + discount * np.arange(opened, opened + count)
+        rests = left[:, None] * np.cumprod(random.beta(own, 1 - discount), axis=1)
+        with np.errstate(divide="ignore", over="ignore"):
+            waits = 1 + np.floor(random.standard_exponential(own.shape) / -np.log1p(-rests))
+            arrivals = arrived[:, None] + np.cumsum(waits, axis=1)
+        taken = arrivals <= customers[active, None]
+        product = product + (np.log(weight[active, None] / own) * taken).sum(axis=1)
+        enough = product >= least[active]
+        tables[active] = (opened + taken.sum(axis=1)) * enough
+        goes_on = taken[:, -1] & (enough | (own[:, -1] < weight[active]))
+        active, left, arrived, product = active[goes_on], rests[goes_on, -1], arrivals[goes_on, -1], product[goes_on]
+        opened += count
+    return tables
+
+
 def _further_tables(customers: np.ndarray, weight: np.ndarray, discount: float) -> np.ndarray:
     """λ (1 - y^d) / d, where y solves c = λ (1 - y) y^(d - 1); found by bisection on -log y."""
     low, high = np.zeros(len(customers)), np.log1p(customers / weight) / (1 - discount)

@@ -125,15 +125,15 @@ def test_stirling_numbers_add_up_all_seatings():
     assert np.exp(seating.log_stirling(3, 0.25)[3]) == pytest.approx([0, 0.75 * 1.75, 3 * 0.75, 1])
 
 
-@pytest.mark.parametrize("customers", [2, 40, 2 * seating.EXACT_CUSTOMERS])
-@pytest.mark.parametrize("weight", [0.01, 3.0, 200.0, 1e6])
+@pytest.mark.parametrize("customers", [2, 40, seating.TABULATED_CUSTOMERS + 1, 2000])
+@pytest.mark.parametrize("weight", [0.01, 3.0, 30.0, 200.0, 1e6])
 @pytest.mark.parametrize("discount", [0.3, 0.9])
 def test_tables_follow_their_conditional_law(customers, weight, discount):
     logs = seating.log_stirling(customers, discount)[customers] + np.arange(customers + 1) * math.log(weight)
-    mean = np.average(np.arange(customers + 1), weights=np.exp(logs - logs.max()))
+    law = np.cumsum(np.exp(logs - logs.max()))
     drawn = seating.sample_tables(np.full(4000, customers), np.full(4000, weight), discount, np.random.default_rng(0))
     assert 1 <= drawn.min() and drawn.max() <= customers
-    assert drawn.mean() == pytest.approx(mean, rel=0.06 if customers > seating.EXACT_CUSTOMERS else 0.03)
+    assert np.abs(np.cumsum(np.bincount(drawn, minlength=customers + 1)) / 4000 - law / law[-1]).max() < 0.03
 
 
 @pytest.mark.parametrize("values", [[], [0], [255, 256, 3], [7, 2**40, 2**63 - 1]])
