@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from importlib.resources import files
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formflow.storage.partitions import listed_rows
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # A one-line notice is a subject, a verb and a licence's name.
@@ -101,6 +104,21 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+# The first paragraph of the standard header of the GNU licences, and the title and version that each puts into it.
+GNU_HEADER = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
+License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
+version."""
+_GNU = {
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+
 # Each text, with the titles that may stand above it.
 _TEXTS = {
     "MIT": (MIT, ["MIT License", "The MIT License", "The MIT License (MIT)"]),
@@ -108,6 +126,7 @@ _TEXTS = {
     "BSD-2-Clause": (BSD_2_CLAUSE, ["BSD 2-Clause License"]),
     "BSD-3-Clause": (BSD_3_CLAUSE, ["BSD 3-Clause License"]),
     "Apache-2.0": (APACHE_HEADER, []),
+    "MPL-2.0": (MPL_HEADER, []),
     ALL_RIGHTS_RESERVED: ("All rights reserved.", []),
 }
 
@@ -124,19 +143,27 @@ def _editions(text: str) -> list[str]:
     return [text, terms[max(terms.find("Preamble"), 0) :]]
 
 
+def _tags() -> list[tuple[str, str]]:
+    """SPDX tags that name one licence or two, also by the older identifiers of the GNU licences."""
+    endings = {"": "-only", "+": "-or-later", "-or-later": "-or-later"}
+    names = {name: name for name in _NAMES} | {gnu + old: gnu + new for gnu in _GNU for old, new in endings.items()}
+    pairs = [(first, word, second) for first, second in permutations(names, 2) for word in ("OR", "AND")]
+    tags = {"SPDX-License-Identifier: " + " ".join(words): words[::2] for words in [*zip(names), *pairs]}
+    return [(names[name], tag) for tag, named in tags.items() for name in named]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of every known wording. Add rows of your own to recognise more."""
 
     def table(pairs: list[tuple[str, str]]) -> DataFrame:
-        licences, texts = (F.lit(list(values)) for values in zip(*pairs))
-        rows = F.inline(F.arrays_zip(licences, texts)).alias("licence", "text")
-        return spark.range(0, 1, numPartitions=1).select(rows)
+        return listed_rows(spark, "licence STRING, text STRING", pairs)
 
     titled = [(name, f"{title}\n{text}") for name, (text, titles) in _TEXTS.items() for title in ["", *titles]]
     published = [(name, edition) for name, text in published_texts().items() for edition in _editions(text)]
-    tags = [(name, f"SPDX-License-Identifier: {name}") for name in _NAMES]
+    things = ("program", "library", "file")
+    headers = [(f"{name}-or-later", GNU_HEADER.format(thing, *own)) for name, own in _GNU.items() for thing in things]
     notices = table([(licence, name) for licence, names in _NAMES.items() for name in names])
     for beginnings in (["", "the", "a"], _VERBS, _SUBJECTS):
         notices = notices.withColumn("beginning", F.explode(F.lit(beginnings)))
         notices = notices.select("licence", F.concat_ws(" ", "beginning", "text").alias("text"))
-    return table(titled + published + tags).unionByName(notices)
+    return table(titled + published + headers + _tags()).unionByName(notices)

@@ -4,10 +4,15 @@ The canonical form follows the SPDX matching guidelines: case, white space, punc
 lines and variant spellings make no difference, and every other word does. Any run of whole lines can match,
 across paragraphs too, which finds licence files as well as the licences, headers and notices in other documents.
 Only runs that open like a known wording and have its length are digested, since no others can equal it.
+
+Once a text is wrapped anew, nothing tells where a copyright holder's name ends. So a text with a copyright notice is
+also read as it is written, and there a wording may begin at any capital letter of that line.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +54,20 @@ SPELLINGS = {
 MAX_BROADCAST_DIGESTS = 200_000
 # A wording's opening has this many characters, or as many as the shortest wording.
 _OPENING_CHARS = 32
-
-# A sign, a year or a placeholder tells a copyright line from a wrapped sentence that begins with "copyright notice".
-_COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*?(copyright[\s:]*(\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\)\s*[0-9]{4})"
-_LIST_NUMBER = r"^[^\p{L}\p{N}]*+([0-9]{1,2}|[a-z]|[ivx]{2,4})[.)]\s+\S"
-_WORD = r"[\p{L}\p{N}]+|&"
+_LONG_LICENCE_CHARS = 5000
+
+# A list number counts as none wherever it stands, unless it is a version. This also takes the "c)" out of "(c)".
+_LIST_NUMBER = (
+    r"(?i)((?:version|gpl|mpl|apache|licen[sc]e)[^\p{L}\p{N}]*+[0-9]+)"
+    r"|(?<![\p{L}\p{N}.'’])(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)](?!\S)"
+)
+# A sign, a year or a placeholder tells a notice from a sentence about the "copyright notice".
+_COPYRIGHT = r"(?i:copyright[\s:]*(\(c\)|\(\s|©|[0-9]{4}|[<\[{])|©|\((c\)|\s)\s*[0-9]{4})"
+_COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*?" + _COPYRIGHT
+_WORD = r"[\p{L}\p{N}]+|&|(?<=[0-9])\+"
 _RESERVATION = "allrightsreserved"
+# No canonical text has this, so no match reaches from one reading into the other.
+_BETWEEN_READINGS = "/"
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -62,9 +75,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     A match is (``start``, ``end``, ``licence``), in lines from 0 with the end exclusive. ``catalogue`` has a
     ``licence`` and a ``text`` per known wording, and defaults to ``known_licences``; its rows with a null are
-    ignored, and a wording listed under two licences reports both. "All rights reserved" right below a copyright line
-    is part of that line. Matches may nest, as a licence does with and without its title. Null, empty and unrecognised
-    texts have no matches.
+    ignored, and a wording listed under two licences reports both. "All rights reserved" in or right below a copyright
+    line counts only if nothing else matches. Matches may nest, as a licence does with and without its title. Null,
+    empty and unrecognised texts have no matches.
     """
     known = _known_digests(known_licences(docs.sparkSession) if catalogue is None else catalogue)
     count, width = known.agg(F.count("*"), F.least(F.min("length"), F.lit(_OPENING_CHARS))).first()
@@ -78,26 +91,32 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     candidates = materialize(opened.groupBy("doc").agg(F.collect_set(F.struct("first", "lengths")).alias("beginnings")))
     runs = let(lines, lambda lines: _units(lines, F.col("beginnings")))
     units = join_few(texts, candidates, "doc").select("doc", F.inline(runs))
-    found = units.join(known, "digest").groupBy("doc").agg(F.expr("collect_set(struct(start, end, licence)) matches"))
+    found = _matches(units.join(known, "digest"))
     rows = docs.select(document_key()).join(found, "doc", "left")
     ordered = rows.select("doc.doc_id", F.sort_array(F.coalesce("matches", F.array())).alias("matches"))
     return ordered.select("doc_id", F.sort_array(F.array_distinct("matches.licence")).alias("licences"), "matches")
 
 
-def canonical_digest(text: Column) -> Column:
-    """The SHA-256 of the whole text's canonical form, or null if nothing remains of it."""
-    return _digest(_canonical_lines(text))
+def _matches(hits: DataFrame) -> DataFrame:
+    """Each document's ``matches``. A notice that a long licence only quotes, as the GPL does its header, is none."""
+    places = "collect_set(struct(start, end, licence))"
+    quoted = "exists(texts, text -> text.licence <> own.licence AND text.start <= own.start AND own.end <= text.end)"
+    per_document = hits.groupBy("doc").agg(
+        F.expr(f"if(bool_and(is_reservation), {places}, {places} FILTER (WHERE NOT is_reservation)) AS found"),
+        F.expr(f"{places} FILTER (WHERE length > {_LONG_LICENCE_CHARS}) AS texts"),
+    )
+    return per_document.selectExpr("doc", f"filter(found, own -> array_contains(texts, own) OR NOT {quoted}) matches")
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
-    """``licence``, and the ``digest``, ``length`` and ``opening`` of each wording's canonical form."""
+    """``licence``, and the ``digest``, ``length`` and ``opening`` of each wording's canonical forms."""
 
     def describe(text: Column) -> Column:
         opening = text.substr(1, _OPENING_CHARS).alias("opening")
         return F.struct(_digest(F.array(text)).alias("digest"), F.length(text).alias("length"), opening)
 
-    canonical = F.array_join(_canonical_lines(F.col("text")), "")
-    digests = catalogue.select("licence", F.inline(F.transform(F.array(canonical), describe)))
+    readings = F.split(F.array_join(_filled_lines(F.col("text"))["text"], ""), _BETWEEN_READINGS)
+    digests = catalogue.select("licence", F.inline(F.transform(readings, describe)))
     return materialize(digests.distinct()).dropna()
 
 
@@ -105,30 +124,40 @@ def _digest(lines: Column) -> Column:
     return let(F.array_join(lines, ""), lambda text: F.when(text != "", F.unhex(F.sha2(text, 256))))
 
 
-def _canonical_lines(text: Column) -> Column:
-    """Each line's words run together, so that neither wrapping nor hyphens matter. Copyright lines are null."""
-    spellings = F.map_from_arrays(F.lit(list(SPELLINGS)), F.lit(list(SPELLINGS.values())))
+def _canonical(line: Column) -> Column:
+    """The line's words run together, so that neither wrapping nor hyphens matter."""
+    spellings = F.from_json(F.lit(json.dumps(SPELLINGS)), "map<string,string>")
 
     def respell(word: Column) -> Column:
         return F.when(word.isin(*SPELLINGS), spellings[word]).otherwise(word)
 
-    def canonical(line: Column) -> Column:
-        unnumbered = F.when(line.rlike(_LIST_NUMBER), F.regexp_extract(line, r"(?s)\w[.)](.*)", 1)).otherwise(line)
-        words = F.regexp_extract_all(unnumbered, F.lit(_WORD), 0)
-        return F.when(~line.rlike(_COPYRIGHT_LINE), F.array_join(F.transform(words, respell), ""))
+    return F.array_join(F.transform(F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0), respell), "")
+
+
+def _filled_lines(text: Column) -> Column:
+    """The canonical ``text`` and ``number`` of each line of which something remains, then again ``as_written``."""
+
+    def entry(canonical: Column, number: Column, as_written: bool) -> Column:
+        return F.struct(canonical.alias("text"), number.alias("number"), F.lit(as_written).alias("as_written"))
 
     def without_reservations(lines: Column) -> Column:
-        return F.transform(
-            lines, lambda line, at: F.when((line != _RESERVATION) | (at == 0) | F.isnotnull(F.get(lines, at - 1)), line)
-        )
+        def kept(line: Column, at: Column) -> Column:
+            return F.when((line != _RESERVATION) | (at == 0) | F.isnotnull(F.get(lines, at - 1)), line)
 
-    return let(F.transform(F.split(F.lower(text), "\n"), canonical), without_reservations)
+        return F.transform(lines, lambda line, at: entry(kept(line, at), at, False))
 
+    def in_parts(line: Column, at: Column) -> Column:
+        parts = F.when(line.rlike(_COPYRIGHT), F.split(line, r"\s(?=\p{Lu})")).otherwise(F.array(line))
+        return F.transform(parts, lambda part: entry(_canonical(part), at, True))
 
-def _filled_lines(text: Column) -> Column:
-    """The canonical ``text`` and the ``number`` of each line of which something remains."""
-    lines = F.transform(_canonical_lines(text), lambda line, at: F.struct(line.alias("text"), at.alias("number")))
-    return F.filter(lines, lambda line: line["text"] != "")
+    def readings(lines: Column) -> Column:
+        plain = F.transform(lines, lambda line: F.when(~line.rlike(_COPYRIGHT_LINE), _canonical(line)))
+        between = entry(F.lit(_BETWEEN_READINGS), F.lit(0), True)
+        written = F.concat(F.array(between), F.flatten(F.transform(lines, in_parts)))
+        return F.concat(let(plain, without_reservations), F.when(text.rlike(_COPYRIGHT), written).otherwise(F.array()))
+
+    unnumbered = F.split(F.regexp_replace(text, _LIST_NUMBER, "$1"), "\n")
+    return F.filter(let(unnumbered, readings), lambda line: line["text"] != "")
 
 
 def _openings(lines: Column, width: int) -> Column:
@@ -144,26 +173,32 @@ def _openings(lines: Column, width: int) -> Column:
 
 def _units(lines: Column, beginnings: Column) -> Column:
     """``start``, ``end`` and ``digest`` of the runs from a beginning's ``first`` line with one of its lengths."""
+    bits = F.sequence(F.log2(F.size(lines)).cast("int"), F.lit(0))
+    strides = F.transform(bits, lambda bit: F.pow(2, bit).cast("int"))
 
-    def unit(first: Column, last: Column) -> Column:
-        digest = _digest(F.transform(F.sequence(first, last), lambda at: F.get(lines, at)["text"]))
-        start, end = F.get(lines, first)["number"], F.get(lines, last)["number"] + 1
-        return F.struct(start.alias("start"), end.alias("end"), digest.alias("digest"))
+    def add_earlier(sums: Column, stride: Column) -> Column:
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
 
-    def progress(chars: Column, lasts: Column) -> Column:
-        return F.struct(chars.alias("chars"), lasts.alias("lasts"))
+    def unit(first: Column, last: Column) -> Column:
+        opening = F.get(lines, first)
+        return F.struct(
+            opening["number"].alias("start"),
+            (F.get(lines, last)["number"] + 1).alias("end"),
+            _digest(F.transform(F.sequence(first, last), lambda at: F.get(lines, at)["text"])).alias("digest"),
+            (opening["as_written"] & F.lit(_RESERVATION).startswith(opening["text"])).alias("is_reservation"),
+        )
 
-    def units_from(beginning: Column, sizes: Column) -> Column:
-        first, lengths = beginning["first"], beginning["lengths"]
+    def units_from(beginning: Column, ends: Column) -> Column:
+        def line_ending_at(end: Column) -> Column:
+            def bisect(found: Column, stride: Column) -> Column:
+                return F.when(F.get(ends, found + stride) <= end, found + stride).otherwise(found)
 
-        def take(taken: Column, at: Column) -> Column:
-            chars, lasts = taken["chars"] + F.get(sizes, at), taken["lasts"]
-            return progress(chars, F.when(F.array_contains(lengths, chars), F.array_append(lasts, at)).otherwise(lasts))
+            return F.aggregate(strides, F.lit(-1), bisect, lambda found: F.when(F.get(ends, found) == end, found))
 
-        # No wording can have more lines than characters.
-        reach = F.sequence(first, F.least(first + F.array_max(lengths), F.size(lines)) - 1)
-        lasts = F.aggregate(reach, progress(F.lit(0), F.array().cast("array<int>")), take)["lasts"]
-        return F.transform(lasts, lambda last: unit(first, last))
+        start = F.coalesce(F.get(ends, beginning["first"] - 1), F.lit(0))
+        lasts = F.array_compact(F.transform(beginning["lengths"], lambda length: line_ending_at(start + length)))
+        return F.transform(lasts, lambda last: unit(beginning["first"], last))
 
-    sizes = F.transform(lines, lambda line: F.length(line["text"]))
-    return let(sizes, lambda sizes: F.flatten(F.transform(beginnings, lambda beginning: units_from(beginning, sizes))))
+    # Adding what lies 1, 2, 4, ... lines earlier, in any order, gives the running sum.
+    ends = F.aggregate(strides, F.transform(lines, lambda line: F.length(line["text"])), add_earlier)
+    return let(ends, lambda ends: F.flatten(F.transform(beginnings, lambda beginning: units_from(beginning, ends))))

@@ -1,8 +1,11 @@
+import re
 import textwrap
+from collections import defaultdict
+from itertools import accumulate
 
 from formflow.llm import known_licences
 from formflow.llm.known_licences import ALL_RIGHTS_RESERVED
-from formflow.llm.licence_scan import scan_licences
+from formflow.llm.licence_scan import SPELLINGS, scan_licences
 from formflow.llm.queries import document_licences
 from tests.llm.corpus import by_id, documents, prose, stored_rows
 from tests.support.plans import executed_plan
@@ -86,3 +89,38 @@ def test_a_catalogue_of_ones_own(spark):
     catalogue = spark.createDataFrame(wordings, "licence string, text string")
     found = by_id(scan_licences(documents(spark, enumerate(["Do as\nyou please!", "", "a"])), catalogue))
     assert [found[number]["licences"] for number in range(3)] == [["Alias", "Own"], [], []]
+
+
+def test_every_text_matches_at_any_width_and_on_one_line(spark):
+    # The holder is made up for the test.
+    texts = known_licences.published_texts() | {
+        "MIT": f"MIT License Copyright (c) 2020 A Nobody {known_licences.MIT}",
+        "BSD-3-Clause": f"Copyright 2020 A. Nobody. All rights reserved. {known_licences.BSD_3_CLAUSE}",
+        "GPL-3.0-or-later": known_licences.GNU_HEADER.format("program", "General", "3"),
+        ALL_RIGHTS_RESERVED: "Copyright 2020 A. Nobody. All rights reserved.",
+    }
+    wrappers = [textwrap.TextWrapper(width, break_long_words=False) for width in (23, 60, 79, 10**6)]
+    cases = [(wrapper.fill(text), [licence]) for licence, text in texts.items() for wrapper in wrappers]
+    tags = {"GPL-2.0": ["GPL-2.0-only"], "GPL-2.0+": ["GPL-2.0-or-later"], "MIT OR Apache-2.0": ["Apache-2.0", "MIT"]}
+    cases += [(f"// SPDX-License-Identifier: {tag}", licences) for tag, licences in tags.items()]
+    cases.append(("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007\n" * 8000, []))
+    found = by_id(scan_licences(documents(spark, enumerate(text for text, _ in cases))))
+    assert [found[number]["licences"] for number in range(len(cases))] == [licences for _, licences in cases]
+
+
+def test_the_query_matches_every_run_of_lines_against_the_catalogue(spark, result_of, sample_dir):
+    def canonical(text):
+        return "".join(SPELLINGS.get(word, word) for word in re.findall(r"[^\W_]+|&|(?<=\d)\+", text.lower()))
+
+    known, found = defaultdict(set), by_id(result_of(document_licences, sample_dir))
+    for licence, text in known_licences.known_licences(spark).collect():
+        known[canonical(text)].add(licence)
+    for row in stored_rows(sample_dir):
+        lines = [(number, own) for number, line in enumerate(row["text"].split("\n")) if (own := canonical(line))]
+        matches = [
+            f"{licence}:{start}:{last + 1}"
+            for at, (start, _) in enumerate(lines)
+            for (last, _), run in zip(lines[at:], accumulate(own for _, own in lines[at:]))
+            for licence in sorted(known.get(run, ()))
+        ]
+        assert found[row["doc_id"]]["matches"] == ",".join(matches)
