@@ -74,8 +74,8 @@ def dedupe_lines(docs: DataFrame, **options) -> DataFrame:
     return _cleaned(docs.select("doc_id", "text"), **options).select("row.doc_id", "text", "runs", removed)
 
 
-def drop_repeated_lines(docs: DataFrame, length_column: str | None = None, **options) -> DataFrame:
-    """The rows with the texts of ``dedupe_lines``, less those that lost lines and have nothing left.
+def drop_repeated_lines(docs: DataFrame, length_column: str | None = None, min_words: int = 1, **options) -> DataFrame:
+    """The rows with the texts of ``dedupe_lines``, less those that lost lines and have under ``min_words`` left.
 
     ``length_column`` names a column of character counts, which is corrected where a text changes.
     """
@@ -84,7 +84,7 @@ def drop_repeated_lines(docs: DataFrame, length_column: str | None = None, **opt
     if length_column:
         length = F.length("text").cast(docs.schema[length_column].dataType)
         row = row.withField(length_column, F.when(changed, length).otherwise(F.col("row")[length_column]))
-    survivors = _cleaned(docs, **options).where(~changed | F.col("text").rlike(r"\S"))
+    survivors = _cleaned(docs, **options).where(~changed | F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}"))
     return survivors.select(row.alias("row")).select("row.*")
 
 

@@ -99,6 +99,26 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), **options)
     return kept.select("row.*")
 
 
+def drop_cut_copies(docs: DataFrame, originals: DataFrame, forest: Forest = Forest(), **options) -> DataFrame:
+    """The rows that were no later near copy of another row before lines were cut from their texts.
+
+    Deleting repeated lines takes from a near copy just what made it one, and leaves its changed lines behind. So each
+    row is compared by its original: the text under its id in ``originals`` that has all of its lines. A row without
+    one, or with a null id, stays. Only the originals of these rows take part, so one row of each class is left.
+    """
+    lines = F.expr("array_distinct(transform(regexp_extract_all(text, '[^\\n]+', 0), line -> xxhash64(line))) AS lines")
+    with workspace(docs.sparkSession) as scratch:
+        cut = docs.select("doc_id", document_key(), lines).distinct().toDF("doc_id", "cut", "kept_lines")
+        paired = originals.select("doc_id", document_key(), lines).distinct().join(cut, "doc_id")
+        pairs = scratch.store(paired.where("size(array_except(kept_lines, lines)) = 0").select("cut", "doc").distinct())
+        texts = originals.select(document_key(), "doc_id", "text")
+        others = scratch.store(texts.select("doc").distinct().join(pairs, "doc", "left_anti"))
+        uncut = scratch.store(join_few(texts, others, "doc", "left_anti").drop("doc"))
+        later = similarity_join(uncut, forest, count_links=False, **options).where("class_id <> doc_id")
+        copies = materialize(pairs.join(later, "doc", "left_semi").selectExpr("cut AS doc").distinct())
+    return join_few(docs.select(document_key(), whole_row()), copies, "doc", "left_anti").select("row.*")
+
+
 def shortest_prefix(forest: Forest, target_recall: float) -> int:
     """The prefix length at which even a pair exactly at the threshold is found often enough."""
     for depth in range(forest.depth, 0, -1):

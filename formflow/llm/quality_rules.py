@@ -17,7 +17,8 @@ from formflow.llm.documents import bounded_sample, whole_row, workspace
 from formflow.llm.words import NON_SPACE, PUNCTUATION, Words, matching_bytes, ngrams, per_text, scramble, split_words
 
 # The fixed rules: too short, or more than half of the words in repeated phrases.
-BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+MIN_WORDS = 50
+BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 50 * n_words"
 
 # What learned rules may test. All are ratios, so a rule means the same for texts of any length.
 FEATURES = {

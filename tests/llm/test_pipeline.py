@@ -1,9 +1,11 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from formflow.llm.queries import read_documents
 from formflow.storage.scratch import materialize
-from tests.llm.corpus import by_id, documents, prose, stored_rows
+from tests.llm.corpus import by_id, document_table, documents, prose, stored_rows
 from tests.support.compare import assert_same_rows
 
 
@@ -41,10 +43,22 @@ def test_every_stage_takes_odd_rows_directly(spark, odd_dir):
     docs = read_documents(spark, odd_dir)
     kept = {name: stage(spark, docs, odd_dir).select("doc_id") for name, stage in corpus_pipeline.STAGES[1:]}
     ids = Counter(row.doc_id for row in docs.select("doc_id").collect())
-    for name, gone in {"line_dedup": [2], "near_duplicates": [1, 2], "decontamination": [None, 9]}.items():
+    for name, gone in {"line_dedup": [2, -(2**63)], "near_duplicates": [1, 2], "decontamination": [None, 9]}.items():
         assert_same_rows(kept[name], [(doc_id,) for doc_id in (ids - Counter(gone)).elements()])
     assert not {3, 4, 5} & {row.doc_id for row in kept["source_mixing"].collect()}
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
+
+
+def test_a_near_copy_goes_although_line_dedup_has_cut_what_it_shared(spark, tmp_path):
+    original = prose(0, 600, line_words=40)
+    changed = "\n".join(line + " x" * (number % 2) for number, line in enumerate(original.split("\n")))
+    rows = [(1, original), (2, changed), (3, prose(1, 100)), (4, prose(1, 99)), (5, original)]
+    pq.write_table(document_table(rows), tmp_path / "documents.parquet")
+    # Document 3 went in an earlier stage, and document 5 is not the one that the folder has under its id.
+    docs = documents(spark, [*rows[:2], rows[3], (5, prose(2, 100))]).drop("n_chars")
+    cut = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
+    assert len(by_id(cut)[2]["text"]) < len(changed) / 2
+    assert set(by_id(corpus_pipeline.remove_near_duplicates(spark, cut, str(tmp_path)))) == {1, 4, 5}
