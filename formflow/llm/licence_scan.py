@@ -6,7 +6,7 @@ across paragraphs too, which finds licence files as well as the licences, header
 Only runs that open like a known wording and have its length are digested, since no others can equal it.
 
 Once a text is wrapped anew, nothing tells where a copyright holder's name ends. So a text with a copyright notice is
-also read as it is written, and there a wording may begin at any capital letter of that line.
+also read as it is written, and there a wording may begin at any capital letter of that line or the next.
 """
 
 from __future__ import annotations
@@ -146,14 +146,15 @@ def _filled_lines(text: Column) -> Column:
 
         return F.transform(lines, lambda line, at: entry(kept(line, at), at, False))
 
-    def in_parts(line: Column, at: Column) -> Column:
-        parts = F.when(line.rlike(_COPYRIGHT), F.split(line, r"\s(?=\p{Lu})")).otherwise(F.array(line))
+    def in_parts(line: Column, at: Column, lines: Column) -> Column:
+        may_name_holder = F.concat_ws(" ", F.get(lines, at - 1), line).rlike(_COPYRIGHT)
+        parts = F.when(may_name_holder, F.split(line, r"\s(?=\p{Lu})")).otherwise(F.array(line))
         return F.transform(parts, lambda part: entry(_canonical(part), at, True))
 
     def readings(lines: Column) -> Column:
         plain = F.transform(lines, lambda line: F.when(~line.rlike(_COPYRIGHT_LINE), _canonical(line)))
         between = entry(F.lit(_BETWEEN_READINGS), F.lit(0), True)
-        written = F.concat(F.array(between), F.flatten(F.transform(lines, in_parts)))
+        written = F.concat(F.array(between), F.flatten(F.transform(lines, lambda line, at: in_parts(line, at, lines))))
         return F.concat(let(plain, without_reservations), F.when(text.rlike(_COPYRIGHT), written).otherwise(F.array()))
 
     unnumbered = F.split(F.regexp_replace(text, _LIST_NUMBER, "$1"), "\n")

@@ -79,7 +79,9 @@ def test_long_licences_are_known_by_their_whole_text(spark):
         for licence, text in published.items()
         for copy in (text, f"{prose(0, 30)}\n{text.partition('END OF TERMS')[0]}\n{prose(1, 30)}")
     ]
-    cases.append((published["GPL-3.0-only"].replace("royalty-free", "royalty-paid"), []))
+    # Changed terms are no longer the licence. The standard header in its appendix then stands for itself.
+    changed = published["GPL-3.0-only"].replace("royalty-free", "royalty-paid")
+    cases += [(changed.partition("END OF TERMS")[0], []), (changed, ["GPL-3.0-or-later"])]
     found = by_id(scan_licences(documents(spark, enumerate(text for text, _ in cases))))
     assert [found[number]["licences"] for number in range(len(cases))] == [licences for _, licences in cases]
 
