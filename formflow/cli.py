@@ -284,9 +284,15 @@ def close_year(spark: SparkSession, warehouse: str, year: str) -> None:
     _print_counts(reconcile.clear_year(_existing(spark, warehouse), year), "outcome")
 
 
-def compact(spark: SparkSession, warehouse: str, tables: list[str], buckets: int | None = None) -> None:
-    """Rewrite tables that many small commits have fragmented, or all with a new number of --buckets."""
-    _existing(spark, warehouse).compact(*tables, buckets=buckets and int(buckets))
+def compact(spark: SparkSession, warehouse: str, tables: list[str], last: int | None = None) -> None:
+    """Rewrite tables that many small commits have fragmented, or only what the --last so many commits added."""
+    stored = _existing(spark, warehouse)
+    stored.compact(*tables, after=last and stored.batch - int(last))
+
+
+def rebucket(spark: SparkSession, warehouse: str, buckets: int) -> None:
+    """Split the tables into another number of buckets. For a new warehouse that costs nothing."""
+    Warehouse(spark, warehouse).rebucket(int(buckets))
 
 
 def report(spark: SparkSession, name: str, warehouse: str, output: str | None = None) -> None:
@@ -316,6 +322,7 @@ COMMANDS = (
     restore,
     close_year,
     compact,
+    rebucket,
     report,
 )
 _POSITIONAL = {

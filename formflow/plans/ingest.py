@@ -29,13 +29,12 @@ from formflow.storage.scratch import Scratch
 from formflow.storage.warehouse import Change, Commit, Progress, Warehouse, append
 
 REGISTERED, DUPLICATE = "registered", "duplicate"
+IS_ARCHIVED = f"outcome IN ('{REGISTERED}', '{DUPLICATE}')"
 UPLOAD = ["file_path", "hash"]
 
 # Adds the ``content`` to stored rows about uploads.
 Fetcher = Callable[[DataFrame], DataFrame]
 
-_IS_ARCHIVED = f"outcome IN ('{REGISTERED}', '{DUPLICATE}')"
-
 
 def ingest_folder(
     spark: SparkSession, inbox: str, warehouse: str, archive: str | None = None, route: str | None = None
@@ -99,7 +98,8 @@ def ingest_uploads(
     """Ingest those objects of a stored listing with hashes that the intake log lacks."""
     with Scratch(warehouse.spark) as scratch:
         is_large = f"size_bytes > {whole_file_bytes(warehouse.spark)}"
-        new, count, large = scratch.store_counting(unlogged(warehouse, hashed), "true", is_large)
+        logged = warehouse.read("intake_log", touching=hashed.select(*UPLOAD))
+        new, count, large = scratch.store_counting(hashed.join(logged, UPLOAD, "left_anti"), "true", is_large)
         if not count:
             return warehouse.commit(*also)
         described = describe_paths(with_loaded_flag(warehouse, new.select(*LISTING_COLUMNS, "hash"), skip_copies))
@@ -110,16 +110,11 @@ def ingest_uploads(
         outcome = f"if(loaded, '{DUPLICATE}', coalesce(problem, if(is_copy, '{DUPLICATE}', '{REGISTERED}'))) AS outcome"
         files = files.selectExpr("*", outcome)
         if large:
-            copied = with_copies(warehouse, files.where(_IS_ARCHIVED), scratch)
-            files = files.where(f"NOT {_IS_ARCHIVED}").unionByName(copied)
+            copied = with_copies(warehouse, files.where(IS_ARCHIVED), scratch)
+            files = files.where(f"NOT {IS_ARCHIVED}").unionByName(copied)
         return warehouse.commit(*also, *_changes(warehouse, files, items, scratch))
 
 
-def unlogged(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
-    """Those of some stored uploads that no run has taken up."""
-    return uploads.join(warehouse.read("intake_log", touching=uploads.select(*UPLOAD)), UPLOAD, "left_anti")
-
-
 def fetch_unchanged(uploads: DataFrame, inbox: str) -> DataFrame:
     """Add the ``content``. An object that no longer has its ``hash`` is left for the next run, which sees it as new.
 
@@ -187,7 +182,7 @@ def _changes(warehouse: Warehouse, files: DataFrame, items: DataFrame | None, sc
     return [
         append("file_registry", files.where(accepted).withColumnRenamed("file_id", "id")),
         *staging_changes(files.where(accepted), items, free, scratch),
-        append("archive", files.where(_IS_ARCHIVED).selectExpr("*", "outcome AS reason")),
+        append("archive", files.where(IS_ARCHIVED).selectExpr("*", "outcome AS reason")),
         append("rejects", rejected(files.where(f"outcome <> '{DUPLICATE}'"))),
         append("intake_log", files),
         free.progress(warehouse, new_files=True),

@@ -11,20 +11,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formflow.operators.joins import new_to
 from formflow.plans import inbox_index
 from formflow.plans.ingest import (
     DUPLICATE,
+    IS_ARCHIVED,
     UPLOAD,
     fetch_unchanged,
     ingest_uploads,
-    unlogged,
     with_copies,
     with_loaded_flag,
 )
 from formflow.sources.inbox import describe_paths, list_inbox
 from formflow.storage.scratch import Scratch, counting, materialize
-from formflow.storage.warehouse import Change, Commit, Warehouse, append, replace
+from formflow.storage.warehouse import Change, Commit, Warehouse, append, replace, upsert
 
 
 def poll(
@@ -95,12 +94,13 @@ def _poll(warehouse: Warehouse, inbox: str, keep_listing: bool, store: Callable[
 
 
 def _archived(warehouse: Warehouse, inbox: str, loaded: DataFrame, scratch: Scratch) -> list[Change]:
-    """Archive and log as duplicates those of some objects that the archive lacks."""
-    fetched = fetch_unchanged(new_to(warehouse.read("archive"), loaded, UPLOAD), inbox)
+    """Archive and log as duplicates those of some stored objects that the intake log does not show as archived."""
+    archived = warehouse.read("intake_log", touching=loaded.select(*UPLOAD)).where(IS_ARCHIVED)
+    fetched = fetch_unchanged(loaded.join(archived, UPLOAD, "left_anti"), inbox)
     fetched, count, large = scratch.store_counting(fetched, "true", "location IS NOT NULL", wide=True)
     if not count:
         return []
     duplicates = describe_paths(with_copies(warehouse, fetched, scratch) if large else fetched).selectExpr(
         "* EXCEPT (energy)", f"'{DUPLICATE}' AS outcome", f"'{DUPLICATE}' AS reason"
     )
-    return [append("archive", duplicates), append("intake_log", unlogged(warehouse, duplicates))]
+    return [append("archive", duplicates), upsert("intake_log", duplicates, UPLOAD)]

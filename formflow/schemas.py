@@ -112,3 +112,4 @@ BY_FILE_ID = {
     **dict.fromkeys(["grid_level_history", "current_balance_sources"], "file_id"),
 }
 PARTITION_KEYS = BY_TEXT | BY_FILE_ID
+FILE_IDS = ("file_id", "file_data_id", "id")

@@ -15,7 +15,7 @@ import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +33,8 @@ SHARDS = 256
 # A row without a path stands for older objects. All digests of a shard combine by exclusive or.
 ARRIVALS = pa.schema([*LISTING, ("shard", pa.int32()), ("digest", pa.int64())])
 
-# A stream plans its tasks with at most this many short walks.
-_PROBES = 16
+# A stream plans its tasks with at most this many short walks, and gives up on one that finds this many items.
+_PROBES, _PROBE_ITEMS = 16, 12_000
 
 
 def now() -> int:
@@ -80,11 +80,16 @@ class InboxReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         """Open the top of the store, and deal out the parts below it and the few objects met on the way."""
-        parts, entries = deque([Part()]), []
-        for _ in range(_PROBES):
-            for found in self._store.walk(parts.popleft(), PAGE) if parts else ():
-                (parts if isinstance(found, Part) else entries).append(found)
-        count, parts = max(min(self._tasks, len(parts)), 1), list(parts)
+        pending, parts, entries = deque([Part()]), [], []
+        for part in (pending.popleft() for _ in range(_PROBES) if pending):
+            found = list(islice(self._store.walk(part, PAGE), _PROBE_ITEMS)) if part.share is None else None
+            if found is None or len(found) == _PROBE_ITEMS:
+                parts.append(part)
+            else:
+                pending.extend(item for item in found if isinstance(item, Part))
+                entries.extend(item for item in found if isinstance(item, Entry))
+        parts += pending
+        count = max(min(self._tasks, len(parts)), 1)
         shares = ((start["moment"], end["moment"], entries[task::count], parts[task::count]) for task in range(count))
         return list(map(InputPartition, shares))
 

@@ -6,6 +6,7 @@ other tasks then take. So neither a flat bucket nor one crowded branch is left t
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import string
@@ -59,7 +60,7 @@ class FolderTree:
             child, budget = next(opened[-1], None), budget - 1
             if child is None:
                 opened.pop()
-            elif isinstance(child, Part) and budget > 0:
+            elif isinstance(child, Part) and budget > 0 and (child.share is None or math.isinf(budget)):
                 opened.append(children(child))
             else:
                 yield child

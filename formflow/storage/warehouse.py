@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formflow.operators.joins import narrowed_for, touched_by, untouched_by
-from formflow.schemas import BY_FILE_ID, BY_TEXT, PARTITION_KEYS, TABLES
+from formflow.schemas import BY_TEXT, FILE_IDS, PARTITION_KEYS, TABLES
 from formflow.storage import filesystem
 from formflow.storage.partitions import DEFAULT_BUCKETS, UNBUCKETED, Folder, bucket_of, read_folders, write_folders
 from formflow.storage.scratch import fresh_folder
@@ -201,17 +201,16 @@ class Warehouse:
         parent = self.archive_location if table == "archive" else f"{self.location}/{table}"
         return write_folders(table, rows, f"{parent}/batch={self.batch + 1}/write=w{uuid.uuid4().hex}", bucket)
 
-    def compact(self, *tables: str, buckets: int | None = None) -> None:
-        """Rewrite tables to which many small commits have each added a folder.
+    def compact(self, *tables: str, after: int | None = None) -> None:
+        """Rewrite tables to which many small commits have each added a folder, or only what came ``after`` a batch."""
+        folders = {table: self._rewritten(table, set(self._folders(table, after))) for table in tables}
+        self._publish(self._state | {"folders": self._state["folders"] | folders})
 
-        A new number of ``buckets`` applies to all tables, so all that have a key are rewritten. Choose it so that one
-        bucket of the largest table is quick to rewrite; for a new warehouse that costs nothing.
-        """
-        tables = filter(self.holds, {*tables, *(PARTITION_KEYS if buckets else ())})
-        changes = [replace(table, self._pruned(table).drop("batch", "bucket").hint("rebalance")) for table in tables]
-        self._state["buckets"] = buckets or self._state["buckets"]
+    def rebucket(self, buckets: int) -> None:
+        """Rewrite all tables that have a key into so many buckets that one of the largest table is quick to rewrite."""
+        self._state["buckets"] = buckets
         try:
-            self.commit(*changes, Progress("compacted_batch", self.batch))
+            self.compact(*PARTITION_KEYS)
         finally:
             self.refresh()
 
@@ -234,24 +233,31 @@ class Warehouse:
             hits.update(matches.select("batch", "bucket").distinct().collect())
         folders, buckets = self._folders(table), {bucket for _, bucket in hits} - {UNBUCKETED}
         stale = {folder for folder in folders if folder.bucket in buckets or (folder.batch, folder.bucket) in hits}
+        return self._rewritten(table, stale, obsolete)
+
+    def _rewritten(self, table: str, stale: set[Folder], obsolete: Sequence[DataFrame] = ()) -> list[str]:
+        others = [folder.path for folder in self._folders(table) if folder not in stale]
         if not stale:
-            return self._paths(table)
+            return others
         rows = self.scan(table, stale).drop("batch", "bucket")
         for keys in obsolete:
             rows = untouched_by(rows, keys, keys.columns)
-        return [folder.path for folder in folders if folder not in stale] + self.write(replace(table, rows))[0]
+        rows = rows if table in PARTITION_KEYS or len(stale) == 1 else rows.hint("rebalance")
+        return others + self.write(replace(table, rows))[0]
 
-    def _pruned(self, table: str, touching: DataFrame | None = None, after: int | None = None) -> DataFrame:
-        """Spark prunes partitions only after it has listed them, so it is not even told of the others."""
-        folders, key = self._folders(table, after), PARTITION_KEYS.get(table)
+    def _pruned(self, table: str, touching: DataFrame | None, after: int | None = None) -> DataFrame:
+        """The partitions that can hold the keys. In those, the range of any file ids lets the scan skip old files."""
+        folders, wanted = self._folders(table, after), [] if touching is None else touching.columns
         conditions = [] if after is None else [f"batch > {after}"]
-        if touching is not None and key in touching.columns and len(folders) > 1:
-            spans = touching.groupBy(bucket_of(table, self._state["buckets"])).agg(F.min(key), F.max(key)).collect()
-            buckets = {UNBUCKETED, *(bucket for bucket, *_ in spans)}
-            folders = [folder for folder in folders if folder.bucket in buckets and spans]
-            conditions.append(f"bucket IN ({', '.join(map(str, sorted(buckets)))})")
-            if table in BY_FILE_ID and (ids := [end for _, *ends in spans for end in ends if end is not None]):
-                conditions.append(f"{key} BETWEEN {min(ids)} AND {max(ids)}")
+        has_key, ids = PARTITION_KEYS.get(table) in wanted, next((name for name in wanted if name in FILE_IDS), None)
+        if (has_key or ids) and len(folders) > 1:
+            bucket = bucket_of(table, self._state["buckets"]) if has_key else F.lit(UNBUCKETED)
+            ends = (F.expr(f"{end}({ids or 'NULL'})") for end in ("min", "max"))
+            buckets, first_id, last_id = touching.agg(F.sort_array(F.collect_set(bucket)), *ends).first()
+            # Spark prunes partitions only after it has listed them, so it is not even told of the others.
+            folders = [own for own in folders if buckets and (not has_key or own.bucket in (UNBUCKETED, *buckets))]
+            conditions += [f"bucket IN {(UNBUCKETED, *buckets)}"] if has_key and buckets else []
+            conditions += [] if first_id is None else [f"{ids} BETWEEN {first_id} AND {last_id}"]
         return self.scan(table, folders).where(" AND ".join(conditions) or "true")
 
     def _schema(self, table: str) -> str:

@@ -65,6 +65,11 @@ def test_crowded_and_deep_folders_are_shared_out(tmp_path, monkeypatch):
     listed = list(walks(tree, budget=10))
     assert sorted(path for walk in listed for path in walk) == sorted(paths) and max(map(len, listed)) < 50
 
+    reader = InboxReader(FolderTree(f"{tree.root}/hot"), tasks=4)
+    partitions = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert not any(entries for _, _, entries, _ in (partition.value for partition in partitions))
+    assert sum(len(batch) for partition in partitions for batch in reader.read(partition)) == 400
+
 
 def test_a_stream_deals_a_large_bucket_out_to_its_tasks():
     reader = InboxReader(fake_bucket(100_000, "{:05}".format), tasks=8)

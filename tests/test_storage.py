@@ -53,7 +53,7 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     assert stored.columns == rows.columns and "Join" not in executed_plan(rows)
     assert_same_rows(stored.groupBy("size_bytes").count(), [(1, 99), (3, 1)])
 
-    warehouse.compact(buckets=3)
+    warehouse.rebucket(3)
     warehouse.commit(delete("uploads", uploads(2, 0).select("file_path")))
     assert len(warehouse.read("uploads").inputFiles()) == 3 and warehouse.read("uploads").count() == 98
 
@@ -72,6 +72,14 @@ def test_a_deletion_leaves_other_batches_alone_and_splits_its_own(spark, tmp_pat
     assert warehouse.read("quarantine").count() == 198
 
 
+def test_compacting_recent_batches_leaves_older_ones_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    oldest, *_ = [warehouse.commit(append("t", pairs(spark, (key, "a")))).rows("t").inputFiles() for key in range(4)]
+    warehouse.compact("t", after=1)
+    files = warehouse.read("t").inputFiles()
+    assert len(files) == 2 and set(oldest) < set(files) and warehouse.read("t").count() == 4
+
+
 def test_a_failed_commit_shows_in_no_table(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     changes = append("a", pairs(spark, (1, "a"))), append("b", pairs(spark, (1, "b")))
