@@ -5,7 +5,6 @@ Uploads stay in the inbox. A poll lists them all, but fetches only those whose p
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,21 +21,21 @@ from formflow.plans.ingest import (
     with_loaded_flag,
 )
 from formflow.sources.inbox import describe_paths, list_inbox
-from formflow.storage.scratch import Scratch, counting, materialize
-from formflow.storage.warehouse import Change, Commit, Warehouse, append, replace, upsert
+from formflow.storage.scratch import Scratch
+from formflow.storage.warehouse import Change, Commit, Progress, Warehouse, append, replace, upsert
 
+_LAST_POLL = "last_poll"
 
-def poll(
-    warehouse: Warehouse, inbox: str, keep_listing: bool = False, store: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
+
+def poll(warehouse: Warehouse, inbox: str, keep_listing: bool = False) -> DataFrame:
     """Look at the inbox once, and return the ``action`` taken for each ``file_path`` and ``hash``.
 
     Content that was loaded with success is archived. Other paths 'wait' if the cursor has them, and
     otherwise go into one request to 'ingest'. The cursor moves only together with a request.
     ``keep_listing`` also adds what the poll saw to ``inbox_listings``, for the reports on arrivals and stays.
-    The result is kept by ``store``.
+    If neither the listing's digest nor the warehouse has changed, the last poll's answer stands, without any join.
     """
-    return _poll(warehouse, inbox, keep_listing, store).select("file_path", "hash", "action")
+    return _poll(warehouse, inbox, keep_listing).select("file_path", "hash", "action")
 
 
 def poll_and_ingest(warehouse: Warehouse, inbox: str, keep_listing: bool = False) -> Commit:
@@ -46,7 +45,7 @@ def poll_and_ingest(warehouse: Warehouse, inbox: str, keep_listing: bool = False
     """
     with Scratch(warehouse.spark) as scratch:
         if keep_listing:
-            seen = _poll(warehouse, inbox, keep_listing, scratch.store)
+            seen = _poll(warehouse, inbox, keep_listing)
             return ingest_uploads(warehouse, seen, partial(fetch_unchanged, inbox=inbox), skip_copies=False)
         listing, progress = inbox_index.changed_objects(warehouse, inbox, scratch)
         if listing is None:
@@ -71,17 +70,19 @@ def resume_from_listings(warehouse: Warehouse, listings: DataFrame) -> Commit:
     )
 
 
-def _poll(warehouse: Warehouse, inbox: str, keep_listing: bool, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _poll(warehouse: Warehouse, inbox: str, keep_listing: bool) -> DataFrame:
     spark = warehouse.spark
     action = "CASE WHEN loaded THEN 'archive' WHEN in_cursor THEN 'wait' ELSE 'ingest' END AS action"
     with Scratch(spark) as scratch:
-        hashed, changes = inbox_index.with_hashes(warehouse, inbox, list_inbox(spark, inbox, scratch), scratch)
+        listing = list_inbox(spark, inbox, scratch)
+        [digest] = listing.selectExpr("bit_xor(xxhash64(*))").first()
+        if not keep_listing and warehouse.progress(_LAST_POLL) == [digest, warehouse.batch]:
+            return warehouse.read(_LAST_POLL).replace("ingest", "wait", "action")
+
+        hashed, changes = inbox_index.with_hashes(warehouse, inbox, listing, scratch)
         cursor = warehouse.read("inbox_cursor").selectExpr("file_path", "true AS in_cursor").distinct()
         decisions = with_loaded_flag(warehouse, hashed).join(cursor, "file_path", "left").selectExpr("*", action)
-        decisions, counts = counting(decisions, "action = 'archive'", "action = 'ingest'")
-        decisions = store(decisions)
-        loaded, requested = counts()
-
+        decisions, loaded, requested = scratch.store_counting(decisions, "action = 'archive'", "action = 'ingest'")
         changes += _archived(warehouse, inbox, decisions.where("loaded"), scratch) if loaded else []
         if requested:
             request = decisions.where("action = 'ingest'").withColumn("request_id", F.lit(warehouse.version + 1))
@@ -89,8 +90,8 @@ def _poll(warehouse: Warehouse, inbox: str, keep_listing: bool, store: Callable[
         if keep_listing:
             listing = decisions.selectExpr("localtimestamp() AS polled_at", "file_path", "size_bytes", "hash AS etag")
             changes.append(append("inbox_listings", listing))
-        warehouse.commit(*changes)
-    return decisions
+        warehouse.commit(*changes, replace(_LAST_POLL, decisions), Progress(_LAST_POLL, [digest, warehouse.batch + 1]))
+    return warehouse.read(_LAST_POLL)
 
 
 def _archived(warehouse: Warehouse, inbox: str, loaded: DataFrame, scratch: Scratch) -> list[Change]:

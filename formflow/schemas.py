@@ -41,6 +41,7 @@ TABLES = {
     "inbox_listings": "polled_at TIMESTAMP_NTZ, file_path STRING, size_bytes BIGINT, etag STRING",
     "inbox_updates": "file_path STRING, modified_at TIMESTAMP_NTZ, content BINARY",
     "inbox_index": "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, hash STRING, poll_no INT",
+    "last_poll": "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ, hash STRING, action STRING",
     "inbox_cursor": "file_path STRING",
     "ingest_requests": "request_id BIGINT, file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ",
     "uploads": (

@@ -11,7 +11,7 @@ from formflow.storage.warehouse import Warehouse
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import FailingWarehouse, PowerCut, files_below
-from tests.support.plans import without_shortcuts
+from tests.support.plans import recorded_reads, without_shortcuts
 from tests.support.tables import COVER, GAS_RETURN, LOADED_RETURN, START, inbox_rows, sha256, write_files
 
 
@@ -137,8 +137,9 @@ def test_polls_archive_request_and_move_the_cursor(spark, tmp_path, warehouse):
     assert_same_rows(warehouse.read("inbox_listings").drop("polled_at"), listed)
 
     version = warehouse.version
-    assert dict(rows_of(polling.poll(warehouse, inbox).drop("hash"))) == {**actions, "new.xlsx": "wait"}
-    assert warehouse.version == version
+    with recorded_reads() as folders:
+        assert dict(rows_of(polling.poll(warehouse, inbox).drop("hash"))) == {**actions, "new.xlsx": "wait"}
+    assert warehouse.version == version and [folder.base for folder in folders] == [f"{warehouse.location}/last_poll"]
     ingested = polling.ingest_requested(warehouse, inbox).rows("intake_log")
     registered = [("new.xlsx", "registered"), ("old, one.xlsx", "registered")]
     assert_same_rows(ingested.select("file_path", "outcome"), registered)
