@@ -105,10 +105,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 class Reading:
-    """Some texts as the network sees them: a vocabulary with hashed n-grams, and windows of its entries."""
+    """Some texts as the network sees them: a lower-case vocabulary with hashed n-grams, and windows of its entries."""
 
     def __init__(self, texts: list[bytes]):
-        self.words = words = split_words(texts, ALPHANUMERIC)
+        # İ is the one capital whose lower case has two code points, which would shift all positions after it.
+        self.texts = [text.decode(errors="replace").replace("İ", "i").lower().encode() for text in texts]
+        self.words = words = split_words(self.texts, ALPHANUMERIC, lower=False)
         encoded = pa.array(words.hashes).dictionary_encode()
         self.size = len(encoded.dictionary)
         # The entry after the last one is the blank that fills up short windows.
@@ -158,7 +160,7 @@ def judge_texts(model: ToxicityModel, texts: list[bytes]) -> pa.Array:
     scores = sigmoid(_pooled(logits, reading.window_counts)[0] @ model.weights["pooling"])
     worst = np.lexsort((-logits, _enumerated(reading.window_counts)[0]))[reading.first_windows]
     spans, text_start = np.zeros((2, len(texts)), np.int64), 1
-    for number, (text, first, end) in enumerate(zip(texts, reading.starts[worst], reading.ends[worst])):
+    for number, (text, first, end) in enumerate(zip(reading.texts, reading.starts[worst], reading.ends[worst])):
         if end > first:
             places = reading.words.starts[first] - text_start, reading.words.ends[end - 1] - text_start
             spans[:, number] = [len(text[:place].decode(errors="replace")) for place in places]
@@ -176,7 +178,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, prior_odds: float, training: Trai
     if len(set(toxic)) == 2:
         texts, toxic = _with_short_examples(texts, toxic)
         by_label = [np.flatnonzero(toxic == label) for label in (0, 1)]
-        reading, folds = Reading(texts), np.argsort(np.argsort(toxic, kind="stable")) % _FOLDS
+        reading, folds = Reading(texts), np.where(toxic, np.cumsum(toxic), np.cumsum(1 - toxic)) % _FOLDS
         *without_fold, ratios = _count_ratios(reading, toxic, folds)
         weights["pooling"][0], optimiser = 1, Adam(weights)
         for step in range(training.steps):

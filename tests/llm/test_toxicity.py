@@ -78,6 +78,7 @@ def test_word_order_is_learned():
 def test_an_unseen_inflection_counts_by_its_characters(model):
     plain, inflected = scores(model, [with_words(500), with_words(500, "Grawlixing", "grawlixes", "GRAWLIXED")])
     assert plain < 0.5 <= inflected
+    assert Reading(["ÜBELİ übeli".encode()]).size == 1
 
 
 def test_every_word_is_in_a_window_and_the_worst_one_is_named(model):
