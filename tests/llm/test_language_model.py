@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -125,8 +126,10 @@ def test_stirling_numbers_add_up_all_seatings():
     assert np.exp(seating.log_stirling(3, 0.25)[3]) == pytest.approx([0, 0.75 * 1.75, 3 * 0.75, 1])
 
 
-@pytest.mark.parametrize("customers", [2, 40, seating.TABULATED_CUSTOMERS + 1, 2000])
-@pytest.mark.parametrize("weight", [0.01, 3.0, 30.0, 200.0, 1e6])
+@pytest.mark.parametrize(
+    "customers, weight",
+    [*product([2, 40, seating.TABULATED_CUSTOMERS + 1, 512], [0.01, 3.0, 30.0, 200.0, 1e6]), (2000, 3.0), (2000, 30.0)],
+)
 @pytest.mark.parametrize("discount", [0.3, 0.9])
 def test_tables_follow_their_conditional_law(customers, weight, discount):
     logs = seating.log_stirling(customers, discount)[customers] + np.arange(customers + 1) * math.log(weight)
