@@ -17,7 +17,7 @@ from formflow.llm.decontamination import drop_contaminated
 from formflow.llm.documents import workspace
 from formflow.llm.line_dedup import drop_repeated_lines
 from formflow.llm.mixing import cycling_weights, mix_sources
-from formflow.llm.near_duplicates import drop_cut_copies, drop_near_duplicates
+from formflow.llm.near_duplicates import drop_near_duplicates
 from formflow.llm.quality_rules import MIN_WORDS, drop_low_quality, learn_quality_rules
 from formflow.llm.queries import SOURCE_WEIGHTS, read_documents, read_table
 from formflow.session import build_session
@@ -37,9 +37,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, exact copies and repeated rows, keep one row: that with the smallest id.
 
-    Texts are compared as they are now, and as they were in ``documents`` before repeated lines were cut from them.
+    Texts are compared as they were in ``documents``, before repeated lines were cut from them.
     """
-    return drop_near_duplicates(drop_cut_copies(docs, read_documents(spark, sf_dir)))
+    return drop_near_duplicates(docs, originals=read_documents(spark, sf_dir))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from formflow.llm.minhash import (
 )
 from formflow.llm.words import per_text
 from formflow.operators.components import connected_components
-from formflow.operators.joins import look_up
+from formflow.operators.joins import look_up, untouched_by
 from formflow.storage.scratch import Scratch, materialize
 
 # A text weighs this many shingles besides its own, which bounds the number of texts in a block.
@@ -51,6 +51,7 @@ def similarity_join(
     target_recall: float = 0.99999,
     count_links: bool = True,
     block_shingles: int = 1 << 18,
+    key: Column | None = None,
 ) -> DataFrame:
     """Per row: ``doc``, ``doc_id``, ``class_id``, ``n_links`` and ``is_first``.
 
@@ -61,18 +62,19 @@ def similarity_join(
 
     Without ``count_links`` there is no ``n_links``, and texts that are known to be in one class are not compared.
     ``block_shingles`` bounds half of what a task compares at once and does not affect the result.
+    ``key`` gives the ``doc`` of rows whose text stands in for another.
     """
-    shortest = shortest_prefix(forest, target_recall)
+    shortest, key = shortest_prefix(forest, target_recall), document_key() if key is None else key
     with workspace(docs.sparkSession) as scratch:
         signature = per_text(lambda texts: sign(texts, forest), SIGNATURE)("text")
-        signed = scratch.store(docs.select(document_key(), signature.alias("signed")).select("doc", "signed.*"))
+        signed = scratch.store(docs.select(key, signature.alias("signed")).select("doc", "signed.*"))
         distinct = signed.where("shingles > 0").groupBy("digest", "shingles", "labels")
         nodes = distinct.agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
         nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         leaves = scratch.store(_sorted_tries(nodes, forest, shortest))
         candidates = scratch.store(nodes.drop("digest", "shingles").join(leaves.select("node").distinct(), "node"))
-        texts = join_few(docs.select(document_key(), "text"), candidates, "doc").dropDuplicates(["doc"]).drop("doc")
+        texts = join_few(docs.select(key, "text"), candidates, "doc").dropDuplicates(["doc"]).drop("doc")
         search = _Search(leaves, scratch.store(texts), forest, count_links, block_shingles, scratch)
 
         classes = scratch.store(_classes(nodes, search.ascend(target_recall)))
@@ -88,9 +90,18 @@ def similarity_join(
         )
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), **options) -> DataFrame:
-    """One row of each class of ``similarity_join``: the first document, once even if its row is repeated."""
-    verdicts = similarity_join(docs, forest, count_links=False, **options).groupBy("doc", "is_first").count()
+def drop_near_duplicates(
+    docs: DataFrame, forest: Forest = Forest(), originals: DataFrame | None = None, **options
+) -> DataFrame:
+    """One row of each class of ``similarity_join``: the first document, once even if its row is repeated.
+
+    Deleting repeated lines takes from a near copy just what made it one. So if ``originals`` has a single row under a
+    row's id, and that has all of the row's lines, the row is compared by that text. Any other is compared by its own.
+    """
+    with workspace(docs.sparkSession) as scratch:
+        compared, key = (docs, None) if originals is None else (_uncut(docs, originals, scratch), F.col("doc"))
+        classes = similarity_join(compared, forest, count_links=False, key=key, **options)
+    verdicts = classes.groupBy("doc", "is_first").count()
     affected = materialize(verdicts.where("NOT is_first OR count > 1").drop("count"))
     rows, repeated = docs.select(document_key(), whole_row()), affected.where("is_first")
     kept = join_few(rows, affected, "doc", "left_anti")
@@ -99,24 +110,13 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), **options)
     return kept.select("row.*")
 
 
-def drop_cut_copies(docs: DataFrame, originals: DataFrame, forest: Forest = Forest(), **options) -> DataFrame:
-    """The rows that were no later near copy of another row before lines were cut from their texts.
-
-    Deleting repeated lines takes from a near copy just what made it one, and leaves its changed lines behind. So each
-    row is compared by its original: the text under its id in ``originals`` that has all of its lines. A row without
-    one, or with a null id, stays. Only the originals of these rows take part, so one row of each class is left.
-    """
-    lines = F.expr("array_distinct(transform(regexp_extract_all(text, '[^\\n]+', 0), line -> xxhash64(line))) AS lines")
-    with workspace(docs.sparkSession) as scratch:
-        cut = docs.select("doc_id", document_key(), lines).distinct().toDF("doc_id", "cut", "kept_lines")
-        paired = originals.select("doc_id", document_key(), lines).distinct().join(cut, "doc_id")
-        pairs = scratch.store(paired.where("size(array_except(kept_lines, lines)) = 0").select("cut", "doc").distinct())
-        texts = originals.select(document_key(), "doc_id", "text")
-        others = scratch.store(texts.select("doc").distinct().join(pairs, "doc", "left_anti"))
-        uncut = scratch.store(join_few(texts, others, "doc", "left_anti").drop("doc"))
-        later = similarity_join(uncut, forest, count_links=False, **options).where("class_id <> doc_id")
-        copies = materialize(pairs.join(later, "doc", "left_semi").selectExpr("cut AS doc").distinct())
-    return join_few(docs.select(document_key(), whole_row()), copies, "doc", "left_anti").select("row.*")
+def _uncut(docs: DataFrame, originals: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each row's own ``doc``, with the ``text`` of its original if it has one."""
+    ambiguous = scratch.store(originals.groupBy("doc_id").count().where("count > 1"))
+    earlier = untouched_by(originals.selectExpr("doc_id", "text AS original"), ambiguous, ["doc_id"])
+    paired = look_up(docs.select("doc_id", document_key(), "text"), earlier, "doc_id", "left")
+    was_cut = r"size(array_except(split(text, '\n'), split(original || '\n', '\n'))) = 0 AND text <> ''"
+    return scratch.store(paired.selectExpr("doc", f"if({was_cut}, original, text) AS text"))
 
 
 def shortest_prefix(forest: Forest, target_recall: float) -> int:
