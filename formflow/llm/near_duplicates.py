@@ -51,7 +51,7 @@ def similarity_join(
     target_recall: float = 0.99999,
     count_links: bool = True,
     block_shingles: int = 1 << 18,
-    key: Column | None = None,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """Per row: ``doc``, ``doc_id``, ``class_id``, ``n_links`` and ``is_first``.
 
@@ -62,26 +62,35 @@ def similarity_join(
 
     Without ``count_links`` there is no ``n_links``, and texts that are known to be in one class are not compared.
     ``block_shingles`` bounds half of what a task compares at once and does not affect the result.
-    ``key`` gives the ``doc`` of rows whose text stands in for another.
+
+    Deleting repeated lines takes from a near copy just what made it one. With ``originals`` from before such a cut,
+    each row gets a second result, for its uncut text among the uncut texts of all rows. Both searches share every step.
     """
-    shortest, key = shortest_prefix(forest, target_recall), document_key() if key is None else key
+    shortest, width = shortest_prefix(forest, target_recall), DIGIT_BYTES * forest.depth
     with workspace(docs.sparkSession) as scratch:
+        versions = docs.select(document_key(), "text")
+        versions = versions if originals is None else _cut_and_uncut(docs, originals, scratch)
         signature = per_text(lambda texts: sign(texts, forest), SIGNATURE)("text")
-        signed = scratch.store(docs.select(key, signature.alias("signed")).select("doc", "signed.*"))
+        signed = versions.select("doc", signature.alias("signed")).select("doc", "signed.*")
+        if originals is not None:
+            # Uncut texts use each label in another tree, so that they do not all meet their own cut versions.
+            moved = f"if(doc.uncut, concat(substring(labels, {width + 1}), substring(labels, 1, {width})), labels)"
+            signed = signed.withColumns({"labels": F.expr(moved), "digest": F.struct("digest", "doc.uncut")})
+        signed = scratch.store(signed)
         distinct = signed.where("shingles > 0").groupBy("digest", "shingles", "labels")
         nodes = distinct.agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
         nodes = scratch.store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         leaves = scratch.store(_sorted_tries(nodes, forest, shortest))
         candidates = scratch.store(nodes.drop("digest", "shingles").join(leaves.select("node").distinct(), "node"))
-        texts = join_few(docs.select(key, "text"), candidates, "doc").dropDuplicates(["doc"]).drop("doc")
+        texts = join_few(versions, candidates, "doc").dropDuplicates(["doc"]).drop("doc")
         search = _Search(leaves, scratch.store(texts), forest, count_links, block_shingles, scratch)
 
         classes = scratch.store(_classes(nodes, search.ascend(target_recall)))
         rows = look_up(signed.select("doc", "digest"), classes, "digest", "left")
         return materialize(
             rows.selectExpr(
-                "doc",
+                "struct(doc.unnamed, doc.doc_id, doc.content) AS doc",
                 "doc.doc_id",
                 "coalesce(first, doc).doc_id AS class_id",
                 *["coalesce(n_links, 0) AS n_links"] * count_links,
@@ -90,18 +99,14 @@ def similarity_join(
         )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, forest: Forest = Forest(), originals: DataFrame | None = None, **options
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), **options) -> DataFrame:
     """One row of each class of ``similarity_join``: the first document, once even if its row is repeated.
 
-    Deleting repeated lines takes from a near copy just what made it one. So if ``originals`` has a single row under a
-    row's id, and that has all of the row's lines, the row is compared by that text. Any other is compared by its own.
+    With ``originals``, a row has to be the first in both of its classes.
     """
-    with workspace(docs.sparkSession) as scratch:
-        compared, key = (docs, None) if originals is None else (_uncut(docs, originals, scratch), F.col("doc"))
-        classes = similarity_join(compared, forest, count_links=False, key=key, **options)
-    verdicts = classes.groupBy("doc", "is_first").count()
+    searches = 1 if options.get("originals") is None else 2
+    verdicts = similarity_join(docs, forest, count_links=False, **options).groupBy("doc")
+    verdicts = verdicts.agg(F.expr("bool_and(is_first) AS is_first"), F.expr(f"count(*) DIV {searches} AS count"))
     affected = materialize(verdicts.where("NOT is_first OR count > 1").drop("count"))
     rows, repeated = docs.select(document_key(), whole_row()), affected.where("is_first")
     kept = join_few(rows, affected, "doc", "left_anti")
@@ -110,13 +115,15 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _uncut(docs: DataFrame, originals: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each row's own ``doc``, with the ``text`` of its original if it has one."""
+def _cut_and_uncut(docs: DataFrame, originals: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each row twice. Its uncut text is the one original under its id if that has all of its lines, or else its own."""
     ambiguous = scratch.store(originals.groupBy("doc_id").count().where("count > 1"))
     earlier = untouched_by(originals.selectExpr("doc_id", "text AS original"), ambiguous, ["doc_id"])
-    paired = look_up(docs.select("doc_id", document_key(), "text"), earlier, "doc_id", "left")
+    paired = look_up(docs.select("doc_id", "text"), earlier, "doc_id", "left")
     was_cut = r"size(array_except(split(text, '\n'), split(original || '\n', '\n'))) = 0 AND text <> ''"
-    return scratch.store(paired.selectExpr("doc", f"if({was_cut}, original, text) AS text"))
+    own, uncut = (document_key().withField("uncut", F.lit(flag)).alias("doc") for flag in (False, True))
+    restored = scratch.store(paired.select(uncut, F.expr(f"if({was_cut}, original, text) AS text")))
+    return docs.select(own, "text").union(restored)
 
 
 def shortest_prefix(forest: Forest, target_recall: float) -> int:

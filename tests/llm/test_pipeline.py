@@ -56,9 +56,11 @@ def test_a_near_copy_goes_although_line_dedup_has_cut_what_it_shared(spark, tmp_
     original = prose(0, 600, line_words=40)
     changed = "\n".join(line + " x" * (number % 2) for number, line in enumerate(original.split("\n")))
     rows = [(1, original), (2, changed), (3, prose(1, 100)), (4, prose(1, 99)), (5, original)]
+    # These two are near copies only once the passage that one of them shares with document 1 is cut.
+    rows += [(6, prose(3, 100)), (7, f"{prose(3, 100, line_words=7)}\n{original}")]
     pq.write_table(document_table(rows), tmp_path / "documents.parquet")
     # Document 3 went in an earlier stage, and document 5 is not the one that the folder has under its id.
-    docs = documents(spark, [*rows[:2], rows[3], (5, prose(2, 100))]).drop("n_chars")
+    docs = documents(spark, [*rows[:2], rows[3], (5, prose(2, 100)), *rows[5:]]).drop("n_chars")
     cut = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
     assert len(by_id(cut)[2]["text"]) < len(changed) / 2
-    assert set(by_id(corpus_pipeline.remove_near_duplicates(spark, cut, str(tmp_path)))) == {1, 4, 5}
+    assert set(by_id(corpus_pipeline.remove_near_duplicates(spark, cut, str(tmp_path)))) == {1, 4, 5, 6}
