@@ -43,26 +43,37 @@ def first_matching_rule(rules: Sequence[Rule]) -> Column:
 
 
 def learn_decision_list(
-    features: pd.DataFrame, positive: np.ndarray, *, min_precision: float = 0.8, min_support: int = 2, seed: int = 0
+    features: pd.DataFrame,
+    positive: np.ndarray,
+    *,
+    min_precision: float = 0.8,
+    min_support: int = 2,
+    max_failures: int = 8,
+    seed: int = 0,
 ) -> list[Rule]:
     """Rules that pick out the ``positive`` examples, in the order in which they apply.
 
-    Learning stops at the first rule that covers fewer than ``min_support`` of the remaining positives, or that is
-    less precise than ``min_precision`` on the examples it was not grown on. It needs examples of both kinds.
+    A rule fails if it covers fewer than ``min_support`` of the remaining positives, or is less precise than
+    ``min_precision`` on the examples it was not grown on. The region that led to it is then set aside: later rules are
+    not grown there, but are still judged there. Learning ends after ``max_failures``. It needs examples of both kinds.
     """
     random = np.random.default_rng(seed)
-    rules = []
-    while positive.any() and not positive.all():
+    rules, failures, aside = [], 0, np.zeros(len(positive), bool)
+    while failures < max_failures:
         held_back = _third_of_each_class(positive, random)
-        grown = _grow(features[~held_back], positive[~held_back])
+        growing, testing = ~held_back & ~aside, held_back & ~aside
+        grown = _grow(features[growing], positive[growing])
         if not grown:
             break
         rule, worth = _prune(grown, features[held_back], positive[held_back], min_precision)
         covered = _covers(rule, features)
-        if worth < 0 or positive[covered].sum() < min_support:
-            break
-        rules.append(rule)
-        features, positive = features[~covered], positive[~covered]
+        # Every further attempt is another chance to fit noise, so after a failure only unseen examples give support.
+        if worth >= 0 and positive[covered & held_back if failures else covered].sum() >= min_support:
+            rules.append(rule)
+            features, positive, aside = features[~covered], positive[~covered], aside[~covered]
+        else:
+            region, _ = _prune(grown, features[testing], positive[testing], positive[~aside].mean())
+            failures, aside = failures + 1, aside | _covers(region, features)
     return rules
 
 
@@ -80,7 +91,7 @@ def _covers(rule: Rule, features: pd.DataFrame) -> np.ndarray:
 def _grow(features: pd.DataFrame, positive: np.ndarray) -> Rule:
     """Add the most informative condition until only positives are covered or nothing helps."""
     rule = ()
-    while not positive.all():
+    while positive.any() and not positive.all():
         splits = [split for name in features for split in _best_splits(name, features[name].to_numpy(), positive)]
         gain, _, condition = max(splits, default=(0, 0, None))
         if gain <= 0:

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 
 from formflow.llm.decision_lists import Condition, first_matching_rule, learn_decision_list
 from formflow.llm.documents import bounded_sample
@@ -43,6 +44,21 @@ def test_conjunctions_are_recovered_and_noise_is_pruned(spark):
     assert unseen.where(first_matching_rule(rules).isNotNull() != unseen.truth).count() <= 20
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_pure_rule_is_found_beside_a_large_mixed_region(seed):
+    chance = np.random.default_rng(seed)
+    features = pd.DataFrame(chance.random((12000, 4)), columns=list("abcd"))
+    mixed, pure = (features.a > 0.6).to_numpy(), ((features.a <= 0.5) & (features.c > 0.93)).to_numpy()
+    bad = pure | mixed & (chance.random(len(features)) < 0.6)
+    rejected = np.zeros(len(features), bool)
+    for rule in learn_decision_list(features[:6000], bad[:6000], seed=seed):
+        rejected |= np.all([condition.holds(features[condition.feature]) for condition in rule], axis=0)
+
+    unseen = features.index >= 6000
+    assert rejected[unseen & pure].mean() >= 0.9
+    assert rejected[unseen & ~pure & ~mixed].mean() <= 0.02
+
+
 def test_of_two_perfect_conditions_the_one_further_from_the_negatives_wins():
     features = pd.DataFrame({"far": [0, 0, 0, 0, 0, 0, 1, 1, 90], "near": [1, 2, 3, 4, 5, 6, 20, 20, 20]})
     assert learn_decision_list(features, np.arange(9) > 5) == [(Condition("far", True, 0.5),)]
