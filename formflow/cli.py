@@ -37,7 +37,7 @@ from formflow.reports import balance, gas, grid_levels, operations, switching, u
 from formflow.session import build_session
 from formflow.sources import csv_files, staging, user_exports, workbooks
 from formflow.sources.inbox import scan_inbox
-from formflow.sources.tables import read_table, read_tables
+from formflow.sources.tables import read_staging, read_tables
 from formflow.storage import filesystem
 from formflow.storage.database import Database
 from formflow.storage.partitions import listed_rows
@@ -253,7 +253,8 @@ def take_over(spark: SparkSession, database_table: str, warehouse: str, table: s
 
 def export_staging(spark: SparkSession, warehouse: str, folder: str) -> None:
     """Write the staging table to a new folder as tab-separated text."""
-    print(exchange.export_staging(read_table(spark, warehouse, "staged_sheets"), folder))
+    [staged] = read_staging(spark, warehouse)
+    print(exchange.export_staging(staged.whole(), folder))
 
 
 def upkeep(spark: SparkSession, task: str, warehouse: str) -> None:

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formflow.operators.figures import FIGURE, LINE, SERIES, count_of_months, file_operators, reported
-from formflow.operators.forms import BALANCE, facts_dated_by_title
+from formflow.operators.forms import BALANCE, facts_dated_by_title, with_form_cells
 from formflow.operators.joins import look_up
 from formflow.operators.layouts import Layouts
 from formflow.reports.balance import read_balance_lines
 from formflow.schemas import GAS_DELIVERY
 from formflow.sources.staging import registered_sheets
-from formflow.sources.tables import read_tables
+from formflow.sources.tables import read_staging
 from formflow.storage.scratch import materialize
 
 MIN_FIGURES = 12
@@ -128,8 +128,10 @@ def judge_facts(facts: DataFrame, history: DataFrame, factor: float = EXCESS_FAC
 
 def incoming_plausibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each staged balance value with its operator's usual ones, so that errors can be queried in time."""
-    staged, registry, ranges = read_tables(spark, data_dir, "staged_sheets", "file_registry", "form_layouts")
-    facts = facts_dated_by_title(registered_sheets(staged, registry, BALANCE.sheet_name), Layouts(ranges))
+    staging, registry, ranges = read_staging(spark, data_dir, "file_registry", "form_layouts")
+    sheets, layouts = registered_sheets(staging.rows, registry, BALANCE.sheet_name), Layouts(ranges)
+    sheets = sheets if staging.items is None else with_form_cells(sheets, staging.items, layouts)
+    facts = facts_dated_by_title(sheets, layouts)
     return judge_facts(facts.join(file_operators(registry), "file_data_id"), read_balance_lines(spark, data_dir))
 
 

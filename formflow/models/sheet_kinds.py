@@ -18,7 +18,7 @@ from formflow.operators.forms import FORMS, MONTHLY_SHEETS
 from formflow.operators.joins import look_up
 from formflow.schemas import ELECTRICITY, GAS, UNKNOWN
 from formflow.sources.staging import registered_sheets, with_cells
-from formflow.sources.tables import read_tables
+from formflow.sources.tables import read_staging
 from formflow.storage.scratch import materialize
 
 OTHER_KIND = "other"
@@ -39,16 +39,35 @@ _TOKENS = r"""array_distinct(array_append(flatten(transform(map_entries(texts),
 ))), 'sheet')) AS tokens"""
 
 
-def labelled_examples(sheets: DataFrame, label: Column) -> DataFrame:
-    """The sound sheets with their ``label`` (null if unknown), ``data_split`` and ``tokens``, stored for reuse."""
-    texts = F.transform_values("cells", lambda _, cell: cell_text(cell))
-    examples = with_cells(sheets).withColumns({"label": label, "texts": texts})
-    return materialize(examples.selectExpr("staged_id", "file_id", "sheet_name", "energy", "label", _SPLIT, _TOKENS))
+def labelled_examples(sheets: DataFrame, label: Column, large_cells: DataFrame | None = None) -> DataFrame:
+    """The sound sheets with their ``label`` (null if unknown), ``data_split``, ``tokens`` and ``token_count``, stored.
+
+    The row of a large sheet has only the count. Its tokens follow in rows of their own, which have none.
+    """
+    sheets = sheets.withColumn("label", label).selectExpr("*", _SPLIT)
+    about = ["staged_id", "file_id", "sheet_name", "energy", "label", "data_split"]
+    texts = with_cells(sheets).withColumn("texts", F.transform_values("cells", lambda _, cell: cell_text(cell)))
+    examples = materialize(texts.selectExpr(*about, _TOKENS)).withColumn("token_count", F.size("tokens"))
+    if large_cells is None:
+        return examples
+    large = materialize(sheets.where("json_data IS NULL").select(*about))
+    return examples.unionByName(look_up(_token_rows(large_cells).hint("merge"), large, "staged_id"))
+
+
+def _token_rows(cells: DataFrame) -> DataFrame:
+    per_cell = cells.withColumn("texts", F.create_map("address", cell_text("cell"))).selectExpr("staged_id", _TOKENS)
+    tokens = materialize(per_cell.selectExpr("staged_id", "explode(tokens) AS token").distinct())
+    counts = tokens.groupBy("staged_id").agg(F.expr("count(*) AS token_count"))
+    return counts.unionByName(tokens.selectExpr("staged_id", "array(token) AS tokens"), allowMissingColumns=True)
+
+
+def _one_per_sheet(examples: DataFrame) -> DataFrame:
+    return examples.where("token_count IS NOT NULL").drop("tokens")
 
 
 def taught_labels(examples: DataFrame) -> dict[str, int]:
     """The labels of the training examples in sorted order, each with its number of sheets."""
-    return dict(sorted(examples.where("data_split = 'train'").groupBy("label").count().collect()))
+    return dict(sorted(_one_per_sheet(examples).where("data_split = 'train'").groupBy("label").count().collect()))
 
 
 def with_probabilities(examples: DataFrame, sheet_counts: Mapping[str, int], min_sheets: float = 1) -> DataFrame:
@@ -72,16 +91,18 @@ def with_probabilities(examples: DataFrame, sheet_counts: Mapping[str, int], min
     # A sheet's tokens are far from independent. Damping by their number keeps doubt visible.
     odds = "transform(scores, score -> exp((score - array_max(scores)) / sqrt(token_count))) AS odds"
     shares = "transform(odds, odd -> odd / aggregate(odds, 0D, (total, next) -> total + next)) AS probabilities"
-    described = examples.selectExpr("* EXCEPT (tokens)", "size(tokens) AS token_count")
+    described = _one_per_sheet(examples)
     return described.join(scored, "staged_id").selectExpr("*", odds).selectExpr(*described.columns, shares)
 
 
-def predict_energies(sheets: DataFrame, caption_share: float = CAPTION_SHARE) -> DataFrame:
+def predict_energies(
+    sheets: DataFrame, caption_share: float = CAPTION_SHARE, large_cells: DataFrame | None = None
+) -> DataFrame:
     """Each file's ``gas_probability``: the mean over its sheets, or the share of gas if only one energy was taught.
 
     A token counts as part of a template if as many sheets have it as ``caption_share`` of those of the rarer energy.
     """
-    examples = labelled_examples(sheets, F.expr(f"nullif(energy, '{UNKNOWN}')"))
+    examples = labelled_examples(sheets, F.expr(f"nullif(energy, '{UNKNOWN}')"), large_cells)
     sheet_counts = taught_labels(examples)
     labels = list(sheet_counts)
     if len(labels) > 1:
@@ -99,15 +120,16 @@ def predict_energies(sheets: DataFrame, caption_share: float = CAPTION_SHARE) ->
 
 def classify_unknown_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell gas from electricity returns by their monthly forms, and propose an energy where the name gives none."""
-    staged, registry = read_tables(spark, data_dir, "staged_sheets", "file_registry")
-    return predict_energies(registered_sheets(staged, registry, *MONTHLY_SHEETS))
+    staging, registry = read_staging(spark, data_dir, "file_registry")
+    sheets = registered_sheets(staging.rows, registry, *MONTHLY_SHEETS)
+    return predict_energies(sheets, large_cells=staging.large_cells())
 
 
-def predict_forms(sheets: DataFrame) -> DataFrame:
+def predict_forms(sheets: DataFrame, large_cells: DataFrame | None = None) -> DataFrame:
     """Each sound sheet's most likely kind, learned from the sheets whose tabs have their usual names."""
     kinds = {form.sheet_name: form.target for form in FORMS} | dict.fromkeys(OTHER_SHEETS, OTHER_KIND)
     known = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    examples = labelled_examples(sheets, F.try_element_at(known, "sheet_name"))
+    examples = labelled_examples(sheets, F.try_element_at(known, "sheet_name"), large_cells)
     sheet_counts = taught_labels(examples)
     labels = list(sheet_counts)
     if len(labels) > 1:
@@ -127,4 +149,5 @@ def predict_forms(sheets: DataFrame) -> DataFrame:
 
 def recognise_renamed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover forms that the transforms skip because their tab was renamed."""
-    return predict_forms(registered_sheets(*read_tables(spark, data_dir, "staged_sheets", "file_registry")))
+    staging, registry = read_staging(spark, data_dir, "file_registry")
+    return predict_forms(registered_sheets(staging.rows, registry), staging.large_cells())

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from formflow.schemas import TABLES
 from formflow.sources.staging import named_sheets, with_files
-from formflow.sources.tables import read_table, read_tables
+from formflow.sources.tables import read_staging, read_tables
 from formflow.storage.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,8 @@ def read_staging_export(spark: SparkSession, folder: str) -> DataFrame:
 def staging_export_reload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the staging table and return it as loaded back, to prove that the export loses nothing."""
     folder = folder or fresh_folder(spark, "staging-export")
-    export_staging(read_table(spark, data_dir, "staged_sheets"), folder)
+    [staging] = read_staging(spark, data_dir)
+    export_staging(staging.whole(), folder)
     return read_staging_export(spark, folder)
 
 

@@ -11,7 +11,7 @@ from formflow.functions import payloads
 from formflow.functions.numbers import finite_or_null
 from formflow.operators.forms import GRID_LEVEL, MONTHLY_FORMS, ROW_COLUMNS, Form, per_target
 from formflow.sources.staging import named_sheets, with_files
-from formflow.sources.tables import read_staging
+from formflow.sources.tables import staging_of
 from formflow.storage.warehouse import Warehouse
 
 
@@ -55,7 +55,7 @@ def upload_history(warehouse: Warehouse) -> DataFrame:
     cells = F.map_values(payloads.sheet_cells("json_data"))
     numbers = F.transform(F.filter(cells, lambda cell: payloads.cell_type(cell) == "number"), payloads.cell_number)
     sheet_sum = F.aggregate(numbers, F.expr("double(NULL)"), lambda total, number: F.coalesce(total + number, number))
-    staging = read_staging(warehouse, item_by_item=True).groupBy("file_id")
+    staging = staging_of(warehouse).item_by_item().groupBy("file_id")
     staging = staging.agg(F.expr("count(DISTINCT id) AS staged_rows"), F.sum(sheet_sum).alias("number_sum"))
     first_seen = warehouse.read("inbox_index").groupBy("file_path", "hash").agg(F.expr("min(poll_no) AS poll_no"))
     uploads = first_seen.join(warehouse.read("intake_log").drop("staged_rows"), ["file_path", "hash"])
@@ -71,7 +71,7 @@ def staged_workbooks(warehouse: Warehouse) -> DataFrame:
     )
     types = F.transform(F.map_values(payloads.sheet_cells("json_data")), payloads.cell_type)
     return (
-        named_sheets(read_staging(warehouse))
+        named_sheets(staging_of(warehouse).whole())
         .join(with_files(tabs, uploaded_files(warehouse)), "staged_id")
         .withColumn("types", types)
         .selectExpr(
@@ -87,7 +87,7 @@ def staged_workbooks(warehouse: Warehouse) -> DataFrame:
 
 def staged_csv_files(warehouse: Warehouse) -> DataFrame:
     """The staged payloads of uploaded CSV files, with their records, columns and null fields counted."""
-    rows = with_files(read_staging(warehouse).where("sheet_name IS NULL"), uploaded_files(warehouse))
+    rows = with_files(staging_of(warehouse).whole().where("sheet_name IS NULL"), uploaded_files(warehouse))
     return rows.withColumn("records", payloads.csv_payload_records("json_data")).selectExpr(
         "file_path",
         "sheet_name",

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from formflow.functions.addresses import address_column, address_row
 from formflow.functions.dates import MONTH_NAMES
 from formflow.functions.payloads import cell_text, cell_type
+from formflow.operators.joins import look_up
 from formflow.schemas import UNKNOWN
+from formflow.sources.large_payloads import Staging
 from formflow.sources.staging import csv_payloads, explode_cells, named_sheets, registered_sheets, with_cells
-from formflow.sources.tables import read_table, read_tables
+from formflow.sources.tables import read_staging
 from formflow.storage.scratch import materialize
 
 # Sketches of 2 ** 13 buckets are off by about 1%, and stay tiny while a cell has few values.
@@ -33,33 +35,19 @@ def cell_profile(sheets: DataFrame) -> DataFrame:
 
 def cell_profile_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every cell position, to tell fixed captions from input fields."""
-    return cell_profile(named_sheets(read_table(spark, data_dir, "staged_sheets")))
+    [staging] = read_staging(spark, data_dir)
+    return cell_profile(named_sheets(staging.item_by_item()))
 
 
-def propose_layouts(sheets: DataFrame) -> DataFrame:
+def propose_layouts(sheets: DataFrame, large_cells: DataFrame | None = None) -> DataFrame:
     """Per sheet name and energy: where January usually is, and the rows below that a tenth of those sheets fill.
 
     Each sheet is measured against its own anchor while it is parsed, so one pass over the payloads is enough.
     """
-
-    def position(address: Column) -> Column:
-        return F.struct(address_row(address).alias("heading_row"), address_column(address).alias("first_col"))
-
-    def fills_month(address: Column, cell: Column) -> Column:
-        below = address_row(address) > F.col("anchor.heading_row")
-        within_year = (address_column(address) - F.col("anchor.first_col")).isin(*range(12))
-        return below & within_year & (cell_type(cell) == "number")
-
-    januaries = F.map_keys(F.map_filter("cells", lambda _, cell: cell_text(cell) == MONTH_NAMES[0]))
-    filled_rows = F.array_distinct(F.transform(F.map_keys(F.map_filter("cells", fills_month)), address_row))
+    filled = _filled_rows(sheets)
+    filled = filled if large_cells is None else filled.unionByName(_filled_rows_of_large(sheets, large_cells))
     # Row 0 stands for the sheet itself, so that sheets and rows are counted together.
-    counts = (
-        with_cells(sheets)
-        .withColumn("anchor", F.explode(F.slice(F.sort_array(F.transform(januaries, position)), 1, 1)))
-        .withColumn("row_no", F.explode(F.array_append(filled_rows, 0)))
-        .groupBy("sheet_name", "energy", "anchor", "row_no")
-        .agg(F.expr("count(*) AS filled_sheets"))
-    )
+    counts = filled.groupBy("sheet_name", "energy", "anchor", "row_no").agg(F.expr("count(*) AS filled_sheets"))
     usual = "min(if(row_no = 0, struct(-filled_sheets AS rarity, anchor), NULL)) OVER (PARTITION BY sheet_name, energy)"
     return (
         counts.withColumn("usual", F.expr(usual))
@@ -71,20 +59,20 @@ def propose_layouts(sheets: DataFrame) -> DataFrame:
 
 def infer_form_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the layout of monthly forms from the sheets that gas and electricity operators have filed."""
-    sheets = registered_sheets(*read_tables(spark, data_dir, "staged_sheets", "file_registry"))
-    return propose_layouts(sheets.where(f"energy <> '{UNKNOWN}'"))
+    staging, registry = read_staging(spark, data_dir, "file_registry")
+    sheets = registered_sheets(staging.rows, registry).where(f"energy <> '{UNKNOWN}'")
+    return propose_layouts(sheets, staging.large_cells())
 
 
-def header_catalogue(staged: DataFrame) -> DataFrame:
+def header_catalogue(staging: Staging) -> DataFrame:
     """One row per distinct set of columns, with what it lacks and adds against the most common set."""
     headers = materialize(
-        csv_payloads(staged)
-        .where("size(records) > 0")
-        .groupBy(F.expr("sort_array(map_keys(get(records, 0))) AS header"))
+        _csv_shapes(staging)
+        .groupBy("header")
         .agg(
             F.expr("min(staged_id) AS first_staged_id"),
             F.expr("count(*) AS payload_count"),
-            F.expr("sum(size(records)) AS record_count"),
+            F.expr("sum(record_count) AS record_count"),
         )
     )
     usual = headers.selectExpr("min_by(header, struct(-payload_count, first_staged_id))").scalar()
@@ -100,4 +88,52 @@ def header_catalogue(staged: DataFrame) -> DataFrame:
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the column sets of the staged CSV files."""
-    return header_catalogue(read_table(spark, data_dir, "staged_sheets"))
+    return header_catalogue(*read_staging(spark, data_dir))
+
+
+def _position(address: Column) -> Column:
+    return F.struct(address_row(address).alias("heading_row"), address_column(address).alias("first_col"))
+
+
+def _is_january(cell: Column) -> Column:
+    return cell_text(cell) == MONTH_NAMES[0]
+
+
+def _below_months(address: Column) -> Column:
+    within_year = (address_column(address) - F.col("anchor.first_col")).isin(*range(12))
+    return (address_row(address) > F.col("anchor.heading_row")) & within_year
+
+
+def _filled_rows(sheets: DataFrame) -> DataFrame:
+    """The ``anchor`` of each sheet with a payload, once for every ``row_no`` that it fills and once for row 0."""
+    januaries = F.map_keys(F.map_filter("cells", lambda _, cell: _is_january(cell)))
+    figures = F.map_filter("cells", lambda address, cell: _below_months(address) & (cell_type(cell) == "number"))
+    filled_rows = F.array_distinct(F.transform(F.map_keys(figures), address_row))
+    return (
+        with_cells(sheets)
+        .withColumn("anchor", F.explode(F.slice(F.sort_array(F.transform(januaries, _position)), 1, 1)))
+        .select("sheet_name", "energy", "anchor", F.explode(F.array_append(filled_rows, 0)).alias("row_no"))
+    )
+
+
+def _filled_rows_of_large(sheets: DataFrame, cells: DataFrame) -> DataFrame:
+    """The same for sheets that are staged cell by cell. Only addresses are shuffled."""
+    address, januaries = F.col("address"), cells.where(_is_january(F.col("cell")))
+    anchors = januaries.groupBy("staged_id").agg(F.min(_position(address)).alias("anchor"))
+    anchors = materialize(anchors.join(sheets.select("staged_id", "sheet_name", "energy"), "staged_id"))
+    numbers = cells.where(cell_type("cell") == "number").drop("cell").hint("merge")
+    figures = look_up(numbers, anchors, "staged_id").where(_below_months(address))
+    filled = figures.select(*anchors.columns, address_row(address).alias("row_no")).distinct()
+    return filled.union(anchors.withColumn("row_no", F.lit(0))).drop("staged_id")
+
+
+def _csv_shapes(staging: Staging) -> DataFrame:
+    """The ``header`` and ``record_count`` of each staged CSV file that has a record."""
+    shapes = csv_payloads(staging.rows).where("size(records) > 0").selectExpr(
+        "staged_id", "get(records, 0) AS first_record", "size(records) AS record_count"
+    )
+    if staging.items is not None:
+        first_record = F.from_json(F.min_by("json_value", "row_no"), "map<string,string>")
+        large = staging.items.where("address IS NULL").groupBy("staged_id").agg(first_record, F.count("*"))
+        shapes = shapes.union(large.join(staging.rows.selectExpr("id AS staged_id"), "staged_id", "left_semi"))
+    return shapes.selectExpr("staged_id", "sort_array(map_keys(first_record)) AS header", "record_count")

@@ -9,19 +9,23 @@ from formflow.functions.files import operator_code
 from formflow.functions.payloads import comparable_cells, is_sound
 from formflow.operators.components import connected_components, edges_from_shared_values
 from formflow.operators.forms import COMPANY_CELL, MONTHLY_SHEETS, REGISTRATION_CELL
-from formflow.operators.joins import look_up
+from formflow.operators.joins import broadcast_if_small, look_up
 from formflow.operators.ordering import with_predecessor
 from formflow.schemas import SUCCESS
+from formflow.sources.large_payloads import Staging
 from formflow.sources.staging import named_sheets, with_cell_texts, with_files
-from formflow.sources.tables import read_table, read_tables
+from formflow.sources.tables import read_staging, read_table
 from formflow.storage.scratch import materialize
 
+_PAIR = ["file_id", "sheet_name", "previous_file_id"]
+
 
 def content_fingerprints(sheets: DataFrame) -> DataFrame:
     """A 128-bit ``fingerprint`` of each file's set of cells, for the files whose sheets are all sound.
 
     It is the XOR of the cells' hashes, so neither the order of tabs nor of keys matters. A sheet is folded
-    where it is parsed. Only a sheet that was staged more than once sends its cells' hashes to be made distinct.
+    where it is parsed. Only a sheet that comes in several rows, because it is large or was staged twice, sends its
+    cells' hashes to be made distinct.
     """
     tab = ["file_id", "sheet_name"]
     restaged = sheets.groupBy(*tab).agg(F.expr("count(*) > 1 AS restaged")).where("restaged")
@@ -60,16 +64,18 @@ def repeated_workbooks(staged: DataFrame, registry: DataFrame) -> DataFrame:
 
 def resaved_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find workbooks that repeat an earlier one cell for cell, including resaved ones that the byte hash misses."""
-    return repeated_workbooks(*read_tables(spark, data_dir, "staged_sheets", "file_registry"))
+    staging, registry = read_staging(spark, data_dir, "file_registry")
+    return repeated_workbooks(staging.item_by_item(), registry)
 
 
-def changed_cells(staged: DataFrame, registry: DataFrame) -> DataFrame:
+def changed_cells(staging: Staging, registry: DataFrame) -> DataFrame:
     """The cells in which a sheet differs from the same sheet in the previous file of the same name.
 
-    Sheets are paired by their ids alone. Each pair then meets in one row, so no cell is ever shuffled.
+    Sheets are paired by their ids alone. Each pair then meets in one row, so no cell is shuffled,
+    unless one of the two is large.
     """
-    sheets = named_sheets(staged)
-    latest = sheets.where(is_sound("json_data")).groupBy("file_id", "sheet_name").agg(F.expr("max(staged_id) AS id"))
+    sheets, sound = named_sheets(staging.rows), named_sheets(staging.cut_to(F.lit(False))).where(is_sound("json_data"))
+    latest = sound.groupBy("file_id", "sheet_name").agg(F.expr("max(staged_id) AS id"))
     named = latest.join(registry.selectExpr("id AS file_id", "file_name"), "file_id")
     pairs = with_predecessor(named, ["file_name", "sheet_name"], ["file_id"]).selectExpr(
         "file_id", "sheet_name", "previous.file_id AS previous_file_id", "id AS new_id", "previous.id AS old_id"
@@ -82,7 +88,9 @@ def changed_cells(staged: DataFrame, registry: DataFrame) -> DataFrame:
         comparable_cells("new_json"),
         lambda _, old, new: F.struct(old.alias("old"), new.alias("new")),
     )
-    cells = pairs.where("old_json <> new_json").select("*", F.explode(side_by_side).alias("address", "cell"))
+    cells = pairs.where("old_json <> new_json").select(*_PAIR, F.explode(side_by_side).alias("address", "cell"))
+    if staging.items is not None:
+        cells = cells.unionByName(_met_by_address(staging, pairs.where("old_json IS NULL OR new_json IS NULL")))
     return cells.where("NOT cell.old <=> cell.new").selectExpr(
         "file_id",
         "sheet_name",
@@ -98,9 +106,20 @@ def changed_cells(staged: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _met_by_address(staging: Staging, pairs: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` value of each ``cell`` of some pairs. Their addresses spread one pair over all tasks."""
+    sides = pairs.selectExpr(*_PAIR, "stack(2, 'old', old_id, 'new', new_id) AS (side, id)")
+    payloads = staging.item_by_item().select("id", "json_data").hint("merge")
+    cells = payloads.join(broadcast_if_small(materialize(sides)), "id").select(
+        *_PAIR, "side", F.explode(comparable_cells("json_data")).alias("address", "cell")
+    )
+    versions = (F.expr(f"max(if(side = '{side}', cell, NULL)) AS {side}") for side in ("old", "new"))
+    return cells.groupBy(*_PAIR, "address").agg(F.struct(*versions).alias("cell"))
+
+
 def resubmission_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which cells were added, removed or changed when a return was filed again under the same name."""
-    return changed_cells(*read_tables(spark, data_dir, "staged_sheets", "file_registry"))
+    return changed_cells(*read_staging(spark, data_dir, "file_registry"))
 
 
 def file_families(registry: DataFrame) -> DataFrame:
@@ -147,4 +166,5 @@ def company_identities(staged: DataFrame, registry: DataFrame) -> DataFrame:
 
 def operator_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out which operator codes belong to one company, from the heads of their returns."""
-    return company_identities(*read_tables(spark, data_dir, "staged_sheets", "file_registry"))
+    staging, registry = read_staging(spark, data_dir, "file_registry")
+    return company_identities(staging.cut_to(F.col("address").isin(REGISTRATION_CELL, COMPANY_CELL)), registry)

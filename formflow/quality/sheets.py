@@ -23,16 +23,18 @@ from formflow.operators.joins import broadcast_if_small, look_up
 from formflow.operators.layouts import VARIANT, Layouts, with_variant
 from formflow.schemas import UNKNOWN
 from formflow.sources.staging import named_sheets, registered_sheets, with_cell_texts, with_cells
-from formflow.sources.tables import read_table, read_tables
+from formflow.sources.tables import read_staging, read_table
 from formflow.storage.scratch import materialize
 
 JANUARY_HEADINGS = ("jänner", "januar")
 
+_COLUMN_A = "^A[0-9]"
+
 
 def read_monthly_forms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layouts]:
-    """The staged monthly forms of registered files, and their layouts."""
-    staged, registry, ranges = read_tables(spark, data_dir, "staged_sheets", "file_registry", "form_layouts")
-    return registered_sheets(staged, registry, *MONTHLY_SHEETS), Layouts(ranges)
+    """The staged monthly forms of registered files, large ones cell by cell, and their layouts."""
+    staging, registry, ranges = read_staging(spark, data_dir, "file_registry", "form_layouts")
+    return registered_sheets(staging.item_by_item(), registry, *MONTHLY_SHEETS), Layouts(ranges)
 
 
 def with_routes(staged: DataFrame) -> DataFrame:
@@ -66,7 +68,9 @@ def form_headers(sheets: DataFrame) -> DataFrame:
 
 def return_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the head of every monthly form, and flag the returns that the constant load year would misdate."""
-    return form_headers(named_sheets(read_table(spark, data_dir, "staged_sheets"), *MONTHLY_SHEETS))
+    [staging] = read_staging(spark, data_dir)
+    heads = staging.cut_to(F.col("address").isin(REGISTRATION_CELL, TITLE_CELL, COMPANY_CELL))
+    return form_headers(named_sheets(heads, *MONTHLY_SHEETS))
 
 
 def heading_verdicts(sheets: DataFrame, layouts: Layouts) -> DataFrame:
@@ -93,18 +97,26 @@ def heading_verdicts(sheets: DataFrame, layouts: Layouts) -> DataFrame:
 
 def layout_mismatch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect monthly forms whose months would be read from the wrong columns."""
-    return heading_verdicts(*read_monthly_forms(spark, data_dir))
+    staging, registry, ranges = read_staging(spark, data_dir, "file_registry", "form_layouts")
+    headings = staging.cut_to(address_row("address") == MONTH_HEADING_ROW)
+    return heading_verdicts(registered_sheets(headings, registry, *MONTHLY_SHEETS), Layouts(ranges))
+
 
+def drifted_labels(sheets: DataFrame, layouts: Layouts, large_cells: DataFrame | None = None) -> DataFrame:
+    """The keys of one form's sheets whose label in column A is not the one most sheets of that energy have.
 
-def drifted_labels(sheets: DataFrame, layouts: Layouts) -> DataFrame:
-    """The keys of one form's sheets whose label in column A is not the one most sheets of that energy have."""
-    column_a = F.map_entries(F.map_filter("cells", lambda address, _: address.rlike("^A[0-9]")))
+    The payload of a large sheet may be empty. Its labels are looked up in ``large_cells``.
+    """
+    column_a = F.map_entries(F.map_filter("cells", lambda address, _: address.rlike(_COLUMN_A)))
     labels = F.transform(column_a, lambda entry: F.struct(address_row(entry["key"]), cell_text(entry["value"])))
     labelled = materialize(
         with_cells(sheets).select("staged_id", "sheet_name", "energy", F.map_from_entries(labels).alias("labels"))
     )
     found = with_variant(labelled).join(layouts.keys(), VARIANT)
     found = found.selectExpr("*", "try_element_at(labels, row_no) AS found_label")
+    if large_cells is not None:
+        large_labels = _labels_of(large_cells)
+        found = _filled_in(found, large_labels, ["staged_id", "row_no"], "found_label")
     usual = (
         found.where("found_label IS NOT NULL")
         .groupBy("energy", "key_data", "found_label")
@@ -114,7 +126,7 @@ def drifted_labels(sheets: DataFrame, layouts: Layouts) -> DataFrame:
     )
     usual = broadcast_if_small(materialize(usual))
     drifted = look_up(found, usual, ["energy", "key_data"]).where("NOT found_label <=> usual_label")
-    return drifted.selectExpr(
+    drifted = drifted.selectExpr(
         "staged_id",
         "key_data",
         "energy",
@@ -122,9 +134,26 @@ def drifted_labels(sheets: DataFrame, layouts: Layouts) -> DataFrame:
         "usual_label",
         "array_min(map_keys(map_filter(labels, (label_row, label) -> label = usual_label))) AS usual_label_row",
     )
+    if large_cells is None:
+        return drifted
+    per_label = large_labels.groupBy("staged_id", F.expr("found_label AS usual_label"))
+    first_rows = per_label.agg(F.expr("min(row_no) AS usual_label_row"))
+    return _filled_in(drifted, first_rows, ["staged_id", "usual_label"], "usual_label_row")
 
 
 def template_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find balance sheets whose row labels differ from the usual ones, as when someone inserted a row."""
-    sheets, layouts = read_monthly_forms(spark, data_dir)
-    return drifted_labels(sheets.where(f"sheet_name = '{BALANCE.sheet_name}' AND energy <> '{UNKNOWN}'"), layouts)
+    staging, registry, ranges = read_staging(spark, data_dir, "file_registry", "form_layouts")
+    sheets = registered_sheets(staging.cut_to(F.lit(False)), registry, BALANCE.sheet_name)
+    return drifted_labels(sheets.where(f"energy <> '{UNKNOWN}'"), Layouts(ranges), staging.large_cells())
+
+
+def _labels_of(cells: DataFrame) -> DataFrame:
+    row_no, label = address_row("address").alias("row_no"), cell_text("cell").alias("found_label")
+    return cells.where(F.col("address").rlike(_COLUMN_A)).select("staged_id", row_no, label)
+
+
+def _filled_in(rows: DataFrame, values: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Where ``column`` is null, take it from the one row of ``values`` with the same keys."""
+    joined = rows.join(values.withColumnRenamed(column, "filling").hint("merge"), keys, "left")
+    return joined.withColumn(column, F.coalesce(column, "filling")).select(*rows.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formflow.functions.addresses import address_row
 from formflow.functions.dates import month_cell, month_name
 from formflow.functions.payloads import cell_as_number
 from formflow.operators.figures import sums_over_shared_months
@@ -14,7 +15,7 @@ from formflow.operators.ordering import with_median
 from formflow.reports.balance import read_balance_lines
 from formflow.schemas import GAS, GAS_DELIVERY, GAS_LOSSES
 from formflow.sources.staging import registered_sheets, with_cells
-from formflow.sources.tables import read_tables
+from formflow.sources.tables import read_staging
 
 _DELIVERY_ROW = next(entry for entry in STANDARD_RANGES if str(entry.first_key) == GAS_DELIVERY)
 
@@ -34,8 +35,9 @@ def monthly_deliveries(sheets: DataFrame) -> DataFrame:
 
 def gas_delivery_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each gas return's delivery to end consumers with the month's name and the cell it came from."""
-    sheets = registered_sheets(*read_tables(spark, data_dir, "staged_sheets", "file_registry"), BALANCE.sheet_name)
-    return monthly_deliveries(sheets.where(f"energy = '{GAS}'"))
+    staging, registry = read_staging(spark, data_dir, "file_registry")
+    staged = staging.cut_to(address_row("address") == _DELIVERY_ROW.first_row)
+    return monthly_deliveries(registered_sheets(staged, registry, BALANCE.sheet_name).where(f"energy = '{GAS}'"))
 
 
 def loss_ratios(lines: DataFrame) -> DataFrame:

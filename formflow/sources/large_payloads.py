@@ -6,12 +6,50 @@ records, are rows of ``staged_items``, each with its value as JSON text. Jobs ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formflow.functions.payloads import sheet_cells
+
 _ENTRY = """if(address IS NULL, json_value, concat('"', address, '":', json_value))"""
 
 
+@dataclass(frozen=True)
+class Staging:
+    """The staged ``rows``, and the ``items`` of the large ones if there are any.
+
+    A job picks the view that suits its work. Only ``whole`` builds a row that grows with a sheet.
+    """
+
+    rows: DataFrame
+    items: DataFrame | None = None
+
+    def item_by_item(self) -> DataFrame:
+        """The rows, of which a large one is repeated for every item, with a payload of that item alone."""
+        if self.items is None:
+            return self.rows
+        return _completed(self.rows, self.items.selectExpr("staged_id AS id", f"{_ENTRY} AS entries"), "id")
+
+    def cut_to(self, wanted: Column) -> DataFrame:
+        """Each row once. A large sheet has only the few cells whose ``address`` is wanted."""
+        if self.items is None:
+            return self.rows
+        return with_gathered_items(self.rows, self.items.withColumn("json_value", F.when(wanted, F.col("json_value"))))
+
+    def whole(self) -> DataFrame:
+        """Each row once and with all of its payload, for outputs whose format is one payload per sheet."""
+        return self.cut_to(F.lit(True))
+
+    def large_cells(self) -> DataFrame | None:
+        """``staged_id``, ``address`` and ``cell`` of the large sheets, for work that aggregates over a sheet."""
+        if self.items is None:
+            return None
+        cell = F.explode(sheet_cells(F.expr(f"concat('{{', {_ENTRY}, '}}')"))).alias("address", "cell")
+        return self.items.where("address IS NOT NULL").select("staged_id", cell)
+
+
 def with_gathered_items(staged: DataFrame, items: DataFrame, id_column: str = "id") -> DataFrame:
     """Fill each null ``json_data`` with the row's items. Items with a null ``json_value`` are left out."""
     entries = F.expr(f"sort_array(collect_list(if(json_value IS NULL, NULL, struct(row_no, {_ENTRY} AS entry))))")
@@ -19,11 +57,6 @@ def with_gathered_items(staged: DataFrame, items: DataFrame, id_column: str = "i
     return _completed(staged, gathered, id_column)
 
 
-def with_single_items(staged: DataFrame, items: DataFrame) -> DataFrame:
-    """Repeat each large row for every item, as a payload of that item alone. This suits work that goes item by item."""
-    return _completed(staged, items.selectExpr("staged_id AS id", f"{_ENTRY} AS entries"), "id")
-
-
 def _completed(staged: DataFrame, entries: DataFrame, id_column: str) -> DataFrame:
     # Repetitive text is so small on disk that Spark would broadcast gigabytes of it.
     large = entries.hint("merge").join(staged.where("json_data IS NULL"), id_column)

@@ -15,7 +15,6 @@ from formflow.functions import payloads
 from formflow.functions.addresses import address_column, address_row
 from formflow.functions.base import explode_present
 from formflow.sources.tables import read_staging
-from formflow.storage.warehouse import Warehouse
 
 
 def named_sheets(staged: DataFrame, *sheet_names: str) -> DataFrame:
@@ -80,6 +79,7 @@ def csv_payloads(staged: DataFrame) -> DataFrame:
 
 def staged_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cells of the sound staged sheets as one long table that keeps each value's type."""
-    return explode_cells(named_sheets(read_staging(Warehouse(spark, data_dir), item_by_item=True))).select(
+    [staging] = read_staging(spark, data_dir)
+    return explode_cells(named_sheets(staging.item_by_item())).select(
         "staged_id", "file_id", "sheet_name", "address", "row_no", "col_no", "value_type", "number_value", "text_value"
     )

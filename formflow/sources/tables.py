@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formflow.operators.joins import estimated_bytes
-from formflow.sources.large_payloads import with_gathered_items, with_single_items
+from formflow.sources.large_payloads import Staging
 from formflow.storage.warehouse import Warehouse
 
 # Each row of these tables is a whole file or sheet, so parsing takes far longer than reading.
@@ -16,16 +16,21 @@ _SMALLEST_SPLIT = 4 << 20
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Tables of a warehouse, all as of one commit, or of a folder of ``<name>.parquet`` files.
 
-    Every staged row comes with its whole payload, also one that is stored as many items.
+    They come as they are stored, so a job that looks into staged payloads needs ``read_staging``.
     """
     warehouse = Warehouse(spark, data_dir)
-    return [read_staging(warehouse) if name == "staged_sheets" else _spread(warehouse, name) for name in names]
+    return [_spread(warehouse, name) for name in names]
 
 
-def read_staging(warehouse: Warehouse, item_by_item: bool = False) -> DataFrame:
-    """The staged rows with their payloads. With ``item_by_item``, one that is too large for a row comes in many."""
-    staged, complete = _spread(warehouse, "staged_sheets"), with_single_items if item_by_item else with_gathered_items
-    return complete(staged, warehouse.read("staged_items")) if warehouse.holds("staged_items") else staged
+def read_staging(spark: SparkSession, data_dir: str, *names: str) -> tuple[Staging, *tuple[DataFrame, ...]]:
+    """The staged sheets and CSV files of any size, followed by further tables as of the same commit."""
+    warehouse = Warehouse(spark, data_dir)
+    return staging_of(warehouse), *(_spread(warehouse, name) for name in names)
+
+
+def staging_of(warehouse: Warehouse) -> Staging:
+    items = warehouse.read("staged_items") if warehouse.holds("staged_items") else None
+    return Staging(_spread(warehouse, "staged_sheets"), items)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -300,7 +300,3 @@ class Warehouse:
             raise ConcurrentWriteError(f"{self.location} has moved past version {self.version}") from error
         self.version += 1
         self._state = state
-
-
-def _distinct(buckets: DataFrame) -> set[int]:
-    return {bucket for (bucket,) in buckets.distinct().collect()}
