@@ -62,6 +62,9 @@ def _token_rows(cells: DataFrame) -> DataFrame:
 
 
 def _one_per_sheet(examples: DataFrame) -> DataFrame:
+    """Each sheet with its ``token_count``. Examples without that column have all their tokens in one row."""
+    if "token_count" not in examples.columns:
+        examples = examples.withColumn("token_count", F.size("tokens"))
     return examples.where("token_count IS NOT NULL").drop("tokens")
 
 
