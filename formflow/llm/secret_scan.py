@@ -59,7 +59,12 @@ Span = tuple[str, int, int]
 
 
 def find_secrets(
-    docs: DataFrame, vocabulary: str | None = None, *, min_length: int = 20, max_chars_per_token: float = 2.0
+    docs: DataFrame,
+    vocabulary: str | None = None,
+    *,
+    min_length: int = 20,
+    max_chars_per_token: float = 2.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Per row, repeated or not: ``doc_id`` and ``spans`` of (``kind``, ``start``, ``end``), by start and then kind.
 
@@ -69,10 +74,13 @@ def find_secrets(
     only if it has an overlong run of one case that stays 5% below that. Words around a key do not excuse it: each long
     part between separators, and each run of equally long groups, is tested too. Null and empty texts have no spans.
 
+    With ``whole_matches``, an assignment's span starts at its keyword instead.
+
     ``vocabulary`` is a tiktoken rank file, by default the one in the folder ``TOKENIZER_DIR``. It is read here and
     travels with the tasks, so executors need no copy.
     """
-    return docs.select("doc_id", _secret_spans(vocabulary, min_length, max_chars_per_token).alias("spans"))
+    spans = _secret_spans(vocabulary, min_length, max_chars_per_token, whole_matches)
+    return docs.select("doc_id", spans.alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, vocabulary: str | None = None, mask: str = "[SECRET]", **options) -> DataFrame:
@@ -114,7 +122,9 @@ def _looks_like_words(candidate: str) -> bool:
     return in_words >= 0.75 * sum(lengths) and len(_DIGITS_IN_A_WORD.findall(rest)) <= 1
 
 
-def _secret_spans(vocabulary: str | None, min_length: int = 20, max_chars_per_token: float = 2.0) -> Column:
+def _secret_spans(
+    vocabulary: str | None, min_length: int = 20, max_chars_per_token: float = 2.0, whole_matches: bool = False
+) -> Column:
     ranks = _read_vocabulary(vocabulary)
     candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
     anything = "|".join(f"(?:{pattern})" for pattern in [candidate.pattern, *(form for form, _ in FORMS.values())])
@@ -143,15 +153,15 @@ def _secret_spans(vocabulary: str | None, min_length: int = 20, max_chars_per_to
             # Arrow's automaton clears most texts far faster than Python could search them.
             for row in np.flatnonzero(pc.match_substring_regex(texts, anything).fill_null(False)):
                 text = texts[row].as_buffer().to_pybytes().decode(errors="replace")
-                spans[row] = _spans_in(text, candidate, is_random)
+                spans[row] = _spans_in(text, candidate, is_random, whole_matches)
             yield pa.array(spans, _SPANS)
 
     return F.arrow_udf(scan, from_arrow_type(_SPANS))("text")
 
 
-def _spans_in(text: str, candidate: re.Pattern, is_random: Callable[[str], bool]) -> list[Span]:
+def _spans_in(text: str, candidate: re.Pattern, is_random: Callable[[str], bool], whole_matches: bool) -> list[Span]:
     spans = [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, least) in FORMS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= least

@@ -127,9 +127,10 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
     return scores
 
 
-def secrets_by_form(text: str | None) -> list[tuple[str, int, int]]:
+def secrets_by_form(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, fold(text)) if len(match[2]) >= 6]
+    group = 0 if whole_matches else 2
+    spans = [("assign", *match.span(group)) for match in re.finditer(assign, fold(text)) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

@@ -20,13 +20,21 @@ def spans_of(spark, texts: list[str]) -> list[list[tuple]]:
 def test_the_query_reports_known_forms_and_leaves_prose_alone(result_of, corpus_dir):
     found = by_id(result_of(document_secrets, corpus_dir))
     for row in stored_rows(corpus_dir):
-        spans = secrets_by_form(row["text"])
+        spans = secrets_by_form(row["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")}
         digest = hashlib.sha256(listed.encode()).hexdigest()
         assert found[row["doc_id"]] == {"doc_id": row["doc_id"], **counts, "base_sha256": digest, "spans": listed}
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    text = f"\U0001f600 Token = '{'ab' * 12}' passwd=12345 api_key:AKIA{'A' * 16}"
+    pq.write_table(document_table([(1, text)]), tmp_path / "documents.parquet")
+    listed = "assign:2:35,hex:11:35,assign:50:78,access:58:78"
+    [found] = document_secrets(spark, str(tmp_path)).collect()
+    assert tuple(found) == (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_forms_at_their_edges(spark):
     texts = [
         "\U0001f600é API_KEY : 'abc.12' passwd=12345 toKen=abcdefg ſecret=abcdefg",
