@@ -81,6 +81,17 @@ def line_figures(lines: DataFrame) -> DataFrame:
     )
 
 
+def months_per_line(figures: DataFrame) -> DataFrame:
+    """The keys of these figures as one row per line, whose ``months`` has a bit for each figure."""
+    return figures.groupBy(*LINE).agg(F.expr("bit_or(shiftleft(1, int(monat))) AS months"))
+
+
+def figures_among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Unfold only those figures of the lines that some rows of ``months_per_line`` name."""
+    chosen = ", ".join(f"if(getbit(months, {month}) = 1, figures[{month - 1}], NULL)" for month in MONTHS)
+    return line_figures(lines.join(wanted, LINE).withColumn("figures", F.expr(f"array({chosen})")))
+
+
 def current_figures(facts: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per operator, year, month and key, with the winning ``file_data_id`` and ``value_data``."""
     return line_figures(current_lines(facts, registry))

@@ -11,13 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from formflow.functions.files import operator_code
-from formflow.operators.figures import FIGURE, current_figures, latest_lines, line_figures, winning_updates
+from formflow.operators.figures import (
+    FIGURE,
+    current_figures,
+    current_lines,
+    figures_among,
+    latest_lines,
+    line_figures,
+    months_per_line,
+    winning_updates,
+)
 from formflow.operators.forms import BALANCE, Form, facts_dated_by_title
 from formflow.operators.joins import touched_by
 from formflow.plans.transform import INPUT_TABLES, staged_workbook_sheets, stored_layouts
 from formflow.schemas import FAILED
 from formflow.sources.staging import files_of, named_sheets, with_files
 from formflow.storage.scratch import Scratch
+from formflow.storage.sieve import sift
 from formflow.storage.warehouse import Change, Commit, MicroBatch, Warehouse, append, delete, replace, upsert
 
 TABLE = "current_balance"
@@ -34,34 +44,35 @@ def start_from_history(warehouse: Warehouse, forms: Sequence[Form] = (BALANCE,))
     with Scratch(warehouse.spark) as scratch:
         changes = []
         for form in forms:
-            figures = scratch.store(_kept_figures(warehouse.read(form.table), warehouse.read("file_registry")))
-            changes.append(replace(figures_table(form), figures))
+            figures = scratch.store(_kept(current_figures(warehouse.read(form.table), warehouse.read("file_registry"))))
+            changes.append(replace(figures_table(form), figures, bulk=True))
             changes += [replace(SOURCES, _files_behind(figures))] if form == BALANCE else []
         return warehouse.commit(*changes)
 
 
 def figures_without(warehouse: Warehouse, form: Form, outdated: DataFrame, scratch: Scratch) -> list[Change]:
     """Work out again, from their operators' other files, the current figures that came from some stored ``file_id``."""
-    table, is_merged = figures_table(form), form == BALANCE
-    spoiled = touched_by(warehouse.read(table), outdated.toDF("file_data_id"), ["file_data_id"])
-    spoiled, count = scratch.store_counting(spoiled, "true")
+    table, is_merged, outdated_ids = figures_table(form), form == BALANCE, outdated.toDF("file_data_id")
+    spoiled, count = scratch.store_counting(months_per_line(sift(warehouse.read(table), outdated_ids).touched), "true")
     changes = [delete(SOURCES, outdated)] if is_merged else []
     if not count:
         return changes
     files = _live_files(warehouse).join(outdated.toDF("id"), "id", "left_anti")
-    files = files.withColumn("operator_code", operator_code("file_name"))
-    files = scratch.store(touched_by(files, spoiled, ["operator_code"]))
-    facts = warehouse.read(form.table, touching=files.selectExpr("id AS file_data_id"))
-    figures = kept = scratch.store(touched_by(_kept_figures(facts, files), spoiled, FIGURE))
+    files = files.select("id", "file_name", "file_events", operator_code("file_name").alias("operator_code"))
+    operators = scratch.store(spoiled.select("operator_code").distinct())
+    files = scratch.store(touched_by(files, operators, operators.columns))
+    ids = scratch.store(files.selectExpr("id AS file_data_id"))
+    facts = sift(warehouse.read(form.table, touching=ids), ids).touched
+    figures = kept = scratch.store(_kept(figures_among(current_lines(facts, files), spoiled)))
     if is_merged:
         sheets = warehouse.read(SOURCES).drop("energy").dropna()
         merged, count = scratch.store_counting(with_files(sheets, files), "true")
         changes.append(append(SOURCES, _files_behind(kept)))
         if count:
-            staged = touched_by(_staged_figures(warehouse, merged), spoiled, FIGURE)
+            staged = figures_among(_staged_lines(warehouse, merged), spoiled)
             updates = scratch.store(winning_updates(kept, staged))
             figures = kept.join(updates, FIGURE, "left_anti").unionByName(updates)
-    return [*changes, delete(table, spoiled.select(*FIGURE)), append(table, figures)]
+    return [*changes, delete(table, outdated_ids), append(table, figures)]
 
 
 def merge_figures(
@@ -87,7 +98,8 @@ def update_current_balance(warehouse: Warehouse) -> Commit:
     unmerged = sheets.select("file_id", "staged_id", "energy").join(warehouse.read(SOURCES), "staged_id", "left_anti")
     with Scratch(warehouse.spark) as scratch:
         unmerged = scratch.store(unmerged)
-        return merge_figures(warehouse, TABLE, _staged_figures(warehouse, unmerged), append(SOURCES, unmerged))
+        updates = line_figures(_staged_lines(warehouse, unmerged))
+        return merge_figures(warehouse, TABLE, updates, append(SOURCES, unmerged))
 
 
 def current_balance_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -112,16 +124,16 @@ def _live_files(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("file_registry").where(f"file_events <> '{FAILED}'")
 
 
-def _kept_figures(facts: DataFrame, registry: DataFrame) -> DataFrame:
-    return current_figures(facts, registry).selectExpr("*", "'kept' AS change_type")
+def _kept(figures: DataFrame) -> DataFrame:
+    return figures.selectExpr("*", "'kept' AS change_type")
 
 
 def _files_behind(figures: DataFrame) -> DataFrame:
     return figures.selectExpr("file_data_id AS file_id").distinct()
 
 
-def _staged_figures(warehouse: Warehouse, chosen: DataFrame) -> DataFrame:
-    """The latest figures in the balance sheets that some stored rows name by ``staged_id`` and ``file_id``."""
+def _staged_lines(warehouse: Warehouse, chosen: DataFrame) -> DataFrame:
+    """The latest lines in the balance sheets that some stored rows name by ``staged_id`` and ``file_id``."""
     files = files_of(warehouse, chosen)
     sheets = touched_by(staged_workbook_sheets(warehouse, BALANCE.sheet_name), chosen, ["staged_id"])
-    return line_figures(latest_lines(facts_dated_by_title(with_files(sheets, files), stored_layouts(warehouse)), files))
+    return latest_lines(facts_dated_by_title(with_files(sheets, files), stored_layouts(warehouse)), files)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from formflow.functions.numbers import finite_or_null
 from formflow.operators.figures import FIGURE, success_files
 from formflow.operators.forms import BALANCE, FACT_TABLES, FORMS, MONTHLY_FORMS, SWITCHING, Form, per_target
-from formflow.operators.joins import touched_by
 from formflow.plans.current_balance import figures_table, figures_without, start_from_history
 from formflow.plans.transform import settle
 from formflow.schemas import FAILED, WITHDRAWN
 from formflow.sources.staging import files_of, with_files
 from formflow.storage.scratch import Scratch, materialize
+from formflow.storage.sieve import sift
 from formflow.storage.warehouse import Warehouse, append, delete
 
 
@@ -32,16 +32,17 @@ def withdraw_files(warehouse: Warehouse, file_ids: DataFrame) -> DataFrame:
         changes = [settle(warehouse, failing.withColumns(status))]
         for form in FORMS:
             own = ids.toDF(form.file_column)
-            facts = touched_by(warehouse.read(form.table, touching=own), own, own.columns)
+            facts = sift(warehouse.read(form.table, touching=own), own).touched
             changes += [append(f"{form.target}_quarantine", facts), delete(form.table, own)]
         for form in MONTHLY_FORMS:
             changes += figures_without(warehouse, form, ids, scratch)
-        warehouse.commit(*changes)
+        commit = warehouse.commit(*changes)
 
     def replaced(form: Form) -> DataFrame:
-        withdrawn = touched_by(before[form], ids.toDF("file_data_id"), ["file_data_id"])
+        withdrawn = sift(before[form], ids.toDF("file_data_id")).touched
         withdrawn = withdrawn.selectExpr(*FIGURE, "file_data_id AS withdrawn_file_id", "value_data AS withdrawn_value")
-        return withdrawn.join(warehouse.read(figures_table(form)).drop("change_type"), FIGURE, "left")
+        # Whatever the table now holds for these figures lies in the folders that the commit has added to it.
+        return withdrawn.join(commit.rows(figures_table(form)).drop("change_type"), FIGURE, "left")
 
     return per_target(replaced, MONTHLY_FORMS)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +45,17 @@ def build_local_session(cores: int | None = None, settings: Mapping[str, str] |
         "spark.sql.artifact.isolation.enabled": "false",
     }
     return build_session({**local, **(settings or {})})
+
+
+@contextmanager
+def tuned(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting that changes no result for the block. Of overlapping blocks, only the first one restores it."""
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -68,11 +68,14 @@ def read_folders(spark: SparkSession, schema: str, folders: Iterable[Folder]) ->
     return reduce(DataFrame.union, scans) if scans else no_rows(spark, f"{schema}, batch BIGINT, bucket INT")
 
 
-def write_folders(table: str, rows: DataFrame, parent: str, bucket: Column | None) -> tuple[list[str], int]:
+def write_folders(
+    table: str, rows: DataFrame, parent: str, bucket: Column | None, gather: bool = True
+) -> tuple[list[str], int]:
     """Write the rows below a new folder, and return the folders of their buckets and their number."""
-    # Unless a bucket's rows are gathered first, every task leaves a small file in it.
-    gathered = rows if bucket is None else rows.select("*", bucket).hint("rebalance", "bucket")
-    counted, counts = counting(gathered, "true")
+    if bucket is not None:
+        # Unless a bucket's rows are gathered first, every task leaves a file in it.
+        rows = rows.select("*", bucket).hint("rebalance", "bucket") if gather else rows.select("*", bucket)
+    counted, counts = counting(rows, "true")
     writer = folder_writer(counted, wide=table == "staged_items")
     if bucket is None:
         writer.parquet(f"{parent}/bucket={UNBUCKETED}")

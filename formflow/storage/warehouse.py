@@ -27,13 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formflow.operators.joins import narrowed_for, touched_by, untouched_by
+from formflow.operators.joins import is_small, narrowed_for
 from formflow.schemas import BY_TEXT, FILE_IDS, PARTITION_KEYS, TABLES
+from formflow.session import tuned
 from formflow.storage import filesystem
 from formflow.storage.partitions import DEFAULT_BUCKETS, UNBUCKETED, Folder, bucket_of, read_folders, write_folders
 from formflow.storage.scratch import fresh_folder
+from formflow.storage.sieve import sift
 from formflow.storage.statuses import with_latest_status
 
+# A task that writes fewer buckets than this keeps a file open for each, and need not sort its rows.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", str(2 * DEFAULT_BUCKETS))
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed; refresh the warehouse and run again."""
@@ -41,12 +46,17 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """One table's part of a commit."""
+    """One table's part of a commit.
+
+    Rows in ``bulk`` are most of what their tasks read. Unless they are few, each task then has enough for files of its
+    own, and they are not shuffled into their buckets.
+    """
 
     table: str
     rows: DataFrame
     mode: Literal["append", "upsert", "delete", "replace"]
     keys: Sequence[str] = ()
+    bulk: bool = False
 
 
 def append(table: str, rows: DataFrame) -> Change:
@@ -64,9 +74,9 @@ def delete(table: str, keys: DataFrame) -> Change:
     return Change(table, keys, "delete", keys.columns)
 
 
-def replace(table: str, rows: DataFrame) -> Change:
+def replace(table: str, rows: DataFrame, bulk: bool = False) -> Change:
     """Make these rows the whole table."""
-    return Change(table, rows, "replace")
+    return Change(table, rows, "replace", bulk=bulk)
 
 
 class Progress(NamedTuple):
@@ -179,7 +189,7 @@ class Warehouse:
                     state["schemas"].setdefault(change.table, change.rows.schema.toNullable().toDDL())
             else:
                 state["progress"].update([change])
-        with ThreadPoolExecutor(max(len(by_table), 1)) as pool:
+        with tuned(self.spark, *_OPEN_FILES), ThreadPoolExecutor(max(len(by_table), 1)) as pool:
             jobs = [pool.submit(inheritable_thread_target(self.spark)(self._apply), *own) for own in by_table.items()]
 
         added, row_counts = {}, {}
@@ -199,7 +209,8 @@ class Warehouse:
         is_split = table in (PARTITION_KEYS if change.mode == "replace" else BY_TEXT)
         bucket = bucket_of(table, self._state["buckets"]) if is_split else None
         parent = self.archive_location if table == "archive" else f"{self.location}/{table}"
-        return write_folders(table, rows, f"{parent}/batch={self.batch + 1}/write=w{uuid.uuid4().hex}", bucket)
+        gather = not change.bulk or is_small(rows)
+        return write_folders(table, rows, f"{parent}/batch={self.batch + 1}/write=w{uuid.uuid4().hex}", bucket, gather)
 
     def compact(self, *tables: str, after: int | None = None) -> None:
         """Rewrite tables to which many small commits have each added a folder, or only what came ``after`` a batch."""
@@ -229,7 +240,7 @@ class Warehouse:
         """The table's folders, after those that hold obsolete keys were written again without them."""
         hits = set()
         for keys in obsolete:
-            matches = touched_by(self._pruned(table, keys), keys, keys.columns)
+            matches = sift(self._pruned(table, keys), keys).touched
             hits.update(matches.select("batch", "bucket").distinct().collect())
         folders, buckets = self._folders(table), {bucket for _, bucket in hits} - {UNBUCKETED}
         stale = {folder for folder in folders if folder.bucket in buckets or (folder.batch, folder.bucket) in hits}
@@ -241,9 +252,9 @@ class Warehouse:
             return others
         rows = self.scan(table, stale).drop("batch", "bucket")
         for keys in obsolete:
-            rows = untouched_by(rows, keys, keys.columns)
+            rows = sift(rows, keys).untouched
         rows = rows if table in PARTITION_KEYS or len(stale) == 1 else rows.hint("rebalance")
-        return others + self.write(replace(table, rows))[0]
+        return others + self.write(replace(table, rows, bulk=bool(obsolete)))[0]
 
     def _pruned(self, table: str, touching: DataFrame | None, after: int | None = None) -> DataFrame:
         """The partitions that can hold the keys. In those, the range of any file ids lets the scan skip old files."""
