@@ -17,6 +17,7 @@ from formflow.functions.base import let
 from formflow.functions.cells import json_value
 from formflow.functions.delimited import parse_csv, unique_names
 from formflow.operators.joins import broadcast_if_small
+from formflow.session import in_file_batches
 from formflow.sources.csv_files import named_fields
 from formflow.sources.csv_splits import parse_in_blocks
 from formflow.sources.large_payloads import with_gathered_items
@@ -64,7 +65,8 @@ def parse_objects(objects: DataFrame, wanted: Column, scratch: Scratch) -> Parse
     unzipped = unzipped.withColumn("sheets", F.when(is_csv, _csv_payload(limit)).otherwise(sheet_payloads()))
     is_large_csv = "route = 'csv' AND sheets IS NOT NULL AND get(sheets, 0).item_count IS NULL"
     is_large = "exists(sheets, sheet -> sheet.item_count IS NULL)"
-    stored, large, large_csv = scratch.store_counting(unzipped, is_large, is_large_csv, wide=True)
+    with in_file_batches(objects.sparkSession):
+        stored, large, large_csv = scratch.store_counting(unzipped, is_large, is_large_csv, wide=True)
     files, items = stored.where(f"NOT {IS_PIECE}").drop("intact", "date1904", "piece", "strings"), None
     if large:
         kinds = [_cell_items(stored)] if large > large_csv else []

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# About how much of its files a Python worker takes up at once. It needs many times that, and keeps what it has used.
+FILE_BATCH_BYTES = 1 << 19
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -59,3 +62,8 @@ def tuned(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def in_file_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, rows that are whole files reach Python in small batches, and not thousands at a time."""
+    return tuned(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(FILE_BATCH_BYTES))

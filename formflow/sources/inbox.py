@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from formflow.functions import files
+from formflow.session import FILE_BATCH_BYTES
 from formflow.sources.stores import Entry, Part, Store, arrow_filesystem, store_at
 from formflow.sources.tables import task_count, whole_file_bytes
 from formflow.storage import filesystem
@@ -41,7 +42,6 @@ WALK_BUDGET = 50_000
 Shape = Callable[[Iterator[Entry]], Iterable[tuple]]
 
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 16 << 20
 _PARALLEL_FETCHES = 16
 
 
@@ -156,11 +156,11 @@ def _fetch(root: str, hash_large: bool, batches: Iterable[pa.RecordBatch]) -> It
 
     # A remote store answers slowly but many requests at once. For local files, threads only cost time.
     with ThreadPoolExecutor(_PARALLEL_FETCHES) as pool:
-        apply = map if isinstance(store, fs.LocalFileSystem) else pool.map
+        apply, threads = (map, 1) if isinstance(store, fs.LocalFileSystem) else (pool.map, _PARALLEL_FETCHES)
         for batch in batches:
             is_held = pc.and_(batch["wanted"], batch["location"].is_null())
             due = np.cumsum(pc.if_else(is_held, batch["size_bytes"], 0).to_numpy())
-            firsts = np.unique(due // _BYTES_PER_BATCH, return_index=True)[1].tolist()
+            firsts = np.unique(due // (threads * FILE_BATCH_BYTES), return_index=True)[1].tolist()
             for part in (batch[first:end] for first, end in pairwise([*firsts, len(batch)])):
                 asked = (part[name].to_pylist() for name in ("file_path", "wanted", "location"))
                 contents, hashes, present = zip(*apply(read, *asked))

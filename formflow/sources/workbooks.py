@@ -22,6 +22,7 @@ from formflow.functions.addresses import address_column, address_row
 from formflow.functions.base import explode_present, let
 from formflow.functions.cells import SHARED_STRING, TEXTS, is_kept, json_value, typed_cell
 from formflow.operators.joins import look_up, touched_by, untouched_by
+from formflow.session import FILE_BATCH_BYTES
 from formflow.sources.inbox import describe_paths, with_location
 from formflow.sources.stores import open_object
 from formflow.sources.tables import piece_bytes, read_table
@@ -161,7 +162,7 @@ def _unzip(names: list[str], limit: int, batches: Iterable[pa.RecordBatch]) -> I
                 yield (row, _Decoded(intact=False)), 0
 
     for batch in batches:
-        for held, _ in _in_pieces(decoded(batch), limit):
+        for held, _ in _in_pieces(decoded(batch), min(limit, FILE_BATCH_BYTES)):
             rows, parts = zip(*held)
             own_rows = pa.array([None if part.intact is None else row for row, part in held], pa.int64())
             columns = {name: batch[name].take(own_rows if name == "content" else list(rows)) for name in names}
