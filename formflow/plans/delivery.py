@@ -22,6 +22,7 @@ from formflow.schemas import SUCCESS, TABLES
 from formflow.storage.database import Database, storable
 from formflow.storage.partitions import listed_rows
 from formflow.storage.scratch import Scratch
+from formflow.storage.sieve import sift
 from formflow.storage.statuses import latest_statuses
 from formflow.storage.warehouse import Change, Warehouse, append, delete, replace
 
@@ -35,6 +36,8 @@ RUNS_TABLE = "publish_runs"
 _FILE = ["target", "file_id"]
 _STATUS_TABLES = ("file_registry", "file_status")
 _DIGESTS = 1 << 62
+# Hashes are added in slices of so many bits. Those sums fit a long, which is much faster to add than a decimal.
+_SLICE_BITS = 21
 
 
 class _Position(NamedTuple):
@@ -116,7 +119,7 @@ def _run(warehouse: Warehouse, destination: Destination, correct: bool) -> dict[
             own = files.where(F.col("target") == form.target)
             # A file that the ledger has never heard of has all its facts in the new batches.
             new = own.where("NOT is_known AND action = 'added'").selectExpr(f"file_id AS {form.file_column}")
-            changes.append(append(form.table, touched_by(warehouse.read(form.table, after=since), new, new.columns)))
+            changes.append(append(form.table, sift(warehouse.read(form.table, after=since), new).touched))
             tallied[form] = own.selectExpr("*", "0L AS stale_rows", "0L AS fresh_rows")
             if known:
                 resent, tallied[form] = _resend(warehouse, destination, form, own, scratch)
@@ -147,13 +150,14 @@ def _compared(
 ) -> DataFrame:
     """Each target and file that may be due: what the warehouse has, whether it ``is_loaded``, and its ledger entry."""
     written = scratch.store(_fingerprints(lambda form: warehouse.read(form.table, after=since)))
+    covers_all = since is None
     settled = scratch.store(_statuses_since(warehouse, since))
     suspects = written.select("file_id").union(settled.select("file_id"))
     if correct:
-        counts = ledger_state(destination).join(fact_counts(warehouse.read), _FILE, "left")
+        counts = ledger_state(destination).join(written if covers_all else fact_counts(warehouse.read), _FILE, "left")
         suspects = suspects.union(scratch.store(counts.where("held_rows > coalesce(row_count, 0)").select("file_id")))
     held, known = scratch.store_counting(touched_by(ledger_state(destination, suspects), suspects, ["file_id"]), "true")
-    if known:
+    if known and not covers_all:
         recounted = _fingerprints(partial(_facts_of, warehouse, files=held))
         written = untouched_by(written, held, _FILE).unionByName(recounted)
     files = written.join(held.selectExpr("*", "true AS is_known"), _FILE, "full").join(settled, "file_id", "left")
@@ -213,17 +217,22 @@ def _resend(
 
 def _facts_of(tables: Destination, form: Form, files: DataFrame) -> DataFrame:
     ids = files.where(F.col("target") == form.target).selectExpr(f"file_id AS {form.file_column}")
-    return touched_by(tables.read(form.table, touching=ids), ids, ids.columns).drop("staged_id")
+    return sift(tables.read(form.table, touching=ids), ids).touched.drop("staged_id")
 
 
 def _fingerprints(facts_of: Callable[[Form], DataFrame]) -> DataFrame:
     """Each file's ``row_count`` and a ``digest`` of its rows that depends on every repeat, but not on their order."""
 
-    def hashed(form: Form) -> DataFrame:
+    def per_file(form: Form) -> DataFrame:
         facts = facts_of(form).drop("staged_id")
         # The hash passes over nulls, so it is told where they are.
-        row_hash = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns)).cast("decimal(20,0)")
-        return facts.select(F.col(form.file_column).alias("file_id"), row_hash.alias("row_hash"))
+        row_hash = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns))
+        hashed = facts.select(F.col(form.file_column).alias("file_id"), row_hash.alias("row_hash"))
+        total = " + ".join(
+            f"sum(shiftright(row_hash, {shift}) & {(1 << _SLICE_BITS) - 1}) * {1 << shift}BD"
+            for shift in range(0, _DIGESTS.bit_length(), _SLICE_BITS)
+        )
+        digest = F.expr(f"bigint(pmod({total}, {_DIGESTS})) AS digest")
+        return hashed.groupBy("file_id").agg(F.expr("count(*) AS row_count"), digest)
 
-    digest = F.expr(f"bigint(pmod(sum(row_hash), {_DIGESTS})) AS digest")
-    return per_target(hashed).groupBy(*_FILE).agg(F.expr("count(*) AS row_count"), digest)
+    return per_target(per_file)

@@ -27,6 +27,7 @@ from formflow.schemas import SUCCESS
 from formflow.sources.staging import named_sheets, with_files
 from formflow.sources.tables import use_all_cores
 from formflow.storage.scratch import Scratch, materialize
+from formflow.storage.sieve import sift
 from formflow.storage.warehouse import Warehouse, append, delete
 
 # Staging of the current year, and that of closed years which still awaits clearing.
@@ -100,7 +101,7 @@ def repair_facts(warehouse: Warehouse, staging_table: str = "staged_history") ->
         changes, findings = [], {}
         for form in FORMS:
             expected = form_facts(form, sources, layouts, year)
-            files = sources.where(F.col("sheet_name") == form.sheet_name).select("file_id", "staged_id")
+            files = scratch.store(sources.where(F.col("sheet_name") == form.sheet_name).select("file_id", "staged_id"))
             found = findings[form] = materialize(_findings(form, warehouse.read(form.table), expected, files))
             changes += [
                 delete(form.table, found.selectExpr(f"file_id AS {form.file_column}", *_key_columns(form))),
@@ -146,8 +147,13 @@ def _files_that_differ(stored: DataFrame, expected: DataFrame) -> DataFrame:
 def _findings(form: Form, stored: DataFrame, expected: DataFrame, files: DataFrame) -> DataFrame:
     """The facts of these ``files`` that are not stored as ``expected``, which comes along as a struct."""
     fact = ["file_id", *_key_columns(form)]
-    held = touched_by(_facts(form, stored), files, ["file_id"]).groupBy(*fact)
-    held = held.agg(F.expr("count(*) AS rows_before"), F.expr("min(value) AS least"), F.expr("max(value) AS most"))
+    least, most = "min(value)", "max(value)"
+    if form != GRID_LEVEL:
+        # The ends of a struct take a sort of all rows, while those of a number are found by hashing. Null is least.
+        least = "struct(if(count(value.value_data) = count(*), min(value.value_data), NULL) AS value_data)"
+        most = "struct(max(value.value_data) AS value_data)"
+    held = sift(_facts(form, stored), files.select("file_id")).touched.groupBy(*fact)
+    held = held.agg(F.expr("count(*) AS rows_before"), F.expr(f"{least} AS least"), F.expr(f"{most} AS most"))
     finding = """CASE WHEN rows_before IS NULL THEN 'missing'
                       WHEN expected IS NULL THEN 'surplus'
                       WHEN least <> value OR most <> value THEN 'changed' END AS finding"""

@@ -33,6 +33,7 @@ from formflow.quality.sheets import with_routes
 from formflow.schemas import GAS, REGISTRY_KEY, SUCCESS, UNKNOWN
 from formflow.sources.staging import files_of, with_cell_texts, with_files
 from formflow.storage.scratch import Scratch, materialize
+from formflow.storage.sieve import sift
 from formflow.storage.warehouse import Warehouse, append, delete, replace, upsert
 
 
@@ -159,10 +160,10 @@ def purge_duplicates(warehouse: Warehouse) -> DataFrame:
         """Only the files with repeats are shuffled to be made distinct. All others are copied as they are."""
         facts = warehouse.read(form.table)
         files = affected.where(f"target = '{form.target}'").withColumnRenamed("file_id", form.file_column)
-        repeating = facts.join(files.where("kept_file_id IS NULL"), form.file_column, "left_semi")
-        return facts.join(files, form.file_column, "left_anti").unionByName(_distinct_facts(repeating))
+        repeating = sift(facts, files.where("kept_file_id IS NULL").select(form.file_column)).touched
+        return sift(facts, files.select(form.file_column)).untouched.unionByName(_distinct_facts(repeating))
 
-    warehouse.commit(*(replace(form.table, cleaned(form)) for form in FORMS))
+    warehouse.commit(*(replace(form.table, cleaned(form), bulk=True) for form in FORMS))
     return (
         before.withColumnRenamed("row_count", "rows_before")
         .join(fact_counts(warehouse.read), per_file, "left")

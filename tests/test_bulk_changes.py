@@ -1,9 +1,12 @@
 """Changes to many files at once must not shuffle stored facts and figures row by row."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from formflow.operators.forms import FACT_TABLES, MONTHLY_FORMS
+from formflow.plans.corrections import clean_and_correct
 from formflow.plans.current_balance import figures_table, start_from_history
+from formflow.plans.delivery import ledger_state
 from formflow.plans.withdraw import withdraw_files
 from formflow.storage.sieve import sift
 from formflow.storage.warehouse import Warehouse
@@ -24,12 +27,12 @@ def figure(operator, month, file_id, value, change_type="kept"):
     return operator, "2024", month, "2022", file_id, value, change_type
 
 
-def history(spark, folder, facts):
+def history(spark, folder, facts, **more):
     rows = [(file_id, "2024", month, "2022", value) for file_id, month, value in facts]
     names = {1: "A_Gas_", 2: "A_Gas_", 3: "B_Gas_"}
     files = [(file_id, name, str(file_id), "Success", "Gas") for file_id, name in names.items()]
-    data_dir = write_tables(folder, file_registry=files, balance_history=rows, switching_history=rows)
-    return Warehouse.starting_from(spark, data_dir, ["file_registry", *FACT_TABLES])
+    data_dir = write_tables(folder, file_registry=files, balance_history=rows, switching_history=rows, **more)
+    return Warehouse.starting_from(spark, data_dir, ["file_registry", *FACT_TABLES, *more])
 
 
 @pytest.mark.parametrize("names, max_words", [(["id"], 1 << 21), (["id", "tag"], 1)])
@@ -56,3 +59,22 @@ def test_withdrawing_many_files_shuffles_no_facts_and_no_other_figures(nothing_i
         current = [figure("A", "1", 1, 1.0), figure("A", "12", 1, 2.0), figure("B", "1", 3, 5.0)]
         assert_same_rows(warehouse.read(figures_table(form)), current)
         assert [warehouse.read(table).count() for table in (form.table, f"{form.target}_quarantine")] == [3, 3]
+
+
+def test_a_clean_up_and_its_correction_copy_facts_without_shuffling_them(nothing_is_small, tmp_path):
+    facts = [(1, "1", 1.0), (1, "1", None), (2, "1", 3.0), (2, "1", 3.0), (3, "1", 5.0), (3, "2", None)]
+    warehouse = history(nothing_is_small, tmp_path / "in", facts, staged_history=[(1, 1, "MM_Bil", None, '{"C11": 1}')])
+    destination = Warehouse(nothing_is_small, tmp_path / "destination")
+    with recorded_shuffles(nothing_is_small) as shuffles:
+        changes = clean_and_correct(warehouse, destination)
+    whole_facts = [shuffle.columns for shuffle in shuffles if {"monat", "value_data", "staged_id"} <= shuffle.columns]
+    assert shuffles and not whole_facts
+
+    in_both = [(2, "replaced", 2, 1, 1, 0, 3.0), (3, "kept", 2, 2, 0, 0, 5.0)]
+    expected = [("balance", 1, "replaced", 2, 120, 1, 119, 1.0), ("switching", 1, "kept", 2, 2, 0, 0, 1.0)]
+    assert_same_rows(changes, expected + [(form.target, *file) for form in MONTHLY_FORMS for file in in_both])
+    # Ledgers outlive the code that wrote them, so a digest must stay the plain sum of the row hashes.
+    rows = destination.read("balance_history").where("file_data_id = 1").drop("staged_id")
+    hashes = rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))).collect()
+    entry = ledger_state(destination).where("target = 'balance' AND file_id = 1").first()
+    assert entry.held_digest == sum(row_hash for (row_hash,) in hashes) % (1 << 62)
