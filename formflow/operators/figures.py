@@ -98,7 +98,12 @@ def current_figures(facts: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates, one per figure, that are new or beat the stored figure, with their ``change_type``.
+    """The updates, one per figure, that are new or beat the stored figure, with their ``change_type``."""
+    return settled_figures(stored, updates).where("is_update").drop("is_update")
+
+
+def settled_figures(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The winner of each figure on either side, with its ``change_type`` and whether it ``is_update``.
 
     The later file wins, then an update over a figure that was 'kept' from the start, then the larger
     value. An update never beats itself, so merging it again changes nothing.
@@ -106,8 +111,10 @@ def winning_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     rivals = stored.selectExpr(*FIGURE, "struct(file_data_id, value_data, change_type) AS old")
     wins = "(file_data_id, true, value_data) > (old.file_data_id, old.change_type <> 'kept', old.value_data)"
     change_type = "if(old IS NULL OR old.change_type = 'inserted', 'inserted', 'updated') AS change_type"
-    winners = updates.join(rivals, FIGURE, "left").where(f"old IS NULL OR {wins}")
-    return winners.selectExpr(*FIGURE, "file_data_id", "value_data", change_type)
+    is_update = f"file_data_id IS NOT NULL AND (old IS NULL OR {wins})"
+    winner = f"if({is_update}, struct(file_data_id, value_data, {change_type}), old) AS winner"
+    paired = updates.join(rivals, FIGURE, "full").selectExpr(*FIGURE, winner, f"{is_update} AS is_update")
+    return paired.select(*FIGURE, "winner.*", "is_update")
 
 
 def sum_of_months(months: Iterable[int] = MONTHS) -> str:

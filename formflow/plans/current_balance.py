@@ -19,6 +19,7 @@ from formflow.operators.figures import (
     latest_lines,
     line_figures,
     months_per_line,
+    settled_figures,
     winning_updates,
 )
 from formflow.operators.forms import BALANCE, Form, facts_dated_by_title
@@ -28,7 +29,7 @@ from formflow.schemas import FAILED
 from formflow.sources.staging import files_of, named_sheets, with_files
 from formflow.storage.scratch import Scratch
 from formflow.storage.sieve import sift
-from formflow.storage.warehouse import Change, Commit, MicroBatch, Warehouse, append, delete, replace, upsert
+from formflow.storage.warehouse import Change, Commit, MicroBatch, Warehouse, append, delete, keep, replace
 
 TABLE = "current_balance"
 # Files whose stored facts were used have neither a ``staged_id`` nor an ``energy`` here.
@@ -59,7 +60,7 @@ def figures_without(warehouse: Warehouse, form: Form, outdated: DataFrame, scrat
         return changes
     files = _live_files(warehouse).join(outdated.toDF("id"), "id", "left_anti")
     files = files.select("id", "file_name", "file_events", operator_code("file_name").alias("operator_code"))
-    operators = scratch.store(spoiled.select("operator_code").distinct())
+    operators = scratch.store(_operators_of(spoiled))
     files = scratch.store(touched_by(files, operators, operators.columns))
     ids = scratch.store(files.selectExpr("id AS file_data_id"))
     facts = sift(warehouse.read(form.table, touching=ids), ids).touched
@@ -78,11 +79,23 @@ def figures_without(warehouse: Warehouse, form: Form, outdated: DataFrame, scrat
 def merge_figures(
     warehouse: Warehouse, table: str, updates: DataFrame, *also: Change, micro_batch: MicroBatch | None = None
 ) -> Commit:
-    """Upsert the updates that are new or beat the stored figure. Only their operators' buckets are rewritten."""
+    """Upsert the updates that are new or beat the stored figure. Only their operators' buckets are rewritten.
+
+    One join settles all figures of the updates' operators. They are then exchanged by operator, with scans alone.
+    """
     with Scratch(warehouse.spark) as scratch:
         updates = scratch.store(updates)
-        winners = winning_updates(warehouse.read(table, touching=updates.select(*FIGURE)), updates)
-        return warehouse.commit(upsert(table, winners, FIGURE), *also, micro_batch=micro_batch)
+        operators = scratch.store(_operators_of(updates))
+        stored = sift(warehouse.read(table, touching=operators), operators).touched
+        merged = scratch.store(settled_figures(stored, updates))
+        changed = scratch.store(_operators_of(merged.where("is_update")))
+        return warehouse.commit(
+            delete(table, changed),
+            keep(table, sift(merged.where("NOT is_update"), changed).touched, bulk=True),
+            append(table, merged.where("is_update"), bulk=True),
+            *also,
+            micro_batch=micro_batch,
+        )
 
 
 def update_current_balance(warehouse: Warehouse) -> Commit:
@@ -128,6 +141,10 @@ def _kept(figures: DataFrame) -> DataFrame:
     return figures.selectExpr("*", "'kept' AS change_type")
 
 
+def _operators_of(figures: DataFrame) -> DataFrame:
+    return figures.select("operator_code").distinct()
+
+
 def _files_behind(figures: DataFrame) -> DataFrame:
     return figures.selectExpr("file_data_id AS file_id").distinct()
 

@@ -54,14 +54,14 @@ class Change:
 
     table: str
     rows: DataFrame
-    mode: Literal["append", "upsert", "delete", "replace"]
+    mode: Literal["append", "upsert", "delete", "keep", "replace"]
     keys: Sequence[str] = ()
     bulk: bool = False
 
 
-def append(table: str, rows: DataFrame) -> Change:
+def append(table: str, rows: DataFrame, bulk: bool = False) -> Change:
     """Add rows."""
-    return Change(table, rows, "append")
+    return Change(table, rows, "append", bulk=bulk)
 
 
 def upsert(table: str, rows: DataFrame, keys: Sequence[str]) -> Change:
@@ -74,6 +74,11 @@ def delete(table: str, keys: DataFrame) -> Change:
     return Change(table, keys, "delete", keys.columns)
 
 
+def keep(table: str, rows: DataFrame, bulk: bool = False) -> Change:
+    """Put back earlier rows that a deletion in the same commit takes out. They do not count as added."""
+    return Change(table, rows, "keep", bulk=bulk)
+
+
 def replace(table: str, rows: DataFrame, bulk: bool = False) -> Change:
     """Make these rows the whole table."""
     return Change(table, rows, "replace", bulk=bulk)
@@ -228,13 +233,15 @@ class Warehouse:
     def _apply(self, table: str, changes: list[Change]) -> tuple[list[str], list[str], int]:
         """The folders with the table's earlier rows that stay, those with its new rows, and the number of these."""
         added, row_count, obsolete = [], 0, [change.rows for change in changes if change.mode == "delete"]
-        for change in (change for change in changes if change.mode != "delete"):
+        kept = [path for change in changes if change.mode == "keep" for path in self.write(change)[0]]
+        for change in (change for change in changes if change.mode not in ("delete", "keep")):
             paths, count = self.write(change)
             added, row_count = added + paths, row_count + count
             if paths and change.keys and self.holds(table):
                 obsolete.append(self.scan(table, map(Folder.at, paths)).select(*change.keys))
         is_replaced = any(change.mode == "replace" for change in changes)
-        return self._without(table, obsolete) if self.holds(table) and not is_replaced else [], added, row_count
+        earlier = self._without(table, obsolete) if self.holds(table) and not is_replaced else []
+        return earlier + kept, added, row_count
 
     def _without(self, table: str, obsolete: list[DataFrame]) -> list[str]:
         """The table's folders, after those that hold obsolete keys were written again without them."""

@@ -10,6 +10,7 @@ from formflow.plans.delivery import ledger_state
 from formflow.plans.withdraw import withdraw_files
 from formflow.storage.sieve import sift
 from formflow.storage.warehouse import Warehouse
+from formflow.streaming.switching import merge_switching
 from tests.support.compare import assert_same_rows
 from tests.support.plans import recorded_shuffles, without_shortcuts
 from tests.support.tables import write_tables
@@ -78,3 +79,18 @@ def test_a_clean_up_and_its_correction_copy_facts_without_shuffling_them(nothing
     hashes = rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))).collect()
     entry = ledger_state(destination).where("target = 'balance' AND file_id = 1").first()
     assert entry.held_digest == sum(row_hash for (row_hash,) in hashes) % (1 << 62)
+
+
+def test_a_large_batch_meets_the_stored_figures_in_one_join(nothing_is_small, tmp_path):
+    facts = [(1, "1", 1.0), (2, "2", 2.0), (3, "1", 3.0), (2, "1", 4.0), (1, "2", 5.0), (1, "3", 6.0)]
+    warehouse = history(nothing_is_small, tmp_path, facts)
+    rows = warehouse.read("switching_history")
+    merge_switching(warehouse, rows.where("value_data <= 3"))
+    with recorded_shuffles(nothing_is_small) as shuffles:
+        commit = merge_switching(warehouse, rows.where("value_data > 3"))
+    assert sum({"operator_code", "monat"} <= shuffle.columns for shuffle in shuffles) == 2
+
+    winners = [figure("A", "1", 2, 4.0, "inserted"), figure("A", "3", 1, 6.0, "inserted")]
+    others = [figure("A", "2", 2, 2.0, "inserted"), figure("B", "1", 3, 3.0, "inserted")]
+    assert_same_rows(commit.rows("current_switching"), winners)
+    assert_same_rows(warehouse.read("current_switching"), winners + others)
