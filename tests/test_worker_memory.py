@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from formflow.plans import polling
+from formflow.plans import flow, ingest, polling
 from formflow.sources import inbox, workbooks
 from formflow.storage.warehouse import Warehouse
+from formflow.streaming.inbox import stream_ingest
 from tests.support.tables import START, write_files
 from tests.support.workbooks import workbook
 
@@ -15,6 +16,7 @@ FILES = 200
 
 JOBS = {
     "poll": polling.poll_and_ingest,
+    "listing": lambda tables, folder: ingest.ingest_listed(tables, folder, inbox.list_inbox(tables.spark, folder)),
 }
 
 
