@@ -17,6 +17,7 @@ FILES = 200
 JOBS = {
     "poll": polling.poll_and_ingest,
     "listing": lambda tables, folder: ingest.ingest_listed(tables, folder, inbox.list_inbox(tables.spark, folder)),
+    "flow": flow.load_inbox,
 }
 
 
