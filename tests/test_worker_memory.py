@@ -19,6 +19,7 @@ JOBS = {
     "listing": lambda tables, folder: ingest.ingest_listed(tables, folder, inbox.list_inbox(tables.spark, folder)),
     "flow": flow.load_inbox,
     "workbooks": lambda tables, folder: ingest.ingest_folder(tables.spark, folder, tables.location, route="workbook"),
+    "stream": lambda tables, folder: stream_ingest(tables, folder).awaitTermination(),
 }
 
 
