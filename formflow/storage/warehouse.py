@@ -29,7 +29,6 @@ from pyspark.sql.types import StructType
 
 from formflow.operators.joins import is_small, narrowed_for
 from formflow.schemas import BY_TEXT, FILE_IDS, PARTITION_KEYS, TABLES
-from formflow.session import tuned
 from formflow.storage import filesystem
 from formflow.storage.partitions import DEFAULT_BUCKETS, UNBUCKETED, Folder, bucket_of, read_folders, write_folders
 from formflow.storage.scratch import fresh_folder
@@ -37,7 +36,7 @@ from formflow.storage.sieve import sift
 from formflow.storage.statuses import with_latest_status
 
 # A task that writes fewer buckets than this keeps a file open for each, and need not sort its rows.
-_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", str(2 * DEFAULT_BUCKETS))
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -194,7 +193,10 @@ class Warehouse:
                     state["schemas"].setdefault(change.table, change.rows.schema.toNullable().toDDL())
             else:
                 state["progress"].update([change])
-        with tuned(self.spark, *_OPEN_FILES), ThreadPoolExecutor(max(len(by_table), 1)) as pool:
+        # This stays set, since another job's write fails if it is switched off between planning and running.
+        if self.spark.conf.get(_OPEN_FILES) == "0":
+            self.spark.conf.set(_OPEN_FILES, 2 * DEFAULT_BUCKETS)
+        with ThreadPoolExecutor(max(len(by_table), 1)) as pool:
             jobs = [pool.submit(inheritable_thread_target(self.spark)(self._apply), *own) for own in by_table.items()]
 
         added, row_counts = {}, {}
